@@ -1,0 +1,179 @@
+"""Stored results that a job can update safely, however often it is stopped and run again.
+
+Spark writes every change as ordinary files into a new subfolder. A small JSON file in `_commits` then lists the
+subfolders that make up the table. Until that file appears, readers see the table as it was, so a stopped job
+leaves nothing half-written. Nothing is overwritten or deleted, so a job may read the table it is updating.
+One job writes to a table at a time.
+"""
+
+import dataclasses
+import json
+import uuid
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from wakeline.sources.days import days_in
+from wakeline.sources.files import Folder
+
+_WRITE_COLUMN = "write_id"
+_UNPARTITIONED = ""
+
+
+@dataclass(frozen=True)
+class Commit:
+    """One state of a table. `folders` lists the subfolders of each day; `note` is the writer's own."""
+
+    step: int
+    format: str
+    schema: dict
+    folders: dict[str, list[str]]
+    note: dict
+
+
+@dataclass(frozen=True)
+class Table:
+    """A stored table, partitioned by the date column `day_column` if one is given."""
+
+    spark: SparkSession
+    path: str
+    day_column: str | None = None
+    format: str = "parquet"
+    step: int | None = None
+
+    def at_step(self, step: int) -> "Table":
+        """The table as one numbered step of a job, such as a micro-batch, must see it.
+
+        Reads show what earlier steps left, and a write takes the place of any earlier attempt at this step. A step
+        that changes several tables is therefore safe to repeat, wherever it stopped.
+        """
+        return dataclasses.replace(self, step=step)
+
+    def commit(self) -> Commit | None:
+        """The state that reads see; none before the first write."""
+        log = self._log()
+        for number in reversed(range(_commit_count(log))):
+            commit = Commit(**json.loads(log.read_text(_commit_name(number))))
+            if self.step is None or commit.step < self.step:
+                return commit
+        return None
+
+    def exists(self) -> bool:
+        """Whether anything has been committed."""
+        return self.commit() is not None
+
+    def note(self) -> dict:
+        """What the last writer recorded with its change."""
+        commit = self.commit()
+        return commit.note if commit else {}
+
+    def next_step(self) -> int:
+        """The number of the step after the last committed one."""
+        commit = self.commit()
+        return commit.step + 1 if commit else 0
+
+    def days(self) -> list[date]:
+        """The days that hold rows, in order."""
+        commit = self.commit()
+        return sorted(date.fromisoformat(day) for day in commit.folders) if commit else []
+
+    def read(self, days: Iterable[date] | None = None) -> DataFrame:
+        """The stored rows, of the given days only if any are named."""
+        commit = self.commit()
+        if commit is None:
+            raise FileNotFoundError(f"No table has been committed at {self.path}")
+        return self._rows(commit, days)
+
+    def read_like(self, template: DataFrame, days: Iterable[date] | None = None) -> DataFrame:
+        """The stored rows with the columns of `template`; no rows before the first write."""
+        commit = self.commit()
+        return self._rows(commit, days).select(*template.columns) if commit else _no_rows(self.spark, template.schema)
+
+    def append(self, rows: DataFrame, note: dict | None = None) -> DataFrame:
+        """Add rows. Like the other writes, returns the rows just written, read from storage."""
+        return self._write(rows, replaced=lambda day: False, note=note)
+
+    def replace(self, rows: DataFrame, note: dict | None = None) -> DataFrame:
+        """Make `rows` the whole table."""
+        return self._write(rows, replaced=lambda day: True, note=note)
+
+    def replace_days(self, rows: DataFrame, days: Iterable[date], note: dict | None = None) -> DataFrame:
+        """Drop what the named days hold, then add `rows`. The files of other days are not touched."""
+        names = {day.isoformat() for day in days}
+        return self._write(rows, replaced=names.__contains__, note=note)
+
+    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Insert rows, or replace those with the same key. A key's day must not change. `rows` is read repeatedly."""
+        days = days_in(rows, self.day_column) if self.day_column else None
+        merged = rows.unionByName(self.read_like(rows, days).join(rows, list(key), "left_anti"))
+        if days is None:
+            self.replace(merged)
+        else:
+            self.replace_days(merged, days)
+
+    def unused_folders(self) -> list[str]:
+        """Subfolders left by replaced or unfinished writes, which a retention job may remove while no job runs."""
+        commit = self.commit()
+        used = {folder.split("/")[0] for folders in commit.folders.values() for folder in folders} if commit else set()
+        names = Folder(self.spark, self.path).names()
+        return [f"{self.path}/{name}" for name in names if name.startswith(_WRITE_COLUMN) and name not in used]
+
+    def _log(self) -> Folder:
+        return Folder(self.spark, f"{self.path}/_commits")
+
+    def _rows(self, commit: Commit, days: Iterable[date] | None = None) -> DataFrame:
+        schema = StructType.fromJson(commit.schema)
+        names = commit.folders if days is None else {day.isoformat() for day in days}
+        paths = [f"{self.path}/{folder}" for name in sorted(names) for folder in commit.folders.get(name, [])]
+        if not paths:
+            return _no_rows(self.spark, schema)
+        stored = self.spark.read.load(paths, format=commit.format, schema=schema, basePath=self.path)
+        return stored.selectExpr(*(f"`{name}`" for name in schema.names))
+
+    def _write(self, rows: DataFrame, replaced: Callable[[str], bool], note: dict | None) -> DataFrame:
+        log = self._log()
+        number = _commit_count(log)
+        before = self.commit()
+        written = self._write_files(rows)
+        folders = {day: kept for day, kept in before.folders.items() if not replaced(day)} if before else {}
+        for day, added in written.items():
+            folders[day] = folders.get(day, []) + added
+        step = self.step if self.step is not None else before.step + 1 if before else 0
+        commit = Commit(step, self.format, rows.schema.toNullable().jsonValue(), folders, note or {})
+        log.publish_text(_commit_name(number), json.dumps(dataclasses.asdict(commit)))
+        return self._rows(dataclasses.replace(commit, folders=written))
+
+    def _write_files(self, rows: DataFrame) -> dict[str, list[str]]:
+        folder = f"{_WRITE_COLUMN}=w{uuid.uuid4().hex}"
+        path = f"{self.path}/{folder}"
+        if self.day_column is None:
+            rows.write.save(path, format=self.format)
+            return {_UNPARTITIONED: [folder]}
+        # Rebalancing gives few, full files per day, and spreads a very large day over many tasks.
+        rows.hint("rebalance", self.day_column).write.save(path, format=self.format, partitionBy=self.day_column)
+        prefix = f"{self.day_column}="
+        names = Folder(self.spark, path).names()
+        return {name.removeprefix(prefix): [f"{folder}/{name}"] for name in names if name.startswith(prefix)}
+
+
+def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
+    return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+
+
+def _commit_name(number: int) -> str:
+    return f"{number:010d}.json"
+
+
+def _commit_count(log: Folder) -> int:
+    """Commits are numbered without holes, so bisection counts them without listing a long history."""
+    present, absent = -1, 0
+    while log.holds(_commit_name(absent)):
+        present, absent = absent, 2 * absent + 1
+    while absent - present > 1:
+        middle = (present + absent) // 2
+        present, absent = (middle, absent) if log.holds(_commit_name(middle)) else (present, middle)
+    return absent
