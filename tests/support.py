@@ -1,20 +1,28 @@
 """Builders of small inputs, and comparison of results. All vessels, ports and answers here are made up."""
 
 import inspect
+import io
+import json
 import math
 import pkgutil
+import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 from importlib import import_module
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from wakeline import queries, schemas
+from wakeline.sources.files import Folder
 
 DAY = date(2024, 1, 15)
 HOUR = 3600
@@ -45,12 +53,42 @@ def ports(spark: SparkSession, *listings: tuple) -> DataFrame:
     return frame(spark, numbered, schemas.PORT_SCHEMA)
 
 
+def csv_line(seconds: int = 0, **changes: str) -> str:
+    """A well-formed line of a ping file, with some fields replaced."""
+    values = f"1,{at(seconds):%Y-%m-%dT%H:%M:%S},10.5,20.25,3.5,90.0,511.0,ALPHA,IMO1234567,CALL,70,0,100,20,5.5,70,A"
+    return ",".join({**dict(zip(schemas.PING_COLUMNS, values.split(","))), **changes}.values())
+
+
+def archive(*lines: str, header: str = schemas.PING_HEADER, member: str = "AIS_2024_01_15.csv", line_end: str = "\n") -> bytes:
+    """A zip file with one CSV member."""
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as packed:
+        packed.writestr(member, line_end.join((header, *lines)) + line_end)
+    return content.getvalue()
+
+
+def weather_body(day: date = DAY, **series: list) -> str:
+    """An answer with hourly series that start at midnight."""
+    times = [f"{day}T{hour:02d}:00" for hour in range(max(map(len, series.values())))]
+    return json.dumps({"hourly_units": dict.fromkeys(series, "unit"), "hourly": {"time": times, **series}})
+
+
+def response(response_id: int, body: str | None, variable: str = "windspeed_10m", **more) -> dict:
+    """A recorded answer about the cell of the default `ping`, from the service that has the variable."""
+    endpoint = "historical_forecast" if variable == "visibility" else "archive"
+    asked = {"endpoint": endpoint, "latitude": 10.125, "longitude": 20.125, "request_date": DAY, "variable_list": variable}
+    return {"response_id": response_id, **asked, "fetched_at": at(30 * HOUR), "http_status": 200, "body": body, **more}
+
+
+def responses(spark: SparkSession, answers: Iterable[dict]) -> DataFrame:
+    return frame(spark, answers, schemas.WEATHER_RESPONSE_SCHEMA)
+
+
 def frame(spark: SparkSession, records: Iterable[dict | tuple], schema: str) -> DataFrame:
     """A DataFrame held in the JVM, which spares each use a trip through Python workers."""
-    empty = spark.createDataFrame([], schema)
-    arrow_schema = empty.limit(0).toArrow().schema
-    named = [record if isinstance(record, dict) else dict(zip(empty.columns, record)) for record in records]
-    return spark.createDataFrame(pa.Table.from_pylist(named, arrow_schema), empty.schema)
+    columns = StructType.fromDDL(schema)
+    named = [record if isinstance(record, dict) else dict(zip(columns.names, record)) for record in records]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(columns)), columns)
 
 
 def rows(result: DataFrame, *columns: str) -> list[tuple]:
@@ -81,6 +119,22 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def stopped_at_commit(table_name: str, after: bool = False) -> Iterator[None]:
+    """Expect the block to fail just before, or just after, it commits to the named table, as if it were killed."""
+    publish = Folder.publish_text
+
+    def publish_or_stop(folder: Folder, name: str, text: str) -> None:
+        stops = folder.path.endswith(f"/{table_name}/_commits")
+        if after or not stops:
+            publish(folder, name, text)
+        if stops:
+            raise RuntimeError("stopped on purpose")
+
+    with mock.patch.object(Folder, "publish_text", publish_or_stop), pytest.raises(Exception, match="stopped on purpose"):
+        yield
+
+
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every public query of the library, by name."""
     names = (found.name for found in pkgutil.iter_modules(queries.__path__) if found.name not in ("definitions", "shared"))

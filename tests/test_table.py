@@ -1,0 +1,99 @@
+"""Stored tables change all at once or not at all, and never lose a file."""
+
+from datetime import date
+from types import SimpleNamespace
+
+import pytest
+
+from tests.support import frame, rows, stopped_at_commit
+from wakeline.sources.database import insert_new_rows
+from wakeline.sources.scratch import new_folder, shared_folder
+from wakeline.sources.table import Table
+
+MONDAY, TUESDAY = date(2024, 1, 15), date(2024, 1, 16)
+
+
+@pytest.fixture
+def table(spark, tmp_path):
+    return Table(spark, str(tmp_path / "numbers"), "day")
+
+
+def numbers(spark, *records):
+    return frame(spark, records, "day date, key int, value string")
+
+
+def test_reading_before_the_first_write(spark, table):
+    assert not table.exists()
+    assert rows(table.read_like(numbers(spark))) == []
+    with pytest.raises(FileNotFoundError):
+        table.read()
+
+
+def test_append_replace_and_reading_by_day(spark, table):
+    table.append(numbers(spark, (MONDAY, 1, "a")))
+    added = table.append(numbers(spark, (MONDAY, 2, "b"), (TUESDAY, 3, "c")))
+    assert rows(added, "key") == [(2,), (3,)]
+    assert rows(table.read([MONDAY])) == [(MONDAY, 1, "a"), (MONDAY, 2, "b")]
+    table.replace(numbers(spark, (TUESDAY, 4, "d")))
+    assert table.days() == [TUESDAY]
+
+
+def test_a_day_can_be_replaced_from_itself_or_emptied(spark, table):
+    table.append(numbers(spark, (MONDAY, 1, "a"), (MONDAY, 2, "b"), (TUESDAY, 3, "c")))
+    tuesday_files = table.read([TUESDAY]).inputFiles()
+    table.replace_days(table.read([MONDAY]).where("key = 2"), [MONDAY])
+    assert rows(table.read(), "key") == [(2,), (3,)]
+    table.replace_days(numbers(spark), [MONDAY])
+    assert table.read().inputFiles() == tuesday_files
+
+
+def test_upsert(spark, table):
+    table.upsert(numbers(spark, (MONDAY, 1, "a"), (MONDAY, 2, "b")), ["key"])
+    table.upsert(numbers(spark, (MONDAY, 2, "B"), (TUESDAY, 3, "c")), ["key"])
+    assert rows(table.read(), "key", "value") == [(1, "a"), (2, "B"), (3, "c")]
+
+
+def test_a_repeated_step_takes_the_place_of_its_first_attempt(spark, table):
+    for step, key in enumerate((0, 1, 2)):
+        table.at_step(step).append(numbers(spark, (MONDAY, key, "first")))
+    assert rows(table.at_step(2).read(), "key") == [(0,), (1,)]
+    table.at_step(2).append(numbers(spark, (MONDAY, 2, "again")))
+    assert rows(table.read(), "key", "value") == [(0, "first"), (1, "first"), (2, "again")]
+
+
+def test_an_unfinished_write_is_invisible_and_nothing_is_deleted(spark, table, tmp_path):
+    table.append(numbers(spark, (MONDAY, 1, "a")))
+    foreign = tmp_path / "numbers" / "notes.txt"
+    foreign.write_text("not ours")
+    with stopped_at_commit("numbers"):
+        table.replace(numbers(spark, (MONDAY, 2, "b")))
+    assert rows(table.read(), "key") == [(1,)]
+    table.replace(numbers(spark, (MONDAY, 3, "c")))
+    assert foreign.exists()
+    assert len(table.unused_folders()) == 2
+
+
+@pytest.mark.parametrize("file_format", ["orc", "json"])
+def test_other_formats_read_back_without_being_named(spark, tmp_path, file_format):
+    written = numbers(spark, (MONDAY, 1, " a,\"b\" "), (TUESDAY, None, None))
+    Table(spark, str(tmp_path), "day", file_format).replace(written)
+    assert rows(Table(spark, str(tmp_path)).read()) == rows(written)
+
+
+def test_inserting_into_an_outside_target_adds_no_row_twice(spark, tmp_path):
+    target = {"path": str(tmp_path / "target")}
+    insert_new_rows(numbers(spark, (MONDAY, 1, "a")), ["key"], target, "parquet")
+    insert_new_rows(numbers(spark, (MONDAY, 1, "a"), (MONDAY, 2, "b")), ["key"], target, "parquet")
+    assert rows(spark.read.parquet(target["path"])) == [(MONDAY, 1, "a"), (MONDAY, 2, "b")]
+
+
+def test_working_folders_are_new_and_inside_the_shared_folder(spark):
+    first, second = new_folder(spark, "work"), new_folder(spark, "work")
+    assert first != second
+    assert shared_folder(spark).rstrip("/") in second
+
+
+def test_a_cluster_must_name_a_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))

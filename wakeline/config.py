@@ -51,3 +51,8 @@ MAX_BROADCAST_ROWS = Setting("spark.wakeline.maxBroadcastRows", 500_000)
 
 PAIR_BLOCK_ROWS = Setting("spark.wakeline.pairBlockRows", 2_000)
 """The search for meetings splits a place and hour that holds more episodes than this across tasks."""
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session spreads a shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.config import DEFAULT_LIMITS, PAIR_BLOCK_ROWS, Limits
+from wakeline.config import DEFAULT_LIMITS, PAIR_BLOCK_ROWS, Limits, shuffle_partitions
 from wakeline.functions.clock import HOUR_S, seconds_between
 from wakeline.functions.geo import EARTH_RADIUS_KM, distance_km
 from wakeline.operators.graphs import both_ways, nearest_sources
@@ -90,8 +90,7 @@ def _join_in_parts(later: DataFrame, earlier: DataFrame, block: list[str]) -> Da
     crowded = later.groupBy(*block).agg(F.ceil(F.count("*") / PAIR_BLOCK_ROWS.get(spark)).alias("parts")).where("parts > 1")
     later = lookup(later, crowded, block).selectExpr(*block, "later", "pmod(xxhash64(later), coalesce(parts, 1)) AS part")
     earlier = lookup(earlier, crowded, block).selectExpr(*block, "earlier", "explode(sequence(0, coalesce(parts, 1) - 1)) AS part")
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return later.repartition(tasks, *block, "part").join(earlier.hint("merge"), [*block, "part"])
+    return later.repartition(shuffle_partitions(spark), *block, "part").join(earlier.hint("merge"), [*block, "part"])
 
 
 def _cartesian(lat: str, lon: str) -> list[str]:

@@ -1,22 +1,52 @@
-"""The findings of all five rules as one table of flagged events."""
-
-from functools import reduce
+"""The findings of all five rules as one table of flagged events, from a single walk along the tracks."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.config import DEFAULT_LIMITS, Limits
 from wakeline.operators import rules
-from wakeline.operators.tracks import Tracks
+from wakeline.operators.tracks import Tracks, idle_run, is_gap, is_idle, is_impossible, of_first_ping, port_visit
 from wakeline.operators.weather import with_suspicion
 from wakeline.schemas import PING_KEY
+from wakeline.sources.scratch import stage
 
 ANOMALY_TYPES = ("going_dark", "loitering", "speed_inconsistency", "identity_inconsistency", "port_approach_no_arrival")
+GOING_DARK, LOITERING, SPEED, IDENTITY, PORT_APPROACH = ANOMALY_TYPES
+
 EVENT_KEY = ("anomaly_type", *PING_KEY)
 PING_CONTEXT = ("vessel_type", "near_port", "port_name")
 EVENT_COLUMNS = ("anomaly_type", "mmsi", "ts", "end_ts", "lat", "lon", *PING_CONTEXT, "metric", "suspicion", "context")
 RULE_INPUTS = ("sog", "vessel_name", "vessel_type")
 
+# How a finding of each type reads as an event: its end, its metric, and the reason in words.
+_WORDING = {
+    GOING_DARK: (
+        "next_ts",
+        "elapsed_s",
+        "'Silent for ' || elapsed_s DIV 60 || ' min, heard again ' || floor(km) || ' km away'",
+    ),
+    LOITERING: (
+        "end_ts",
+        "duration_s",
+        "'Still in open water for ' || duration_s DIV 60 || ' min over ' || pings || ' pings'",
+    ),
+    SPEED: (
+        "next_ts",
+        "implied_kn",
+        "'Moved ' || floor(km) || ' km in ' || elapsed_s || ' s'",
+    ),
+    IDENTITY: (
+        "ts",
+        "name_count",
+        "'Broadcast ' || name_count || ' names, first ' || first_name || ', then ' || second_name",
+    ),
+    PORT_APPROACH: (
+        "end_ts",
+        "closest_km",
+        "'Passed ' || floor(1000 * closest_km) || ' m from ' || coalesce(port_name, 'a port') || ' without stopping'",
+    ),
+}
+
 
 def tracks_for_rules(raw: DataFrame, ports: DataFrame) -> Tracks:
     """Clean raw pings and give them every column that a rule reads."""
@@ -24,51 +54,40 @@ def tracks_for_rules(raw: DataFrame, ports: DataFrame) -> Tracks:
 
 
 def detect_events(tracks: Tracks, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
-    """Run the five rules, which do not suppress each other. Each reads `tracks`, so cache or store them first."""
-    findings = (
-        _as_events(
-            "going_dark",
-            rules.going_dark(tracks.pings, limits, PING_CONTEXT),
-            metric="gap_s",
-            context="'Silent for ' || round(gap_s / 3600, 1) || ' h, heard again ' || round(km, 1) || ' km away'",
-        ),
-        _as_events(
-            "loitering",
-            rules.loitering(tracks, limits, PING_CONTEXT),
-            metric="duration_s",
-            context="'Still in open water for ' || round(duration_s / 3600, 1) || ' h over ' || pings || ' pings'",
-        ),
-        _as_events(
-            "speed_inconsistency",
-            rules.speed_inconsistency(tracks, limits, PING_CONTEXT),
-            metric="implied_kn",
-            context="'Moved ' || round(km, 1) || ' km in ' || elapsed_s || ' s'",
-        ),
-        _as_events(
-            "identity_inconsistency",
-            rules.identity_inconsistency(tracks.pings, PING_CONTEXT).withColumn("end_ts", F.col("ts")),
-            metric="name_count",
-            context="'Broadcast ' || name_count || ' names, first ' || first_name || ', then ' || second_name",
-        ),
-        _as_events(
-            "port_approach_no_arrival",
-            rules.port_approach_no_arrival(tracks, limits, PING_CONTEXT),
-            metric="closest_km",
-            context="'Passed ' || round(closest_km, 1) || ' km from ' || coalesce(port_name, 'a port') || ' without stopping'",
-        ),
+    """Run the five rules, which do not suppress each other. The result is in working storage and cheap to read again.
+
+    The pings are shuffled, sorted and read once. Each is marked for the rules that it matters to, and one
+    aggregation measures the episodes of all rules together.
+    """
+    is_finding = (
+        F.when(F.col("anomaly_type") == LOITERING, rules.is_loitering(limits))
+        .when(F.col("anomaly_type") == PORT_APPROACH, rules.is_passage(limits))
+        .otherwise(True)
+    )
+    findings = stage(
+        _marked_pings(tracks, limits)
+        .groupBy("mmsi", "anomaly_type", "episode_no", "vessel_name", "near_port", "port_name")
+        .agg(
+            *rules.run_measures(),
+            *rules.visit_measures(limits),
+            *of_first_ping("vessel_type", "next_ts", "elapsed_s", "km", "implied_kn"),
+        )
+        .where(is_finding)
     )
-    return reduce(DataFrame.unionByName, findings)
+    conflicts = rules.identity_inconsistency(findings.where(F.col("anomaly_type") == IDENTITY), PING_CONTEXT)
+    identity_events = stage(_as_events(conflicts.withColumn("anomaly_type", F.lit(IDENTITY)), IDENTITY))
+    return _as_events(findings, GOING_DARK, LOITERING, SPEED, PORT_APPROACH).union(identity_events)
 
 
 def gap_events(events: DataFrame) -> DataFrame:
     """The events that weather can explain."""
-    return events.where("anomaly_type = 'going_dark'")
+    return events.where(F.col("anomaly_type") == GOING_DARK)
 
 
 def grade_events(events: DataFrame, weather: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """Add `suspicion` from the hourly weather to the gaps; it is null for other events."""
     graded = with_suspicion(gap_events(events), weather, limits).select(*EVENT_COLUMNS)
-    return graded.unionByName(events.where("anomaly_type != 'going_dark'"), allowMissingColumns=True)
+    return graded.unionByName(events.where(F.col("anomaly_type") != GOING_DARK), allowMissingColumns=True)
 
 
 def event_changes(stored: DataFrame, fresh: DataFrame) -> DataFrame:
@@ -90,12 +109,32 @@ def event_changes(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     return compared.select(*EVENT_KEY, "change_kind", "differs", "latest.*")
 
 
-def _as_events(anomaly_type: str, findings: DataFrame, metric: str, context: str) -> DataFrame:
-    return findings.selectExpr(
-        f"'{anomaly_type}' AS anomaly_type",
-        *PING_KEY,
-        "end_ts",
-        *PING_CONTEXT,
-        f"double({metric}) AS metric",
-        f"{context} AS context",
+def _marked_pings(tracks: Tracks, limits: Limits) -> DataFrame:
+    """Each ping once per rule that it matters to, with an `episode_no` that the pings of one finding share.
+
+    The identity rule needs the first use of every name, so it takes the pings at which the name changes.
+    """
+    steps = tracks.steps(previous=["ts", "vessel_name"], visit_no=port_visit(), idle_no=idle_run(limits))
+    marks = {
+        GOING_DARK: F.when(is_gap(limits=limits), F.col("row_no")),
+        LOITERING: F.when(is_idle(limits), F.col("idle_no")),
+        SPEED: F.when(is_impossible(limits=limits), F.col("row_no")),
+        IDENTITY: F.expr("if(vessel_name <=> prev_vessel_name, NULL, 0L)"),
+        PORT_APPROACH: F.expr("if(near_port, visit_no, NULL)"),
+    }
+    return (
+        steps.select("*", F.posexplode(F.array(*marks.values())).alias("rule_no", "episode_no"))
+        .where("episode_no IS NOT NULL")
+        .withColumns({"anomaly_type": F.get(F.lit(list(marks)), "rule_no"), "next_ts": F.col("end_ts")})
+        .withColumn("vessel_name", F.when(F.col("anomaly_type") == IDENTITY, F.col("vessel_name")))
+    )
+
+
+def _as_events(findings: DataFrame, *anomaly_types: str) -> DataFrame:
+    end_ts, metric, context = (
+        "CASE anomaly_type " + " ".join(f"WHEN '{name}' THEN {sql}" for name, sql in zip(anomaly_types, choices)) + " END"
+        for choices in zip(*(_WORDING[name] for name in anomaly_types))
+    )
+    return findings.where(F.col("anomaly_type").isin(*anomaly_types)).selectExpr(
+        *EVENT_KEY, *PING_CONTEXT, f"{end_ts} AS end_ts", f"double({metric}) AS metric", f"{context} AS context"
     )

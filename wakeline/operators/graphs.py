@@ -21,6 +21,18 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return labelled.withColumn("component", F.coalesce("component", "node"))
 
 
+def chain_heads(links: DataFrame) -> DataFrame:
+    """For each `node` that has a `previous` one, the `head` of its chain. Each pass looks three times as far back."""
+    heads = links.selectExpr("node", "previous AS head", "true AS moved")
+    while True:
+        further = heads.selectExpr("node AS head", "head AS further")
+        for _ in range(2):
+            heads = heads.join(further, "head", "left").selectExpr("node", "coalesce(further, head) AS head", "further IS NOT NULL AS moved")
+        heads = stage(heads)
+        if heads.where("moved").isEmpty():
+            return heads.drop("moved")
+
+
 def nearest_sources(sources: DataFrame, links: DataFrame) -> DataFrame:
     """For each node within reach of a source `node`: the fewest `hops`, and the lowest `source` at that distance.
 

@@ -7,7 +7,7 @@ from wakeline.functions.text import normalised
 from wakeline.operators.graphs import connected_components
 from wakeline.operators.joins import lookup
 from wakeline.operators.sequences import Sequences
-from wakeline.operators.tracks import Tracks
+from wakeline.operators.tracks import Tracks, same_value_run
 from wakeline.schemas import IMO_PLACEHOLDER
 from wakeline.sources.scratch import stage
 
@@ -26,8 +26,8 @@ def name_history(tracks: Tracks) -> DataFrame:
     """One row per spell in which an MMSI used one name; `valid_to` is null for the current one."""
     named = tracks.with_column("vessel_name", normalised("vessel_name")).where("vessel_name IS NOT NULL")
     return (
-        named.runs("vessel_name", following=("ts", "vessel_name"))
-        .groupBy("mmsi", F.col("run_no").alias("version_no"), "vessel_name")
+        named.walk(following=("ts", "vessel_name"), version_no=same_value_run("vessel_name"))
+        .groupBy("mmsi", "version_no", "vessel_name")
         .agg(
             F.min("ts").alias("valid_from"),
             F.expr("max(if(next_vessel_name != vessel_name, next_ts, NULL)) AS valid_to"),
@@ -44,10 +44,9 @@ def first_uses(pings: DataFrame) -> DataFrame:
 
 def new_names(uses: DataFrame) -> DataFrame:
     """Of stored `first_uses`, those after an MMSI's first, numbered and with the name that came before."""
-    sequences = Sequences.plan(uses, "mmsi", ("first_ts", "vessel_name"))
-    numbered = sequences.with_row_number(sequences.with_neighbours(uses, previous=["vessel_name"]), "name_no")
-    return numbered.where("name_no > 1").selectExpr(
-        "mmsi", "vessel_name", "name_no", "first_ts", "prev_vessel_name AS previous_name"
+    numbered = Sequences.plan(uses, "mmsi", ("first_ts", "vessel_name")).walk(uses, previous=["vessel_name"])
+    return numbered.where("row_no > 1").selectExpr(
+        "mmsi", "vessel_name", "row_no AS name_no", "first_ts", "prev_vessel_name AS previous_name"
     )
 
 

@@ -19,7 +19,7 @@ def position_spikes(tracks: Tracks, limits: Limits = DEFAULT_LIMITS) -> DataFram
         measures[f"seconds_{leg}"] = seconds_between(f"{start}ts", f"{end}ts")
     jump_in, jump_out, jump_direct = (is_impossible(f"km_{leg}", f"seconds_{leg}", limits) for leg in legs)
     return (
-        tracks.with_neighbours(TRACK_ORDER, TRACK_ORDER)
+        tracks.walk(TRACK_ORDER, TRACK_ORDER)
         .withColumns(measures)
         .where(jump_in & jump_out & ~jump_direct)
         .select(*PING_KEY, "km_in", "km_out", "km_direct")

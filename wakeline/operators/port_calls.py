@@ -12,7 +12,7 @@ from wakeline.config import DEFAULT_LIMITS, Limits
 from wakeline.functions.clock import DAY_S, period_no, utc_date
 from wakeline.operators.joins import lookup
 from wakeline.operators.sequences import Sequences
-from wakeline.operators.tracks import Tracks, first_ping, is_impossible, with_move
+from wakeline.operators.tracks import Tracks, is_gap, is_impossible, of_first_ping, port_visit
 from wakeline.schemas import TRACK_ORDER
 
 _TRAVEL = ("sailed_km", "gaps", "impossible_moves")
@@ -22,9 +22,9 @@ _QUARTER_S = 900
 def port_visits(tracks: Tracks, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """Every unbroken run of pings in one port's zone, and whether the vessel `arrived`, that is, stopped there."""
     return (
-        tracks.runs("port_id")
-        .where("port_id IS NOT NULL")
-        .groupBy("mmsi", F.col("run_no").alias("visit_no"), "port_id")
+        tracks.walk(visit_no=port_visit())
+        .where("near_port")
+        .groupBy("mmsi", "visit_no", "port_id")
         .agg(
             F.min("ts").alias("ts"),
             F.max("ts").alias("end_ts"),
@@ -42,9 +42,9 @@ def voyages(tracks: Tracks, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
 
 
 def visit_steps(tracks: Tracks) -> DataFrame:
-    """Every ping with its step to the next, the `run_no` of the latest visit, and whether it is `onward` of that."""
-    steps = with_move(tracks.runs("port_id", following=(*TRACK_ORDER, "port_id")))
-    return steps.where("run_no > 0").selectExpr("*", "NOT (port_id = next_port_id) <=> true AS onward")
+    """Every ping with its step to the next, the `visit_no` of the latest visit, and whether it is `onward` of that."""
+    steps = tracks.steps("port_id", visit_no=port_visit())
+    return steps.where("visit_no > 0").selectExpr("*", "NOT (port_id = next_port_id) <=> true AS onward")
 
 
 def legs(steps: DataFrame, sequences: Sequences, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
@@ -52,17 +52,16 @@ def legs(steps: DataFrame, sequences: Sequences, limits: Limits = DEFAULT_LIMITS
 
     A leg's travel leaves out the steps within the visit if the vessel arrived, since those belong to no voyage.
     """
-    amounts = (F.col("km"), F.expr(f"bigint(elapsed_s > {limits.gap_s})"), is_impossible(limits=limits).cast("bigint"))
+    amounts = (F.col("km"), is_gap(limits=limits).cast("bigint"), is_impossible(limits=limits).cast("bigint"))
     arrived = _arrived(limits)
     travel = (
         F.when(arrived, F.sum(F.when(F.col("onward"), amount))).otherwise(F.sum(amount)).alias(name)
         for name, amount in zip(_TRAVEL, amounts)
     )
-    grouped = steps.groupBy("mmsi", "run_no").agg(
-        first_ping("port_id"), F.expr("max(if(near_port, ts, NULL)) AS left_ts"), arrived, *travel
+    grouped = steps.groupBy("mmsi", "visit_no").agg(
+        *of_first_ping(*TRACK_ORDER, "port_id"), F.expr("max(if(near_port, ts, NULL)) AS left_ts"), arrived, *travel
     )
-    visits = sequences.settle(grouped.select("*", "first.*").drop("first"))
-    return sequences.with_running_total(visits, "voyage_no", F.col("arrived").cast("int"))
+    return sequences.with_running_total(sequences.settle(grouped), "voyage_no", F.col("arrived").cast("int"))
 
 
 def voyages_of_legs(legs: DataFrame) -> DataFrame:

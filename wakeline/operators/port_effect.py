@@ -1,37 +1,51 @@
 """Does knowing where the ports are remove false loitering flags?"""
 
-from functools import reduce
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.config import DEFAULT_LIMITS, Limits
 from wakeline.operators.ports import FLAT_RADIUS_KM, label_port_context
-from wakeline.operators.rules import loitering
-from wakeline.operators.tracks import Tracks
-from wakeline.sources.scratch import stage
+from wakeline.operators.rules import is_loitering, run_measures
+from wakeline.operators.tracks import Tracks, idle_run, is_idle
+
+SETTINGS = ("none", "flat", "tiered")
 
 
 def port_context_effect(
     tracks: Tracks, ports: DataFrame, flat_radius_km: float = FLAT_RADIUS_KM, limits: Limits = DEFAULT_LIMITS
 ) -> DataFrame:
-    """Loitering totals with ports ignored (`none`), with one `flat` radius and with `tiered` radii.
+    """Loitering totals with ports ignored (`none`), with one `flat` radius and with `tiered` radii. Needs `sog`.
 
-    Runs are formed anew for each setting, since a port zone can split a run as well as remove it.
+    Runs are formed anew for each setting, since a port zone can split a run as well as remove it. One walk does all.
     """
     pings = tracks.pings.withColumn("near_none", F.lit(False))
     for setting, radius_km in (("flat", flat_radius_km), ("tiered", None)):
         pings = label_port_context(pings, ports, radius_km).selectExpr(*pings.columns, f"near_port AS near_{setting}")
-    with Tracks(pings, tracks.sequences).cached() as labelled:
-        per_setting = (
-            loitering(labelled.with_column("near_port", F.col(f"near_{setting}")), limits).selectExpr(
-                f"'{setting}' AS setting",
-                "count(*) AS flags",
-                "count(DISTINCT mmsi) AS vessels",
-                "coalesce(sum(duration_s), 0) AS total_duration_s",
-            )
-            for setting in ("none", "flat", "tiered")
-        )
-        totals = stage(reduce(DataFrame.union, per_setting))
-    without_ports = totals.where("setting = 'none'").select("flags").scalar()
-    return totals.withColumn("reduction", 1 - F.try_divide("flags", without_ports))
+    walked = replace(tracks, pings=pings).walk(**{f"run_{name}": idle_run(limits, f"near_{name}") for name in SETTINGS})
+    run_nos = F.array(*(F.when(is_idle(limits, f"near_{name}"), F.col(f"run_{name}")) for name in SETTINGS))
+    per_vessel = (
+        walked.select("*", F.posexplode(run_nos).alias("setting_no", "run_no"))
+        .where("run_no IS NOT NULL")
+        .groupBy("mmsi", "setting_no", "run_no")
+        .agg(*run_measures())
+        .where(is_loitering(limits))
+        .groupBy("mmsi", "setting_no")
+        .agg(F.count("*").alias("flags"), F.sum("duration_s").alias("duration_s"))
+    )
+
+    def total(amount: str, setting_no: int) -> str:
+        return f"coalesce(sum({amount}) FILTER (WHERE setting_no = {setting_no}), 0)"
+
+    totals = ", ".join(
+        f"""struct(
+            '{name}' AS setting,
+            {total("flags", number)} AS flags,
+            {total("1", number)} AS vessels,
+            {total("duration_s", number)} AS total_duration_s,
+            1 - try_divide({total("flags", number)}, {total("flags", 0)}) AS reduction
+        )"""
+        for number, name in enumerate(SETTINGS)
+    )
+    return per_vessel.selectExpr(f"inline(array({totals}))")

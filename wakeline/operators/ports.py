@@ -19,9 +19,10 @@ FLAT_RADIUS_KM = 5.0
 PORT_COLUMNS = ("port_id", "port_name", "port_lat", "port_lon", "harbor_size")
 PORT_CONTEXT = ("near_port", "port_id", "port_name", "port_km")
 
-_ZONE_CELL_DEG = 0.25
+_ZONE_CELL_DEG = 0.0625
+_USUAL_PORTS_PER_CELL = 3
 _SEARCH_CELL_DEG = (32, 8, 2)
-_NEAREST_COLUMNS = ("_nearest.port.port_id", "_nearest.port.port_name", "_nearest.km AS port_km")
+_NEAREST_COLUMNS = ("_nearest.port_id", "_nearest.port_name", "_nearest.port_km")
 
 
 def project_ports(ports: DataFrame) -> DataFrame:
@@ -76,10 +77,7 @@ def label_port_context(positions: DataFrame, ports: DataFrame, radius_km: float
     )
     placed = positions.withColumn("_cell", cell_id("lat", "lon", _ZONE_CELL_DEG))
     nearby = lookup(placed, broadcast_if_small(per_cell, zones.count()), ["_cell"])
-    holding = F.filter(_ports_by_distance("lat", "lon"), lambda found: found["km"] <= found["port"]["radius_km"])
-    return nearby.withColumn("_nearest", F.array_min(holding)).selectExpr(
-        *positions.columns, "_nearest IS NOT NULL AS near_port", *_NEAREST_COLUMNS
-    )
+    return _with_nearest(nearby).selectExpr(*positions.columns, "_nearest IS NOT NULL AS near_port", *_NEAREST_COLUMNS)
 
 
 def nearest_port(positions: DataFrame, ports: DataFrame) -> DataFrame:
@@ -105,8 +103,7 @@ def nearest_port(positions: DataFrame, ports: DataFrame) -> DataFrame:
         cells = cells.selectExpr("*", *(f"{axis} DIV {outer_deg // cell_deg} AS _outer{axis}" for axis in ("_y", "_x")))
         candidates = _possibly_nearest(cells.join(candidates, ["_outer_y", "_outer_x"]), cell_deg)
     nearby = lookup(placed, candidates.withColumnsRenamed({"_outer_y": "_y", "_outer_x": "_x"}), ["_y", "_x"])
-    nearest = F.array_min(_ports_by_distance("lat", "lon"))
-    return nearby.withColumn("_nearest", nearest).selectExpr(*positions.columns, *_NEAREST_COLUMNS)
+    return _with_nearest(nearby, within_zone=False).selectExpr(*positions.columns, *_NEAREST_COLUMNS)
 
 
 def unknown_harbor_sizes(ports: DataFrame) -> DataFrame:
@@ -140,16 +137,28 @@ def _zone_cells(ports: DataFrame, radius_km: float | None) -> DataFrame:
     return zones.withColumn("_cell", F.explode(covering_cells("port_lat", "port_lon", "radius_km", _ZONE_CELL_DEG)))
 
 
-def _ports_by_distance(lat: str, lon: str) -> Column:
-    """The array `_ports` as (`km`, `port`) pairs, which order by distance and then by port id."""
-    km = distance_sql(lat, lon, "port.port_lat", "port.port_lon")
-    return F.expr(f"transform(_ports, port -> named_struct('km', {km}, 'port', port))")
+def _with_nearest(rows: DataFrame, within_zone: bool = True) -> DataFrame:
+    """Add `_nearest`: the least (distance, id, name) of the array `_ports`.
+
+    Spark interprets lambdas, which is several times slower than its generated code. So the first few ports are
+    measured one by one, and only an unusually crowded cell goes through a lambda.
+    """
+
+    def measured(port: str) -> str:
+        km = distance_sql("lat", "lon", f"{port}.port_lat", f"{port}.port_lon")
+        qualifies = f"{km} <= {port}.radius_km" if within_zone else f"{port} IS NOT NULL"
+        return f"if({qualifies}, struct({km} AS port_km, {port}.port_id AS port_id, {port}.port_name AS port_name), NULL)"
+
+    first_few = ", ".join(measured(f"get(_ports, {place})") for place in range(_USUAL_PORTS_PER_CELL))
+    of_all = f"array_min(transform(_ports, port -> {measured('port')}))"
+    return rows.selectExpr("*", f"least({first_few}, if(size(_ports) > {_USUAL_PORTS_PER_CELL}, {of_all}, NULL)) AS _nearest")
 
 
 def _possibly_nearest(cells: DataFrame, cell_deg: int) -> DataFrame:
     """Drop the ports that are farther from a cell's centre than the nearest one plus the cell's diameter."""
     diameter_km = 2**0.5 * cell_deg * KM_PER_DEGREE
     centre = (f"least((_y + 0.5D) * {cell_deg} - 90, 90)", f"(_x + 0.5D) * {cell_deg} - 180")
-    measured = cells.withColumn("_found", _ports_by_distance(*centre)).selectExpr("*", "array_min(_found.km) AS _least")
-    kept = f"filter(_found, found -> found.km <= _least + {diameter_km}D).port AS _ports"
+    distances = f"transform(_ports, port -> {distance_sql(*centre, 'port.port_lat', 'port.port_lon')}) AS _km"
+    measured = cells.selectExpr("*", distances).selectExpr("*", "explode(array(array_min(_km))) AS _least")
+    kept = f"filter(_ports, (port, place) -> _km[place] <= _least + {diameter_km}D) AS _ports"
     return measured.selectExpr("_y AS _outer_y", "_x AS _outer_x", kept)

@@ -1,8 +1,4 @@
-"""The five anomaly rules.
-
-Each takes clean pings or tracks and gives one row per finding, placed at the ping where it starts. `carried` names
-further columns of that ping to pass on.
-"""
+"""The five anomaly rules, each on its own. A finding is placed at the ping where it starts."""
 
 from collections.abc import Sequence
 
@@ -13,108 +9,103 @@ from wakeline.config import DEFAULT_LIMITS, Limits
 from wakeline.functions.clock import period_no, seconds_between
 from wakeline.functions.geo import distance_km
 from wakeline.functions.text import normalised
-from wakeline.operators.tracks import SEGMENT_COLUMNS, Tracks, first_ping, is_idle, is_impossible
+from wakeline.operators.tracks import (
+    SEGMENT_COLUMNS,
+    Tracks,
+    idle_run,
+    is_gap,
+    is_idle,
+    is_impossible,
+    of_first_ping,
+    port_visit,
+)
 from wakeline.schemas import PING_KEY, TRACK_ORDER
 
 
-def heard_periods(pings: DataFrame, limits: Limits = DEFAULT_LIMITS, carried: Sequence[str] = ()) -> DataFrame:
-    """Each vessel's `first` and `last` ping in every `period` as long as the gap limit.
-
-    No gap fits inside such a period, so these are the only pings that can border one. Finding them reduces the
-    pings before the shuffle, ignores repeats, and leaves even the busiest MMSI a few rows a day.
-    """
-    return pings.groupBy("mmsi", period_no("ts", limits.gap_s).alias("period")).agg(
-        first_ping(), F.max(F.struct(*TRACK_ORDER, *carried)).alias("last")
-    )
-
-
-def going_dark(pings: DataFrame, limits: Limits = DEFAULT_LIMITS, carried: Sequence[str] = ()) -> DataFrame:
+def going_dark(pings: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """Silences longer than the limit between two consecutive valid pings of a vessel."""
     resumed = F.lead("first").over(Window.partitionBy("mmsi").orderBy("period"))
     return (
-        heard_periods(pings, limits, carried)
+        heard_periods(pings, limits)
         .withColumn("resumed", resumed)
-        .selectExpr("mmsi", "last.*", "resumed.ts AS end_ts", "resumed.lat AS end_lat", "resumed.lon AS end_lon")
+        .selectExpr("mmsi", "last.*", *(f"resumed.{name} AS end_{name}" for name in TRACK_ORDER))
         .withColumns({"gap_s": seconds_between("ts", "end_ts"), "km": distance_km("lat", "lon", "end_lat", "end_lon")})
-        .where(f"gap_s > {limits.gap_s}")
-        .select(*PING_KEY, "end_ts", "end_lat", "end_lon", "gap_s", "km", *carried)
+        .where(is_gap("gap_s", limits))
     )
 
 
-def loitering(tracks: Tracks, limits: Limits = DEFAULT_LIMITS, carried: Sequence[str] = ()) -> DataFrame:
+def heard_periods(pings: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+    """Each vessel's `first` and `last` ping in every `period` as long as the gap limit.
+
+    No gap fits inside such a period, so these are the only pings that can border one. Finding them reduces the
+    pings before the shuffle, ignores repeats, and leaves even the busiest MMSI a few rows a day.
+    """
+    position = F.struct(*TRACK_ORDER)
+    periods = pings.groupBy("mmsi", period_no("ts", limits.gap_s).alias("period"))
+    return periods.agg(F.min(position).alias("first"), F.max(position).alias("last"))
+
+
+def loitering(tracks: Tracks, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """Extended runs of lying still in open water. Needs `sog` and the port context."""
-    runs = idle_runs(tracks, limits).groupBy("mmsi", "run_no").agg(
-        first_ping(*carried), F.max("ts").alias("end_ts"), F.count("*").alias("pings")
-    )
-    return long_idle_runs(runs.select("*", "first.*"), limits, carried)
+    idle = tracks.walk(run_no=idle_run(limits)).where(is_idle(limits))
+    return idle.groupBy("mmsi", "run_no").agg(*run_measures()).where(is_loitering(limits)).drop("run_no")
 
 
-def idle_runs(tracks: Tracks, limits: Limits = DEFAULT_LIMITS, following: Sequence[str] = ()) -> DataFrame:
-    """The idle pings with their `run_no`. A ping without a speed neither joins nor ends a run; a gap ends it."""
-    judged = tracks.where("sog IS NOT NULL").with_column("idle", F.when(is_idle(limits), True))
-    return judged.runs("idle", limits.gap_s, following).where("idle")
+def run_measures() -> list[Column]:
+    """Aggregates over a run: the time and position of its first ping, `end_ts`, `duration_s` and `pings`."""
+    duration = seconds_between("min(ts)", "max(ts)").alias("duration_s")
+    return [*of_first_ping(*TRACK_ORDER), F.expr("max(ts) AS end_ts"), duration, F.expr("count(*) AS pings")]
 
 
-def long_idle_runs(runs: DataFrame, limits: Limits = DEFAULT_LIMITS, carried: Sequence[str] = ()) -> DataFrame:
-    """Of runs with a first ping, an `end_ts` and a number of `pings`, those that amount to loitering."""
-    return (
-        runs.withColumn("duration_s", seconds_between("ts", "end_ts"))
-        .where(f"pings >= {limits.loiter_pings} AND duration_s >= {limits.loiter_s}")
-        .select(*PING_KEY, "end_ts", "duration_s", "pings", *carried)
-    )
+def is_loitering(limits: Limits = DEFAULT_LIMITS) -> Column:
+    """Whether the `run_measures` of an idle run amount to loitering."""
+    return F.expr(f"pings >= {limits.loiter_pings} AND duration_s >= {limits.loiter_s}")
 
 
-def speed_inconsistency(tracks: Tracks, limits: Limits = DEFAULT_LIMITS, carried: Sequence[str] = ()) -> DataFrame:
+def speed_inconsistency(tracks: Tracks, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """Physically impossible moves between consecutive pings, whatever speed they report."""
-    return tracks.segments().where(is_impossible(limits=limits)).select(*SEGMENT_COLUMNS, *carried)
+    return tracks.segments().where(is_impossible(limits=limits)).select(*SEGMENT_COLUMNS)
 
 
 def identity_inconsistency(pings: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
-    """MMSIs that broadcast more than one name, placed at the first ping with a second name.
+    """MMSIs that broadcast more than one name, at the first clean ping with a second name, and its `carried` columns.
 
     Pings are reduced to one row per name first. Only `all_names` gathers the names of an MMSI, and Spark leaves
     that out when the column is not selected.
     """
     names = (
-        pings.groupBy("mmsi", normalised("vessel_name").alias("name"))
-        .agg(first_ping(*carried))
-        .where("name IS NOT NULL")
+        pings.where("trim(vessel_name) != ''")
+        .groupBy("mmsi", normalised("vessel_name").alias("name"))
+        .agg(F.min(F.struct(*TRACK_ORDER, *carried)).alias("first"))
     )
     summary = names.groupBy("mmsi").agg(
-        F.min_by("name", "first").alias("first_name"),
-        F.count("*").alias("name_count"),
-        F.array_join(F.sort_array(F.collect_list("name")), "|").alias("all_names"),
+        F.expr("min_by(name, first) AS first_name"),
+        F.expr("count(*) AS name_count"),
+        F.expr("array_join(sort_array(collect_list(name)), '|') AS all_names"),
     )
-    name_no = F.row_number().over(Window.partitionBy("mmsi").orderBy("first"))
-    second = names.withColumn("name_no", name_no).where("name_no = 2").selectExpr("mmsi", "first.*", "name AS second_name")
-    return second.join(summary, "mmsi").select(*PING_KEY, "first_name", "second_name", "name_count", "all_names", *carried)
-
+    second = names.withColumn("name_no", F.row_number().over(Window.partitionBy("mmsi").orderBy("first"))).where("name_no = 2")
+    return second.join(summary, "mmsi").selectExpr("mmsi", "first.*", "first_name", "name AS second_name", "name_count", "all_names")
 
-def port_approach_no_arrival(tracks: Tracks, limits: Limits = DEFAULT_LIMITS, carried: Sequence[str] = ()) -> DataFrame:
-    """Passages through a port's zone without a stop. Needs `sog` and the port context.
 
-    The vessel must be heard without a gap from before the zone to after it, or it might have stopped unseen.
-    """
-    carried = [name for name in carried if name not in ("port_id", "port_name")]
-    visits = (
-        tracks.runs("port_id", following=["ts"])
-        .where("port_id IS NOT NULL")
-        .groupBy("mmsi", "run_no")
-        .agg(
-            first_ping("port_id", "port_name", *carried),
-            F.max("ts").alias("end_ts"),
-            F.count("*").alias("pings"),
-            F.min("port_km").alias("closest_km"),
-            F.min("sog").alias("min_sog"),
-            F.bool_and(_heard("prev_ts", "ts", limits) & _heard("ts", "next_ts", limits)).alias("heard_throughout"),
-        )
-    )
+def port_approach_no_arrival(tracks: Tracks, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+    """Passages through a port's zone without a stop. Needs `sog` and the port context."""
     return (
-        visits.where(f"heard_throughout AND min_sog > {limits.still_kn}D")
-        .select("*", "first.*")
-        .select(*PING_KEY, "end_ts", "port_id", "port_name", "pings", "closest_km", *carried)
+        tracks.steps(previous=["ts"], visit_no=port_visit())
+        .where("near_port")
+        .groupBy("mmsi", "visit_no", "port_id", "port_name")
+        .agg(*run_measures(), *visit_measures(limits))
+        .where(is_passage(limits))
+        .select(*PING_KEY, "end_ts", "port_id", "port_name", "pings", "closest_km")
     )
 
 
-def _heard(start: str, end: str, limits: Limits) -> Column:
-    return (seconds_between(start, end) <= limits.gap_s).eqNullSafe(True)
+def visit_measures(limits: Limits = DEFAULT_LIMITS) -> list[Column]:
+    """Aggregates over a visit's steps: `closest_km`, `min_sog`, and whether it was `heard` from before it to after it."""
+    unbroken = (seconds_between("prev_ts", "ts") <= limits.gap_s) & ~is_gap(limits=limits)
+    heard = F.bool_and(unbroken.eqNullSafe(True)).alias("heard")
+    return [F.expr("min(port_km) AS closest_km"), F.expr("min(sog) AS min_sog"), heard]
+
+
+def is_passage(limits: Limits = DEFAULT_LIMITS) -> Column:
+    """Whether `visit_measures` show that the vessel never stopped. During a gap it might have, unseen."""
+    return F.expr(f"heard AND min_sog > {limits.still_kn}D")

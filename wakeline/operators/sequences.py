@@ -5,14 +5,15 @@ A window partitioned by vessel sorts each vessel in a single task, and a default
 and hands each slice the one value it needs from the others. The cuts affect only the spread of work, never a result.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from wakeline.config import MIN_SLICE_ROWS
+from wakeline.config import MIN_SLICE_ROWS, shuffle_partitions
 from wakeline.sources.scratch import stage
 
 SLICE = "_slice"
@@ -20,6 +21,20 @@ SLICE = "_slice"
 _SLICES_PER_PARTITION = 4
 _MAX_SLICES = 20_000
 _PROBES_PER_SLICE = 32
+_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+_BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
+
+class Run(NamedTuple):
+    """A way of dividing a key's rows into runs.
+
+    `state` is SQL for what a row tells the next one; rows where it is null are passed over. `starts` takes SQL for
+    the state before and a row's own, and returns SQL for whether a run starts at that row. Before a key's first state
+    comes null, which must start a run wherever any other state would.
+    """
+
+    state: str
+    starts: Callable[[str, str], str]
 
 
 @dataclass(frozen=True)
@@ -27,14 +42,14 @@ class Sequences:
     """How to walk the rows of each `key` in ascending `order`, nulls first.
 
     A plan also serves any table derived from the planned rows that keeps those columns. Where keys are cut, the
-    methods add the column `SLICE`; leaving it in place lets the next window use the same shuffle.
+    methods add the column `SLICE`; leaving it in place lets the next window use the same shuffle and sort.
     """
 
     key: str
     order: tuple[str, ...]
     cut_keys: tuple = ()
-    cuts: Column | None = None
-    cut_count: int = 0
+    search_tree: tuple[Column, ...] = ()
+    """The cuts as a binary search tree, one literal array per level."""
     has_large_tie: bool = False
     """Whether a single position fills whole slices. No cut can divide it, so reduce such ties beforehand."""
 
@@ -42,128 +57,162 @@ class Sequences:
     def plan(cls, rows: DataFrame, key: str, order: Sequence[str]) -> "Sequences":
         """Find the keys that need cutting. This reads the key and order columns, so `rows` should be a plain scan.
 
-        There are at most `_MAX_SLICES` cuts, which bounds both what is collected here and what is broadcast later.
+        There are at most `_MAX_SLICES` slices, which bounds the probe, the cuts and what is broadcast later.
         """
         spark = rows.sparkSession
         order = tuple(order)
         row_count = rows.count()
-        slices = min(_MAX_SLICES, _SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")))
+        slices = min(_MAX_SLICES, _SLICES_PER_PARTITION * shuffle_partitions(spark))
         slice_rows = max(MIN_SLICE_ROWS.get(spark), row_count // slices)
-        if row_count <= slice_rows:
+        if row_count < 3 * slice_rows:
             return cls(key, order)
 
         stride = min(_PROBES_PER_SLICE, slice_rows)
         positions = rows.select(key, *order)
-        found = (
+        cuts_by_key = dict(
             positions.where(F.col(key).isNotNull())
             .sample(stride / slice_rows, seed=0)
             .groupBy(key)
             .agg(F.sort_array(F.collect_list(F.struct(key, *order))).alias("probes"))
             .where(f"size(probes) > {stride}")
-            .selectExpr(key, f"transform(filter(probes, (p, i) -> i > 0 AND pmod(i, {stride}) = 0), p -> to_json(p))")
+            .selectExpr(key, f"transform(sequence({stride}, size(probes) - 1, {stride}), i -> to_json(probes[i]))")
             .collect()
         )
-        cuts = [cut for _, cuts_of_key in found for cut in cuts_of_key]
-        if not cuts:
-            return cls(key, order)
-        literal = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(positions.schema)))
-        return cls(key, order, tuple(value for value, _ in found), literal, len(cuts), len(set(cuts)) < len(cuts))
+        cuts = [cut for value in sorted(cuts_by_key) for cut in cuts_by_key[value]]
+        levels = (cuts[(1 << bit) - 1 :: 2 << bit] for bit in reversed(range(len(cuts).bit_length())))
+        tree = tuple(F.from_json(F.lit(f"[{','.join(level)}]"), ArrayType(positions.schema)) for level in levels)
+        return cls(key, order, tuple(cuts_by_key), tree, has_large_tie=len(set(cuts)) < len(cuts))
 
     def first_of_ties(self, rows: DataFrame, preference: Sequence[Column]) -> DataFrame:
         """Of the rows at one position of a key, keep the first by `preference`."""
-        position = F.struct(*self.order)
+        position = self._position()
         repeated = F.lag(position).over(self._within_slice(*preference)).eqNullSafe(position)
         return self._sliced(rows).withColumn("_repeated", repeated).where("NOT _repeated").drop("_repeated")
 
-    def with_neighbours(self, rows: DataFrame, previous: Sequence[str] = (), following: Sequence[str] = ()) -> DataFrame:
-        """Add `prev_<name>` and `next_<name>` for the named columns; null at the ends of a key's rows."""
+    def walk(
+        self, rows: DataFrame, previous: Sequence[str] = (), following: Sequence[str] = (), **runs: Run
+    ) -> DataFrame:
+        """Add `row_no`, and `prev_<name>` and `next_<name>` from the adjacent rows, which are null at a key's ends.
+
+        Each keyword adds a column that counts the key's runs of that kind up to the row.
+        """
         rows = self._sliced(rows)
-        sides = [
-            (side, names, shift, facing_row)
-            for side, names, shift, facing_row in (("prev", previous, F.lag, F.max_by), ("next", following, F.lead, F.min_by))
-            if names
-        ]
-        within = self._within_slice()
-        result = rows.withColumns({f"_{side}": shift(F.struct(*names)).over(within) for side, names, shift, _ in sides})
+        within = f"PARTITION BY {', '.join(self._group())} ORDER BY {', '.join(self.order)}"
+        for_next, for_previous = (f"struct({', '.join(names or [self.key])})" for names in (previous, following))
+        walked = rows.selectExpr(
+            "*",
+            f"bigint(row_number() OVER ({within})) AS row_no",
+            f"lag({for_next}) OVER ({within}) AS _prev",
+            f"lead({for_previous}) OVER ({within}) AS _next",
+            *(f"lag({run.state}) IGNORE NULLS OVER ({within}) AS _before_{name}" for name, run in runs.items()),
+        )
+        starts = {name: run.starts(f"_before_{name}", run.state) for name, run in runs.items()}
+        walked = walked.selectExpr(
+            "*", *(f"count_if({sql}) OVER ({within} {_SO_FAR}) AS {name}" for name, sql in starts.items())
+        )
         if self.cut_keys:
-            position, across = F.struct(*self.order), self._across_slices()
-            handed = self._per_cut_slice(rows).agg(
-                *(
-                    shift(facing_row(F.struct(*names), position)).over(across).alias(f"_{side}_slice")
-                    for side, names, shift, facing_row in sides
-                )
-            )
-            result = self._receive(result, handed).withColumns(
-                {f"_{side}": F.coalesce(f"_{side}", f"_{side}_slice") for side, *_ in sides}
-            )
-        added = [f"_{side}.{name} AS {side}_{name}" for side, names, *_ in sides for name in names]
-        return result.selectExpr(*rows.columns, *added)
+            walked = self._joined_up(walked, for_next, for_previous, runs)
+        return walked.selectExpr(
+            *rows.columns,
+            "row_no",
+            *(f"_prev.{name} AS prev_{name}" for name in previous),
+            *(f"_next.{name} AS next_{name}" for name in following),
+            *runs,
+        )
 
     def with_running_total(self, rows: DataFrame, name: str, amount: Column) -> DataFrame:
-        """Add the sum of `amount` over the key's rows up to and including this one."""
-        return self._with_running(rows, name, amount, F.sum, lambda a, b: a + F.coalesce(b, F.lit(0)), Window.currentRow)
+        """Add the sum of a non-null amount over the key's rows up to and including this one."""
+        return self._with_running(rows, name, F.sum, amount, Window.currentRow, lambda own, earlier: own + F.zeroifnull(earlier))
 
     def with_earlier_max(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
-        """Add the greatest `value` of the key's rows before this one; null for the first."""
-        return self._with_running(rows, name, value, F.max, F.greatest, -1)
-
-    def with_row_number(self, rows: DataFrame, name: str) -> DataFrame:
-        """Number each key's rows from 1."""
-        return self.with_running_total(rows, name, F.lit(1))
+        """Add the greatest value of the key's rows before this one; null for the first."""
+        return self._with_running(rows, name, F.max, value, -1, F.greatest)
 
     def slice_window(self, rows: DataFrame) -> tuple[DataFrame, WindowSpec]:
         """The rows and a window over one slice at a time, for work that may start afresh at a cut."""
         return self._sliced(rows), self._within_slice()
 
     def settle(self, rows: DataFrame) -> DataFrame:
-        """Store an intermediate result if keys are cut, since each further step then reads its input twice."""
+        """Store an intermediate result if keys are cut, since each further step then reads their rows twice."""
         return stage(rows) if self.cut_keys else rows
 
+    def _joined_up(self, walked: DataFrame, for_next: str, for_previous: str, runs: Mapping[str, Run]) -> DataFrame:
+        """Correct a walk that started afresh in each slice, from the few rows at the slices' ends.
+
+        A slice's first run is `extra` if it only continues the last run of the slices before.
+        """
+        across = f"PARTITION BY {self.key} ORDER BY {SLICE}"
+        is_end = ["row_no = 1", "_next IS NULL"]
+        per_slice = {
+            "rows": "max(row_no)",
+            "prev": f"lag(max_by({for_next}, row_no)) OVER ({across})",
+            "next": f"lead(min_by({for_previous}, row_no)) OVER ({across})",
+        }
+        corrected = {
+            "row_no": "row_no + coalesce(_handed.earlier_rows, 0)",
+            "_prev": "coalesce(_prev, _handed.prev)",
+            "_next": "coalesce(_next, _handed.next)",
+        }
+        for name, run in runs.items():
+            is_first = f"_before_{name} IS NULL AND {run.state} IS NOT NULL"
+            inherited = f"(lag(max_by(coalesce({run.state}, _before_{name}), row_no)) IGNORE NULLS OVER ({across}))"
+            really_starts = run.starts(inherited, f"(first({run.state}) FILTER (WHERE {is_first}))")
+            extra = f"coalesce(max({name}) FILTER (WHERE {is_first}) - int(({really_starts}) <=> true), 0)"
+            is_end.append(is_first)
+            per_slice |= {name: f"max({name}) - {extra}", f"extra_{name}": extra}
+            own = f"greatest({name} - coalesce(_handed.extra_{name}, 0), 0)"
+            corrected[name] = f"{own} + coalesce(_handed.earlier_{name}, 0)"
+
+        ends = self._cut_slices(walked.where(" OR ".join(is_end)))
+        slices = ends.agg(*(F.expr(f"{sql} AS {name}") for name, sql in per_slice.items()))
+        earlier = (f"sum({name}) OVER ({across} {_BEFORE}) AS earlier_{name}" for name in ("rows", *runs))
+        handed = slices.selectExpr(self.key, SLICE, f"struct({', '.join((*per_slice, *earlier))}) AS _handed")
+        return self._receive(walked, handed).withColumns({name: F.expr(sql) for name, sql in corrected.items()})
+
     def _with_running(
-        self, rows: DataFrame, name: str, value: Column, aggregate: Callable, combine: Callable, last_row: int
+        self, rows: DataFrame, name: str, aggregate: Callable, value: Column, last_row: int, combine: Callable
     ) -> DataFrame:
         rows = self._sliced(rows)
-        so_far = self._within_slice().rowsBetween(Window.unboundedPreceding, last_row)
-        result = rows.withColumn(name, aggregate(value).over(so_far))
+        result = rows.withColumn(name, aggregate(value).over(self._within_slice().rowsBetween(Window.unboundedPreceding, last_row)))
         if not self.cut_keys:
             return result
-        earlier_slices = self._across_slices().rowsBetween(Window.unboundedPreceding, -1)
-        handed = self._per_cut_slice(rows).agg(aggregate(aggregate(value)).over(earlier_slices).alias("_earlier"))
-        return self._receive(result, handed).withColumn(name, combine(F.col(name), F.col("_earlier"))).drop("_earlier")
+        earlier_slices = Window.partitionBy(self.key).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+        handed = self._cut_slices(rows).agg(aggregate(aggregate(value)).over(earlier_slices).alias("_handed"))
+        return self._receive(result, handed).withColumn(name, combine(F.col(name), F.col("_handed"))).drop("_handed")
+
+    def _cut_slices(self, rows: DataFrame) -> GroupedData:
+        return rows.where(self._is_cut()).groupBy(self.key, SLICE)
+
+    def _receive(self, rows: DataFrame, handed: DataFrame) -> DataFrame:
+        """`handed` has one row per slice of a cut key, so at most twice as many rows as there are cuts."""
+        return rows.join(F.broadcast(handed), [self.key, SLICE], "left")
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
-        """A row's slice is the number of cuts at or before it, found by binary search."""
+        """A row's slice is the number of cuts at or before it; each level of the tree gives one bit of that number."""
         if not self.cut_keys or SLICE in rows.columns:
             return rows
-        position = F.struct(self.key, *self.order)
-        strides = F.lit([1 << bit for bit in reversed(range(self.cut_count.bit_length()))])
-
-        def advance(passed: Column, stride: Column) -> Column:
-            return F.when(F.get(self.cuts, passed + stride - 1) <= position, passed + stride).otherwise(passed)
-
-        return rows.withColumn(SLICE, F.when(self._is_cut(), F.aggregate(strides, F.lit(0), advance)).otherwise(0))
+        rows = rows.withColumns({"_position": F.when(self._is_cut(), self._position()), SLICE: F.lit(0)})
+        for level in self.search_tree:
+            past_cut = F.when(F.col("_position") >= F.get(level, SLICE), 1).otherwise(0)
+            rows = rows.withColumn(SLICE, 2 * F.col(SLICE) + past_cut)
+        return rows.drop("_position")
 
     def _is_cut(self) -> Column:
         return F.col(self.key).isin(*self.cut_keys)
 
-    def _within_slice(self, *tie_break: Column) -> WindowSpec:
-        group = (self.key, SLICE) if self.cut_keys else (self.key,)
-        return Window.partitionBy(*group).orderBy(*self.order, *tie_break)
-
-    def _across_slices(self) -> WindowSpec:
-        return Window.partitionBy(self.key).orderBy(SLICE)
+    def _position(self) -> Column:
+        return F.expr(f"struct({', '.join((self.key, *self.order))})")
 
-    def _per_cut_slice(self, rows: DataFrame):
-        return rows.where(self._is_cut()).groupBy(self.key, SLICE)
+    def _within_slice(self, *tie_break: Column) -> WindowSpec:
+        return Window.partitionBy(*self._group()).orderBy(*self.order, *tie_break)
 
-    def _receive(self, rows: DataFrame, handed: DataFrame) -> DataFrame:
-        """`handed` has one row per slice of a cut key, so at most twice as many rows as there are cuts."""
-        return rows.join(F.broadcast(handed), [self.key, SLICE], "left")
+    def _group(self) -> tuple[str, ...]:
+        return (self.key, SLICE) if self.cut_keys else (self.key,)
 
 
 def with_rank(rows: DataFrame, name: str, order: Sequence[Column], within: str | None = None) -> DataFrame:
     """Number rows from 1 by ascending `order`, per value of `within` or overall, without a single-task sort."""
     sort_keys = {f"_rank_by_{place}": value for place, value in enumerate(order)}
     keyed = stage(rows.withColumns({"_ranking": F.col(within) if within else F.lit(0), **sort_keys}))
-    ranked = Sequences.plan(keyed, "_ranking", list(sort_keys)).with_row_number(keyed, name)
+    ranked = Sequences.plan(keyed, "_ranking", list(sort_keys)).with_running_total(keyed, name, F.lit(1))
     return ranked.select(*rows.columns, name)

@@ -1,7 +1,6 @@
 """Clean pings seen as tracks: consecutive pings, runs, and what follows from them."""
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -9,12 +8,11 @@ from pyspark.sql import functions as F
 
 from wakeline.config import DEFAULT_LIMITS, Limits
 from wakeline.functions.clock import seconds_between
-from wakeline.functions.geo import KM_PER_NAUTICAL_MILE, distance_km, knots
+from wakeline.functions.geo import KM_PER_NAUTICAL_MILE, distance_km, distance_sql, knots
 from wakeline.operators import cleaning
 from wakeline.operators.ports import label_port_context
-from wakeline.operators.sequences import Sequences
+from wakeline.operators.sequences import Run, Sequences
 from wakeline.schemas import PING_KEY, TRACK_ORDER
-from wakeline.sources.scratch import cached
 
 SEGMENT_COLUMNS = (*PING_KEY, "end_ts", "end_lat", "end_lon", "elapsed_s", "km", "implied_kn")
 
@@ -28,7 +26,7 @@ class Tracks:
 
     @classmethod
     def from_raw(cls, raw: DataFrame, *columns: str) -> "Tracks":
-        """Clean raw pings, keeping the key and `columns`. Deduplication shares its shuffle with the track windows."""
+        """Clean raw pings, keeping the key and `columns`. Deduplication shares its shuffle and sort with the walk."""
         sequences = Sequences.plan(raw, "mmsi", TRACK_ORDER)
         valid = cleaning.valid_pings(cleaning.with_only(raw, columns))
         if sequences.has_large_tie:
@@ -54,64 +52,86 @@ class Tracks:
         """Leave out some pings; those on either side of them become neighbours."""
         return replace(self, pings=self.pings.where(condition))
 
-    @contextmanager
-    def cached(self) -> Iterator["Tracks"]:
-        """Keep the pings, partitioned and sorted, while several rules read them."""
-        with cached(self.pings) as pings:
-            # Spark plans around a cache's partitioning only once the cache is filled.
-            pings.count()
-            yield self
+    def walk(self, previous: Sequence[str] = (), following: Sequence[str] = (), **runs: Run) -> DataFrame:
+        """The pings with `prev_<name>` and `next_<name>` of the named columns, and with their runs numbered.
 
-    def with_neighbours(self, previous: Sequence[str] = (), following: Sequence[str] = ()) -> DataFrame:
-        """The pings, with `prev_<name>` and `next_<name>` of the named columns."""
-        return self.sequences.with_neighbours(self.pings, previous, following)
+        `row_no` is the ping's place in its track. Each keyword adds a column that counts the track's runs of that
+        kind from 1; a ping outside any has the number of the run before.
+        """
+        return self.sequences.walk(self.pings, previous, following, **runs)
 
-    def steps(self, *following: str) -> DataFrame:
-        """Every ping with the move to the next one (`SEGMENT_COLUMNS`), which is null for a track's last ping."""
-        return with_move(self.with_neighbours(following=(*TRACK_ORDER, *following)))
+    def steps(self, *following: str, previous: Sequence[str] = (), **runs: Run) -> DataFrame:
+        """`walk`, with the move to the next ping (`SEGMENT_COLUMNS`), which is null for a track's last ping."""
+        pings = self.walk(previous, (*TRACK_ORDER, *following), **runs)
+        ended = pings.withColumnsRenamed({f"next_{name}": f"end_{name}" for name in TRACK_ORDER})
+        measured = ended.withColumns(
+            {"elapsed_s": seconds_between("ts", "end_ts"), "km": distance_km("lat", "lon", "end_lat", "end_lon")}
+        )
+        return measured.withColumn("implied_kn", knots("km", "elapsed_s"))
 
     def segments(self, *following: str) -> DataFrame:
         """One row per two consecutive pings."""
         return self.steps(*following).where("end_ts IS NOT NULL")
 
-    def runs(self, label: str, max_step_s: int | None = None, following: Sequence[str] = ()) -> DataFrame:
-        """The pings with `prev_ts` and `run_no`, which counts a track's runs of equal, non-null `label` from 1.
-
-        A silence of over `max_step_s` also ends a run. Pings with a null label keep the number of the run before.
-        """
-        rows = self.with_neighbours(previous=("ts", label), following=following)
-        interrupted = F.expr(f"NOT {label} <=> prev_{label}")
-        if max_step_s is not None:
-            interrupted |= seconds_between("prev_ts", "ts") > max_step_s
-        starts = F.when(F.col(label).isNotNull() & interrupted, 1).otherwise(0)
-        return self.sequences.with_running_total(rows, "run_no", starts)
-
 
-def with_move(pings: DataFrame) -> DataFrame:
-    """Turn `next_ts`, `next_lat` and `next_lon` into the end, duration, length and speed of a move."""
-    ended = pings.withColumnsRenamed({f"next_{name}": f"end_{name}" for name in TRACK_ORDER})
-    measured = ended.withColumns(
-        {"elapsed_s": seconds_between("ts", "end_ts"), "km": distance_km("lat", "lon", "end_lat", "end_lon")}
-    )
-    return measured.withColumn("implied_kn", knots("km", "elapsed_s"))
+def is_gap(seconds: str = "elapsed_s", limits: Limits = DEFAULT_LIMITS) -> Column:
+    """Whether a silence is longer than the limit."""
+    return F.expr(f"{seconds} > {limits.gap_s}")
 
 
 def is_impossible(km: str = "km", seconds: str = "elapsed_s", limits: Limits = DEFAULT_LIMITS) -> Column:
     """Whether no vessel could make a move. Written without division, so that a jump within one second counts."""
-    too_fast = f"{km} / {KM_PER_NAUTICAL_MILE}D * 3600 > {limits.max_speed_kn}D * ({seconds})"
-    return F.expr(f"{km} >= {limits.jitter_km}D AND {too_fast}")
+    return F.expr(_impossible(km, seconds, limits))
+
+
+def impossible_between(earlier: str, later: str, limits: Limits = DEFAULT_LIMITS) -> str:
+    """`is_impossible` as SQL, for two pings whose `ts`, `lat` and `lon` carry the given prefixes."""
+    km = distance_sql(f"{earlier}lat", f"{earlier}lon", f"{later}lat", f"{later}lon")
+    return _impossible(km, f"unix_seconds({later}ts) - unix_seconds({earlier}ts)", limits)
+
+
+def is_idle(limits: Limits = DEFAULT_LIMITS, near_port: str = "near_port") -> Column:
+    """Whether a labelled ping lies still in open water; never true if its speed is unknown."""
+    return F.expr(_idle(limits, near_port))
+
+
+def same_value_run(label: str, max_step_s: int | None = None, ignoring: str = "false") -> Run:
+    """Consecutive pings with the same non-null `label`, none more than `max_step_s` after the one before.
 
+    Pings for which `ignoring` holds neither join a run nor end it.
+    """
 
-def is_idle(limits: Limits = DEFAULT_LIMITS) -> Column:
-    """Whether a labelled ping lies still in open water; null if its speed is unknown."""
-    return F.expr(f"sog <= {limits.still_kn}D AND NOT near_port")
+    def starts(before: str, own: str) -> str:
+        silence = f"unix_seconds({own}.ts) - unix_seconds({before}.ts) > {max_step_s}" if max_step_s is not None else "false"
+        return f"{own}.label IS NOT NULL AND (NOT {own}.label <=> {before}.label OR {silence})"
 
+    return Run(f"if({ignoring}, NULL, named_struct('ts', ts, 'label', {label}))", starts)
 
-def first_ping(*carried: str) -> Column:
-    """Aggregate: the time, position and `carried` columns of a group's first ping, as the struct `first`."""
-    return F.expr(f"min(struct({', '.join((*TRACK_ORDER, *carried))})) AS first")
+
+def idle_run(limits: Limits = DEFAULT_LIMITS, near_port: str = "near_port") -> Run:
+    """Lying still in open water. A gap ends such a run; a ping without a speed says nothing about it."""
+    return same_value_run(f"if({_idle(limits, near_port)}, true, NULL)", limits.gap_s, ignoring="sog IS NULL")
+
+
+def port_visit() -> Run:
+    """Being in the zone of one port, however long the silences."""
+    return same_value_run("port_id")
+
+
+def of_first_ping(*columns: str) -> list[Column]:
+    """Aggregates over walked pings: the columns of a group's first. Plain numbers keep the aggregation hash-based."""
+    return [F.expr(f"min_by({name}, row_no) AS {name}") for name in columns]
 
 
 def last_positions(pings: DataFrame) -> DataFrame:
     """The time and position of each vessel's last ping, over a table or a stream."""
     return pings.groupBy("mmsi").agg(F.max(F.struct(*TRACK_ORDER)).alias("last")).select("mmsi", "last.*")
+
+
+def _impossible(km: str, seconds: str, limits: Limits) -> str:
+    too_fast = f"{km} / {KM_PER_NAUTICAL_MILE}D * 3600 > {limits.max_speed_kn}D * ({seconds})"
+    return f"{km} >= {limits.jitter_km}D AND {too_fast}"
+
+
+def _idle(limits: Limits, near_port: str) -> str:
+    return f"sog <= {limits.still_kn}D AND NOT {near_port}"

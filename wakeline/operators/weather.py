@@ -65,12 +65,15 @@ def parse_answers(responses: DataFrame) -> DataFrame:
     A body that is not JSON has no keys, and a missing array is empty. Readings stay variants, so that one of the
     wrong type does not spoil the others.
     """
+    # The parser stops after one value and ignores the rest. It reaches the added key only if nothing is left over.
+    wrapped = """try_parse_json('{"body":' || body || ',"whole":true}') AS _json"""
+    whole = "if(try_variant_get(_json, '$.whole', 'boolean'), _json, NULL)"
     return (
-        responses.selectExpr("*", "try_parse_json(body) AS _json")
+        responses.selectExpr("*", wrapped)
         .selectExpr(
             *responses.columns,
-            "try_variant_get(_json, '$.hourly_units', 'map<string, string>') AS _units",
-            "try_variant_get(_json, '$.hourly', 'map<string, variant>') AS _series",
+            f"try_variant_get({whole}, '$.body.hourly_units', 'map<string, string>') AS _units",
+            f"try_variant_get({whole}, '$.body.hourly', 'map<string, variant>') AS _series",
         )
         .selectExpr("*", "explode(array_distinct(split(variable_list, ','))) AS variable_name")
         .selectExpr(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.clock import utc_date
 from wakeline.operators import cleaning
 from wakeline.schemas import PING_KEY
-from wakeline.sources.days import days_in
+from wakeline.sources.days import days_in, on_days
 from wakeline.sources.scratch import cached
 from wakeline.sources.table import Table
 
@@ -51,7 +51,7 @@ class PingDayStore:
         with cached(_with_outcome(contenders)) as judged:
             logged = self.merge_log.at_step(step).append(_merge_log(judged))
             changed_days = days_in(logged.where("inserted + replaced > 0"), "ping_date")
-            winners = judged.where("place = 1").where(F.col("ping_date").isin(changed_days)).select(*valid.columns)
+            winners = judged.where("place = 1").where(on_days("ping_date", changed_days)).select(*valid.columns)
             self.pings.replace_days(cleaning.mask_and_flag(winners), changed_days)
 
 

@@ -1,27 +1,19 @@
 """The main job: from raw pings to the stored table of flagged events."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wakeline.config import DEFAULT_LIMITS, Limits
 from wakeline.operators.events import EVENT_COLUMNS, detect_events, event_changes, gap_events, grade_events, tracks_for_rules
 from wakeline.operators.reports import with_flag_date
-from wakeline.operators.tracks import Tracks
 from wakeline.operators.weather import responses_for, weather_hourly
-from wakeline.sources.days import days_in
+from wakeline.sources.days import days_in, on_days
 from wakeline.sources.scratch import stage
 from wakeline.sources.table import Table
 
 
-def run_rules(tracks: Tracks, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
-    """The events of all five rules, in working storage. The pings are shuffled and sorted once for all of them."""
-    with tracks.cached() as shared:
-        return stage(detect_events(shared, limits))
-
-
 def find_events(raw: DataFrame, ports: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """Clean and label raw pings and run the rules, without regard to weather."""
-    return run_rules(tracks_for_rules(raw, ports), limits)
+    return detect_events(tracks_for_rules(raw, ports), limits)
 
 
 def flag_events(raw: DataFrame, ports: DataFrame, responses: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
@@ -51,6 +43,6 @@ class EventStore:
         """
         changes = stage(with_flag_date(event_changes(self.table.read_like(events), events)))
         days = days_in(changes.where("differs"), "flag_date")
-        current = changes.where("change_kind != 'deleted'").where(F.col("flag_date").isin(days))
+        current = changes.where("change_kind != 'deleted'").where(on_days("flag_date", days))
         self.table.replace_days(current.select(*EVENT_COLUMNS, "flag_date"), days)
         return changes

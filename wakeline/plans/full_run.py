@@ -6,12 +6,12 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.config import DEFAULT_LIMITS, Limits
-from wakeline.operators.events import grade_events
+from wakeline.operators.events import detect_events, grade_events
 from wakeline.operators.ports import project_ports
 from wakeline.operators.tracks import Tracks
 from wakeline.operators.weather import CELL_HOUR, WEATHER_COLUMNS, responses_for, weather_hourly
 from wakeline.plans.clean_store import CleanStore
-from wakeline.plans.flagging import EventStore, run_rules
+from wakeline.plans.flagging import EventStore
 from wakeline.plans.fusion import store_fused_pings
 from wakeline.plans.raw_store import RawStore
 from wakeline.sources.table import Table
@@ -69,7 +69,7 @@ class FullRun:
         if self.events.table.note() != built_from:
             fused = self.fused.read()
             weather_columns = (*CELL_HOUR, *WEATHER_COLUMNS)
-            events = run_rules(Tracks.from_clean(fused.drop(*weather_columns)), self.limits)
+            events = detect_events(Tracks.from_clean(fused.drop(*weather_columns)), self.limits)
             self.events.replace(grade_events(events, fused.select(*weather_columns).distinct(), self.limits), built_from)
         return self.events.read()
 

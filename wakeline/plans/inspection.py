@@ -1,7 +1,6 @@
 """A first look at new data: one day of pings, or an edition of the port list."""
 
 import logging
-from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
@@ -12,54 +11,40 @@ from wakeline.functions.text import quoted
 from wakeline.operators import profiling
 from wakeline.plans.raw_store import RawStore
 from wakeline.schemas import HARBOR_SIZES, PING_COLUMNS, SENTINELS
-from wakeline.sources import archives
+from wakeline.sources.archives import ArchiveServer, calendar, day_manifest
 from wakeline.sources.port_csv import read_port_csv
-from wakeline.sources.scratch import stage
 
 log = logging.getLogger(__name__)
 
-ArchiveServer = Callable[[DataFrame], DataFrame]
-"""Takes a manifest of days and returns the downloads of their archives."""
-
 
 @dataclass(frozen=True)
 class Inspection:
-    """What a table looks like: its `profile`, its `columns` with their types, and its `first_rows`."""
+    """What a table looks like: its `profile`, its `first_rows` and its `columns`."""
 
     profile: DataFrame
     first_rows: DataFrame
 
     @property
-    def columns(self) -> list[tuple[str, str]]:
+    def columns(self) -> DataFrame:
         """Column names and types, in order."""
-        return self.first_rows.dtypes
+        return profiling.declared_types(self.first_rows)
 
     def log_layout(self) -> None:
         """Write the columns and the first rows to the log."""
-        log.info("Columns: %s", ", ".join(f"{name} {spark_type}" for name, spark_type in self.columns))
-        for row in self.first_rows.select(F.to_json(F.struct("*"))).collect():
-            log.info("Row: %s", row[0])
+        log.info("Columns: %s", ", ".join(f"{name} {spark_type}" for name, spark_type in self.first_rows.dtypes))
+        for (row,) in self.first_rows.select(F.to_json(F.struct("*"))).collect():
+            log.info("Row: %s", row)
 
 
 def fetch_and_profile_day(spark: SparkSession, day: str, server: ArchiveServer, raw_folder: str) -> Inspection:
     """Bring one day (YYYY-MM-DD) into the raw folder, unless it is there in full, and profile it as received."""
     file_date = date.fromisoformat(day)
     store = RawStore(spark, raw_folder)
-    store.load(server(store.days_to_fetch(archives.day_manifest(archives.calendar(spark, file_date, file_date)))))
+    store.load(server(store.days_to_fetch(day_manifest(calendar(spark, file_date, file_date)))))
     pings = store.pings.read([file_date]).select(*PING_COLUMNS)
     return Inspection(profiling.table_profile(pings, SENTINELS), profiling.preview(pings, ["ts", "mmsi", "lat", "lon"]))
 
 
-def live_archives(base_url: str = archives.PUBLIC_ARCHIVE_URL) -> ArchiveServer:
-    """Download from a site that publishes one archive per day."""
-    return lambda manifest: stage(archives.download(manifest, base_url))
-
-
-def recorded_archives(downloads: DataFrame) -> ArchiveServer:
-    """Answer from a table of earlier downloads."""
-    return lambda manifest: downloads.join(manifest, "file_date", "left_semi")
-
-
 def inspect_port_list(spark: SparkSession, csv_path: str) -> Inspection:
     """Profile a port list file, and break down its harbor sizes; each monthly edition can bring new oddities."""
     ports = read_port_csv(spark, csv_path, missing_words=())

@@ -83,8 +83,5 @@ def dark_rendezvous(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encounter_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vessels that chains of meetings at sea connect to a vessel with conflicting identities."""
-    with labelled_tracks(spark, data_dir, "sog", "vessel_name").cached() as tracks:
-        seen = encounters.ship_to_ship(rules.loitering(tracks))
-        unseen = encounters.dark_rendezvous(rules.going_dark(tracks.pings, carried=["near_port"]).where("NOT near_port"))
-        meetings = seen.unionByName(unseen, allowMissingColumns=True)
-        return encounters.encounter_reach(meetings, rules.identity_inconsistency(tracks.pings))
+    meetings = ship_to_ship(spark, data_dir).unionByName(dark_rendezvous(spark, data_dir), allowMissingColumns=True)
+    return encounters.encounter_reach(meetings, identity_inconsistency(spark, data_dir))

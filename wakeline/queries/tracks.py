@@ -2,13 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.operators import gaps, movement, rules, sketches
-from wakeline.operators.cleaning import valid_pings
+from wakeline.operators import gaps, movement, rules, sketches, transmitters
+from wakeline.operators.cleaning import clean_columns, valid_pings
+from wakeline.operators.gap_routes import estimate_gap_routes
+from wakeline.operators.ports import label_port_context
 from wakeline.operators.simplify import simplify_tracks
 from wakeline.operators.tracks import SEGMENT_COLUMNS
 from wakeline.operators.weather import weather_hourly
 from wakeline.queries.shared import clean_tracks, labelled_tracks
 from wakeline.sources import inputs
+from wakeline.sources.scratch import stage
 
 
 def track_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +39,11 @@ def track_simplify(spark: SparkSession, data_dir: str) -> DataFrame:
     return simplify_tracks(clean_tracks(spark, data_dir))
 
 
+def shared_mmsi_track_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every clean ping with the number of its physically possible track, which separates transmitters sharing an MMSI."""
+    return transmitters.split_tracks(stage(clean_columns(inputs.pings(spark, data_dir), *transmitters.PARTICULARS)))
+
+
 def approx_track_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of speeds and reporting intervals per vessel type, for setting the rules' limits."""
     return sketches.track_quantiles(clean_tracks(spark, data_dir, "sog", "vessel_type"))
@@ -57,6 +65,12 @@ def gap_receiver_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return gaps.receiver_coverage(rules.going_dark(pings), pings)
 
 
+def gap_route_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each vessel probably was, every half hour that it was dark, and whether that is in a port's zone."""
+    waypoints = estimate_gap_routes(clean_tracks(spark, data_dir, "sog", "cog"))
+    return label_port_context(waypoints, inputs.ports(spark, data_dir)).drop("port_km")
+
+
 def gap_rate_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether gaps really start more often in high wind or poor visibility."""
     weather = weather_hourly(inputs.weather_responses(spark, data_dir))

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.operators import sketches, traffic
 from wakeline.operators.cleaning import clean_columns, valid_pings
+from wakeline.operators.lanes import Lanes
 from wakeline.operators.ports import label_port_context
-from wakeline.queries.shared import HOLD_OUT_FROM, events
+from wakeline.queries.shared import HOLD_OUT_FROM, events, labelled_tracks
 from wakeline.sources import inputs
 from wakeline.sources.scratch import new_folder
 from wakeline.sources.table import Table
@@ -33,3 +34,13 @@ def anchorage_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 def traffic_normalcy_score(spark: SparkSession, data_dir: str, judge_from: date = HOLD_OUT_FROM) -> DataFrame:
     """Later vessel-days, scored by how unusual their speeds are for the areas they were in."""
     return traffic.speed_normalcy(clean_columns(inputs.pings(spark, data_dir), "sog"), judge_from)
+
+
+def shipping_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usual lanes between ports, as points for the map."""
+    return Lanes.learn(labelled_tracks(spark, data_dir, "sog")).cells()
+
+
+def shipping_lane_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every voyage, with how far it ran outside the lane that others take between the same ports."""
+    return Lanes.learn(labelled_tracks(spark, data_dir, "sog")).judged_voyages()

@@ -1,7 +1,7 @@
 """Working through a table by days."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +16,12 @@ def days_in(rows: DataFrame, day: Column | str) -> list[date]:
     return sorted(value for (value,) in rows.select(day).distinct().collect() if value is not None)
 
 
+def on_days(day_column: str, days: Iterable[date]) -> Column:
+    """Whether a date column holds one of the given days."""
+    literals = ", ".join(f"DATE '{day}'" for day in days)
+    return F.expr(f"{day_column} IN ({literals})" if literals else "false")
+
+
 def batch_days(days: Sequence[date], batches: int | None) -> list[Sequence[date]]:
     """Split ordered days into at most `batches` runs of about equal length; into single days for None."""
     size = 1 if batches is None else max(1, math.ceil(len(days) / batches))
@@ -28,4 +34,4 @@ def daily_files(pings: DataFrame, batches: int | None = CATCH_UP_BATCHES) -> Ite
     if not runs:
         yield pings
     for days in runs:
-        yield pings.where(F.col("file_date").between(days[0], days[-1]))
+        yield pings.where(f"file_date BETWEEN DATE '{days[0]}' AND DATE '{days[-1]}'")

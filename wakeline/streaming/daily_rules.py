@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.config import DEFAULT_LIMITS, Limits
-from wakeline.functions.clock import utc_date
+from wakeline.functions.clock import seconds_between, utc_date
 from wakeline.operators import rules
 from wakeline.operators.cleaning import valid_pings
-from wakeline.operators.tracks import Tracks, first_ping, last_positions
+from wakeline.operators.tracks import Tracks, idle_run, is_idle, last_positions
 from wakeline.schemas import PING_KEY
 from wakeline.sources.scratch import stage
 from wakeline.sources.table import Table
@@ -96,12 +96,12 @@ class LoiteringAlerts(DailyRule):
         unfinished = carried.read_like(pings.selectExpr(*PING_KEY, "ts AS end_ts", "0L AS pings"))
         # A carried run takes part as one idle ping at its last time, so the usual rule decides whether it goes on.
         stand_ins = unfinished.selectExpr("mmsi", "end_ts AS ts", "lat", "lon", "0D AS sog")
-        tracks = Tracks.from_raw(pings.unionByName(stand_ins), "sog").with_ports(self.ports)
+        tracks = Tracks.from_raw(pings.unionByName(stand_ins), "sog").where("sog IS NOT NULL").with_ports(self.ports)
         found = (
-            rules.idle_runs(tracks, self.limits, following=["ts"])
+            tracks.walk(following=["ts"], run_no=idle_run(self.limits))
+            .where(is_idle(self.limits))
             .groupBy("mmsi", "run_no")
-            .agg(first_ping(), F.expr("max(ts) AS end_ts"), F.expr("count(*) AS pings"), F.expr("any(next_ts IS NULL) AS going"))
-            .select("mmsi", "first.*", "end_ts", "pings", "going")
+            .agg(*rules.run_measures(), F.expr("any(next_ts IS NULL) AS going"))
         )
         earlier = unfinished.selectExpr("mmsi", "end_ts AS ts", "lat", "lon", "ts AS began", "pings - 1 AS earlier_pings")
         runs = stage(
@@ -115,8 +115,12 @@ class LoiteringAlerts(DailyRule):
                 "coalesce(going, false) AS going",
             )
         )
-        return rules.long_idle_runs(runs.where("NOT going"), self.limits), runs.where("going").drop("going")
+        return self._loitering(runs.where("NOT going")), runs.where("going").drop("going")
 
     def result(self) -> DataFrame:
         finished = self.alerts.at_step(self.carried.next_step()).read()
-        return finished.unionByName(rules.long_idle_runs(self.carried.read(), self.limits))
+        return finished.unionByName(self._loitering(self.carried.read()))
+
+    def _loitering(self, runs: DataFrame) -> DataFrame:
+        measured = runs.select(*PING_KEY, "end_ts", seconds_between("ts", "end_ts").alias("duration_s"), "pings")
+        return measured.where(rules.is_loitering(self.limits))

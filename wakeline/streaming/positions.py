@@ -13,7 +13,7 @@ from wakeline.operators.port_calls import sliding_port_traffic
 from wakeline.operators.ports import label_port_context
 from wakeline.operators.tracks import last_positions
 from wakeline.schemas import PING_KEY
-from wakeline.sources.days import days_in
+from wakeline.sources.days import days_in, on_days
 from wakeline.sources.scratch import cached
 from wakeline.streaming.job import FeedJob
 
@@ -58,7 +58,7 @@ class PortTraffic(FeedJob):
         days = days_in(added, F.explode(F.array("ping_date", utc_date("ts - INTERVAL 1 HOUR"))))
         pings = self.pings.read({*days, *(day + timedelta(days=1) for day in days)})
         counts = sliding_port_traffic(pings.distinct()).withColumn("window_date", utc_date("window_start"))
-        self.windows.at_step(step).replace_days(counts.where(F.col("window_date").isin(days)), days)
+        self.windows.at_step(step).replace_days(counts.where(on_days("window_date", days)), days)
 
     def result(self) -> DataFrame:
         return self.windows.read().drop("window_date")
