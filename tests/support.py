@@ -37,7 +37,9 @@ def at(seconds: float) -> datetime:
     return datetime(2024, 1, 15, tzinfo=UTC) + timedelta(seconds=seconds)
 
 
-def ping(seconds: float | None, lat: float | None = 10.0, lon: float | None = 20.0, mmsi: int | None = 1, **more) -> dict:
+def ping(
+    seconds: float | None, lat: float | None = 10.0, lon: float | None = 20.0, mmsi: int | None = 1, **more
+) -> dict:
     """A raw report that arrives in the file of its own day unless told otherwise."""
     ts = None if seconds is None else at(seconds)
     return {"mmsi": mmsi, "ts": ts, "lat": lat, "lon": lon, "file_date": ts.date() if ts else DAY, **more}
@@ -59,7 +61,9 @@ def csv_line(seconds: int = 0, **changes: str) -> str:
     return ",".join({**dict(zip(schemas.PING_COLUMNS, values.split(","))), **changes}.values())
 
 
-def archive(*lines: str, header: str = schemas.PING_HEADER, member: str = "AIS_2024_01_15.csv", line_end: str = "\n") -> bytes:
+def archive(
+    *lines: str, header: str = schemas.PING_HEADER, member: str = "AIS_2024_01_15.csv", line_end: str = "\n"
+) -> bytes:
     """A zip file with one CSV member."""
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as packed:
@@ -76,7 +80,13 @@ def weather_body(day: date = DAY, **series: list) -> str:
 def response(response_id: int, body: str | None, variable: str = "windspeed_10m", **more) -> dict:
     """A recorded answer about the cell of the default `ping`, from the service that has the variable."""
     endpoint = "historical_forecast" if variable == "visibility" else "archive"
-    asked = {"endpoint": endpoint, "latitude": 10.125, "longitude": 20.125, "request_date": DAY, "variable_list": variable}
+    asked = {
+        "endpoint": endpoint,
+        "latitude": 10.125,
+        "longitude": 20.125,
+        "request_date": DAY,
+        "variable_list": variable,
+    }
     return {"response_id": response_id, **asked, "fetched_at": at(30 * HOUR), "http_status": 200, "body": body, **more}
 
 
@@ -131,13 +141,17 @@ def stopped_at_commit(table_name: str, after: bool = False) -> Iterator[None]:
         if stops:
             raise RuntimeError("stopped on purpose")
 
-    with mock.patch.object(Folder, "publish_text", publish_or_stop), pytest.raises(Exception, match="stopped on purpose"):
+    with mock.patch.object(Folder, "publish_text", publish_or_stop), pytest.raises(
+        Exception, match="stopped on purpose"
+    ):
         yield
 
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every public query of the library, by name."""
-    names = (found.name for found in pkgutil.iter_modules(queries.__path__) if found.name not in ("definitions", "shared"))
+    names = (
+        found.name for found in pkgutil.iter_modules(queries.__path__) if found.name not in ("definitions", "shared")
+    )
     modules = (import_module(f"{queries.__name__}.{name}") for name in names)
     return {
         name: function
@@ -156,14 +170,20 @@ def run_sql(sql: str, data_dir: str, ping_filter: str = "true", **replacements:
                 connection.register(name, replacements[name])
             else:
                 source = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS FROM '{source}' WHERE {ping_filter if name == 'ais_pings' else True}")
+                connection.execute(
+                    f"CREATE VIEW {name} AS FROM '{source}' WHERE {ping_filter if name == 'ais_pings' else True}"
+                )
         return connection.sql(sql).to_arrow_table()
 
 
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns, types and rows in any order; doubles may differ by rounding."""
-    actual, expected = (_comparable(side.toArrow() if isinstance(side, DataFrame) else side) for side in (actual, expected))
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    actual, expected = (
+        _comparable(side.toArrow() if isinstance(side, DataFrame) else side) for side in (actual, expected)
+    )
+    assert [(field.name, field.type) for field in actual.schema] == [
+        (field.name, field.type) for field in expected.schema
+    ]
     assert actual.num_rows == expected.num_rows
     for name, got, wanted in zip(actual.column_names, actual.columns, expected.columns):
         if pa.types.is_floating(got.type):
@@ -175,7 +195,9 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
 
 
 def _comparable(table: pa.Table) -> pa.Table:
-    fields = [(field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type) for field in table.schema]
+    fields = [
+        (field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type) for field in table.schema
+    ]
     return _sorted(table.cast(pa.schema(fields)))
 
 

@@ -9,7 +9,20 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import DAY, HOUR, archive, assert_same, at, csv_line, frame, ports, responses, rows, run_sql, stopped_at_commit
+from tests.support import (
+    DAY,
+    HOUR,
+    archive,
+    assert_same,
+    at,
+    csv_line,
+    frame,
+    ports,
+    responses,
+    rows,
+    run_sql,
+    stopped_at_commit,
+)
 from wakeline.config import Limits
 from wakeline.plans.full_run import FullRun
 from wakeline.plans.inspection import fetch_and_profile_day
@@ -23,7 +36,9 @@ from wakeline.sources.web import fetch_url
 
 def downloads(spark, *attempts):
     """Downloads from (volume, status, payload), fetched in that order."""
-    numbered = [(number, volume, DAY, at(number), status, payload) for number, (volume, status, payload) in enumerate(attempts)]
+    numbered = [
+        (number, volume, DAY, at(number), status, payload) for number, (volume, status, payload) in enumerate(attempts)
+    ]
     return frame(spark, numbered, ARCHIVE_SCHEMA)
 
 
@@ -31,10 +46,14 @@ def downloads(spark, *attempts):
 def unpacked_by_hand(data_dir):
     """The first usable download of each volume, as (download, lines)."""
     volumes = {}
-    attempts = pq.read_table(f"{data_dir}/ais_archives.parquet").sort_by([("fetched_at", "ascending"), ("download_id", "ascending")])
+    attempts = pq.read_table(f"{data_dir}/ais_archives.parquet").sort_by(
+        [("fetched_at", "ascending"), ("download_id", "ascending")]
+    )
     for attempt in attempts.to_pylist():
         try:
-            member = zipfile.ZipFile(io.BytesIO(attempt["payload"] or b"")).read(f"AIS_{attempt['file_date']:%Y_%m_%d}.csv")
+            member = zipfile.ZipFile(io.BytesIO(attempt["payload"] or b"")).read(
+                f"AIS_{attempt['file_date']:%Y_%m_%d}.csv"
+            )
         except (zipfile.BadZipFile, KeyError):
             continue
         lines = member.decode("utf-8-sig").replace("\r\n", "\n").split("\n")
@@ -58,9 +77,15 @@ def test_ingest_and_ledger_match_unpacking_by_hand(spark, data_dir, tmp_path, un
     assert_same(ingestion.ais_archive_ingest(spark, data_dir, str(tmp_path)), expected_pings)
 
     ledger = ingestion.archive_load_ledger(spark, data_dir, str(tmp_path))
-    loaded = ledger.where("load_state = 'loaded'").selectExpr("volume_id", "download_id", "rows_loaded + lines_rejected")
+    loaded = ledger.where("load_state = 'loaded'").selectExpr(
+        "volume_id", "download_id", "rows_loaded + lines_rejected"
+    )
     assert rows(loaded) == [
-        (volume_id, attempt["download_id"], sum(map(bool, lines[1:]))) for volume_id, (attempt, lines) in sorted(unpacked_by_hand.items())
+        (
+            volume_id,
+            attempt["download_id"],
+            sum(map(bool, lines[1:])),
+        ) for volume_id, (attempt, lines) in sorted(unpacked_by_hand.items())
     ]
     statuses = pq.read_table(f"{data_dir}/ais_archives.parquet")["http_status"].to_pylist()
     totals = ledger.selectExpr("sum(downloads)", "sum(http_errors)", "sum(rows_loaded)")
@@ -70,7 +95,11 @@ def test_ingest_and_ledger_match_unpacking_by_hand(spark, data_dir, tmp_path, un
 def test_day_profile_matches_pandas(spark, data_dir, expected_pings):
     pings = expected_pings.to_pandas()
     day = pings.loc[pings["file_date"] == DAY, list(PING_COLUMNS)]
-    expected = [("rows", "*", len(day), None), ("columns", "*", 17, None), ("duplicates", "*", day.duplicated().sum(), None)]
+    expected = [
+        ("rows", "*", len(day), None),
+        ("columns", "*", 17, None),
+        ("duplicates", "*", day.duplicated().sum(), None),
+    ]
     expected += [("sentinel", name, day[name].eq(value).sum(), None) for name, value in SENTINELS.items()]
     expected += [("nulls", name, n, 100 * n / len(day)) for name, n in day.isna().sum().items() if n]
     assert rows(ingestion.fetch_and_profile_day(spark, data_dir)) == sorted(expected)
@@ -127,7 +156,9 @@ def test_a_load_stopped_before_the_ledger_is_redone_without_doubling(spark, tmp_
         store.load(attempts)
     store.load(attempts)
     store.load(attempts)
-    assert [table.read().count() for table in (store.pings, store.rejected_lines, store.downloads, store.ledger)] == [1] * 4
+    assert [
+        table.read().count() for table in (store.pings, store.rejected_lines, store.downloads, store.ledger)
+    ] == [1] * 4
 
 
 def test_a_day_is_downloaded_until_it_is_there_and_then_no_more(spark, tmp_path):
@@ -137,7 +168,9 @@ def test_a_day_is_downloaded_until_it_is_there_and_then_no_more(spark, tmp_path)
     raw_folder = str(tmp_path / "raw")
 
     def profiled_rows():
-        return fetch_and_profile_day(spark, "2024-01-15", server, raw_folder).profile.where("measure = 'rows'").first()["n"]
+        return fetch_and_profile_day(
+            spark, "2024-01-15", server, raw_folder
+        ).profile.where("measure = 'rows'").first()["n"]
 
     assert profiled_rows() == 0
     published.write_bytes(archive(csv_line(1), csv_line(2)))

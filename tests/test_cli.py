@@ -45,9 +45,22 @@ def test_inspect_ports(site, capsys):
 
 def test_run(spark, site, monkeypatch):
     stormy = weather_body(windspeed_10m=[80.0], visibility=[5000.0]).encode()
-    monkeypatch.setattr(weather_service, "live_service", partial(weather_service.live_service, lambda url: (200, stormy)))
+    monkeypatch.setattr(
+        weather_service, "live_service", partial(weather_service.live_service, lambda url: (200, stormy))
+    )
     days = ["--first-day", "2024-01-15", "--last-day", "2024-01-15"]
-    cli.main(["run", *days, "--ports", str(site / "ports.csv"), "--folder", str(site / "out"), "--archive-url", site.as_uri()])
+    cli.main(
+        [
+            "run",
+            *days,
+            "--ports",
+            str(site / "ports.csv"),
+            "--folder",
+            str(site / "out"),
+            "--archive-url",
+            site.as_uri(),
+        ]
+    )
     events = EventStore(spark, str(site / "out" / "events")).read()
     assert rows(events, "anomaly_type", "port_name", "suspicion") == [("going_dark", "Home", "low")]
     assert Table(spark, str(site / "out" / "dashboard" / "positions")).read().count() == 1

@@ -12,25 +12,54 @@ SWAPPED_HEADER = PING_HEADER.replace("LAT,LON", "LON,LAT")
 
 
 def checked(spark, *files):
-    lines = [(file_id, number, DAY, text) for file_id, texts in enumerate(files) for number, text in enumerate(texts, 1)]
+    lines = [
+        (file_id, number, DAY, text) for file_id, texts in enumerate(files) for number, text in enumerate(texts, 1)
+    ]
     return ping_csv.check_files(frame(spark, lines, CSV_LINE_SCHEMA))
 
 
 @pytest.mark.parametrize(
     "column, cases",
     [
-        ("vessel_type", {"70": 70, "70.0": 70, "+7.": 7, '"70"': 70, "70.5": None, "99999999999": None, "tug": None, " 70": None}),
+        (
+            "vessel_type",
+            {"70": 70, "70.0": 70, "+7.": 7, '"70"': 70, "70.5": None, "99999999999": None, "tug": None, " 70": None},
+        ),
         ("mmsi", {"9007199254740993": 9007199254740993, "9223372036854775808": None, "1e3": None}),
-        ("sog", {"102.3": 102.3, "-.5": -0.5, "1d": None, "Infinity": None, "NaN": None, "1.2.3": None, "9" * 400: None}),
-        ("ts", {"2024-01-15T00:00:07": at(7), "2024-02-30T00:00:00": None, "2024-01-15T24:00:00": None, "2024-01-15": None}),
-        ("vessel_name", {'"A, ""B"""': 'A, "B"', " A ": " A ", 'O"NEIL': 'O"NEIL', "NA": None, '"None"': None, '""': None, "na": "na"}),
+        (
+            "sog",
+            {"102.3": 102.3, "-.5": -0.5, "1d": None, "Infinity": None, "NaN": None, "1.2.3": None, "9" * 400: None},
+        ),
+        (
+            "ts",
+            {
+                "2024-01-15T00:00:07": at(7),
+                "2024-02-30T00:00:00": None,
+                "2024-01-15T24:00:00": None,
+                "2024-01-15": None,
+            },
+        ),
+        (
+            "vessel_name",
+            {
+                '"A, ""B"""': 'A, "B"',
+                " A ": " A ",
+                'O"NEIL': 'O"NEIL',
+                "NA": None,
+                '"None"': None,
+                '""': None,
+                "na": "na",
+            },
+        ),
         ("transceiver_class", {'"B,"': "B,", "": None, "\\": "\\", '"' + "x," * 20_000 + '"': "x," * 20_000}),
     ],
     ids=lambda value: value if isinstance(value, str) else "",
 )
 def test_values_are_typed_strictly_and_the_row_stays(spark, column, cases):
     lines = checked(spark, [PING_HEADER, *(csv_line(**{column: text}) for text in cases)])
-    assert [value for _, value in rows(ping_csv.typed_pings(lines, "line_no"), "line_no", column)] == list(cases.values())
+    assert [
+        value for _, value in rows(ping_csv.typed_pings(lines, "line_no"), "line_no", column)
+    ] == list(cases.values())
 
 
 def test_words_for_missing_values_can_be_kept(spark):
@@ -39,7 +68,15 @@ def test_words_for_missing_values_can_be_kept(spark):
 
 
 def test_bad_lines_and_files_are_set_aside_with_a_reason(spark):
-    good = [ping_csv.BYTE_ORDER_MARK + PING_HEADER, csv_line(), "", csv_line() + ",", "1,2", csv_line(transceiver_class='"A'), " "]
+    good = [
+        ping_csv.BYTE_ORDER_MARK + PING_HEADER,
+        csv_line(),
+        "",
+        csv_line() + ",",
+        "1,2",
+        csv_line(transceiver_class='"A'),
+        " ",
+    ]
     lines = checked(spark, good, [SWAPPED_HEADER, csv_line()])
     assert rows(ping_csv.typed_pings(lines, "file_id", "line_no"), "file_id", "line_no") == [(0, 2)]
     assert rows(ping_csv.rejected_lines(lines), "file_id", "line_no", "reject_reason") == [
@@ -64,7 +101,9 @@ def test_files_on_disk_are_read_whole_across_splits(spark, tmp_path):
 
 def test_the_published_port_list_keeps_white_space_and_gets_ids(spark, tmp_path):
     path = tmp_path / "ports.csv"
-    path.write_text('Main Port Name,Latitude,Longitude,Harbor Size,Max. Depth (m)\n"Old, ""Mole""",1.5,2, ,"3\n4"\nB,NA,,Large,\n')
+    path.write_text(
+        'Main Port Name,Latitude,Longitude,Harbor Size,Max. Depth (m)\n"Old, ""Mole""",1.5,2, ,"3\n4"\nB,NA,,Large,\n'
+    )
     ports = read_port_csv(spark, str(path))
     assert rows(ports) == [("B", None, None, "Large", None), ('Old, "Mole"', "1.5", "2", " ", "3\n4")]
     zones = port_radius(with_port_id(ports))

@@ -41,9 +41,13 @@ def rough_dir(data_dir, tmp_path_factory):
     columns = {name: pings[name] for name in pings.column_names}
     vessels = pc.unique(pings["mmsi"]).sort()
     columns["mmsi"] = pc.if_else(pc.is_in(pings["mmsi"], vessels[: len(vessels) // 4]), vessels[0], pings["mmsi"])
-    columns["ts"] = pc.if_else(random.random(len(pings)) < 0.3, pc.floor_temporal(pings["ts"], 10, "minute"), pings["ts"])
+    columns["ts"] = pc.if_else(
+        random.random(len(pings)) < 0.3, pc.floor_temporal(pings["ts"], 10, "minute"), pings["ts"]
+    )
     for name in columns.keys() - {"mmsi", "file_date"}:
-        columns[name] = pc.if_else(np.random.default_rng(list(name.encode())).random(len(pings)) < 0.03, None, columns[name])
+        columns[name] = pc.if_else(
+            np.random.default_rng(list(name.encode())).random(len(pings)) < 0.03, None, columns[name]
+        )
     pq.write_table(pa.table(columns), folder / "ais_pings.parquet")
     return str(folder)
 
@@ -76,7 +80,9 @@ def test_results_do_not_depend_on_broadcasts(spark, data_dir, name):
         check(spark, data_dir, name)
 
 
-@pytest.mark.parametrize("name", ["ping_preview", "ais_pending_days", "weather_fetch", "weather_asof_fill", "flags_by_day"])
+@pytest.mark.parametrize(
+    "name", ["ping_preview", "ais_pending_days", "weather_fetch", "weather_asof_fill", "flags_by_day"]
+)
 def test_results_do_not_depend_on_time_zone_or_ansi_mode(spark, tiny_dir, name):
     with settings(spark, {"spark.sql.session.timeZone": "Asia/Kathmandu", "spark.sql.ansi.enabled": "false"}):
         check(spark, tiny_dir, name)

@@ -25,13 +25,23 @@ def episodes(spread_km):
 
     made = {}
     for _ in range(400):
-        place, mmsi, start = chance.choice([(0, 180), (0, 0), (90, 0)]), chance.randrange(120), chance.randrange(96) * HOUR / 2
-        made[mmsi, start] = (mmsi, at(start), at(start + chance.choice([0.5, 1, 2, 5, 30]) * HOUR), *near(*place), *near(*place))
+        place, mmsi, start = chance.choice(
+            [(0, 180), (0, 0), (90, 0)]
+        ), chance.randrange(120), chance.randrange(96) * HOUR / 2
+        made[mmsi, start] = (
+            mmsi,
+            at(start),
+            at(start + chance.choice([0.5, 1, 2, 5, 30]) * HOUR),
+            *near(*place),
+            *near(*place),
+        )
     return sorted(made.values())
 
 
 @pytest.mark.parametrize("block_rows", [2, 1000], ids=["salted", "plain"])
-@pytest.mark.parametrize("find, radius_km, ends", [(encounters.ship_to_ship, 0.5, [3]), (encounters.dark_rendezvous, 10, [3, 5])])
+@pytest.mark.parametrize(
+    "find, radius_km, ends", [(encounters.ship_to_ship, 0.5, [3]), (encounters.dark_rendezvous, 10, [3, 5])]
+)
 def test_pairs_equal_brute_force(spark, find, radius_km, ends, block_rows):
     made = episodes(1.5 * radius_km)
     expected = [
@@ -48,21 +58,39 @@ def test_pairs_equal_brute_force(spark, find, radius_km, ends, block_rows):
 
 def test_components_of_long_chains_stars_and_lone_nodes(spark):
     shuffled = random.Random(1).sample(range(1000, 1300), 300)
-    links = [*zip(range(299), range(1, 300)), *zip(shuffled, shuffled[1:]), *((2500, leaf) for leaf in range(2000, 2500)), (7, 7), (1, 0)]
+    links = [
+        *zip(range(299), range(1, 300)),
+        *zip(shuffled, shuffled[1:]),
+        *((2500, leaf) for leaf in range(2000, 2500)),
+        (7, 7),
+        (1, 0),
+    ]
     nodes = [*range(300), *range(1000, 1300), *range(2000, 2501), 3000]
-    found = graphs.connected_components(frame(spark, [(node,) for node in nodes], "node bigint"), frame(spark, links, LINK))
+    found = graphs.connected_components(
+        frame(spark, [(node,) for node in nodes], "node bigint"), frame(spark, links, LINK)
+    )
     assert rows(found) == [(node, node // 1000 * 1000) for node in nodes]
 
 
 def test_chain_heads(spark):
     links = frame(spark, [(node, node - 1) for node in range(200) if node % 100], "node int, previous int")
-    assert rows(graphs.chain_heads(links), "node", "head") == [(node, node // 100 * 100) for node in range(200) if node % 100]
+    assert rows(graphs.chain_heads(links), "node", "head") == [
+        (node, node // 100 * 100) for node in range(200) if node % 100
+    ]
 
 
 def test_reach_takes_the_fewest_hops_and_then_the_lowest_source(spark):
     meetings = frame(spark, [(1, 2), (1, 2), (2, 3), (3, 4), (4, 5), (3, 6), (7, 8)], "mmsi_a bigint, mmsi_b bigint")
     reach = encounters.encounter_reach(meetings, frame(spark, [(5,), (1,), (9,)], "mmsi bigint"))
-    assert rows(reach) == [(1, 0, 1, 1), (2, 1, 1, 2), (3, 2, 1, 3), (4, 1, 5, 2), (5, 0, 5, 1), (6, 3, 1, 1), (9, 0, 9, 0)]
+    assert rows(reach) == [
+        (1, 0, 1, 1),
+        (2, 1, 1, 2),
+        (3, 2, 1, 3),
+        (4, 1, 5, 2),
+        (5, 0, 5, 1),
+        (6, 3, 1, 1),
+        (9, 0, 9, 0),
+    ]
 
 
 def test_identities_link_through_chains_but_not_through_placeholders(spark):
@@ -80,7 +108,13 @@ def test_identities_link_through_chains_but_not_through_placeholders(spark):
 
 
 def test_an_anchorage_reaches_across_the_antimeridian(spark):
-    spots = {(0.01, 179.99): (1, 2), (0.07, 180.0): (2, 3), (0.13, -179.9): (3, 4), (0.2, -179.9): (5, 5), (5.0, 5.0): (1, 2)}
+    spots = {
+        (0.01, 179.99): (1, 2),
+        (0.07, 180.0): (2, 3),
+        (0.13, -179.9): (3, 4),
+        (0.2, -179.9): (5, 5),
+        (5.0, 5.0): (1, 2),
+    }
     idle = pings(spark, [ping(0, *spot, mmsi=mmsi, sog=0.0) for spot, vessels in spots.items() for mmsi in vessels])
     assert rows(anchorages(idle.selectExpr("*", "false AS near_port"))) == [
         (0, 2879, 2, 0, 2879, 3, 4),

@@ -17,14 +17,18 @@ FROM (SELECT *, unnest([ts::DATE::VARCHAR, 'all']) AS period FROM valid_pings) G
 
 
 def test_vessel_counts_cover_every_cell_and_follow_from_the_stored_days(spark, data_dir, tmp_path):
-    exact = {tuple(row.values())[:3]: row["vessels"] for row in run_sql(self_contained(EXACT_VESSELS), data_dir).to_pylist()}
+    exact = {
+        tuple(row.values())[:3]: row["vessels"] for row in run_sql(self_contained(EXACT_VESSELS), data_dir).to_pylist()
+    }
     estimated = rows(traffic.approx_vessel_counts(spark, data_dir, str(tmp_path)))
     assert {row[:3]: row[3] for row in estimated} == pytest.approx(exact, rel=0.03, abs=1)
     assert rows(sketches.vessel_counts(Table(spark, str(tmp_path)).read())) == estimated
 
 
 def test_vessels_seen_on_several_days_count_once_in_a_crowded_cell(spark):
-    crowd = spark.range(300_000).selectExpr("id % 200000 AS mmsi", "timestamp_seconds(id DIV 150000 * 86400) AS ts", "0D AS lat", "0D AS lon")
+    crowd = spark.range(300_000).selectExpr(
+        "id % 200000 AS mmsi", "timestamp_seconds(id DIV 150000 * 86400) AS ts", "0D AS lat", "0D AS lon"
+    )
     counts = dict(rows(sketches.vessel_counts(sketches.daily_vessel_sketches(crowd)), "period", "vessels"))
     assert counts == pytest.approx({"1970-01-01": 150_000, "1970-01-02": 150_000, "all": 200_000}, rel=0.03)
 
@@ -48,7 +52,9 @@ def test_quantiles_are_real_values_of_nearly_the_right_rank(spark, large_dir):
 
 
 def test_heavy_values_are_found_among_countless_rare_ones(spark):
-    table = spark.range(0, 200_000, 1, 7).selectExpr("CASE WHEN id % 3 = 0 THEN NULL WHEN id >= 199400 THEN -1 WHEN id < 570 THEN -2 ELSE id END AS value")
+    table = spark.range(0, 200_000, 1, 7).selectExpr(
+        "CASE WHEN id % 3 = 0 THEN NULL WHEN id >= 199400 THEN -1 WHEN id < 570 THEN -2 ELSE id END AS value"
+    )
     assert rows(sketches.heavy_values(table, ["value"])) == [("value", "-1", 400)]
 
 
@@ -67,7 +73,12 @@ def test_the_sample_is_balanced_and_its_weights_add_up(spark, data_dir):
 
 def test_the_sample_ignores_row_order_and_favours_no_time(spark):
     events = spark.range(20_000).selectExpr(
-        "string(id % 40) AS anomaly_type", "1L AS mmsi", "timestamp_seconds(id) AS ts", "0D AS lat", "0D AS lon", "true AS near_port"
+        "string(id % 40) AS anomaly_type",
+        "1L AS mmsi",
+        "timestamp_seconds(id) AS ts",
+        "0D AS lat",
+        "0D AS lon",
+        "true AS near_port",
     )
     sample = reports.review_sample(events)
     assert rows(sample) == rows(reports.review_sample(events.repartition(7)))

@@ -15,7 +15,15 @@ def plan_of(result):
 
 
 @pytest.mark.parametrize(
-    "name", ["port_proximity_flat", "label_port_context", "ship_to_ship", "nearest_port_to_flags", "weather_hourly", "column_types", "voyages"]
+    "name", [
+        "port_proximity_flat",
+        "label_port_context",
+        "ship_to_ship",
+        "nearest_port_to_flags",
+        "weather_hourly",
+        "column_types",
+        "voyages",
+    ]
 )
 def test_no_pairing_of_all_rows_no_python_and_no_single_task(spark, tiny_dir, name):
     plan = plan_of(QUERIES[name](spark, tiny_dir))

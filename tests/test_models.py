@@ -22,7 +22,9 @@ SUMMARY = "mmsi bigint, activity_date date, mean_sog double, port_share double,
 
 def test_behaviour_clusters_are_tight_and_settled(spark, data_dir):
     summary = run_sql(definition("vessel_daily_summary"), data_dir).to_pandas().dropna(subset="mean_sog")
-    days = summary.merge(vessels.behaviour_clusters(spark, data_dir).toPandas(), on=VESSEL_DAY, how="outer", validate="1:1")
+    days = summary.merge(
+        vessels.behaviour_clusters(spark, data_dir).toPandas(), on=VESSEL_DAY, how="outer", validate="1:1"
+    )
     points = days[list(behaviour.FEATURES)].to_numpy()
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     assert sorted(set(days["cluster_no"])) == [0, 1, 2, 3, 4]
@@ -33,7 +35,10 @@ def test_behaviour_clusters_are_tight_and_settled(spark, data_dir):
     assert (days["outlier_score"] ** 2).sum() <= 0.3 * (points**2).sum()
 
 
-@pytest.mark.parametrize("speeds, groups", [([], 0), ([0.1] * 7, 1), ([1.0, 1.0, 2.0, 9.0, None], 3), ([0.0] * 500 + [1.0, 2.0, 3.0, 4.0], 5)])
+@pytest.mark.parametrize(
+    "speeds, groups",
+    [([], 0), ([0.1] * 7, 1), ([1.0, 1.0, 2.0, 9.0, None], 3), ([0.0] * 500 + [1.0, 2.0, 3.0, 4.0], 5)],
+)
 def test_there_are_no_more_clusters_than_distinct_points(spark, speeds, groups):
     days = frame(spark, [(mmsi, DAY, speed, 0.1, 0.0) for mmsi, speed in enumerate(speeds)], SUMMARY)
     found = rows(behaviour.behaviour_clusters(days), "cluster_no", "outlier_score")
@@ -46,7 +51,10 @@ def test_suspicious_days_outscore_benign_ones_on_later_days(spark, large_dir, tm
     days = scored.toPandas()
     assert days["score"].between(0, 1).all()
     for split in ("train", "test"):
-        bad, good = (days.loc[(days["data_split"] == split) & (days["label"] == label), "score"].to_numpy() for label in ("suspicious", "benign"))
+        bad, good = (
+            days.loc[(days["data_split"] == split) & (days["label"] == label), "score"].to_numpy()
+            for label in ("suspicious", "benign")
+        )
         assert (np.sign(bad[:, None] - good).mean() + 1) / 2 > 0.75
 
     features = suspicion.vessel_day_features(labelled_tracks(spark, large_dir, "sog", "vessel_name"))
@@ -79,7 +87,11 @@ def test_vessel_kinds_are_predicted_far_better_than_by_the_commonest(spark, data
 def test_a_vessel_cannot_teach_the_model_that_judges_it(spark, tiny_dir):
     features = stage(vessel_kind.vessel_features(labelled_tracks(spark, tiny_dir, "sog", "cog", "vessel_type")))
     liar = features.agg(F.max("mmsi")).first()[0]
-    only_passenger = features.withColumn("declared_kind", F.when(F.col("mmsi") == liar, "passenger").otherwise("fishing"))
-    assert rows(vessel_kind.classify_vessels(only_passenger).where(f"mmsi = {liar}")) == [(liar, "passenger", "fishing", True)]
+    only_passenger = features.withColumn(
+        "declared_kind", F.when(F.col("mmsi") == liar, "passenger").otherwise("fishing")
+    )
+    assert rows(vessel_kind.classify_vessels(only_passenger).where(f"mmsi = {liar}")) == [
+        (liar, "passenger", "fishing", True)
+    ]
     alone = vessel_kind.classify_vessels(only_passenger.where(f"mmsi = {liar}"))
     assert rows(alone, "predicted_kind") == [("other",)]

@@ -30,7 +30,10 @@ def world():
     places = [*scattered(chance, 1500, 20), (90.0, 0.0), (-90.0, 77.0), (0.0, 180.0), (0.0, -180.0)]
     places += [(chance.uniform(-90, 90), chance.uniform(-180, 180)) for _ in range(500)]
     distances = [
-        sorted((haversine_km(*place, lat, lon), port_id, HARBOR_RADIUS_KM.get(size, 1)) for port_id, (lat, lon, size) in enumerate(listings, 1))
+        sorted(
+            (haversine_km(*place, lat, lon), port_id, HARBOR_RADIUS_KM.get(size, 1))
+            for port_id, (lat, lon, size) in enumerate(listings, 1)
+        )
         for place in places
     ]
     unusable = [(None, 0.0, "Large"), (95.0, 0.0, "Large"), (0.0, 180.01, "Large")]
@@ -41,11 +44,20 @@ def positions(spark, places):
     return frame(spark, places, "id int, lat double, lon double")
 
 
-@pytest.mark.parametrize("radius_km", [None, 5.0])
+@pytest.mark.parametrize("radius_km", [None, 5.0, 3000.0])
 def test_proximity_equals_brute_force(spark, world, radius_km):
     listings, places, distances = world
-    expected = [(number, port_id) for number, found in enumerate(distances) for km, port_id, own in found if km <= (radius_km or own)]
-    assert rows(port_proximity(positions(spark, places), ports(spark, *listings), radius_km), "id", "port_id") == sorted(expected)
+    expected = [
+        (number, port_id)
+        for number, found in enumerate(distances)
+        for km, port_id, own in found
+        if km <= (radius_km or own)
+    ]
+    assert rows(
+        port_proximity(
+            positions(spark, places), ports(spark, *listings), radius_km or HARBOR_RADIUS_KM
+        ), "id", "port_id"
+    ) == sorted(expected)
 
 
 def test_labels_equal_brute_force(spark, world):
@@ -62,7 +74,9 @@ def test_nearest_port_equals_brute_force_at_any_distance(spark, world):
 
 
 def test_no_port_is_nearest_when_none_has_a_position(spark):
-    assert rows(nearest_port(positions(spark, [(1, 0.0, 0.0)]), ports(spark, (None, None, "Large")))) == [(1, 0.0, 0.0, None, None, None)]
+    assert rows(nearest_port(positions(spark, [(1, 0.0, 0.0)]), ports(spark, (None, None, "Large")))) == [
+        (1, 0.0, 0.0, None, None, None)
+    ]
 
 
 def test_a_nearer_port_that_does_not_qualify_is_ignored_and_ties_go_to_the_lowest_id(spark):
@@ -83,8 +97,14 @@ def test_unknown_sizes_get_the_smallest_radius(spark):
 def test_a_voyage_runs_from_arrival_to_arrival_through_passed_ports(spark, whole_or_sliced):
     route = [(-9, 9.0), (0, 0.0), (0.5, 3.0), (5, 9.0), (10, 9.0), (10.5, None), (20, 0.1), (20.5, 0.0), (29, 9.0)]
     reports = pings(spark, [ping(hour * HOUR, km * KM, sog=sog) for hour, (km, sog) in enumerate(route)])
-    tracks = Tracks.from_raw(reports, "sog").with_ports(ports(spark, *((km * KM, 20.0, "Very Small") for km in (0, 10, 20))))
-    assert rows(port_calls.port_visits(tracks), "visit_no", "port_id", "arrived") == [(1, 1, True), (2, 2, False), (3, 3, True)]
+    tracks = Tracks.from_raw(reports, "sog").with_ports(
+        ports(spark, *((km * KM, 20.0, "Very Small") for km in (0, 10, 20)))
+    )
+    assert rows(port_calls.port_visits(tracks), "visit_no", "port_id", "arrived") == [
+        (1, 1, True),
+        (2, 2, False),
+        (3, 3, True),
+    ]
     assert rows(port_calls.voyages(tracks)) == [(1, 1, 1, 3, at(2 * HOUR), at(6 * HOUR), pytest.approx(19.5), 0, 0)]
 
 
@@ -92,7 +112,9 @@ def test_daily_traffic_counts_touching_stays_and_days_without_pings(spark):
     day_s = 24 * HOUR
     stays = [(1, 0, 10), (1, 10, 10), (1, 10, 20), (2, 20, 30), (3, 25, 2 * day_s), (4, 2 * day_s, 2 * day_s)]
     visits = [(1, mmsi, at(since), at(until), True) for mmsi, since, until in stays]
-    traffic = port_calls.port_daily_traffic(frame(spark, visits, "port_id int, mmsi int, ts timestamp, end_ts timestamp, arrived boolean"))
+    traffic = port_calls.port_daily_traffic(
+        frame(spark, visits, "port_id int, mmsi int, ts timestamp, end_ts timestamp, arrived boolean")
+    )
     assert rows(traffic) == [
         (1, DAY, 5, 3, 30 + day_s - 25, 2),
         (1, DAY + timedelta(days=1), 0, 1, day_s, 1),
@@ -106,7 +128,13 @@ def test_the_port_registry_follows_ports_that_are_dropped_and_listed_again(spark
     january, february, march = (date(2024, month, 1) for month in (1, 2, 3))
     registry.apply(ports(spark, first, second), january)
     registry.apply(ports(spark, first), february)
-    assert rows(registry.read(), "port_id", "last_listed", "active", "changes") == [(1, february, True, 0), (2, january, False, 0)]
+    assert rows(registry.read(), "port_id", "last_listed", "active", "changes") == [
+        (1, february, True, 0),
+        (2, january, False, 0),
+    ]
     for _ in range(2):
         registry.apply(ports(spark, (1.0, 1.0, "Large"), second), march)
-    assert rows(registry.read(), "port_id", "first_listed", "active", "changes") == [(1, january, True, 1), (2, january, True, 0)]
+    assert rows(registry.read(), "port_id", "first_listed", "active", "changes") == [
+        (1, january, True, 1),
+        (2, january, True, 0),
+    ]

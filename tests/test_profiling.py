@@ -30,7 +30,8 @@ def test_an_empty_table_has_zero_counts_and_no_rates(spark):
 
 def test_copies_with_nulls_are_duplicates_whatever_the_columns_are_called(spark):
     table = frame(spark, [(1, None)] * 3 + [(1, "x")], "a int, b string").toDF("count", "it's {a.b} `c`")
-    assert rows(profiling.table_profile(table, {table.columns[1]: "x"}).where("column_name != '*' OR measure = 'duplicates'")) == [
+    profile = profiling.table_profile(table, {table.columns[1]: "x"})
+    assert rows(profile.where("column_name != '*' OR measure = 'duplicates'")) == [
         ("duplicates", "*", 2, None),
         ("nulls", table.columns[1], 3, 75.0),
         ("sentinel", table.columns[1], 1, None),
@@ -51,7 +52,9 @@ def test_inferred_types_match_pandas(spark, tmp_path):
     path.write_text("whole,holey,decimal,text,empty\n1,1,1,1,\n-2,,2.5,x,\n")
     names = {"int64": "bigint", "float64": "double", "object": "string"}
     inferred = profiling.inferred_types(spark.read.csv(str(path), header=True))
-    assert dict(rows(inferred, "column_name", "inferred_type")) == {name: names[str(kind)] for name, kind in pd.read_csv(path).dtypes.items()}
+    assert dict(rows(inferred, "column_name", "inferred_type")) == {
+        name: names[str(kind)] for name, kind in pd.read_csv(path).dtypes.items()
+    }
 
 
 def test_inspecting_a_port_list(spark, tmp_path):

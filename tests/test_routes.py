@@ -18,7 +18,13 @@ def passage(mmsi, corners, steps=12, lon=20.0, **more):
     hours = np.linspace(0, 2 * (len(corners) - 1), steps * (len(corners) - 1) + 1)
     north, east = (np.interp(hours, 2 * np.arange(len(corners)), axis) for axis in zip(*corners))
     return [
-        ping(round(hour * HOUR), y * KM, (lon + x * KM + 180) % 360 - 180, mmsi, **{"sog": 8.0 * (0 < hour < hours[-1]), **more})
+        ping(
+            round(hour * HOUR),
+            y * KM,
+            (lon + x * KM + 180) % 360 - 180,
+            mmsi,
+            **{"sog": 8.0 * (0 < hour < hours[-1]), **more},
+        )
         for hour, y, x in zip(hours, north, east)
     ]
 
@@ -53,21 +59,35 @@ def test_every_voyage_is_judged_and_most_keep_to_their_lane(spark, data_dir):
     voyages = run_sql(definition("voyages"), data_dir).to_pandas()
     assert sorted(zip(judged["mmsi"], judged["voyage_no"])) == sorted(zip(voyages["mmsi"], voyages["voyage_no"]))
     assert 0 < judged["strays"].dropna().mean() < 0.2
-    assert rows(traffic.shipping_lanes(spark, data_dir).selectExpr("min(support) >= 0.25 AND max(support) <= 1")) == [(True,)]
+    assert rows(
+        traffic.shipping_lanes(spark, data_dir).selectExpr("min(support) >= 0.25 AND max(support) <= 1")
+    ) == [(True,)]
 
 
 @pytest.mark.parametrize("lon", [20.0, 179.95], ids=["plain", "across the antimeridian"])
-def test_a_dark_vessel_is_taken_around_the_headland_that_others_round(spark, lon):
+def test_a_dark_vessel_is_taken_along_the_detour_that_others_make(spark, lon):
     around = [(1, 1), (21, 21), (41, 1)]
     others = [report for mmsi in range(2, 30) for report in passage(mmsi, [*around, (42, 1)], lon=lon)]
     dark = passage(1, around, lon=lon, sog=None)
-    estimated = rows(estimate_gap_routes(Tracks.from_raw(pings(spark, [dark[0], dark[-1], *others]), "sog", "cog")), "waypoint_no", "lat", "lon")
+    estimated = rows(
+        estimate_gap_routes(Tracks.from_raw(pings(spark, [dark[0], dark[-1], *others]), "sog", "cog")),
+        "waypoint_no",
+        "lat",
+        "lon",
+    )
     assert [row[0] for row in estimated] == list(range(1, 8))
-    assert all(haversine_km(lat, lon, dark[3 * number]["lat"], dark[3 * number]["lon"]) < 2.5 for number, lat, lon in estimated)
+    assert all(
+        haversine_km(lat, lon, dark[3 * number]["lat"], dark[3 * number]["lon"]) < 2.5 for number, lat, lon in estimated
+    )
 
 
 def test_without_other_traffic_a_vessel_holds_its_course_for_a_while(spark):
-    reports = [ping(0, 0.0, 0.0, sog=10.0, cog=90.0), ping(4 * HOUR, 40 * KM, 0.0), ping(0, 90.0, mmsi=2), ping(3 * HOUR, 90.0, mmsi=2)]
+    reports = [
+        ping(0, 0.0, 0.0, sog=10.0, cog=90.0),
+        ping(4 * HOUR, 40 * KM, 0.0),
+        ping(0, 90.0, mmsi=2),
+        ping(3 * HOUR, 90.0, mmsi=2),
+    ]
     estimated = estimate_gap_routes(Tracks.from_raw(pings(spark, reports), "sog", "cog"))
     assert all(0 < lon < 18 * KM for (lon,) in rows(estimated.where("mmsi = 1"), "lon"))
     assert set(rows(estimated.where("mmsi = 2"), "lat", "lon", "traffic_vessels")) == {(90.0, 20.0, 0)}
@@ -77,9 +97,18 @@ def test_estimates_beat_the_straight_line_on_hidden_stretches(spark, large_dir):
     raw = inputs.pings(spark, large_dir)
     hidden = F.expr("pmod(xxhash64(mmsi, floor(unix_seconds(ts) / 14400)), 9) = 0")
     estimated = estimate_gap_routes(Tracks.from_raw(raw.where(~hidden), "sog", "cog"))
-    in_seconds = ["mmsi", *(f"unix_seconds({name}) AS {name}" for name in ("ts", "end_ts", "estimate_ts")), "lat", "lon"]
+    in_seconds = [
+        "mmsi",
+        *(f"unix_seconds({name}) AS {name}" for name in ("ts", "end_ts", "estimate_ts")),
+        "lat",
+        "lon",
+    ]
     truth = run_sql(definition("clean_pings"), large_dir).to_pandas().sort_values("ts").groupby("mmsi")
-    eventful = {mmsi for name in ("going_dark", "speed_inconsistency") for mmsi in run_sql(definition(name), large_dir)["mmsi"].to_pylist()}
+    eventful = {
+        mmsi
+        for name in ("going_dark", "speed_inconsistency")
+        for mmsi in run_sql(definition(name), large_dir)["mmsi"].to_pylist()
+    }
 
     errors = []
     for mmsi, waypoints in estimated.selectExpr(*in_seconds).toPandas().groupby("mmsi"):
@@ -88,8 +117,13 @@ def test_estimates_beat_the_straight_line_on_hidden_stretches(spark, large_dir):
             continue
         seconds = track["ts"].astype("int64") / 1e6
         axes = (track["lat"], np.unwrap(track["lon"], period=360))
-        start, end, true = (np.column_stack([np.interp(waypoints[name], seconds, axis) for axis in axes]) for name in ("ts", "end_ts", "estimate_ts"))
-        gone = ((waypoints["estimate_ts"] - waypoints["ts"]) / (waypoints["end_ts"] - waypoints["ts"])).to_numpy()[:, None]
+        start, end, true = (
+            np.column_stack([np.interp(waypoints[name], seconds, axis) for axis in axes])
+            for name in ("ts", "end_ts", "estimate_ts")
+        )
+        gone = (
+            (waypoints["estimate_ts"] - waypoints["ts"]) / (waypoints["end_ts"] - waypoints["ts"])
+        ).to_numpy()[:, None]
         for actual, estimate, straight in zip(true, waypoints[["lat", "lon"]].to_numpy(), start + gone * (end - start)):
             errors.append((haversine_km(*actual, *estimate), haversine_km(*actual, *straight)))
     estimate_km, straight_km = np.mean(errors, axis=0)
@@ -100,4 +134,6 @@ def test_estimates_beat_the_straight_line_on_hidden_stretches(spark, large_dir):
 def test_every_gap_gets_a_route(spark, data_dir):
     routes = tracks.gap_route_estimate(spark, data_dir)
     assert routes.select("mmsi", "ts").distinct().count() == len(run_sql(definition("going_dark"), data_dir))
-    assert routes.where("NOT (estimate_ts > ts AND estimate_ts < end_ts AND abs(lat) <= 90 AND abs(lon) <= 180) <=> true").isEmpty()
+    assert routes.where(
+        "NOT (estimate_ts > ts AND estimate_ts < end_ts AND abs(lat) <= 90 AND abs(lon) <= 180) <=> true"
+    ).isEmpty()

@@ -3,7 +3,21 @@
 import pyarrow.compute as pc
 import pytest
 
-from tests.support import HOUR, KM, assert_same, at, ping, pings, ports, response, responses, rows, run_sql, stopped_at_commit, weather_body
+from tests.support import (
+    HOUR,
+    KM,
+    assert_same,
+    at,
+    ping,
+    pings,
+    ports,
+    response,
+    responses,
+    rows,
+    run_sql,
+    stopped_at_commit,
+    weather_body,
+)
 from wakeline.config import Limits
 from wakeline.operators import rules
 from wakeline.operators.events import ANOMALY_TYPES, EVENT_KEY, detect_events, tracks_for_rules
@@ -46,12 +60,18 @@ CASES = {
     "just over it": ([ping(0, 10.0), ping(HOUR, 10 + 112 * KM)], [("speed_inconsistency", 0, 112 / 1.852)]),
     "one name in other spellings": (named("ALPHA", " alpha", None, "", "Alpha  "), []),
     "three names": (named(None, "A", "A", "é", "É", "A"), [("identity_inconsistency", 3, 3)]),
-    "passing a port": (sailing((0, OUTSIDE, 9.0), (1, IN_PORT, 9.0), (2, BEYOND, 9.0)), [("port_approach_no_arrival", HOUR, 0)]),
+    "passing a port": (
+        sailing((0, OUTSIDE, 9.0), (1, IN_PORT, 9.0), (2, BEYOND, 9.0)),
+        [("port_approach_no_arrival", HOUR, 0)],
+    ),
     "stopping in it": (sailing((0, OUTSIDE, 9.0), (1, IN_PORT, 9.0), (1.5, IN_PORT, 0.5), (2, BEYOND, 9.0)), []),
     "no speed known in it": (sailing((0, OUTSIDE, 9.0), (1, IN_PORT, None), (2, BEYOND, 9.0)), []),
     "the track starts in it": (sailing((1, IN_PORT, 9.0), (2, BEYOND, 9.0)), []),
     "the track ends in it": (sailing((0, OUTSIDE, 9.0), (1, IN_PORT, 9.0)), []),
-    "dark on the way out": (sailing((0, OUTSIDE, 9.0), (1, IN_PORT, 9.0), (4, BEYOND, 9.0)), [("going_dark", HOUR, 3 * HOUR)]),
+    "dark on the way out": (
+        sailing((0, OUTSIDE, 9.0), (1, IN_PORT, 9.0), (4, BEYOND, 9.0)),
+        [("going_dark", HOUR, 3 * HOUR)],
+    ),
 }
 
 
@@ -65,13 +85,21 @@ def test_all_rules_together(tracks):
     found = {case: [] for case in CASES}
     for mmsi, *event in rows(detect_events(tracks), "mmsi", "anomaly_type", "ts", "metric"):
         found[list(CASES)[mmsi]].append(tuple(event))
-    assert found == {case: [(kind, at(start), pytest.approx(metric)) for kind, start, metric in events] for case, (_, events) in CASES.items()}
+    assert found == {
+        case: [(kind, at(start), pytest.approx(metric)) for kind, start, metric in events]
+        for case, (_, events) in CASES.items()
+    }
 
 
 @pytest.mark.parametrize("name", ANOMALY_TYPES)
 def test_each_rule_alone(tracks, name):
     findings = getattr(rules, name)(tracks.pings if name in ("going_dark", "identity_inconsistency") else tracks)
-    expected = [(mmsi, at(start)) for mmsi, (_, events) in enumerate(CASES.values()) for kind, start, _ in events if kind == name]
+    expected = [
+        (mmsi, at(start))
+        for mmsi, (_, events) in enumerate(CASES.values())
+        for kind, start, _ in events
+        if kind == name
+    ]
     assert rows(findings, "mmsi", "ts") == expected
 
 
@@ -86,7 +114,10 @@ def test_names_are_listed_by_code_point(spark):
 
 def test_weather_grades_gaps_but_removes_none(spark):
     wind, visibility = [49.9, 50.0, None, 10.0, None], [1000.0, None, 999.0, None, None]
-    answers = responses(spark, [response(1, weather_body(windspeed_10m=wind)), response(2, weather_body(visibility=visibility), "visibility")])
+    answers = responses(
+        spark,
+        [response(1, weather_body(windspeed_10m=wind)), response(2, weather_body(visibility=visibility), "visibility")],
+    )
     reports = pings(spark, [ping(hour * HOUR, mmsi=mmsi) for mmsi in range(5) for hour in (mmsi, 20)])
     graded = rows(flag_events(reports, ports(spark), answers), "mmsi", "suspicion")
     assert graded == list(enumerate(["high", "low", "low", "unknown", "unknown"]))
@@ -101,7 +132,9 @@ def test_stored_events_match_their_definition(spark, data_dir, query):
 
 def test_the_upsert_reports_the_difference_between_two_runs(spark, data_dir, tmp_path):
     def by_key(events):
-        return {tuple(event[name] for name in EVENT_KEY): (event["end_ts"], event["metric"]) for event in events.to_pylist()}
+        return {
+            tuple(event[name] for name in EVENT_KEY): (event["end_ts"], event["metric"]) for event in events.to_pylist()
+        }
 
     final = run_sql(definition("graded_events"), data_dir)
     first, second = by_key(run_sql(definition("graded_events"), data_dir, "file_date <= '2024-01-15'")), by_key(final)
@@ -123,6 +156,9 @@ def test_a_merge_withdraws_disproved_events_and_can_be_repeated(spark, tmp_path)
     later = flag_events(pings(spark, [*early, ping(-2.5 * HOUR, mmsi=2), *still(3)]), *context)
     with stopped_at_commit("events"):
         store.merge(later)
-    assert rows(store.merge(later), "anomaly_type", "change_kind") == [("going_dark", "deleted"), ("loitering", "updated")]
+    assert rows(store.merge(later), "anomaly_type", "change_kind") == [
+        ("going_dark", "deleted"),
+        ("loitering", "updated"),
+    ]
     assert rows(store.merge(later), "change_kind") == [("unchanged",)]
     assert rows(store.read(), "anomaly_type", "metric") == [("loitering", 3 * HOUR)]

@@ -44,7 +44,9 @@ def test_running_total_and_earlier_max_match_a_loop(spark, whole_or_sliced):
     made = [(key, place, (place * 37) % 101 + place) for key, place, _ in records(0)]
     table = frame(spark, made, SCHEMA)
     sequences = Sequences.plan(table, "key", ["place"])
-    result = sequences.with_earlier_max(sequences.with_running_total(table, "total", F.col("value")), "most", F.col("value"))
+    result = sequences.with_earlier_max(
+        sequences.with_running_total(table, "total", F.col("value")), "most", F.col("value")
+    )
 
     expected = []
     for key, place, value in made:
@@ -61,7 +63,9 @@ def test_rank_orders_text_by_code_point(spark, whole_or_sliced):
 
 @pytest.mark.parametrize("first_order_column", ["id", "0"], ids=["spread in time", "all at one instant"])
 def test_a_key_with_a_third_of_the_rows_is_cut_evenly(spark, first_order_column):
-    table = spark.range(300_000).selectExpr("if(id % 3 = 0, -1, id % 1000) AS key", f"{first_order_column} AS time", "id")
+    table = spark.range(300_000).selectExpr(
+        "if(id % 3 = 0, -1, id % 1000) AS key", f"{first_order_column} AS time", "id"
+    )
     with settings(spark, {MIN_SLICE_ROWS.name: 1000}):
         sequences = Sequences.plan(table, "key", ["time", "id"])
     cut, _ = sequences.slice_window(table)

@@ -23,7 +23,10 @@ def error_km(before, dropped, after):
 
 
 def worst_between(track, start, end):
-    return max(((error_km(track[start], track[place], track[end]), place) for place in range(start + 1, end)), default=(0, None))
+    return max(
+        ((error_km(track[start], track[place], track[end]), place) for place in range(start + 1, end)),
+        default=(0, None),
+    )
 
 
 def check(clean, thinned):
@@ -34,7 +37,11 @@ def check(clean, thinned):
     needed = 0
     for _, group in groupby(clean, lambda report: report[0]):
         track = list(group)
-        gaps = [place for place in range(1, len(track)) if (track[place][1] - track[place - 1][1]).total_seconds() > 2 * HOUR]
+        gaps = [
+            place
+            for place in range(1, len(track))
+            if (track[place][1] - track[place - 1][1]).total_seconds() > 2 * HOUR
+        ]
         required = sorted({0, len(track) - 1, *gaps, *(place - 1 for place in gaps)})
         places = [place for place, report in enumerate(track) if report in kept]
         assert set(required) <= set(places)

@@ -6,7 +6,22 @@ from datetime import timedelta
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import DAY, HOUR, assert_same, at, csv_line, ping, pings, ports, response, responses, rows, run_sql, stopped_at_commit, weather_body
+from tests.support import (
+    DAY,
+    HOUR,
+    assert_same,
+    at,
+    csv_line,
+    ping,
+    pings,
+    ports,
+    response,
+    responses,
+    rows,
+    run_sql,
+    stopped_at_commit,
+    weather_body,
+)
 from wakeline.queries import streams
 from wakeline.queries.definitions import definition, self_contained
 from wakeline.schemas import PING_HEADER, PING_SCHEMA, WEATHER_RESPONSE_SCHEMA
@@ -85,9 +100,15 @@ def test_replay_matches_the_batch_rule(spark, data_dir, query, sql, ping_filter)
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
-def test_batches_that_split_days_and_a_stop_change_nothing(spark, tiny_dir, tmp_path, landing, job_type, stop_after, sql, ping_filter):
+def test_batches_that_split_days_and_a_stop_change_nothing(
+    spark, tiny_dir, tmp_path, landing, job_type, stop_after, sql, ping_filter
+):
     def new_job():
-        port_list = [inputs.ports(spark, tiny_dir)] if job_type in (LatestPosition, PortTraffic, LoiteringAlerts) else []
+        port_list = [inputs.ports(spark, tiny_dir)] if job_type in (
+            LatestPosition,
+            PortTraffic,
+            LoiteringAlerts,
+        ) else []
         return job_type(spark, str(tmp_path / "job"), *port_list)
 
     feed = pq.read_table(f"{tiny_dir}/ais_pings.parquet")
@@ -157,7 +178,9 @@ def test_landed_files_are_each_cleaned_once(spark, tmp_path):
     job = CsvIngest(spark, str(tmp_path / "job"))
 
     # The faulty lines and the wrong header are made up for the test.
-    (folder / "AIS_2024_01_15.csv").write_text("\n".join([PING_HEADER, csv_line(1), csv_line(1), csv_line(2, lat="91"), "short"]))
+    (folder / "AIS_2024_01_15.csv").write_text(
+        "\n".join([PING_HEADER, csv_line(1), csv_line(1), csv_line(2, lat="91"), "short"])
+    )
     (folder / "AIS_2024_01_15_b.csv").write_text("\n".join([PING_HEADER.lower(), csv_line(3)]))
     with stopped_at_commit("pings", after=True):
         job.run_available(stream_text(spark, str(folder), max_files=1))
@@ -165,6 +188,13 @@ def test_landed_files_are_each_cleaned_once(spark, tmp_path):
     for _ in range(2):
         job.run_available(stream_text(spark, str(folder)))
 
-    assert rows(job.result(), "file_date", "ts", "heading") == [(DAY, at(1), None), (DAY + timedelta(days=1), at(1), None)]
+    assert rows(job.result(), "file_date", "ts", "heading") == [
+        (DAY, at(1), None),
+        (DAY + timedelta(days=1), at(1), None),
+    ]
     assert rows(job.invalid_pings.read(), "failed_rules") == [("lat_in_range",)]
-    assert rows(job.rejected_lines.read(), "line_no", "reject_reason") == [(1, "wrong_header"), (2, "wrong_header"), (5, "wrong_field_count")]
+    assert rows(job.rejected_lines.read(), "line_no", "reject_reason") == [
+        (1, "wrong_header"),
+        (2, "wrong_header"),
+        (5, "wrong_field_count"),
+    ]

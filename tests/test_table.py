@@ -70,7 +70,22 @@ def test_an_unfinished_write_is_invisible_and_nothing_is_deleted(spark, table, t
     assert rows(table.read(), "key") == [(1,)]
     table.replace(numbers(spark, (MONDAY, 3, "c")))
     assert foreign.exists()
-    assert len(table.unused_folders()) == 2
+    assert len(list(foreign.parent.glob("write_id=*"))) == 3
+
+
+def test_unused_folders_spare_what_a_repeat_of_the_last_step_reads(spark, table):
+    written = [table.replace(numbers(spark, (MONDAY, key, "a"))).inputFiles()[0] for key in range(3)]
+    (unused,) = table.unused_folders()
+    assert unused in written[0]
+
+
+def test_compacting_keeps_rows_step_and_note(spark, table):
+    for key in range(3):
+        table.append(numbers(spark, (MONDAY, key, "a"), (TUESDAY, key, "b")), {"last": key})
+    before = rows(table.read())
+    table.compact([MONDAY])
+    assert [len(table.read([day]).inputFiles()) for day in (MONDAY, TUESDAY)] == [1, 3]
+    assert (rows(table.read()), table.next_step(), table.note()) == (before, 3, {"last": 2})
 
 
 @pytest.mark.parametrize("file_format", ["orc", "json"])

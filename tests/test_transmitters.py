@@ -4,12 +4,15 @@ import random
 from collections import Counter
 from itertools import groupby
 
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import KM, haversine_km, ping, pings, rows
+from tests.support import KM, assert_same, haversine_km, ping, pings, ports, rows, run_sql
 from wakeline.operators.cleaning import clean_columns
-from wakeline.operators.transmitters import PARTICULARS, split_tracks
+from wakeline.operators.transmitters import PARTICULARS, events_by_track, split_tracks
+from wakeline.queries.anomalies import flagged_events_by_track
+from wakeline.queries.definitions import definition
 from wakeline.queries.tracks import shared_mmsi_track_split
 from wakeline.schemas import PING_KEY
 from wakeline.sources import inputs
@@ -35,7 +38,9 @@ def test_every_clean_ping_lands_in_one_possible_track(spark, data_dir):
 def test_real_vessels_put_under_one_mmsi_are_recovered(spark, data_dir, particulars_known, least_agreement):
     clean = clean_columns(inputs.pings(spark, data_dir), *PARTICULARS)
     ordinary = [mmsi for mmsi, count in rows(clean.groupBy("mmsi").count()) if 50 < count < 500]
-    mixed = clean.where(F.col("mmsi").isin(random.Random(4).sample(ordinary, 25))).withColumns({"vessel": F.col("mmsi"), "mmsi": F.lit(0)})
+    mixed = clean.where(F.col("mmsi").isin(random.Random(4).sample(ordinary, 25))).withColumns(
+        {"vessel": F.col("mmsi"), "mmsi": F.lit(0)}
+    )
     if not particulars_known:
         mixed = mixed.withColumns(dict.fromkeys(PARTICULARS, F.lit("same")))
     mixed = stage(mixed)
@@ -56,9 +61,28 @@ def test_a_bad_fix_or_a_new_name_does_not_break_an_ordinary_track(spark, whole_o
 
 def test_transmitters_in_one_port_are_told_apart_even_if_a_particular_is_lost(spark):
     reports = [
-        ping(60 * step + number, 10.5 + 3 * number * KM, 20.5, call_sign=f"C{number}", length=None if step == 5 else 20.0)
+        ping(
+            60 * step + number, 10.5 + 3 * number * KM, 20.5, call_sign=f"C{number}", length=None if step == 5 else 20.0
+        )
         for number in range(3)
         for step in range(12)
     ]
     split = split_tracks(clean_columns(pings(spark, reports), *PARTICULARS))
     assert rows(split.select("track_no", "track_pings").distinct()) == [(1, 12), (2, 12), (3, 12)]
+
+
+def test_splitting_uncovers_the_events_that_a_shared_mmsi_hides(spark):
+    loiterer = [ping(600 * step, 10.0, sog=0.0, call_sign="A") for step in range(30)]
+    silent_for_a_while = [ping(600 * step + 1, 40.0, sog=5.0, call_sign="B") for step in (*range(5), *range(25, 30))]
+    clean = clean_columns(pings(spark, loiterer + silent_for_a_while), "sog", *PARTICULARS)
+    events = events_by_track(clean, ports(spark))
+    assert rows(events, "mmsi", "track_no", "anomaly_type") == [(1, 1, "loitering"), (1, 2, "going_dark")]
+
+
+def test_vessels_without_impossible_moves_keep_their_events(spark, data_dir):
+    events = run_sql(definition("rule_events"), data_dir)
+    jumping = events.filter(pc.field("anomaly_type") == "speed_inconsistency")["mmsi"].unique()
+    by_track = flagged_events_by_track(spark, data_dir)
+    assert by_track.where("anomaly_type = 'speed_inconsistency'").isEmpty()
+    steady = by_track.where(~F.col("mmsi").isin(jumping.to_pylist())).select(events.column_names)
+    assert_same(steady, events.filter(~pc.field("mmsi").isin(jumping)))

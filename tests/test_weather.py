@@ -26,7 +26,9 @@ def test_keys_round_cells_down_and_half_past_up(spark):
 
 def test_flattening_keeps_every_time_and_only_real_numbers(spark):
     times = [f"{DAY}T00:00", f"{DAY}T00:30", f"{DAY}T25:00", None, f"{DAY}T04:00:00", f"{DAY}T05:00"]
-    answers = responses(spark, [response(1, body(times, [1, "2", True, None, 2.5e3]), "windspeed_10m,visibility,visibility")])
+    answers = responses(
+        spark, [response(1, body(times, [1, "2", True, None, 2.5e3]), "windspeed_10m,visibility,visibility")]
+    )
     flat = weather.weather_flatten(answers)
     assert rows(flat.where("variable_name = 'windspeed_10m'"), "entry_no", "hour_ts", "reading") == [
         (0, at(0), 1.0),
@@ -41,7 +43,17 @@ def test_flattening_keeps_every_time_and_only_real_numbers(spark):
 
 def test_bodies_without_a_series_give_no_rows_and_an_empty_audit(spark):
     whole = weather_body(windspeed_10m=[1.0])
-    broken = [None, "", "<html>", whole[:-1], f"[{whole}]", f"{whole} and more", "{}", '{"hourly": 5}', '{"hourly": {"time": 3}}']
+    broken = [
+        None,
+        "",
+        "<html>",
+        whole[:-1],
+        f"[{whole}]",
+        f"{whole} and more",
+        "{}",
+        '{"hourly": 5}',
+        '{"hourly": {"time": 3}}',
+    ]
     answers = responses(spark, [response(number, text) for number, text in enumerate(broken)])
     assert weather.weather_flatten(answers).isEmpty()
     assert {row[4:] for row in rows(weather.audit_responses(answers))} == {("not returned", 0, 0, False, "", "", False)}
@@ -97,15 +109,23 @@ def test_gathering_again_asks_only_for_what_is_not_ok(spark, tmp_path):
     first_service = recorded_service(responses(spark, [wind, wrong_day]))
     with stopped_at_commit("requests"):
         store.gather(reports, first_service)
-    assert rows(store.gather(reports, first_service), *outcome) == [("visibility", 1, "failed", None), ("windspeed_10m", 1, "ok", 1)]
+    assert rows(store.gather(reports, first_service), *outcome) == [
+        ("visibility", 1, "failed", None),
+        ("windspeed_10m", 1, "ok", 1),
+    ]
 
     asked = []
 
     def second_service(requests):
         asked.extend(rows(requests, "variable_name"))
-        return recorded_service(responses(spark, [wind, response(3, weather_body(visibility=[1.0]), "visibility")]))(requests)
+        return recorded_service(
+            responses(spark, [wind, response(3, weather_body(visibility=[1.0]), "visibility")])
+        )(requests)
 
-    assert rows(store.gather(reports, second_service), *outcome) == [("visibility", 2, "ok", 3), ("windspeed_10m", 1, "ok", 1)]
+    assert rows(store.gather(reports, second_service), *outcome) == [
+        ("visibility", 2, "ok", 3),
+        ("windspeed_10m", 1, "ok", 1),
+    ]
     assert asked == [("visibility",)]
     assert rows(store.answers.read(), "response_id", "http_status") == [(1, 200), (3, 200)]
 
@@ -114,8 +134,16 @@ def test_the_live_service_asks_each_host_for_its_own_variable(spark, tmp_path):
     windy = weather_body(windspeed_10m=[55.0]).encode()
 
     def fetch(url):
-        point = {"latitude": ["10.125"], "longitude": ["20.125"], "start_date": ["2024-01-15"], "end_date": ["2024-01-15"]}
-        is_for_wind = url.startswith("https://archive-api.") and parse_qs(urlsplit(url).query) == {**point, "hourly": ["windspeed_10m"]}
+        point = {
+            "latitude": ["10.125"],
+            "longitude": ["20.125"],
+            "start_date": ["2024-01-15"],
+            "end_date": ["2024-01-15"],
+        }
+        is_for_wind = url.startswith("https://archive-api.") and parse_qs(urlsplit(url).query) == {
+            **point,
+            "hourly": ["windspeed_10m"],
+        }
         return (200, windy) if is_for_wind else (None, None)
 
     store = WeatherStore(spark, str(tmp_path))

@@ -75,7 +75,10 @@ def _parser() -> argparse.ArgumentParser:
         "--ports": {"required": True, "help": "the port list as a CSV file"},
         "--archive-url": {"default": archives.PUBLIC_ARCHIVE_URL, "help": "where the daily archives are published"},
         "--wind-url": {"default": weather_service.ENDPOINT_URLS["archive"], "help": "the service for wind"},
-        "--visibility-url": {"default": weather_service.ENDPOINT_URLS["historical_forecast"], "help": "the service for visibility"},
+        "--visibility-url": {
+            "default": weather_service.ENDPOINT_URLS["historical_forecast"],
+            "help": "the service for visibility",
+        },
     }
     commands = {
         "profile-day": (_profile_day, "download one day of pings and profile it", "--date --folder --archive-url"),

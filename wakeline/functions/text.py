@@ -14,9 +14,12 @@ def is_blank(text: str) -> Column:
 def normalised(text: str) -> Column:
     """An identifier without outer spaces and with a-z in capitals; null if nothing is left.
 
-    Other letters keep their case, since Unicode case mapping would merge names that differ.
+    Other letters keep their case, since Unicode case mapping would merge names that differ. So `upper`, which is
+    much the faster, serves only for ASCII text.
     """
-    return F.expr(f"nullif(translate(trim({text}), '{string.ascii_lowercase}', '{string.ascii_uppercase}'), '')")
+    letter_by_letter = f"translate({text}, '{string.ascii_lowercase}', '{string.ascii_uppercase}')"
+    capitals = f"if(length({text}) = octet_length({text}), upper({text}), {letter_by_letter})"
+    return F.expr(f"if(trim({text}) = '', NULL, trim({capitals}))")
 
 
 def quoted(value: Column) -> Column:

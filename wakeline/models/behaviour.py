@@ -1,31 +1,42 @@
 """Kinds of behaviour among vessel-days, found without labels."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.models.fitting import fit_each
 from wakeline.operators.joins import broadcast_if_small
 from wakeline.sources.scratch import stage
 
 FEATURES = ("mean_sog", "port_share", "idle_share")
 
+_ROUNDING_NOISE = 1e-12
 
-def behaviour_clusters(daily_summary: DataFrame, clusters: int = 5, seed: int = 0) -> DataFrame:
-    """Group vessel-days by k-means on their standardised `FEATURES`; `outlier_score` is the distance to the group's mean."""
+
+def behaviour_clusters(daily_summary: DataFrame, clusters: int = 5, attempts: int = 5) -> DataFrame:
+    """Group vessel-days by their standardised `FEATURES`; `outlier_score` is the distance to the group's mean.
+
+    K-means can settle in a poor grouping, so the tightest of several `attempts` is kept.
+    """
     days = stage(daily_summary.where("mean_sog IS NOT NULL").select("mmsi", "activity_date", *FEATURES))
-    moments = days.select(*(F.struct(F.avg(name), F.stddev_pop(name)).alias(name) for name in FEATURES)).first().asDict()
-    if not any(deviation for _, deviation in moments.values()):
+    moments = days.selectExpr(*(f"struct(avg({name}), coalesce(stddev_pop({name}), 0))" for name in FEATURES)).first()
+    varying = {
+        name: (F.col(name) - mean) / deviation
+        for name, (mean, deviation) in zip(FEATURES, moments)
+        if deviation > _ROUNDING_NOISE
+    }
+    if not varying:
         return days.selectExpr("mmsi", "activity_date", "0 AS cluster_no", "0D AS outlier_score")
+    points = VectorAssembler(inputCols=list(varying), outputCol="features").transform(days.withColumns(varying))
 
-    standardised = days.withColumns(
-        {name: (F.col(name) - mean) / deviation if deviation else F.lit(0.0) for name, (mean, deviation) in moments.items()}
-    )
-    points = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(standardised)
-    model = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.01, predictionCol="cluster_no").fit(points)
-    grouped = model.transform(points)
-    means = grouped.groupBy("cluster_no").agg(*(F.avg(name).alias(f"usual_{name}") for name in FEATURES))
-    distance = " + ".join(f"pow({name} - usual_{name}, 2)" for name in FEATURES)
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=clusters, seed=seed, maxIter=100, tol=0.01, predictionCol="cluster_no").fit(points)
+
+    tightest = min(fit_each(days.sparkSession, fit, range(attempts)), key=lambda model: model.summary.trainingCost)
+    grouped = tightest.transform(points)
+    means = grouped.groupBy("cluster_no").agg(*(F.avg(name).alias(f"usual_{name}") for name in varying))
+    distance = " + ".join(f"pow({name} - usual_{name}, 2)" for name in varying)
     return grouped.join(broadcast_if_small(means, clusters), "cluster_no").selectExpr(
         "mmsi", "activity_date", "cluster_no", f"sqrt({distance}) AS outlier_score"
     )

@@ -11,7 +11,7 @@ from wakeline.config import DEFAULT_LIMITS, Limits
 from wakeline.functions.clock import utc_date
 from wakeline.functions.text import normalised
 from wakeline.operators.reports import vessel_day_labels
-from wakeline.operators.tracks import Tracks, is_idle, is_impossible
+from wakeline.operators.tracks import Tracks, is_gap, is_idle, is_impossible
 
 VESSEL_DAY = ["mmsi", "activity_date"]
 
@@ -30,7 +30,7 @@ FEATURES = {
     "unreturned_jump": "int(count_if(impossible) = 1)",
     "log_jumps": "log1p(count_if(impossible))",
     "renamed": "int(min(name) != max(name))",
-    "misreported_share": "avg(int(abs(implied_kn - (sog + next_sog) / 2) > 5)) FILTER (WHERE NOT impossible AND NOT gap)",
+    "misreported_share": "avg(int(abs(implied_kn - (sog + next_sog) / 2) > 5)) FILTER (WHERE NOT (impossible OR gap))",
 }
 
 
@@ -39,18 +39,24 @@ def vessel_day_features(tracks: Tracks, limits: Limits = DEFAULT_LIMITS) -> Data
     steps = tracks.steps("sog").withColumns(
         {
             "activity_date": utc_date("ts"),
-            "gap": F.col("elapsed_s") > limits.gap_s,
+            "gap": is_gap(limits=limits),
             "idle": is_idle(limits),
             "impossible": is_impossible(limits=limits),
             "name": normalised("vessel_name"),
         }
     )
-    return steps.groupBy(*VESSEL_DAY).agg(*(F.expr(f"double(coalesce({sql}, 0)) AS {name}") for name, sql in FEATURES.items()))
+    return steps.groupBy(*VESSEL_DAY).agg(
+        *(F.expr(f"double(coalesce({sql}, 0)) AS {name}") for name, sql in FEATURES.items())
+    )
 
 
 def with_labels(days: DataFrame, reviews: DataFrame, test_from: date) -> DataFrame:
     """Add `label` and `data_split`. Splitting by date tests the model as it is used: on days later than it has seen."""
-    split = F.when(F.col("label").isNull(), "unlabelled").when(F.col("activity_date") < test_from, "train").otherwise("test")
+    split = (
+        F.when(F.col("label").isNull(), "unlabelled")
+        .when(F.col("activity_date") < test_from, "train")
+        .otherwise("test")
+    )
     return days.join(vessel_day_labels(reviews), VESSEL_DAY, "left").withColumn("data_split", split)
 
 
@@ -65,7 +71,9 @@ def train(labelled_days: DataFrame) -> DataFrame:
         vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(examples)
         fitted = LogisticRegression(regParam=0.02, maxIter=30, tol=1e-4).fit(vectors)
         weights = {"intercept": fitted.intercept, **dict(zip(FEATURES, fitted.coefficients.toArray().tolist()))}
-    return labelled_days.sparkSession.sql("SELECT " + ", ".join(f"{weight}D AS {name}" for name, weight in weights.items()))
+    # The last digits depend on the order in which tasks finish; without them, the same examples give the same model.
+    columns = ", ".join(f"{weight:.6f}D AS {name}" for name, weight in weights.items())
+    return labelled_days.sparkSession.sql(f"SELECT {columns}")
 
 
 def with_score(days: DataFrame, model: DataFrame) -> DataFrame:

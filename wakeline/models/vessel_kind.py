@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.config import DEFAULT_LIMITS, Limits
-from wakeline.operators.tracks import Tracks, is_idle, is_impossible
+from wakeline.models.fitting import fit_each
+from wakeline.operators.tracks import Tracks, is_gap, is_idle, is_impossible
 from wakeline.sources.scratch import stage
 
 # The AIS vessel type codes of each kind. Any other code is "other", except 0, which means unknown.
@@ -50,7 +51,7 @@ def vessel_features(tracks: Tracks, limits: Limits = DEFAULT_LIMITS) -> DataFram
         {
             "moving": F.col("sog") > limits.still_kn,
             "idle": is_idle(limits),
-            "regular": (F.col("elapsed_s") <= limits.gap_s) & ~is_impossible(limits=limits),
+            "regular": ~is_gap(limits=limits) & ~is_impossible(limits=limits),
         }
     )
     vessels = steps.groupBy("mmsi").agg(
@@ -62,7 +63,9 @@ def vessel_features(tracks: Tracks, limits: Limits = DEFAULT_LIMITS) -> DataFram
 
 def kind_of(code: Column) -> Column:
     """The kind that a vessel type code stands for."""
-    return F.coalesce(*(F.when(code.isin(*codes), kind) for kind, codes in KIND_CODES.items()), F.when(code != 0, "other"))
+    return F.coalesce(
+        *(F.when(code.isin(*codes), kind) for kind, codes in KIND_CODES.items()), F.when(code != 0, "other")
+    )
 
 
 def classify_vessels(vessels: DataFrame, folds: int = 3, seed: int = 0) -> DataFrame:
@@ -71,17 +74,21 @@ def classify_vessels(vessels: DataFrame, folds: int = 3, seed: int = 0) -> DataF
     Vessels are dealt into folds and each fold is judged by a forest trained on the others. A vessel that declares a
     false kind therefore cannot teach the model to agree with it.
     """
+    spark = vessels.sparkSession
     dealt = stage(vessels.withColumn("fold", F.pmod(F.xxhash64("mmsi"), F.lit(folds))))
     examples = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(dealt)
-    declared = examples.where("declared_kind IS NOT NULL").withColumn("label", F.array_position(F.lit(KINDS), F.col("declared_kind")) - 1)
+    label = F.array_position(F.lit(KINDS), F.col("declared_kind")) - 1
+    declared = examples.where("declared_kind IS NOT NULL").withColumn("label", label)
     teaching_folds = {fold for (fold,) in declared.select("fold").distinct().collect()}
-    forest = RandomForestClassifier(numTrees=40, maxDepth=7, seed=seed)
 
     def judge(fold: int) -> DataFrame:
-        held_out = examples.where(F.col("fold") == fold)
-        if not teaching_folds - {fold}:
-            return held_out.select("mmsi", "declared_kind", F.lit("other").alias("predicted_kind"))
-        predicted = forest.fit(declared.where(F.col("fold") != fold)).transform(held_out)
-        return predicted.select("mmsi", "declared_kind", F.get(F.lit(KINDS), F.col("prediction").cast("int")).alias("predicted_kind"))
+        held_out, kind = examples.where(f"fold = {fold}"), F.lit("other")
+        if teaching_folds - {fold}:
+            # A forest draws its samples by row position, so a fixed layout makes it repeatable.
+            others = declared.where(f"fold != {fold}").repartition(spark.sparkContext.defaultParallelism, "mmsi")
+            forest = RandomForestClassifier(numTrees=40, maxDepth=7, seed=seed).fit(others.sortWithinPartitions("mmsi"))
+            held_out, kind = forest.transform(held_out), F.get(F.lit(KINDS), F.col("prediction").cast("int"))
+        return held_out.select("mmsi", "declared_kind", kind.alias("predicted_kind"))
 
-    return reduce(DataFrame.union, map(judge, range(folds))).selectExpr("*", "declared_kind != predicted_kind AS mismatch")
+    judged = reduce(DataFrame.union, fit_each(spark, judge, range(folds)))
+    return judged.selectExpr("*", "declared_kind != predicted_kind AS mismatch")

@@ -5,7 +5,7 @@ from functools import reduce
 from operator import and_
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.schemas import IMO_PLACEHOLDER, MOTION_SENTINELS, PING_COLUMNS, PING_KEY
@@ -69,9 +69,15 @@ def tie_breakers(pings: DataFrame) -> list[str]:
     return [name for name in (*PING_COLUMNS, "file_date") if name in pings.columns and name not in PING_KEY]
 
 
-def preference(pings: DataFrame) -> list[Column]:
-    """The order in which rows with one key are preferred: lowest values first, known before missing."""
-    return [F.asc_nulls_last(name) for name in tie_breakers(pings)]
+def preference(pings: DataFrame) -> list[str]:
+    """SQL sort orders by which rows with one key are preferred: lowest values first, known before missing."""
+    return [f"{name} NULLS LAST" for name in tie_breakers(pings)]
+
+
+def place_among_rivals(pings: DataFrame, within: Sequence[str] = (), then_by: Sequence[str] = ()) -> Column:
+    """A row's place, from 1, in the `preference` among the rows that share its key and `within`."""
+    rivals, order = ", ".join((*PING_KEY, *within)), ", ".join((*preference(pings), *then_by))
+    return F.expr(f"row_number() OVER (PARTITION BY {rivals} ORDER BY {order})")
 
 
 def with_only(pings: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -89,11 +95,9 @@ def dedup_pings(pings: DataFrame, within: Sequence[str] = ()) -> DataFrame:
 
     Spark applies the rank limit before the shuffle too, so a flood of copies is reduced where it is read.
     """
-    order = preference(pings)
-    if not order:
+    if not tie_breakers(pings):
         return pings.dropDuplicates([*within, *PING_KEY])
-    rank = F.row_number().over(Window.partitionBy(*PING_KEY, *within).orderBy(*order))
-    return pings.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+    return pings.withColumn("_place", place_among_rivals(pings, within)).where("_place = 1").drop("_place")
 
 
 def flag_sentinels(pings: DataFrame) -> DataFrame:
@@ -131,7 +135,11 @@ def mask_and_flag(pings: DataFrame) -> DataFrame:
 def as_received(clean: DataFrame) -> DataFrame:
     """Undo `mask_and_flag`, so that a stored row can be weighed against a newly received one."""
     restored = {name: F.expr(f"if({name}_sentinel, {value}D, {name})") for name, value in _sentinels(clean)}
-    flags = [*(f"{name}_sentinel" for name in restored), "imo_unreliable", *(f"{name}_missing" for name in SPARSE_FIELDS)]
+    flags = [
+        *(f"{name}_sentinel" for name in restored),
+        "imo_unreliable",
+        *(f"{name}_missing" for name in SPARSE_FIELDS),
+    ]
     return clean.withColumns(restored).drop(*flags)
 
 

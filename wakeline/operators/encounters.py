@@ -62,13 +62,17 @@ def _overlapping_pairs(
 
     axes = [("unix_seconds(ts)", "unix_seconds(ts)", f"unix_seconds(end_ts) - {min_overlap_s}", _BLOCK_S)]
     for place in places:
-        axes += [(km, f"{km} - {radius_km}D", f"{km} + {radius_km}D", _BLOCK_RADII * radius_km) for km in _cartesian(*place)]
+        axes += [
+            (km, f"{km} - {radius_km}D", f"{km} + {radius_km}D", _BLOCK_RADII * radius_km) for km in _cartesian(*place)
+        ]
     block = [f"axis_{number}" for number in range(len(axes))]
     later = episodes.withColumn("later", F.struct(*columns))
     earlier = episodes.withColumn("earlier", F.struct(*columns))
     for name, (own, low, high, size) in zip(block, axes):
         later = later.selectExpr("*", f"floor(({own}) / {size}D) AS {name}")
-        earlier = earlier.selectExpr("*", f"explode(sequence(floor(({low}) / {size}D), floor(({high}) / {size}D))) AS {name}")
+        earlier = earlier.selectExpr(
+            "*", f"explode(sequence(floor(({low}) / {size}D), floor(({high}) / {size}D))) AS {name}"
+        )
 
     return (
         _join_in_parts(later.select(*block, "later"), earlier.select(*block, "earlier"), block)
@@ -85,15 +89,27 @@ def _overlapping_pairs(
 
 
 def _join_in_parts(later: DataFrame, earlier: DataFrame, block: list[str]) -> DataFrame:
-    """Join on the block, salting crowded blocks: their output is far larger than their input, which Spark cannot see."""
+    """Join on the block, salting crowded blocks. Spark judges skew by input, and would miss their large output."""
     spark = later.sparkSession
-    crowded = later.groupBy(*block).agg(F.ceil(F.count("*") / PAIR_BLOCK_ROWS.get(spark)).alias("parts")).where("parts > 1")
-    later = lookup(later, crowded, block).selectExpr(*block, "later", "pmod(xxhash64(later), coalesce(parts, 1)) AS part")
-    earlier = lookup(earlier, crowded, block).selectExpr(*block, "earlier", "explode(sequence(0, coalesce(parts, 1) - 1)) AS part")
+    crowded = (
+        later.groupBy(*block)
+        .agg(F.ceil(F.count("*") / PAIR_BLOCK_ROWS.get(spark)).alias("parts"))
+        .where("parts > 1")
+    )
+    later = lookup(later, crowded, block).selectExpr(
+        *block, "later", "pmod(xxhash64(later), coalesce(parts, 1)) AS part"
+    )
+    earlier = lookup(earlier, crowded, block).selectExpr(
+        *block, "earlier", "explode(sequence(0, coalesce(parts, 1) - 1)) AS part"
+    )
     return later.repartition(shuffle_partitions(spark), *block, "part").join(earlier.hint("merge"), [*block, "part"])
 
 
 def _cartesian(lat: str, lon: str) -> list[str]:
     """Kilometres from the Earth's centre along three axes. No axis differs by more than the surface distance."""
     from_axis = f"{EARTH_RADIUS_KM}D * cos(radians({lat}))"
-    return [f"{from_axis} * cos(radians({lon}))", f"{from_axis} * sin(radians({lon}))", f"{EARTH_RADIUS_KM}D * sin(radians({lat}))"]
+    return [
+        f"{from_axis} * cos(radians({lon}))",
+        f"{from_axis} * sin(radians({lon}))",
+        f"{EARTH_RADIUS_KM}D * sin(radians({lat}))",
+    ]

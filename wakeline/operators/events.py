@@ -1,9 +1,12 @@
 """The findings of all five rules as one table of flagged events, from a single walk along the tracks."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.config import DEFAULT_LIMITS, Limits
+from wakeline.functions.geo import knots
 from wakeline.operators import rules
 from wakeline.operators.tracks import Tracks, idle_run, is_gap, is_idle, is_impossible, of_first_ping, port_visit
 from wakeline.operators.weather import with_suspicion
@@ -18,32 +21,40 @@ PING_CONTEXT = ("vessel_type", "near_port", "port_name")
 EVENT_COLUMNS = ("anomaly_type", "mmsi", "ts", "end_ts", "lat", "lon", *PING_CONTEXT, "metric", "suspicion", "context")
 RULE_INPUTS = ("sog", "vessel_name", "vessel_type")
 
-# How a finding of each type reads as an event: its end, its metric, and the reason in words.
-_WORDING = {
-    GOING_DARK: (
-        "next_ts",
-        "elapsed_s",
-        "'Silent for ' || elapsed_s DIV 60 || ' min, heard again ' || floor(km) || ' km away'",
+
+class _Reading(NamedTuple):
+    """SQL for how a rule's finding reads as an event."""
+
+    end_ts: str
+    metric: str
+    context: str
+
+
+_READINGS = {
+    GOING_DARK: _Reading(
+        end_ts="next_ts",
+        metric="elapsed_s",
+        context="'Silent for ' || elapsed_s DIV 60 || ' min, heard again ' || floor(km) || ' km away'",
     ),
-    LOITERING: (
-        "end_ts",
-        "duration_s",
-        "'Still in open water for ' || duration_s DIV 60 || ' min over ' || pings || ' pings'",
+    LOITERING: _Reading(
+        end_ts="end_ts",
+        metric="duration_s",
+        context="'Still in open water for ' || duration_s DIV 60 || ' min over ' || pings || ' pings'",
     ),
-    SPEED: (
-        "next_ts",
-        "implied_kn",
-        "'Moved ' || floor(km) || ' km in ' || elapsed_s || ' s'",
+    SPEED: _Reading(
+        end_ts="next_ts",
+        metric="implied_kn",
+        context="'Moved ' || floor(km) || ' km in ' || elapsed_s || ' s'",
     ),
-    IDENTITY: (
-        "ts",
-        "name_count",
-        "'Broadcast ' || name_count || ' names, first ' || first_name || ', then ' || second_name",
+    IDENTITY: _Reading(
+        end_ts="ts",
+        metric="name_count",
+        context="'Broadcast ' || name_count || ' names, first ' || first_name || ', then ' || second_name",
     ),
-    PORT_APPROACH: (
-        "end_ts",
-        "closest_km",
-        "'Passed ' || floor(1000 * closest_km) || ' m from ' || coalesce(port_name, 'a port') || ' without stopping'",
+    PORT_APPROACH: _Reading(
+        end_ts="end_ts",
+        metric="closest_km",
+        context="'Passed ' || coalesce(port_name, 'a port') || ' at ' || floor(1000 * closest_km) || ' m with no stop'",
     ),
 }
 
@@ -64,16 +75,18 @@ def detect_events(tracks: Tracks, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
         .when(F.col("anomaly_type") == PORT_APPROACH, rules.is_passage(limits))
         .otherwise(True)
     )
-    findings = stage(
+    episodes = (
         _marked_pings(tracks, limits)
-        .groupBy("mmsi", "anomaly_type", "episode_no", "vessel_name", "near_port", "port_name")
+        .groupBy("mmsi", "rule_no", "episode_no", "vessel_name", "near_port", "port_name")
         .agg(
             *rules.run_measures(),
             *rules.visit_measures(limits),
-            *of_first_ping("vessel_type", "next_ts", "elapsed_s", "km", "implied_kn"),
+            *of_first_ping("vessel_type"),
+            *(F.max(name).alias(name) for name in ("next_ts", "elapsed_s", "km")),
         )
-        .where(is_finding)
+        .withColumn("anomaly_type", F.get(F.lit(list(ANOMALY_TYPES)), "rule_no"))
     )
+    findings = stage(episodes.where(is_finding)).withColumn("implied_kn", knots("km", "elapsed_s"))
     conflicts = rules.identity_inconsistency(findings.where(F.col("anomaly_type") == IDENTITY), PING_CONTEXT)
     identity_events = stage(_as_events(conflicts.withColumn("anomaly_type", F.lit(IDENTITY)), IDENTITY))
     return _as_events(findings, GOING_DARK, LOITERING, SPEED, PORT_APPROACH).union(identity_events)
@@ -123,18 +136,22 @@ def _marked_pings(tracks: Tracks, limits: Limits) -> DataFrame:
         PORT_APPROACH: F.expr("if(near_port, visit_no, NULL)"),
     }
     return (
-        steps.select("*", F.posexplode(F.array(*marks.values())).alias("rule_no", "episode_no"))
+        steps.select("*", F.posexplode(F.array(*map(marks.get, ANOMALY_TYPES))).alias("rule_no", "episode_no"))
         .where("episode_no IS NOT NULL")
-        .withColumns({"anomaly_type": F.get(F.lit(list(marks)), "rule_no"), "next_ts": F.col("end_ts")})
-        .withColumn("vessel_name", F.when(F.col("anomaly_type") == IDENTITY, F.col("vessel_name")))
+        .withColumnRenamed("end_ts", "next_ts")
+        .withColumn("vessel_name", F.expr(f"if(rule_no = {ANOMALY_TYPES.index(IDENTITY)}, vessel_name, NULL)"))
     )
 
 
 def _as_events(findings: DataFrame, *anomaly_types: str) -> DataFrame:
-    end_ts, metric, context = (
-        "CASE anomaly_type " + " ".join(f"WHEN '{name}' THEN {sql}" for name, sql in zip(anomaly_types, choices)) + " END"
-        for choices in zip(*(_WORDING[name] for name in anomaly_types))
-    )
+    def by_type(field: str) -> str:
+        cases = (f"WHEN '{name}' THEN {getattr(_READINGS[name], field)}" for name in anomaly_types)
+        return f"CASE anomaly_type {' '.join(cases)} END"
+
     return findings.where(F.col("anomaly_type").isin(*anomaly_types)).selectExpr(
-        *EVENT_KEY, *PING_CONTEXT, f"{end_ts} AS end_ts", f"double({metric}) AS metric", f"{context} AS context"
+        *EVENT_KEY,
+        *PING_CONTEXT,
+        f"{by_type('end_ts')} AS end_ts",
+        f"double({by_type('metric')}) AS metric",
+        f"{by_type('context')} AS context",
     )

@@ -18,6 +18,7 @@ from wakeline.sources.scratch import stage
 
 WAYPOINT_S = 1800
 
+# Passages are learned between wide and between narrow places, for 2, 4, 8 and 16 hours.
 _PLACE_DEG = (1 / 8, 1 / 32)
 _PASSAGE_FRAMES = (4, 8, 16, 32)
 _QUARTERS = (1, 2, 3)
@@ -66,13 +67,15 @@ def _usual_passages(tracks: Tracks, wanted: DataFrame, limits: Limits) -> DataFr
     """
     frames = playback_frames(tracks, WAYPOINT_S, limits).withColumn("frame_no", period_no("frame_ts", WAYPOINT_S))
     in_time = Window.partitionBy("mmsi").orderBy("frame_no")
-    distances = sorted({length * quarter // 4 for length in _PASSAGE_FRAMES for quarter in (*_QUARTERS, 4)})
-    ahead = frames.withColumns({f"ahead_{n}": F.lead(F.struct("frame_no", "lat", "lon"), n).over(in_time) for n in distances})
-    by_length = ", ".join(
-        ", ".join((str(length), *(f"ahead_{length * quarter // 4}" for quarter in (*_QUARTERS, 4)))) for length in _PASSAGE_FRAMES
-    )
+
+    def lasting(length: int) -> Column:
+        quarters = (F.lead("frame", length * n // 4).over(in_time).alias(f"at_{n}") for n in (*_QUARTERS, 4))
+        return F.struct(F.lit(length).alias("frames"), *quarters)
+
     passages = (
-        ahead.selectExpr("*", f"stack({len(_PASSAGE_FRAMES)}, {by_length}) AS (frames, at_1, at_2, at_3, at_4)")
+        frames.withColumn("frame", F.struct("frame_no", "lat", "lon"))
+        .withColumn("ahead", F.array(*map(lasting, _PASSAGE_FRAMES)))
+        .select("*", F.inline("ahead"))
         .where("at_4.frame_no = frame_no + frames")
         .selectExpr("*", "at_4.lat AS end_lat", "at_4.lon AS end_lon")
         .select("*", _each_passage())
@@ -119,8 +122,11 @@ def _own_bend(axis: str, change: Column, limits: Limits) -> Column:
     """What the vessel's velocity at each end adds to the straight line; its effect fades with time from that end."""
 
     def from_end(prefix: str, away: str) -> Column:
-        heading = f"cos(radians({prefix}cog))" if axis == "lat" else f"sin(radians({prefix}cog)) / greatest(cos(radians(lat)), 0.01D)"
-        velocity = F.expr(f"if({prefix}sog <= {limits.still_kn}D, 0, {prefix}sog * {heading}) * {_DEGREES_PER_KNOT_SECOND}D")
+        course = f"radians({prefix}cog)"
+        heading = f"cos({course})" if axis == "lat" else f"sin({course}) / greatest(cos(radians(lat)), 0.01D)"
+        velocity = F.expr(
+            f"if({prefix}sog <= {limits.still_kn}D, 0, {prefix}sog * {heading}) * {_DEGREES_PER_KNOT_SECOND}D"
+        )
         seconds = F.expr(f"-{_COURSE_MEMORY_S} * expm1(-{away} * elapsed_s / {_COURSE_MEMORY_S}) * pow(1 - {away}, 2)")
         return F.zeroifnull(velocity - change / F.col("elapsed_s")) * seconds
 

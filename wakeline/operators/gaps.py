@@ -24,7 +24,9 @@ def threshold_sweep(segments: DataFrame, thresholds_s: Sequence[int] = CANDIDATE
         .selectExpr("mmsi", "near_port", "elapsed_s", each_threshold)
         .where("elapsed_s > threshold_s")
         .groupBy("threshold_s", "near_port")
-        .agg(F.count("*").alias("gaps"), F.count_distinct("mmsi").alias("vessels"), F.sum("elapsed_s").alias("silent_s"))
+        .agg(
+            F.count("*").alias("gaps"), F.count_distinct("mmsi").alias("vessels"), F.sum("elapsed_s").alias("silent_s")
+        )
     )
     cases = segments.sparkSession.sql("SELECT explode(array(true, false)) AS near_port").selectExpr(each_threshold, "*")
     return cases.join(flagged, cases.columns, "left").fillna(0)
@@ -68,10 +70,14 @@ def receiver_coverage(gaps: DataFrame, pings: DataFrame, area_deg: float = 1.0)
     first_hour, last_hour = period_no("ts", HOUR_S) + 1, period_no("end_ts", HOUR_S) - 1
     each_hour = F.explode_outer(F.when(first_hour <= last_hour, F.sequence(first_hour, last_hour)))
     hours = gaps.withColumns(area).select("mmsi", "ts", "end_ts", *area, each_hour.alias("hour_no"))
-    counted = lookup(hours, heard, [*area, "hour_no"]).groupBy("mmsi", "ts", "end_ts").agg(
-        F.count("hour_no").alias("hours_inside"),
-        F.count("vessels").alias("hours_heard"),
-        F.expr("coalesce(max(vessels), 0) AS peak_vessels"),
+    counted = (
+        lookup(hours, heard, [*area, "hour_no"])
+        .groupBy("mmsi", "ts", "end_ts")
+        .agg(
+            F.count("hour_no").alias("hours_inside"),
+            F.count("vessels").alias("hours_heard"),
+            F.expr("coalesce(max(vessels), 0) AS peak_vessels"),
+        )
     )
     coverage = "CASE hours_heard WHEN 0 THEN 'none' WHEN hours_inside THEN 'full' ELSE 'partial' END AS coverage"
     return counted.selectExpr("*", coverage)

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from wakeline.operators.joins import lookup
 from wakeline.sources.scratch import stage
 
+_HOPS_PER_PASS = 3
+
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Add `component`, the lowest node that each `node` is connected to by `links` (`node`, `neighbour`).
@@ -27,7 +29,9 @@ def chain_heads(links: DataFrame) -> DataFrame:
     while True:
         further = heads.selectExpr("node AS head", "head AS further")
         for _ in range(2):
-            heads = heads.join(further, "head", "left").selectExpr("node", "coalesce(further, head) AS head", "further IS NOT NULL AS moved")
+            heads = heads.join(further, "head", "left").selectExpr(
+                "node", "coalesce(further, head) AS head", "further IS NOT NULL AS moved"
+            )
         heads = stage(heads)
         if heads.where("moved").isEmpty():
             return heads.drop("moved")
@@ -36,15 +40,24 @@ def chain_heads(links: DataFrame) -> DataFrame:
 def nearest_sources(sources: DataFrame, links: DataFrame) -> DataFrame:
     """For each node within reach of a source `node`: the fewest `hops`, and the lowest `source` at that distance.
 
-    `links` (`node`, `neighbour`) is followed one way and read once per hop, so it should be a stored table.
+    `links` (`node`, `neighbour`) is followed one way, and should be a stored table.
     """
     reached = stage(sources.selectExpr("node", "0 AS hops", "node AS source"))
+    # Every node also links to itself at no cost, so a hop reads what was reached only once and hops can be chained.
+    nodes = links.selectExpr("neighbour AS node").union(reached.select("node")).distinct()
+    moves = stage(links.selectExpr("node", "neighbour", "1 AS length").union(nodes.selectExpr("node", "node", "0")))
     hops = 0
-    while not (frontier := reached.where(f"hops = {hops}")).isEmpty():
-        hops += 1
-        stepped = links.join(frontier, "node").selectExpr("neighbour AS node", f"{hops} AS hops", "source")
-        best = reached.unionByName(stepped).groupBy("node").agg(F.min(F.struct("hops", "source")).alias("best"))
-        reached = stage(best.select("node", "best.*"))
+    while not reached.where(f"hops = {hops}").isEmpty():
+        for _ in range(_HOPS_PER_PASS):
+            reached = (
+                lookup(moves, reached, ["node"], "inner")
+                .where(f"length = 0 OR hops = {hops}")
+                .groupBy("neighbour")
+                .agg(F.expr("min(struct(hops + length AS hops, source)) AS best"))
+                .selectExpr("neighbour AS node", "best.*")
+            )
+            hops += 1
+        reached = stage(reached)
     return reached
 
 

@@ -75,7 +75,9 @@ def identity_clusters(pings: DataFrame, max_sharing: int = 10) -> DataFrame:
     """
     reported = pings.select("mmsi", "imo", "call_sign").distinct()
     identifiers = stage(
-        reported.withColumns({"imo": F.nullif(normalised("imo"), F.lit(IMO_PLACEHOLDER)), "call_sign": normalised("call_sign")})
+        reported.withColumns(
+            {"imo": F.nullif(normalised("imo"), F.lit(IMO_PLACEHOLDER)), "call_sign": normalised("call_sign")}
+        )
         .unpivot("mmsi", ["imo", "call_sign"], "kind", "value")
         .distinct()
     )

@@ -28,10 +28,11 @@ _POINT_SPACING_KM = 1.5
 class LaneLimits:
     """What makes a lane, and what counts as leaving it."""
 
-    half_width_km: float = 2.0
     min_voyages: int = 3
+    """A lane is learned from no fewer voyages than this."""
+    half_width_km: float = 2.0
     min_support: float = 0.25
-    """A cell is in the lane if this share of the voyages, at least `min_voyages` in all, pass within `half_width_km`."""
+    """A cell is in the lane if this share of the voyages pass within `half_width_km` of it."""
     stray_km: float = 5.0
     stray_share: float = 0.25
     """A voyage strays if it sails `stray_km` outside the lane of the others, and that is this share of its way."""
@@ -54,7 +55,11 @@ class Lanes:
         voyages = stage(port_calls.voyages_of_legs(legs))
         paths = stage(_paths(steps, legs, _on_routes(voyages), rule_limits))
         nearby = F.explode(covering_cells("lat", "lon", limits.half_width_km, _CELL_DEG)).alias("cell")
-        support = paths.select(*ROUTE, *VOYAGE, nearby).groupBy(*ROUTE, "cell").agg(F.count_distinct(*VOYAGE).alias("passing"))
+        support = (
+            paths.select(*ROUTE, *VOYAGE, nearby)
+            .groupBy(*ROUTE, "cell")
+            .agg(F.count_distinct(*VOYAGE).alias("passing"))
+        )
         return cls(voyages, paths, support, limits)
 
     def cells(self) -> DataFrame:
@@ -72,10 +77,17 @@ class Lanes:
         measured = (
             self._with_support(self.paths)
             .groupBy(*VOYAGE)
-            .agg(F.expr("max(route_voyages) - 1 AS lane_voyages"), F.expr("sum(km) AS tracked_km"), F.expr(f"sum(if({off_lane}, km, 0)) AS off_lane_km"))
+            .agg(
+                F.expr("max(route_voyages) - 1 AS lane_voyages"),
+                F.expr("sum(km) AS tracked_km"),
+                F.expr(f"sum(if({off_lane}, km, 0)) AS off_lane_km"),
+            )
             .withColumn("off_lane_km", F.when(F.col("lane_voyages") >= self.limits.min_voyages, F.col("off_lane_km")))
             .selectExpr("*", "try_divide(off_lane_km, tracked_km) AS off_lane_share")
-            .selectExpr("*", f"off_lane_km >= {self.limits.stray_km}D AND off_lane_share >= {self.limits.stray_share}D AS strays")
+            .selectExpr(
+                "*",
+                f"off_lane_km >= {self.limits.stray_km}D AND off_lane_share >= {self.limits.stray_share}D AS strays",
+            )
         )
         described = self.voyages.select(*VOYAGE, "from_port_id", "to_port_id", "depart_ts", "arrive_ts")
         return described.join(measured, VOYAGE, "left").fillna({"lane_voyages": 0, "tracked_km": 0.0})
@@ -86,14 +98,14 @@ class Lanes:
 
 
 def _on_routes(voyages: DataFrame) -> DataFrame:
-    """A return to the same port has no route. Nor has a voyage with jumps, unless they are one bad fix's out and back."""
+    """A return to the same port has no route. Nor has a voyage with more jumps than one bad fix explains."""
     return voyages.where("from_port_id != to_port_id AND impossible_moves IN (0, 2)").selectExpr(
         *VOYAGE, "least(from_port_id, to_port_id) AS port_a", "greatest(from_port_id, to_port_id) AS port_b"
     )
 
 
 def _paths(steps: DataFrame, legs: DataFrame, routed: DataFrame, limits: Limits) -> DataFrame:
-    """Spread each step over evenly spaced points, so that a vessel that reports seldom still leaves an unbroken path."""
+    """Spread each step over evenly spaced points, so that sparse reports still leave an unbroken path."""
     routed_legs = legs.select(*VOYAGE, "visit_no", "arrived").join(routed, VOYAGE)
     sailed = (
         steps.where((F.col("km") > 0) & ~is_gap(limits=limits) & ~is_impossible(limits=limits))
@@ -102,7 +114,9 @@ def _paths(steps: DataFrame, legs: DataFrame, routed: DataFrame, limits: Limits)
         .selectExpr("*", f"ceil(km / {_POINT_SPACING_KM}D) AS points")
         .selectExpr("*", "explode(sequence(1, points)) AS point_no")
     )
-    points = sailed.select(*ROUTE, *VOYAGE, *position_along(F.expr("(point_no - 0.5D) / points")), F.expr("km / points AS km"))
+    points = sailed.select(
+        *ROUTE, *VOYAGE, *position_along(F.expr("(point_no - 0.5D) / points")), F.expr("km / points AS km")
+    )
     return points.groupBy(*ROUTE, *VOYAGE, cell_id("lat", "lon", _CELL_DEG).alias("cell")).agg(
         F.avg("lat").alias("lat"), F.avg("lon").alias("lon"), F.sum("km").alias("km")
     )

@@ -50,20 +50,19 @@ def reported_speed_mismatch(
 
 def vessel_daily_summary(tracks: Tracks, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """One row per vessel and UTC day. A step counts on the day it starts. Needs `sog` and the port context."""
-    return tracks.steps().groupBy("mmsi", utc_date("ts").alias("activity_date")).agg(*daily_measures(limits))
-
-
-def daily_measures(limits: Limits = DEFAULT_LIMITS) -> list[Column]:
-    """The aggregates over `Tracks.steps` that make up a daily summary."""
-    return [
-        F.count("*").alias("pings"),
-        F.avg("sog").alias("mean_sog"),
-        F.max("sog").alias("max_sog"),
-        (F.count_if("near_port") / F.count("*")).alias("port_share"),
-        (F.count_if(is_idle(limits)) / F.count("*")).alias("idle_share"),
-        F.sum(F.when(~is_impossible(limits=limits), F.col("km")).otherwise(0.0)).alias("sailed_km"),
-        F.max("elapsed_s").alias("longest_step_s"),
-    ]
+    return (
+        tracks.steps()
+        .groupBy("mmsi", utc_date("ts").alias("activity_date"))
+        .agg(
+            F.count("*").alias("pings"),
+            F.avg("sog").alias("mean_sog"),
+            F.max("sog").alias("max_sog"),
+            (F.count_if("near_port") / F.count("*")).alias("port_share"),
+            (F.count_if(is_idle(limits)) / F.count("*")).alias("idle_share"),
+            F.sum(F.when(~is_impossible(limits=limits), F.col("km")).otherwise(0.0)).alias("sailed_km"),
+            F.max("elapsed_s").alias("longest_step_s"),
+        )
+    )
 
 
 def playback_frames(tracks: Tracks, frame_s: int = 600, limits: Limits = DEFAULT_LIMITS) -> DataFrame:

@@ -121,7 +121,10 @@ def port_daily_traffic(visits: DataFrame) -> DataFrame:
     return (
         seconds.withColumn("present", F.sum(F.col("came") - F.col("went")).over(through_day) + F.col("went"))
         .groupBy("port_id", "day_no")
-        .agg(*(F.sum(name).alias(name) for name in ("arrivals", "vessels", "stay_s")), F.max("present").alias("peak_vessels"))
+        .agg(
+            *(F.sum(name).alias(name) for name in ("arrivals", "vessels", "stay_s")),
+            F.max("present").alias("peak_vessels"),
+        )
         .selectExpr("port_id", "date_from_unix_date(int(day_no)) AS traffic_date", "* EXCEPT (port_id, day_no)")
     )
 

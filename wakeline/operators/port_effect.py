@@ -9,6 +9,7 @@ from wakeline.config import DEFAULT_LIMITS, Limits
 from wakeline.operators.ports import FLAT_RADIUS_KM, label_port_context
 from wakeline.operators.rules import is_loitering, run_measures
 from wakeline.operators.tracks import Tracks, idle_run, is_idle
+from wakeline.schemas import HARBOR_RADIUS_KM
 
 SETTINGS = ("none", "flat", "tiered")
 
@@ -21,8 +22,8 @@ def port_context_effect(
     Runs are formed anew for each setting, since a port zone can split a run as well as remove it. One walk does all.
     """
     pings = tracks.pings.withColumn("near_none", F.lit(False))
-    for setting, radius_km in (("flat", flat_radius_km), ("tiered", None)):
-        pings = label_port_context(pings, ports, radius_km).selectExpr(*pings.columns, f"near_port AS near_{setting}")
+    for setting, radius in (("flat", flat_radius_km), ("tiered", HARBOR_RADIUS_KM)):
+        pings = label_port_context(pings, ports, radius).selectExpr(*pings.columns, f"near_port AS near_{setting}")
     walked = replace(tracks, pings=pings).walk(**{f"run_{name}": idle_run(limits, f"near_{name}") for name in SETTINGS})
     run_nos = F.array(*(F.when(is_idle(limits, f"near_{name}"), F.col(f"run_{name}")) for name in SETTINGS))
     per_vessel = (

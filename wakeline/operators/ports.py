@@ -15,11 +15,13 @@ from wakeline.operators.joins import broadcast_if_small, lookup
 from wakeline.operators.profiling import out_of_domain_rows
 from wakeline.schemas import HARBOR_RADIUS_KM, HARBOR_SIZES
 
+Radius = float | Mapping[str, float]
+"""How far port zones reach in kilometres: one flat radius, or one per harbor size."""
+
 FLAT_RADIUS_KM = 5.0
 PORT_COLUMNS = ("port_id", "port_name", "port_lat", "port_lon", "harbor_size")
-PORT_CONTEXT = ("near_port", "port_id", "port_name", "port_km")
 
-_ZONE_CELL_DEG = 0.0625
+_ZONE_CELL_DEG = (1 / 16, 1 / 4, 1, 4)
 _USUAL_PORTS_PER_CELL = 3
 _SEARCH_CELL_DEG = (32, 8, 2)
 _NEAREST_COLUMNS = ("_nearest.port_id", "_nearest.port_name", "_nearest.port_km")
@@ -41,41 +43,41 @@ def normalize_harbor_size(ports: DataFrame) -> DataFrame:
     return ports.withColumn("harbor_size", F.when(~is_blank("harbor_size"), F.col("harbor_size")))
 
 
-def zone_radius_km(tiers: Mapping[str, float] = HARBOR_RADIUS_KM) -> Column:
+def zone_radius_km(radius: Radius = HARBOR_RADIUS_KM) -> Column:
     """The radius for a row's `harbor_size`. Unknown sizes get the smallest, so that no port is lost."""
-    by_size = (F.when(F.col("harbor_size") == size, float(km)) for size, km in tiers.items())
-    return F.coalesce(*by_size, F.lit(float(min(tiers.values()))))
+    if not isinstance(radius, Mapping):
+        return F.lit(float(radius))
+    by_size = (F.when(F.col("harbor_size") == size, float(km)) for size, km in radius.items())
+    return F.coalesce(*by_size, F.lit(float(min(radius.values()))))
 
 
-def port_radius(ports: DataFrame, tiers: Mapping[str, float] = HARBOR_RADIUS_KM) -> DataFrame:
+def port_radius(ports: DataFrame, radius: Radius = HARBOR_RADIUS_KM) -> DataFrame:
     """Every port with its zone's `radius_km`, and whether it is `locatable` on the globe."""
     return normalize_harbor_size(project_ports(ports)).withColumns(
-        {"radius_km": zone_radius_km(tiers), "locatable": on_globe("port_lat", "port_lon")}
+        {"radius_km": zone_radius_km(radius), "locatable": on_globe("port_lat", "port_lon")}
     )
 
 
-def port_proximity(positions: DataFrame, ports: DataFrame, radius_km: float | None = None) -> DataFrame:
-    """One row per position and port whose zone holds it. Zones follow harbor size unless `radius_km` is given."""
-    zones = _zone_cells(ports, radius_km)
+def port_proximity(positions: DataFrame, ports: DataFrame, radius: Radius = HARBOR_RADIUS_KM) -> DataFrame:
+    """One row per position and port whose zone holds it."""
+    placed, zones = _on_one_grid(positions, ports, radius)
     return (
-        positions.withColumn("_cell", cell_id("lat", "lon", _ZONE_CELL_DEG))
-        .join(broadcast_if_small(zones, zones.count()), "_cell")
+        lookup(placed, broadcast_if_small(zones, zones.count()), ["_cell"], "inner")
         .withColumn("port_km", distance_km("lat", "lon", "port_lat", "port_lon"))
         .where("port_km <= radius_km")
         .select(*positions.columns, "port_id", "port_name", "radius_km", "port_km")
     )
 
 
-def label_port_context(positions: DataFrame, ports: DataFrame, radius_km: float | None = None) -> DataFrame:
-    """Add `PORT_CONTEXT` to every row: the nearest port whose zone holds it, the lowest id on a tie.
+def label_port_context(positions: DataFrame, ports: DataFrame, radius: Radius = HARBOR_RADIUS_KM) -> DataFrame:
+    """Add `near_port` to every row, and the id, name and distance of the nearest port whose zone holds it.
 
-    The ports of a cell travel as one array, so rows are neither multiplied nor shuffled.
+    The lowest id wins a tie. The ports of a cell travel as one array, so rows are neither multiplied nor regrouped.
     """
-    zones = _zone_cells(ports, radius_km)
+    placed, zones = _on_one_grid(positions, ports, radius)
     per_cell = zones.groupBy("_cell").agg(
         F.expr("collect_list(struct(port_id, port_name, port_lat, port_lon, radius_km)) AS _ports")
     )
-    placed = positions.withColumn("_cell", cell_id("lat", "lon", _ZONE_CELL_DEG))
     nearby = lookup(placed, broadcast_if_small(per_cell, zones.count()), ["_cell"])
     return _with_nearest(nearby).selectExpr(*positions.columns, "_nearest IS NOT NULL AS near_port", *_NEAREST_COLUMNS)
 
@@ -131,10 +133,17 @@ def harbor_size_check(editions: DataFrame) -> DataFrame:
     return counts.selectExpr("*", "null_sizes + blank_sizes + other_sizes = 0 AS all_recognised")
 
 
-def _zone_cells(ports: DataFrame, radius_km: float | None) -> DataFrame:
-    zones = project_ports(ports).where(on_globe("port_lat", "port_lon"))
-    zones = zones.withColumn("radius_km", zone_radius_km() if radius_km is None else F.lit(float(radius_km)))
-    return zones.withColumn("_cell", F.explode(covering_cells("port_lat", "port_lon", "radius_km", _ZONE_CELL_DEG)))
+def _on_one_grid(positions: DataFrame, ports: DataFrame, radius: Radius) -> tuple[DataFrame, DataFrame]:
+    """The positions with their `_cell`, and the ports once per `_cell` of their zone. Cells grow with the zones."""
+    widest_km = max(radius.values()) if isinstance(radius, Mapping) else radius
+    cell_deg = max(size for size in _ZONE_CELL_DEG if size * KM_PER_DEGREE <= widest_km or size == _ZONE_CELL_DEG[0])
+    zones = (
+        project_ports(ports)
+        .where(on_globe("port_lat", "port_lon"))
+        .withColumn("radius_km", zone_radius_km(radius))
+        .withColumn("_cell", F.explode(covering_cells("port_lat", "port_lon", "radius_km", cell_deg)))
+    )
+    return positions.withColumn("_cell", cell_id("lat", "lon", cell_deg)), zones
 
 
 def _with_nearest(rows: DataFrame, within_zone: bool = True) -> DataFrame:
@@ -147,11 +156,14 @@ def _with_nearest(rows: DataFrame, within_zone: bool = True) -> DataFrame:
     def measured(port: str) -> str:
         km = distance_sql("lat", "lon", f"{port}.port_lat", f"{port}.port_lon")
         qualifies = f"{km} <= {port}.radius_km" if within_zone else f"{port} IS NOT NULL"
-        return f"if({qualifies}, struct({km} AS port_km, {port}.port_id AS port_id, {port}.port_name AS port_name), NULL)"
+        found = f"struct({km} AS port_km, {port}.port_id AS port_id, {port}.port_name AS port_name)"
+        return f"if({qualifies}, {found}, NULL)"
 
     first_few = ", ".join(measured(f"get(_ports, {place})") for place in range(_USUAL_PORTS_PER_CELL))
     of_all = f"array_min(transform(_ports, port -> {measured('port')}))"
-    return rows.selectExpr("*", f"least({first_few}, if(size(_ports) > {_USUAL_PORTS_PER_CELL}, {of_all}, NULL)) AS _nearest")
+    return rows.selectExpr(
+        "*", f"least({first_few}, if(size(_ports) > {_USUAL_PORTS_PER_CELL}, {of_all}, NULL)) AS _nearest"
+    )
 
 
 def _possibly_nearest(cells: DataFrame, cell_deg: int) -> DataFrame:

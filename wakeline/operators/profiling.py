@@ -46,7 +46,11 @@ def inferred_types(text: DataFrame, per: Sequence[str] = ()) -> DataFrame:
         "number_count - integer_count AS decimal_count",
         "row_count - missing_count - number_count AS text_count",
     )
-    inferred = "CASE WHEN text_count > 0 THEN 'string' WHEN missing_count + decimal_count = 0 THEN 'bigint' ELSE 'double' END"
+    inferred = """CASE
+        WHEN text_count > 0 THEN 'string'
+        WHEN missing_count + decimal_count = 0 THEN 'bigint'
+        ELSE 'double'
+    END"""
     return counts.selectExpr("*", f"{inferred} AS inferred_type")
 
 
@@ -82,16 +86,19 @@ def table_profile(table: DataFrame, sentinels: Mapping[str, float | str] | None
     """Shape, nulls, sentinels and duplicates as rows of `measure`, `column_name`, `n` and, for nulls, `pct`."""
     sentinels = sentinels or {}
     counters = {
-        name: {"nulls": "count_if({} IS NULL)", "sentinel": equals_counter(sentinels[name]) if name in sentinels else "bigint(NULL)"}
+        name: {
+            "nulls": "count_if({} IS NULL)",
+            "sentinel": equals_counter(sentinels[name]) if name in sentinels else "bigint(NULL)",
+        }
         for name in table.columns
     }
     measures = column_counters(table, counters).selectExpr(
-        """stack(4,
+        f"""stack(4,
             'rows', '*', if(column_no = 1, row_count, NULL), double(NULL),
-            'columns', '*', if(column_no = 1, {columns}L, NULL), double(NULL),
+            'columns', '*', if(column_no = 1, {len(table.columns)}L, NULL), double(NULL),
             'sentinel', column_name, sentinel, double(NULL),
             'nulls', column_name, nullif(nulls, 0), try_divide(100 * nulls, row_count)
-        ) AS (measure, column_name, n, pct)""".format(columns=len(table.columns))
+        ) AS (measure, column_name, n, pct)"""
     )
     duplicates = duplicate_count(table).selectExpr("'duplicates'", "'*'", "duplicates", "double(NULL)")
     return measures.where("n IS NOT NULL").union(duplicates)
@@ -104,7 +111,11 @@ def value_counts(table: DataFrame, column: str) -> DataFrame:
 
 def ranked_value_counts(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The values of several columns as text, with their type and count, ranked from the commonest."""
-    counts = as_column_values(table, columns).groupBy("column_name", "column_type", "value_text").agg(F.count("*").alias("n"))
+    counts = (
+        as_column_values(table, columns)
+        .groupBy("column_name", "column_type", "value_text")
+        .agg(F.count("*").alias("n"))
+    )
     order = [-F.col("n"), F.col("value_text").isNull(), F.col("value_text")]
     return with_rank(counts, "value_rank", order, within="column_name").selectExpr(
         "column_name", "value_rank", "value_text", "if(value_text IS NULL, 'null', column_type) AS value_type", "n"
@@ -155,7 +166,9 @@ def column_counters(table: DataFrame, counters: Mapping[str, Mapping[str, str]],
     for number, (name, aggregates) in enumerate(counters.items(), start=1):
         values = ", ".join(f"{sql.replace('{}', _identifier(name), 1)} AS {alias}" for alias, sql in aggregates.items())
         entries.append(f"struct({number} AS column_no, {_literal(name)} AS column_name, {values})")
-    totals = table.groupBy(*per).agg(F.expr("count(*) AS row_count"), F.expr(f"array({', '.join(entries)}) AS _columns"))
+    totals = table.groupBy(*per).agg(
+        F.expr("count(*) AS row_count"), F.expr(f"array({', '.join(entries)}) AS _columns")
+    )
     return totals.selectExpr(*per, "row_count", "inline(_columns)")
 
 

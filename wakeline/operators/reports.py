@@ -72,13 +72,21 @@ def flags_by_day(events: DataFrame, pings: DataFrame) -> DataFrame:
     """Flags by type for every day from the first clean ping to the last, set against traffic and the daily mean."""
     traffic = stage(with_flag_date(pings).groupBy("flag_date").agg(F.count("*").alias("pings")))
     calendar = traffic.selectExpr("explode(sequence(min(flag_date), max(flag_date))) AS flag_date")
-    flags = with_flag_date(events).groupBy("flag_date").agg(
-        F.count("*").alias("flags"), *(F.expr(f"count_if(anomaly_type = '{name}') AS {name}") for name in ANOMALY_TYPES)
+    flags = (
+        with_flag_date(events)
+        .groupBy("flag_date")
+        .agg(
+            F.count("*").alias("flags"),
+            *(F.expr(f"count_if(anomaly_type = '{name}') AS {name}") for name in ANOMALY_TYPES),
+        )
     )
     days = calendar.join(flags, "flag_date", "left").join(traffic, "flag_date", "left").fillna(0)
     daily_mean = F.try_divide(_row_count(events), _row_count(calendar))
     return days.withColumns(
-        {"flags_per_1000_pings": F.expr("try_divide(1000 * flags, pings)"), "vs_mean": F.try_divide("flags", daily_mean)}
+        {
+            "flags_per_1000_pings": F.expr("try_divide(1000 * flags, pings)"),
+            "vs_mean": F.try_divide("flags", daily_mean),
+        }
     )
 
 
@@ -111,7 +119,9 @@ def hypothesis_report(events: DataFrame, pings: DataFrame) -> DataFrame:
         F.max("flags").alias("top_mmsi_flags"),
     )
     types = events.sparkSession.range(1).select(F.explode(F.lit(list(ANOMALY_TYPES))).alias("anomaly_type"))
-    report = types.join(per_type, "anomaly_type", "left").fillna(0, ["flags", "vessels", "near_port_flags", "top_mmsi_flags"])
+    report = types.join(per_type, "anomaly_type", "left").fillna(
+        0, ["flags", "vessels", "near_port_flags", "top_mmsi_flags"]
+    )
     return report.select(
         "anomaly_type",
         "flags",
@@ -190,8 +200,10 @@ def incidents(events: DataFrame, max_pause_s: int = HOUR_S) -> DataFrame:
 
 def repeat_offenders(events: DataFrame, min_days: int = 2) -> DataFrame:
     """A ranked watch list of the vessels flagged on several days; those that break more rules come first."""
-    days = with_flag_date(events).groupBy("mmsi", "flag_date").agg(
-        F.count("*").alias("flags"), F.collect_set("anomaly_type").alias("types")
+    days = (
+        with_flag_date(events)
+        .groupBy("mmsi", "flag_date")
+        .agg(F.count("*").alias("flags"), F.collect_set("anomaly_type").alias("types"))
     )
     # Along consecutive days, the date less its rank stays the same.
     streak = F.date_sub("flag_date", F.row_number().over(Window.partitionBy("mmsi").orderBy("flag_date")))

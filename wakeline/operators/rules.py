@@ -53,8 +53,13 @@ def loitering(tracks: Tracks, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
 
 def run_measures() -> list[Column]:
     """Aggregates over a run: the time and position of its first ping, `end_ts`, `duration_s` and `pings`."""
-    duration = seconds_between("min(ts)", "max(ts)").alias("duration_s")
-    return [*of_first_ping(*TRACK_ORDER), F.expr("max(ts) AS end_ts"), duration, F.expr("count(*) AS pings")]
+    return [
+        F.expr("min(ts) AS ts"),
+        *of_first_ping("lat", "lon"),
+        F.expr("max(ts) AS end_ts"),
+        seconds_between("min(ts)", "max(ts)").alias("duration_s"),
+        F.expr("count(*) AS pings"),
+    ]
 
 
 def is_loitering(limits: Limits = DEFAULT_LIMITS) -> Column:
@@ -83,8 +88,12 @@ def identity_inconsistency(pings: DataFrame, carried: Sequence[str] = ()) -> Dat
         F.expr("count(*) AS name_count"),
         F.expr("array_join(sort_array(collect_list(name)), '|') AS all_names"),
     )
-    second = names.withColumn("name_no", F.row_number().over(Window.partitionBy("mmsi").orderBy("first"))).where("name_no = 2")
-    return second.join(summary, "mmsi").selectExpr("mmsi", "first.*", "first_name", "name AS second_name", "name_count", "all_names")
+    second = names.withColumn(
+        "name_no", F.row_number().over(Window.partitionBy("mmsi").orderBy("first"))
+    ).where("name_no = 2")
+    return second.join(summary, "mmsi").selectExpr(
+        "mmsi", "first.*", "first_name", "name AS second_name", "name_count", "all_names"
+    )
 
 
 def port_approach_no_arrival(tracks: Tracks, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
@@ -100,7 +109,7 @@ def port_approach_no_arrival(tracks: Tracks, limits: Limits = DEFAULT_LIMITS) ->
 
 
 def visit_measures(limits: Limits = DEFAULT_LIMITS) -> list[Column]:
-    """Aggregates over a visit's steps: `closest_km`, `min_sog`, and whether it was `heard` from before it to after it."""
+    """Aggregates over a visit's steps: `closest_km`, `min_sog`, and whether the vessel was `heard` in and out."""
     unbroken = (seconds_between("prev_ts", "ts") <= limits.gap_s) & ~is_gap(limits=limits)
     heard = F.bool_and(unbroken.eqNullSafe(True)).alias("heard")
     return [F.expr("min(port_km) AS closest_km"), F.expr("min(sog) AS min_sog"), heard]

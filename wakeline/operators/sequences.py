@@ -1,8 +1,8 @@
-"""Ordered work per key (neighbours, running totals) that never puts a very large key in one task.
+"""Ordered work per key (neighbours, runs, running totals) that never puts a very large key in one task.
 
 A window partitioned by vessel sorts each vessel in a single task, and a default MMSI can hold a third of a feed.
 `Sequences` cuts such keys into slices at positions taken from a small probe of the rows, runs the windows per slice,
-and hands each slice the one value it needs from the others. The cuts affect only the spread of work, never a result.
+and hands each slice the few values it needs from the others. The cuts affect only the spread of work, never a result.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -19,7 +19,7 @@ from wakeline.sources.scratch import stage
 SLICE = "_slice"
 
 _SLICES_PER_PARTITION = 4
-_MAX_SLICES = 20_000
+_MAX_PARTITIONS = 5_000
 _PROBES_PER_SLICE = 32
 _SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -29,8 +29,8 @@ class Run(NamedTuple):
     """A way of dividing a key's rows into runs.
 
     `state` is SQL for what a row tells the next one; rows where it is null are passed over. `starts` takes SQL for
-    the state before and a row's own, and returns SQL for whether a run starts at that row. Before a key's first state
-    comes null, which must start a run wherever any other state would.
+    the state before and for a row's own, and returns SQL for whether a run starts at that row. Before a key's first
+    state comes null, which must start a run wherever any other state would.
     """
 
     state: str
@@ -55,18 +55,19 @@ class Sequences:
 
     @classmethod
     def plan(cls, rows: DataFrame, key: str, order: Sequence[str]) -> "Sequences":
-        """Find the keys that need cutting. This reads the key and order columns, so `rows` should be a plain scan.
+        """Cut the keys that alone would fill a shuffle partition. This reads `rows`, which should be a plain scan.
 
-        There are at most `_MAX_SLICES` slices, which bounds the probe, the cuts and what is broadcast later.
+        The number of slices is capped, which bounds the probe, the cuts and what is broadcast later.
         """
         spark = rows.sparkSession
         order = tuple(order)
         row_count = rows.count()
-        slices = min(_MAX_SLICES, _SLICES_PER_PARTITION * shuffle_partitions(spark))
-        slice_rows = max(MIN_SLICE_ROWS.get(spark), row_count // slices)
-        if row_count < 3 * slice_rows:
+        min_rows = MIN_SLICE_ROWS.get(spark)
+        if row_count < 3 * min_rows:
             return cls(key, order)
 
+        partition_rows = max(min_rows, row_count // min(shuffle_partitions(spark), _MAX_PARTITIONS))
+        slice_rows = max(min_rows, partition_rows // _SLICES_PER_PARTITION)
         stride = min(_PROBES_PER_SLICE, slice_rows)
         positions = rows.select(key, *order)
         cuts_by_key = dict(
@@ -74,7 +75,7 @@ class Sequences:
             .sample(stride / slice_rows, seed=0)
             .groupBy(key)
             .agg(F.sort_array(F.collect_list(F.struct(key, *order))).alias("probes"))
-            .where(f"size(probes) > {stride}")
+            .where(f"size(probes) > {partition_rows * stride // slice_rows}")
             .selectExpr(key, f"transform(sequence({stride}, size(probes) - 1, {stride}), i -> to_json(probes[i]))")
             .collect()
         )
@@ -83,11 +84,11 @@ class Sequences:
         tree = tuple(F.from_json(F.lit(f"[{','.join(level)}]"), ArrayType(positions.schema)) for level in levels)
         return cls(key, order, tuple(cuts_by_key), tree, has_large_tie=len(set(cuts)) < len(cuts))
 
-    def first_of_ties(self, rows: DataFrame, preference: Sequence[Column]) -> DataFrame:
-        """Of the rows at one position of a key, keep the first by `preference`."""
-        position = self._position()
-        repeated = F.lag(position).over(self._within_slice(*preference)).eqNullSafe(position)
-        return self._sliced(rows).withColumn("_repeated", repeated).where("NOT _repeated").drop("_repeated")
+    def first_of_ties(self, rows: DataFrame, preference: Sequence[str]) -> DataFrame:
+        """Of the rows at one non-null position of a key, keep the first by the SQL sort orders in `preference`."""
+        window = self._window_sql(*preference)
+        repeated = " AND ".join(f"{name} <=> lag({name}) OVER ({window})" for name in self.order)
+        return self._sliced(rows).selectExpr("*", f"{repeated} AS _repeated").where("NOT _repeated").drop("_repeated")
 
     def walk(
         self, rows: DataFrame, previous: Sequence[str] = (), following: Sequence[str] = (), **runs: Run
@@ -97,62 +98,68 @@ class Sequences:
         Each keyword adds a column that counts the key's runs of that kind up to the row.
         """
         rows = self._sliced(rows)
-        within = f"PARTITION BY {', '.join(self._group())} ORDER BY {', '.join(self.order)}"
-        for_next, for_previous = (f"struct({', '.join(names or [self.key])})" for names in (previous, following))
+        window = self._window_sql()
+        neighbours = {f"prev_{name}": f"lag({name})" for name in previous}
+        neighbours |= {f"next_{name}": f"lead({name})" for name in following}
         walked = rows.selectExpr(
             "*",
-            f"bigint(row_number() OVER ({within})) AS row_no",
-            f"lag({for_next}) OVER ({within}) AS _prev",
-            f"lead({for_previous}) OVER ({within}) AS _next",
-            *(f"lag({run.state}) IGNORE NULLS OVER ({within}) AS _before_{name}" for name, run in runs.items()),
+            f"bigint(row_number() OVER ({window})) AS row_no",
+            f"lead(false, 1, true) OVER ({window}) AS _is_last",
+            *(f"{sql} OVER ({window}) AS {name}" for name, sql in neighbours.items()),
+            *(f"lag({run.state}) IGNORE NULLS OVER ({window}) AS _before_{name}" for name, run in runs.items()),
         )
         starts = {name: run.starts(f"_before_{name}", run.state) for name, run in runs.items()}
         walked = walked.selectExpr(
-            "*", *(f"count_if({sql}) OVER ({within} {_SO_FAR}) AS {name}" for name, sql in starts.items())
+            "*", *(f"count_if({sql}) OVER ({window} {_SO_FAR}) AS {name}" for name, sql in starts.items())
         )
         if self.cut_keys:
-            walked = self._joined_up(walked, for_next, for_previous, runs)
-        return walked.selectExpr(
-            *rows.columns,
-            "row_no",
-            *(f"_prev.{name} AS prev_{name}" for name in previous),
-            *(f"_next.{name} AS next_{name}" for name in following),
-            *runs,
-        )
+            walked = self._joined_up(walked, previous, following, runs)
+        return walked.selectExpr(*rows.columns, "row_no", *neighbours, *runs)
 
     def with_running_total(self, rows: DataFrame, name: str, amount: Column) -> DataFrame:
         """Add the sum of a non-null amount over the key's rows up to and including this one."""
-        return self._with_running(rows, name, F.sum, amount, Window.currentRow, lambda own, earlier: own + F.zeroifnull(earlier))
+        with_earlier_slices = F.expr(f"{name} + coalesce(_handed, 0)")
+        return self._with_running(rows, name, F.sum, amount, Window.currentRow, with_earlier_slices)
 
     def with_earlier_max(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add the greatest value of the key's rows before this one; null for the first."""
-        return self._with_running(rows, name, F.max, value, -1, F.greatest)
+        return self._with_running(rows, name, F.max, value, -1, F.greatest(name, "_handed"))
 
     def slice_window(self, rows: DataFrame) -> tuple[DataFrame, WindowSpec]:
         """The rows and a window over one slice at a time, for work that may start afresh at a cut."""
-        return self._sliced(rows), self._within_slice()
+        return self._sliced(rows), Window.partitionBy(*self._group()).orderBy(*self.order)
 
     def settle(self, rows: DataFrame) -> DataFrame:
         """Store an intermediate result if keys are cut, since each further step then reads their rows twice."""
         return stage(rows) if self.cut_keys else rows
 
-    def _joined_up(self, walked: DataFrame, for_next: str, for_previous: str, runs: Mapping[str, Run]) -> DataFrame:
+    def _sliced(self, rows: DataFrame) -> DataFrame:
+        """A row's slice is the number of cuts at or before it; each level of the tree gives one bit of that number."""
+        if not self.cut_keys or SLICE in rows.columns:
+            return rows
+        rows = rows.withColumns({"_position": F.when(self._is_cut(), F.struct(self.key, *self.order)), SLICE: F.lit(0)})
+        for level in self.search_tree:
+            past_cut = F.when(F.col("_position") >= F.get(level, SLICE), 1).otherwise(0)
+            rows = rows.withColumn(SLICE, 2 * F.col(SLICE) + past_cut)
+        return rows.drop("_position")
+
+    def _joined_up(
+        self, walked: DataFrame, previous: Sequence[str], following: Sequence[str], runs: Mapping[str, Run]
+    ) -> DataFrame:
         """Correct a walk that started afresh in each slice, from the few rows at the slices' ends.
 
         A slice's first run is `extra` if it only continues the last run of the slices before.
         """
         across = f"PARTITION BY {self.key} ORDER BY {SLICE}"
-        is_end = ["row_no = 1", "_next IS NULL"]
-        per_slice = {
-            "rows": "max(row_no)",
-            "prev": f"lag(max_by({for_next}, row_no)) OVER ({across})",
-            "next": f"lead(min_by({for_previous}, row_no)) OVER ({across})",
-        }
-        corrected = {
-            "row_no": "row_no + coalesce(_handed.earlier_rows, 0)",
-            "_prev": "coalesce(_prev, _handed.prev)",
-            "_next": "coalesce(_next, _handed.next)",
-        }
+        is_end = ["row_no = 1", "_is_last"]
+        per_slice = {"row_no": "max(row_no)"}
+        corrected = {"row_no": "row_no + coalesce(_handed.earlier_row_no, 0)"}
+        for name in previous:
+            per_slice[f"prev_{name}"] = f"lag(max_by({name}, row_no)) OVER ({across})"
+            corrected[f"prev_{name}"] = f"if(row_no = 1, _handed.prev_{name}, prev_{name})"
+        for name in following:
+            per_slice[f"next_{name}"] = f"lead(min_by({name}, row_no)) OVER ({across})"
+            corrected[f"next_{name}"] = f"if(_is_last, _handed.next_{name}, next_{name})"
         for name, run in runs.items():
             is_first = f"_before_{name} IS NULL AND {run.state} IS NOT NULL"
             inherited = f"(lag(max_by(coalesce({run.state}, _before_{name}), row_no)) IGNORE NULLS OVER ({across}))"
@@ -165,20 +172,20 @@ class Sequences:
 
         ends = self._cut_slices(walked.where(" OR ".join(is_end)))
         slices = ends.agg(*(F.expr(f"{sql} AS {name}") for name, sql in per_slice.items()))
-        earlier = (f"sum({name}) OVER ({across} {_BEFORE}) AS earlier_{name}" for name in ("rows", *runs))
+        earlier = (f"sum({name}) OVER ({across} {_BEFORE}) AS earlier_{name}" for name in ("row_no", *runs))
         handed = slices.selectExpr(self.key, SLICE, f"struct({', '.join((*per_slice, *earlier))}) AS _handed")
         return self._receive(walked, handed).withColumns({name: F.expr(sql) for name, sql in corrected.items()})
 
     def _with_running(
-        self, rows: DataFrame, name: str, aggregate: Callable, value: Column, last_row: int, combine: Callable
+        self, rows: DataFrame, name: str, aggregate: Callable, value: Column, last_row: int, corrected: Column
     ) -> DataFrame:
-        rows = self._sliced(rows)
-        result = rows.withColumn(name, aggregate(value).over(self._within_slice().rowsBetween(Window.unboundedPreceding, last_row)))
+        rows, window = self.slice_window(rows)
+        result = rows.withColumn(name, aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, last_row)))
         if not self.cut_keys:
             return result
         earlier_slices = Window.partitionBy(self.key).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
         handed = self._cut_slices(rows).agg(aggregate(aggregate(value)).over(earlier_slices).alias("_handed"))
-        return self._receive(result, handed).withColumn(name, combine(F.col(name), F.col("_handed"))).drop("_handed")
+        return self._receive(result, handed).withColumn(name, corrected).drop("_handed")
 
     def _cut_slices(self, rows: DataFrame) -> GroupedData:
         return rows.where(self._is_cut()).groupBy(self.key, SLICE)
@@ -187,28 +194,15 @@ class Sequences:
         """`handed` has one row per slice of a cut key, so at most twice as many rows as there are cuts."""
         return rows.join(F.broadcast(handed), [self.key, SLICE], "left")
 
-    def _sliced(self, rows: DataFrame) -> DataFrame:
-        """A row's slice is the number of cuts at or before it; each level of the tree gives one bit of that number."""
-        if not self.cut_keys or SLICE in rows.columns:
-            return rows
-        rows = rows.withColumns({"_position": F.when(self._is_cut(), self._position()), SLICE: F.lit(0)})
-        for level in self.search_tree:
-            past_cut = F.when(F.col("_position") >= F.get(level, SLICE), 1).otherwise(0)
-            rows = rows.withColumn(SLICE, 2 * F.col(SLICE) + past_cut)
-        return rows.drop("_position")
-
     def _is_cut(self) -> Column:
         return F.col(self.key).isin(*self.cut_keys)
 
-    def _position(self) -> Column:
-        return F.expr(f"struct({', '.join((self.key, *self.order))})")
-
-    def _within_slice(self, *tie_break: Column) -> WindowSpec:
-        return Window.partitionBy(*self._group()).orderBy(*self.order, *tie_break)
-
     def _group(self) -> tuple[str, ...]:
         return (self.key, SLICE) if self.cut_keys else (self.key,)
 
+    def _window_sql(self, *tie_break: str) -> str:
+        return f"PARTITION BY {', '.join(self._group())} ORDER BY {', '.join((*self.order, *tie_break))}"
+
 
 def with_rank(rows: DataFrame, name: str, order: Sequence[Column], within: str | None = None) -> DataFrame:
     """Number rows from 1 by ascending `order`, per value of `within` or overall, without a single-task sort."""

@@ -30,7 +30,9 @@ def simplify_tracks(tracks: Tracks, tolerance_km: float = 0.2, limits: Limits =
     """
     pings, window = tracks.sequences.slice_window(tracks.pings)
     second = F.unix_seconds("ts")
-    heard_around = (second - F.lag(second).over(window) <= limits.gap_s) & (F.lead(second).over(window) - second <= limits.gap_s)
+    heard_around = (second - F.lag(second).over(window) <= limits.gap_s) & (
+        F.lead(second).over(window) - second <= limits.gap_s
+    )
     ends_stretch = F.pmod(F.row_number().over(window), F.lit(_MAX_STRETCH_PINGS)) == 0
     required = ~heard_around.eqNullSafe(True) | ends_stretch
     marked = pings.select(*PING_KEY, second.alias("second"), required.alias("required")).sortWithinPartitions(*PING_KEY)
@@ -42,7 +44,9 @@ def _thin(batches: Iterator[pa.RecordBatch], tolerance_km: float) -> Iterator[pa
     open_stretch = None
     for batch in batches:
         rows = batch if open_stretch is None else pa.concat_batches([open_stretch, batch])
-        second, lat, lon, required = (rows[name].to_numpy(zero_copy_only=False) for name in ("second", "lat", "lon", "required"))
+        second, lat, lon, required = (
+            rows[name].to_numpy(zero_copy_only=False) for name in ("second", "lat", "lon", "required")
+        )
         last = int(np.flatnonzero(required)[-1])
         keep = _refine(second, lat, lon, required[: last + 1].copy(), tolerance_km)
         yield rows.select(PING_KEY).take(np.flatnonzero(keep[:last]))

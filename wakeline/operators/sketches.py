@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.clock import utc_date
+from wakeline.operators.joins import broadcast_if_small
 from wakeline.operators.profiling import as_column_values
 from wakeline.operators.tracks import Tracks
 from wakeline.operators.traffic import with_cell
@@ -58,18 +59,17 @@ def heavy_values(table: DataFrame, columns: Sequence[str] = IDENTIFIERS, min_sha
     A frequent-items sketch names about 1 / `min_share` candidates per column, among them every such value. A second
     scan counts only those, so the shuffle stays small however many distinct values there are.
     """
-    candidates = table.freqItems(list(columns), min_share * 0.99).first()
-    masked = table.select(
-        *(F.when(_is_among(name, candidates[f"{name}_freqItems"]), F.col(name)).alias(name) for name in columns)
+    support = 0.99 * min_share
+    lists = ", ".join(f"'{name}', CAST({name}_freqItems AS array<string>)" for name in columns)
+    candidates = (
+        table.freqItems(list(columns), support)
+        .selectExpr(f"stack({len(columns)}, {lists}) AS (column_name, candidates)")
+        .selectExpr("column_name", "explode(candidates) AS value_text")
     )
     return (
-        as_column_values(masked, columns)
-        .where("value_text IS NOT NULL")
-        .groupBy("column_name", "value_text")
+        as_column_values(table, columns)
+        .join(broadcast_if_small(candidates, int(len(columns) / support)), candidates.columns, "left_semi")
+        .groupBy(*candidates.columns)
         .agg(F.count("*").alias("estimated_rows"))
-        .where(F.col("estimated_rows") >= table.select(F.count("*") * min_share).scalar())
+        .where(F.col("estimated_rows") / table.select(F.count("*")).scalar() >= min_share)
     )
-
-
-def _is_among(column: str, values: list):
-    return F.col(column).isin([value for value in values if value is not None])

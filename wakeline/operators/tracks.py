@@ -102,7 +102,8 @@ def same_value_run(label: str, max_step_s: int | None = None, ignoring: str = "f
     """
 
     def starts(before: str, own: str) -> str:
-        silence = f"unix_seconds({own}.ts) - unix_seconds({before}.ts) > {max_step_s}" if max_step_s is not None else "false"
+        step_s = f"unix_seconds({own}.ts) - unix_seconds({before}.ts)"
+        silence = "false" if max_step_s is None else f"{step_s} > {max_step_s}"
         return f"{own}.label IS NOT NULL AND (NOT {own}.label <=> {before}.label OR {silence})"
 
     return Run(f"if({ignoring}, NULL, named_struct('ts', ts, 'label', {label}))", starts)

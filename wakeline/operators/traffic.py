@@ -38,7 +38,9 @@ def density_grid(pings: DataFrame, events: DataFrame, zoom_cell_deg: Sequence[fl
         .groupBy("cell_y", "cell_x", "mmsi")
         .agg(*totals)
         .withColumn("cell_deg", F.explode(F.lit([float(size) for size in zoom_cell_deg])))
-        .withColumns({axis: F.expr(f"int(floor({axis} / round(cell_deg / {finest}D)))") for axis in ("cell_y", "cell_x")})
+        .withColumns(
+            {axis: F.expr(f"int(floor({axis} / round(cell_deg / {finest}D)))") for axis in ("cell_y", "cell_x")}
+        )
     )
     return (
         levels.groupBy("cell_deg", "cell_y", "cell_x")
@@ -61,15 +63,19 @@ def anchorages(
 
     idle = with_cell(labelled.where(is_idle(limits)), 1 / cells_per_degree)
     presence = stage(idle.selectExpr(f"struct(cell_y AS y, {wrapped('cell_x')} AS x) AS node", "mmsi").distinct())
-    busy = stage(presence.groupBy("node").agg(F.count("*").alias("cell_vessels")).where(f"cell_vessels >= {min_vessels}"))
+    busy = stage(
+        presence.groupBy("node").agg(F.count("*").alias("cell_vessels")).where(f"cell_vessels >= {min_vessels}")
+    )
     touching = (
         busy.selectExpr("node", "stack(4, 0, 1, 1, -1, 1, 0, 1, 1) AS (north, east)")
         .selectExpr("node", f"struct(node.y + north AS y, {wrapped('node.x + east')} AS x) AS neighbour")
         .join(busy.selectExpr("node AS neighbour"), "neighbour", "left_semi")
     )
     cells = connected_components(busy, touching)
-    areas = lookup(presence, cells, ["node"], "inner").groupBy("component").agg(
-        F.count_distinct("node").alias("area_cells"), F.count_distinct("mmsi").alias("area_vessels")
+    areas = (
+        lookup(presence, cells, ["node"], "inner")
+        .groupBy("component")
+        .agg(F.count_distinct("node").alias("area_cells"), F.count_distinct("mmsi").alias("area_vessels"))
     )
     return lookup(cells, areas, ["component"]).selectExpr(
         "node.y AS cell_y",
@@ -95,13 +101,22 @@ def speed_normalcy(
         {"band": F.expr(band), "activity_date": utc_date("ts")}
     )
     is_later = F.expr(f"ts >= TIMESTAMP '{judge_from} 00:00:00Z'")
-    usual = banded.where(~is_later).groupBy("cell_y", "cell_x").agg(
-        F.count("*").alias("seen"), F.array(*(F.expr(f"count_if(band = {number})") for number in bands)).alias("seen_by_band")
+    usual = (
+        banded.where(~is_later)
+        .groupBy("cell_y", "cell_x")
+        .agg(
+            F.count("*").alias("seen"),
+            F.array(*(F.expr(f"count_if(band = {number})") for number in bands)).alias("seen_by_band"),
+        )
     )
     surprise = F.expr(f"ln((coalesce(seen, 0) + {len(bands)}) / (coalesce(seen_by_band[band], 0) + 1))")
-    return lookup(banded.where(is_later), usual, ["cell_y", "cell_x"]).groupBy("mmsi", "activity_date").agg(
-        F.count("*").alias("pings"),
-        F.count_if(F.col("seen").isNull()).alias("unseen_pings"),
-        F.avg(surprise).alias("mean_surprise"),
-        F.max(surprise).alias("max_surprise"),
+    return (
+        lookup(banded.where(is_later), usual, ["cell_y", "cell_x"])
+        .groupBy("mmsi", "activity_date")
+        .agg(
+            F.count("*").alias("pings"),
+            F.count_if(F.col("seen").isNull()).alias("unseen_pings"),
+            F.avg(surprise).alias("mean_surprise"),
+            F.max(surprise).alias("max_surprise"),
+        )
     )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from wakeline.config import DEFAULT_LIMITS, Limits
 from wakeline.functions.geo import cell_id
 from wakeline.functions.text import normalised
+from wakeline.operators.events import RULE_INPUTS, detect_events
 from wakeline.operators.graphs import chain_heads
 from wakeline.operators.joins import lookup
 from wakeline.operators.sequences import Run, Sequences
@@ -58,24 +59,36 @@ def split_tracks(pings: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame
     `PARTICULARS`, and reads `pings` several times.
     """
     sent = stage(_with_sender(pings, shared_mmsis(Tracks.from_clean(pings), limits)))
-    possible_moves = Run("struct(ts, lat, lon)", lambda before, own: f"coalesce({impossible_between(before + '.', own + '.', limits)}, true)")
-    walked = Sequences.plan(sent, "sender", TRACK_ORDER).walk(sent, fragment_no=possible_moves)
-    members = stage(walked.selectExpr(*PING_KEY, "struct(sender, fragment_no) AS fragment"))
+    members = stage(_with_fragment(sent, limits))
     position = F.struct(*TRACK_ORDER)
     fragments = stage(
-        members.groupBy("mmsi", "fragment").agg(F.min(position).alias("first"), F.max(position).alias("last"), F.count("*").alias("pings"))
+        members.groupBy("mmsi", "fragment").agg(
+            F.min(position).alias("first"), F.max(position).alias("last"), F.count("*").alias("pings")
+        )
     )
-    heads = chain_heads(_links(fragments, limits)).withColumnRenamed("node", "fragment")
-    chained = fragments.join(heads, "fragment", "left").withColumn("head", F.coalesce("head", "fragment"))
-    tracks = stage(chained.groupBy("mmsi", "head").agg(F.min("first").alias("first"), F.sum("pings").alias("track_pings")).select("*", "first.*"))
-    numbered = Sequences.plan(tracks, "mmsi", TRACK_ORDER).walk(tracks).selectExpr("head", "row_no AS track_no", "track_pings")
-    track_of = lookup(chained.select("fragment", "head"), numbered, ["head"])
+    track_of = _tracks_of_fragments(fragments, _links(fragments, limits))
     return lookup(members, track_of, ["fragment"]).select(*PING_KEY, "track_no", "track_pings")
 
 
+def events_by_track(pings: DataFrame, ports: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+    """The events of the five rules when every split track is judged as a vessel of its own, with its `track_no`.
+
+    Under one MMSI, transmitters hide each other's gaps and loitering behind a flood of impossible moves.
+    """
+    split = pings.select(*PING_KEY, *RULE_INPUTS).join(split_tracks(pings, limits), list(PING_KEY))
+    as_vessels = stage(split.selectExpr("mmsi || '/' || track_no AS mmsi", *TRACK_ORDER, *RULE_INPUTS))
+    events = detect_events(Tracks.from_clean(as_vessels).with_ports(ports), limits)
+    parts = (f"bigint(split_part(mmsi, '/', {place})) AS {name}" for place, name in enumerate(("mmsi", "track_no"), 1))
+    return events.selectExpr("anomaly_type", *parts, "* EXCEPT (anomaly_type, mmsi)")
+
+
 def shared_mmsis(tracks: Tracks, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """The MMSIs that jump too often for one transmitter with the odd bad fix, with their number of `jumps`."""
-    counts = tracks.segments().groupBy("mmsi").agg(F.count_if(is_impossible(limits=limits)).alias("jumps"), F.count("*").alias("moves"))
+    counts = (
+        tracks.segments()
+        .groupBy("mmsi")
+        .agg(F.count_if(is_impossible(limits=limits)).alias("jumps"), F.count("*").alias("moves"))
+    )
     return counts.where(f"jumps >= {_MIN_JUMPS} AND jumps >= {_MIN_JUMP_SHARE}D * moves").drop("moves")
 
 
@@ -107,8 +120,28 @@ def _with_sender(pings: DataFrame, shared: DataFrame) -> DataFrame:
     return plain.union(adopted.selectExpr(*PING_KEY, "mmsi || '/' || adopted"))
 
 
+def _with_fragment(sent: DataFrame, limits: Limits) -> DataFrame:
+    """The pings' keys and `fragment`: a run of one sender's pings without an impossible move."""
+
+    def jumps(before: str, own: str) -> str:
+        return f"coalesce({impossible_between(f'{before}.', f'{own}.', limits)}, true)"
+
+    walked = Sequences.plan(sent, "sender", TRACK_ORDER).walk(sent, fragment_no=Run("struct(ts, lat, lon)", jumps))
+    return walked.selectExpr(*PING_KEY, "struct(sender, fragment_no) AS fragment")
+
+
+def _tracks_of_fragments(fragments: DataFrame, links: DataFrame) -> DataFrame:
+    """For each fragment, the `track_no` and `track_pings` of the chain it is in."""
+    heads = chain_heads(links).withColumnRenamed("node", "fragment")
+    chained = fragments.join(heads, "fragment", "left").withColumn("head", F.coalesce("head", "fragment"))
+    chains = chained.groupBy("mmsi", "head").agg(F.min("first").alias("first"), F.sum("pings").alias("track_pings"))
+    tracks = stage(chains.select("*", "first.*"))
+    numbered = Sequences.plan(tracks, "mmsi", TRACK_ORDER).walk(tracks).withColumnRenamed("row_no", "track_no")
+    return lookup(chained.select("fragment", "head"), numbered.select("head", "track_no", "track_pings"), ["head"])
+
+
 def _links(fragments: DataFrame, limits: Limits) -> DataFrame:
-    """Each fragment (`node`) that continues another (`previous`). No start or end is used twice, so links form chains."""
+    """Each fragment (`node`) that continues another (`previous`). No end is used twice, so links form chains."""
     loose = fragments.selectExpr("mmsi", "fragment", "stack(2, false, first, true, last) AS (is_end, at)").selectExpr(
         "mmsi", "fragment", "is_end", "at.*"
     )

@@ -33,7 +33,9 @@ def with_weather_key(positions: DataFrame) -> DataFrame:
 
 def with_response_cell(responses: DataFrame) -> DataFrame:
     """Add the grid cell of the point that an answer is about."""
-    return responses.withColumns({"cell_y": cell_index("latitude", CELL_DEG), "cell_x": cell_index("longitude", CELL_DEG)})
+    return responses.withColumns(
+        {"cell_y": cell_index("latitude", CELL_DEG), "cell_x": cell_index("longitude", CELL_DEG)}
+    )
 
 
 def weather_keys(pings: DataFrame) -> DataFrame:
@@ -99,7 +101,9 @@ def with_summary(answers: DataFrame) -> DataFrame:
 def with_coverage(answers: DataFrame) -> DataFrame:
     """Add `hours_total`, `hours_filled` (not null) and `populated` (at least one is filled)."""
     filled = "size(filter(readings, reading -> NOT is_variant_null(reading))) AS hours_filled"
-    return answers.selectExpr("*", "size(readings) AS hours_total", filled).selectExpr("*", "hours_filled > 0 AS populated")
+    return answers.selectExpr("*", "size(readings) AS hours_total", filled).selectExpr(
+        "*", "hours_filled > 0 AS populated"
+    )
 
 
 def with_date_check(answers: DataFrame) -> DataFrame:
@@ -139,14 +143,21 @@ def verify_sources(responses: DataFrame) -> DataFrame:
     answered = F.col("http_status") == 200
     populated = answered & F.col("populated")
     confirmed = populated & F.col("on_requested_day")
-    return audit_responses(responses).groupBy("endpoint", "variable_name").agg(
-        F.count("*").alias("responses"),
-        F.count_if(answered).alias("answered"),
-        F.count_if(populated).alias("populated"),
-        F.count_if(confirmed).alias("confirmed"),
-        F.count_if(populated & ~confirmed).alias("false_successes"),
-        *(F.sum(F.when(confirmed, F.col(hours)).otherwise(0)).alias(hours) for hours in ("hours_filled", "hours_total")),
-        (F.count_if(confirmed) > 0).alias("viable"),
+    return (
+        audit_responses(responses)
+        .groupBy("endpoint", "variable_name")
+        .agg(
+            F.count("*").alias("responses"),
+            F.count_if(answered).alias("answered"),
+            F.count_if(populated).alias("populated"),
+            F.count_if(confirmed).alias("confirmed"),
+            F.count_if(populated & ~confirmed).alias("false_successes"),
+            *(
+                F.sum(F.when(confirmed, F.col(hours)).otherwise(0)).alias(hours)
+                for hours in ("hours_filled", "hours_total")
+            ),
+            (F.count_if(confirmed) > 0).alias("viable"),
+        )
     )
 
 
@@ -178,6 +189,7 @@ def trusted_readings(responses: DataFrame) -> DataFrame:
 def latest_readings(readings: DataFrame) -> DataFrame:
     """Reduce `trusted_readings` to the latest per cell, hour and variable. Its own output can be fed in again."""
     latest = readings.groupBy(*CELL_HOUR).agg(*(F.max(column).alias(column) for column in WEATHER_COLUMNS))
+    # One condition, since a separate test of the hour would be pushed down and parse every time twice.
     return latest.where(f"if(hour_ts IS NULL, NULL, coalesce({', '.join(WEATHER_COLUMNS)})) IS NOT NULL")
 
 
@@ -204,7 +216,9 @@ def is_bad_weather(limits: Limits = DEFAULT_LIMITS) -> Column:
 def with_suspicion(gaps: DataFrame, weather: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """Grade gaps by the weather at their start. It is a model estimate, so it lowers suspicion but removes no gap."""
     bad = is_bad_weather(limits)
-    return join_weather(gaps, weather).withColumn("suspicion", F.when(bad, "low").when(~bad, "high").otherwise("unknown"))
+    return join_weather(gaps, weather).withColumn(
+        "suspicion", F.when(bad, "low").when(~bad, "high").otherwise("unknown")
+    )
 
 
 def fill_from_earlier_hours(keys: DataFrame, weather: DataFrame, max_age_h: int = 3) -> DataFrame:

@@ -57,8 +57,7 @@ class PingDayStore:
 
 def _with_outcome(contenders: DataFrame) -> DataFrame:
     """A key has its stored row, whose `offered_on` is null, and at most one offer per file."""
-    of_key = Window.partitionBy(*PING_KEY)
-    earlier = of_key.orderBy("offered_on").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*PING_KEY).orderBy("offered_on").rowsBetween(Window.unboundedPreceding, -1)
     outcome = """CASE
         WHEN offered_on IS NULL THEN 'stored'
         WHEN best_before IS NULL THEN 'inserted'
@@ -66,7 +65,7 @@ def _with_outcome(contenders: DataFrame) -> DataFrame:
         ELSE 'unchanged'
     END AS outcome"""
     return (
-        contenders.withColumn("place", F.row_number().over(of_key.orderBy(*cleaning.preference(contenders), "offered_on")))
+        contenders.withColumn("place", cleaning.place_among_rivals(contenders, then_by=["offered_on"]))
         .withColumn("best_before", F.min("place").over(earlier))
         .selectExpr("*", outcome)
     )

@@ -3,7 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.config import DEFAULT_LIMITS, Limits
-from wakeline.operators.events import EVENT_COLUMNS, detect_events, event_changes, gap_events, grade_events, tracks_for_rules
+from wakeline.operators.events import (
+    EVENT_COLUMNS,
+    detect_events,
+    event_changes,
+    gap_events,
+    grade_events,
+    tracks_for_rules,
+)
 from wakeline.operators.reports import with_flag_date
 from wakeline.operators.weather import responses_for, weather_hourly
 from wakeline.sources.days import days_in, on_days

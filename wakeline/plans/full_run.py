@@ -70,7 +70,9 @@ class FullRun:
             fused = self.fused.read()
             weather_columns = (*CELL_HOUR, *WEATHER_COLUMNS)
             events = detect_events(Tracks.from_clean(fused.drop(*weather_columns)), self.limits)
-            self.events.replace(grade_events(events, fused.select(*weather_columns).distinct(), self.limits), built_from)
+            self.events.replace(
+                grade_events(events, fused.select(*weather_columns).distinct(), self.limits), built_from
+            )
         return self.events.read()
 
 

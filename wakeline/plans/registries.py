@@ -35,8 +35,12 @@ class PortRegistry:
 
         edition = f"DATE '{edition_date}'"
         listing = f"struct({', '.join(PORT_COLUMNS[1:])})"
-        as_new = ports.selectExpr(*PORT_COLUMNS, f"{edition} AS first_listed", f"{edition} AS last_listed", "0L AS changes")
-        known = self.table.read_like(as_new).selectExpr("port_id", f"{listing} AS old", "first_listed", "last_listed", "changes")
+        as_new = ports.selectExpr(
+            *PORT_COLUMNS, f"{edition} AS first_listed", f"{edition} AS last_listed", "0L AS changes"
+        )
+        known = self.table.read_like(as_new).selectExpr(
+            "port_id", f"{listing} AS old", "first_listed", "last_listed", "changes"
+        )
         merged = known.join(ports.selectExpr("port_id", f"{listing} AS new"), "port_id", "full")
         current = merged.withColumn("latest", F.coalesce("new", "old")).select("*", "latest.*")
         self.table.replace(

@@ -36,15 +36,20 @@ class WeatherStore:
         with cached(_best_answers(responses)) as best:
             self.answers.at_step(step).append(best.where("answer IS NOT NULL").select("answer.*"))
             updated = requests.join(best, REQUEST_KEY, "left").withColumns(
-                {"attempts": F.expr("attempts + coalesce(answers, 0)"), "response_id": F.coalesce("response_id", "answer.response_id")}
+                {
+                    "attempts": F.expr("attempts + coalesce(answers, 0)"),
+                    "response_id": F.coalesce("response_id", "answer.response_id"),
+                }
             )
-            outcome = "CASE WHEN response_id IS NOT NULL THEN 'ok' WHEN attempts > 0 THEN 'failed' ELSE 'missing' END AS outcome"
+            outcome = "if(response_id IS NOT NULL, 'ok', if(attempts > 0, 'failed', 'missing')) AS outcome"
             return self.requests.replace(updated.selectExpr(*needed.columns, "attempts", outcome, "response_id"))
 
 
 def _best_answers(responses: DataFrame) -> DataFrame:
     """Per request, the number of `answers` and the latest acceptable `answer`."""
-    checked = weather.with_date_check(weather.with_coverage(weather.parse_answers(weather.with_response_cell(responses))))
+    checked = weather.with_date_check(
+        weather.with_coverage(weather.parse_answers(weather.with_response_cell(responses)))
+    )
     recency = F.expr("if(http_status = 200 AND populated AND on_requested_day, struct(fetched_at, response_id), NULL)")
     return checked.groupBy(*REQUEST_KEY).agg(
         F.count("*").alias("answers"), F.max_by(F.struct(*responses.columns), recency).alias("answer")

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.operators import encounters, rules, weather
+from wakeline.operators import encounters, rules, transmitters, weather
 from wakeline.operators.cleaning import clean_columns, valid_pings
 from wakeline.operators.events import EVENT_KEY
 from wakeline.operators.ports import label_port_context
@@ -55,7 +55,9 @@ def flagged_events(spark: SparkSession, data_dir: str, output: str | None = None
 
 def event_sink(spark: SparkSession, data_dir: str, output: str | None = None, file_format: str = "json") -> DataFrame:
     """Store the flagged events in a file format of the consumer's choice, and return them as stored."""
-    events = flag_events(inputs.pings(spark, data_dir), inputs.ports(spark, data_dir), inputs.weather_responses(spark, data_dir))
+    events = flag_events(
+        inputs.pings(spark, data_dir), inputs.ports(spark, data_dir), inputs.weather_responses(spark, data_dir)
+    )
     return EventStore(spark, output or new_folder(spark, "events"), file_format).replace(events)
 
 
@@ -70,6 +72,12 @@ def flagged_events_upsert(
     return store.merge(flag_events(raw, *context)).select(*EVENT_KEY, "change_kind", "end_ts", "metric", "suspicion")
 
 
+def flagged_events_by_track(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events found once the transmitters that share an MMSI have been separated, and bad fixes set apart."""
+    clean = stage(clean_columns(inputs.pings(spark, data_dir), "sog", *transmitters.PARTICULARS))
+    return transmitters.events_by_track(clean, inputs.ports(spark, data_dir))
+
+
 def ship_to_ship(spark: SparkSession, data_dir: str) -> DataFrame:
     """Possible transfers at sea: two vessels loitering at the same spot at the same time."""
     return encounters.ship_to_ship(loitering(spark, data_dir))

@@ -1,2 +1,2 @@
--- uses: ping_cells
-SELECT column_name, count(*) - count(value_text) AS null_count FROM ping_cells GROUP BY ALL
+FROM (SELECT count(*) - count(COLUMNS(* EXCLUDE (file_date))) FROM ais_pings)
+UNPIVOT (null_count FOR column_name IN (COLUMNS(*)))

@@ -1,5 +1,8 @@
--- uses: null_and_sentinel_profile
-SELECT column_name, sum(sentinel_count)::BIGINT AS sentinel_count
-FROM null_and_sentinel_profile
-WHERE column_name IN ('sog', 'cog', 'heading', 'imo')
-GROUP BY ALL
+FROM (
+    SELECT count(*) FILTER (sog = 102.3) AS sog,
+        count(*) FILTER (cog = 360) AS cog,
+        count(*) FILTER (heading = 511) AS heading,
+        count(*) FILTER (imo = 'IMO0000000') AS imo
+    FROM ais_pings
+)
+UNPIVOT (sentinel_count FOR column_name IN (COLUMNS(*)))

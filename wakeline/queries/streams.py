@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.functions.clock import utc_date
+from wakeline.schemas import MOTION_SENTINELS, PING_KEY
 from wakeline.sources import inputs
 from wakeline.sources.scratch import new_folder
 from wakeline.streaming.alerts import GoingDarkAlerts, IdentityAlerts
@@ -14,12 +15,14 @@ from wakeline.streaming.replay import History, replay
 
 def stream_dedup_pings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each report passed on once, without the copies from other receivers and later files."""
-    return replay(DedupPings(spark, new_folder(spark, "dedup")), _pings(spark, data_dir))
+    return replay(
+        DedupPings(spark, new_folder(spark, "dedup")), _pings(spark, data_dir, *MOTION_SENTINELS, "vessel_name")
+    )
 
 
 def stream_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed hour by hour: volume, late reports, bad positions and sentinels."""
-    return replay(FeedQuality(spark, new_folder(spark, "quality")), _pings(spark, data_dir))
+    return replay(FeedQuality(spark, new_folder(spark, "quality")), _pings(spark, data_dir, *MOTION_SENTINELS))
 
 
 def stream_latest_position(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,19 +50,20 @@ def stream_going_dark(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_identity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for every name that an MMSI starts using after its first."""
-    return replay(IdentityAlerts(spark, new_folder(spark, "identity")), _pings(spark, data_dir))
+    return replay(IdentityAlerts(spark, new_folder(spark, "identity")), _pings(spark, data_dir, "vessel_name"))
 
 
 def stream_speed_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append-only alerts for impossible moves among the reports that came on time."""
-    return replay(SpeedAlerts(spark, new_folder(spark, "speed")), _pings(spark, data_dir))
+    return replay(SpeedAlerts(spark, new_folder(spark, "speed")), History(inputs.pings(spark, data_dir)))
 
 
 def stream_loitering(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open-water loitering among the reports that came on time, with runs carried from file to file."""
     job = LoiteringAlerts(spark, new_folder(spark, "loitering"), inputs.ports(spark, data_dir))
-    return replay(job, _pings(spark, data_dir))
+    return replay(job, History(inputs.pings(spark, data_dir)))
 
 
-def _pings(spark: SparkSession, data_dir: str) -> History:
-    return History(inputs.pings(spark, data_dir))
+def _pings(spark: SparkSession, data_dir: str, *columns: str) -> History:
+    """The stored pings with only the columns that a job reads, since a replay copies them."""
+    return History(inputs.pings(spark, data_dir).select(*PING_KEY, "file_date", *columns))

@@ -40,7 +40,7 @@ def track_simplify(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shared_mmsi_track_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every clean ping with the number of its physically possible track, which separates transmitters sharing an MMSI."""
+    """Every clean ping with the number of its physically possible track, to separate the users of a shared MMSI."""
     return transmitters.split_tracks(stage(clean_columns(inputs.pings(spark, data_dir), *transmitters.PARTICULARS)))
 
 

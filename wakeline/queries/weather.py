@@ -21,7 +21,9 @@ def weather_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_fetch(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Gather wind and visibility for every cell and day with traffic, and return the outcome of each request."""
     store = WeatherStore(spark, output or new_folder(spark, "weather"))
-    return store.gather(valid_pings(inputs.pings(spark, data_dir)), recorded_service(inputs.weather_responses(spark, data_dir)))
+    return store.gather(
+        valid_pings(inputs.pings(spark, data_dir)), recorded_service(inputs.weather_responses(spark, data_dir))
+    )
 
 
 def weather_flatten(spark: SparkSession, data_dir: str) -> DataFrame:

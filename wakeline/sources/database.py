@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame
 from wakeline.sources.scratch import stage
 
 
-def insert_new_rows(rows: DataFrame, key: Sequence[str], options: Mapping[str, str], source_format: str = "jdbc") -> None:
+def insert_new_rows(
+    rows: DataFrame, key: Sequence[str], options: Mapping[str, str], source_format: str = "jdbc"
+) -> None:
     """Insert the rows whose key the target lacks, so that running again, also after a stop, adds none twice.
 
     `options` are those of Spark's data source, for JDBC `url`, `dbtable` and credentials. The table is created if

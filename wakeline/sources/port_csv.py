@@ -20,7 +20,9 @@ DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ign
 def read_port_csv(spark: SparkSession, path: str, missing_words: tuple[str, ...] = MISSING_WORDS) -> DataFrame:
     """Every column of the list as text. Empty fields and `missing_words` are null; white space is kept."""
     text = spark.read.csv(path, multiLine=True, enforceSchema=False, **DIALECT)
-    columns = (null_if_missing(f"`{name}`", missing_words).alias(PUBLISHED_NAMES.get(name, name)) for name in text.columns)
+    columns = (
+        null_if_missing(f"`{name}`", missing_words).alias(PUBLISHED_NAMES.get(name, name)) for name in text.columns
+    )
     return text.select(*columns)
 
 

@@ -114,10 +114,20 @@ class Table:
         else:
             self.replace_days(merged, days)
 
-    def unused_folders(self) -> list[str]:
-        """Subfolders left by replaced or unfinished writes, which a retention job may remove while no job runs."""
+    def compact(self, days: Iterable[date] | None = None) -> None:
+        """Rewrite the table, or some days, from many small appends into few files. Call it while no job is writing."""
         commit = self.commit()
-        used = {folder.split("/")[0] for folders in commit.folders.values() for folder in folders} if commit else set()
+        names = set(commit.folders) if days is None else {day.isoformat() for day in days}
+        kept = {name: folders for name, folders in commit.folders.items() if name not in names}
+        scattered = dataclasses.replace(commit, folders={name: commit.folders.get(name, []) for name in names})
+        number = _commit_count(self._log())
+        self._publish(number, dataclasses.replace(commit, folders=kept | self._write_files(self._rows(scattered))))
+
+    def unused_folders(self) -> list[str]:
+        """Subfolders that neither a reader nor a repeat of the last step needs; safe to remove while no job runs."""
+        last = self.commit()
+        needed = filter(None, (last, last and self.at_step(last.step).commit()))
+        used = {folder.split("/")[0] for commit in needed for folders in commit.folders.values() for folder in folders}
         names = Folder(self.spark, self.path).names()
         return [f"{self.path}/{name}" for name in names if name.startswith(_WRITE_COLUMN) and name not in used]
 
@@ -134,8 +144,7 @@ class Table:
         return stored.selectExpr(*(f"`{name}`" for name in schema.names))
 
     def _write(self, rows: DataFrame, replaced: Callable[[str], bool], note: dict | None) -> DataFrame:
-        log = self._log()
-        number = _commit_count(log)
+        number = _commit_count(self._log())
         before = self.commit()
         written = self._write_files(rows)
         folders = {day: kept for day, kept in before.folders.items() if not replaced(day)} if before else {}
@@ -143,9 +152,13 @@ class Table:
             folders[day] = folders.get(day, []) + added
         step = self.step if self.step is not None else before.step + 1 if before else 0
         commit = Commit(step, self.format, rows.schema.toNullable().jsonValue(), folders, note or {})
-        log.publish_text(_commit_name(number), json.dumps(dataclasses.asdict(commit)))
+        self._publish(number, commit)
         return self._rows(dataclasses.replace(commit, folders=written))
 
+    def _publish(self, number: int, commit: Commit) -> None:
+        """The number is taken before the files are written, so this fails if another job has committed meanwhile."""
+        self._log().publish_text(_commit_name(number), json.dumps(dataclasses.asdict(commit)))
+
     def _write_files(self, rows: DataFrame) -> dict[str, list[str]]:
         folder = f"{_WRITE_COLUMN}=w{uuid.uuid4().hex}"
         path = f"{self.path}/{folder}"

@@ -24,7 +24,9 @@ ENDPOINT_URLS = {
 _ASKED = "endpoint string, latitude double, longitude double, request_date date, variable_list string"
 
 
-def live_service(fetch: Fetch = fetch_url, urls: Mapping[str, str] = ENDPOINT_URLS, connections: int = 8) -> WeatherService:
+def live_service(
+    fetch: Fetch = fetch_url, urls: Mapping[str, str] = ENDPOINT_URLS, connections: int = 8
+) -> WeatherService:
     """Ask the services over HTTP from `connections` tasks at once."""
 
     def ask(request) -> tuple:
@@ -40,8 +42,12 @@ def live_service(fetch: Fetch = fetch_url, urls: Mapping[str, str] = ENDPOINT_UR
             yield pd.DataFrame(answers, columns=[*batch.columns, "fetched_at", "http_status", "body"])
 
     def answer(requests: DataFrame) -> DataFrame:
-        asked = requests.selectExpr("endpoint", "latitude", "longitude", "request_date", "variable_name AS variable_list")
-        answers = asked.repartition(connections).mapInPandas(ask_each, f"{_ASKED}, fetched_at timestamp, http_status int, body string")
+        asked = requests.selectExpr(
+            "endpoint", "latitude", "longitude", "request_date", "variable_name AS variable_list"
+        )
+        answers = asked.repartition(connections).mapInPandas(
+            ask_each, f"{_ASKED}, fetched_at timestamp, http_status int, body string"
+        )
         # Stored at once, so that losing an executor later does not repeat the calls.
         return stage(answers.selectExpr(f"xxhash64({', '.join(asked.columns)}, fetched_at) AS response_id", "*"))
 
@@ -52,9 +58,15 @@ def recorded_service(responses: DataFrame) -> WeatherService:
     """Answer from a table of earlier responses, giving every attempt that was recorded for a request."""
 
     def answer(requests: DataFrame) -> DataFrame:
-        offered = with_response_cell(responses).selectExpr("*", "explode(array_distinct(split(variable_list, ','))) AS variable_name")
+        offered = with_response_cell(responses).selectExpr(
+            "*", "explode(array_distinct(split(variable_list, ','))) AS variable_name"
+        )
         key = [*CELL_DAY, "variable_name", "endpoint"]
         asked_for = lookup(offered, requests.select(*key), key, "left_semi")
-        return asked_for.drop(*CELL, "variable_list").withColumnRenamed("variable_name", "variable_list").select(*responses.columns)
+        return (
+            asked_for.drop(*CELL, "variable_list")
+            .withColumnRenamed("variable_name", "variable_list")
+            .select(*responses.columns)
+        )
 
     return answer

@@ -12,7 +12,9 @@ Fetch = Callable[[str], tuple[int | None, bytes | None]]
 _PASSING_STATUSES = (None, 429, 500, 502, 503, 504)
 
 
-def fetch_url(url: str, attempts: int = 3, timeout_s: float = 60, pause_s: float = 2) -> tuple[int | None, bytes | None]:
+def fetch_url(
+    url: str, attempts: int = 3, timeout_s: float = 60, pause_s: float = 2
+) -> tuple[int | None, bytes | None]:
     """Fetch a URL, trying again after failures that may pass. Failure is a result, so one bad URL stops no job."""
     status, body = _fetch_once(url, timeout_s)
     for retry in range(attempts - 1):

@@ -52,14 +52,20 @@ class GoingDarkAlerts(FeedJob):
         table.replace_days(silences.selectExpr("*", f"{state} AS alert_state"), days, {"now_s": now_s})
 
     def result(self) -> DataFrame:
-        return self.spells.read().where("alert_state IS NOT NULL").select("mmsi", "last.*", "end_ts", "gap_s", "alert_state")
+        return (
+            self.spells.read()
+            .where("alert_state IS NOT NULL")
+            .select("mmsi", "last.*", "end_ts", "gap_s", "alert_state")
+        )
 
     def _joined_up(self, pieces: DataFrame) -> DataFrame:
         """Join pieces of a vessel's track that no gap separates. A vessel has at most a few dozen pieces a day."""
         in_order = Window.partitionBy("mmsi").orderBy("first")
         return (
             pieces.withColumn("heard_until", F.max("last.ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
-            .withColumn("spell_no", F.count_if(seconds_between("heard_until", "first.ts") > self.limits.gap_s).over(in_order))
+            .withColumn(
+                "spell_no", F.count_if(seconds_between("heard_until", "first.ts") > self.limits.gap_s).over(in_order)
+            )
             .groupBy("mmsi", "spell_no")
             .agg(F.min("first").alias("first"), F.max("last").alias("last"))
         )

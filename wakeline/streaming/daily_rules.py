@@ -49,7 +49,9 @@ class DailyRule(FeedJob):
         self.set_aside.at_step(step).append(batch.where(~on_time))
         waiting = self.waiting.at_step(step)
         judged_days = [day for day in waiting.days() if day <= judged_through]
-        waiting.replace_days(valid_pings(batch.where(on_time)).select(*PING_KEY, *self.columns, "file_date"), judged_days)
+        waiting.replace_days(
+            valid_pings(batch.where(on_time)).select(*PING_KEY, *self.columns, "file_date"), judged_days
+        )
         self._close(self.waiting.days()[:-1])
 
     def finish(self) -> DataFrame:
@@ -103,7 +105,9 @@ class LoiteringAlerts(DailyRule):
             .groupBy("mmsi", "run_no")
             .agg(*rules.run_measures(), F.expr("any(next_ts IS NULL) AS going"))
         )
-        earlier = unfinished.selectExpr("mmsi", "end_ts AS ts", "lat", "lon", "ts AS began", "pings - 1 AS earlier_pings")
+        earlier = unfinished.selectExpr(
+            "mmsi", "end_ts AS ts", "lat", "lon", "ts AS began", "pings - 1 AS earlier_pings"
+        )
         runs = stage(
             found.join(earlier, list(PING_KEY), "full").selectExpr(
                 "mmsi",

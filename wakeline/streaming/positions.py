@@ -40,7 +40,7 @@ class LatestPosition(FeedJob):
 
 
 class PortTraffic(FeedJob):
-    """Keeps `sliding_port_traffic` up to date. Exact distinct counts cannot be added to, so touched days are recounted."""
+    """Keeps `sliding_port_traffic` up to date. Distinct counts do not add up, so touched days are recounted."""
 
     def __init__(self, spark: SparkSession, folder: str, ports: DataFrame):
         super().__init__(spark, folder)
@@ -79,17 +79,24 @@ class BadWeatherPings(FeedJob):
         self.matches = self._table("matches", "weather_date")
 
     def prepare(self, pings: DataFrame, responses: DataFrame) -> DataFrame:
-        keyed = weather.with_weather_key(valid_pings(pings).select(*PING_KEY))
-        both = keyed.unionByName(weather.trusted_readings(responses), allowMissingColumns=True)
-        return both.withColumn("weather_date", utc_date("hour_ts"))
+        return valid_pings(pings).select(*PING_KEY).unionByName(responses, allowMissingColumns=True)
 
     def process(self, batch: DataFrame, step: int) -> None:
-        with cached(batch.where("weather_date IS NOT NULL")) as arrived:
-            days = days_in(arrived, "weather_date")
-            self.pings.at_step(step).append(arrived.where("mmsi IS NOT NULL").select(*PING_KEY, "weather_date"))
-            self.readings.at_step(step).append(arrived.where("mmsi IS NULL").drop(*PING_KEY))
+        weather_date = utc_date("hour_ts").alias("weather_date")
+        pings = weather.with_weather_key(batch.where("mmsi IS NOT NULL")).select(*PING_KEY, weather_date)
+        readings = weather.latest_readings(weather.trusted_readings(batch.where("mmsi IS NULL")))
+        added = (
+            self.pings.at_step(step)
+            .append(pings)
+            .unionByName(
+                self.readings.at_step(step).append(readings.select("*", weather_date)), allowMissingColumns=True
+            )
+        )
+        days = days_in(added, "weather_date")
         hourly = weather.reading_values(weather.latest_readings(self.readings.read(days)))
-        matches = weather.join_weather(self.pings.read(days), hourly.where(weather.is_bad_weather(self.limits)), "inner")
+        matches = weather.join_weather(
+            self.pings.read(days), hourly.where(weather.is_bad_weather(self.limits)), "inner"
+        )
         self.matches.at_step(step).replace_days(matches.drop(*weather.CELL).distinct(), days)
 
     def result(self) -> DataFrame:

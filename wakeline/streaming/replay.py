@@ -33,7 +33,7 @@ def replay(job: FeedJob, *histories: History, deliveries: int | None = CATCH_UP_
     feeds = []
     for history, source, target in zip(histories, waiting, landing):
         dated = history.rows.withColumn(_ARRIVAL, F.to_date(history.arrival_day))
-        dated.hint("rebalance", _ARRIVAL).write.partitionBy(_ARRIVAL).parquet(source.path)
+        dated.write.partitionBy(_ARRIVAL).parquet(source.path)
         target.create()
         feeds.append(spark.readStream.schema(history.rows.schema).parquet(target.path, recursiveFileLookup=True))
 
