@@ -142,7 +142,7 @@ def test_unusable_downloads_leave_their_volume_pending_until_a_good_one_comes(sp
 
 def test_a_large_archive_is_cut_into_blocks_without_losing_a_line(spark):
     large = downloads(spark, (1, 200, archive(*(csv_line(second, vessel_name="ÅLESUND") for second in range(120_000)))))
-    lines = archives.unpack_lines(large).where("line_text != ''")
+    lines = archives.lines_of(archives.unpack(large)).where("line_text != ''")
     counts = lines.selectExpr("*", "spark_partition_id() AS task").selectExpr(
         "count(DISTINCT line_text)", "count(DISTINCT length(line_text))", "count(DISTINCT task) > 1"
     )

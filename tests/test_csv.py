@@ -62,6 +62,20 @@ def test_values_are_typed_strictly_and_the_row_stays(spark, column, cases):
     ] == list(cases.values())
 
 
+def test_plain_and_quoted_spellings_of_a_line_give_the_same_ping(spark):
+    values = {
+        "vessel_name": [" A ", "#1", "back\\slash\\", "'", "Å\N{NO-BREAK SPACE}\N{LINE SEPARATOR}", "None", "", " "],
+        "sog": ["", "-0.0", "007.50", "0." + "3" * 40, "9" * 99],
+        "cargo": ["", "007", "999999999"],
+        "mmsi": ["", "9" * 18],
+        "ts": ["", "2024-13-01T00:00:00", "20240115", "2024-01-15T00:00"],
+    }
+    lines = [(csv_line(**{name: text}), csv_line(**{name: f'"{text}"'})) for name in values for text in values[name]]
+    plain, quoted = (checked(spark, [PING_HEADER, *spelling]) for spelling in zip(*lines))
+    assert plain.where("odd_fields IS NULL").count() == quoted.where("odd_fields IS NOT NULL").count() == len(lines)
+    assert rows(ping_csv.typed_pings(plain, "line_no")) == rows(ping_csv.typed_pings(quoted, "line_no"))
+
+
 def test_words_for_missing_values_can_be_kept(spark):
     lines = checked(spark, [PING_HEADER, csv_line(vessel_name="NA")])
     assert rows(ping_csv.typed_pings(lines, missing_words=()), "vessel_name") == [("NA",)]

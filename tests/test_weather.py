@@ -100,6 +100,13 @@ def test_holes_are_filled_from_up_to_three_hours_back_across_midnight(spark):
     assert [row[1:] for row in filled] == [(None, None), (7.0, 0), (7.0, 3), (None, None)]
 
 
+def test_a_reading_at_half_past_fills_only_later_hours(spark):
+    hourly = weather.weather_hourly(responses(spark, [response(1, body([f"{DAY}T05:30"], [7.0]))]))
+    keys = weather.with_weather_key(pings(spark, [ping(hour * HOUR) for hour in (5, 6, 8, 9)]))
+    filled = rows(weather.fill_from_earlier_hours(keys, hourly), "hour_ts", "wind_age_h")
+    assert [age for _, age in filled] == [None, 0, 2, None]
+
+
 def test_gathering_again_asks_only_for_what_is_not_ok(spark, tmp_path):
     store = WeatherStore(spark, str(tmp_path))
     reports = pings(spark, [ping(second) for second in range(5)])

@@ -1,12 +1,12 @@
 """Connected components and shortest paths over tables of links. Each pass is stored, which keeps plans short."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.operators.joins import lookup
-from wakeline.sources.scratch import stage
-
-_HOPS_PER_PASS = 3
+from wakeline.operators.joins import broadcast_if_small, lookup
+from wakeline.sources.scratch import new_folder, stage
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -40,25 +40,24 @@ def chain_heads(links: DataFrame) -> DataFrame:
 def nearest_sources(sources: DataFrame, links: DataFrame) -> DataFrame:
     """For each node within reach of a source `node`: the fewest `hops`, and the lowest `source` at that distance.
 
-    `links` (`node`, `neighbour`) is followed one way, and should be a stored table.
+    `links` must be a stored table that holds `both_ways` of each link. A node's neighbours then lie at most one hop
+    nearer or farther, so each pass needs only the last two levels. While those are small, the links are not shuffled.
     """
-    reached = stage(sources.selectExpr("node", "0 AS hops", "node AS source"))
-    # Every node also links to itself at no cost, so a hop reads what was reached only once and hops can be chained.
-    nodes = links.selectExpr("neighbour AS node").union(reached.select("node")).distinct()
-    moves = stage(links.selectExpr("node", "neighbour", "1 AS length").union(nodes.selectExpr("node", "node", "0")))
-    hops = 0
-    while not reached.where(f"hops = {hops}").isEmpty():
-        for _ in range(_HOPS_PER_PASS):
-            reached = (
-                lookup(moves, reached, ["node"], "inner")
-                .where(f"length = 0 OR hops = {hops}")
-                .groupBy("neighbour")
-                .agg(F.expr("min(struct(hops + length AS hops, source)) AS best"))
-                .selectExpr("neighbour AS node", "best.*")
-            )
-            hops += 1
-        reached = stage(reached)
-    return reached
+    spark = sources.sparkSession
+    levels = new_folder(spark, "levels")
+    found = sources.selectExpr("node", "node AS source")
+    behind, behind_size = found.where("false"), 0
+    for hops in count():
+        found.write.parquet(f"{levels}/hops={hops}")
+        frontier = spark.read.schema(found.schema).parquet(f"{levels}/hops={hops}")
+        size, lowest, highest = frontier.selectExpr("count(*)", "min(node)", "max(node)").first()
+        if not size:
+            break
+        onward = links.where(F.col("node").between(lowest, highest)).join(broadcast_if_small(frontier, size), "node")
+        offers = onward.groupBy(F.col("neighbour").alias("node")).agg(F.min("source").alias("source"))
+        found = offers.join(broadcast_if_small(frontier.union(behind), size + behind_size), "node", "left_anti")
+        behind, behind_size = frontier, size
+    return spark.read.parquet(levels)
 
 
 def both_ways(links: DataFrame) -> DataFrame:

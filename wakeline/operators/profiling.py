@@ -32,19 +32,19 @@ def inferred_types(text: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     As in pandas, whole numbers with a missing value among them make a `double` column.
     """
     columns = [name for name in text.columns if name not in per]
-    counters = {
-        "missing_count": "count_if({} IS NULL)",
-        "integer_count": f"count_if({{}} RLIKE r'{INTEGER_PATTERN}')",
-        "number_count": f"count_if({{}} RLIKE r'{DECIMAL_PATTERN}')",
-    }
-    counts = column_counters(text, dict.fromkeys(columns, counters), per).selectExpr(
-        *per,
-        "column_no",
-        "column_name",
-        "missing_count",
-        "integer_count",
-        "number_count - integer_count AS decimal_count",
-        "row_count - missing_count - number_count AS text_count",
+    kind = f"""CASE
+        WHEN _value IS NULL THEN 'missing'
+        WHEN _value RLIKE r'{INTEGER_PATTERN}' THEN 'integer'
+        WHEN _value RLIKE r'{DECIMAL_PATTERN}' THEN 'decimal'
+        ELSE 'text'
+    END"""
+    kinds = ("missing", "integer", "decimal", "text")
+    counts = (
+        text.select(*per, F.posexplode(F.array(*map(_column, columns))).alias("_place", "_value"))
+        .groupBy(*per, "_place", F.expr(kind).alias("_kind"))
+        .agg(F.count("*").alias("_values"))
+        .groupBy(*per, F.expr("_place + 1 AS column_no"), F.get(F.lit(columns), "_place").alias("column_name"))
+        .agg(*(F.expr(f"sum(if(_kind = '{name}', _values, 0)) AS {name}_count") for name in kinds))
     )
     inferred = """CASE
         WHEN text_count > 0 THEN 'string'

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.config import DEFAULT_LIMITS, Limits
-from wakeline.functions.clock import HOUR_S, nearest_hour, period_no, utc_date
+from wakeline.functions.clock import HOUR_S, nearest_hour, utc_date
 from wakeline.functions.geo import cell_index
 from wakeline.operators.joins import lookup
 
@@ -231,14 +231,14 @@ def fill_from_earlier_hours(keys: DataFrame, weather: DataFrame, max_age_h: int
         .unionByName(weather, allowMissingColumns=True)
         .groupBy(*CELL_HOUR)
         .agg(*(F.max(column).alias(column) for column in ("wanted", *WEATHER_COLUMNS)))
-        .withColumn("hour_no", period_no("hour_ts", HOUR_S))
+        .withColumn("second", F.unix_seconds("hour_ts"))
     )
-    recent = Window.partitionBy(*CELL).orderBy("hour_no").rangeBetween(-max_age_h, 0)
+    recent = Window.partitionBy(*CELL).orderBy("second").rangeBetween(-max_age_h * HOUR_S, 0)
     filled = []
     for column, age in zip(WEATHER_COLUMNS, ("wind_age_h", "visibility_age_h")):
-        measured_at = F.max(F.when(F.col(column).isNotNull(), F.col("hour_no"))).over(recent)
+        measured_at = F.max(F.when(F.col(column).isNotNull(), F.col("second"))).over(recent)
         filled.append(F.last(column, ignorenulls=True).over(recent).alias(column))
-        filled.append((F.col("hour_no") - measured_at).cast("int").alias(age))
+        filled.append(((F.col("second") - measured_at) / HOUR_S).cast("int").alias(age))
     return hours.select(*CELL_HOUR, "wanted", *filled).where("wanted").drop("wanted")
 
 

@@ -1,6 +1,6 @@
 -- uses: weather_keys, weather_hourly
 WITH recent AS (
-    SELECT k.cell_y, k.cell_x, k.hour_ts, wind_kmh, visibility_m, date_diff('hour', w.hour_ts, k.hour_ts)::INT AS age_h
+    SELECT k.cell_y, k.cell_x, k.hour_ts, wind_kmh, visibility_m, date_sub('hour', w.hour_ts, k.hour_ts)::INT AS age_h
     FROM weather_keys k
     LEFT JOIN weather_hourly w
         ON w.cell_y = k.cell_y AND w.cell_x = k.cell_x AND w.hour_ts BETWEEN k.hour_ts - INTERVAL 3 HOUR AND k.hour_ts

@@ -42,6 +42,8 @@ class Table:
     path: str
     day_column: str | None = None
     format: str = "parquet"
+    rebalance: bool = True
+    """Regroup rows by day before writing, for few and full files. Turn it off if they come grouped already."""
     step: int | None = None
 
     def at_step(self, step: int) -> "Table":
@@ -165,8 +167,8 @@ class Table:
         if self.day_column is None:
             rows.write.save(path, format=self.format)
             return {_UNPARTITIONED: [folder]}
-        # Rebalancing gives few, full files per day, and spreads a very large day over many tasks.
-        rows.hint("rebalance", self.day_column).write.save(path, format=self.format, partitionBy=self.day_column)
+        grouped = rows.hint("rebalance", self.day_column) if self.rebalance else rows
+        grouped.write.save(path, format=self.format, partitionBy=self.day_column)
         prefix = f"{self.day_column}="
         names = Folder(self.spark, path).names()
         return {name.removeprefix(prefix): [f"{folder}/{name}"] for name in names if name.startswith(prefix)}
