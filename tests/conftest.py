@@ -11,13 +11,14 @@ from wakeline.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(
-        "local[*]", {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "6g",
-            "spark.ui.showConsoleProgress": "false",
-        }
-    )
+    small_data = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        # Test jobs end before the JVM's optimising compiler would pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    session = build_session("local[*]", small_data)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

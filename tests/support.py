@@ -1,15 +1,12 @@
 """Builders of small inputs, and comparison of results. All vessels, ports and answers here are made up."""
 
-import inspect
 import io
 import json
 import math
-import pkgutil
 import zipfile
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
-from importlib import import_module
 from pathlib import Path
 from unittest import mock
 
@@ -21,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from wakeline import queries, schemas
+from wakeline import schemas
 from wakeline.sources.files import Folder
 
 DAY = date(2024, 1, 15)
@@ -141,26 +138,10 @@ def stopped_at_commit(table_name: str, after: bool = False) -> Iterator[None]:
         if stops:
             raise RuntimeError("stopped on purpose")
 
-    with mock.patch.object(Folder, "publish_text", publish_or_stop), pytest.raises(
-        Exception, match="stopped on purpose"
-    ):
+    with mock.patch.object(Folder, "publish_text", publish_or_stop), pytest.raises(Exception, match="on purpose"):
         yield
 
 
-def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every public query of the library, by name."""
-    names = (
-        found.name for found in pkgutil.iter_modules(queries.__path__) if found.name not in ("definitions", "shared")
-    )
-    modules = (import_module(f"{queries.__name__}.{name}") for name in names)
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
 def run_sql(sql: str, data_dir: str, ping_filter: str = "true", **replacements: pa.Table) -> pa.Table:
     """Run SQL in DuckDB over a data folder, optionally on only some pings or with some tables replaced."""
     with duckdb.connect() as connection:

@@ -18,10 +18,12 @@ from tests.support import (
     csv_line,
     frame,
     ports,
+    response,
     responses,
     rows,
     run_sql,
     stopped_at_commit,
+    weather_body,
 )
 from wakeline.config import Limits
 from wakeline.plans.full_run import FullRun
@@ -81,11 +83,8 @@ def test_ingest_and_ledger_match_unpacking_by_hand(spark, data_dir, tmp_path, un
         "volume_id", "download_id", "rows_loaded + lines_rejected"
     )
     assert rows(loaded) == [
-        (
-            volume_id,
-            attempt["download_id"],
-            sum(map(bool, lines[1:])),
-        ) for volume_id, (attempt, lines) in sorted(unpacked_by_hand.items())
+        (volume_id, attempt["download_id"], sum(map(bool, lines[1:])))
+        for volume_id, (attempt, lines) in sorted(unpacked_by_hand.items())
     ]
     statuses = pq.read_table(f"{data_dir}/ais_archives.parquet")["http_status"].to_pylist()
     totals = ledger.selectExpr("sum(downloads)", "sum(http_errors)", "sum(rows_loaded)")
@@ -156,9 +155,8 @@ def test_a_load_stopped_before_the_ledger_is_redone_without_doubling(spark, tmp_
         store.load(attempts)
     store.load(attempts)
     store.load(attempts)
-    assert [
-        table.read().count() for table in (store.pings, store.rejected_lines, store.downloads, store.ledger)
-    ] == [1] * 4
+    for table in (store.pings, store.rejected_lines, store.downloads, store.ledger):
+        assert table.read().count() == 1
 
 
 def test_a_day_is_downloaded_until_it_is_there_and_then_no_more(spark, tmp_path):
@@ -168,9 +166,8 @@ def test_a_day_is_downloaded_until_it_is_there_and_then_no_more(spark, tmp_path)
     raw_folder = str(tmp_path / "raw")
 
     def profiled_rows():
-        return fetch_and_profile_day(
-            spark, "2024-01-15", server, raw_folder
-        ).profile.where("measure = 'rows'").first()["n"]
+        report = fetch_and_profile_day(spark, "2024-01-15", server, raw_folder)
+        return report.profile.where("measure = 'rows'").first()["n"]
 
     assert profiled_rows() == 0
     published.write_bytes(archive(csv_line(1), csv_line(2)))
@@ -200,3 +197,28 @@ def test_the_full_run_resumes_and_redoes_only_what_changed(spark, tmp_path):
     assert rows(run.run(attempts, near_port, no_weather), "near_port") == [(True,)]
     assert FullRun(spark, str(tmp_path), Limits(gap_s=4 * HOUR)).run(attempts, near_port, no_weather).isEmpty()
     assert steps() == [0, 0, 1, 2]
+
+
+def test_a_new_day_or_new_weather_rewrites_only_the_days_it_bears_on(spark, tmp_path):
+    def download(day_no, *hours):
+        day = DAY + timedelta(days=day_no)
+        payload = archive(*(csv_line(hour * HOUR) for hour in hours), member=f"AIS_{day:%Y_%m_%d}.csv")
+        return day_no, day_no, day, at(0), 200, payload
+
+    def files_of_first_day():
+        return [table.read([DAY]).inputFiles() for table in (run.clean.pings, run.fused)]
+
+    run = FullRun(spark, str(tmp_path))
+    first_days = [download(0, 1, 5), download(1, 30)]
+    run.run(frame(spark, first_days, ARCHIVE_SCHEMA), ports(spark), responses(spark, []))
+    clean_files, fused_files = files_of_first_day()
+
+    with_resent_ping = frame(spark, [*first_days, download(2, 30, 50)], ARCHIVE_SCHEMA)
+    events = run.run(with_resent_ping, ports(spark), responses(spark, []))
+    assert rows(events, "ts", "suspicion") == [(at(hour * HOUR), "unknown") for hour in (1, 5, 30)]
+    assert run.fused.read().count() == 4
+    assert files_of_first_day() == [clean_files, fused_files]
+
+    storm = responses(spark, [response(1, weather_body(windspeed_10m=[80.0] * 2), latitude=10.625, longitude=20.375)])
+    assert rows(run.run(with_resent_ping, ports(spark), storm), "ts", "suspicion")[0] == (at(HOUR), "low")
+    assert files_of_first_day()[0] == clean_files

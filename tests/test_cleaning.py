@@ -72,7 +72,7 @@ def test_refreshing_a_day_leaves_the_others(spark, tiny_dir, tmp_path):
 
 def test_merging_file_by_file_ends_in_the_clean_pings(spark, tiny_dir, tmp_path):
     store = PingDayStore(spark, str(tmp_path))
-    for number, daily_file in enumerate(daily_files(inputs.pings(spark, tiny_dir), batches=None)):
+    for number, daily_file in enumerate(daily_files(inputs.pings(spark, tiny_dir), days_per_batch=1)):
         if number == 2:
             with stopped_at_commit("pings"):
                 store.merge(daily_file)

@@ -7,6 +7,7 @@ import pytest
 from tests.support import HOUR, archive, csv_line, rows, weather_body
 from wakeline import cli
 from wakeline.plans.flagging import EventStore
+from wakeline.queries.catalog import all_queries
 from wakeline.schemas import PING_HEADER
 from wakeline.sources import weather_service
 from wakeline.sources.table import Table
@@ -49,18 +50,9 @@ def test_run(spark, site, monkeypatch):
         weather_service, "live_service", partial(weather_service.live_service, lambda url: (200, stormy))
     )
     days = ["--first-day", "2024-01-15", "--last-day", "2024-01-15"]
-    cli.main(
-        [
-            "run",
-            *days,
-            "--ports",
-            str(site / "ports.csv"),
-            "--folder",
-            str(site / "out"),
-            "--archive-url",
-            site.as_uri(),
-        ]
-    )
+    places = ["--ports", str(site / "ports.csv"), "--folder", str(site / "out"), "--archive-url", site.as_uri()]
+    for _ in range(2):
+        cli.main(["run", *days, *places])
     events = EventStore(spark, str(site / "out" / "events")).read()
     assert rows(events, "anomaly_type", "port_name", "suspicion") == [("going_dark", "Home", "low")]
     assert Table(spark, str(site / "out" / "dashboard" / "positions")).read().count() == 1
@@ -71,3 +63,28 @@ def test_ingest_landed(spark, tmp_path):
     (tmp_path / "landing" / "AIS_2024_01_15.csv").write_text(f"{PING_HEADER}\n{csv_line()}\n")
     cli.main(["ingest-landed", "--landing", str(tmp_path / "landing"), "--folder", str(tmp_path / "out")])
     assert Table(spark, str(tmp_path / "out" / "pings")).read().count() == 1
+
+
+def test_profile_files(spark, tmp_path, capsys):
+    (tmp_path / "AIS_2024_01_15.csv").write_text(f"{PING_HEADER}\n{csv_line(imo='')}\n{csv_line(1)}\n")
+    cli.main(["profile-files", "--pings", str(tmp_path)])
+    assert ["nulls", "imo", "1", "50.0"] in shown_rows(capsys)
+
+
+def test_list_describes_every_query(capsys):
+    cli.main(["list"])
+    assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_queries())
+
+
+def test_a_query_keeps_its_table_and_export_copies_it_to_plain_files(spark, tiny_dir, tmp_path, capsys):
+    store, saved = str(tmp_path / "vessels"), str(tmp_path / "saved")
+    cli.main(["query", "vessel_registry_upsert", "--inputs", tiny_dir, "--store", store])
+    assert shown_rows(capsys)[1][:2] == ["mmsi", "vessel_name"]
+    cli.main(["export", "--table", store, "--save", saved, "--format", "csv"])
+    stored = Table(spark, store).read()
+    assert rows(spark.read.csv(saved, stored.schema, header=True, escape='"')) == rows(stored)
+
+
+def test_a_query_that_keeps_no_tables_takes_no_store(tiny_dir):
+    with pytest.raises(SystemExit, match="keeps no tables"):
+        cli.main(["query", "going_dark", "--inputs", tiny_dir, "--store", "unused"])

@@ -57,9 +57,8 @@ def checked(spark, *files):
 )
 def test_values_are_typed_strictly_and_the_row_stays(spark, column, cases):
     lines = checked(spark, [PING_HEADER, *(csv_line(**{column: text}) for text in cases)])
-    assert [
-        value for _, value in rows(ping_csv.typed_pings(lines, "line_no"), "line_no", column)
-    ] == list(cases.values())
+    typed = rows(ping_csv.typed_pings(lines, "line_no"), "line_no", column)
+    assert [value for _, value in typed] == list(cases.values())
 
 
 def test_plain_and_quoted_spellings_of_a_line_give_the_same_ping(spark):

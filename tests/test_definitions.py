@@ -8,8 +8,9 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import TABLES, all_queries, assert_same, run_sql, settings
+from tests.support import TABLES, assert_same, run_sql, settings
 from wakeline.config import MAX_BROADCAST_ROWS
+from wakeline.queries.catalog import all_queries
 from wakeline.queries.definitions import definition, definition_names
 
 QUERIES = all_queries()
@@ -19,10 +20,12 @@ ORDERED = [
     "position_spikes",
     "loitering",
     "port_approach_no_arrival",
+    "port_visits",
     "port_daily_traffic",
     "voyages",
     "vessel_name_history",
     "port_context_effect",
+    "flag_positions",
     "flag_incidents",
     "repeat_offenders",
     "value_counts",

@@ -25,9 +25,8 @@ def episodes(spread_km):
 
     made = {}
     for _ in range(400):
-        place, mmsi, start = chance.choice(
-            [(0, 180), (0, 0), (90, 0)]
-        ), chance.randrange(120), chance.randrange(96) * HOUR / 2
+        place = chance.choice([(0, 180), (0, 0), (90, 0)])
+        mmsi, start = chance.randrange(120), chance.randrange(96) * HOUR / 2
         made[mmsi, start] = (
             mmsi,
             at(start),

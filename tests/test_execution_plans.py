@@ -2,9 +2,11 @@
 
 import pytest
 
-from tests.support import all_queries, settings
+from tests.support import settings
 from wakeline.config import MAX_BROADCAST_ROWS
 from wakeline.operators.joins import lookup
+from wakeline.operators.sequences import SLICE
+from wakeline.queries.catalog import all_queries
 
 QUERIES = all_queries()
 
@@ -15,7 +17,8 @@ def plan_of(result):
 
 
 @pytest.mark.parametrize(
-    "name", [
+    "name",
+    [
         "port_proximity_flat",
         "label_port_context",
         "ship_to_ship",
@@ -23,7 +26,7 @@ def plan_of(result):
         "weather_hourly",
         "column_types",
         "voyages",
-    ]
+    ],
 )
 def test_no_pairing_of_all_rows_no_python_and_no_single_task(spark, tiny_dir, name):
     plan = plan_of(QUERIES[name](spark, tiny_dir))
@@ -38,12 +41,20 @@ def test_scans_read_only_what_is_needed_and_filter_early(spark, tiny_dir):
     assert "facility_01" not in plan
 
 
-def test_cleaning_walking_and_grouping_share_one_shuffle_and_one_sort(spark, tiny_dir):
+def test_cleaning_windows_and_grouping_share_one_shuffle_and_one_sort(spark, tiny_dir):
     plan = plan_of(QUERIES["loitering"](spark, tiny_dir))
     assert plan.count("Exchange hashpartitioning(mmsi") == 1
     assert plan.count("Sort [") == 1
 
 
+@pytest.mark.parametrize("name", ["track_segments", "position_spikes", "loitering", "port_approach_no_arrival"])
+def test_pings_are_read_once_even_when_a_track_is_cut(spark, tiny_dir, sliced, name):
+    with settings(spark, {"spark.sql.shuffle.partitions": 40}):
+        plan = plan_of(QUERIES[name](spark, tiny_dir))
+    assert SLICE in plan
+    assert plan.count("ais_pings.parquet") == 1
+
+
 def test_copies_are_reduced_before_the_shuffle(spark, tiny_dir):
     plan = plan_of(QUERIES["dedup_pings"](spark, tiny_dir))
     assert "WindowGroupLimit" in plan[plan.index("Exchange") :]

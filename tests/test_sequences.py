@@ -6,47 +6,39 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, rows, settings
+from tests.support import frame, ping, pings, rows, settings
 from wakeline.config import MIN_SLICE_ROWS
-from wakeline.operators.sequences import SLICE, Run, Sequences, with_rank
+from wakeline.operators.sequences import BORROWED, SLICE, Sequences, with_rank
+from wakeline.operators.tracks import Tracks
 
 SCHEMA = "key bigint, place int, value int"
-CHANGES = Run("value", lambda before, own: f"{own} IS NOT NULL AND NOT {own} <=> {before}")
 
 
-def records(seed):
-    """Keys of very different sizes, with long stretches of one value and of nulls that span whole slices."""
-    chance = random.Random(seed)
-    made = []
-    for key, size in enumerate((1, 2, 7, 40, 400)):
-        value = None
-        for place in range(size):
-            value = chance.choice([None, 1, 2, 3]) if chance.random() < (0.05, 0.7)[seed % 2] else value
-            made.append((key, place, value))
-    return made
+def records():
+    """Keys of very different sizes, with null values among the others."""
+    chance = random.Random(0)
+    sizes = (1, 2, 7, 40, 400)
+    return [(key, place, chance.choice([None, 1, 2, 3])) for key, size in enumerate(sizes) for place in range(size)]
 
 
-@pytest.mark.parametrize("seed", range(4))
-def test_walk_matches_a_loop(spark, whole_or_sliced, seed):
-    table = frame(spark, records(seed), SCHEMA)
-    walked = Sequences.plan(table, "key", ["place"]).walk(table, ["value"], ["value"], run_no=CHANGES)
+def test_neighbours_and_row_numbers_match_a_loop(spark, whole_or_sliced):
+    table = frame(spark, records(), SCHEMA)
+    sequences = Sequences.plan(table, "key", ["place"])
+    result = sequences.with_row_number(sequences.with_neighbours(table, ["value"]), "row_no")
 
     expected = []
-    for key, group in groupby(records(seed), lambda record: record[0]):
+    for key, group in groupby(records(), lambda record: record[0]):
         values = [None, *(value for _, _, value in group), None]
-        for row_no in range(1, len(values) - 1):
-            runs = len(list(groupby(value for value in values[: row_no + 1] if value is not None)))
-            expected.append((key, row_no - 1, row_no, values[row_no - 1], values[row_no + 1], runs))
-    assert rows(walked, "key", "place", "row_no", "prev_value", "next_value", "run_no") == expected
+        expected += [(key, place, place + 1, values[place], values[place + 2]) for place in range(len(values) - 2)]
+    assert rows(result, "key", "place", "row_no", "prev_value", "next_value") == expected
 
 
 def test_running_total_and_earlier_max_match_a_loop(spark, whole_or_sliced):
-    made = [(key, place, (place * 37) % 101 + place) for key, place, _ in records(0)]
+    made = [(key, place, (place * 37) % 101 + place) for key, place, _ in records()]
     table = frame(spark, made, SCHEMA)
     sequences = Sequences.plan(table, "key", ["place"])
-    result = sequences.with_earlier_max(
-        sequences.with_running_total(table, "total", F.col("value")), "most", F.col("value")
-    )
+    totals = sequences.with_running_total(table, "total", F.col("value"))
+    result = sequences.with_earlier_max(totals, "most", F.col("value"))
 
     expected = []
     for key, place, value in made:
@@ -55,23 +47,29 @@ def test_running_total_and_earlier_max_match_a_loop(spark, whole_or_sliced):
     assert rows(result, "key", "place", "total", "most") == expected
 
 
+def test_segments_cross_cuts_at_copies_signed_zeros_and_fractions_of_a_second(spark, whole_or_sliced):
+    seconds = [number * 1.000001 for number in range(12)]
+    reports = [ping(second, lat, 1 / 3) for second in seconds for lat in (0.0, -0.0, 91.0) * 4]
+    with settings(spark, {"spark.sql.session.timeZone": "Asia/Kathmandu"}):
+        segments = rows(Tracks.from_raw(pings(spark, reports)).segments(), "ts", "end_ts")
+    times = [ping(second)["ts"] for second in seconds]
+    assert segments == list(zip(times, times[1:]))
+
+
 def test_rank_orders_text_by_code_point(spark, whole_or_sliced):
     words = [None, "", " ", '"', "Z", "a", "é", "￮", "\U0001f6a2", *(f"w{number:03d}" for number in range(200))]
     ranked = with_rank(frame(spark, [(word,) for word in words], "word string"), "rank", [F.col("word")])
     assert rows(ranked, "rank", "word") == list(enumerate([None, *sorted(words[1:])], start=1))
 
 
-@pytest.mark.parametrize("first_order_column", ["id", "0"], ids=["spread in time", "all at one instant"])
-def test_a_key_with_a_third_of_the_rows_is_cut_evenly(spark, first_order_column):
-    table = spark.range(300_000).selectExpr(
-        "if(id % 3 = 0, -1, id % 1000) AS key", f"{first_order_column} AS time", "id"
-    )
+@pytest.mark.parametrize("time", ["id", "0"], ids=["spread in time", "all at one instant"])
+def test_a_key_with_a_third_of_the_rows_is_cut_evenly(spark, time):
+    table = spark.range(300_000).selectExpr("if(id % 3 = 0, -1, id % 1000) AS key", f"{time} AS time", "id")
     with settings(spark, {MIN_SLICE_ROWS.name: 1000}):
         sequences = Sequences.plan(table, "key", ["time", "id"])
-    cut, _ = sequences.slice_window(table)
     assert sequences.cut_keys == (-1,)
     assert not sequences.has_large_tie
-    assert cut.groupBy("key", SLICE).count().agg(F.max("count")).first()[0] < 300_000 / 16
+    assert sequences.sliced(table).groupBy("key", SLICE).count().agg(F.max("count")).first()[0] < 300_000 / 16
 
 
 def test_a_flood_of_copies_is_noticed(spark):
@@ -80,9 +78,12 @@ def test_a_flood_of_copies_is_noticed(spark):
         assert Sequences.plan(table, "key", ["time"]).has_large_tie
 
 
-def test_thousands_of_slices_still_number_rows_exactly(spark):
+def test_thousands_of_slices_are_still_exact(spark):
     table = spark.range(200_000).selectExpr("1 AS key", "id")
     with settings(spark, {MIN_SLICE_ROWS.name: 1, "spark.sql.shuffle.partitions": 5000}):
         sequences = Sequences.plan(table, "key", ["id"])
-    assert len(sequences.search_tree) >= 14
-    assert sequences.walk(table, following=["id"]).where("row_no != id + 1 OR NOT next_id <=> id + 1").count() == 1
+    assert len(sequences.cuts) > 10_000
+    numbered = sequences.with_row_number(sequences.with_neighbours(table, ["id"]), "row_no")
+    assert numbered.where("row_no != id + 1 OR NOT next_id <=> id + 1").count() == 1
+    overlapping = sequences.overlapping(table).withColumn("next_id", F.lead("id").over(sequences.window()))
+    assert overlapping.where(f"NOT {BORROWED} AND NOT next_id <=> id + 1").count() == 1

@@ -1,8 +1,10 @@
 """Streaming jobs end with the batch result, whatever the batches and wherever they are stopped."""
 
 import random
+import shutil
 from datetime import timedelta
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
@@ -19,11 +21,13 @@ from tests.support import (
     responses,
     rows,
     run_sql,
+    settings,
     stopped_at_commit,
     weather_body,
 )
+from wakeline.config import MAX_BATCH_BYTES
 from wakeline.queries import streams
-from wakeline.queries.definitions import definition, self_contained
+from wakeline.queries.definitions import definition
 from wakeline.schemas import PING_HEADER, PING_SCHEMA, WEATHER_RESPONSE_SCHEMA
 from wakeline.sources import inputs
 from wakeline.sources.ping_csv import stream_text
@@ -33,15 +37,6 @@ from wakeline.streaming.ingest import CsvIngest, DedupPings, FeedQuality
 from wakeline.streaming.positions import BadWeatherPings, LatestPosition, PortTraffic
 
 ON_TIME = "file_date = make_timestamp(epoch_us(ts))::DATE"
-FIRST_DELIVERED = self_contained("""-- uses: valid_pings
-SELECT mmsi, ts, lat, lon, file_date,
-    nullif(sog, 102.3) AS sog, nullif(cog, 360) AS cog, nullif(heading, 511) AS heading, vessel_name
-FROM valid_pings p
-QUALIFY row_number() OVER (
-    PARTITION BY mmsi, ts, lat, lon
-    ORDER BY file_date, p.sog NULLS FIRST, p.cog NULLS FIRST, p.heading NULLS FIRST, vessel_name NULLS FIRST
-) = 1
-""")
 
 
 class Landing:
@@ -74,22 +69,33 @@ def send(spark, landing):
 
 
 @pytest.mark.parametrize(
-    "query, sql, ping_filter",
-    [
-        (streams.stream_speed_alerts, definition("speed_inconsistency"), ON_TIME),
-        (streams.stream_loitering, definition("loitering"), ON_TIME),
-        (streams.stream_dedup_pings, FIRST_DELIVERED, "true"),
-    ],
-    ids=["speed", "loitering", "dedup"],
+    "query, rule", [(streams.stream_speed_alerts, "speed_inconsistency"), (streams.stream_loitering, "loitering")]
 )
-def test_replay_matches_the_batch_rule(spark, data_dir, query, sql, ping_filter):
-    assert_same(query(spark, data_dir), run_sql(sql, data_dir, ping_filter))
+def test_a_second_call_goes_on_with_the_files_added_since(spark, data_dir, tmp_path, query, rule):
+    shutil.copyfile(f"{data_dir}/ports.parquet", tmp_path / "ports.parquet")
+    table = Landing(spark, tmp_path / "ais_pings.parquet")
+    feed, is_early = pq.read_table(f"{data_dir}/ais_pings.parquet"), pc.field("file_date") <= DAY
+    for delivery in (is_early, ~is_early):
+        table.deliver(feed.filter(delivery))
+        alerts = query(spark, str(tmp_path), output=str(tmp_path / "job"))
+    assert_same(alerts, run_sql(definition(rule), data_dir, ON_TIME))
+
+
+def test_a_backlog_in_any_order_is_worked_off_in_bounded_batches(spark, tiny_dir, tmp_path):
+    table = Landing(spark, tmp_path / "ais_pings.parquet")
+    feed = pq.read_table(f"{tiny_dir}/ais_pings.parquet")
+    for start in range(3):
+        table.deliver(feed.take(list(range(start, len(feed), 3))))
+    with settings(spark, {MAX_BATCH_BYTES.name: 1}):
+        alerts = streams.stream_going_dark(spark, str(tmp_path), output=str(tmp_path / "job"))
+    assert_same(alerts, run_sql(definition("stream_going_dark"), tiny_dir))
+    assert GoingDarkAlerts(spark, str(tmp_path / "job")).spells.next_step() == 3
 
 
 @pytest.mark.parametrize(
     "job_type, stop_after, sql, ping_filter",
     [
-        (DedupPings, "pings", FIRST_DELIVERED, "true"),
+        (DedupPings, "pings", definition("stream_dedup_pings"), "true"),
         (FeedQuality, "hours", definition("stream_feed_quality"), "true"),
         (LatestPosition, "positions", definition("stream_latest_position"), "true"),
         (PortTraffic, "pings", definition("stream_port_traffic"), "true"),
@@ -104,11 +110,8 @@ def test_batches_that_split_days_and_a_stop_change_nothing(
     spark, tiny_dir, tmp_path, landing, job_type, stop_after, sql, ping_filter
 ):
     def new_job():
-        port_list = [inputs.ports(spark, tiny_dir)] if job_type in (
-            LatestPosition,
-            PortTraffic,
-            LoiteringAlerts,
-        ) else []
+        needs_ports = job_type in (LatestPosition, PortTraffic, LoiteringAlerts)
+        port_list = [inputs.ports(spark, tiny_dir)] if needs_ports else []
         return job_type(spark, str(tmp_path / "job"), *port_list)
 
     feed = pq.read_table(f"{tiny_dir}/ais_pings.parquet")
@@ -146,6 +149,15 @@ def test_no_speed_alert_is_raised_before_its_day_is_complete(spark, tmp_path, se
     assert rows(job.set_aside.read(), "lat") == [(50.0,)]
 
 
+def test_a_stopped_finish_leaves_no_trace_when_the_feed_goes_on(spark, tmp_path, send):
+    job = SpeedAlerts(spark, str(tmp_path / "job"))
+    send(job, ping(0, 10.0), ping(10, 12.0))
+    with stopped_at_commit("waiting"):
+        job.finish()
+    assert rows(send(job, ping(5, 10.0))) == []
+    assert rows(job.finish(), "ts", "end_ts") == [(at(5), at(10))]
+
+
 def test_a_run_over_three_files_is_one_alert_at_its_full_length(spark, tmp_path, send):
     job = LoiteringAlerts(spark, str(tmp_path / "job"), ports(spark))
     for day in range(3):

@@ -4,6 +4,8 @@ import json
 from datetime import timedelta
 from urllib.parse import parse_qs, urlsplit
 
+import pytest
+
 from tests.support import DAY, HOUR, at, ping, pings, response, responses, rows, stopped_at_commit, weather_body
 from wakeline.operators import weather
 from wakeline.plans.weather_store import WeatherStore
@@ -41,6 +43,12 @@ def test_flattening_keeps_every_time_and_only_real_numbers(spark):
     assert rows(flat.where("variable_name = 'visibility'"), "reading") == [(None,)] * 6
 
 
+@pytest.mark.parametrize("entry", ["NaN", "Infinity", "", [1.0], {"value": 1.0}])
+def test_an_entry_that_is_no_number_spoils_only_its_own_hour(spark, entry):
+    answers = responses(spark, [response(1, weather_body(windspeed_10m=[1.5, entry, 3]))])
+    assert rows(weather.weather_flatten(answers), "entry_no", "reading") == [(0, 1.5), (1, None), (2, 3.0)]
+
+
 def test_bodies_without_a_series_give_no_rows_and_an_empty_audit(spark):
     whole = weather_body(windspeed_10m=[1.0])
     broken = [
@@ -125,9 +133,8 @@ def test_gathering_again_asks_only_for_what_is_not_ok(spark, tmp_path):
 
     def second_service(requests):
         asked.extend(rows(requests, "variable_name"))
-        return recorded_service(
-            responses(spark, [wind, response(3, weather_body(visibility=[1.0]), "visibility")])
-        )(requests)
+        right_day = response(3, weather_body(visibility=[1.0]), "visibility")
+        return recorded_service(responses(spark, [wind, right_day]))(requests)
 
     assert rows(store.gather(reports, second_service), *outcome) == [
         ("visibility", 2, "ok", 3),

@@ -1,59 +1,147 @@
-"""The command line: profile a day of pings or a port list, or run everything from download to flagged events."""
+"""The command line: fetch and profile data, run everything from download to flagged events, or run a single query."""
 
 import argparse
+import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from wakeline.operators.reports import flags_by_type
 from wakeline.plans import inspection
 from wakeline.plans.dashboard import Dashboard
 from wakeline.plans.full_run import FullRun
 from wakeline.plans.weather_store import WeatherStore
+from wakeline.queries.catalog import all_queries
 from wakeline.session import build_session
-from wakeline.sources import archives, ping_csv, weather_service
-from wakeline.sources.port_csv import read_port_csv, with_port_id
+from wakeline.sources import archives, ping_csv, port_csv, weather_service
+from wakeline.sources.table import Table
 from wakeline.streaming.ingest import CsvIngest
 
 _MAX_SHOWN_ROWS = 1000
+_DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD", "required": True}
+
+_ARGUMENTS = {
+    "name": {"choices": list(all_queries()), "metavar": "NAME", "help": "a name that the list command shows"},
+    "--date": {**_DAY, "help": "the day to fetch"},
+    "--first-day": {**_DAY, "help": "the first day to fetch"},
+    "--last-day": {**_DAY, "help": "the last day to fetch"},
+    "--folder": {"required": True, "help": "where tables are kept; on a cluster, a shared file system"},
+    "--landing": {"required": True, "help": "the folder in which CSV files arrive"},
+    "--pings": {"required": True, "help": "a daily CSV file with its date in its path, or a folder of them"},
+    "--ports": {"required": True, "help": "the port list as a CSV file"},
+    "--inputs": {"required": True, "help": "the folder that holds the input tables"},
+    "--store": {"help": "for a job that keeps tables: where, so that a later call can go on from them"},
+    "--table": {"required": True, "help": "the folder of a table that a job has stored"},
+    "--save": {"help": "a new folder to write the rows to as plain files; without it, the first rows are shown"},
+    "--format": {"choices": ["parquet", "csv", "json", "orc"], "default": "parquet", "help": "the format to save in"},
+    "--archive-url": {"default": archives.PUBLIC_ARCHIVE_URL, "help": "where the daily archives are published"},
+    "--wind-url": {"default": weather_service.ENDPOINT_URLS["archive"], "help": "the service for wind"},
+    "--visibility-url": {
+        "default": weather_service.ENDPOINT_URLS["historical_forecast"],
+        "help": "the service for visibility",
+    },
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    options.command(build_session(), options)
+    logging.getLogger(__package__).setLevel(logging.INFO)
+    options.command(options)
 
 
-def _profile_day(spark: SparkSession, options: argparse.Namespace) -> None:
-    server = archives.live_archives(options.archive_url)
-    _show_inspection(inspection.fetch_and_profile_day(spark, options.date.isoformat(), server, f"{options.folder}/raw"))
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="wakeline", description=__doc__)
+    subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def add(name: str, command: Callable[[argparse.Namespace], None], *arguments: str) -> None:
+        subparser = subparsers.add_parser(name, help=command.__doc__, description=command.__doc__)
+        subparser.set_defaults(command=command)
+        for argument in arguments:
+            subparser.add_argument(argument, **_ARGUMENTS[argument])
+
+    services = ("--archive-url", "--wind-url", "--visibility-url")
+    add("profile-day", _profile_day, "--date", "--folder", "--archive-url")
+    add("profile-files", _profile_files, "--pings")
+    add("inspect-ports", _inspect_ports, "--ports")
+    add("run", _run, "--first-day", "--last-day", "--ports", "--folder", *services)
+    add("ingest-landed", _ingest_landed, "--landing", "--folder")
+    add("list", _list)
+    add("query", _query, "name", "--inputs", "--store", "--save", "--format")
+    add("export", _export, "--table", "--save", "--format")
+    return parser
+
 
+def _profile_day(options: argparse.Namespace) -> None:
+    """Download one day of pings and profile it."""
+    server, raw_folder = archives.live_archives(options.archive_url), f"{options.folder}/raw"
+    _show_inspection(inspection.fetch_and_profile_day(build_session(), options.date.isoformat(), server, raw_folder))
 
-def _inspect_ports(spark: SparkSession, options: argparse.Namespace) -> None:
-    _show_inspection(inspection.inspect_port_list(spark, options.ports))
 
+def _profile_files(options: argparse.Namespace) -> None:
+    """Profile ping files that are already unpacked."""
+    _show_inspection(inspection.inspect_pings(ping_csv.scan_pings(build_session(), options.pings)))
 
-def _run(spark: SparkSession, options: argparse.Namespace) -> None:
+
+def _inspect_ports(options: argparse.Namespace) -> None:
+    """Profile a port list and check its harbor sizes."""
+    _show_inspection(inspection.inspect_port_list(build_session(), options.ports))
+
+
+def _run(options: argparse.Namespace) -> None:
+    """Download, clean, fuse and flag a range of days, going on from where earlier runs stopped."""
+    spark = build_session()
     run = FullRun(spark, options.folder)
     manifest = archives.day_manifest(archives.calendar(spark, options.first_day, options.last_day))
     run.ingest(archives.live_archives(options.archive_url)(run.raw.days_to_fetch(manifest)))
     run.validate()
+
     weather = WeatherStore(spark, f"{options.folder}/weather")
     urls = {"archive": options.wind_url, "historical_forecast": options.visibility_url}
-    weather.gather(run.clean.pings.read(), weather_service.live_service(urls=urls))
-    run.fuse(with_port_id(read_port_csv(spark, options.ports)), weather.answers.read())
+    weather.gather(run.unfused_pings(), weather_service.live_service(urls=urls))
+    run.fuse(port_csv.with_port_id(port_csv.read_port_csv(spark, options.ports)), weather.answers.read())
+
     events = run.flag()
     Dashboard(spark, f"{options.folder}/dashboard").publish(events)
     _show(flags_by_type(events).orderBy("anomaly_type"))
 
 
-def _ingest_landed(spark: SparkSession, options: argparse.Namespace) -> None:
+def _ingest_landed(options: argparse.Namespace) -> None:
+    """Clean the CSV files that have landed since last time."""
+    spark = build_session()
     CsvIngest(spark, options.folder).run_available(ping_csv.stream_text(spark, options.landing))
 
 
+def _list(_: argparse.Namespace) -> None:
+    """Name every query and say what it gives."""
+    for name, query in all_queries().items():
+        print(f"{name:<27}{inspect.getdoc(query).splitlines()[0]}")
+
+
+def _query(options: argparse.Namespace) -> None:
+    """Run one query on a folder of input tables."""
+    query = all_queries()[options.name]
+    if options.store and "output" not in inspect.signature(query).parameters:
+        raise SystemExit(f"{options.name} keeps no tables, so it takes no --store")
+    store = {"output": options.store} if options.store else {}
+    _save_or_show(query(build_session(), options.inputs, **store), options)
+
+
+def _export(options: argparse.Namespace) -> None:
+    """Copy the current rows of a stored table to plain files, for a dashboard or another tool."""
+    _save_or_show(Table(build_session(), options.table).read(), options)
+
+
+def _save_or_show(rows: DataFrame, options: argparse.Namespace) -> None:
+    if options.save:
+        rows.write.save(options.save, options.format, **(port_csv.DIALECT if options.format == "csv" else {}))
+    else:
+        rows.show(truncate=False)
+
+
 def _show_inspection(report: inspection.Inspection) -> None:
     _show(report.columns)
     _show(report.first_rows)
@@ -62,39 +150,3 @@ def _show_inspection(report: inspection.Inspection) -> None:
 
 def _show(rows: DataFrame) -> None:
     rows.show(_MAX_SHOWN_ROWS, truncate=False)
-
-
-def _parser() -> argparse.ArgumentParser:
-    day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD", "required": True}
-    options = {
-        "--date": {**day, "help": "the day to fetch"},
-        "--first-day": {**day, "help": "the first day to fetch"},
-        "--last-day": {**day, "help": "the last day to fetch"},
-        "--folder": {"required": True, "help": "where tables are kept; on a cluster, a shared file system"},
-        "--landing": {"required": True, "help": "the folder in which CSV files arrive"},
-        "--ports": {"required": True, "help": "the port list as a CSV file"},
-        "--archive-url": {"default": archives.PUBLIC_ARCHIVE_URL, "help": "where the daily archives are published"},
-        "--wind-url": {"default": weather_service.ENDPOINT_URLS["archive"], "help": "the service for wind"},
-        "--visibility-url": {
-            "default": weather_service.ENDPOINT_URLS["historical_forecast"],
-            "help": "the service for visibility",
-        },
-    }
-    commands = {
-        "profile-day": (_profile_day, "download one day of pings and profile it", "--date --folder --archive-url"),
-        "inspect-ports": (_inspect_ports, "profile a port list and check its harbor sizes", "--ports"),
-        "run": (
-            _run,
-            "download, clean, fuse and flag a range of days, resuming where an earlier run stopped",
-            "--first-day --last-day --ports --folder --archive-url --wind-url --visibility-url",
-        ),
-        "ingest-landed": (_ingest_landed, "clean the CSV files that have landed since last time", "--landing --folder"),
-    }
-    parser = argparse.ArgumentParser(prog="wakeline", description=__doc__)
-    subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, (command, summary, taken) in commands.items():
-        subparser = subparsers.add_parser(name, help=summary, description=summary)
-        subparser.set_defaults(command=command)
-        for option in taken.split():
-            subparser.add_argument(option, **options[option])
-    return parser

@@ -52,6 +52,9 @@ MAX_BROADCAST_ROWS = Setting("spark.wakeline.maxBroadcastRows", 500_000)
 PAIR_BLOCK_ROWS = Setting("spark.wakeline.pairBlockRows", 2_000)
 """The search for meetings splits a place and hour that holds more episodes than this across tasks."""
 
+MAX_BATCH_BYTES = Setting("spark.wakeline.maxBatchBytes", 256 * 1024**3)
+"""A streaming job that can take its rows in any order works off a backlog in batches of this many file bytes."""
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session spreads a shuffle over."""

@@ -5,15 +5,19 @@ from functools import reduce
 from operator import and_
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wakeline.functions.clock import utc_date
 from wakeline.schemas import IMO_PLACEHOLDER, MOTION_SENTINELS, PING_COLUMNS, PING_KEY
 
 Rules = Mapping[str, Callable[[], Column]]
 
 SPARSE_FIELDS = ("status", "draft", "cargo")
 
+KEY_BY_TIME = ("ts", "mmsi", "lat", "lon")
+"""A ping's key with its most varied column first, which Spark sorts by much faster."""
+
 
 def mmsi_present() -> Column:
     """The MMSI is the only dependable identifier, so a report without one belongs to no track."""
@@ -59,6 +63,11 @@ def invalid_pings(pings: DataFrame, rules: Rules = VALIDATION_RULES) -> DataFram
     return validate_pings(pings.where(~is_valid(rules).eqNullSafe(True)), rules)
 
 
+def with_ping_date(pings: DataFrame) -> DataFrame:
+    """Add `ping_date`, the report's own UTC day. All copies of a report share it, whichever file brings them."""
+    return pings.withColumn("ping_date", utc_date("ts"))
+
+
 def dedup_exact(pings: DataFrame) -> DataFrame:
     """Collapse the copies that arise when several receivers log one broadcast, and count them."""
     return pings.groupBy(*PING_COLUMNS).agg(F.count("*").alias("copies"), F.min("file_date").alias("first_file_date"))
@@ -69,15 +78,14 @@ def tie_breakers(pings: DataFrame) -> list[str]:
     return [name for name in (*PING_COLUMNS, "file_date") if name in pings.columns and name not in PING_KEY]
 
 
-def preference(pings: DataFrame) -> list[str]:
-    """SQL sort orders by which rows with one key are preferred: lowest values first, known before missing."""
-    return [f"{name} NULLS LAST" for name in tie_breakers(pings)]
+def preference(pings: DataFrame) -> list[Column]:
+    """The sort orders by which rows with one key are preferred: lowest values first, known before missing."""
+    return [F.asc_nulls_last(name) for name in tie_breakers(pings)]
 
 
 def place_among_rivals(pings: DataFrame, within: Sequence[str] = (), then_by: Sequence[str] = ()) -> Column:
     """A row's place, from 1, in the `preference` among the rows that share its key and `within`."""
-    rivals, order = ", ".join((*PING_KEY, *within)), ", ".join((*preference(pings), *then_by))
-    return F.expr(f"row_number() OVER (PARTITION BY {rivals} ORDER BY {order})")
+    return F.row_number().over(Window.partitionBy(*KEY_BY_TIME, *within).orderBy(*preference(pings), *then_by))
 
 
 def with_only(pings: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -1,14 +1,16 @@
-"""The findings of all five rules as one table of flagged events, from a single walk along the tracks."""
+"""The findings of all five rules as one table of flagged events, from a single pass along the tracks."""
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.config import DEFAULT_LIMITS, Limits
+from wakeline.functions.clock import seconds_between
 from wakeline.functions.geo import knots
 from wakeline.operators import rules
-from wakeline.operators.tracks import Tracks, idle_run, is_gap, is_idle, is_impossible, of_first_ping, port_visit
+from wakeline.operators.runs import Measure, Runs, earliest, group_mark, idle_run, port_visit
+from wakeline.operators.tracks import Tracks, is_gap, is_impossible
 from wakeline.operators.weather import with_suspicion
 from wakeline.schemas import PING_KEY
 from wakeline.sources.scratch import stage
@@ -70,26 +72,28 @@ def detect_events(tracks: Tracks, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     The pings are shuffled, sorted and read once. Each is marked for the rules that it matters to, and one
     aggregation measures the episodes of all rules together.
     """
-    is_finding = (
-        F.when(F.col("anomaly_type") == LOITERING, rules.is_loitering(limits))
-        .when(F.col("anomaly_type") == PORT_APPROACH, rules.is_passage(limits))
+    measures = {
+        **rules.passage_measures(tracks, limits),
+        "vessel_type": Measure(F.col("vessel_type"), earliest),
+        "next_ts": Measure(F.col("end_ts"), F.max),
+        "km": Measure(F.col("km"), F.max),
+    }
+    episodes = Runs(tracks.with_steps(), measures, constant=["near_port", "port_name"])
+    is_finding = F.col("label").isNotNull() & (
+        F.when(_is_of(LOITERING), rules.is_loitering(limits))
+        .when(_is_of(PORT_APPROACH), rules.is_passage(limits))
         .otherwise(True)
     )
-    episodes = (
-        _marked_pings(tracks, limits)
-        .groupBy("mmsi", "rule_no", "episode_no", "vessel_name", "near_port", "port_name")
-        .agg(
-            *rules.run_measures(),
-            *rules.visit_measures(limits),
-            *of_first_ping("vessel_type"),
-            *(F.max(name).alias(name) for name in ("next_ts", "elapsed_s", "km")),
-        )
-        .withColumn("anomaly_type", F.get(F.lit(list(ANOMALY_TYPES)), "rule_no"))
-    )
-    findings = stage(episodes.where(is_finding)).withColumn("implied_kn", knots("km", "elapsed_s"))
-    conflicts = rules.identity_inconsistency(findings.where(F.col("anomaly_type") == IDENTITY), PING_CONTEXT)
-    identity_events = stage(_as_events(conflicts.withColumn("anomaly_type", F.lit(IDENTITY)), IDENTITY))
-    return _as_events(findings, GOING_DARK, LOITERING, SPEED, PORT_APPROACH).union(identity_events)
+    pieces = stage(episodes.pieces(_marks(tracks, limits)).where(is_finding | F.col("at_cut")))
+
+    # Names, and runs that reach a cut, can only be judged across slices. Both are few, so they are stored apart.
+    names = pieces.where(_is_of(IDENTITY)).withColumnRenamed("label", "vessel_name")
+    conflicts = rules.identity_inconsistency(names, PING_CONTEXT)
+    across_slices = _as_events(conflicts.withColumn("anomaly_type", F.lit(IDENTITY)), IDENTITY)
+    if tracks.sequences.cut_keys:
+        joined = episodes.joined_up(pieces.where("at_cut")).where(is_finding)
+        across_slices = across_slices.union(_episode_events(joined))
+    return _episode_events(pieces.where(~F.col("at_cut") & ~_is_of(IDENTITY))).union(stage(across_slices))
 
 
 def gap_events(events: DataFrame) -> DataFrame:
@@ -122,25 +126,34 @@ def event_changes(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     return compared.select(*EVENT_KEY, "change_kind", "differs", "latest.*")
 
 
-def _marked_pings(tracks: Tracks, limits: Limits) -> DataFrame:
-    """Each ping once per rule that it matters to, with an `episode_no` that the pings of one finding share.
+def _marks(tracks: Tracks, limits: Limits) -> list[Column]:
+    """For each of the `ANOMALY_TYPES`, the episode that a ping belongs to.
 
-    The identity rule needs the first use of every name, so it takes the pings at which the name changes.
+    A gap or a jump is an episode of one ping. The identity rule needs the first use of every name, so it takes the
+    pings at which the name changes.
     """
-    steps = tracks.steps(previous=["ts", "vessel_name"], visit_no=port_visit(), idle_no=idle_run(limits))
+    window = tracks.window()
+    ping_no = F.row_number().over(window)
+    name = F.col("vessel_name")
     marks = {
-        GOING_DARK: F.when(is_gap(limits=limits), F.col("row_no")),
-        LOITERING: F.when(is_idle(limits), F.col("idle_no")),
-        SPEED: F.when(is_impossible(limits=limits), F.col("row_no")),
-        IDENTITY: F.expr("if(vessel_name <=> prev_vessel_name, NULL, 0L)"),
-        PORT_APPROACH: F.expr("if(near_port, visit_no, NULL)"),
+        GOING_DARK: group_mark(is_gap(limits=limits), ping_no),
+        LOITERING: idle_run(limits).mark(window),
+        SPEED: group_mark(is_impossible(limits=limits), ping_no),
+        IDENTITY: group_mark(~name.eqNullSafe(F.lag(name).over(window)), label=name),
+        PORT_APPROACH: port_visit().mark(window),
     }
-    return (
-        steps.select("*", F.posexplode(F.array(*map(marks.get, ANOMALY_TYPES))).alias("rule_no", "episode_no"))
-        .where("episode_no IS NOT NULL")
-        .withColumnRenamed("end_ts", "next_ts")
-        .withColumn("vessel_name", F.expr(f"if(rule_no = {ANOMALY_TYPES.index(IDENTITY)}, vessel_name, NULL)"))
-    )
+    return [marks[anomaly_type] for anomaly_type in ANOMALY_TYPES]
+
+
+def _is_of(anomaly_type: str) -> Column:
+    return F.col("kind_no") == ANOMALY_TYPES.index(anomaly_type)
+
+
+def _episode_events(episodes: DataFrame) -> DataFrame:
+    described = episodes.withColumns(
+        {"anomaly_type": F.get(F.lit(list(ANOMALY_TYPES)), "kind_no"), "elapsed_s": seconds_between("ts", "next_ts")}
+    ).withColumn("implied_kn", knots("km", "elapsed_s"))
+    return _as_events(described, GOING_DARK, LOITERING, SPEED, PORT_APPROACH)
 
 
 def _as_events(findings: DataFrame, *anomaly_types: str) -> DataFrame:
@@ -148,7 +161,7 @@ def _as_events(findings: DataFrame, *anomaly_types: str) -> DataFrame:
         cases = (f"WHEN '{name}' THEN {getattr(_READINGS[name], field)}" for name in anomaly_types)
         return f"CASE anomaly_type {' '.join(cases)} END"
 
-    return findings.where(F.col("anomaly_type").isin(*anomaly_types)).selectExpr(
+    return findings.selectExpr(
         *EVENT_KEY,
         *PING_CONTEXT,
         f"{by_type('end_ts')} AS end_ts",

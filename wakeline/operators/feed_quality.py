@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.clock import utc_date
 from wakeline.functions.geo import on_globe
-from wakeline.operators.cleaning import valid_pings
+from wakeline.operators.cleaning import KEY_BY_TIME, valid_pings
 from wakeline.operators.profiling import column_counters, equals_counter, preview
 from wakeline.schemas import MOTION_SENTINELS, PING_COLUMNS, PING_FIELDS, PING_KEY, SENTINELS
 
@@ -39,7 +39,7 @@ def duplicate_counts(pings: DataFrame) -> DataFrame:
     versions = pings.groupBy("file_date", *PING_COLUMNS).agg(F.count("*").alias("copies"))
     keys = versions.groupBy("file_date", *PING_KEY).agg(F.sum("copies").alias("copies"), F.count("*").alias("versions"))
     return (
-        keys.withColumn("first_sent", F.min("file_date").over(Window.partitionBy(*PING_KEY)))
+        keys.withColumn("first_sent", F.min("file_date").over(Window.partitionBy(*KEY_BY_TIME)))
         .groupBy("file_date")
         .agg(
             F.expr("sum(copies) AS row_count"),
@@ -64,5 +64,5 @@ def hourly_feed_quality(pings: DataFrame) -> DataFrame:
 
 def first_ping_location(pings: DataFrame) -> DataFrame:
     """Vessel, position and date of the earliest valid report: a real place and day to try a weather service on."""
-    earliest = preview(valid_pings(pings).select(*PING_KEY), ["ts", "mmsi", "lat", "lon"], rows=1)
+    earliest = preview(valid_pings(pings).select(*PING_KEY), KEY_BY_TIME, rows=1)
     return earliest.select("mmsi", "lat", "lon", utc_date("ts").alias("ping_date"))

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from wakeline.functions.text import normalised
 from wakeline.operators.graphs import connected_components
 from wakeline.operators.joins import lookup
+from wakeline.operators.runs import Run, Runs
 from wakeline.operators.sequences import Sequences
-from wakeline.operators.tracks import Tracks, same_value_run
-from wakeline.schemas import IMO_PLACEHOLDER
+from wakeline.operators.tracks import Tracks
+from wakeline.schemas import IMO_PLACEHOLDER, PING_KEY
 from wakeline.sources.scratch import stage
 
 # Each particular of a vessel, and when a reported value of it counts as known.
@@ -24,15 +25,13 @@ _PARTICULARS = {
 
 def name_history(tracks: Tracks) -> DataFrame:
     """One row per spell in which an MMSI used one name; `valid_to` is null for the current one."""
-    named = tracks.with_column("vessel_name", normalised("vessel_name")).where("vessel_name IS NOT NULL")
-    return (
-        named.walk(following=("ts", "vessel_name"), version_no=same_value_run("vessel_name"))
-        .groupBy("mmsi", "version_no", "vessel_name")
-        .agg(
-            F.min("ts").alias("valid_from"),
-            F.expr("max(if(next_vessel_name != vessel_name, next_ts, NULL)) AS valid_to"),
-            F.count("*").alias("pings"),
-        )
+    name = F.col("vessel_name")
+    named = tracks.with_column("vessel_name", normalised("vessel_name"))
+    spells = Runs(named).find(Run(F.when(name.isNotNull(), True), label=name))
+    sequences = tracks.sequences
+    stored = sequences.settle(spells.select(*PING_KEY, "label", "pings"))
+    return sequences.with_row_number(sequences.with_neighbours(stored, ["ts"]), "version_no").selectExpr(
+        "mmsi", "version_no", "label AS vessel_name", "ts AS valid_from", "next_ts AS valid_to", "pings"
     )
 
 
@@ -44,27 +43,33 @@ def first_uses(pings: DataFrame) -> DataFrame:
 
 def new_names(uses: DataFrame) -> DataFrame:
     """Of stored `first_uses`, those after an MMSI's first, numbered and with the name that came before."""
-    numbered = Sequences.plan(uses, "mmsi", ("first_ts", "vessel_name")).walk(uses, previous=["vessel_name"])
-    return numbered.where("row_no > 1").selectExpr(
-        "mmsi", "vessel_name", "row_no AS name_no", "first_ts", "prev_vessel_name AS previous_name"
+    sequences = Sequences.plan(uses, "mmsi", ("first_ts", "vessel_name"))
+    numbered = sequences.with_row_number(sequences.with_neighbours(uses, ["vessel_name"]), "name_no")
+    return numbered.where("name_no > 1").selectExpr(
+        "mmsi", "vessel_name", "name_no", "first_ts", "prev_vessel_name AS previous_name"
     )
 
 
 def dated_particulars(pings: DataFrame) -> DataFrame:
-    """Each ping as a registry entry, in which every known particular is paired with the time it was reported."""
-    dated = (f"if({known}, struct(ts, {name} AS value), NULL) AS {name}" for name, known in _PARTICULARS.items())
-    return pings.selectExpr("mmsi", *dated, "ts AS first_ts", "ts AS last_ts")
+    """Each ping as a registry entry: the particulars it knows, each with the time of its report as `<name>_ts`."""
+    values = (F.when(F.expr(known), F.col(name)).alias(name) for name, known in _PARTICULARS.items())
+    times = (F.when(F.expr(known), F.col("ts")).alias(f"{name}_ts") for name, known in _PARTICULARS.items())
+    return pings.select("mmsi", *values, *times, F.col("ts").alias("first_ts"), F.col("ts").alias("last_ts"))
 
 
 def latest_particulars(entries: DataFrame) -> DataFrame:
     """Reduce registry entries to one per MMSI. Repeats and order do not matter, so the result can be fed in again."""
-    latest = (F.max(name).alias(name) for name in _PARTICULARS)
-    return entries.groupBy("mmsi").agg(*latest, F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))
+    latest = entries.groupBy("mmsi").agg(
+        *(F.max(F.struct(f"{name}_ts", name)).alias(f"latest_{name}") for name in _PARTICULARS),
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+    )
+    return latest.select("mmsi", *(f"latest_{name}.*" for name in _PARTICULARS), "first_ts", "last_ts")
 
 
 def particular_values(entries: DataFrame) -> DataFrame:
     """Registry entries without the times of their particulars."""
-    return entries.selectExpr("mmsi", *(f"{name}.value AS {name}" for name in _PARTICULARS), "first_ts", "last_ts")
+    return entries.select("mmsi", *_PARTICULARS, "first_ts", "last_ts")
 
 
 def identity_clusters(pings: DataFrame, max_sharing: int = 10) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.config import MAX_BROADCAST_ROWS
+from wakeline.sources.scratch import stage
 
 
 def broadcast_if_small(table: DataFrame, row_count: int) -> DataFrame:
@@ -13,6 +14,15 @@ def broadcast_if_small(table: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(table) if row_count <= MAX_BROADCAST_ROWS.get(table.sparkSession) else table
 
 
+def measured(summary: DataFrame) -> DataFrame:
+    """Compute and count a summary of a large table, and ask for a broadcast if it is small.
+
+    Spark would guess its size from the table's, and shuffle the other side of a join before it found out better.
+    """
+    stored = stage(summary)
+    return broadcast_if_small(stored, stored.count())
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join `table` to rows whose keys may be very unevenly spread. A null key matches a null key.
 

@@ -50,7 +50,7 @@ class Lanes:
     @classmethod
     def learn(cls, tracks: Tracks, limits: LaneLimits = LaneLimits(), rule_limits: Limits = DEFAULT_LIMITS) -> "Lanes":
         """Learn from tracks with `sog` and the port context."""
-        steps = port_calls.visit_steps(tracks)
+        steps = port_calls.leg_steps(tracks)
         legs = stage(port_calls.legs(steps, tracks.sequences, rule_limits))
         voyages = stage(port_calls.voyages_of_legs(legs))
         paths = stage(_paths(steps, legs, _on_routes(voyages), rule_limits))
@@ -106,10 +106,10 @@ def _on_routes(voyages: DataFrame) -> DataFrame:
 
 def _paths(steps: DataFrame, legs: DataFrame, routed: DataFrame, limits: Limits) -> DataFrame:
     """Spread each step over evenly spaced points, so that sparse reports still leave an unbroken path."""
-    routed_legs = legs.select(*VOYAGE, "visit_no", "arrived").join(routed, VOYAGE)
+    routed_legs = legs.select(*VOYAGE, "leg_no", "arrived").join(routed, VOYAGE)
     sailed = (
         steps.where((F.col("km") > 0) & ~is_gap(limits=limits) & ~is_impossible(limits=limits))
-        .join(routed_legs, ["mmsi", "visit_no"])
+        .join(routed_legs, ["mmsi", "leg_no"])
         .where("onward OR NOT arrived")
         .selectExpr("*", f"ceil(km / {_POINT_SPACING_KM}D) AS points")
         .selectExpr("*", "explode(sequence(1, points)) AS point_no")

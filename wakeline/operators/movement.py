@@ -6,23 +6,29 @@ from pyspark.sql import functions as F
 from wakeline.config import DEFAULT_LIMITS, Limits
 from wakeline.functions.clock import seconds_between, utc_date
 from wakeline.functions.geo import distance_km, lon_change, wrap_lon
-from wakeline.operators.tracks import Tracks, is_idle, is_impossible
+from wakeline.operators.tracks import Tracks, impossible_between, is_idle, is_impossible
 from wakeline.schemas import PING_KEY, TRACK_ORDER
 
 
 def position_spikes(tracks: Tracks, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """Single bad fixes: the moves to and from the ping are impossible, but the move that skips it is not."""
-    legs = {"in": ("prev_", ""), "out": ("", "next_"), "direct": ("prev_", "next_")}
-    measures = {}
-    for leg, (start, end) in legs.items():
-        measures[f"km_{leg}"] = distance_km(f"{start}lat", f"{start}lon", f"{end}lat", f"{end}lon")
-        measures[f"seconds_{leg}"] = seconds_between(f"{start}ts", f"{end}ts")
-    jump_in, jump_out, jump_direct = (is_impossible(f"km_{leg}", f"seconds_{leg}", limits) for leg in legs)
+    neighbours = {
+        f"{side}_{name}": neighbour(name).over(tracks.window())
+        for side, neighbour in (("prev", F.lag), ("next", F.lead))
+        for name in TRACK_ORDER
+    }
+    legs = {"km_in": ("prev_", ""), "km_out": ("", "next_"), "km_direct": ("prev_", "next_")}
+    jump_in, jump_out, jump_direct = (impossible_between(*ends, limits) for ends in legs.values())
+    is_spike = jump_in & jump_out & ~jump_direct
+    distances = (distance_km(f"{a}lat", f"{a}lon", f"{b}lat", f"{b}lon").alias(name) for name, (a, b) in legs.items())
+    # A ping at a cut has one neighbour in each of its two slices, so it stays undecided until its copies are merged.
     return (
-        tracks.walk(TRACK_ORDER, TRACK_ORDER)
-        .withColumns(measures)
-        .where(jump_in & jump_out & ~jump_direct)
-        .select(*PING_KEY, "km_in", "km_out", "km_direct")
+        tracks.overlapping.withColumns(neighbours)
+        .where(F.coalesce(is_spike, F.lit(True)))
+        .groupBy(*PING_KEY)
+        .agg(*(F.max(name).alias(name) for name in neighbours))
+        .where(is_spike)
+        .select(*PING_KEY, *distances)
     )
 
 

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from wakeline.config import DEFAULT_LIMITS, Limits
 from wakeline.functions.clock import DAY_S, period_no, utc_date
 from wakeline.operators.joins import lookup
+from wakeline.operators.rules import visit_measures
+from wakeline.operators.runs import Runs, port_visit
 from wakeline.operators.sequences import Sequences
-from wakeline.operators.tracks import Tracks, is_gap, is_impossible, of_first_ping, port_visit
-from wakeline.schemas import TRACK_ORDER
+from wakeline.operators.tracks import Tracks, is_gap, is_impossible
+from wakeline.sources.scratch import stage
 
 _TRAVEL = ("sailed_km", "gaps", "impossible_moves")
 _QUARTER_S = 900
@@ -21,34 +23,31 @@ _QUARTER_S = 900
 
 def port_visits(tracks: Tracks, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """Every unbroken run of pings in one port's zone, and whether the vessel `arrived`, that is, stopped there."""
-    return (
-        tracks.walk(visit_no=port_visit())
-        .where("near_port")
-        .groupBy("mmsi", "visit_no", "port_id")
-        .agg(
-            F.min("ts").alias("ts"),
-            F.max("ts").alias("end_ts"),
-            F.count("*").alias("pings"),
-            F.min("port_km").alias("closest_km"),
-            F.min("sog").alias("min_sog"),
-            _arrived(limits),
-        )
-    )
+    described = ("port_id", "ts", "end_ts", "pings", "closest_km", "min_sog")
+    visits = Runs(tracks, visit_measures(), constant=["port_id"]).find(port_visit())
+    stored = tracks.sequences.settle(visits.select("mmsi", "lat", "lon", *described))
+    arrived = (F.col("min_sog") <= limits.still_kn).eqNullSafe(True).alias("arrived")
+    return tracks.sequences.with_row_number(stored, "visit_no").select("mmsi", "visit_no", *described, arrived)
 
 
 def voyages(tracks: Tracks, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """The travel between each two consecutive arrivals of a vessel, with its gaps and impossible moves."""
-    return voyages_of_legs(legs(visit_steps(tracks), tracks.sequences, limits))
+    return voyages_of_legs(legs(leg_steps(tracks), tracks.sequences, limits))
+
 
+def leg_steps(tracks: Tracks) -> DataFrame:
+    """Every ping with its step to the next, and the `leg_no` that a visit shares with the open water after it.
 
-def visit_steps(tracks: Tracks) -> DataFrame:
-    """Every ping with its step to the next, the `visit_no` of the latest visit, and whether it is `onward` of that."""
-    steps = tracks.steps("port_id", visit_no=port_visit())
-    return steps.where("visit_no > 0").selectExpr("*", "NOT (port_id = next_port_id) <=> true AS onward")
+    A step is `onward` unless it lies within the visit.
+    """
+    steps = tracks.steps("port_id").withColumn("onward", ~(F.col("port_id") == F.col("next_port_id")).eqNullSafe(True))
+    enters_port = (F.col("onward") & F.col("next_port_id").isNotNull()).cast("int")
+    counted = tracks.sequences.with_running_total(steps, "entries", enters_port)
+    return counted.withColumn("leg_no", F.col("entries") - enters_port).drop("entries")
 
 
 def legs(steps: DataFrame, sequences: Sequences, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
-    """Reduce `visit_steps` to one row per visit and the open water after it; `voyage_no` counts arrivals so far.
+    """Reduce `leg_steps` to one row per leg; `voyage_no` counts the vessel's arrivals so far.
 
     A leg's travel leaves out the steps within the visit if the vessel arrived, since those belong to no voyage.
     """
@@ -58,10 +57,19 @@ def legs(steps: DataFrame, sequences: Sequences, limits: Limits = DEFAULT_LIMITS
         F.when(arrived, F.sum(F.when(F.col("onward"), amount))).otherwise(F.sum(amount)).alias(name)
         for name, amount in zip(_TRAVEL, amounts)
     )
-    grouped = steps.groupBy("mmsi", "visit_no").agg(
-        *of_first_ping(*TRACK_ORDER, "port_id"), F.expr("max(if(near_port, ts, NULL)) AS left_ts"), arrived, *travel
+    grouped = steps.groupBy("mmsi", "leg_no").agg(
+        F.max("port_id").alias("port_id"),
+        F.min("ts").alias("ts"),
+        F.max(F.when(F.col("near_port"), F.col("ts"))).alias("left_ts"),
+        arrived,
+        *travel,
     )
-    return sequences.with_running_total(sequences.settle(grouped), "voyage_no", F.col("arrived").cast("int"))
+    in_order = Sequences("mmsi", ("leg_no",))
+    if sequences.cut_keys:
+        # A vessel with that many pings may have as many legs.
+        grouped = stage(grouped)
+        in_order = Sequences.plan(grouped, in_order.key, in_order.order)
+    return in_order.with_running_total(grouped, "voyage_no", F.col("arrived").cast("int"))
 
 
 def voyages_of_legs(legs: DataFrame) -> DataFrame:

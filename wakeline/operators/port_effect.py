@@ -2,13 +2,14 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.config import DEFAULT_LIMITS, Limits
 from wakeline.operators.ports import FLAT_RADIUS_KM, label_port_context
-from wakeline.operators.rules import is_loitering, run_measures
-from wakeline.operators.tracks import Tracks, idle_run, is_idle
+from wakeline.operators.rules import is_loitering
+from wakeline.operators.runs import Runs, idle_run
+from wakeline.operators.tracks import Tracks
 from wakeline.schemas import HARBOR_RADIUS_KM
 
 SETTINGS = ("none", "flat", "tiered")
@@ -19,34 +20,27 @@ def port_context_effect(
 ) -> DataFrame:
     """Loitering totals with ports ignored (`none`), with one `flat` radius and with `tiered` radii. Needs `sog`.
 
-    Runs are formed anew for each setting, since a port zone can split a run as well as remove it. One walk does all.
+    Runs are formed anew for each setting, since a port zone can split a run as well as remove it. One pass does all.
     """
-    pings = tracks.pings.withColumn("near_none", F.lit(False))
+    pings = tracks.overlapping.withColumn("near_none", F.lit(False))
     for setting, radius in (("flat", flat_radius_km), ("tiered", HARBOR_RADIUS_KM)):
         pings = label_port_context(pings, ports, radius).selectExpr(*pings.columns, f"near_port AS near_{setting}")
-    walked = replace(tracks, pings=pings).walk(**{f"run_{name}": idle_run(limits, f"near_{name}") for name in SETTINGS})
-    run_nos = F.array(*(F.when(is_idle(limits, f"near_{name}"), F.col(f"run_{name}")) for name in SETTINGS))
-    per_vessel = (
-        walked.select("*", F.posexplode(run_nos).alias("setting_no", "run_no"))
-        .where("run_no IS NOT NULL")
-        .groupBy("mmsi", "setting_no", "run_no")
-        .agg(*run_measures())
-        .where(is_loitering(limits))
-        .groupBy("mmsi", "setting_no")
-        .agg(F.count("*").alias("flags"), F.sum("duration_s").alias("duration_s"))
+    kinds = [idle_run(limits, f"near_{setting}") for setting in SETTINGS]
+    flags = Runs(replace(tracks, overlapping=pings)).find(*kinds, wanted=is_loitering(limits))
+    per_vessel = flags.groupBy("mmsi", "kind_no").agg(
+        F.count("*").alias("flags"), F.lit(1).alias("vessels"), F.sum("duration_s").alias("total_duration_s")
     )
+    return per_vessel.select(F.inline(F.array(*map(_totals, SETTINGS))))
 
-    def total(amount: str, setting_no: int) -> str:
-        return f"coalesce(sum({amount}) FILTER (WHERE setting_no = {setting_no}), 0)"
-
-    totals = ", ".join(
-        f"""struct(
-            '{name}' AS setting,
-            {total("flags", number)} AS flags,
-            {total("1", number)} AS vessels,
-            {total("duration_s", number)} AS total_duration_s,
-            1 - try_divide({total("flags", number)}, {total("flags", 0)}) AS reduction
-        )"""
-        for number, name in enumerate(SETTINGS)
+
+def _totals(setting: str) -> Column:
+    """One row of the result as an aggregate over all vessels, so that a setting without flags has its row too."""
+    return F.struct(
+        F.lit(setting).alias("setting"),
+        *(_total(name, setting).alias(name) for name in ("flags", "vessels", "total_duration_s")),
+        (1 - F.try_divide(_total("flags", setting), _total("flags", "none"))).alias("reduction"),
     )
-    return per_vessel.selectExpr(f"inline(array({totals}))")
+
+
+def _total(name: str, setting: str) -> Column:
+    return F.zeroifnull(F.sum(F.when(F.col("kind_no") == SETTINGS.index(setting), F.col(name))))

@@ -9,16 +9,8 @@ from wakeline.config import DEFAULT_LIMITS, Limits
 from wakeline.functions.clock import period_no, seconds_between
 from wakeline.functions.geo import distance_km
 from wakeline.functions.text import normalised
-from wakeline.operators.tracks import (
-    SEGMENT_COLUMNS,
-    Tracks,
-    idle_run,
-    is_gap,
-    is_idle,
-    is_impossible,
-    of_first_ping,
-    port_visit,
-)
+from wakeline.operators.runs import Measure, Runs, idle_run, port_visit
+from wakeline.operators.tracks import SEGMENT_COLUMNS, Tracks, is_gap, is_impossible
 from wakeline.schemas import PING_KEY, TRACK_ORDER
 
 
@@ -47,23 +39,12 @@ def heard_periods(pings: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFram
 
 def loitering(tracks: Tracks, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """Extended runs of lying still in open water. Needs `sog` and the port context."""
-    idle = tracks.walk(run_no=idle_run(limits)).where(is_idle(limits))
-    return idle.groupBy("mmsi", "run_no").agg(*run_measures()).where(is_loitering(limits)).drop("run_no")
-
-
-def run_measures() -> list[Column]:
-    """Aggregates over a run: the time and position of its first ping, `end_ts`, `duration_s` and `pings`."""
-    return [
-        F.expr("min(ts) AS ts"),
-        *of_first_ping("lat", "lon"),
-        F.expr("max(ts) AS end_ts"),
-        seconds_between("min(ts)", "max(ts)").alias("duration_s"),
-        F.expr("count(*) AS pings"),
-    ]
+    runs = Runs(tracks).find(idle_run(limits), wanted=is_loitering(limits))
+    return runs.select(*PING_KEY, "end_ts", "duration_s", "pings")
 
 
 def is_loitering(limits: Limits = DEFAULT_LIMITS) -> Column:
-    """Whether the `run_measures` of an idle run amount to loitering."""
+    """Whether an idle run is long enough to be loitering."""
     return F.expr(f"pings >= {limits.loiter_pings} AND duration_s >= {limits.loiter_s}")
 
 
@@ -88,9 +69,8 @@ def identity_inconsistency(pings: DataFrame, carried: Sequence[str] = ()) -> Dat
         F.expr("count(*) AS name_count"),
         F.expr("array_join(sort_array(collect_list(name)), '|') AS all_names"),
     )
-    second = names.withColumn(
-        "name_no", F.row_number().over(Window.partitionBy("mmsi").orderBy("first"))
-    ).where("name_no = 2")
+    name_no = F.row_number().over(Window.partitionBy("mmsi").orderBy("first"))
+    second = names.withColumn("name_no", name_no).where("name_no = 2")
     return second.join(summary, "mmsi").selectExpr(
         "mmsi", "first.*", "first_name", "name AS second_name", "name_count", "all_names"
     )
@@ -98,23 +78,26 @@ def identity_inconsistency(pings: DataFrame, carried: Sequence[str] = ()) -> Dat
 
 def port_approach_no_arrival(tracks: Tracks, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """Passages through a port's zone without a stop. Needs `sog` and the port context."""
-    return (
-        tracks.steps(previous=["ts"], visit_no=port_visit())
-        .where("near_port")
-        .groupBy("mmsi", "visit_no", "port_id", "port_name")
-        .agg(*run_measures(), *visit_measures(limits))
-        .where(is_passage(limits))
-        .select(*PING_KEY, "end_ts", "port_id", "port_name", "pings", "closest_km")
-    )
+    visits = Runs(tracks, passage_measures(tracks, limits), constant=["port_id", "port_name"])
+    passages = visits.find(port_visit(), wanted=is_passage(limits))
+    return passages.select(*PING_KEY, "end_ts", "port_id", "port_name", "pings", "closest_km")
 
 
-def visit_measures(limits: Limits = DEFAULT_LIMITS) -> list[Column]:
-    """Aggregates over a visit's steps: `closest_km`, `min_sog`, and whether the vessel was `heard` in and out."""
-    unbroken = (seconds_between("prev_ts", "ts") <= limits.gap_s) & ~is_gap(limits=limits)
-    heard = F.bool_and(unbroken.eqNullSafe(True)).alias("heard")
-    return [F.expr("min(port_km) AS closest_km"), F.expr("min(sog) AS min_sog"), heard]
+def visit_measures() -> dict[str, Measure]:
+    """How close a visit came to the port, and how slow it got."""
+    return {"closest_km": Measure(F.col("port_km"), F.min), "min_sog": Measure(F.col("sog"), F.min)}
+
+
+def passage_measures(tracks: Tracks, limits: Limits = DEFAULT_LIMITS) -> dict[str, Measure]:
+    """`visit_measures`, and `heard_sides`: on how many sides of its pings another lies with no gap in between."""
+    second = F.unix_seconds("ts")
+    before, after = (
+        F.when(F.abs(second - neighbour(second).over(tracks.window())) <= limits.gap_s, 1).otherwise(0)
+        for neighbour in (F.lag, F.lead)
+    )
+    return {**visit_measures(), "heard_sides": Measure(before + after, F.sum)}
 
 
 def is_passage(limits: Limits = DEFAULT_LIMITS) -> Column:
-    """Whether `visit_measures` show that the vessel never stopped. During a gap it might have, unseen."""
-    return F.expr(f"heard AND min_sog > {limits.still_kn}D")
+    """Whether `passage_measures` show that the vessel never stopped. During a gap it might have, unseen."""
+    return F.expr(f"heard_sides = 2 * pings AND min_sog > {limits.still_kn}D")

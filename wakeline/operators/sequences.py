@@ -1,212 +1,200 @@
-"""Ordered work per key (neighbours, runs, running totals) that never puts a very large key in one task.
+"""Ordered work per key that never puts a very large key in one task.
 
 A window partitioned by vessel sorts each vessel in a single task, and a default MMSI can hold a third of a feed.
-`Sequences` cuts such keys into slices at positions taken from a small probe of the rows, runs the windows per slice,
-and hands each slice the few values it needs from the others. The cuts affect only the spread of work, never a result.
+`Sequences` cuts such keys into slices at rows taken from a small probe, and runs the windows per slice. What a slice
+needs from the others reaches it in one of two ways:
+
+- `overlapping` lends it the first row of the next slice. That costs no further pass, and is all that work on pairs
+  of consecutive rows needs.
+- `with_neighbours` and the running aggregates read the rows of the cut keys a second time, reduce them to one row
+  per slice and hand that on.
+
+The cuts affect only the spread of work, never a result.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from wakeline.config import MIN_SLICE_ROWS, shuffle_partitions
+from wakeline.operators.joins import broadcast_if_small
 from wakeline.sources.scratch import stage
 
 SLICE = "_slice"
+BORROWED = "_borrowed"
 
 _SLICES_PER_PARTITION = 4
 _MAX_PARTITIONS = 5_000
 _PROBES_PER_SLICE = 32
-_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
-_BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-
-
-class Run(NamedTuple):
-    """A way of dividing a key's rows into runs.
-
-    `state` is SQL for what a row tells the next one; rows where it is null are passed over. `starts` takes SQL for
-    the state before and for a row's own, and returns SQL for whether a run starts at that row. Before a key's first
-    state comes null, which must start a run wherever any other state would.
-    """
-
-    state: str
-    starts: Callable[[str, str], str]
+_EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "timeZone": "UTC"}
 
 
 @dataclass(frozen=True)
 class Sequences:
-    """How to walk the rows of each `key` in ascending `order`, nulls first.
+    """How to go through the rows of each `key` in ascending `order`, nulls first.
 
-    A plan also serves any table derived from the planned rows that keeps those columns. Where keys are cut, the
-    methods add the column `SLICE`; leaving it in place lets the next window use the same shuffle and sort.
+    Except for `overlapping`, a plan also serves any table derived from the planned rows that keeps those columns.
+    Where keys are cut, the methods add the column `SLICE`; leaving it in place lets the next window use the same
+    shuffle and sort.
     """
 
     key: str
     order: tuple[str, ...]
     cut_keys: tuple = ()
-    search_tree: tuple[Column, ...] = ()
-    """The cuts as a binary search tree, one literal array per level."""
+    cuts: tuple[str, ...] = ()
+    """The key and order values of the rows at which a new slice begins, ascending, as JSON of `position_type`."""
+    position_type: StructType | None = None
     has_large_tie: bool = False
     """Whether a single position fills whole slices. No cut can divide it, so reduce such ties beforehand."""
 
     @classmethod
-    def plan(cls, rows: DataFrame, key: str, order: Sequence[str]) -> "Sequences":
-        """Cut the keys that alone would fill a shuffle partition. This reads `rows`, which should be a plain scan.
+    def plan(cls, rows: DataFrame, key: str, order: Sequence[str], row_count: int | None = None) -> "Sequences":
+        """Cut the keys that alone fill half a shuffle partition. This reads `rows`, which should be a plain scan.
 
-        The number of slices is capped, which bounds the probe, the cuts and what is broadcast later.
+        `row_count` may be an upper bound that is cheaper to get than the true count. The number of slices is capped,
+        which bounds the probe, the cuts and what is broadcast later.
         """
         spark = rows.sparkSession
         order = tuple(order)
-        row_count = rows.count()
+        row_count = rows.count() if row_count is None else row_count
         min_rows = MIN_SLICE_ROWS.get(spark)
         if row_count < 3 * min_rows:
             return cls(key, order)
 
-        partition_rows = max(min_rows, row_count // min(shuffle_partitions(spark), _MAX_PARTITIONS))
+        partition_rows = row_count // min(shuffle_partitions(spark), _MAX_PARTITIONS)
+        max_uncut_rows = max(min_rows, partition_rows // 2)
         slice_rows = max(min_rows, partition_rows // _SLICES_PER_PARTITION)
         stride = min(_PROBES_PER_SLICE, slice_rows)
         positions = rows.select(key, *order)
+        every_stride = F.sequence(F.lit(stride), F.size("probes") - 1, F.lit(stride))
         cuts_by_key = dict(
             positions.where(F.col(key).isNotNull())
             .sample(stride / slice_rows, seed=0)
             .groupBy(key)
             .agg(F.sort_array(F.collect_list(F.struct(key, *order))).alias("probes"))
-            .where(f"size(probes) > {partition_rows * stride // slice_rows}")
-            .selectExpr(key, f"transform(sequence({stride}, size(probes) - 1, {stride}), i -> to_json(probes[i]))")
+            .where(F.size("probes") > max_uncut_rows * stride // slice_rows)
+            .select(key, F.transform(every_stride, lambda place: F.to_json(F.get("probes", place), _EXACT_JSON)))
             .collect()
         )
-        cuts = [cut for value in sorted(cuts_by_key) for cut in cuts_by_key[value]]
-        levels = (cuts[(1 << bit) - 1 :: 2 << bit] for bit in reversed(range(len(cuts).bit_length())))
-        tree = tuple(F.from_json(F.lit(f"[{','.join(level)}]"), ArrayType(positions.schema)) for level in levels)
-        return cls(key, order, tuple(cuts_by_key), tree, has_large_tie=len(set(cuts)) < len(cuts))
-
-    def first_of_ties(self, rows: DataFrame, preference: Sequence[str]) -> DataFrame:
-        """Of the rows at one non-null position of a key, keep the first by the SQL sort orders in `preference`."""
-        window = self._window_sql(*preference)
-        repeated = " AND ".join(f"{name} <=> lag({name}) OVER ({window})" for name in self.order)
-        return self._sliced(rows).selectExpr("*", f"{repeated} AS _repeated").where("NOT _repeated").drop("_repeated")
-
-    def walk(
-        self, rows: DataFrame, previous: Sequence[str] = (), following: Sequence[str] = (), **runs: Run
-    ) -> DataFrame:
-        """Add `row_no`, and `prev_<name>` and `next_<name>` from the adjacent rows, which are null at a key's ends.
+        probed = [cut for value in sorted(cuts_by_key) for cut in cuts_by_key[value]]
+        cuts = tuple(dict.fromkeys(probed))
+        return cls(key, order, tuple(cuts_by_key), cuts, positions.schema, has_large_tie=len(cuts) < len(probed))
+
+    @property
+    def group(self) -> tuple[str, ...]:
+        """The columns that name a slice. Grouping by these and more needs no shuffle after a `window`."""
+        return (self.key, SLICE) if self.cut_keys else (self.key,)
+
+    def window(self, *tie_break: Column) -> WindowSpec:
+        """A window over one slice at a time, for rows that are `sliced`."""
+        return Window.partitionBy(*self.group).orderBy(*self.order, *tie_break)
+
+    def is_cut(self) -> Column:
+        """Whether a row's key lies in more than one slice."""
+        return F.col(self.key).isin(*self.cut_keys) if self.cut_keys else F.lit(False)
+
+    def sliced(self, rows: DataFrame) -> DataFrame:
+        """Add `SLICE`, the number of cuts at or before the row. A binary search finds it bit by bit."""
+        if not self.cut_keys or SLICE in rows.columns:
+            return rows
+        rows = rows.withColumns({"_position": self._position(), SLICE: F.lit(0)})
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            midpoints = self._positions(self.cuts[2**bit - 1 :: 2 ** (bit + 1)])
+            is_past = F.when(F.col("_position") >= F.get(midpoints, SLICE), 1).otherwise(0)
+            rows = rows.withColumn(SLICE, 2 * F.col(SLICE) + is_past)
+        return rows.drop("_position")
 
-        Each keyword adds a column that counts the key's runs of that kind up to the row.
+    def overlapping(self, rows: DataFrame) -> DataFrame:
+        """`sliced`, with a `BORROWED` copy of each slice's first row at the end of the slice before.
+
+        Any two consecutive rows then lie together in exactly one slice. `rows` must hold every planned position.
         """
-        rows = self._sliced(rows)
-        window = self._window_sql()
-        neighbours = {f"prev_{name}": f"lag({name})" for name in previous}
-        neighbours |= {f"next_{name}": f"lead({name})" for name in following}
-        walked = rows.selectExpr(
-            "*",
-            f"bigint(row_number() OVER ({window})) AS row_no",
-            f"lead(false, 1, true) OVER ({window}) AS _is_last",
-            *(f"{sql} OVER ({window}) AS {name}" for name, sql in neighbours.items()),
-            *(f"lag({run.state}) IGNORE NULLS OVER ({window}) AS _before_{name}" for name, run in runs.items()),
-        )
-        starts = {name: run.starts(f"_before_{name}", run.state) for name, run in runs.items()}
-        walked = walked.selectExpr(
-            "*", *(f"count_if({sql}) OVER ({window} {_SO_FAR}) AS {name}" for name, sql in starts.items())
+        if not self.cut_keys:
+            return rows.withColumn(BORROWED, F.lit(False))
+        cuts = self._positions(self.cuts)
+        is_at_cut = self._position() == F.get(cuts, F.col(SLICE) - 1)
+        copies = F.when(is_at_cut, F.lit([False, True])).otherwise(F.lit([False]))
+        # Cuts that differ only in the sign of a zero are equal, so the slice before is the one ending at the first.
+        slice_before = (F.array_position(cuts, self._position()) - 1).cast("int")
+        return (
+            self.sliced(rows)
+            .withColumn(BORROWED, F.explode(copies))
+            .withColumn(SLICE, F.when(F.col(BORROWED), slice_before).otherwise(F.col(SLICE)))
         )
+
+    def first_of_ties(self, rows: DataFrame, preference: Sequence[Column]) -> DataFrame:
+        """Of the rows at one non-null position of a slice, keep the first by the sort orders in `preference`."""
+        window = self.window(*preference)
+        is_repeat = F.lit(True)
+        for name in self.order:
+            is_repeat &= F.lag(name).over(window).eqNullSafe(F.col(name))
+        return self.sliced(rows).withColumn("_is_repeat", is_repeat).where("NOT _is_repeat").drop("_is_repeat")
+
+    def with_neighbours(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Add `prev_<name>` and `next_<name>` from the adjacent rows; they are null at a key's ends."""
+        rows, window = self.sliced(rows), self.window()
+        values, position = F.struct(*columns), F.struct(*self.order)
+        result = rows.withColumns({"_prev": F.lag(values).over(window), "_next": F.lead(values).over(window)})
         if self.cut_keys:
-            walked = self._joined_up(walked, previous, following, runs)
-        return walked.selectExpr(*rows.columns, "row_no", *neighbours, *runs)
+            result = self._with_slice_summary(
+                result,
+                rows,
+                F.lag(F.max_by(values, position)).over(self._slices_in_order()).alias("_before_slice"),
+                F.lead(F.min_by(values, position)).over(self._slices_in_order()).alias("_after_slice"),
+            ).withColumns({"_prev": F.coalesce("_prev", "_before_slice"), "_next": F.coalesce("_next", "_after_slice")})
+        neighbours = (f"_{side}.{name} AS {side}_{name}" for side in ("prev", "next") for name in columns)
+        return result.selectExpr(*rows.columns, *neighbours)
 
     def with_running_total(self, rows: DataFrame, name: str, amount: Column) -> DataFrame:
         """Add the sum of a non-null amount over the key's rows up to and including this one."""
-        with_earlier_slices = F.expr(f"{name} + coalesce(_handed, 0)")
+        with_earlier_slices = F.col(name) + F.zeroifnull("_earlier_slices")
         return self._with_running(rows, name, F.sum, amount, Window.currentRow, with_earlier_slices)
 
+    def with_row_number(self, rows: DataFrame, name: str) -> DataFrame:
+        """Number each key's rows from 1."""
+        return self.with_running_total(rows, name, F.lit(1))
+
     def with_earlier_max(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add the greatest value of the key's rows before this one; null for the first."""
-        return self._with_running(rows, name, F.max, value, -1, F.greatest(name, "_handed"))
-
-    def slice_window(self, rows: DataFrame) -> tuple[DataFrame, WindowSpec]:
-        """The rows and a window over one slice at a time, for work that may start afresh at a cut."""
-        return self._sliced(rows), Window.partitionBy(*self._group()).orderBy(*self.order)
+        return self._with_running(rows, name, F.max, value, -1, F.greatest(name, "_earlier_slices"))
 
     def settle(self, rows: DataFrame) -> DataFrame:
         """Store an intermediate result if keys are cut, since each further step then reads their rows twice."""
         return stage(rows) if self.cut_keys else rows
 
-    def _sliced(self, rows: DataFrame) -> DataFrame:
-        """A row's slice is the number of cuts at or before it; each level of the tree gives one bit of that number."""
-        if not self.cut_keys or SLICE in rows.columns:
-            return rows
-        rows = rows.withColumns({"_position": F.when(self._is_cut(), F.struct(self.key, *self.order)), SLICE: F.lit(0)})
-        for level in self.search_tree:
-            past_cut = F.when(F.col("_position") >= F.get(level, SLICE), 1).otherwise(0)
-            rows = rows.withColumn(SLICE, 2 * F.col(SLICE) + past_cut)
-        return rows.drop("_position")
-
-    def _joined_up(
-        self, walked: DataFrame, previous: Sequence[str], following: Sequence[str], runs: Mapping[str, Run]
-    ) -> DataFrame:
-        """Correct a walk that started afresh in each slice, from the few rows at the slices' ends.
-
-        A slice's first run is `extra` if it only continues the last run of the slices before.
-        """
-        across = f"PARTITION BY {self.key} ORDER BY {SLICE}"
-        is_end = ["row_no = 1", "_is_last"]
-        per_slice = {"row_no": "max(row_no)"}
-        corrected = {"row_no": "row_no + coalesce(_handed.earlier_row_no, 0)"}
-        for name in previous:
-            per_slice[f"prev_{name}"] = f"lag(max_by({name}, row_no)) OVER ({across})"
-            corrected[f"prev_{name}"] = f"if(row_no = 1, _handed.prev_{name}, prev_{name})"
-        for name in following:
-            per_slice[f"next_{name}"] = f"lead(min_by({name}, row_no)) OVER ({across})"
-            corrected[f"next_{name}"] = f"if(_is_last, _handed.next_{name}, next_{name})"
-        for name, run in runs.items():
-            is_first = f"_before_{name} IS NULL AND {run.state} IS NOT NULL"
-            inherited = f"(lag(max_by(coalesce({run.state}, _before_{name}), row_no)) IGNORE NULLS OVER ({across}))"
-            really_starts = run.starts(inherited, f"(first({run.state}) FILTER (WHERE {is_first}))")
-            extra = f"coalesce(max({name}) FILTER (WHERE {is_first}) - int(({really_starts}) <=> true), 0)"
-            is_end.append(is_first)
-            per_slice |= {name: f"max({name}) - {extra}", f"extra_{name}": extra}
-            own = f"greatest({name} - coalesce(_handed.extra_{name}, 0), 0)"
-            corrected[name] = f"{own} + coalesce(_handed.earlier_{name}, 0)"
-
-        ends = self._cut_slices(walked.where(" OR ".join(is_end)))
-        slices = ends.agg(*(F.expr(f"{sql} AS {name}") for name, sql in per_slice.items()))
-        earlier = (f"sum({name}) OVER ({across} {_BEFORE}) AS earlier_{name}" for name in ("row_no", *runs))
-        handed = slices.selectExpr(self.key, SLICE, f"struct({', '.join((*per_slice, *earlier))}) AS _handed")
-        return self._receive(walked, handed).withColumns({name: F.expr(sql) for name, sql in corrected.items()})
-
     def _with_running(
         self, rows: DataFrame, name: str, aggregate: Callable, value: Column, last_row: int, corrected: Column
     ) -> DataFrame:
-        rows, window = self.slice_window(rows)
-        result = rows.withColumn(name, aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, last_row)))
+        rows = self.sliced(rows)
+        so_far = self.window().rowsBetween(Window.unboundedPreceding, last_row)
+        result = rows.withColumn(name, aggregate(value).over(so_far))
         if not self.cut_keys:
             return result
-        earlier_slices = Window.partitionBy(self.key).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-        handed = self._cut_slices(rows).agg(aggregate(aggregate(value)).over(earlier_slices).alias("_handed"))
-        return self._receive(result, handed).withColumn(name, corrected).drop("_handed")
+        earlier = self._slices_in_order().rowsBetween(Window.unboundedPreceding, -1)
+        summary = aggregate(aggregate(value)).over(earlier).alias("_earlier_slices")
+        return self._with_slice_summary(result, rows, summary).withColumn(name, corrected).drop("_earlier_slices")
 
-    def _cut_slices(self, rows: DataFrame) -> GroupedData:
-        return rows.where(self._is_cut()).groupBy(self.key, SLICE)
+    def _with_slice_summary(self, result: DataFrame, rows: DataFrame, *summary: Column) -> DataFrame:
+        """Aggregate `rows` per slice of a cut key, and join that to `result`."""
+        slices = rows.where(self.is_cut()).groupBy(*self.group).agg(*summary)
+        return result.join(broadcast_if_small(slices, len(self.cuts) + len(self.cut_keys)), list(self.group), "left")
 
-    def _receive(self, rows: DataFrame, handed: DataFrame) -> DataFrame:
-        """`handed` has one row per slice of a cut key, so at most twice as many rows as there are cuts."""
-        return rows.join(F.broadcast(handed), [self.key, SLICE], "left")
+    def _slices_in_order(self) -> WindowSpec:
+        return Window.partitionBy(self.key).orderBy(SLICE)
 
-    def _is_cut(self) -> Column:
-        return F.col(self.key).isin(*self.cut_keys)
-
-    def _group(self) -> tuple[str, ...]:
-        return (self.key, SLICE) if self.cut_keys else (self.key,)
+    def _position(self) -> Column:
+        return F.when(self.is_cut(), F.struct(self.key, *self.order))
 
-    def _window_sql(self, *tie_break: str) -> str:
-        return f"PARTITION BY {', '.join(self._group())} ORDER BY {', '.join((*self.order, *tie_break))}"
+    def _positions(self, cuts: Sequence[str]) -> Column:
+        """One constant array. As JSON, thousands of cuts reach Spark in a single call."""
+        return F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(self.position_type), _EXACT_JSON)
 
 
 def with_rank(rows: DataFrame, name: str, order: Sequence[Column], within: str | None = None) -> DataFrame:
     """Number rows from 1 by ascending `order`, per value of `within` or overall, without a single-task sort."""
     sort_keys = {f"_rank_by_{place}": value for place, value in enumerate(order)}
     keyed = stage(rows.withColumns({"_ranking": F.col(within) if within else F.lit(0), **sort_keys}))
-    ranked = Sequences.plan(keyed, "_ranking", list(sort_keys)).with_running_total(keyed, name, F.lit(1))
-    return ranked.select(*rows.columns, name)
+    return Sequences.plan(keyed, "_ranking", list(sort_keys)).with_row_number(keyed, name).select(*rows.columns, name)

@@ -28,7 +28,7 @@ def simplify_tracks(tracks: Tracks, tolerance_km: float = 0.2, limits: Limits =
 
     The ends of every track and of every signal gap always stay.
     """
-    pings, window = tracks.sequences.slice_window(tracks.pings)
+    pings, window = tracks.pings, tracks.window()
     second = F.unix_seconds("ts")
     heard_around = (second - F.lag(second).over(window) <= limits.gap_s) & (
         F.lead(second).over(window) - second <= limits.gap_s

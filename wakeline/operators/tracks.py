@@ -1,9 +1,8 @@
-"""Clean pings seen as tracks: consecutive pings, runs, and what follows from them."""
+"""Clean pings seen as tracks, and the moves between consecutive pings."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from wakeline.config import DEFAULT_LIMITS, Limits
@@ -11,7 +10,7 @@ from wakeline.functions.clock import seconds_between
 from wakeline.functions.geo import KM_PER_NAUTICAL_MILE, distance_km, distance_sql, knots
 from wakeline.operators import cleaning
 from wakeline.operators.ports import label_port_context
-from wakeline.operators.sequences import Run, Sequences
+from wakeline.operators.sequences import BORROWED, Sequences
 from wakeline.schemas import PING_KEY, TRACK_ORDER
 
 SEGMENT_COLUMNS = (*PING_KEY, "end_ts", "end_lat", "end_lon", "elapsed_s", "km", "implied_kn")
@@ -19,55 +18,61 @@ SEGMENT_COLUMNS = (*PING_KEY, "end_ts", "end_lat", "end_lon", "elapsed_s", "km",
 
 @dataclass(frozen=True)
 class Tracks:
-    """Clean `pings`, together with the plan for walking each vessel's pings in order."""
+    """Clean pings, laid out so that each vessel's can be gone through in order, however many it has."""
 
-    pings: DataFrame
+    overlapping: DataFrame
+    """The pings by slice. A slice that is not its vessel's last ends in a borrowed copy of the next ping."""
     sequences: Sequences
 
     @classmethod
     def from_raw(cls, raw: DataFrame, *columns: str) -> "Tracks":
-        """Clean raw pings, keeping the key and `columns`. Deduplication shares its shuffle and sort with the walk."""
-        sequences = Sequences.plan(raw, "mmsi", TRACK_ORDER)
+        """Clean raw pings, keeping the key and `columns`. Later windows reuse the shuffle and sort of deduplication."""
         valid = cleaning.valid_pings(cleaning.with_only(raw, columns))
+        sequences = Sequences.plan(valid, "mmsi", TRACK_ORDER, raw.count())
         if sequences.has_large_tie:
             valid = cleaning.dedup_pings(valid)
         unused = [name for name in cleaning.tie_breakers(valid) if name not in columns]
-        distinct = sequences.first_of_ties(valid, cleaning.preference(valid)).drop(*unused)
+        distinct = sequences.first_of_ties(sequences.overlapping(valid), cleaning.preference(valid)).drop(*unused)
         return cls(cleaning.exclude_sentinels(distinct), sequences)
 
     @classmethod
     def from_clean(cls, pings: DataFrame) -> "Tracks":
         """Tracks of stored pings that are already valid and distinct."""
-        return cls(pings, Sequences.plan(pings, "mmsi", TRACK_ORDER))
+        sequences = Sequences.plan(pings, "mmsi", TRACK_ORDER)
+        return cls(sequences.overlapping(pings), sequences)
+
+    @property
+    def pings(self) -> DataFrame:
+        """Every ping once."""
+        return self.overlapping.where(f"NOT {BORROWED}").drop(BORROWED)
+
+    def window(self) -> WindowSpec:
+        """The pings of one slice, in track order."""
+        return self.sequences.window()
 
     def with_ports(self, ports: DataFrame) -> "Tracks":
         """Label every ping as near a port or in open water."""
-        return replace(self, pings=label_port_context(self.pings, ports))
+        return replace(self, overlapping=label_port_context(self.overlapping, ports))
 
     def with_column(self, name: str, value: Column) -> "Tracks":
         """Add or replace a column of the pings."""
-        return replace(self, pings=self.pings.withColumn(name, value))
-
-    def where(self, condition: Column | str) -> "Tracks":
-        """Leave out some pings; those on either side of them become neighbours."""
-        return replace(self, pings=self.pings.where(condition))
-
-    def walk(self, previous: Sequence[str] = (), following: Sequence[str] = (), **runs: Run) -> DataFrame:
-        """The pings with `prev_<name>` and `next_<name>` of the named columns, and with their runs numbered.
-
-        `row_no` is the ping's place in its track. Each keyword adds a column that counts the track's runs of that
-        kind from 1; a ping outside any has the number of the run before.
-        """
-        return self.sequences.walk(self.pings, previous, following, **runs)
-
-    def steps(self, *following: str, previous: Sequence[str] = (), **runs: Run) -> DataFrame:
-        """`walk`, with the move to the next ping (`SEGMENT_COLUMNS`), which is null for a track's last ping."""
-        pings = self.walk(previous, (*TRACK_ORDER, *following), **runs)
-        ended = pings.withColumnsRenamed({f"next_{name}": f"end_{name}" for name in TRACK_ORDER})
-        measured = ended.withColumns(
-            {"elapsed_s": seconds_between("ts", "end_ts"), "km": distance_km("lat", "lon", "end_lat", "end_lon")}
+        return replace(self, overlapping=self.overlapping.withColumn(name, value))
+
+    def with_steps(self, *following: str) -> "Tracks":
+        """Add the move to the next ping (`SEGMENT_COLUMNS`) and its `next_<name>`; null for a track's last ping."""
+        window = self.window()
+        sources = {f"end_{name}": name for name in TRACK_ORDER} | {f"next_{name}": name for name in following}
+        move = {"elapsed_s": seconds_between("ts", "end_ts"), "km": distance_km("lat", "lon", "end_lat", "end_lon")}
+        steps = (
+            self.overlapping.withColumns({name: F.lead(source).over(window) for name, source in sources.items()})
+            .withColumns(move)
+            .withColumn("implied_kn", knots("km", "elapsed_s"))
         )
-        return measured.withColumn("implied_kn", knots("km", "elapsed_s"))
+        return replace(self, overlapping=steps)
+
+    def steps(self, *following: str) -> DataFrame:
+        """Every ping once, with the columns of `with_steps`."""
+        return self.with_steps(*following).pings
 
     def segments(self, *following: str) -> DataFrame:
         """One row per two consecutive pings."""
@@ -81,58 +86,21 @@ def is_gap(seconds: str = "elapsed_s", limits: Limits = DEFAULT_LIMITS) -> Colum
 
 def is_impossible(km: str = "km", seconds: str = "elapsed_s", limits: Limits = DEFAULT_LIMITS) -> Column:
     """Whether no vessel could make a move. Written without division, so that a jump within one second counts."""
-    return F.expr(_impossible(km, seconds, limits))
+    too_fast = f"{km} / {KM_PER_NAUTICAL_MILE}D * 3600 > {limits.max_speed_kn}D * ({seconds})"
+    return F.expr(f"{km} >= {limits.jitter_km}D AND {too_fast}")
 
 
-def impossible_between(earlier: str, later: str, limits: Limits = DEFAULT_LIMITS) -> str:
-    """`is_impossible` as SQL, for two pings whose `ts`, `lat` and `lon` carry the given prefixes."""
+def impossible_between(earlier: str, later: str, limits: Limits = DEFAULT_LIMITS) -> Column:
+    """`is_impossible` for two pings whose `ts`, `lat` and `lon` carry the given prefixes."""
     km = distance_sql(f"{earlier}lat", f"{earlier}lon", f"{later}lat", f"{later}lon")
-    return _impossible(km, f"unix_seconds({later}ts) - unix_seconds({earlier}ts)", limits)
+    return is_impossible(km, f"unix_seconds({later}ts) - unix_seconds({earlier}ts)", limits)
 
 
 def is_idle(limits: Limits = DEFAULT_LIMITS, near_port: str = "near_port") -> Column:
     """Whether a labelled ping lies still in open water; never true if its speed is unknown."""
-    return F.expr(_idle(limits, near_port))
-
-
-def same_value_run(label: str, max_step_s: int | None = None, ignoring: str = "false") -> Run:
-    """Consecutive pings with the same non-null `label`, none more than `max_step_s` after the one before.
-
-    Pings for which `ignoring` holds neither join a run nor end it.
-    """
-
-    def starts(before: str, own: str) -> str:
-        step_s = f"unix_seconds({own}.ts) - unix_seconds({before}.ts)"
-        silence = "false" if max_step_s is None else f"{step_s} > {max_step_s}"
-        return f"{own}.label IS NOT NULL AND (NOT {own}.label <=> {before}.label OR {silence})"
-
-    return Run(f"if({ignoring}, NULL, named_struct('ts', ts, 'label', {label}))", starts)
-
-
-def idle_run(limits: Limits = DEFAULT_LIMITS, near_port: str = "near_port") -> Run:
-    """Lying still in open water. A gap ends such a run; a ping without a speed says nothing about it."""
-    return same_value_run(f"if({_idle(limits, near_port)}, true, NULL)", limits.gap_s, ignoring="sog IS NULL")
-
-
-def port_visit() -> Run:
-    """Being in the zone of one port, however long the silences."""
-    return same_value_run("port_id")
-
-
-def of_first_ping(*columns: str) -> list[Column]:
-    """Aggregates over walked pings: the columns of a group's first. Plain numbers keep the aggregation hash-based."""
-    return [F.expr(f"min_by({name}, row_no) AS {name}") for name in columns]
+    return F.expr(f"sog <= {limits.still_kn}D AND NOT {near_port}")
 
 
 def last_positions(pings: DataFrame) -> DataFrame:
     """The time and position of each vessel's last ping, over a table or a stream."""
     return pings.groupBy("mmsi").agg(F.max(F.struct(*TRACK_ORDER)).alias("last")).select("mmsi", "last.*")
-
-
-def _impossible(km: str, seconds: str, limits: Limits) -> str:
-    too_fast = f"{km} / {KM_PER_NAUTICAL_MILE}D * 3600 > {limits.max_speed_kn}D * ({seconds})"
-    return f"{km} >= {limits.jitter_km}D AND {too_fast}"
-
-
-def _idle(limits: Limits, near_port: str) -> str:
-    return f"sog <= {limits.still_kn}D AND NOT {near_port}"

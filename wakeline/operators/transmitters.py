@@ -9,16 +9,17 @@ from dataclasses import replace
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.config import DEFAULT_LIMITS, Limits
+from wakeline.functions.clock import seconds_between
 from wakeline.functions.geo import cell_id
 from wakeline.functions.text import normalised
 from wakeline.operators.events import RULE_INPUTS, detect_events
 from wakeline.operators.graphs import chain_heads
 from wakeline.operators.joins import lookup
-from wakeline.operators.sequences import Run, Sequences
+from wakeline.operators.sequences import Sequences
 from wakeline.operators.tracks import Tracks, impossible_between, is_impossible
 from wakeline.schemas import PING_KEY, TRACK_ORDER
 from wakeline.sources.scratch import stage
@@ -122,12 +123,10 @@ def _with_sender(pings: DataFrame, shared: DataFrame) -> DataFrame:
 
 def _with_fragment(sent: DataFrame, limits: Limits) -> DataFrame:
     """The pings' keys and `fragment`: a run of one sender's pings without an impossible move."""
-
-    def jumps(before: str, own: str) -> str:
-        return f"coalesce({impossible_between(f'{before}.', f'{own}.', limits)}, true)"
-
-    walked = Sequences.plan(sent, "sender", TRACK_ORDER).walk(sent, fragment_no=Run("struct(ts, lat, lon)", jumps))
-    return walked.selectExpr(*PING_KEY, "struct(sender, fragment_no) AS fragment")
+    sequences = Sequences.plan(sent, "sender", TRACK_ORDER)
+    starts = F.when(~impossible_between("prev_", "", limits), 0).otherwise(1)
+    numbered = sequences.with_running_total(sequences.with_neighbours(sent, TRACK_ORDER), "fragment_no", starts)
+    return numbered.select(*PING_KEY, F.struct("sender", "fragment_no").alias("fragment"))
 
 
 def _tracks_of_fragments(fragments: DataFrame, links: DataFrame) -> DataFrame:
@@ -136,7 +135,7 @@ def _tracks_of_fragments(fragments: DataFrame, links: DataFrame) -> DataFrame:
     chained = fragments.join(heads, "fragment", "left").withColumn("head", F.coalesce("head", "fragment"))
     chains = chained.groupBy("mmsi", "head").agg(F.min("first").alias("first"), F.sum("pings").alias("track_pings"))
     tracks = stage(chains.select("*", "first.*"))
-    numbered = Sequences.plan(tracks, "mmsi", TRACK_ORDER).walk(tracks).withColumnRenamed("row_no", "track_no")
+    numbered = Sequences.plan(tracks, "mmsi", TRACK_ORDER).with_row_number(tracks, "track_no")
     return lookup(chained.select("fragment", "head"), numbered.select("head", "track_no", "track_pings"), ["head"])
 
 
@@ -145,17 +144,17 @@ def _links(fragments: DataFrame, limits: Limits) -> DataFrame:
     loose = fragments.selectExpr("mmsi", "fragment", "stack(2, false, first, true, last) AS (is_end, at)").selectExpr(
         "mmsi", "fragment", "is_end", "at.*"
     )
+    order = (*TRACK_ORDER, "is_end")
     links = []
     for search in _SEARCHES:
         place = cell_id(f"(lat + {search.shift_deg}D)", f"(lon + {search.shift_deg}D)", search.cell_deg)
         placed = loose.withColumn("area", F.concat_ws("@", "fragment.sender" if search.same_sender else "mmsi", place))
-        order = (*TRACK_ORDER, "is_end")
-        walked = Sequences.plan(placed, "area", order).walk(placed, (*order, "fragment"), order)
+        ends = Sequences.plan(placed, "area", order).with_neighbours(placed, (*order, "fragment"))
         matched = stage(
-            walked.selectExpr(
+            ends.select(
                 *loose.columns,
-                f"if({_continues('prev_', '', search, limits)}, prev_fragment, NULL) AS previous",
-                f"({_continues('', 'next_', search, limits)}) <=> true AS continued",
+                F.when(_continues("prev_", "", search, limits), F.col("prev_fragment")).alias("previous"),
+                _continues("", "next_", search, limits).eqNullSafe(True).alias("continued"),
             )
         )
         links.append(matched.where("previous IS NOT NULL").selectExpr("fragment AS node", "previous"))
@@ -163,9 +162,10 @@ def _links(fragments: DataFrame, limits: Limits) -> DataFrame:
     return reduce(DataFrame.union, links)
 
 
-def _continues(earlier: str, later: str, search: _Search, limits: Limits) -> str:
-    """SQL for whether the loose end with prefix `later` is a start that can follow the end with prefix `earlier`."""
-    pause = f"unix_seconds({later}ts) - unix_seconds({earlier}ts)"
-    soon = "true" if search.max_pause_s is None else f"{pause} <= {search.max_pause_s}"
+def _continues(earlier: str, later: str, search: _Search, limits: Limits) -> Column:
+    """Whether the loose end with prefix `later` is a start that can follow the end with prefix `earlier`."""
     too_far = impossible_between(earlier, later, replace(limits, max_speed_kn=search.speed_share * limits.max_speed_kn))
-    return f"{earlier}is_end AND NOT {later}is_end AND {soon} AND NOT ({too_far})"
+    follows = F.col(f"{earlier}is_end") & ~F.col(f"{later}is_end") & ~too_far
+    if search.max_pause_s is None:
+        return follows
+    return follows & (seconds_between(f"{earlier}ts", f"{later}ts") <= search.max_pause_s)

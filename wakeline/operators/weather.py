@@ -21,6 +21,7 @@ VARIABLES = (
 WEATHER_COLUMNS = tuple(column for column, _, _ in VARIABLES)
 
 _ANSWER_KEY = ("response_id", "variable_name", "endpoint", "http_status")
+_STRICT_JSON = {"allowNonNumericNumbers": "false"}
 _HOUR_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}\z"
 
 
@@ -62,48 +63,61 @@ def responses_for(responses: DataFrame, positions: DataFrame) -> DataFrame:
 
 
 def parse_answers(responses: DataFrame) -> DataFrame:
-    """One row per answer and variable asked for, with the `unit`, `times` and `readings` that its body holds.
+    """One row per answer and variable asked for, with the `unit`, `times` and `entries` that its body holds.
 
-    A body that is not JSON has no keys, and a missing array is empty. Readings stay variants, so that one of the
-    wrong type does not spoil the others.
+    A body that is not JSON has no keys, and a missing array is empty. `entries` are the variable's JSON values as
+    they came; `readings` are the same as numbers, with null for anything else.
     """
     # The parser stops after one value and ignores the rest. It reaches the added key only if nothing is left over.
-    wrapped = """try_parse_json('{"body":' || body || ',"whole":true}') AS _json"""
-    whole = "if(try_variant_get(_json, '$.whole', 'boolean'), _json, NULL)"
+    wrapped = F.try_parse_json(F.concat(F.lit('{"body":'), "body", F.lit(',"whole":true}')))
+    whole = F.when(F.try_variant_get("_json", "$.whole", "boolean"), F.col("_json"))
+    times, series = F.col("_hourly")["time"], F.col("_hourly")[F.col("variable_name")]
+    entries = series.try_cast("array<variant>")
+    # Reading a whole array from its text is several times faster than casting its entries, but needs all to fit.
+    all_numbers = F.from_json(F.to_json(series), "array<double>", _STRICT_JSON)
     return (
-        responses.selectExpr("*", wrapped)
-        .selectExpr(
+        responses.withColumn("_json", wrapped)
+        .select(
             *responses.columns,
-            f"try_variant_get({whole}, '$.body.hourly_units', 'map<string, string>') AS _units",
-            f"try_variant_get({whole}, '$.body.hourly', 'map<string, variant>') AS _series",
+            F.try_variant_get(whole, "$.body.hourly_units", "map<string, string>").alias("_units"),
+            F.try_variant_get(whole, "$.body.hourly", "map<string, variant>").alias("_hourly"),
         )
-        .selectExpr("*", "explode(array_distinct(split(variable_list, ','))) AS variable_name")
-        .selectExpr(
+        .withColumn("variable_name", each_variable())
+        .select(
             *responses.columns,
             "variable_name",
-            "coalesce(_units[variable_name], 'not returned') AS unit",
-            "coalesce(try_cast(_series['time'] AS array<string>), array()) AS times",
-            "coalesce(try_cast(_series[variable_name] AS array<variant>), array()) AS readings",
+            F.coalesce(F.col("_units")[F.col("variable_name")], F.lit("not returned")).alias("unit"),
+            F.coalesce(F.from_json(F.to_json(times), "array<string>"), F.array()).alias("times"),
+            F.coalesce(entries, F.array()).alias("entries"),
+            F.coalesce(all_numbers, F.transform(entries, _as_number), F.array()).alias("readings"),
         )
     )
 
 
+def each_variable() -> Column:
+    """Generates one row per distinct name in a request's `variable_list`."""
+    return F.explode(F.array_distinct(F.split("variable_list", ",")))
+
+
 def with_summary(answers: DataFrame) -> DataFrame:
     """Add `first_times` and `first_values`, the first three times and six readings as text, for a look by eye."""
-    shown = "coalesce(replace(format_number(try_cast(to_json(reading) AS double), 1), ',', ''), to_json(reading))"
-    return answers.selectExpr(
-        "*",
-        "array_join(slice(times, 1, 3), ',', 'null') AS first_times",
-        f"array_join(transform(slice(readings, 1, 6), reading -> {shown}), ',', 'null') AS first_values",
+
+    def shown(entry: Column) -> Column:
+        return F.coalesce(F.replace(F.format_number(_as_number(entry), 1), F.lit(",")), F.to_json(entry))
+
+    return answers.withColumns(
+        {
+            "first_times": F.array_join(F.slice("times", 1, 3), ",", "null"),
+            "first_values": F.array_join(F.transform(F.slice("entries", 1, 6), shown), ",", "null"),
+        }
     )
 
 
 def with_coverage(answers: DataFrame) -> DataFrame:
     """Add `hours_total`, `hours_filled` (not null) and `populated` (at least one is filled)."""
-    filled = "size(filter(readings, reading -> NOT is_variant_null(reading))) AS hours_filled"
-    return answers.selectExpr("*", "size(readings) AS hours_total", filled).selectExpr(
-        "*", "hours_filled > 0 AS populated"
-    )
+    filled = F.filter("entries", lambda entry: ~F.is_variant_null(entry))
+    counted = answers.withColumns({"hours_total": F.size("entries"), "hours_filled": F.size(filled)})
+    return counted.withColumn("populated", F.col("hours_filled") > 0)
 
 
 def with_date_check(answers: DataFrame) -> DataFrame:
@@ -163,8 +177,8 @@ def verify_sources(responses: DataFrame) -> DataFrame:
 
 def weather_flatten(responses: DataFrame) -> DataFrame:
     """One row per successful answer, variable and entry of its time array."""
-    entries = _entries(parse_answers(responses.where("http_status = 200")), "times")
-    return entries.select(
+    hours = _by_hour(parse_answers(responses.where("http_status = 200")), "times")
+    return hours.select(
         "response_id", "variable_name", "entry_no", "endpoint", "latitude", "longitude", "hour_ts", "reading"
     )
 
@@ -178,9 +192,10 @@ def trusted_readings(responses: DataFrame) -> DataFrame:
     endpoints = [endpoint for _, _, endpoint in VARIABLES]
     successful = responses.where("http_status = 200").where(F.col("endpoint").isin(endpoints))
     answers = with_date_check(parse_answers(with_response_cell(successful)).where(" OR ".join(sources.values())))
-    entries = _entries(answers, "if(on_requested_day, times, NULL)")
+    # As a filter, the date check would be pushed down and parse every body a second time.
+    hours = _by_hour(answers, F.when(F.col("on_requested_day"), F.col("times")))
     revision = "struct(fetched_at, response_id, entry_no, reading)"
-    return entries.selectExpr(
+    return hours.selectExpr(
         *CELL_HOUR,
         *(f"if({source} AND reading IS NOT NULL, {revision}, NULL) AS {column}" for column, source in sources.items()),
     )
@@ -246,10 +261,13 @@ def _cell_centre() -> list[Column]:
     return [F.expr(f"({cell} + 0.5D) * {CELL_DEG}D AS {name}") for cell, name in zip(CELL, ("latitude", "longitude"))]
 
 
-def _entries(answers: DataFrame, times: str) -> DataFrame:
-    """Pair each time with the reading at its place. JSON text of a string has quotes, so only numbers convert."""
-    return answers.selectExpr("*", f"posexplode({times}) AS (entry_no, _time)").selectExpr(
-        "*",
-        f"if(_time RLIKE r'{_HOUR_PATTERN}', try_cast(_time || ':00Z' AS timestamp), NULL) AS hour_ts",
-        "try_cast(to_json(get(readings, entry_no)) AS double) AS reading",
-    )
+def _by_hour(answers: DataFrame, times: Column | str) -> DataFrame:
+    """Pair each time with the reading at its place."""
+    hour_ts = F.when(F.col("_time").rlike(_HOUR_PATTERN), F.concat("_time", F.lit(":00Z")).try_cast("timestamp"))
+    hours = answers.select("*", F.posexplode(times).alias("entry_no", "_time"))
+    return hours.withColumns({"hour_ts": hour_ts, "reading": F.get("readings", "entry_no")})
+
+
+def _as_number(entry: Column) -> Column:
+    """The JSON text of a string has quotes, so only numbers convert."""
+    return F.to_json(entry).try_cast("double")

@@ -1,11 +1,11 @@
 """The processed folder: clean pings, kept by the day of their file or by their own day."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wakeline.functions.clock import utc_date
 from wakeline.operators import cleaning
-from wakeline.schemas import PING_KEY
 from wakeline.sources.days import days_in, on_days
 from wakeline.sources.scratch import cached
 from wakeline.sources.table import Table
@@ -38,26 +38,35 @@ class PingDayStore:
         self.pings = Table(spark, f"{folder}/pings", "ping_date")
         self.merge_log = Table(spark, f"{folder}/merge_log")
 
+    def upsert(self, raw: DataFrame, note: dict | None = None) -> None:
+        """Add raw pings, so that the store is the clean form of all it was ever given. Other days are not touched."""
+        valid = cleaning.with_ping_date(cleaning.valid_pings(raw))
+        days = days_in(valid, "ping_date")
+        self.pings.replace_days(cleaning.clean_pings(valid.unionByName(self._as_received(valid, days))), days, note)
+
     def merge(self, raw: DataFrame) -> None:
-        """Upsert one or more daily files. Several at once leave the same store and log as one after the other.
+        """`upsert` daily files and log what each did. Several at once leave the same log as one after the other.
 
         Only days that receive offers are read, and only those that change are rewritten.
         """
         step = self.pings.next_step()
-        valid = cleaning.valid_pings(raw).withColumn("ping_date", utc_date("ts"))
-        stored = self.pings.read_like(cleaning.mask_and_flag(valid), days_in(valid, "ping_date"))
+        valid = cleaning.with_ping_date(cleaning.valid_pings(raw))
         offers = cleaning.dedup_pings(valid, within=["file_date"]).withColumn("offered_on", F.col("file_date"))
-        contenders = offers.unionByName(cleaning.as_received(stored), allowMissingColumns=True)
+        contenders = offers.unionByName(self._as_received(valid, days_in(valid, "ping_date")), allowMissingColumns=True)
         with cached(_with_outcome(contenders)) as judged:
             logged = self.merge_log.at_step(step).append(_merge_log(judged))
             changed_days = days_in(logged.where("inserted + replaced > 0"), "ping_date")
             winners = judged.where("place = 1").where(on_days("ping_date", changed_days)).select(*valid.columns)
             self.pings.replace_days(cleaning.mask_and_flag(winners), changed_days)
 
+    def _as_received(self, template: DataFrame, days: list[date]) -> DataFrame:
+        return cleaning.as_received(self.pings.read_like(cleaning.mask_and_flag(template), days))
+
 
 def _with_outcome(contenders: DataFrame) -> DataFrame:
     """A key has its stored row, whose `offered_on` is null, and at most one offer per file."""
-    earlier = Window.partitionBy(*PING_KEY).orderBy("offered_on").rowsBetween(Window.unboundedPreceding, -1)
+    rivals = Window.partitionBy(*cleaning.KEY_BY_TIME)
+    earlier = rivals.orderBy("offered_on").rowsBetween(Window.unboundedPreceding, -1)
     outcome = """CASE
         WHEN offered_on IS NULL THEN 'stored'
         WHEN best_before IS NULL THEN 'inserted'

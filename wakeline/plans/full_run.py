@@ -2,18 +2,22 @@
 
 import logging
 from dataclasses import asdict
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wakeline.config import DEFAULT_LIMITS, Limits
+from wakeline.operators.cleaning import invalid_pings, with_ping_date
 from wakeline.operators.events import detect_events, grade_events
 from wakeline.operators.ports import project_ports
 from wakeline.operators.tracks import Tracks
 from wakeline.operators.weather import CELL_HOUR, WEATHER_COLUMNS, responses_for, weather_hourly
-from wakeline.plans.clean_store import CleanStore
+from wakeline.plans.clean_store import PingDayStore
 from wakeline.plans.flagging import EventStore
-from wakeline.plans.fusion import store_fused_pings
+from wakeline.plans.fusion import fuse_pings
 from wakeline.plans.raw_store import RawStore
+from wakeline.sources.days import on_days
 from wakeline.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -22,15 +26,16 @@ log = logging.getLogger(__name__)
 class FullRun:
     """All stages under one folder.
 
-    Each stage records what it was built from and is skipped while that still holds. So a stopped run resumes at
-    the stage it was in, and new ports, weather or limits redo only the stages that depend on them.
+    Each stage notes with its table what it was built from, and redoes only what has changed since. So a stopped run
+    resumes at the stage it was in, and a new daily file is cleaned and fused without touching the other days.
     """
 
     def __init__(self, spark: SparkSession, folder: str, limits: Limits = DEFAULT_LIMITS):
         self.limits = limits
         self.raw = RawStore(spark, f"{folder}/raw")
-        self.clean = CleanStore(spark, f"{folder}/processed")
-        self.fused = Table(spark, f"{folder}/fused")
+        self.clean = PingDayStore(spark, f"{folder}/processed")
+        self.quarantine = Table(spark, f"{folder}/quarantine", "file_date")
+        self.fused = Table(spark, f"{folder}/fused", "ping_date")
         self.events = EventStore(spark, f"{folder}/events")
 
     def run(self, downloads: DataFrame, ports: DataFrame, responses: DataFrame) -> DataFrame:
@@ -47,35 +52,64 @@ class FullRun:
             log.warning("%d volumes stay pending; see the ledger at %s", pending, self.raw.ledger.path)
 
     def validate(self) -> None:
-        """Clean the raw pings across all volumes and days."""
-        built_from = {"load": self.raw.ledger.commit().step}
-        if self.clean.pings.note() != built_from:
-            self.clean.rebuild(self.raw.pings.read().drop("volume_id"), built_from)
+        """Clean the daily files that have grown, deduplicating them against all earlier volumes and days."""
+        built_from, wanted = self.clean.pings.note(), {"load": self.raw.ledger.commit().step}
+        if built_from == wanted:
+            return
+        loaded = self.raw.loaded_pings()
+        days = loaded.days_changed_after(built_from.get("load"))
+        log.info("Cleaning %d daily files", len(days))
+        raw = loaded.read(days).drop("volume_id")
+        self.quarantine.replace_days(invalid_pings(raw), days)
+        self.clean.upsert(raw, wanted)
+
+    def unfused_pings(self) -> DataFrame:
+        """The clean pings of the days that have changed since they were fused, to gather weather for."""
+        return self.clean.pings.read(self._unfused_days())
 
     def fuse(self, ports: DataFrame, responses: DataFrame) -> None:
-        """Add port context and weather to the clean pings."""
-        built_from = {
+        """Add port context and weather to the days whose pings or weather have changed; to all, if the ports have."""
+        weather_by_day = responses.groupBy("request_date").agg(_fingerprint("response_id", "fetched_at"))
+        built_from = self.fused.note()
+        wanted = {
             "clean": self.clean.pings.commit().step,
-            "ports": _fingerprint(project_ports(ports)),
-            "weather": _fingerprint(responses.select("response_id", "fetched_at")),
+            "ports": project_ports(ports).select(_fingerprint("*")).first()[0],
+            "weather": {str(day): fingerprint for day, fingerprint in weather_by_day.collect()},
         }
-        if self.fused.note() != built_from:
-            clean = self.clean.pings.read()
-            store_fused_pings(clean, ports, weather_hourly(responses_for(responses, clean)), self.fused, built_from)
+        if built_from == wanted:
+            return
+        outdated = (day for day in self.clean.pings.days() if _context(built_from, day) != _context(wanted, day))
+        days = {*self._unfused_days(), *outdated}
+        log.info("Fusing %d days", len(days))
+        clean = self.clean.pings.read(days)
+        answers = responses.where(on_days("request_date", {needed for day in days for needed in _weather_days(day)}))
+        fused = fuse_pings(clean, ports, weather_hourly(responses_for(answers, clean)))
+        self.fused.replace_days(with_ping_date(fused), days, wanted)
 
     def flag(self) -> DataFrame:
-        """Apply the rules to the fused pings, and return the stored events."""
-        built_from = {"fused": self.fused.commit().step, "limits": asdict(self.limits)}
-        if self.events.table.note() != built_from:
+        """Apply the rules to all fused pings, since an event can span any number of days; return the stored events."""
+        wanted = {"fused": self.fused.commit().step, "limits": asdict(self.limits)}
+        if self.events.table.note() != wanted:
             fused = self.fused.read()
-            weather_columns = (*CELL_HOUR, *WEATHER_COLUMNS)
-            events = detect_events(Tracks.from_clean(fused.drop(*weather_columns)), self.limits)
-            self.events.replace(
-                grade_events(events, fused.select(*weather_columns).distinct(), self.limits), built_from
-            )
+            weather = fused.select(*CELL_HOUR, *WEATHER_COLUMNS).distinct()
+            events = detect_events(Tracks.from_clean(fused), self.limits)
+            self.events.replace(grade_events(events, weather, self.limits), wanted)
         return self.events.read()
 
+    def _unfused_days(self) -> list[date]:
+        return self.clean.pings.days_changed_after(self.fused.note().get("clean"))
+
+
+def _weather_days(day: date) -> tuple[date, date]:
+    """The last half hour of a day takes its weather from the next."""
+    return day, day + timedelta(days=1)
+
+
+def _context(note: dict, day: date) -> list[str | None]:
+    """The fingerprints of the ports and the weather that a day is fused with."""
+    return [note.get("ports"), *(note.get("weather", {}).get(str(needed)) for needed in _weather_days(day))]
+
 
-def _fingerprint(rows: DataFrame) -> str:
-    """Changes when the rows do, whatever their order."""
-    return rows.selectExpr("concat_ws(':', count(*), sum(CAST(xxhash64(*) AS decimal(38, 0))))").first()[0]
+def _fingerprint(*columns: str) -> Column:
+    """An aggregate that changes when the rows do, whatever their order."""
+    return F.concat_ws(":", F.count("*"), F.sum(F.xxhash64(*columns).cast("decimal(38, 0)")))

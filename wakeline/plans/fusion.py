@@ -6,11 +6,8 @@ from wakeline.operators.events import RULE_INPUTS
 from wakeline.operators.ports import label_port_context
 from wakeline.operators.weather import join_weather
 from wakeline.schemas import PING_KEY
-from wakeline.sources.table import Table
 
 
-def store_fused_pings(
-    clean: DataFrame, ports: DataFrame, weather: DataFrame, target: Table, note: dict | None = None
-) -> DataFrame:
-    """Store what the rules read of every clean ping, with its port context and its hour's weather."""
-    return target.replace(join_weather(label_port_context(clean.select(*PING_KEY, *RULE_INPUTS), ports), weather), note)
+def fuse_pings(clean: DataFrame, ports: DataFrame, weather: DataFrame) -> DataFrame:
+    """What the rules read of every clean ping, with its port context and its hour's weather."""
+    return join_weather(label_port_context(clean.select(*PING_KEY, *RULE_INPUTS), ports), weather)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.text import quoted
 from wakeline.operators import profiling
+from wakeline.operators.cleaning import KEY_BY_TIME
 from wakeline.plans.raw_store import RawStore
 from wakeline.schemas import HARBOR_SIZES, PING_COLUMNS, SENTINELS
 from wakeline.sources.archives import ArchiveServer, calendar, day_manifest
@@ -41,8 +42,13 @@ def fetch_and_profile_day(spark: SparkSession, day: str, server: ArchiveServer,
     file_date = date.fromisoformat(day)
     store = RawStore(spark, raw_folder)
     store.load(server(store.days_to_fetch(day_manifest(calendar(spark, file_date, file_date)))))
-    pings = store.pings.read([file_date]).select(*PING_COLUMNS)
-    return Inspection(profiling.table_profile(pings, SENTINELS), profiling.preview(pings, ["ts", "mmsi", "lat", "lon"]))
+    return inspect_pings(store.loaded_pings().read([file_date]))
+
+
+def inspect_pings(raw: DataFrame) -> Inspection:
+    """Profile raw pings over their published columns. The first rows are the earliest reports."""
+    pings = raw.select(*PING_COLUMNS)
+    return Inspection(profiling.table_profile(pings, SENTINELS), profiling.preview(pings, KEY_BY_TIME))
 
 
 def inspect_port_list(spark: SparkSession, csv_path: str) -> Inspection:
@@ -58,4 +64,4 @@ def inspect_port_list(spark: SparkSession, csv_path: str) -> Inspection:
         .union(unknown.select(F.lit("unknown_size"), size, "n", no_pct))
         .union(unknown.select(F.lit("unknown_total"), F.lit("*"), F.expr("coalesce(sum(n), 0)"), no_pct))
     )
-    return Inspection(profile, profiling.preview(ports, ["port_name", "port_lat", "port_lon"]))
+    return Inspection(profile, ports.limit(profiling.PREVIEW_ROWS))

@@ -1,69 +1,72 @@
-"""The streaming jobs, backfilled by playing the stored pings through them in the order they arrived."""
+"""The streaming jobs, fed by the files of the input tables.
+
+A call processes the files that have been added since the last call with the same `output`, and returns all that the
+job has stored. Jobs that need the days in order take everything new as one batch, as file times say nothing of that.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.functions.clock import utc_date
-from wakeline.schemas import MOTION_SENTINELS, PING_KEY
+from wakeline.config import MAX_BATCH_BYTES
 from wakeline.sources import inputs
 from wakeline.sources.scratch import new_folder
 from wakeline.streaming.alerts import GoingDarkAlerts, IdentityAlerts
 from wakeline.streaming.daily_rules import LoiteringAlerts, SpeedAlerts
 from wakeline.streaming.ingest import DedupPings, FeedQuality
 from wakeline.streaming.positions import BadWeatherPings, LatestPosition, PortTraffic
-from wakeline.streaming.replay import History, replay
 
 
-def stream_dedup_pings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedup_pings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each report passed on once, without the copies from other receivers and later files."""
-    return replay(
-        DedupPings(spark, new_folder(spark, "dedup")), _pings(spark, data_dir, *MOTION_SENTINELS, "vessel_name")
-    )
+    return DedupPings(spark, output or new_folder(spark, "dedup")).catch_up(inputs.ping_feed(spark, data_dir))
 
 
-def stream_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feed_quality(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The feed hour by hour: volume, late reports, bad positions and sentinels."""
-    return replay(FeedQuality(spark, new_folder(spark, "quality")), _pings(spark, data_dir, *MOTION_SENTINELS))
+    return FeedQuality(spark, output or new_folder(spark, "quality")).catch_up(_pings_in_batches(spark, data_dir))
 
 
-def stream_latest_position(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_position(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every vessel's last known position and the port it is in."""
-    job = LatestPosition(spark, new_folder(spark, "positions"), inputs.ports(spark, data_dir))
-    return replay(job, _pings(spark, data_dir))
+    job = LatestPosition(spark, output or new_folder(spark, "positions"), inputs.ports(spark, data_dir))
+    return job.catch_up(_pings_in_batches(spark, data_dir))
 
 
-def stream_port_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_port_traffic(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The pings and vessels in each port's zone over a sliding hour."""
-    job = PortTraffic(spark, new_folder(spark, "port-traffic"), inputs.ports(spark, data_dir))
-    return replay(job, _pings(spark, data_dir))
+    job = PortTraffic(spark, output or new_folder(spark, "port-traffic"), inputs.ports(spark, data_dir))
+    return job.catch_up(_pings_in_batches(spark, data_dir))
 
 
-def stream_weather_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_weather_join(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The reports sent in high wind or low visibility, from a ping feed and weather answers that come later."""
-    answers = History(inputs.weather_responses(spark, data_dir), utc_date("fetched_at"))
-    return replay(BadWeatherPings(spark, new_folder(spark, "bad-weather")), _pings(spark, data_dir), answers)
+    job = BadWeatherPings(spark, output or new_folder(spark, "bad-weather"))
+    answers = inputs.weather_feed(spark, data_dir, MAX_BATCH_BYTES.get(spark))
+    return job.catch_up(_pings_in_batches(spark, data_dir), answers)
 
 
-def stream_going_dark(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_going_dark(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Open and closed alerts on silent vessels, corrected by late reports."""
-    return replay(GoingDarkAlerts(spark, new_folder(spark, "going-dark")), _pings(spark, data_dir))
+    job = GoingDarkAlerts(spark, output or new_folder(spark, "going-dark"))
+    return job.catch_up(_pings_in_batches(spark, data_dir))
 
 
-def stream_identity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_identity_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """An alert for every name that an MMSI starts using after its first."""
-    return replay(IdentityAlerts(spark, new_folder(spark, "identity")), _pings(spark, data_dir, "vessel_name"))
+    return IdentityAlerts(spark, output or new_folder(spark, "identity")).catch_up(_pings_in_batches(spark, data_dir))
 
 
-def stream_speed_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_speed_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Append-only alerts for impossible moves among the reports that came on time."""
-    return replay(SpeedAlerts(spark, new_folder(spark, "speed")), History(inputs.pings(spark, data_dir)))
+    job = SpeedAlerts(spark, output or new_folder(spark, "speed"), whole_days=True)
+    return job.catch_up(inputs.ping_feed(spark, data_dir))
 
 
-def stream_loitering(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_loitering(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Open-water loitering among the reports that came on time, with runs carried from file to file."""
-    job = LoiteringAlerts(spark, new_folder(spark, "loitering"), inputs.ports(spark, data_dir))
-    return replay(job, History(inputs.pings(spark, data_dir)))
+    ports = inputs.ports(spark, data_dir)
+    job = LoiteringAlerts(spark, output or new_folder(spark, "loitering"), ports, whole_days=True)
+    return job.catch_up(inputs.ping_feed(spark, data_dir))
 
 
-def _pings(spark: SparkSession, data_dir: str, *columns: str) -> History:
-    """The stored pings with only the columns that a job reads, since a replay copies them."""
-    return History(inputs.pings(spark, data_dir).select(*PING_KEY, "file_date", *columns))
+def _pings_in_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inputs.ping_feed(spark, data_dir, MAX_BATCH_BYTES.get(spark))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wakeline.operators import weather
 from wakeline.operators.cleaning import clean_columns, valid_pings
 from wakeline.operators.events import RULE_INPUTS
-from wakeline.plans.fusion import store_fused_pings
+from wakeline.plans import fusion
 from wakeline.plans.weather_store import WeatherStore
 from wakeline.sources import inputs
 from wakeline.sources.scratch import new_folder
@@ -75,5 +75,5 @@ def join_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 def fuse_pings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Give every clean ping its port context and weather, and store the result for the rules."""
     clean = clean_columns(inputs.pings(spark, data_dir), *RULE_INPUTS)
-    target = Table(spark, output or new_folder(spark, "fused"))
-    return store_fused_pings(clean, inputs.ports(spark, data_dir), weather_hourly(spark, data_dir), target)
+    fused = fusion.fuse_pings(clean, inputs.ports(spark, data_dir), weather_hourly(spark, data_dir))
+    return Table(spark, output or new_folder(spark, "fused")).replace(fused)

@@ -1,14 +1,13 @@
 """Working through a table by days."""
 
-import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-CATCH_UP_BATCHES = 3
-"""A backlog is worked off in this many batches of whole days. Jobs give the same result for any number."""
+CATCH_UP_DAYS = 31
+"""A backlog is merged this many daily files at a time, which is the most that a stop loses. Results stay the same."""
 
 
 def days_in(rows: DataFrame, day: Column | str) -> list[date]:
@@ -22,16 +21,11 @@ def on_days(day_column: str, days: Iterable[date]) -> Column:
     return F.expr(f"{day_column} IN ({literals})" if literals else "false")
 
 
-def batch_days(days: Sequence[date], batches: int | None) -> list[Sequence[date]]:
-    """Split ordered days into at most `batches` runs of about equal length; into single days for None."""
-    size = 1 if batches is None else max(1, math.ceil(len(days) / batches))
-    return [days[start : start + size] for start in range(0, len(days), size)]
-
-
-def daily_files(pings: DataFrame, batches: int | None = CATCH_UP_BATCHES) -> Iterator[DataFrame]:
+def daily_files(pings: DataFrame, days_per_batch: int = CATCH_UP_DAYS) -> Iterator[DataFrame]:
     """The pings as batches of whole daily files, oldest first. An empty table is one empty batch."""
-    runs = batch_days(days_in(pings, "file_date"), batches)
-    if not runs:
+    days = days_in(pings, "file_date")
+    if not days:
         yield pings
-    for days in runs:
-        yield pings.where(f"file_date BETWEEN DATE '{days[0]}' AND DATE '{days[-1]}'")
+    for start in range(0, len(days), days_per_batch):
+        batch = days[start : start + days_per_batch]
+        yield pings.where(f"file_date BETWEEN DATE '{batch[0]}' AND DATE '{batch[-1]}'")

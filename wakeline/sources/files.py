@@ -15,8 +15,9 @@ class Folder:
         self._fs = self._to_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
-        """Whether the folder is there."""
-        return self._fs.exists(self._to_path(self.path))
+        """Whether there is a folder, and not a plain file, at the path."""
+        path = self._to_path(self.path)
+        return self._fs.exists(path) and self._fs.getFileStatus(path).isDirectory()
 
     def holds(self, name: str) -> bool:
         """Whether the folder has an entry of that name."""
@@ -28,10 +29,6 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._to_path(self.path)))
 
-    def create(self) -> None:
-        """Make the folder and its parents."""
-        self._fs.mkdirs(self._to_path(self.path))
-
     def create_temporary_child(self, prefix: str) -> str:
         """Make a subfolder with a new, unique name, which goes away when the application ends."""
         name = f"{prefix}-{uuid.uuid4().hex}"

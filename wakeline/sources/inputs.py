@@ -1,8 +1,9 @@
-"""The input tables of a data folder, each stored as `<name>.parquet`."""
+"""The input tables of a data folder, each stored as a file or folder `<name>.parquet`."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline import schemas
+from wakeline.sources.files import Folder
 
 
 def pings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +46,16 @@ def reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "vessel_reviews", schemas.REVIEW_SCHEMA)
 
 
+def ping_feed(spark: SparkSession, data_dir: str, max_batch_bytes: int | None = None) -> DataFrame:
+    """`pings` as a stream of the table's files: those that are there, and any that are added later."""
+    return _read_stream(spark, data_dir, "ais_pings", schemas.PING_SCHEMA, max_batch_bytes)
+
+
+def weather_feed(spark: SparkSession, data_dir: str, max_batch_bytes: int | None = None) -> DataFrame:
+    """`weather_responses` as a stream of the table's files."""
+    return _read_stream(spark, data_dir, "weather_responses", schemas.WEATHER_RESPONSE_SCHEMA, max_batch_bytes)
+
+
 def use_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a file scan that has fewer splits than there are cores; a larger one is not shuffled.
 
@@ -56,3 +67,12 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
 
 def _read(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
+
+
+def _read_stream(spark: SparkSession, data_dir: str, name: str, schema: str, max_batch_bytes: int | None) -> DataFrame:
+    path = f"{data_dir}/{name}.parquet"
+    if not Folder(spark, path).exists():
+        # A stream must start from a folder or a pattern, so a single file is named by a pattern that only it matches.
+        path = f"{data_dir}/{{{name}}}.parquet"
+    options = {"maxBytesPerTrigger": max_batch_bytes} if max_batch_bytes else {}
+    return spark.readStream.schema(schema).options(**options).parquet(path)

@@ -82,6 +82,13 @@ class Table:
         commit = self.commit()
         return sorted(date.fromisoformat(day) for day in commit.folders) if commit else []
 
+    def days_changed_after(self, step: int | None) -> list[date]:
+        """The days that later steps have written to, in order; all days for None."""
+        now, then = self.commit(), None if step is None else self.at_step(step + 1).commit()
+        folders_now, folders_then = (commit.folders if commit else {} for commit in (now, then))
+        changed = (day for day in folders_now | folders_then if folders_now.get(day) != folders_then.get(day))
+        return sorted(map(date.fromisoformat, changed))
+
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """The stored rows, of the given days only if any are named."""
         commit = self.commit()

@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from wakeline.operators.joins import lookup
-from wakeline.operators.weather import CELL, CELL_DAY, with_response_cell
+from wakeline.operators.weather import CELL, CELL_DAY, each_variable, with_response_cell
 from wakeline.sources.scratch import stage
 from wakeline.sources.web import Fetch, fetch_url
 
@@ -58,9 +58,7 @@ def recorded_service(responses: DataFrame) -> WeatherService:
     """Answer from a table of earlier responses, giving every attempt that was recorded for a request."""
 
     def answer(requests: DataFrame) -> DataFrame:
-        offered = with_response_cell(responses).selectExpr(
-            "*", "explode(array_distinct(split(variable_list, ','))) AS variable_name"
-        )
+        offered = with_response_cell(responses).withColumn("variable_name", each_variable())
         key = [*CELL_DAY, "variable_name", "endpoint"]
         asked_for = lookup(offered, requests.select(*key), key, "left_semi")
         return (

@@ -10,8 +10,10 @@ from wakeline.config import DEFAULT_LIMITS, Limits
 from wakeline.functions.clock import seconds_between, utc_date
 from wakeline.operators import rules
 from wakeline.operators.cleaning import valid_pings
-from wakeline.operators.tracks import Tracks, idle_run, is_idle, last_positions
+from wakeline.operators.runs import Runs, idle_run
+from wakeline.operators.tracks import Tracks, last_positions
 from wakeline.schemas import PING_KEY
+from wakeline.sources.days import days_in, on_days
 from wakeline.sources.scratch import stage
 from wakeline.sources.table import Table
 from wakeline.streaming.job import FeedJob
@@ -20,15 +22,20 @@ from wakeline.streaming.job import FeedJob
 class DailyRule(FeedJob):
     """Applies a rule day by day to a feed whose files come in date order, with their rows in any order.
 
-    Rows that come in the file of their own day wait until a later day begins, or until `finish`. Then the day is
-    judged, together with one row per vessel `carried` over from the days before. All other rows are `set_aside`.
+    Rows that come in the file of their own day wait until a later day begins, or until `finish`; with `whole_days`,
+    the caller promises that no batch ends within a day, and nothing waits. A complete day is judged together with one
+    row per vessel `carried` over from the days before. All other rows are `set_aside`.
+
+    `finish` changes the tables between two batches, so `waiting` counts the steps and notes the progress. It is
+    written last; a step that stops before then is invisible, and the next one takes its place.
     """
 
     columns: tuple[str, ...] = ()
 
-    def __init__(self, spark: SparkSession, folder: str, limits: Limits = DEFAULT_LIMITS):
+    def __init__(self, spark: SparkSession, folder: str, limits: Limits = DEFAULT_LIMITS, whole_days: bool = False):
         super().__init__(spark, folder)
         self.limits = limits
+        self.whole_days = whole_days
         self.alerts = self._table("alerts")
         self.set_aside = self._table("set_aside")
         self.waiting = self._table("waiting", "file_date")
@@ -42,39 +49,41 @@ class DailyRule(FeedJob):
         return pings
 
     def process(self, batch: DataFrame, step: int) -> None:
-        if self.carried.note().get("batch") == step:
+        progress = self.waiting.note()
+        if progress.get("batch") == step:
             return
-        judged_through = self._judged_through()
-        on_time = F.col("file_date").eqNullSafe(utc_date("ts")) & F.expr(f"file_date > DATE '{judged_through}'")
+        is_unjudged = F.expr(f"file_date > DATE '{progress.get('judged_through', date.min)}'")
+        on_time = F.col("file_date").eqNullSafe(utc_date("ts")) & is_unjudged
         self.set_aside.at_step(step).append(batch.where(~on_time))
-        waiting = self.waiting.at_step(step)
-        judged_days = [day for day in waiting.days() if day <= judged_through]
-        waiting.replace_days(
-            valid_pings(batch.where(on_time)).select(*PING_KEY, *self.columns, "file_date"), judged_days
-        )
-        self._close(self.waiting.days()[:-1])
+        new = valid_pings(batch.where(on_time)).select(*PING_KEY, *self.columns, "file_date")
+        self._advance(new, progress | {"batch": step}, last_day_is_complete=self.whole_days)
 
     def finish(self) -> DataFrame:
-        self._close(self.waiting.days())
+        if self.waiting.days():
+            self._advance(self.waiting.read(days=[]), self.waiting.note(), last_day_is_complete=True)
         return self.result()
 
     def result(self) -> DataFrame:
-        return self.alerts.read()
-
-    def _judged_through(self) -> date:
-        return date.fromisoformat(self.carried.note().get("through", date.min.isoformat()))
-
-    def _close(self, complete_days: list[date]) -> None:
-        """`carried` is written last and records the progress, so a stop in between repeats the same step."""
-        judged_through = self._judged_through()
-        days = [day for day in complete_days if day > judged_through]
-        if not days and self.carried.exists():
-            return
-        step = self.carried.next_step()
-        alerts, carried = self.judge(self.waiting.read(days).drop("file_date"), self.carried)
-        self.alerts.at_step(step).append(alerts)
-        progress = {"through": max(days, default=judged_through).isoformat(), "batch": self.waiting.commit().step}
-        self.carried.replace(carried, progress)
+        return self._settled(self.alerts)
+
+    def _advance(self, new: DataFrame, progress: dict, last_day_is_complete: bool) -> None:
+        """Judge the complete days among the waiting and the new rows, and let the rest wait."""
+        step = self.waiting.next_step()
+        days = sorted({*self.waiting.days(), *days_in(new, "file_date")})
+        complete = days if last_day_is_complete else days[:-1]
+        is_complete = on_days("file_date", complete)
+        was_stopped = self.alerts.next_step() > step
+        if complete or was_stopped or step == 0:
+            pings = new.where(is_complete).unionByName(self.waiting.read_like(new, complete))
+            alerts, carried = self.judge(pings.drop("file_date"), self.carried.at_step(step))
+            self.alerts.at_step(step).append(alerts)
+            self.carried.at_step(step).replace(carried)
+        if complete:
+            progress = progress | {"judged_through": complete[-1].isoformat()}
+        self.waiting.replace_days(new.where(~is_complete), complete, progress)
+
+    def _settled(self, table: Table) -> DataFrame:
+        return table.at_step(self.waiting.next_step()).read()
 
 
 class SpeedAlerts(DailyRule):
@@ -90,21 +99,23 @@ class LoiteringAlerts(DailyRule):
 
     columns = ("sog",)
 
-    def __init__(self, spark: SparkSession, folder: str, ports: DataFrame, limits: Limits = DEFAULT_LIMITS):
-        super().__init__(spark, folder, limits)
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        ports: DataFrame,
+        limits: Limits = DEFAULT_LIMITS,
+        whole_days: bool = False,
+    ):
+        super().__init__(spark, folder, limits, whole_days)
         self.ports = ports
 
     def judge(self, pings: DataFrame, carried: Table) -> tuple[DataFrame, DataFrame]:
         unfinished = carried.read_like(pings.selectExpr(*PING_KEY, "ts AS end_ts", "0L AS pings"))
         # A carried run takes part as one idle ping at its last time, so the usual rule decides whether it goes on.
         stand_ins = unfinished.selectExpr("mmsi", "end_ts AS ts", "lat", "lon", "0D AS sog")
-        tracks = Tracks.from_raw(pings.unionByName(stand_ins), "sog").where("sog IS NOT NULL").with_ports(self.ports)
-        found = (
-            tracks.walk(following=["ts"], run_no=idle_run(self.limits))
-            .where(is_idle(self.limits))
-            .groupBy("mmsi", "run_no")
-            .agg(*rules.run_measures(), F.expr("any(next_ts IS NULL) AS going"))
-        )
+        tracks = Tracks.from_raw(pings.unionByName(stand_ins), "sog").with_ports(self.ports)
+        found = Runs(tracks).find(idle_run(self.limits))
         earlier = unfinished.selectExpr(
             "mmsi", "end_ts AS ts", "lat", "lon", "ts AS began", "pings - 1 AS earlier_pings"
         )
@@ -116,14 +127,13 @@ class LoiteringAlerts(DailyRule):
                 "lon",
                 "coalesce(end_ts, ts) AS end_ts",
                 "coalesce(pings, 1) + coalesce(earlier_pings, 0) AS pings",
-                "coalesce(going, false) AS going",
+                "coalesce(is_last, false) AS going",
             )
         )
         return self._loitering(runs.where("NOT going")), runs.where("going").drop("going")
 
     def result(self) -> DataFrame:
-        finished = self.alerts.at_step(self.carried.next_step()).read()
-        return finished.unionByName(self._loitering(self.carried.read()))
+        return self._settled(self.alerts).unionByName(self._loitering(self._settled(self.carried)))
 
     def _loitering(self, runs: DataFrame) -> DataFrame:
         measured = runs.select(*PING_KEY, "end_ts", seconds_between("ts", "end_ts").alias("duration_s"), "pings")
