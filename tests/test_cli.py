@@ -1,6 +1,7 @@
 """The command line, on made-up local files in place of the public services."""
 
 from functools import partial
+from unittest import mock
 
 import pytest
 
@@ -9,7 +10,7 @@ from wakeline import cli
 from wakeline.plans.flagging import EventStore
 from wakeline.queries.catalog import all_queries
 from wakeline.schemas import PING_HEADER
-from wakeline.sources import weather_service
+from wakeline.sources import database, weather_service
 from wakeline.sources.table import Table
 
 
@@ -51,12 +52,14 @@ def test_run(spark, site, monkeypatch):
     )
     days = ["--first-day", "2024-01-15", "--last-day", "2024-01-15"]
     places = ["--ports", str(site / "ports.csv"), "--folder", str(site / "out"), "--archive-url", site.as_uri()]
-    for _ in range(2):
-        cli.main(["run", *days, *places])
+    cli.main(["run", *days, *places])
     events = EventStore(spark, str(site / "out" / "events")).read()
     assert rows(events, "anomaly_type", "port_name", "suspicion") == [("going_dark", "Home", "low")]
     assert Table(spark, str(site / "out" / "dashboard" / "positions")).read().count() == 1
 
+    cli.main(["run", *days, *places, "--gap-s", str(4 * HOUR)])
+    assert EventStore(spark, str(site / "out" / "events")).read().isEmpty()
+
 
 def test_ingest_landed(spark, tmp_path):
     (tmp_path / "landing").mkdir()
@@ -88,3 +91,11 @@ def test_a_query_keeps_its_table_and_export_copies_it_to_plain_files(spark, tiny
 def test_a_query_that_keeps_no_tables_takes_no_store(tiny_dir):
     with pytest.raises(SystemExit, match="keeps no tables"):
         cli.main(["query", "going_dark", "--inputs", tiny_dir, "--store", "unused"])
+
+
+def test_copy_to_database_passes_on_rows_key_and_target(spark, tmp_path):
+    Table(spark, str(tmp_path)).replace(spark.range(2))
+    with mock.patch.object(database, "insert_new_rows") as insert:
+        cli.main(["copy-to-database", "--table", str(tmp_path), "--jdbc-url", "jdbc:x", "--into", "ids", "--key", "id"])
+    copied, key, target = insert.call_args.args
+    assert (rows(copied), key, target) == ([(0,), (1,)], ["id"], {"url": "jdbc:x", "dbtable": "ids"})

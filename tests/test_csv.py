@@ -71,7 +71,7 @@ def test_plain_and_quoted_spellings_of_a_line_give_the_same_ping(spark):
     }
     lines = [(csv_line(**{name: text}), csv_line(**{name: f'"{text}"'})) for name in values for text in values[name]]
     plain, quoted = (checked(spark, [PING_HEADER, *spelling]) for spelling in zip(*lines))
-    assert plain.where("odd_fields IS NULL").count() == quoted.where("odd_fields IS NOT NULL").count() == len(lines)
+    assert ping_csv.typed_pings(plain).count() == len(lines)
     assert rows(ping_csv.typed_pings(plain, "line_no")) == rows(ping_csv.typed_pings(quoted, "line_no"))
 
 

@@ -59,9 +59,8 @@ def test_every_voyage_is_judged_and_most_keep_to_their_lane(spark, data_dir):
     voyages = run_sql(definition("voyages"), data_dir).to_pandas()
     assert sorted(zip(judged["mmsi"], judged["voyage_no"])) == sorted(zip(voyages["mmsi"], voyages["voyage_no"]))
     assert 0 < judged["strays"].dropna().mean() < 0.2
-    assert rows(
-        traffic.shipping_lanes(spark, data_dir).selectExpr("min(support) >= 0.25 AND max(support) <= 1")
-    ) == [(True,)]
+    lanes = traffic.shipping_lanes(spark, data_dir)
+    assert rows(lanes.selectExpr("min(support) >= 0.25 AND max(support) <= 1")) == [(True,)]
 
 
 @pytest.mark.parametrize("lon", [20.0, 179.95], ids=["plain", "across the antimeridian"])
@@ -121,9 +120,7 @@ def test_estimates_beat_the_straight_line_on_hidden_stretches(spark, large_dir):
             np.column_stack([np.interp(waypoints[name], seconds, axis) for axis in axes])
             for name in ("ts", "end_ts", "estimate_ts")
         )
-        gone = (
-            (waypoints["estimate_ts"] - waypoints["ts"]) / (waypoints["end_ts"] - waypoints["ts"])
-        ).to_numpy()[:, None]
+        gone = waypoints.eval("(estimate_ts - ts) / (end_ts - ts)").to_numpy()[:, None]
         for actual, estimate, straight in zip(true, waypoints[["lat", "lon"]].to_numpy(), start + gone * (end - start)):
             errors.append((haversine_km(*actual, *estimate), haversine_km(*actual, *straight)))
     estimate_km, straight_km = np.mean(errors, axis=0)
@@ -134,6 +131,5 @@ def test_estimates_beat_the_straight_line_on_hidden_stretches(spark, large_dir):
 def test_every_gap_gets_a_route(spark, data_dir):
     routes = tracks.gap_route_estimate(spark, data_dir)
     assert routes.select("mmsi", "ts").distinct().count() == len(run_sql(definition("going_dark"), data_dir))
-    assert routes.where(
-        "NOT (estimate_ts > ts AND estimate_ts < end_ts AND abs(lat) <= 90 AND abs(lon) <= 180) <=> true"
-    ).isEmpty()
+    plausible = "estimate_ts > ts AND estimate_ts < end_ts AND abs(lat) <= 90 AND abs(lon) <= 180"
+    assert routes.where(f"NOT ({plausible}) <=> true").isEmpty()

@@ -1,5 +1,6 @@
 """Streaming jobs end with the batch result, whatever the batches and wherever they are stopped."""
 
+import os
 import random
 import shutil
 from datetime import timedelta
@@ -184,7 +185,7 @@ def test_revised_weather_adds_and_removes_matches(spark, tmp_path, landing):
     assert matches() == [(at(HOUR), 70.0)]
 
 
-def test_landed_files_are_each_cleaned_once(spark, tmp_path):
+def test_landed_files_are_each_cleaned_once_however_old_they_look(spark, tmp_path):
     folder = tmp_path / "files"
     folder.mkdir()
     job = CsvIngest(spark, str(tmp_path / "job"))
@@ -197,6 +198,7 @@ def test_landed_files_are_each_cleaned_once(spark, tmp_path):
     with stopped_at_commit("pings", after=True):
         job.run_available(stream_text(spark, str(folder), max_files=1))
     (folder / "AIS_2024_01_16.csv").write_text("\n".join([PING_HEADER, csv_line(1)]))
+    os.utime(folder / "AIS_2024_01_16.csv", (at(0).timestamp(),) * 2)
     for _ in range(2):
         job.run_available(stream_text(spark, str(folder)))
 

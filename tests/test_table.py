@@ -7,7 +7,8 @@ import pytest
 
 from tests.support import frame, rows, stopped_at_commit
 from wakeline.sources.database import insert_new_rows
-from wakeline.sources.scratch import new_folder, shared_folder
+from wakeline.sources.files import Folder
+from wakeline.sources.scratch import new_folder, scratch_scope, shared_folder
 from wakeline.sources.table import Table
 
 MONDAY, TUESDAY = date(2024, 1, 15), date(2024, 1, 16)
@@ -47,6 +48,12 @@ def test_a_day_can_be_replaced_from_itself_or_emptied(spark, table):
     assert table.read().inputFiles() == tuesday_files
 
 
+def test_the_days_changed_after_a_step_include_emptied_ones(spark, table):
+    table.append(numbers(spark, (MONDAY, 1, "a"), (TUESDAY, 2, "b")))
+    table.replace_days(numbers(spark), [MONDAY])
+    assert [table.days_changed_after(step) for step in (None, 0, 1)] == [[TUESDAY], [MONDAY], []]
+
+
 def test_upsert(spark, table):
     table.upsert(numbers(spark, (MONDAY, 1, "a"), (MONDAY, 2, "b")), ["key"])
     table.upsert(numbers(spark, (MONDAY, 2, "B"), (TUESDAY, 3, "c")), ["key"])
@@ -108,6 +115,15 @@ def test_working_folders_are_new_and_inside_the_shared_folder(spark):
     assert shared_folder(spark).rstrip("/") in second
 
 
+def test_a_scope_removes_only_the_working_folders_made_within_it(spark):
+    before = new_folder(spark, "work")
+    with scratch_scope():
+        within = new_folder(spark, "work")
+        assert Folder(spark, within).exists()
+    after = new_folder(spark, "work")
+    assert [Folder(spark, path).exists() for path in (before, within, after)] == [True, False, True]
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -4,10 +4,12 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import date
 
 from pyspark.sql import DataFrame
 
+from wakeline.config import Limits
 from wakeline.operators.reports import flags_by_type
 from wakeline.plans import inspection
 from wakeline.plans.dashboard import Dashboard
@@ -15,7 +17,7 @@ from wakeline.plans.full_run import FullRun
 from wakeline.plans.weather_store import WeatherStore
 from wakeline.queries.catalog import all_queries
 from wakeline.session import build_session
-from wakeline.sources import archives, ping_csv, port_csv, weather_service
+from wakeline.sources import archives, database, ping_csv, port_csv, weather_service
 from wakeline.sources.table import Table
 from wakeline.streaming.ingest import CsvIngest
 
@@ -36,6 +38,9 @@ _ARGUMENTS = {
     "--table": {"required": True, "help": "the folder of a table that a job has stored"},
     "--save": {"help": "a new folder to write the rows to as plain files; without it, the first rows are shown"},
     "--format": {"choices": ["parquet", "csv", "json", "orc"], "default": "parquet", "help": "the format to save in"},
+    "--jdbc-url": {"required": True, "help": "the database; its JDBC library must be on Spark's class path"},
+    "--into": {"required": True, "help": "the table in the database"},
+    "--key": {"required": True, "nargs": "+", "help": "the columns that identify a row"},
     "--archive-url": {"default": archives.PUBLIC_ARCHIVE_URL, "help": "where the daily archives are published"},
     "--wind-url": {"default": weather_service.ENDPOINT_URLS["archive"], "help": "the service for wind"},
     "--visibility-url": {
@@ -57,21 +62,26 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wakeline", description=__doc__)
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(name: str, command: Callable[[argparse.Namespace], None], *arguments: str) -> None:
+    def add(name: str, command: Callable[[argparse.Namespace], None], *arguments: str) -> argparse.ArgumentParser:
         subparser = subparsers.add_parser(name, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
         for argument in arguments:
             subparser.add_argument(argument, **_ARGUMENTS[argument])
+        return subparser
 
     services = ("--archive-url", "--wind-url", "--visibility-url")
     add("profile-day", _profile_day, "--date", "--folder", "--archive-url")
     add("profile-files", _profile_files, "--pings")
     add("inspect-ports", _inspect_ports, "--ports")
-    add("run", _run, "--first-day", "--last-day", "--ports", "--folder", *services)
+    run = add("run", _run, "--first-day", "--last-day", "--ports", "--folder", *services)
+    for limit in fields(Limits):
+        option = f"--{limit.name.replace('_', '-')}"
+        run.add_argument(option, type=limit.type, default=limit.default, help="a rule limit; by default %(default)s")
     add("ingest-landed", _ingest_landed, "--landing", "--folder")
     add("list", _list)
     add("query", _query, "name", "--inputs", "--store", "--save", "--format")
     add("export", _export, "--table", "--save", "--format")
+    add("copy-to-database", _copy_to_database, "--table", "--jdbc-url", "--into", "--key")
     return parser
 
 
@@ -94,7 +104,8 @@ def _inspect_ports(options: argparse.Namespace) -> None:
 def _run(options: argparse.Namespace) -> None:
     """Download, clean, fuse and flag a range of days, going on from where earlier runs stopped."""
     spark = build_session()
-    run = FullRun(spark, options.folder)
+    limits = Limits(**{limit.name: getattr(options, limit.name) for limit in fields(Limits)})
+    run = FullRun(spark, options.folder, limits)
     manifest = archives.day_manifest(archives.calendar(spark, options.first_day, options.last_day))
     run.ingest(archives.live_archives(options.archive_url)(run.raw.days_to_fetch(manifest)))
     run.validate()
@@ -135,6 +146,12 @@ def _export(options: argparse.Namespace) -> None:
     _save_or_show(Table(build_session(), options.table).read(), options)
 
 
+def _copy_to_database(options: argparse.Namespace) -> None:
+    """Insert the rows of a stored table that a database table does not have yet."""
+    target = {"url": options.jdbc_url, "dbtable": options.into}
+    database.insert_new_rows(Table(build_session(), options.table).read(), options.key, target)
+
+
 def _save_or_show(rows: DataFrame, options: argparse.Namespace) -> None:
     if options.save:
         rows.write.save(options.save, options.format, **(port_csv.DIALECT if options.format == "csv" else {}))

@@ -12,6 +12,7 @@ needs from the others reaches it in one of two ways:
 The cuts affect only the spread of work, never a result.
 """
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -80,7 +81,8 @@ class Sequences:
             .collect()
         )
         probed = [cut for value in sorted(cuts_by_key) for cut in cuts_by_key[value]]
-        cuts = tuple(dict.fromkeys(probed))
+        # Compared by value, as the texts of 0.0 and -0.0 differ.
+        cuts = tuple({tuple(json.loads(cut).items()): cut for cut in probed}.values())
         return cls(key, order, tuple(cuts_by_key), cuts, positions.schema, has_large_tie=len(cuts) < len(probed))
 
     @property
@@ -114,16 +116,10 @@ class Sequences:
         """
         if not self.cut_keys:
             return rows.withColumn(BORROWED, F.lit(False))
-        cuts = self._positions(self.cuts)
-        is_at_cut = self._position() == F.get(cuts, F.col(SLICE) - 1)
+        is_at_cut = self._position() == F.get(self._positions(self.cuts), F.col(SLICE) - 1)
         copies = F.when(is_at_cut, F.lit([False, True])).otherwise(F.lit([False]))
-        # Cuts that differ only in the sign of a zero are equal, so the slice before is the one ending at the first.
-        slice_before = (F.array_position(cuts, self._position()) - 1).cast("int")
-        return (
-            self.sliced(rows)
-            .withColumn(BORROWED, F.explode(copies))
-            .withColumn(SLICE, F.when(F.col(BORROWED), slice_before).otherwise(F.col(SLICE)))
-        )
+        copied = self.sliced(rows).withColumn(BORROWED, F.explode(copies))
+        return copied.withColumn(SLICE, F.col(SLICE) - F.col(BORROWED).cast("int"))
 
     def first_of_ties(self, rows: DataFrame, preference: Sequence[Column]) -> DataFrame:
         """Of the rows at one non-null position of a slice, keep the first by the sort orders in `preference`."""

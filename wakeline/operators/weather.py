@@ -70,10 +70,12 @@ def parse_answers(responses: DataFrame) -> DataFrame:
     """
     # The parser stops after one value and ignores the rest. It reaches the added key only if nothing is left over.
     wrapped = F.try_parse_json(F.concat(F.lit('{"body":'), "body", F.lit(',"whole":true}')))
-    whole = F.when(F.try_variant_get("_json", "$.whole", "boolean"), F.col("_json"))
-    times, series = F.col("_hourly")["time"], F.col("_hourly")[F.col("variable_name")]
+    is_whole = F.try_variant_get("_json", "$.whole", "boolean")
+    whole = F.when(is_whole, F.col("_json"))
+    series = F.col("_hourly")[F.col("variable_name")]
     entries = series.try_cast("array<variant>")
-    # Reading a whole array from its text is several times faster than casting its entries, but needs all to fit.
+    # Reading an array from text is several times faster than casting its entries, but all of them must fit.
+    times = F.from_json(F.when(is_whole, F.col("body")), "hourly struct<time: array<string>>")["hourly"]["time"]
     all_numbers = F.from_json(F.to_json(series), "array<double>", _STRICT_JSON)
     return (
         responses.withColumn("_json", wrapped)
@@ -81,13 +83,14 @@ def parse_answers(responses: DataFrame) -> DataFrame:
             *responses.columns,
             F.try_variant_get(whole, "$.body.hourly_units", "map<string, string>").alias("_units"),
             F.try_variant_get(whole, "$.body.hourly", "map<string, variant>").alias("_hourly"),
+            F.coalesce(times, F.array()).alias("times"),
         )
         .withColumn("variable_name", each_variable())
         .select(
             *responses.columns,
             "variable_name",
             F.coalesce(F.col("_units")[F.col("variable_name")], F.lit("not returned")).alias("unit"),
-            F.coalesce(F.from_json(F.to_json(times), "array<string>"), F.array()).alias("times"),
+            "times",
             F.coalesce(entries, F.array()).alias("entries"),
             F.coalesce(all_numbers, F.transform(entries, _as_number), F.array()).alias("readings"),
         )
@@ -177,7 +180,7 @@ def verify_sources(responses: DataFrame) -> DataFrame:
 
 def weather_flatten(responses: DataFrame) -> DataFrame:
     """One row per successful answer, variable and entry of its time array."""
-    hours = _by_hour(parse_answers(responses.where("http_status = 200")), "times")
+    hours = _by_hour(parse_answers(responses.where("http_status = 200")), F.size("times") > 0)
     return hours.select(
         "response_id", "variable_name", "entry_no", "endpoint", "latitude", "longitude", "hour_ts", "reading"
     )
@@ -192,8 +195,7 @@ def trusted_readings(responses: DataFrame) -> DataFrame:
     endpoints = [endpoint for _, _, endpoint in VARIABLES]
     successful = responses.where("http_status = 200").where(F.col("endpoint").isin(endpoints))
     answers = with_date_check(parse_answers(with_response_cell(successful)).where(" OR ".join(sources.values())))
-    # As a filter, the date check would be pushed down and parse every body a second time.
-    hours = _by_hour(answers, F.when(F.col("on_requested_day"), F.col("times")))
+    hours = _by_hour(answers, F.col("on_requested_day"))
     revision = "struct(fetched_at, response_id, entry_no, reading)"
     return hours.selectExpr(
         *CELL_HOUR,
@@ -261,10 +263,10 @@ def _cell_centre() -> list[Column]:
     return [F.expr(f"({cell} + 0.5D) * {CELL_DEG}D AS {name}") for cell, name in zip(CELL, ("latitude", "longitude"))]
 
 
-def _by_hour(answers: DataFrame, times: Column | str) -> DataFrame:
-    """Pair each time with the reading at its place."""
+def _by_hour(answers: DataFrame, wanted: Column) -> DataFrame:
+    """Pair the times of the `wanted` answers with their readings. Filtering instead would parse bodies twice."""
     hour_ts = F.when(F.col("_time").rlike(_HOUR_PATTERN), F.concat("_time", F.lit(":00Z")).try_cast("timestamp"))
-    hours = answers.select("*", F.posexplode(times).alias("entry_no", "_time"))
+    hours = answers.select("*", F.posexplode(F.when(wanted, F.col("times"))).alias("entry_no", "_time"))
     return hours.withColumns({"hour_ts": hour_ts, "reading": F.get("readings", "entry_no")})
 
 

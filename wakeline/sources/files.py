@@ -4,6 +4,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+EVERY_FILE = {"maxFileAge": "36500d"}
+"""Options for a stream of files. By default, Spark skips a file that lands with a modification time a week old."""
+
 
 class Folder:
     """A folder on a local disk, HDFS or an object store, addressed with the session's Hadoop settings."""
@@ -29,13 +32,6 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._to_path(self.path)))
 
-    def create_temporary_child(self, prefix: str) -> str:
-        """Make a subfolder with a new, unique name, which goes away when the application ends."""
-        name = f"{prefix}-{uuid.uuid4().hex}"
-        self._fs.mkdirs(self._entry(name))
-        self._fs.deleteOnExit(self._entry(name))
-        return f"{self.path}/{name}"
-
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._entry(name))
@@ -52,13 +48,23 @@ class Folder:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        self.move(draft, self, name)
-
-    def move(self, name: str, target: "Folder", new_name: str | None = None) -> None:
-        """Move an entry to a folder on the same file system; fail if the name is taken there."""
-        new_name = new_name or name
-        if target.holds(new_name) or not self._fs.rename(self._entry(name), target._entry(new_name)):
-            raise OSError(f"Cannot move {self.path}/{name} to {target.path}/{new_name}")
+        if self.holds(name) or not self._fs.rename(self._entry(draft), self._entry(name)):
+            raise FileExistsError(f"Another writer has created {self.path}/{name}")
 
     def _entry(self, name: str):
         return self._to_path(f"{self.path}/{name}")
+
+
+class TemporaryFolder(Folder):
+    """A newly made subfolder of `parent` with a unique name. It goes away when the application ends, if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}")
+        self._made = self._to_path(self.path)
+        self._fs.mkdirs(self._made)
+        self._fs.deleteOnExit(self._made)
+
+    def remove(self) -> None:
+        """Remove the folder that this object made."""
+        self._fs.delete(self._made, True)
+        self._fs.cancelDeleteOnExit(self._made)

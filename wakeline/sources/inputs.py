@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline import schemas
-from wakeline.sources.files import Folder
+from wakeline.sources.files import EVERY_FILE, Folder
 
 
 def pings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,5 +74,5 @@ def _read_stream(spark: SparkSession, data_dir: str, name: str, schema: str, max
     if not Folder(spark, path).exists():
         # A stream must start from a folder or a pattern, so a single file is named by a pattern that only it matches.
         path = f"{data_dir}/{{{name}}}.parquet"
-    options = {"maxBytesPerTrigger": max_batch_bytes} if max_batch_bytes else {}
+    options = EVERY_FILE | ({"maxBytesPerTrigger": max_batch_bytes} if max_batch_bytes else {})
     return spark.readStream.schema(schema).options(**options).parquet(path)

@@ -2,11 +2,14 @@
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.sources.files import Folder
+from wakeline.sources.files import TemporaryFolder
+
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -23,18 +26,29 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty working folder that lasts as long as the application."""
-    return Folder(spark, shared_folder(spark)).create_temporary_child(purpose)
+    """A new, empty working folder that lasts as long as the enclosing `scratch_scope`, or else the application."""
+    folder = TemporaryFolder(spark, shared_folder(spark), purpose)
+    if scope := _scope.get():
+        scope.callback(folder.remove)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the working folders made within a block at its end, so that a long-running job does not pile them up."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, max_rows_per_file: int = 0) -> DataFrame:
     """Compute rows once into working storage as Parquet, and read them back.
 
     Suits rows that several later steps read: they get column pruning, filter pushdown and a true size.
     """
     spark = rows.sparkSession
     path = f"{new_folder(spark, 'stage')}/rows"
-    rows.write.parquet(path)
+    rows.write.option("maxRecordsPerFile", max_rows_per_file).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
