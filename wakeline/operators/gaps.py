@@ -36,7 +36,7 @@ def gaps_unusual_for_type(segments: DataFrame, percentile: int = 99, floor_s: in
     """Silences longer than the exact `percentile` of the reporting intervals of the vessel's type, and than `floor_s`.
 
     The percentile comes from a histogram of whole seconds, so a very common type costs no more than a rare one.
-    The same aggregation keeps the intervals above the floor apart, which saves walking the tracks again.
+    The same aggregation keeps the intervals above the floor apart, which saves a second pass over the tracks.
     """
     candidate = F.when(F.col("elapsed_s") > floor_s, F.struct(*PING_KEY, "end_ts")).alias("candidate")
     tallies = stage(segments.where("elapsed_s > 0").groupBy("vessel_type", "elapsed_s", candidate).count())
