@@ -33,7 +33,7 @@ from wakeline.schemas import PING_HEADER, PING_SCHEMA, WEATHER_RESPONSE_SCHEMA
 from wakeline.sources import inputs
 from wakeline.sources.ping_csv import stream_text
 from wakeline.streaming.alerts import GoingDarkAlerts, IdentityAlerts
-from wakeline.streaming.daily_rules import LoiteringAlerts, SpeedAlerts
+from wakeline.streaming.daily_rules import LoiteringAlerts, PassageAlerts, SpeedAlerts
 from wakeline.streaming.ingest import CsvIngest, DedupPings, FeedQuality
 from wakeline.streaming.positions import BadWeatherPings, LatestPosition, PortTraffic
 
@@ -70,7 +70,12 @@ def send(spark, landing):
 
 
 @pytest.mark.parametrize(
-    "query, rule", [(streams.stream_speed_alerts, "speed_inconsistency"), (streams.stream_loitering, "loitering")]
+    "query, rule",
+    [
+        (streams.stream_speed_alerts, "speed_inconsistency"),
+        (streams.stream_loitering, "loitering"),
+        (streams.stream_port_passages, "port_approach_no_arrival"),
+    ],
 )
 def test_a_second_call_goes_on_with_the_files_added_since(spark, data_dir, tmp_path, query, rule):
     shutil.copyfile(f"{data_dir}/ports.parquet", tmp_path / "ports.parquet")
@@ -167,6 +172,26 @@ def test_a_run_over_three_files_is_one_alert_at_its_full_length(spark, tmp_path,
     assert rows(job.finish(), "ts", "end_ts", "pings") == [(at(23 * HOUR), at(49 * HOUR), 27)]
 
 
+def test_visits_that_span_two_files_are_judged_whole(spark, tmp_path, send):
+    job = PassageAlerts(spark, str(tmp_path / "job"), ports(spark, (10.0, 20.0, "Small")), whole_days=True)
+    outside = "outside"
+    speeds_from_22_hours = {
+        1: [outside, 9.0, None, outside],
+        2: [outside, 0.0, 9.0, outside],
+        3: [9.0, 9.0, 9.0, outside],
+        4: [outside, 9.0, outside, outside],
+        5: [outside, outside, 9.0, outside],
+    }
+    reports = [
+        ping(hour * HOUR, 11.0, mmsi=mmsi) if speed == outside else ping(hour * HOUR, mmsi=mmsi, sog=speed)
+        for mmsi, speeds in speeds_from_22_hours.items()
+        for hour, speed in enumerate(speeds, start=22)
+    ]
+    assert rows(send(job, *(report for report in reports if report["file_date"] == DAY))) == []
+    alerts = send(job, *(report for report in reports if report["file_date"] > DAY))
+    assert rows(alerts, "mmsi", "ts", "pings") == [(1, at(23 * HOUR), 2), (4, at(23 * HOUR), 1), (5, at(24 * HOUR), 1)]
+
+
 def test_revised_weather_adds_and_removes_matches(spark, tmp_path, landing):
     answers = Landing(spark, tmp_path / "answers", WEATHER_RESPONSE_SCHEMA)
     job = BadWeatherPings(spark, str(tmp_path / "job"))

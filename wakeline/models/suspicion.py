@@ -29,20 +29,21 @@ FEATURES = {
     "any_jump": "max(int(impossible))",
     "unreturned_jump": "int(count_if(impossible) = 1)",
     "log_jumps": "log1p(count_if(impossible))",
-    "renamed": "int(min(name) != max(name))",
+    "renamed": "int(min(name_hash) != max(name_hash))",
     "misreported_share": "avg(int(abs(implied_kn - (sog + next_sog) / 2) > 5)) FILTER (WHERE NOT (impossible OR gap))",
 }
 
 
 def vessel_day_features(tracks: Tracks, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """The `FEATURES` of every vessel-day. Needs `sog`, `vessel_name` and the port context."""
+    name = normalised("vessel_name")
     steps = tracks.steps("sog").withColumns(
         {
             "activity_date": utc_date("ts"),
             "gap": is_gap(limits=limits),
             "idle": is_idle(limits),
             "impossible": is_impossible(limits=limits),
-            "name": normalised("vessel_name"),
+            "name_hash": F.when(name.isNotNull(), F.xxhash64(name)),
         }
     )
     return steps.groupBy(*VESSEL_DAY).agg(

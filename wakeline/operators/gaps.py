@@ -1,20 +1,26 @@
 """Studies of signal gaps: which threshold to use, and what besides intent may explain a silence."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.config import DEFAULT_LIMITS, Limits
 from wakeline.functions.clock import HOUR_S, period_no
 from wakeline.functions.geo import cell_index
 from wakeline.operators.joins import lookup
-from wakeline.operators.weather import join_weather
+from wakeline.operators.tracks import is_gap
+from wakeline.operators.weather import CELL_HOUR, with_weather_key
 from wakeline.schemas import PING_KEY
 from wakeline.sources.scratch import stage
 
 CANDIDATE_THRESHOLDS_S = (900, 1800, 3600, 7200, 14400, 28800, 86400)
 
+# Weather bands in ascending order, each with the value at which the next begins.
+WIND_BANDS_KMH = {"light": 25.0, "fresh": 50.0, "high": math.inf}
+VISIBILITY_BANDS_M = {"low": 1000.0, "moderate": 10000.0, "good": math.inf}
+
 
 def threshold_sweep(segments: DataFrame, thresholds_s: Sequence[int] = CANDIDATE_THRESHOLDS_S) -> DataFrame:
     """What each candidate threshold would flag, near ports and in open water. Segments need `near_port`."""
@@ -84,15 +90,26 @@ def receiver_coverage(gaps: DataFrame, pings: DataFrame, area_deg: float = 1.0)
 
 
 def gap_rate_by_weather(segments: DataFrame, weather: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
-    """The share of steps that are gaps, by the wind and visibility at their start."""
-    banded = join_weather(segments.select("ts", "lat", "lon", "elapsed_s"), weather).selectExpr(
-        """CASE WHEN wind_kmh < 25 THEN 'light' WHEN wind_kmh < 50 THEN 'fresh' WHEN wind_kmh >= 50 THEN 'high'
-            ELSE 'unknown' END AS wind_band""",
-        """CASE WHEN visibility_m < 1000 THEN 'low' WHEN visibility_m < 10000 THEN 'moderate'
-            WHEN visibility_m >= 10000 THEN 'good' ELSE 'unknown' END AS visibility_band""",
-        f"elapsed_s > {limits.gap_s} AS is_gap",
+    """The share of steps that are gaps, by the wind and visibility at their start.
+
+    Steps are counted per cell and hour first, so the join sees a busy cell no more often than a quiet one.
+    """
+    per_hour = (
+        with_weather_key(segments)
+        .groupBy(*CELL_HOUR)
+        .agg(F.count("*").alias("segments"), F.count_if(is_gap(limits=limits)).alias("gaps"))
     )
-    counts = banded.groupBy("wind_band", "visibility_band").agg(
-        F.count("*").alias("segments"), F.count_if("is_gap").alias("gaps")
+    bands = (
+        _band("wind_kmh", WIND_BANDS_KMH).alias("wind_band"),
+        _band("visibility_m", VISIBILITY_BANDS_M).alias("visibility_band"),
     )
-    return counts.selectExpr("*", "gaps / segments AS gap_rate")
+    return (
+        per_hour.join(weather, list(CELL_HOUR), "left")
+        .groupBy(*bands)
+        .agg(F.sum("segments").alias("segments"), F.sum("gaps").alias("gaps"))
+        .withColumn("gap_rate", F.col("gaps") / F.col("segments"))
+    )
+
+
+def _band(column: str, bands: Mapping[str, float]) -> Column:
+    return F.coalesce(*(F.when(F.col(column) < limit, name) for name, limit in bands.items()), F.lit("unknown"))

@@ -13,6 +13,8 @@ from wakeline.operators.runs import Measure, Runs, idle_run, port_visit
 from wakeline.operators.tracks import SEGMENT_COLUMNS, Tracks, is_gap, is_impossible
 from wakeline.schemas import PING_KEY, TRACK_ORDER
 
+PASSAGE_COLUMNS = (*PING_KEY, "end_ts", "port_id", "port_name", "pings", "closest_km")
+
 
 def going_dark(pings: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """Silences longer than the limit between two consecutive valid pings of a vessel."""
@@ -79,8 +81,7 @@ def identity_inconsistency(pings: DataFrame, carried: Sequence[str] = ()) -> Dat
 def port_approach_no_arrival(tracks: Tracks, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """Passages through a port's zone without a stop. Needs `sog` and the port context."""
     visits = Runs(tracks, passage_measures(tracks, limits), constant=["port_id", "port_name"])
-    passages = visits.find(port_visit(), wanted=is_passage(limits))
-    return passages.select(*PING_KEY, "end_ts", "port_id", "port_name", "pings", "closest_km")
+    return visits.find(port_visit(), wanted=is_passage(limits)).select(*PASSAGE_COLUMNS)
 
 
 def visit_measures() -> dict[str, Measure]:

@@ -110,13 +110,15 @@ def speed_normalcy(
         )
     )
     surprise = F.expr(f"ln((coalesce(seen, 0) + {len(bands)}) / (coalesce(seen_by_band[band], 0) + 1))")
+    later = banded.where(is_later).groupBy("mmsi", "activity_date", "cell_y", "cell_x", "band").count()
+    pings_alike = F.col("count")
     return (
-        lookup(banded.where(is_later), usual, ["cell_y", "cell_x"])
+        lookup(later, usual, ["cell_y", "cell_x"])
         .groupBy("mmsi", "activity_date")
         .agg(
-            F.count("*").alias("pings"),
-            F.count_if(F.col("seen").isNull()).alias("unseen_pings"),
-            F.avg(surprise).alias("mean_surprise"),
+            F.sum(pings_alike).alias("pings"),
+            F.sum(F.when(F.col("seen").isNull(), pings_alike).otherwise(0)).alias("unseen_pings"),
+            (F.sum(pings_alike * surprise) / F.sum(pings_alike)).alias("mean_surprise"),
             F.max(surprise).alias("max_surprise"),
         )
     )

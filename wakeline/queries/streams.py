@@ -10,7 +10,7 @@ from wakeline.config import MAX_BATCH_BYTES
 from wakeline.sources import inputs
 from wakeline.sources.scratch import new_folder
 from wakeline.streaming.alerts import GoingDarkAlerts, IdentityAlerts
-from wakeline.streaming.daily_rules import LoiteringAlerts, SpeedAlerts
+from wakeline.streaming.daily_rules import LoiteringAlerts, PassageAlerts, SpeedAlerts
 from wakeline.streaming.ingest import DedupPings, FeedQuality
 from wakeline.streaming.positions import BadWeatherPings, LatestPosition, PortTraffic
 
@@ -68,5 +68,12 @@ def stream_loitering(spark: SparkSession, data_dir: str, output: str | None = No
     return job.catch_up(inputs.ping_feed(spark, data_dir))
 
 
+def stream_port_passages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Append-only alerts for vessels that leave a port's zone without a stop, among the reports that came on time."""
+    ports = inputs.ports(spark, data_dir)
+    job = PassageAlerts(spark, output or new_folder(spark, "passages"), ports, whole_days=True)
+    return job.catch_up(inputs.ping_feed(spark, data_dir))
+
+
 def _pings_in_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.ping_feed(spark, data_dir, MAX_BATCH_BYTES.get(spark))

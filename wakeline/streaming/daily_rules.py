@@ -10,14 +10,16 @@ from wakeline.config import DEFAULT_LIMITS, Limits
 from wakeline.functions.clock import seconds_between, utc_date
 from wakeline.operators import rules
 from wakeline.operators.cleaning import valid_pings
-from wakeline.operators.runs import Runs, idle_run
+from wakeline.operators.runs import Runs, idle_run, port_visit
 from wakeline.operators.tracks import Tracks, last_positions
-from wakeline.schemas import PING_KEY
+from wakeline.schemas import PING_KEY, TRACK_ORDER
 from wakeline.sources.days import days_in, on_days
 from wakeline.sources.scratch import stage
 from wakeline.sources.table import Table
 from wakeline.streaming.job import FeedJob
 
+_VISIT_SO_FAR = (*TRACK_ORDER, "pings", "heard_sides", "closest_km", "min_sog")
+
 
 class DailyRule(FeedJob):
     """Applies a rule day by day to a feed whose files come in date order, with their rows in any order.
@@ -94,8 +96,8 @@ class SpeedAlerts(DailyRule):
         return rules.speed_inconsistency(Tracks.from_raw(pings), self.limits), last_positions(pings)
 
 
-class LoiteringAlerts(DailyRule):
-    """Loitering. A run that nothing has ended yet is carried over, and shows in the result once it is long enough."""
+class _RuleWithPorts(DailyRule):
+    """A rule that reads speeds and the port context."""
 
     columns = ("sog",)
 
@@ -110,12 +112,18 @@ class LoiteringAlerts(DailyRule):
         super().__init__(spark, folder, limits, whole_days)
         self.ports = ports
 
+    def _tracks(self, pings: DataFrame) -> Tracks:
+        return Tracks.from_raw(pings, "sog").with_ports(self.ports)
+
+
+class LoiteringAlerts(_RuleWithPorts):
+    """Loitering. A run that nothing has ended yet is carried over, and shows in the result once it is long enough."""
+
     def judge(self, pings: DataFrame, carried: Table) -> tuple[DataFrame, DataFrame]:
         unfinished = carried.read_like(pings.selectExpr(*PING_KEY, "ts AS end_ts", "0L AS pings"))
         # A carried run takes part as one idle ping at its last time, so the usual rule decides whether it goes on.
         stand_ins = unfinished.selectExpr("mmsi", "end_ts AS ts", "lat", "lon", "0D AS sog")
-        tracks = Tracks.from_raw(pings.unionByName(stand_ins), "sog").with_ports(self.ports)
-        found = Runs(tracks).find(idle_run(self.limits))
+        found = Runs(self._tracks(pings.unionByName(stand_ins))).find(idle_run(self.limits))
         earlier = unfinished.selectExpr(
             "mmsi", "end_ts AS ts", "lat", "lon", "ts AS began", "pings - 1 AS earlier_pings"
         )
@@ -138,3 +146,34 @@ class LoiteringAlerts(DailyRule):
     def _loitering(self, runs: DataFrame) -> DataFrame:
         measured = runs.select(*PING_KEY, "end_ts", seconds_between("ts", "end_ts").alias("duration_s"), "pings")
         return measured.where(rules.is_loitering(self.limits))
+
+
+class PassageAlerts(_RuleWithPorts):
+    """Passages through a port's zone without a stop. Each vessel's last ping is carried over, with its visit."""
+
+    def judge(self, pings: DataFrame, carried: Table) -> tuple[DataFrame, DataFrame]:
+        pings = pings.unionByName(carried.read_like(pings))
+        tracks = self._tracks(pings)
+        runs = Runs(tracks, rules.passage_measures(tracks, self.limits), constant=["port_id", "port_name"])
+        visits = runs.find(port_visit()).select("mmsi", *_VISIT_SO_FAR, "end_ts", "port_id", "port_name", "is_last")
+        if carried.exists():
+            visits = _continued(visits, carried.read().select(*PING_KEY, "visit"))
+        visits = stage(visits)
+
+        alerts = visits.where(rules.is_passage(self.limits)).select(*rules.PASSAGE_COLUMNS)
+        unfinished = visits.where("is_last").select("mmsi", F.struct(*_VISIT_SO_FAR).alias("visit"))
+        # The carried ping needs no speed, since its visit already accounts for that.
+        last_pings = last_positions(pings).withColumn("sog", F.lit(None).cast("double"))
+        return alerts, last_pings.join(unfinished, "mmsi", "left")
+
+
+def _continued(visits: DataFrame, carried: DataFrame) -> DataFrame:
+    """Extend each visit that starts at a carried ping back over the `visit` that ended there."""
+    whole = {
+        **{name: F.coalesce(f"visit.{name}", name) for name in TRACK_ORDER},
+        "pings": F.col("pings") + F.zeroifnull(F.col("visit.pings") - 1),
+        "heard_sides": F.col("heard_sides") + F.zeroifnull("visit.heard_sides"),
+        "closest_km": F.least("closest_km", "visit.closest_km"),
+        "min_sog": F.least("min_sog", "visit.min_sog"),
+    }
+    return visits.join(carried, list(PING_KEY), "left").withColumns(whole).drop("visit")

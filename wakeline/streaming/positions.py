@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wakeline.config import DEFAULT_LIMITS, Limits
 from wakeline.functions.clock import utc_date
 from wakeline.operators import weather
-from wakeline.operators.cleaning import valid_pings
+from wakeline.operators.cleaning import valid_pings, with_ping_date
 from wakeline.operators.port_calls import sliding_port_traffic
 from wakeline.operators.ports import label_port_context
 from wakeline.operators.tracks import last_positions
@@ -52,8 +52,8 @@ class PortTraffic(FeedJob):
         return valid_pings(pings).select(*PING_KEY)
 
     def process(self, batch: DataFrame, step: int) -> None:
-        in_port = label_port_context(batch.distinct(), self.ports).where("near_port")
-        added = self.pings.at_step(step).append(in_port.select(*PING_KEY, "port_id", utc_date("ts").alias("ping_date")))
+        in_port = label_port_context(batch, self.ports).where("near_port").select(*PING_KEY, "port_id").distinct()
+        added = self.pings.at_step(step).append(with_ping_date(in_port))
         # Just after midnight, a ping also lies in windows that start the day before.
         days = days_in(added, F.explode(F.array("ping_date", utc_date("ts - INTERVAL 1 HOUR"))))
         pings = self.pings.read({*days, *(day + timedelta(days=1) for day in days)})
@@ -85,14 +85,9 @@ class BadWeatherPings(FeedJob):
         weather_date = utc_date("hour_ts").alias("weather_date")
         pings = weather.with_weather_key(batch.where("mmsi IS NOT NULL")).select(*PING_KEY, weather_date)
         readings = weather.latest_readings(weather.trusted_readings(batch.where("mmsi IS NULL")))
-        added = (
-            self.pings.at_step(step)
-            .append(pings)
-            .unionByName(
-                self.readings.at_step(step).append(readings.select("*", weather_date)), allowMissingColumns=True
-            )
-        )
-        days = days_in(added, "weather_date")
+        new_pings = self.pings.at_step(step).append(pings)
+        new_readings = self.readings.at_step(step).append(readings.select("*", weather_date))
+        days = days_in(new_pings.unionByName(new_readings, allowMissingColumns=True), "weather_date")
         hourly = weather.reading_values(weather.latest_readings(self.readings.read(days)))
         matches = weather.join_weather(
             self.pings.read(days), hourly.where(weather.is_bad_weather(self.limits)), "inner"
