@@ -91,9 +91,10 @@ def test_a_late_offer_is_weighed_against_the_stored_values_as_received(spark, tm
     assert rows(store.pings.read([DAY]), "ts", "sog", "cog") == [(at(0), None, 5.0), (at(1), 6.0, None)]
     assert store.pings.read([at(-HOUR).date()]).inputFiles() == untouched
 
-    files = sorted(store.pings.read().inputFiles())
+    files, log = sorted(store.pings.read().inputFiles()), rows(store.merge_log.read())
     store.merge(late)
     assert sorted(store.pings.read().inputFiles()) == files
+    assert rows(store.merge_log.read()) == log
 
 
 def test_the_vessel_registry_keeps_the_latest_known_value_of_each_particular(spark, tmp_path):

@@ -7,19 +7,13 @@ from tests.support import rows, run_sql
 from wakeline.operators import reports, sketches
 from wakeline.queries import reports as report_queries
 from wakeline.queries import tracks, traffic
-from wakeline.queries.definitions import definition, self_contained
+from wakeline.queries.definitions import definition
 from wakeline.sources.table import Table
 
-EXACT_VESSELS = """-- uses: valid_pings
-SELECT floor(lat) AS cell_y, floor(lon) AS cell_x, period, count(DISTINCT mmsi) AS vessels
-FROM (SELECT *, unnest([ts::DATE::VARCHAR, 'all']) AS period FROM valid_pings) GROUP BY ALL
-"""
-
 
 def test_vessel_counts_cover_every_cell_and_follow_from_the_stored_days(spark, data_dir, tmp_path):
-    exact = {
-        tuple(row.values())[:3]: row["vessels"] for row in run_sql(self_contained(EXACT_VESSELS), data_dir).to_pylist()
-    }
+    counted = run_sql(definition("exact_vessel_counts"), data_dir).to_pylist()
+    exact = {tuple(row.values())[:3]: row["vessels"] for row in counted}
     estimated = rows(traffic.approx_vessel_counts(spark, data_dir, str(tmp_path)))
     assert {row[:3]: row[3] for row in estimated} == pytest.approx(exact, rel=0.03, abs=1)
     assert rows(sketches.vessel_counts(Table(spark, str(tmp_path)).read())) == estimated
@@ -34,8 +28,7 @@ def test_vessels_seen_on_several_days_count_once_in_a_crowded_cell(spark):
 
 
 def test_quantiles_are_real_values_of_nearly_the_right_rank(spark, large_dir):
-    sql = "-- uses: clean_pings, track_segments\nFROM clean_pings LEFT JOIN track_segments USING (mmsi, ts, lat, lon)"
-    steps = run_sql(self_contained(sql), large_dir).to_pandas().fillna({"vessel_type": -1})
+    steps = run_sql(definition("ping_steps"), large_dir).to_pandas().fillna({"vessel_type": -1})
     values = {
         (vessel_type, measure): group[measure].dropna().to_numpy()
         for vessel_type, group in steps.groupby("vessel_type")

@@ -18,10 +18,10 @@ class CleanStore:
         self.pings = Table(spark, f"{folder}/pings", "file_date")
         self.quarantine = Table(spark, f"{folder}/quarantine", "file_date")
 
-    def rebuild(self, raw: DataFrame, note: dict | None = None) -> DataFrame:
+    def rebuild(self, raw: DataFrame) -> DataFrame:
         """Make the store the clean form of `raw`, deduplicated across all its files, and return the stored pings."""
         self.quarantine.replace(cleaning.invalid_pings(raw))
-        return self.pings.replace(cleaning.clean_pings(raw), note)
+        return self.pings.replace(cleaning.clean_pings(raw))
 
     def refresh_days(self, raw: DataFrame) -> DataFrame:
         """Clean each daily file of `raw` on its own and replace only those days. Returns all stored pings."""
@@ -49,12 +49,13 @@ class PingDayStore:
 
         Only days that receive offers are read, and only those that change are rewritten.
         """
-        step = self.pings.next_step()
+        merge_log = self.merge_log.at_step(self.pings.next_step())
         valid = cleaning.with_ping_date(cleaning.valid_pings(raw))
         offers = cleaning.dedup_pings(valid, within=["file_date"]).withColumn("offered_on", F.col("file_date"))
         contenders = offers.unionByName(self._as_received(valid, days_in(valid, "ping_date")), allowMissingColumns=True)
         with cached(_with_outcome(contenders)) as judged:
-            logged = self.merge_log.at_step(step).append(_merge_log(judged))
+            entries = _merge_log(judged)
+            logged = merge_log.append(_without_repeats(entries, merge_log.read_like(entries)))
             changed_days = days_in(logged.where("inserted + replaced > 0"), "ping_date")
             winners = judged.where("place = 1").where(on_days("ping_date", changed_days)).select(*valid.columns)
             self.pings.replace_days(cleaning.mask_and_flag(winners), changed_days)
@@ -91,3 +92,10 @@ def _merge_log(judged: DataFrame) -> DataFrame:
         .where("offered_on IS NOT NULL")
         .selectExpr("offered_on AS file_date", "ping_date", *outcomes, "stored_rows")
     )
+
+
+def _without_repeats(entries: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Leave out the entries of a file that was merged before and changes nothing this time."""
+    repeats = earlier.select("file_date", "ping_date", F.lit(0).alias("changes"))
+    counted = entries.withColumn("changes", F.col("inserted") + F.col("replaced"))
+    return counted.join(repeats, repeats.columns, "left_anti").drop("changes")

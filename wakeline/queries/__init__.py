@@ -1,5 +1,5 @@
 """Every job and report as one call of `(spark, data_dir)`, on a folder that holds the input tables.
 
-Batch jobs that store something take an `output` folder. Without one they use working storage, which lasts as long
-as the application.
+Jobs that store something take an `output` folder. Without one they use working storage, which lasts as long as the
+application.
 """
