@@ -17,7 +17,7 @@ def ranked_id() -> Column:
 
 def row_key() -> Column:
     """A key that sorts by `doc_id` and is shared only by rows with the same id and text."""
-    return F.struct(ranked_id().alias("id"), F.xxhash64("text").alias("text_hash"))
+    return F.struct(ranked_id().alias("id"), F.xxhash64("text").alias("text_hash")).cast(KEY_TYPE)
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
