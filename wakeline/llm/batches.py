@@ -33,7 +33,7 @@ def map_slices(
     arrow_schema = _arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = (function(batch[part]) for batch in batches for part in _slices(batch[sized_by], slice_size))
+        results = (function(batch[part]) for batch in batches for part in slices(batch[sized_by], slice_size))
         return _packed(results, arrow_schema)
 
     return rows.mapInArrow(run, schema)
@@ -59,23 +59,15 @@ def sliced_function(function: Callable[..., Sequence], fields: str) -> Callable[
     arrow_schema = _arrow_schema(fields)
 
     def run(*columns: pa.Array) -> pa.Array:
-        results = (function(*(column[part] for column in columns)) for part in _slices(columns[0], SLICE_SIZE))
+        results = (function(*(column[part] for column in columns)) for part in slices(columns[0]))
         return pa.concat_batches(list(_packed(results, arrow_schema))).to_struct_array()
 
     # Otherwise the optimiser would copy the call into a filter on its result, and so make it twice.
     return F.arrow_udf(run, fields).asNondeterministic()
 
 
-def columns_of(rows: Sequence[tuple], width: int) -> list[Sequence]:
-    """Turn tuples of the given width into columns."""
-    return list(zip(*rows)) or [()] * width
-
-
-def _arrow_schema(schema: str) -> pa.Schema:
-    return to_arrow_schema(StructType.fromDDL(schema))
-
-
-def _slices(column: pa.Array, limit: int) -> Iterator[slice]:
+def slices(column: pa.Array, limit: int = SLICE_SIZE) -> Iterator[slice]:
+    """Cut a column of texts or lists into runs that add up to at most `limit`."""
     is_list = pa.types.is_list(column.type)
     offsets = offsets_of(list_lengths(column) if is_list else pc.binary_length(column).fill_null(0).to_numpy())
     start = 0
@@ -85,6 +77,15 @@ def _slices(column: pa.Array, limit: int) -> Iterator[slice]:
         start = stop
 
 
+def columns_of(rows: Sequence[tuple], width: int) -> list[Sequence]:
+    """Turn tuples of the given width into columns."""
+    return list(zip(*rows)) or [()] * width
+
+
+def _arrow_schema(schema: str) -> pa.Schema:
+    return to_arrow_schema(StructType.fromDDL(schema))
+
+
 def _groups(batches: Iterable[pa.RecordBatch], key: Sequence[str]) -> Iterator[pa.RecordBatch]:
     unfinished = []
     for batch in filter(len, batches):

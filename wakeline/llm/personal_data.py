@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.llm.arrays import as_lists, offsets_of
-from wakeline.llm.batches import columns_of, map_slices
+from wakeline.llm.batches import columns_of, map_slices, slices
 from wakeline.llm.identifiers import KINDS, could_hold_identifiers, known_identifiers, possible_identifiers
 from wakeline.llm.rows import KEY_TYPE, add_facts, keyed_texts
 from wakeline.llm.words import NOT_ALPHANUMERIC, Words, gram_hashes
@@ -29,6 +29,8 @@ LEARNED_KIND = "identifier"
 
 _PHRASE_LENGTHS = (1, 2)
 _MAX_FILTER_WORDS = 1 << 21
+_COMBINED_BYTES = 16 << 20
+"""Phrase counts over this much text are added up before they leave Python."""
 _MENTIONS = f"key {KEY_TYPE}, start int, end int, kind string, identifier bigint, patterns array<bigint>"
 
 
@@ -70,7 +72,7 @@ def _graph(mentions: DataFrame, docs: DataFrame, bootstrap: Bootstrap) -> DataFr
     patterns = pairs.groupBy("pattern").agg(F.count("*").alias("identifiers"), F.sum("count").alias("mentions"))
     supported = stage(patterns.where(F.col("identifiers") >= bootstrap.min_support).withColumn("phrase", _phrase()))
     count_uses = partial(_phrase_uses, wanted=_phrase_filter(supported))
-    phrases = map_slices(docs.select("text"), count_uses, "phrase bigint, uses bigint")
+    phrases = map_slices(docs.select("text"), count_uses, "phrase bigint, uses bigint", slice_size=_COMBINED_BYTES)
     selective = supported.join(phrases.groupBy("phrase").agg(F.sum("uses").alias("uses")), "phrase").where(
         F.col("mentions") >= bootstrap.min_selectivity * F.col("uses")
     )
@@ -113,8 +115,14 @@ def _phrase_filter(patterns: DataFrame) -> Broadcast:
     return patterns.sparkSession.sparkContext.broadcast(bits)
 
 
-def _phrase_uses(docs: pa.RecordBatch, wanted: Broadcast) -> tuple:
-    words, bits, passed = _context_words(docs["text"]), wanted.value, []
+def _phrase_uses(docs: pa.RecordBatch, wanted: Broadcast) -> list:
+    phrases, uses = np.hstack([_counted_phrases(docs["text"][part], wanted.value) for part in slices(docs["text"])])
+    distinct, numbers = np.unique(phrases, return_inverse=True)
+    return [distinct, np.bincount(numbers, uses).astype(np.int64)]
+
+
+def _counted_phrases(texts: pa.Array, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    words, passed = _context_words(texts), []
     hashes, remaining = words.hashes(), words.remaining()
     for length in _PHRASE_LENGTHS:
         phrases = (gram_hashes(hashes, length) >> 1).view(np.int64)
