@@ -20,9 +20,10 @@ from wakeline.llm.arrays import as_lists
 from wakeline.llm.batches import map_slices, sliced_function
 from wakeline.llm.pre_tokens import PreTokenizer
 from wakeline.llm.rows import KEY_TYPE, add_facts, keyed_texts
+from wakeline.llm.words import string_hashes
 from wakeline.sources.scratch import stage
 
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 """Work on a slice is done once per distinct word, so larger slices pay off."""
 
 _MAX_BROADCAST_PRE_TOKEN_BYTES = 64
@@ -39,7 +40,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     tokenizer = Tokenizer.from_file(tokenizer_file)
     splitter = PreTokenizer(tokenizer)
     vocabulary = stage(_vocabulary(docs, splitter, tokenizer))
-    frequent = docs.sparkSession.sparkContext.broadcast(_most_frequent(vocabulary).toArrow().combine_chunks())
+    frequent = docs.sparkSession.sparkContext.broadcast(_by_hash(_most_frequent(vocabulary).toArrow()))
     tally = partial(_frequencies, splitter=splitter, frequent=frequent)
     tallied = stage(map_slices(keyed_texts(docs), tally, _FREQUENCIES, slice_size=_SLICE_BYTES))
     rare = tallied.select("key", F.inline("rare")).join(vocabulary.drop("times"), "pre_token")
@@ -81,11 +82,25 @@ def _most_frequent(vocabulary: DataFrame) -> DataFrame:
     return short.select("pre_token", "pieces")
 
 
+def _by_hash(known: pa.Table) -> pa.RecordBatch:
+    """Sorted by hash, the table can be searched as it is, and no task has to build an index of it."""
+    pre_tokens, pieces = (column.combine_chunks() for column in known.columns)
+    hashed = pa.record_batch({"hash": string_hashes(pre_tokens), "pre_token": pre_tokens, "pieces": pieces})
+    return hashed.sort_by("hash")
+
+
+def _known_pieces(known: pa.RecordBatch, pre_tokens: pa.Array) -> np.ndarray:
+    """The pieces of each pre-token, or -1 if it is not known."""
+    if not len(known):
+        return np.full(len(pre_tokens), -1)
+    nearest = known.take(np.searchsorted(known["hash"].to_numpy(), string_hashes(pre_tokens)).clip(max=len(known) - 1))
+    return np.where(pc.equal(nearest["pre_token"].cast(pa.string()), pre_tokens), nearest["pieces"], -1)
+
+
 def _frequencies(docs: pa.RecordBatch, splitter: PreTokenizer, frequent: Broadcast) -> list:
     """For each text, the `tokens` of its frequent pre-tokens, and how often it has each `rare` one."""
     pre_tokens, owners, occurrences = splitter.occurrences(docs["text"])
-    places = pc.index_in(pre_tokens, value_set=frequent.value["pre_token"])
-    pieces = frequent.value["pieces"].take(places).fill_null(-1).to_numpy().take(occurrences)
+    pieces = _known_pieces(frequent.value, pre_tokens).take(occurrences)
     is_rare = pieces < 0
     tokens = np.bincount(owners, weights=pieces.clip(min=0), minlength=len(docs)).astype(np.int64)
     pairs, times = np.unique(owners[is_rare] << 32 | occurrences[is_rare], return_counts=True)

@@ -25,9 +25,7 @@ class Words:
     """
 
     def __init__(self, texts: pa.Array, separators: bytes = WHITESPACE):
-        lines = pc.binary_join_element_wise(texts.cast(pa.binary()).fill_null(b""), b"", b"\n")
-        self.text_starts = offsets_of(pc.binary_length(lines).to_numpy())
-        self.data = lines.buffers()[2][: self.text_starts[-1]].to_pybytes() if len(lines) else b""
+        self.data, self.text_starts = _as_lines(texts)
         in_word = np.frombuffer(self.data.translate(_word_bytes(separators)), bool)
         edges = np.flatnonzero(np.diff(in_word, prepend=False))
         self.starts, self.ends = edges[0::2].copy(), edges[1::2].copy()
@@ -50,20 +48,14 @@ class Words:
         return self.data[self.starts[first] : self.ends[stop - 1]]
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word. All short words are read together, eight bytes at a time."""
-        chunks = np.ndarray(len(self.data), "<u8", self.data + bytes(8), strides=(1,))
-        lengths = self.ends - self.starts
-        heads = chunks[self.starts] & _LOW_BYTES.take(lengths, mode="clip")
-        hashes = scramble(heads + lengths.view(np.uint64) * np.uint64(_ODD_FACTOR))
-        longer = np.flatnonzero(lengths > 8)
-        for done in range(8, _SHORT_WORD_BYTES, 8):
-            left = lengths[longer] - done
-            chunk = chunks[self.starts[longer] + done] & _LOW_BYTES.take(left, mode="clip")
-            hashes[longer] = scramble(hashes[longer] ^ chunk)
-            longer = longer[left > 8]
-        for word in longer:
-            hashes[word] = xxhash.xxh3_64_intdigest(self.passage(word, word + 1))
-        return hashes
+        """A 64-bit hash of each word."""
+        return _span_hashes(self.data, self.starts, self.ends - self.starts)
+
+
+def string_hashes(strings: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each whole string."""
+    data, starts = _as_lines(strings)
+    return _span_hashes(data, starts[:-1], np.diff(starts) - 1)
 
 
 def gram_hashes(word_hashes: np.ndarray, length: int) -> np.ndarray:
@@ -76,6 +68,27 @@ def word_count(text: Column | str) -> Column:
     return sliced_function(lambda texts: [Words(texts).counts], "words bigint")(text)["words"]
 
 
+def _as_lines(texts: pa.Array) -> tuple[bytes, np.ndarray]:
+    lines = pc.binary_join_element_wise(texts.cast(pa.binary()).fill_null(b""), b"", b"\n")
+    starts = offsets_of(pc.binary_length(lines).to_numpy())
+    return lines.buffers()[2][: starts[-1]].to_pybytes() if len(lines) else b"", starts
+
+
+def _span_hashes(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All short spans are read together, eight bytes at a time."""
+    chunks = np.ndarray(len(data), "<u8", data + bytes(8), strides=(1,))
+    heads = chunks[starts] & _LOW_BYTES.take(lengths, mode="clip")
+    hashes = scramble(heads + lengths.view(np.uint64) * np.uint64(_ODD_FACTOR))
+    longer = np.flatnonzero(lengths > 8)
+    for done in range(8, _SHORT_WORD_BYTES, 8):
+        left = lengths[longer] - done
+        hashes[longer] = scramble(hashes[longer] ^ (chunks[starts[longer] + done] & _LOW_BYTES.take(left, mode="clip")))
+        longer = longer[left > 8]
+    for span in longer:
+        hashes[span] = xxhash.xxh3_64_intdigest(data[starts[span] : starts[span] + lengths[span]])
+    return hashes
+
+
 def _polynomials(hashes: np.ndarray, length: int) -> np.ndarray:
     """Runs are put together from their halves, so the passes grow only with the logarithm of their length."""
     if length == 1:
