@@ -7,6 +7,7 @@ from itertools import groupby
 import pytest
 
 from tests.support import HOUR, KM, haversine_km, ping, pings, rows, settings
+from wakeline.config import MIN_SLICE_ROWS
 from wakeline.operators.cleaning import clean_columns
 from wakeline.operators.simplify import simplify_tracks
 from wakeline.operators.tracks import Tracks
@@ -78,3 +79,29 @@ def test_odd_tracks_across_arrow_batches(spark, batch_rows):
         thinned = rows(simplify_tracks(Tracks.from_raw(table)))
     assert check(rows(clean_columns(table)), thinned) < 1.25
     assert [sum(report[0] == mmsi for report in thinned) for mmsi in (1, 2, 5)] == [1, 2, 4]
+
+
+def test_still_and_straight_tracks_keep_only_their_ends_at_any_length(spark):
+    reports = spark.range(1_200_000).selectExpr(
+        "id % 2 AS mmsi", "timestamp_seconds(id DIV 2) AS ts", "(id % 2) * (id DIV 2) / 1e5 AS lat", "20D AS lon"
+    )
+    tracks = Tracks.from_raw(reports)
+    assert tracks.sequences.cut_keys
+    assert rows(simplify_tracks(tracks).groupBy("mmsi").count()) == [(0, 2), (1, 2)]
+
+
+def test_slices_and_small_tasks_change_nothing(spark):
+    chance, north, east, reports = random.Random(3), 0.0, 0.0, []
+    for step in range(1200):
+        north, east = north + chance.gauss(0, 0.08), east + chance.gauss(0, 0.08)
+        reports.append(ping(60 * step + (step > 700) * 3 * HOUR, north * KM, east * KM, mmsi=int(step > 1100)))
+    table = pings(spark, reports)
+    whole = rows(simplify_tracks(Tracks.from_raw(table)))
+    with settings(spark, {MIN_SLICE_ROWS.name: 1}):
+        assert rows(simplify_tracks(Tracks.from_raw(table), task_pings=150)) == whole
+
+
+def test_a_widening_zigzag_keeps_little_more_than_its_corners(spark):
+    reports = [ping(10 * step, (5 + step / 5000) * KM * abs(step % 100 / 50 - 1)) for step in range(15_000)]
+    table = pings(spark, reports)
+    assert check(rows(clean_columns(table)), rows(simplify_tracks(Tracks.from_raw(table)))) < 1.1

@@ -1,87 +1,199 @@
 """Thinning of tracks within a stated error.
 
-The method is Douglas-Peucker with a time-synchronous distance (Meratnia and de By, 2004). Spark marks the pings
-that must stay, which cuts tracks into independent stretches of bounded length; NumPy then refines all stretches of
-an Arrow batch together.
+The method is Douglas-Peucker with a time-synchronous distance (Meratnia and de By, 2004). Spark marks the pings that
+must stay, which cuts tracks into independent stretches, and NumPy refines all stretches of an Arrow batch together.
+A stretch that is very long, or lies in several slices, is deferred: Spark splits it by the same rule, one pass for each
+level, until its parts fit a task. So neither the size of a track nor its slicing changes what is kept.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.config import DEFAULT_LIMITS, Limits
-from wakeline.functions.geo import EARTH_RADIUS_KM
+from wakeline.functions.geo import EARTH_RADIUS_KM, distance_sql
+from wakeline.operators.joins import lookup, measured
+from wakeline.operators.sequences import Sequences
 from wakeline.operators.tracks import Tracks
-from wakeline.schemas import PING_KEY
+from wakeline.schemas import PING_KEY, TRACK_ORDER
+from wakeline.sources.scratch import stage
 
-_MAX_STRETCH_PINGS = 200_000
-_MAX_UNEVEN_SPLITS = 64
 _SHARP_TURN_TOLERANCES = 3
 
 
-def simplify_tracks(tracks: Tracks, tolerance_km: float = 0.2, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+def simplify_tracks(
+    tracks: Tracks, tolerance_km: float = 0.2, limits: Limits = DEFAULT_LIMITS, task_pings: int = 200_000
+) -> DataFrame:
     """The pings to keep so that interpolating between them in time misses no other by more than `tolerance_km`.
 
-    The ends of every track and of every signal gap always stay.
+    The ends of every track and of every signal gap always stay. No task holds a stretch of more than `task_pings`.
     """
-    pings, window = tracks.pings, tracks.window()
-    second = F.unix_seconds("ts")
-    heard_around = (second - F.lag(second).over(window) <= limits.gap_s) & (
-        F.lead(second).over(window) - second <= limits.gap_s
+    tolerance_km *= 1 - 1e-9
+    window, schema = tracks.window(), tracks.pings.select(*PING_KEY).schema
+    sides = (("prev", F.lag), ("next", F.lead))
+    neighbours = {f"{side}_{name}": shift(name).over(window) for side, shift in sides for name in TRACK_ORDER}
+    at_cut = tracks.sequences.is_cut() & F.expr("prev_ts IS NULL OR next_ts IS NULL")
+    marked = tracks.pings.withColumns(neighbours).select(
+        *PING_KEY,
+        F.unix_seconds("ts").alias("second"),
+        (_is_required(tolerance_km, limits) & ~at_cut).alias("required"),
+        (at_cut | (F.row_number().over(window) % task_pings == 0)).alias("breaks_off"),
     )
-    ends_stretch = F.pmod(F.row_number().over(window), F.lit(_MAX_STRETCH_PINGS)) == 0
-    required = ~heard_around.eqNullSafe(True) | ends_stretch
-    marked = pings.select(*PING_KEY, second.alias("second"), required.alias("required")).sortWithinPartitions(*PING_KEY)
-    return marked.mapInArrow(partial(_thin, tolerance_km=tolerance_km), pings.select(*PING_KEY).schema)
+    thin = partial(_thin, tolerance_km=tolerance_km)
+    in_order = marked.sortWithinPartitions(*PING_KEY)
+    thinned = stage(in_order.mapInArrow(thin, f"{schema.toDDL()}, required boolean, deferred boolean"))
+    kept, deferred = thinned.where("NOT deferred").select(*PING_KEY), thinned.where("deferred")
+    if deferred.isEmpty():
+        return kept
+    found = _thin_deferred(stage(deferred.distinct()), tolerance_km, limits, task_pings)
+    return reduce(DataFrame.union, (part.select(*PING_KEY) for part in found), kept)
+
+
+def _is_required(tolerance_km: float, limits: Limits) -> Column:
+    """Whether a ping ends a track or borders a gap, or lies so far off the line between its neighbours that it stays.
+
+    Keeping the last kind at once settles an MMSI that jumps between many transmitters in a single pass.
+    """
+    silence = "greatest(unix_seconds(ts) - unix_seconds(prev_ts), unix_seconds(next_ts) - unix_seconds(ts))"
+    is_sharp = _error_km("prev_", "next_") > _SHARP_TURN_TOLERANCES * tolerance_km
+    return F.expr(f"prev_ts IS NULL OR next_ts IS NULL OR {silence} > {limits.gap_s}") | is_sharp
+
+
+def _splits_near_middle(level: int) -> bool:
+    """The worst ping may keep falling next to a stretch's end, which would make the work quadratic.
+
+    So every fourth deep level takes the worst ping of the middle half. On such a track, that is a turning point too.
+    """
+    return level >= 16 and level % 4 == 0
 
 
 def _thin(batches: Iterator[pa.RecordBatch], tolerance_km: float) -> Iterator[pa.RecordBatch]:
-    """Refine each batch up to its last required ping, and carry the open stretch from there into the next batch."""
+    """Refine each batch up to its last bound, and carry the open stretch from there into the next batch.
+
+    A stretch that breaks off, rather than ending at required pings, is passed on whole as `deferred`.
+    """
     open_stretch = None
     for batch in batches:
         rows = batch if open_stretch is None else pa.concat_batches([open_stretch, batch])
-        second, lat, lon, required = (
-            rows[name].to_numpy(zero_copy_only=False) for name in ("second", "lat", "lon", "required")
+        second, lat, lon, required, breaks_off = (
+            rows[name].to_numpy(zero_copy_only=False) for name in ("second", "lat", "lon", "required", "breaks_off")
         )
-        last = int(np.flatnonzero(required)[-1])
-        keep = _refine(second, lat, lon, required[: last + 1].copy(), tolerance_km)
-        yield rows.select(PING_KEY).take(np.flatnonzero(keep[:last]))
+        bounds = np.flatnonzero(required | breaks_off)
+        last = int(bounds[-1])
+        steps_deferred = np.repeat(~(required[bounds[:-1]] & required[bounds[1:]]), np.diff(bounds))
+        deferred = np.append(steps_deferred, False) | np.append(False, steps_deferred)
+        deferred[bounds] |= ~required[bounds]
+        required = required[: last + 1]
+        keep = _refine(second, lat, lon, required | deferred, tolerance_km) & (required | ~deferred)
+        yield _chosen(rows, keep[:last], deferred=False)
+        yield _chosen(rows, deferred, deferred=True)
         open_stretch = rows.slice(last)
     if open_stretch is not None:
-        yield open_stretch.select(PING_KEY)
+        yield _chosen(open_stretch, np.asarray(open_stretch["required"]), deferred=False)
+
+
+def _chosen(rows: pa.RecordBatch, mask: np.ndarray, deferred: bool) -> pa.RecordBatch:
+    chosen = rows.select([*PING_KEY, "required"]).take(np.flatnonzero(mask))
+    return chosen.append_column("deferred", pa.repeat(deferred, len(chosen)))
 
 
-def _refine(second: np.ndarray, lat: np.ndarray, lon: np.ndarray, keep: np.ndarray, tolerance_km: float) -> np.ndarray:
+def _thin_deferred(pings: DataFrame, tolerance_km: float, limits: Limits, task_pings: int) -> Iterator[DataFrame]:
+    """What else to keep of the deferred stretches, which come with the `required` pings at their ends."""
+    in_order = Sequences.plan(pings, "mmsi", TRACK_ORDER)
+    is_end = F.col("required") | _is_required(tolerance_km, limits)
+    marked = stage(in_order.with_neighbours(pings, TRACK_ORDER).select(*PING_KEY, "required", is_end.alias("is_end")))
+    counted = in_order.with_running_total(in_order.with_row_number(marked, "place"), "stretch", F.expr("int(is_end)"))
+    numbered = stage(counted.withColumn("ping", F.struct("place", *TRACK_ORDER)))
+    ends = numbered.where("is_end")
+    yield ends.where("NOT required")
+
+    stretches = ends.selectExpr("mmsi", "stretch", "ping AS first").join(
+        ends.selectExpr("mmsi", "stretch - 1 AS stretch", "ping AS last"), ["mmsi", "stretch"]
+    )
+    inner = lookup(numbered.where("NOT is_end"), stretches, ["mmsi", "stretch"]).withColumn("chosen", F.lit(False))
+    is_short = F.expr(f"last.place - first.place < {task_pings}")
+    for level in count():
+        inner = stage(inner.select(*PING_KEY, "ping", "first", "last", "chosen"))
+        yield inner.where("chosen")
+        yield _refine_stretches(inner.where(~F.col("chosen") & is_short), tolerance_km, level)
+        inner = inner.where(~F.col("chosen") & ~is_short)
+        if inner.isEmpty():
+            return
+        inner = _split_stretches(inner, tolerance_km, level)
+
+
+def _split_stretches(inner: DataFrame, tolerance_km: float, level: int) -> DataFrame:
+    """One level of the method, by aggregation.
+
+    Stretches within the tolerance drop out. The others' pings get the `chosen` one as their new `first` or `last`.
+    """
+    inner = inner.withColumns({"start": F.col("first.place"), "error": _error_km("first.", "last.")})
+    rank, size = "(ping.place - start - 1)", "(last.place - start - 1)"
+    is_eligible = f"{rank} >= {size} DIV 4 AND {rank} < {size} - {size} DIV 4" if _splits_near_middle(level) else "true"
+    splits = inner.groupBy("mmsi", "start").agg(
+        F.max("error").alias("worst"),
+        F.expr(f"max_by(ping, struct(error, -ping.place)) FILTER (WHERE {is_eligible}) AS split"),
+    )
+    return lookup(inner, measured(splits.where(F.col("worst") > tolerance_km)), ["mmsi", "start"], "inner").withColumns(
+        {
+            "chosen": F.expr("ping.place = split.place"),
+            "first": F.expr("if(ping.place > split.place, split, first)"),
+            "last": F.expr("if(ping.place < split.place, split, last)"),
+        }
+    )
+
+
+def _refine_stretches(inner: DataFrame, tolerance_km: float, level: int) -> DataFrame:
+    """Finish, each in a task, the stretches that have become short enough at the given level."""
+
+    def refine(stretch: pa.Table) -> pa.Table:
+        stretch = stretch.sort_by("place")
+        first, last = stretch["first"][0].as_py(), stretch["last"][0].as_py()
+        axes = (np.concatenate(([first[name]], stretch[name], [last[name]])) for name in ("second", "lat", "lon"))
+        keep = np.concatenate(([True], np.zeros(len(stretch), bool), [True]))
+        return stretch.select(PING_KEY).filter(_refine(*axes, keep, tolerance_km, level)[1:-1])
+
+    ends = (f"struct(unix_seconds({end}.ts) AS second, {end}.lat, {end}.lon) AS {end}" for end in ("first", "last"))
+    timed = inner.selectExpr(*PING_KEY, "unix_seconds(ts) AS second", "ping.place", "first.place AS start", *ends)
+    return timed.groupBy("mmsi", "start").applyInArrow(refine, inner.select(*PING_KEY).schema)
+
+
+def _refine(
+    second: np.ndarray, lat: np.ndarray, lon: np.ndarray, keep: np.ndarray, tolerance_km: float, level: int = 0
+) -> np.ndarray:
     """Extend `keep` by the worst ping between each two kept ones, until all others are within the tolerance."""
-    error_km = partial(_interpolation_error_km, second, lat, lon)
     undecided = np.flatnonzero(~keep)
-    # A ping far off the line between its own neighbours stays in any valid result. Keeping those at once settles
-    # an MMSI that jumps between many transmitters in a single pass.
-    keep[undecided[error_km(undecided - 1, undecided, undecided + 1) > _SHARP_TURN_TOLERANCES * tolerance_km]] = True
-    splits = 0
     while (undecided := undecided[~keep[undecided]]).size:
         kept = np.flatnonzero(keep)
         after = np.searchsorted(kept, undecided)
-        errors = error_km(kept[after - 1], undecided, kept[after])
+        errors = _interpolation_error_km(second, lat, lon, kept[after - 1], undecided, kept[after])
         starts = np.flatnonzero(np.diff(after, prepend=-1))
         sizes = np.diff(starts, append=undecided.size)
-        worst = np.maximum.reduceat(errors, starts)
-        if splits < _MAX_UNEVEN_SPLITS:
-            chosen = np.minimum.reduceat(np.where(errors == np.repeat(worst, sizes), undecided, keep.size), starts)
-        else:
-            # The worst ping keeps falling next to a stretch's end; halving instead avoids quadratic work.
-            chosen = undecided[starts + sizes // 2]
-        too_coarse = worst > tolerance_km * (1 - 1e-9)
-        keep[chosen[too_coarse]] = True
+        too_coarse = np.maximum.reduceat(errors, starts) > tolerance_km
+        if _splits_near_middle(level):
+            rank, size = np.arange(undecided.size) - np.repeat(starts, sizes), np.repeat(sizes, sizes)
+            errors[(rank < size // 4) | (rank >= size - size // 4)] = -1
+        is_worst = errors == np.repeat(np.maximum.reduceat(errors, starts), sizes)
+        keep[np.minimum.reduceat(np.where(is_worst, undecided, keep.size), starts)[too_coarse]] = True
         undecided = undecided[np.repeat(too_coarse, sizes)]
-        splits += 1
+        level += 1
     return keep
 
 
+def _error_km(before: str, after: str) -> Column:
+    """`_interpolation_error_km` of a row, between the pings whose columns carry the given prefixes."""
+    since, span = (f"(unix_seconds({end}ts) - unix_seconds({before}ts))" for end in ("", after))
+    fraction = f"({since} / greatest({span}, 1))"
+    lat = f"({before}lat + {fraction} * ({after}lat - {before}lat))"
+    lon = f"({before}lon + {fraction} * (pmod({after}lon - {before}lon + 180, 360) - 180))"
+    return F.expr(distance_sql(lat, lon, "lat", "lon"))
+
+
 def _interpolation_error_km(
     second: np.ndarray, lat: np.ndarray, lon: np.ndarray, before: np.ndarray, at: np.ndarray, after: np.ndarray
 ) -> np.ndarray:
