@@ -25,17 +25,17 @@ def spark():
 
 @pytest.fixture(scope="session")
 def tiny_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return _tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def data_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return _tables("sf0.1")
 
 
 @pytest.fixture
@@ -49,3 +49,9 @@ def sliced(spark):
 def whole_or_sliced(request):
     if request.param == "sliced":
         request.getfixturevalue("sliced")
+
+
+def _tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", returncode=2)
+    return f"{os.environ['TEST_DATA_DIR']}/{scale}"

@@ -142,6 +142,20 @@ def stopped_at_commit(table_name: str, after: bool = False) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def stopped_while_publishing() -> Iterator[None]:
+    """Expect the block to fail after it has set a folder's old files aside, and before it moves the new ones in."""
+    move = Folder.move
+
+    def move_or_stop(folder: Folder, names: set[str], target: str) -> None:
+        if "_draft" in folder.path:
+            raise RuntimeError("stopped on purpose")
+        move(folder, names, target)
+
+    with mock.patch.object(Folder, "move", move_or_stop), pytest.raises(Exception, match="on purpose"):
+        yield
+
+
 def run_sql(sql: str, data_dir: str, ping_filter: str = "true", **replacements: pa.Table) -> pa.Table:
     """Run SQL in DuckDB over a data folder, optionally on only some pings or with some tables replaced."""
     with duckdb.connect() as connection:

@@ -4,6 +4,7 @@ import io
 import zipfile
 from datetime import timedelta
 from functools import partial
+from unittest import mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -22,10 +23,11 @@ from tests.support import (
     responses,
     rows,
     run_sql,
+    settings,
     stopped_at_commit,
     weather_body,
 )
-from wakeline.config import Limits
+from wakeline.config import CATCH_UP_DAYS, Limits
 from wakeline.plans.full_run import FullRun
 from wakeline.plans.inspection import fetch_and_profile_day
 from wakeline.plans.raw_store import RawStore
@@ -159,6 +161,29 @@ def test_a_load_stopped_before_the_ledger_is_redone_without_doubling(spark, tmp_
         assert table.read().count() == 1
 
 
+def test_a_stopped_backfill_resumes_without_inflating_finished_days_again(spark, tmp_path):
+    days = [DAY + timedelta(days=number) for number in range(4)]
+    payloads = [archive(csv_line(), member=f"AIS_{day:%Y_%m_%d}.csv") for day in days]
+    backlog = frame(spark, [(n, n, days[n], at(0), 200, payloads[n]) for n in range(4)], ARCHIVE_SCHEMA)
+    store = RawStore(spark, str(tmp_path))
+    with settings(spark, {CATCH_UP_DAYS.name: 2}):
+        with stopped_at_commit("ledger", after=True):
+            store.load(backlog)
+        with mock.patch.object(archives, "unpack", wraps=archives.unpack) as unpack:
+            store.load(backlog)
+    assert [rows(call.args[0], "download_id") for call in unpack.call_args_list] == [[(2,), (3,)]]
+    assert rows(store.loaded_pings().read(), "file_date") == [(day,) for day in days]
+
+
+def test_times_at_the_ends_of_the_calendar_do_not_stop_the_full_run(spark, tmp_path):
+    times = ("0000-01-01T00:00:00", "0001-01-01T00:00:00", "1970-01-01T00:00:00", "9999-12-31T23:59:59")
+    attempts = downloads(spark, (1, 200, archive(csv_line(), *(csv_line(ts=time) for time in times))))
+    run = FullRun(spark, str(tmp_path))
+    events = run.run(attempts, ports(spark), responses(spark, []))
+    assert rows(events.selectExpr("year(ts)", "year(end_ts)")) == [(1, 1970), (1970, 2024), (2024, 9999)]
+    assert rows(run.quarantine.read(), "failed_rules") == [("ts_present",)]
+
+
 def test_a_day_is_downloaded_until_it_is_there_and_then_no_more(spark, tmp_path):
     published = tmp_path / "site" / "2024" / "AIS_2024_01_15.zip"
     published.parent.mkdir(parents=True)
@@ -185,7 +210,7 @@ def test_the_full_run_resumes_and_redoes_only_what_changed(spark, tmp_path):
     run = FullRun(spark, str(tmp_path))
 
     def steps():
-        return [table.commit().step for table in (run.raw.pings, run.clean.pings, run.fused, run.events.table)]
+        return [table.commit().step for table in (run.raw.pings, run.clean.pings, run.fused, run.event_changes)]
 
     with stopped_at_commit("fused"):
         run.run(attempts, far_port, no_weather)
@@ -206,18 +231,18 @@ def test_a_new_day_or_new_weather_rewrites_only_the_days_it_bears_on(spark, tmp_
         return day_no, day_no, day, at(0), 200, payload
 
     def files_of_first_day():
-        return [table.read([DAY]).inputFiles() for table in (run.clean.pings, run.fused)]
+        return [table.read([DAY]).inputFiles() for table in (run.clean.pings, run.fused, run.daily_events, run.digest)]
 
     run = FullRun(spark, str(tmp_path))
     first_days = [download(0, 1, 5), download(1, 30)]
     run.run(frame(spark, first_days, ARCHIVE_SCHEMA), ports(spark), responses(spark, []))
-    clean_files, fused_files = files_of_first_day()
+    clean_files, *later_files = files_of_first_day()
 
     with_resent_ping = frame(spark, [*first_days, download(2, 30, 50)], ARCHIVE_SCHEMA)
     events = run.run(with_resent_ping, ports(spark), responses(spark, []))
     assert rows(events, "ts", "suspicion") == [(at(hour * HOUR), "unknown") for hour in (1, 5, 30)]
     assert run.fused.read().count() == 4
-    assert files_of_first_day() == [clean_files, fused_files]
+    assert files_of_first_day() == [clean_files, *later_files]
 
     storm = responses(spark, [response(1, weather_body(windspeed_10m=[80.0] * 2), latitude=10.625, longitude=20.375)])
     assert rows(run.run(with_resent_ping, ports(spark), storm), "ts", "suspicion")[0] == (at(HOUR), "low")

@@ -58,7 +58,7 @@ def test_rebuilding_the_clean_store_adds_no_rows_and_quarantines_invalid_ones(sp
     reports = pings(spark, [ping(0), ping(0, file_date=NEXT_DAY), ping(1, 91.0)])
     store.rebuild(reports)
     assert rows(store.rebuild(reports), "ts", "file_date") == [(at(0), DAY)]
-    assert rows(store.quarantine.read(), "failed_rules") == [("lat_in_range",)]
+    assert rows(spark.read.parquet(store.quarantine.path), "failed_rules") == [("lat_in_range",)]
 
 
 def test_refreshing_a_day_leaves_the_others(spark, tiny_dir, tmp_path):

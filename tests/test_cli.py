@@ -55,7 +55,7 @@ def test_run(spark, site, monkeypatch):
     cli.main(["run", *days, *places])
     events = EventStore(spark, str(site / "out" / "events")).read()
     assert rows(events, "anomaly_type", "port_name", "suspicion") == [("going_dark", "Home", "low")]
-    assert Table(spark, str(site / "out" / "dashboard" / "positions")).read().count() == 1
+    assert spark.read.parquet(str(site / "out" / "dashboard" / "positions")).count() == 1
 
     cli.main(["run", *days, *places, "--gap-s", str(4 * HOUR)])
     assert EventStore(spark, str(site / "out" / "events")).read().isEmpty()

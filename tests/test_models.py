@@ -13,7 +13,6 @@ from wakeline.queries.definitions import definition
 from wakeline.queries.shared import labelled_tracks
 from wakeline.sources import inputs
 from wakeline.sources.scratch import stage
-from wakeline.sources.table import Table
 
 TEST_FROM = date(2024, 1, 17)
 VESSEL_DAY = suspicion.VESSEL_DAY
@@ -58,7 +57,7 @@ def test_suspicious_days_outscore_benign_ones_on_later_days(spark, large_dir, tm
         assert (np.sign(bad[:, None] - good).mean() + 1) / 2 > 0.75
 
     features = suspicion.vessel_day_features(labelled_tracks(spark, large_dir, "sog", "vessel_name"))
-    rescored = suspicion.with_score(features, Table(spark, str(tmp_path)).read())
+    rescored = suspicion.with_score(features, spark.read.parquet(str(tmp_path)))
     assert_same(rescored.select(*VESSEL_DAY, "score"), scored.select(*VESSEL_DAY, "score"))
 
 

@@ -15,7 +15,7 @@ from tests.support import (
     responses,
     rows,
     run_sql,
-    stopped_at_commit,
+    stopped_while_publishing,
     weather_body,
 )
 from wakeline.config import Limits
@@ -145,7 +145,7 @@ def test_the_upsert_reports_the_difference_between_two_runs(spark, data_dir, tmp
         "updated": sum(first[key] != second[key] for key in first.keys() & second.keys()),
         "unchanged": len(first.items() & second.items()),
     }
-    assert_same(EventStore(spark, str(tmp_path)).read().drop("context"), final)
+    assert_same(spark.read.parquet(str(tmp_path)).select(final.column_names), final)
 
 
 def test_a_merge_withdraws_disproved_events_and_can_be_repeated(spark, tmp_path):
@@ -154,7 +154,7 @@ def test_a_merge_withdraws_disproved_events_and_can_be_repeated(spark, tmp_path)
     early = [ping(-4 * HOUR, mmsi=2), ping(-HOUR, mmsi=2), *still(0, 1, 2)]
     store.merge(flag_events(pings(spark, early), *context))
     later = flag_events(pings(spark, [*early, ping(-2.5 * HOUR, mmsi=2), *still(3)]), *context)
-    with stopped_at_commit("events"):
+    with stopped_while_publishing():
         store.merge(later)
     assert rows(store.merge(later), "anomaly_type", "change_kind") == [
         ("going_dark", "deleted"),

@@ -143,13 +143,18 @@ def _query(options: argparse.Namespace) -> None:
 
 def _export(options: argparse.Namespace) -> None:
     """Copy the current rows of a stored table to plain files, for a dashboard or another tool."""
-    _save_or_show(Table(build_session(), options.table).read(), options)
+    _save_or_show(_stored_rows(options.table), options)
 
 
 def _copy_to_database(options: argparse.Namespace) -> None:
     """Insert the rows of a stored table that a database table does not have yet."""
     target = {"url": options.jdbc_url, "dbtable": options.into}
-    database.insert_new_rows(Table(build_session(), options.table).read(), options.key, target)
+    database.insert_new_rows(_stored_rows(options.table), options.key, target)
+
+
+def _stored_rows(path: str) -> DataFrame:
+    table = Table(build_session(), path)
+    return table.read() if table.exists() else table.spark.read.parquet(path)
 
 
 def _save_or_show(rows: DataFrame, options: argparse.Namespace) -> None:

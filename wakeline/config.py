@@ -53,7 +53,10 @@ PAIR_BLOCK_ROWS = Setting("spark.wakeline.pairBlockRows", 2_000)
 """The search for meetings splits a place and hour that holds more episodes than this across tasks."""
 
 MAX_BATCH_BYTES = Setting("spark.wakeline.maxBatchBytes", 256 * 1024**3)
-"""A streaming job that can take its rows in any order works off a backlog in batches of this many file bytes."""
+"""A streaming job takes in a backlog in batches of this many file bytes."""
+
+CATCH_UP_DAYS = Setting("spark.wakeline.catchUpDays", 31)
+"""A backlog is worked off this many days at a time, which is the most that a stop loses. Results stay the same."""
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -20,7 +20,9 @@ GOING_DARK, LOITERING, SPEED, IDENTITY, PORT_APPROACH = ANOMALY_TYPES
 
 EVENT_KEY = ("anomaly_type", *PING_KEY)
 PING_CONTEXT = ("vessel_type", "near_port", "port_name")
-EVENT_COLUMNS = ("anomaly_type", "mmsi", "ts", "end_ts", "lat", "lon", *PING_CONTEXT, "metric", "suspicion", "context")
+EVENT_SCHEMA = """anomaly_type string, mmsi bigint, ts timestamp, end_ts timestamp, lat double, lon double,
+    vessel_type int, near_port boolean, port_name string, metric double, suspicion string, context string"""
+EVENT_COLUMNS = tuple(column.split()[0] for column in EVENT_SCHEMA.split(","))
 RULE_INPUTS = ("sog", "vessel_name", "vessel_type")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wakeline.operators import cleaning
 from wakeline.sources.days import days_in, on_days
+from wakeline.sources.published import Published
 from wakeline.sources.scratch import cached
 from wakeline.sources.table import Table
 
@@ -15,8 +16,8 @@ class CleanStore:
     """Clean `pings` by `file_date`, and a `quarantine` of the invalid rows with the rules they break."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.pings = Table(spark, f"{folder}/pings", "file_date")
-        self.quarantine = Table(spark, f"{folder}/quarantine", "file_date")
+        self.pings = Published(spark, f"{folder}/pings", "file_date")
+        self.quarantine = Published(spark, f"{folder}/quarantine", "file_date")
 
     def rebuild(self, raw: DataFrame) -> DataFrame:
         """Make the store the clean form of `raw`, deduplicated across all its files, and return the stored pings."""
@@ -26,9 +27,8 @@ class CleanStore:
     def refresh_days(self, raw: DataFrame) -> DataFrame:
         """Clean each daily file of `raw` on its own and replace only those days. Returns all stored pings."""
         days = days_in(raw, "file_date")
-        self.quarantine.replace_days(cleaning.invalid_pings(raw), days)
-        self.pings.replace_days(cleaning.clean_pings(raw, within=["file_date"]), days)
-        return self.pings.read()
+        self.quarantine.replace(cleaning.invalid_pings(raw), days)
+        return self.pings.replace(cleaning.clean_pings(raw, within=["file_date"]), days)
 
 
 class PingDayStore:

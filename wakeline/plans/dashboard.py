@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.operators.reports import dashboard_counts, flag_positions
-from wakeline.sources.table import Table
+from wakeline.sources.published import Published
 
 
 class Dashboard:
     """Flag `counts` for every combination of the filters, and flagged `positions` for the map."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.counts = Table(spark, f"{folder}/counts")
-        self.positions = Table(spark, f"{folder}/positions")
+        self.counts = Published(spark, f"{folder}/counts")
+        self.positions = Published(spark, f"{folder}/positions")
 
     def publish(self, events: DataFrame) -> DataFrame:
         """Replace both tables from stored events, and return the counts."""

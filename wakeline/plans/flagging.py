@@ -1,10 +1,12 @@
 """The main job: from raw pings to the stored table of flagged events."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from wakeline.config import DEFAULT_LIMITS, Limits
 from wakeline.operators.events import (
     EVENT_COLUMNS,
+    EVENT_SCHEMA,
     detect_events,
     event_changes,
     gap_events,
@@ -14,8 +16,8 @@ from wakeline.operators.events import (
 from wakeline.operators.reports import with_flag_date
 from wakeline.operators.weather import responses_for, weather_hourly
 from wakeline.sources.days import days_in, on_days
+from wakeline.sources.published import Published
 from wakeline.sources.scratch import stage
-from wakeline.sources.table import Table
 
 
 def find_events(raw: DataFrame, ports: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
@@ -33,23 +35,23 @@ class EventStore:
     """The flagged events, kept by the day they start, in any file format and on any file system Spark can write."""
 
     def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
-        self.table = Table(spark, path, "flag_date", file_format)
+        self.folder = Published(spark, path, "flag_date", file_format)
 
     def read(self) -> DataFrame:
         """The stored events."""
-        return self.table.read().select(*EVENT_COLUMNS)
+        return self.folder.read(StructType.fromDDL(EVENT_SCHEMA))
 
-    def replace(self, events: DataFrame, note: dict | None = None) -> DataFrame:
+    def replace(self, events: DataFrame) -> DataFrame:
         """Make `events` the whole store, and return them as stored."""
-        return self.table.replace(with_flag_date(events), note).select(*EVENT_COLUMNS)
+        return self.folder.replace(with_flag_date(events.select(*EVENT_COLUMNS))).select(*EVENT_COLUMNS)
 
     def merge(self, events: DataFrame) -> DataFrame:
         """Bring the store in line with a new run, and return the `event_changes`.
 
         New events are added, running ones extended and disproved ones withdrawn. Unchanged days are not rewritten.
         """
-        changes = stage(with_flag_date(event_changes(self.table.read_like(events), events)))
+        changes = stage(with_flag_date(event_changes(self.read(), events)))
         days = days_in(changes.where("differs"), "flag_date")
         current = changes.where("change_kind != 'deleted'").where(on_days("flag_date", days))
-        self.table.replace_days(current.select(*EVENT_COLUMNS, "flag_date"), days)
+        self.folder.replace(current.select(*EVENT_COLUMNS, "flag_date"), days)
         return changes

@@ -4,15 +4,14 @@ import logging
 from dataclasses import asdict
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.config import DEFAULT_LIMITS, Limits
+from wakeline.functions.digests import rows_digest
 from wakeline.operators.cleaning import invalid_pings, with_ping_date
-from wakeline.operators.events import detect_events, grade_events
+from wakeline.operators.daily_events import events_across_days, split_days
 from wakeline.operators.ports import project_ports
-from wakeline.operators.tracks import Tracks
-from wakeline.operators.weather import CELL_HOUR, WEATHER_COLUMNS, responses_for, weather_hourly
+from wakeline.operators.weather import responses_for, weather_hourly
 from wakeline.plans.clean_store import PingDayStore
 from wakeline.plans.flagging import EventStore
 from wakeline.plans.fusion import fuse_pings
@@ -27,7 +26,7 @@ class FullRun:
     """All stages under one folder.
 
     Each stage notes with its table what it was built from, and redoes only what has changed since. So a stopped run
-    resumes at the stage it was in, and a new daily file is cleaned and fused without touching the other days.
+    resumes at the stage it was in, and a new daily file is cleaned, fused and judged without the other days' pings.
     """
 
     def __init__(self, spark: SparkSession, folder: str, limits: Limits = DEFAULT_LIMITS):
@@ -36,7 +35,10 @@ class FullRun:
         self.clean = PingDayStore(spark, f"{folder}/processed")
         self.quarantine = Table(spark, f"{folder}/quarantine", "file_date")
         self.fused = Table(spark, f"{folder}/fused", "ping_date")
+        self.daily_events = Table(spark, f"{folder}/daily_events", "ping_date")
+        self.digest = Table(spark, f"{folder}/digest", "ping_date")
         self.events = EventStore(spark, f"{folder}/events")
+        self.event_changes = Table(spark, f"{folder}/event_changes")
 
     def run(self, downloads: DataFrame, ports: DataFrame, responses: DataFrame) -> DataFrame:
         """Take archive downloads through every stage, and return the stored events."""
@@ -69,11 +71,12 @@ class FullRun:
 
     def fuse(self, ports: DataFrame, responses: DataFrame) -> None:
         """Add port context and weather to the days whose pings or weather have changed; to all, if the ports have."""
-        weather_by_day = responses.groupBy("request_date").agg(_fingerprint("response_id", "fetched_at"))
+        ports = project_ports(ports)
+        weather_by_day = responses.groupBy("request_date").agg(rows_digest("response_id", "fetched_at"))
         built_from = self.fused.note()
         wanted = {
             "clean": self.clean.pings.commit().step,
-            "ports": project_ports(ports).select(_fingerprint("*")).first()[0],
+            "ports": ports.select(rows_digest(*ports.columns)).first()[0],
             "weather": {str(day): fingerprint for day, fingerprint in weather_by_day.collect()},
         }
         if built_from == wanted:
@@ -87,13 +90,19 @@ class FullRun:
         self.fused.replace_days(with_ping_date(fused), days, wanted)
 
     def flag(self) -> DataFrame:
-        """Apply the rules to all fused pings, since an event can span any number of days; return the stored events."""
-        wanted = {"fused": self.fused.commit().step, "limits": asdict(self.limits)}
-        if self.events.table.note() != wanted:
-            fused = self.fused.read()
-            weather = fused.select(*CELL_HOUR, *WEATHER_COLUMNS).distinct()
-            events = detect_events(Tracks.from_clean(fused), self.limits)
-            self.events.replace(grade_events(events, weather, self.limits), wanted)
+        """Apply the rules to the days that have changed, and to the digest of all days; return the stored events."""
+        built_from, wanted = self.digest.note(), {"fused": self.fused.commit().step, "limits": asdict(self.limits)}
+        if built_from != wanted:
+            same_rules = built_from.get("limits") == wanted["limits"]
+            days = self.fused.days_changed_after(built_from["fused"] if same_rules else None)
+            log.info("Applying the rules to %d days", len(days))
+            decided, digest = split_days(self.fused.read(days), self.limits)
+            self.daily_events.replace_days(decided, days)
+            self.digest.replace_days(digest, days, wanted)
+        if self.event_changes.note() != wanted:
+            across_days = events_across_days(self.digest.read(), self.limits)
+            changes = self.events.merge(across_days.unionByName(self.daily_events.read().drop("ping_date")))
+            self.event_changes.replace(changes.groupBy("anomaly_type", "change_kind").count(), wanted)
         return self.events.read()
 
     def _unfused_days(self) -> list[date]:
@@ -102,14 +111,9 @@ class FullRun:
 
 def _weather_days(day: date) -> tuple[date, date]:
     """The last half hour of a day takes its weather from the next."""
-    return day, day + timedelta(days=1)
+    return day, day + timedelta(days=1) if day < date.max else day
 
 
 def _context(note: dict, day: date) -> list[str | None]:
     """The fingerprints of the ports and the weather that a day is fused with."""
     return [note.get("ports"), *(note.get("weather", {}).get(str(needed)) for needed in _weather_days(day))]
-
-
-def _fingerprint(*columns: str) -> Column:
-    """An aggregate that changes when the rows do, whatever their order."""
-    return F.concat_ws(":", F.count("*"), F.sum(F.xxhash64(*columns).cast("decimal(38, 0)")))

@@ -31,7 +31,9 @@ class Inspection:
         return profiling.declared_types(self.first_rows)
 
     def log_layout(self) -> None:
-        """Write the columns and the first rows to the log."""
+        """Write the columns and the first rows to the log, if that shows information."""
+        if not log.isEnabledFor(logging.INFO):
+            return
         log.info("Columns: %s", ", ".join(f"{name} {spark_type}" for name, spark_type in self.first_rows.dtypes))
         for (row,) in self.first_rows.select(F.to_json(F.struct("*"))).collect():
             log.info("Row: %s", row)

@@ -11,8 +11,8 @@ from wakeline.plans.registries import VesselRegistry
 from wakeline.queries.shared import HOLD_OUT_FROM, clean_tracks, labelled_tracks
 from wakeline.sources import inputs
 from wakeline.sources.days import daily_files
+from wakeline.sources.published import Published
 from wakeline.sources.scratch import new_folder, stage
-from wakeline.sources.table import Table
 
 
 def vessel_registry_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -49,7 +49,7 @@ def suspicion_classifier(
     """Learn from analysts' verdicts which vessel-days are suspicious, store the model and score every vessel-day."""
     features = suspicion.vessel_day_features(labelled_tracks(spark, data_dir, "sog", "vessel_name"))
     days = stage(suspicion.with_labels(features, inputs.reviews(spark, data_dir), test_from))
-    model = Table(spark, output or new_folder(spark, "model")).replace(suspicion.train(days))
+    model = Published(spark, output or new_folder(spark, "model")).replace(suspicion.train(days))
     return suspicion.with_score(days, model).select(*suspicion.VESSEL_DAY, "label", "data_split", "score")
 
 

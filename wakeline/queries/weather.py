@@ -8,8 +8,8 @@ from wakeline.operators.events import RULE_INPUTS
 from wakeline.plans import fusion
 from wakeline.plans.weather_store import WeatherStore
 from wakeline.sources import inputs
+from wakeline.sources.published import Published
 from wakeline.sources.scratch import new_folder
-from wakeline.sources.table import Table
 from wakeline.sources.weather_service import recorded_service
 
 
@@ -76,4 +76,4 @@ def fuse_pings(spark: SparkSession, data_dir: str, output: str | None = None) ->
     """Give every clean ping its port context and weather, and store the result for the rules."""
     clean = clean_columns(inputs.pings(spark, data_dir), *RULE_INPUTS)
     fused = fusion.fuse_pings(clean, inputs.ports(spark, data_dir), weather_hourly(spark, data_dir))
-    return Table(spark, output or new_folder(spark, "fused")).replace(fused)
+    return Published(spark, output or new_folder(spark, "fused")).replace(fused)

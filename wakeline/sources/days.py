@@ -3,11 +3,10 @@
 from collections.abc import Iterable, Iterator
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-CATCH_UP_DAYS = 31
-"""A backlog is merged this many daily files at a time, which is the most that a stop loses. Results stay the same."""
+from wakeline.config import CATCH_UP_DAYS
 
 
 def days_in(rows: DataFrame, day: Column | str) -> list[date]:
@@ -21,11 +20,16 @@ def on_days(day_column: str, days: Iterable[date]) -> Column:
     return F.expr(f"{day_column} IN ({literals})" if literals else "false")
 
 
-def daily_files(pings: DataFrame, days_per_batch: int = CATCH_UP_DAYS) -> Iterator[DataFrame]:
-    """The pings as batches of whole daily files, oldest first. An empty table is one empty batch."""
-    days = days_in(pings, "file_date")
-    if not days:
-        yield pings
-    for start in range(0, len(days), days_per_batch):
-        batch = days[start : start + days_per_batch]
-        yield pings.where(f"file_date BETWEEN DATE '{batch[0]}' AND DATE '{batch[-1]}'")
+def day_groups(spark: SparkSession, days: list[date], days_per_group: int | None = None) -> list[list[date]]:
+    """A backlog of days, cut into the groups that are worked off together."""
+    size = days_per_group or CATCH_UP_DAYS.get(spark)
+    return [days[start : start + size] for start in range(0, len(days), size)]
+
+
+def daily_files(rows: DataFrame, days_per_batch: int | None = None) -> Iterator[DataFrame]:
+    """Rows as batches of whole values of `file_date`, oldest first. An empty table is one empty batch."""
+    groups = day_groups(rows.sparkSession, days_in(rows, "file_date"), days_per_batch)
+    if not groups:
+        yield rows
+    for days in groups:
+        yield rows.where(f"file_date BETWEEN DATE '{days[0]}' AND DATE '{days[-1]}'")

@@ -1,6 +1,7 @@
 """The few folder operations the jobs need, on any file system that Hadoop can reach."""
 
 import uuid
+from collections.abc import Collection
 
 from pyspark.sql import SparkSession
 
@@ -51,6 +52,15 @@ class Folder:
         if self.holds(name) or not self._fs.rename(self._entry(draft), self._entry(name)):
             raise FileExistsError(f"Another writer has created {self.path}/{name}")
 
+    def move(self, names: Collection[str], target: str) -> None:
+        """Move entries into another folder of the same file system, which must not have their names yet."""
+        if names:
+            self._fs.mkdirs(self._to_path(target))
+        for name in sorted(names):
+            moved = self._to_path(f"{target}/{name}")
+            if self._fs.exists(moved) or not self._fs.rename(self._entry(name), moved):
+                raise OSError(f"Cannot move {self.path}/{name} to {target}")
+
     def _entry(self, name: str):
         return self._to_path(f"{self.path}/{name}")
 

@@ -1,9 +1,9 @@
-"""Stored results that a job can update safely, however often it is stopped and run again.
+"""The state of incremental jobs, which they can update safely however often they are stopped and run again.
 
 Spark writes every change as ordinary files into a new subfolder. A small JSON file in `_commits` then lists the
 subfolders that make up the table. Until that file appears, readers see the table as it was, so a stopped job
 leaves nothing half-written. Nothing is overwritten or deleted, so a job may read the table it is updating.
-One job writes to a table at a time.
+One job writes to a table at a time. Results for other tools are `Published` instead.
 """
 
 import dataclasses
