@@ -8,7 +8,6 @@ from wakeline.operators import reports, sketches
 from wakeline.queries import reports as report_queries
 from wakeline.queries import tracks, traffic
 from wakeline.queries.definitions import definition
-from wakeline.sources.table import Table
 
 
 def test_vessel_counts_cover_every_cell_and_follow_from_the_stored_days(spark, data_dir, tmp_path):
@@ -16,7 +15,7 @@ def test_vessel_counts_cover_every_cell_and_follow_from_the_stored_days(spark, d
     exact = {tuple(row.values())[:3]: row["vessels"] for row in counted}
     estimated = rows(traffic.approx_vessel_counts(spark, data_dir, str(tmp_path)))
     assert {row[:3]: row[3] for row in estimated} == pytest.approx(exact, rel=0.03, abs=1)
-    assert rows(sketches.vessel_counts(Table(spark, str(tmp_path)).read())) == estimated
+    assert rows(sketches.vessel_counts(spark.read.parquet(str(tmp_path)))) == estimated
 
 
 def test_vessels_seen_on_several_days_count_once_in_a_crowded_cell(spark):

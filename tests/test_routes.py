@@ -1,15 +1,19 @@
 """Learned lanes, and estimated routes through gaps."""
 
+from datetime import timedelta
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import HOUR, KM, haversine_km, ping, pings, ports, rows, run_sql
+from tests.support import HOUR, KM, at, haversine_km, ping, pings, ports, rows, run_sql
 from wakeline.operators.gap_routes import estimate_gap_routes
 from wakeline.operators.lanes import Lanes
 from wakeline.operators.tracks import Tracks
+from wakeline.operators.transmitters import shared_mmsis
 from wakeline.queries import tracks, traffic
 from wakeline.queries.definitions import definition
+from wakeline.queries.shared import clean_tracks
 from wakeline.sources import inputs
 
 
@@ -40,14 +44,19 @@ def test_only_the_voyage_that_leaves_the_lane_strays(spark, whole_or_sliced):
         *passage(6, [(0, 0), (-25, 0), (-50, 0)]),
         *passage(7, [(0, 0), (25, 20), (0, 0)]),
     ]
+    for report in reports:
+        if report["mmsi"] == 4 and report["ts"] > at(HOUR):
+            report["ts"] -= timedelta(seconds=599)
     listed = ports(spark, *((km * KM, 20.0, "Very Small") for km in (0, 50, -50)))
     lanes = Lanes.learn(Tracks.from_raw(pings(spark, reports), "sog").with_ports(listed))
     assert rows(lanes.judged_voyages(), "mmsi", "lane_voyages", "strays") == [
         *((mmsi, 4, False) for mmsi in (1, 2, 3, 4)),
         (5, 4, True),
         (6, 0, None),
-        (7, 0, None),
+        (7, None, None),
     ]
+    assert rows(lanes.voyages.where("impossible_moves > 0"), "mmsi", "impossible_moves") == [(4, 1)]
+    assert rows(lanes.judged_voyages().where("tracked_km IS NULL"), "mmsi") == [(7,)]
     cells = lanes.cells().toPandas()
     assert set(zip(cells["port_a"], cells["port_b"])) == {(1, 2)}
     assert cells["lon"].min() > 20 - 8 * KM
@@ -57,7 +66,10 @@ def test_only_the_voyage_that_leaves_the_lane_strays(spark, whole_or_sliced):
 def test_every_voyage_is_judged_and_most_keep_to_their_lane(spark, data_dir):
     judged = traffic.shipping_lane_discovery(spark, data_dir).toPandas()
     voyages = run_sql(definition("voyages"), data_dir).to_pandas()
-    assert sorted(zip(judged["mmsi"], judged["voyage_no"])) == sorted(zip(voyages["mmsi"], voyages["voyage_no"]))
+    shared = [mmsi for (mmsi,) in rows(shared_mmsis(clean_tracks(spark, data_dir)), "mmsi")]
+    found, expected = (table[~table["mmsi"].isin(shared)] for table in (judged, voyages))
+    assert sorted(zip(found["mmsi"], found["voyage_no"])) == sorted(zip(expected["mmsi"], expected["voyage_no"]))
+    assert not judged.duplicated(["mmsi", "track_no", "voyage_no"]).any() and not (judged["tracked_km"] == 0).any()
     assert 0 < judged["strays"].dropna().mean() < 0.2
     lanes = traffic.shipping_lanes(spark, data_dir)
     assert rows(lanes.selectExpr("min(support) >= 0.25 AND max(support) <= 1")) == [(True,)]
@@ -80,6 +92,15 @@ def test_a_dark_vessel_is_taken_along_the_detour_that_others_make(spark, lon):
     )
 
 
+def test_a_gap_of_thirty_hours_follows_the_detour_too(spark):
+    around = [(1 + 20 * leg, 1 + 10 * min(leg, 16 - leg)) for leg in range(17)]
+    others = [report for mmsi in range(2, 30) for report in passage(mmsi, [*around, (322, 1)], steps=2)]
+    dark = [ping(0, KM, 20 + KM), ping(30 * HOUR, 321 * KM, 20 + KM)]
+    estimated = estimate_gap_routes(Tracks.from_raw(pings(spark, dark + others), "sog", "cog"))
+    [(lat, lon, vessels)] = rows(estimated.where("waypoint_no = 30"), "lat", "lon", "traffic_vessels")
+    assert vessels == 28 and haversine_km(lat, lon, 161 * KM, 20 + 81 * KM) < 2.5
+
+
 def test_without_other_traffic_a_vessel_holds_its_course_for_a_while(spark):
     reports = [
         ping(0, 0.0, 0.0, sog=10.0, cog=90.0),

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from tests.support import KM, assert_same, haversine_km, ping, pings, ports, rows, run_sql
 from wakeline.operators.cleaning import clean_columns
-from wakeline.operators.transmitters import PARTICULARS, events_by_track, split_tracks
+from wakeline.operators.transmitters import PARTICULARS, events_by_track, shared_mmsis, split_tracks
 from wakeline.queries.anomalies import flagged_events_by_track
 from wakeline.queries.definitions import definition
+from wakeline.queries.shared import clean_tracks
 from wakeline.queries.tracks import shared_mmsi_track_split
 from wakeline.schemas import PING_KEY
 from wakeline.sources import inputs
@@ -79,10 +80,10 @@ def test_splitting_uncovers_the_events_that_a_shared_mmsi_hides(spark):
     assert rows(events, "mmsi", "track_no", "anomaly_type") == [(1, 1, "loitering"), (1, 2, "going_dark")]
 
 
-def test_vessels_without_impossible_moves_keep_their_events(spark, data_dir):
-    events = run_sql(definition("rule_events"), data_dir)
-    jumping = events.filter(pc.field("anomaly_type") == "speed_inconsistency")["mmsi"].unique()
+def test_vessels_with_an_mmsi_of_their_own_keep_exactly_their_events(spark, data_dir):
+    shared = [mmsi for (mmsi,) in rows(shared_mmsis(clean_tracks(spark, data_dir)), "mmsi")]
+    expected = run_sql(definition("rule_events"), data_dir).filter(~pc.field("mmsi").isin(shared))
+    assert shared and "speed_inconsistency" in expected["anomaly_type"].to_pylist()
     by_track = flagged_events_by_track(spark, data_dir)
-    assert by_track.where("anomaly_type = 'speed_inconsistency'").isEmpty()
-    steady = by_track.where(~F.col("mmsi").isin(jumping.to_pylist())).select(events.column_names)
-    assert_same(steady, events.filter(~pc.field("mmsi").isin(jumping)))
+    assert_same(by_track.where(~F.col("mmsi").isin(shared)).select(expected.column_names), expected)
+    assert by_track.where(F.col("mmsi").isin(shared)).where("anomaly_type = 'speed_inconsistency'").isEmpty()

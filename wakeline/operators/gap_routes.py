@@ -18,9 +18,9 @@ from wakeline.sources.scratch import stage
 
 WAYPOINT_S = 1800
 
-# Passages are learned between wide and between narrow places, for 2, 4, 8 and 16 hours.
+# Passages are learned between wide and between narrow places, for 2, 4, 8 ... hours, as far as the gaps go.
 _PLACE_DEG = (1 / 8, 1 / 32)
-_PASSAGE_FRAMES = (4, 8, 16, 32)
+_WAYPOINTS_AT_ONCE = 1024
 _QUARTERS = (1, 2, 3)
 _COURSE_MEMORY_S = HOUR_S
 _EQUAL_WEIGHT_VESSELS = 3
@@ -34,14 +34,18 @@ def estimate_gap_routes(tracks: Tracks, limits: Limits = DEFAULT_LIMITS) -> Data
     straight line the vessel could have been by then without exceeding the speeds it reported around the gap.
     """
     gaps = tracks.segments("sog", "cog").where(is_gap(limits=limits))
-    gaps = stage(gaps.selectExpr("*", f"int(pow(2, round(log2(elapsed_s / {WAYPOINT_S})))) AS frames"))
-    usual = _usual_passages(tracks, gaps.select(_each_passage()), limits)
+    gaps = stage(gaps.selectExpr("*", f"int(pow(2, greatest(round(log2(elapsed_s / {WAYPOINT_S})), 2))) AS frames"))
+    usual = _usual_passages(tracks, gaps, limits)
     for size in range(len(_PLACE_DEG)):
         like_it = usual.withColumnRenamed("usual", f"usual_{size}")
         gaps = lookup(gaps.withColumn("passage", _passage(size)), like_it, ["passage"])
-    waypoints = gaps.selectExpr(
-        "*", f"explode(sequence(1, int((elapsed_s - 1) DIV {WAYPOINT_S}))) AS waypoint_no"
-    ).selectExpr("*", f"waypoint_no * {WAYPOINT_S} / elapsed_s AS gone")
+    waypoints = (
+        gaps.selectExpr("*", f"int((elapsed_s - 1) DIV {WAYPOINT_S}) AS last_no")
+        .where("last_no > 0")
+        .selectExpr("*", f"explode(sequence(1, last_no, {_WAYPOINTS_AT_ONCE})) AS from_no")
+        .selectExpr("*", f"explode(sequence(from_no, least(from_no + {_WAYPOINTS_AT_ONCE - 1}, last_no))) waypoint_no")
+        .selectExpr("*", f"waypoint_no * {WAYPOINT_S}L / elapsed_s AS gone")
+    )
     lat, lon = (
         F.col(axis) + F.col("gone") * change + _with_traffic(_own_bend(axis, change, limits), axis)
         for axis, change in _changes("end_").items()
@@ -60,12 +64,15 @@ def estimate_gap_routes(tracks: Tracks, limits: Limits = DEFAULT_LIMITS) -> Data
     )
 
 
-def _usual_passages(tracks: Tracks, wanted: DataFrame, limits: Limits) -> DataFrame:
-    """For each wanted `passage`, how far off the straight line vessels were at each quarter of the way.
+def _usual_passages(tracks: Tracks, gaps: DataFrame, limits: Limits) -> DataFrame:
+    """For each `passage` of the gaps, how far off the straight line vessels were at each quarter of the way.
 
     Tracks are resampled to half hours first, so the calendar bounds a vessel's window however often it reports.
     """
-    frames = playback_frames(tracks, WAYPOINT_S, limits).withColumn("frame_no", period_no("frame_ts", WAYPOINT_S))
+    frames = stage(playback_frames(tracks, WAYPOINT_S, limits))
+    [longest_track] = frames.groupBy("mmsi").count().agg(F.max("count")).first()
+    learnable = gaps.select("frames").where(F.col("frames") < (longest_track or 0)).distinct()
+    lengths = sorted(length for (length,) in learnable.collect()) or [4]
     in_time = Window.partitionBy("mmsi").orderBy("frame_no")
 
     def lasting(length: int) -> Column:
@@ -73,8 +80,9 @@ def _usual_passages(tracks: Tracks, wanted: DataFrame, limits: Limits) -> DataFr
         return F.struct(F.lit(length).alias("frames"), *quarters)
 
     passages = (
-        frames.withColumn("frame", F.struct("frame_no", "lat", "lon"))
-        .withColumn("ahead", F.array(*map(lasting, _PASSAGE_FRAMES)))
+        frames.withColumn("frame_no", period_no("frame_ts", WAYPOINT_S))
+        .withColumn("frame", F.struct("frame_no", "lat", "lon"))
+        .withColumn("ahead", F.array(*map(lasting, lengths)))
         .select("*", F.inline("ahead"))
         .where("at_4.frame_no = frame_no + frames")
         .selectExpr("*", "at_4.lat AS end_lat", "at_4.lon AS end_lon")
@@ -86,7 +94,7 @@ def _usual_passages(tracks: Tracks, wanted: DataFrame, limits: Limits) -> DataFr
         for quarter in _QUARTERS
     }
     return (
-        lookup(passages, wanted, ["passage"], "left_semi")
+        lookup(passages, gaps.select(_each_passage()), ["passage"], "left_semi")
         .groupBy("mmsi", "passage")
         .agg(*(F.avg(bend).alias(name) for name, bend in bends.items()))
         .groupBy("passage")

@@ -72,7 +72,10 @@ class Lanes:
         )
 
     def judged_voyages(self) -> DataFrame:
-        """Every voyage, measured against the lane of the route's other voyages; null where those are too few."""
+        """Every voyage, measured against the lane of the route's other voyages; null where those are too few.
+
+        Gaps and impossible moves are left out of the measure. A voyage that has nothing else, or no route, is all null.
+        """
         off_lane = f"passing - 1 < {self.limits.min_support}D * (route_voyages - 1)"
         measured = (
             self._with_support(self.paths)
@@ -90,7 +93,7 @@ class Lanes:
             )
         )
         described = self.voyages.select(*VOYAGE, "from_port_id", "to_port_id", "depart_ts", "arrive_ts")
-        return described.join(measured, VOYAGE, "left").fillna({"lane_voyages": 0, "tracked_km": 0.0})
+        return described.join(measured, VOYAGE, "left")
 
     def _with_support(self, cells: DataFrame) -> DataFrame:
         routes = self.paths.groupBy(*ROUTE).agg(F.count_distinct(*VOYAGE).alias("route_voyages"))
@@ -98,8 +101,8 @@ class Lanes:
 
 
 def _on_routes(voyages: DataFrame) -> DataFrame:
-    """A return to the same port has no route. Nor has a voyage with more jumps than one bad fix explains."""
-    return voyages.where("from_port_id != to_port_id AND impossible_moves IN (0, 2)").selectExpr(
+    """A return to the same port has no route."""
+    return voyages.where("from_port_id != to_port_id").selectExpr(
         *VOYAGE, "least(from_port_id, to_port_id) AS port_a", "greatest(from_port_id, to_port_id) AS port_b"
     )
 
@@ -107,9 +110,9 @@ def _on_routes(voyages: DataFrame) -> DataFrame:
 def _paths(steps: DataFrame, legs: DataFrame, routed: DataFrame, limits: Limits) -> DataFrame:
     """Spread each step over evenly spaced points, so that sparse reports still leave an unbroken path."""
     routed_legs = legs.select(*VOYAGE, "leg_no", "arrived").join(routed, VOYAGE)
+    sound = steps.where((F.col("km") > 0) & ~is_gap(limits=limits) & ~is_impossible(limits=limits))
     sailed = (
-        steps.where((F.col("km") > 0) & ~is_gap(limits=limits) & ~is_impossible(limits=limits))
-        .join(routed_legs, ["mmsi", "leg_no"])
+        lookup(sound, routed_legs, ["mmsi", "leg_no"], "inner")
         .where("onward OR NOT arrived")
         .selectExpr("*", f"ceil(km / {_POINT_SPACING_KM}D) AS points")
         .selectExpr("*", "explode(sequence(1, points)) AS point_no")

@@ -5,6 +5,7 @@ move. Fragments are then chained where one starts near where another ended. Cand
 the loose ends of an area by time, so no set of pings or fragments is ever compared in pairs.
 """
 
+from collections.abc import Sequence
 from dataclasses import replace
 from functools import reduce
 from typing import NamedTuple
@@ -18,7 +19,7 @@ from wakeline.functions.geo import cell_id
 from wakeline.functions.text import normalised
 from wakeline.operators.events import RULE_INPUTS, detect_events
 from wakeline.operators.graphs import chain_heads
-from wakeline.operators.joins import lookup
+from wakeline.operators.joins import lookup, measured
 from wakeline.operators.sequences import Sequences
 from wakeline.operators.tracks import Tracks, impossible_between, is_impossible
 from wakeline.schemas import PING_KEY, TRACK_ORDER
@@ -59,28 +60,36 @@ def split_tracks(pings: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame
     An ordinary vessel stays one track, apart from its bad fixes; `track_pings` tells those apart. Needs the
     `PARTICULARS`, and reads `pings` several times.
     """
-    sent = stage(_with_sender(pings, shared_mmsis(Tracks.from_clean(pings), limits)))
-    members = stage(_with_fragment(sent, limits))
-    position = F.struct(*TRACK_ORDER)
-    fragments = stage(
-        members.groupBy("mmsi", "fragment").agg(
-            F.min(position).alias("first"), F.max(position).alias("last"), F.count("*").alias("pings")
-        )
-    )
-    track_of = _tracks_of_fragments(fragments, _links(fragments, limits))
-    return lookup(members, track_of, ["fragment"]).select(*PING_KEY, "track_no", "track_pings")
+    return _split(pings, shared_mmsis(Tracks.from_clean(pings), limits), limits)
+
+
+def transmitter_tracks(pings: DataFrame, columns: Sequence[str], limits: Limits = DEFAULT_LIMITS) -> Tracks:
+    """Tracks in which each transmitter of a shared MMSI is a vessel of its own. Other vessels stay whole.
+
+    Their `mmsi` is a text that also names the track; `with_track_no` takes it apart again.
+    """
+    shared = measured(shared_mmsis(Tracks.from_clean(pings), limits))
+    marked = lookup(pings, shared, ["mmsi"])
+    mixed = marked.where("jumps IS NOT NULL").drop("jumps")
+    split = mixed.join(_split(mixed, shared, limits), list(PING_KEY))
+    whole = marked.where("jumps IS NULL").withColumn("track_no", F.lit(1))
+    named = (part.selectExpr("mmsi || '/' || track_no AS mmsi", *TRACK_ORDER, *columns) for part in (whole, split))
+    return Tracks.from_clean(stage(reduce(DataFrame.union, named)))
+
+
+def with_track_no(findings: DataFrame) -> DataFrame:
+    """Turn the `mmsi` of what was found in `transmitter_tracks` back into the MMSI, followed by its `track_no`."""
+    parts = [f"bigint(split_part(mmsi, '/', {place})) AS {name}" for place, name in enumerate(("mmsi", "track_no"), 1)]
+    place = findings.columns.index("mmsi")
+    return findings.selectExpr(*findings.columns[:place], *parts, *findings.columns[place + 1 :])
 
 
 def events_by_track(pings: DataFrame, ports: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
-    """The events of the five rules when every split track is judged as a vessel of its own, with its `track_no`.
+    """The events of the five rules in `transmitter_tracks`, each with its `track_no`.
 
     Under one MMSI, transmitters hide each other's gaps and loitering behind a flood of impossible moves.
     """
-    split = pings.select(*PING_KEY, *RULE_INPUTS).join(split_tracks(pings, limits), list(PING_KEY))
-    as_vessels = stage(split.selectExpr("mmsi || '/' || track_no AS mmsi", *TRACK_ORDER, *RULE_INPUTS))
-    events = detect_events(Tracks.from_clean(as_vessels).with_ports(ports), limits)
-    parts = (f"bigint(split_part(mmsi, '/', {place})) AS {name}" for place, name in enumerate(("mmsi", "track_no"), 1))
-    return events.selectExpr("anomaly_type", *parts, "* EXCEPT (anomaly_type, mmsi)")
+    return with_track_no(detect_events(transmitter_tracks(pings, RULE_INPUTS, limits).with_ports(ports), limits))
 
 
 def shared_mmsis(tracks: Tracks, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
@@ -93,6 +102,19 @@ def shared_mmsis(tracks: Tracks, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     return counts.where(f"jumps >= {_MIN_JUMPS} AND jumps >= {_MIN_JUMP_SHARE}D * moves").drop("moves")
 
 
+def _split(pings: DataFrame, shared: DataFrame, limits: Limits) -> DataFrame:
+    sent = stage(_with_sender(pings, shared))
+    members = stage(_with_fragment(sent, limits))
+    position = F.struct(*TRACK_ORDER)
+    fragments = stage(
+        members.groupBy("mmsi", "fragment").agg(
+            F.min(position).alias("first"), F.max(position).alias("last"), F.count("*").alias("pings")
+        )
+    )
+    track_of = _tracks_of_fragments(fragments, _links(fragments, limits))
+    return lookup(members, track_of, ["fragment"]).select(*PING_KEY, "track_no", "track_pings")
+
+
 def _with_sender(pings: DataFrame, shared: DataFrame) -> DataFrame:
     """The pings' keys and `sender`: the MMSI, and for a shared one also a hash of the particulars.
 

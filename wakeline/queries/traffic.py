@@ -8,10 +8,11 @@ from wakeline.operators import sketches, traffic
 from wakeline.operators.cleaning import clean_columns, valid_pings
 from wakeline.operators.lanes import Lanes
 from wakeline.operators.ports import label_port_context
-from wakeline.queries.shared import HOLD_OUT_FROM, events, labelled_tracks
+from wakeline.operators.transmitters import PARTICULARS, transmitter_tracks, with_track_no
+from wakeline.queries.shared import HOLD_OUT_FROM, events
 from wakeline.sources import inputs
-from wakeline.sources.scratch import new_folder
-from wakeline.sources.table import Table
+from wakeline.sources.published import Published
+from wakeline.sources.scratch import new_folder, stage
 
 
 def traffic_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +23,8 @@ def traffic_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_vessel_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Distinct vessels per one-degree cell, by day and overall, from stored daily sketches that can be merged."""
     daily = sketches.daily_vessel_sketches(valid_pings(inputs.pings(spark, data_dir)))
-    return sketches.vessel_counts(Table(spark, output or new_folder(spark, "sketches"), "activity_date").replace(daily))
+    stored = Published(spark, output or new_folder(spark, "sketches"), "activity_date").replace(daily)
+    return sketches.vessel_counts(stored)
 
 
 def anchorage_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,9 +40,14 @@ def traffic_normalcy_score(spark: SparkSession, data_dir: str, judge_from: date
 
 def shipping_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usual lanes between ports, as points for the map."""
-    return Lanes.learn(labelled_tracks(spark, data_dir, "sog")).cells()
+    return _lanes(spark, data_dir).cells()
 
 
 def shipping_lane_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every voyage, with how far it ran outside the lane that others take between the same ports."""
-    return Lanes.learn(labelled_tracks(spark, data_dir, "sog")).judged_voyages()
+    """Every transmitter's voyages, with how far each ran outside the lane that others take between the same ports."""
+    return with_track_no(_lanes(spark, data_dir).judged_voyages())
+
+
+def _lanes(spark: SparkSession, data_dir: str) -> Lanes:
+    clean = stage(clean_columns(inputs.pings(spark, data_dir), "sog", *PARTICULARS))
+    return Lanes.learn(transmitter_tracks(clean, ["sog"]).with_ports(inputs.ports(spark, data_dir)))
