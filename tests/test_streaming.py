@@ -8,6 +8,7 @@ from datetime import timedelta
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import (
     DAY,
@@ -26,12 +27,14 @@ from tests.support import (
     stopped_at_commit,
     weather_body,
 )
-from wakeline.config import MAX_BATCH_BYTES
+from wakeline.config import CATCH_UP_DAYS, MAX_BATCH_BYTES
+from wakeline.operators.port_calls import recounted_port_traffic
 from wakeline.queries import streams
 from wakeline.queries.definitions import definition
 from wakeline.schemas import PING_HEADER, PING_SCHEMA, WEATHER_RESPONSE_SCHEMA
 from wakeline.sources import inputs
 from wakeline.sources.ping_csv import stream_text
+from wakeline.sources.table import Table
 from wakeline.streaming.alerts import GoingDarkAlerts, IdentityAlerts
 from wakeline.streaming.daily_rules import LoiteringAlerts, PassageAlerts, SpeedAlerts
 from wakeline.streaming.ingest import CsvIngest, DedupPings, FeedQuality
@@ -77,14 +80,37 @@ def send(spark, landing):
         (streams.stream_port_passages, "port_approach_no_arrival"),
     ],
 )
-def test_a_second_call_goes_on_with_the_files_added_since(spark, data_dir, tmp_path, query, rule):
+def test_a_second_call_goes_on_even_within_a_day(spark, data_dir, tmp_path, query, rule):
     shutil.copyfile(f"{data_dir}/ports.parquet", tmp_path / "ports.parquet")
     table = Landing(spark, tmp_path / "ais_pings.parquet")
-    feed, is_early = pq.read_table(f"{data_dir}/ais_pings.parquet"), pc.field("file_date") <= DAY
-    for delivery in (is_early, ~is_early):
-        table.deliver(feed.filter(delivery))
+    feed = pq.read_table(f"{data_dir}/ais_pings.parquet")
+    feed = feed.take(random.Random(1).sample(range(len(feed)), len(feed))).sort_by("file_date")
+    for delivery in (feed[: len(feed) // 2], feed[len(feed) // 2 :]):
+        table.deliver(delivery)
         alerts = query(spark, str(tmp_path), output=str(tmp_path / "job"))
     assert_same(alerts, run_sql(definition(rule), data_dir, ON_TIME))
+    assert Table(spark, str(tmp_path / "job" / "set_aside")).read().where("file_date = date(ts)").isEmpty()
+
+
+@pytest.mark.parametrize(
+    "query, job_type, sql, ping_filter",
+    [
+        (streams.stream_dedup_pings, DedupPings, "stream_dedup_pings", "true"),
+        (streams.stream_speed_alerts, SpeedAlerts, "speed_inconsistency", ON_TIME),
+    ],
+)
+def test_jobs_that_need_date_order_commit_a_backlog_in_steps(
+    spark, tiny_dir, tmp_path, query, job_type, sql, ping_filter
+):
+    table = Landing(spark, tmp_path / "ais_pings.parquet")
+    feed, is_early = pq.read_table(f"{tiny_dir}/ais_pings.parquet"), pc.field("file_date") <= DAY
+    for delivery in (~is_early, is_early):
+        table.deliver(feed.filter(delivery))
+    with settings(spark, {MAX_BATCH_BYTES.name: 1, CATCH_UP_DAYS.name: 2}):
+        result = query(spark, str(tmp_path), output=str(tmp_path / "job"))
+    assert_same(result, run_sql(definition(sql), tiny_dir, ping_filter))
+    job = job_type(spark, str(tmp_path / "job"))
+    assert job.waiting.note()["batch"] == 1 and job.turns_taken() >= 3
 
 
 def test_a_backlog_in_any_order_is_worked_off_in_bounded_batches(spark, tiny_dir, tmp_path):
@@ -129,7 +155,7 @@ def test_batches_that_split_days_and_a_stop_change_nothing(
             with stopped_at_commit(stop_after, after=True):
                 new_job().run_available(landing.feed)
         new_job().run_available(landing.feed)
-    assert_same(new_job().finish(), run_sql(sql, tiny_dir, ping_filter))
+    assert_same(new_job().latest(), run_sql(sql, tiny_dir, ping_filter))
     if ping_filter == ON_TIME:
         assert new_job().set_aside.read().count() == len(feed) - len(run_sql("FROM ais_pings", tiny_dir, ON_TIME))
 
@@ -173,7 +199,7 @@ def test_a_run_over_three_files_is_one_alert_at_its_full_length(spark, tmp_path,
 
 
 def test_visits_that_span_two_files_are_judged_whole(spark, tmp_path, send):
-    job = PassageAlerts(spark, str(tmp_path / "job"), ports(spark, (10.0, 20.0, "Small")), whole_days=True)
+    job = PassageAlerts(spark, str(tmp_path / "job"), ports(spark, (10.0, 20.0, "Small")))
     outside = "outside"
     speeds_from_22_hours = {
         1: [outside, 9.0, None, outside],
@@ -188,7 +214,8 @@ def test_visits_that_span_two_files_are_judged_whole(spark, tmp_path, send):
         for hour, speed in enumerate(speeds, start=22)
     ]
     assert rows(send(job, *(report for report in reports if report["file_date"] == DAY))) == []
-    alerts = send(job, *(report for report in reports if report["file_date"] > DAY))
+    send(job, *(report for report in reports if report["file_date"] > DAY))
+    alerts = job.latest()
     assert rows(alerts, "mmsi", "ts", "pings") == [(1, at(23 * HOUR), 2), (4, at(23 * HOUR), 1), (5, at(24 * HOUR), 1)]
 
 
@@ -210,6 +237,32 @@ def test_revised_weather_adds_and_removes_matches(spark, tmp_path, landing):
     assert matches() == [(at(HOUR), 70.0)]
 
 
+def test_a_late_ping_recounts_only_its_own_windows(spark):
+    def in_port(*reports):
+        return pings(spark, reports).withColumn("port_id", F.col("mmsi") % 2)
+
+    late = ping(5 * HOUR + 1, mmsi=3)
+    stored = in_port(late, late, *(ping(900 * quarter, mmsi=mmsi) for quarter in range(96) for mmsi in (1, 2)))
+    assert rows(recounted_port_traffic(stored, in_port(late))) == [(1, at(900 * n), 5, 2) for n in range(17, 21)]
+
+
+def test_a_late_ping_is_joined_with_the_weather_of_its_own_cell_and_hour_only(spark, tmp_path, landing):
+    joined = []
+
+    class Watched(BadWeatherPings):
+        def matches_in(self, cell_hours, days):
+            joined.append(rows(matches := super().matches_in(cell_hours, days), "ts"))
+            return matches
+
+    answers, job = Landing(spark, tmp_path / "answers", WEATHER_RESPONSE_SCHEMA), Watched(spark, str(tmp_path / "job"))
+    answers.deliver(responses(spark, [response(1, weather_body(windspeed_10m=[60.0] * 9))]).toArrow())
+    for reports in ([ping(hour * HOUR) for hour in range(9)], [ping(5 * HOUR + 1)]):
+        landing.deliver(pings(spark, reports).toArrow())
+        job.run_available(landing.feed, answers.feed)
+    assert joined[-1] == [(at(5 * HOUR),), (at(5 * HOUR + 1),)]
+    assert job.result().count() == 10
+
+
 def test_landed_files_are_each_cleaned_once_however_old_they_look(spark, tmp_path):
     folder = tmp_path / "files"
     folder.mkdir()

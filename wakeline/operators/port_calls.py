@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wakeline.config import DEFAULT_LIMITS, Limits
 from wakeline.functions.clock import DAY_S, period_no, utc_date
-from wakeline.operators.joins import lookup
+from wakeline.operators.joins import lookup, measured
 from wakeline.operators.rules import visit_measures
 from wakeline.operators.runs import Runs, port_visit
 from wakeline.operators.sequences import Sequences
@@ -142,15 +142,27 @@ def sliding_port_traffic(in_port: DataFrame) -> DataFrame:
 
     Pings are counted per vessel and quarter before the overlapping windows multiply them.
     """
-    quarter = F.timestamp_seconds(period_no("ts", _QUARTER_S) * _QUARTER_S).alias("quarter")
     return (
-        in_port.groupBy("port_id", "mmsi", quarter)
+        in_port.groupBy("port_id", "mmsi", _quarter().alias("quarter"))
         .count()
         .groupBy("port_id", F.window("quarter", "1 hour", f"{_QUARTER_S} seconds")["start"].alias("window_start"))
         .agg(F.sum("count").alias("pings"), F.count_distinct("mmsi").alias("vessels"))
     )
 
 
+def recounted_port_traffic(in_port: DataFrame, added: DataFrame) -> DataFrame:
+    """`sliding_port_traffic` of the distinct pings `in_port`, for just the windows that hold an `added` one."""
+
+    def quarters_away(first: int, last: int) -> DataFrame:
+        shifted = added.select("port_id", _quarter().alias("quarter"), F.explode(F.lit(list(range(first, last + 1)))))
+        quarter = F.timestamp_seconds(F.unix_seconds("quarter") + F.col("col") * _QUARTER_S)
+        return measured(shifted.select("port_id", quarter.alias("quarter")).distinct())
+
+    nearby = lookup(in_port.withColumn("quarter", _quarter()), quarters_away(-3, 3), ["port_id", "quarter"], "semi")
+    touched = quarters_away(-3, 0).withColumnRenamed("quarter", "window_start")
+    return sliding_port_traffic(nearby.distinct()).join(touched, touched.columns, "left_semi")
+
+
 def unusual_routes(voyages: DataFrame, judge_from: date, min_probability: float = 0.05) -> DataFrame:
     """Judge the destinations of voyages arriving from `judge_from` on by where earlier ones from that port went."""
     possible = voyages.where("impossible_moves = 0")
@@ -173,6 +185,10 @@ def unusual_routes(voyages: DataFrame, judge_from: date, min_probability: float
     ).withColumn("unusual", F.col("probability") < min_probability)
 
 
+def _quarter() -> Column:
+    return F.timestamp_seconds(period_no("ts", _QUARTER_S) * _QUARTER_S)
+
+
 def _arrived(limits: Limits) -> Column:
     """Aggregate. Arrival is judged by speed, because the navigation status is often stale or missing."""
     return F.expr(f"coalesce(any(near_port AND sog <= {limits.still_kn}D), false)").alias("arrived")

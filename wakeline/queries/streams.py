@@ -1,7 +1,7 @@
 """The streaming jobs, fed by the files of the input tables.
 
-A call processes the files that have been added since the last call with the same `output`, and returns all that the
-job has stored. Jobs that need the days in order take everything new as one batch, as file times say nothing of that.
+A call processes the files that have been added since the last call with the same `output`, and returns the result
+over all files so far. Append-only alerts of the newest day are returned, but stored only once a later day has begun.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,7 @@ from wakeline.streaming.positions import BadWeatherPings, LatestPosition, PortTr
 
 def stream_dedup_pings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each report passed on once, without the copies from other receivers and later files."""
-    return DedupPings(spark, output or new_folder(spark, "dedup")).catch_up(inputs.ping_feed(spark, data_dir))
+    return DedupPings(spark, output or new_folder(spark, "dedup")).catch_up(_pings_in_batches(spark, data_dir))
 
 
 def stream_feed_quality(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -57,22 +57,22 @@ def stream_identity_alerts(spark: SparkSession, data_dir: str, output: str | Non
 
 def stream_speed_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Append-only alerts for impossible moves among the reports that came on time."""
-    job = SpeedAlerts(spark, output or new_folder(spark, "speed"), whole_days=True)
-    return job.catch_up(inputs.ping_feed(spark, data_dir))
+    job = SpeedAlerts(spark, output or new_folder(spark, "speed"))
+    return job.catch_up(_pings_in_batches(spark, data_dir))
 
 
 def stream_loitering(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Open-water loitering among the reports that came on time, with runs carried from file to file."""
     ports = inputs.ports(spark, data_dir)
-    job = LoiteringAlerts(spark, output or new_folder(spark, "loitering"), ports, whole_days=True)
-    return job.catch_up(inputs.ping_feed(spark, data_dir))
+    job = LoiteringAlerts(spark, output or new_folder(spark, "loitering"), ports)
+    return job.catch_up(_pings_in_batches(spark, data_dir))
 
 
 def stream_port_passages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Append-only alerts for vessels that leave a port's zone without a stop, among the reports that came on time."""
     ports = inputs.ports(spark, data_dir)
-    job = PassageAlerts(spark, output or new_folder(spark, "passages"), ports, whole_days=True)
-    return job.catch_up(inputs.ping_feed(spark, data_dir))
+    job = PassageAlerts(spark, output or new_folder(spark, "passages"), ports)
+    return job.catch_up(_pings_in_batches(spark, data_dir))
 
 
 def _pings_in_batches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """Alerts that are never withdrawn, and so are raised only for days that are complete."""
 
 from abc import abstractmethod
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,79 +12,68 @@ from wakeline.operators.cleaning import valid_pings
 from wakeline.operators.runs import Runs, idle_run, port_visit
 from wakeline.operators.tracks import Tracks, last_positions
 from wakeline.schemas import PING_KEY, TRACK_ORDER
-from wakeline.sources.days import days_in, on_days
 from wakeline.sources.scratch import stage
 from wakeline.sources.table import Table
-from wakeline.streaming.job import FeedJob
+from wakeline.streaming.ordered import OrderedJob
 
 _VISIT_SO_FAR = (*TRACK_ORDER, "pings", "heard_sides", "closest_km", "min_sog")
 
 
-class DailyRule(FeedJob):
+class DailyRule(OrderedJob):
     """Applies a rule day by day to a feed whose files come in date order, with their rows in any order.
 
-    Rows that come in the file of their own day wait until a later day begins, or until `finish`; with `whole_days`,
-    the caller promises that no batch ends within a day, and nothing waits. A complete day is judged together with one
-    row per vessel `carried` over from the days before. All other rows are `set_aside`.
-
-    `finish` changes the tables between two batches, so `waiting` counts the steps and notes the progress. It is
-    written last; a step that stops before then is invisible, and the next one takes its place.
+    Rows that come in the file of their own day wait until a later day begins, or until `finish`. A complete day is
+    judged together with one row per vessel `carried` over from the days before. All other rows are `set_aside`.
     """
 
+    waits_for_whole_days = True
     columns: tuple[str, ...] = ()
 
-    def __init__(self, spark: SparkSession, folder: str, limits: Limits = DEFAULT_LIMITS, whole_days: bool = False):
+    def __init__(self, spark: SparkSession, folder: str, limits: Limits = DEFAULT_LIMITS):
         super().__init__(spark, folder)
         self.limits = limits
-        self.whole_days = whole_days
         self.alerts = self._table("alerts")
         self.set_aside = self._table("set_aside")
-        self.waiting = self._table("waiting", "file_date")
         self.carried = self._table("carried")
 
     @abstractmethod
     def judge(self, pings: DataFrame, carried: Table) -> tuple[DataFrame, DataFrame]:
         """Return the final alerts of some complete days, and what to carry on to the next."""
 
+    def shown(self, alerts: DataFrame, carried: DataFrame) -> DataFrame:
+        """The result, given the final alerts and what is carried on."""
+        return alerts
+
     def prepare(self, pings: DataFrame) -> DataFrame:
         return pings
 
-    def process(self, batch: DataFrame, step: int) -> None:
-        progress = self.waiting.note()
-        if progress.get("batch") == step:
-            return
-        is_unjudged = F.expr(f"file_date > DATE '{progress.get('judged_through', date.min)}'")
-        on_time = F.col("file_date").eqNullSafe(utc_date("ts")) & is_unjudged
+    def admit(self, batch: DataFrame, step: int) -> DataFrame:
+        on_time = (F.col("file_date") == utc_date("ts")).eqNullSafe(True)
+        if last_judged := self.done_through():
+            on_time &= F.expr(f"file_date > DATE '{last_judged}'")
         self.set_aside.at_step(step).append(batch.where(~on_time))
-        new = valid_pings(batch.where(on_time)).select(*PING_KEY, *self.columns, "file_date")
-        self._advance(new, progress | {"batch": step}, last_day_is_complete=self.whole_days)
+        return valid_pings(batch.where(on_time)).select(*PING_KEY, *self.columns, "file_date")
+
+    def take_turn(self, rows: DataFrame, turn: int) -> None:
+        alerts, carried = self.judge(rows.drop("file_date"), self.carried.at_step(turn))
+        self.alerts.at_step(turn).append(alerts)
+        self.carried.at_step(turn).replace(carried)
+
+    def result(self) -> DataFrame:
+        return self.shown(self._settled(self.alerts).read(), self._settled(self.carried).read())
+
+    def latest(self) -> DataFrame:
+        """`result` as if the newest day were complete. That day is not stored as judged, so more of it may follow."""
+        alerts, carried = self.judge(self.waiting.read().drop("file_date"), self._settled(self.carried))
+        return self.shown(self._settled(self.alerts).read().unionByName(alerts), carried)
 
     def finish(self) -> DataFrame:
-        if self.waiting.days():
-            self._advance(self.waiting.read(days=[]), self.waiting.note(), last_day_is_complete=True)
+        """With the stream stopped, declare that the newest day is complete too, and return the `result`."""
+        self._work_off(self.waiting.days())
         return self.result()
 
-    def result(self) -> DataFrame:
-        return self._settled(self.alerts)
-
-    def _advance(self, new: DataFrame, progress: dict, last_day_is_complete: bool) -> None:
-        """Judge the complete days among the waiting and the new rows, and let the rest wait."""
-        step = self.waiting.next_step()
-        days = sorted({*self.waiting.days(), *days_in(new, "file_date")})
-        complete = days if last_day_is_complete else days[:-1]
-        is_complete = on_days("file_date", complete)
-        was_stopped = self.alerts.next_step() > step
-        if complete or was_stopped or step == 0:
-            pings = new.where(is_complete).unionByName(self.waiting.read_like(new, complete))
-            alerts, carried = self.judge(pings.drop("file_date"), self.carried.at_step(step))
-            self.alerts.at_step(step).append(alerts)
-            self.carried.at_step(step).replace(carried)
-        if complete:
-            progress = progress | {"judged_through": complete[-1].isoformat()}
-        self.waiting.replace_days(new.where(~is_complete), complete, progress)
-
-    def _settled(self, table: Table) -> DataFrame:
-        return table.at_step(self.waiting.next_step()).read()
+    def _settled(self, table: Table) -> Table:
+        return table.at_step(self.turns_taken())
 
 
 class SpeedAlerts(DailyRule):
@@ -101,15 +89,8 @@ class _RuleWithPorts(DailyRule):
 
     columns = ("sog",)
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        ports: DataFrame,
-        limits: Limits = DEFAULT_LIMITS,
-        whole_days: bool = False,
-    ):
-        super().__init__(spark, folder, limits, whole_days)
+    def __init__(self, spark: SparkSession, folder: str, ports: DataFrame, limits: Limits = DEFAULT_LIMITS):
+        super().__init__(spark, folder, limits)
         self.ports = ports
 
     def _tracks(self, pings: DataFrame) -> Tracks:
@@ -140,8 +121,8 @@ class LoiteringAlerts(_RuleWithPorts):
         )
         return self._loitering(runs.where("NOT going")), runs.where("going").drop("going")
 
-    def result(self) -> DataFrame:
-        return self._settled(self.alerts).unionByName(self._loitering(self._settled(self.carried)))
+    def shown(self, alerts: DataFrame, carried: DataFrame) -> DataFrame:
+        return alerts.unionByName(self._loitering(carried))
 
     def _loitering(self, runs: DataFrame) -> DataFrame:
         measured = runs.select(*PING_KEY, "end_ts", seconds_between("ts", "end_ts").alias("duration_s"), "pings")

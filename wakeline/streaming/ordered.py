@@ -1,0 +1,70 @@
+"""Jobs that must take a feed's daily files in date order."""
+
+from abc import abstractmethod
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from wakeline.sources.days import day_groups
+from wakeline.sources.scratch import scratch_scope
+from wakeline.streaming.job import FeedJob
+
+
+class OrderedJob(FeedJob):
+    """Lets rows wait by `file_date`, and works them off oldest first, in turns of a bounded number of days.
+
+    `run_available` takes in all that has arrived before it starts a turn, so a backlog may come in batches of any
+    size and order. `waiting` notes the progress and is written last: a turn that stops before then is simply redone.
+    """
+
+    waits_for_whole_days = False
+    """Whether the newest day goes on waiting until a later one begins."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.waiting = self._table("waiting", "file_date")
+        self._is_taking_backlog = False
+
+    def admit(self, batch: DataFrame, step: int) -> DataFrame:
+        """The rows of a batch that are to wait for their turn."""
+        return batch
+
+    @abstractmethod
+    def take_turn(self, rows: DataFrame, turn: int) -> None:
+        """Bring the job's tables up to date with the next days, using `turn` as their step."""
+
+    def process(self, batch: DataFrame, step: int) -> None:
+        progress = self.waiting.note()
+        if progress.get("batch") != step:
+            self.waiting.append(self.admit(batch, step), progress | {"batch": step})
+        if not self._is_taking_backlog:
+            self._work_off(self._ready_days())
+
+    def run_available(self, *feeds: DataFrame) -> None:
+        self._is_taking_backlog = True
+        try:
+            super().run_available(*feeds)
+        finally:
+            self._is_taking_backlog = False
+        self._work_off(self._ready_days())
+
+    def turns_taken(self) -> int:
+        """How many turns have been completed."""
+        return self.waiting.note().get("turns", 0)
+
+    def done_through(self) -> str | None:
+        """The last day that has been worked off, as YYYY-MM-DD."""
+        return self.waiting.note().get("done_through")
+
+    def _ready_days(self) -> list[date]:
+        return self.waiting.days()[:-1] if self.waits_for_whole_days else self.waiting.days()
+
+    def _work_off(self, days: list[date]) -> None:
+        """The first turn is taken even without any day, so that the job's tables exist."""
+        needs_first_turn = self.waiting.exists() and not self.turns_taken()
+        for group in day_groups(self.spark, days) or ([[]] if needs_first_turn else []):
+            turn = self.turns_taken()
+            with scratch_scope():
+                self.take_turn(self.waiting.read(group), turn)
+            progress = {"turns": turn + 1, "done_through": group[-1].isoformat() if group else None}
+            self.waiting.replace_days(self.waiting.read(days=[]), group, self.waiting.note() | progress)

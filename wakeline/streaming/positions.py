@@ -1,6 +1,6 @@
 """Live tables of where vessels are: last positions, traffic in ports, and reports from bad weather."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,11 +9,12 @@ from wakeline.config import DEFAULT_LIMITS, Limits
 from wakeline.functions.clock import utc_date
 from wakeline.operators import weather
 from wakeline.operators.cleaning import valid_pings, with_ping_date
-from wakeline.operators.port_calls import sliding_port_traffic
+from wakeline.operators.joins import lookup, measured
+from wakeline.operators.port_calls import recounted_port_traffic
 from wakeline.operators.ports import label_port_context
 from wakeline.operators.tracks import last_positions
 from wakeline.schemas import PING_KEY
-from wakeline.sources.days import days_in, on_days
+from wakeline.sources.days import days_in
 from wakeline.sources.scratch import cached
 from wakeline.streaming.job import FeedJob
 
@@ -40,7 +41,7 @@ class LatestPosition(FeedJob):
 
 
 class PortTraffic(FeedJob):
-    """Keeps `sliding_port_traffic` up to date. Distinct counts do not add up, so touched days are recounted."""
+    """Keeps `sliding_port_traffic` up to date. Distinct counts do not add up, so touched windows are recounted."""
 
     def __init__(self, spark: SparkSession, folder: str, ports: DataFrame):
         super().__init__(spark, folder)
@@ -57,8 +58,8 @@ class PortTraffic(FeedJob):
         # Just after midnight, a ping also lies in windows that start the day before.
         days = days_in(added, F.explode(F.array("ping_date", utc_date("ts - INTERVAL 1 HOUR"))))
         pings = self.pings.read({*days, *(day + timedelta(days=1) for day in days)})
-        counts = sliding_port_traffic(pings.distinct()).withColumn("window_date", utc_date("window_start"))
-        self.windows.at_step(step).replace_days(counts.where(on_days("window_date", days)), days)
+        with cached(recounted_port_traffic(pings, added).withColumn("window_date", utc_date("window_start"))) as counts:
+            self.windows.at_step(step).upsert(counts, ["port_id", "window_start"])
 
     def result(self) -> DataFrame:
         return self.windows.read().drop("window_date")
@@ -68,7 +69,7 @@ class BadWeatherPings(FeedJob):
     """Joins a ping feed with a feed of weather answers, and keeps the reports sent in high wind or low visibility.
 
     A revised answer can withdraw a match, which a stream-stream join cannot express. So both sides are stored by
-    the day of their weather hour, and a day is joined again whenever either side adds to it.
+    the day of their weather hour, and a cell and hour is joined again whenever either side adds to it.
     """
 
     def __init__(self, spark: SparkSession, folder: str, limits: Limits = DEFAULT_LIMITS):
@@ -87,12 +88,21 @@ class BadWeatherPings(FeedJob):
         readings = weather.latest_readings(weather.trusted_readings(batch.where("mmsi IS NULL")))
         new_pings = self.pings.at_step(step).append(pings)
         new_readings = self.readings.at_step(step).append(readings.select("*", weather_date))
-        days = days_in(new_pings.unionByName(new_readings, allowMissingColumns=True), "weather_date")
-        hourly = weather.reading_values(weather.latest_readings(self.readings.read(days)))
-        matches = weather.join_weather(
-            self.pings.read(days), hourly.where(weather.is_bad_weather(self.limits)), "inner"
+        added = weather.with_weather_key(new_pings).unionByName(new_readings, allowMissingColumns=True)
+        touched = measured(added.select(*weather.CELL_HOUR).distinct())
+        days = days_in(touched, utc_date("hour_ts"))
+        fresh, table = self.matches_in(touched, days), self.matches.at_step(step)
+        others = lookup(weather.with_weather_key(table.read_like(fresh, days)), touched, weather.CELL_HOUR, "left_anti")
+        table.replace_days(fresh.unionByName(others.drop(*weather.CELL)), days)
+
+    def matches_in(self, cell_hours: DataFrame, days: list[date]) -> DataFrame:
+        """Join the stored pings and readings of some cells and hours, which lie on the given days."""
+        pings, readings = (
+            lookup(side, cell_hours, weather.CELL_HOUR, "left_semi")
+            for side in (weather.with_weather_key(self.pings.read(days)), self.readings.read(days))
         )
-        self.matches.at_step(step).replace_days(matches.drop(*weather.CELL).distinct(), days)
+        bad = weather.reading_values(weather.latest_readings(readings)).where(weather.is_bad_weather(self.limits))
+        return weather.join_weather(pings, bad, "inner").drop(*weather.CELL).distinct()
 
     def result(self) -> DataFrame:
         return self.matches.read().drop("weather_date")
