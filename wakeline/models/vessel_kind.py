@@ -44,6 +44,9 @@ FEATURES = {
 
 _UNKNOWN = -1
 
+_MIN_PARTITIONS = 8
+_VESSELS_PER_PARTITION = 100_000
+
 
 def vessel_features(tracks: Tracks, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """Per vessel, the `FEATURES` and the `declared_kind`. Needs `sog`, `cog`, `vessel_type` and the port context."""
@@ -74,21 +77,21 @@ def classify_vessels(vessels: DataFrame, folds: int = 3, seed: int = 0) -> DataF
     Vessels are dealt into folds and each fold is judged by a forest trained on the others. A vessel that declares a
     false kind therefore cannot teach the model to agree with it.
     """
-    spark = vessels.sparkSession
     dealt = stage(vessels.withColumn("fold", F.pmod(F.xxhash64("mmsi"), F.lit(folds))))
     examples = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(dealt)
     label = F.array_position(F.lit(KINDS), F.col("declared_kind")) - 1
     declared = examples.where("declared_kind IS NOT NULL").withColumn("label", label)
     teaching_folds = {fold for (fold,) in declared.select("fold").distinct().collect()}
+    partitions = max(_MIN_PARTITIONS, dealt.count() // _VESSELS_PER_PARTITION)
 
     def judge(fold: int) -> DataFrame:
         held_out, kind = examples.where(f"fold = {fold}"), F.lit("other")
         if teaching_folds - {fold}:
             # A forest draws its samples by row position, so a fixed layout makes it repeatable.
-            others = declared.where(f"fold != {fold}").repartition(spark.sparkContext.defaultParallelism, "mmsi")
+            others = declared.where(f"fold != {fold}").repartition(partitions, "mmsi")
             forest = RandomForestClassifier(numTrees=40, maxDepth=7, seed=seed).fit(others.sortWithinPartitions("mmsi"))
             held_out, kind = forest.transform(held_out), F.get(F.lit(KINDS), F.col("prediction").cast("int"))
         return held_out.select("mmsi", "declared_kind", kind.alias("predicted_kind"))
 
-    judged = reduce(DataFrame.union, fit_each(spark, judge, range(folds)))
+    judged = reduce(DataFrame.union, fit_each(vessels.sparkSession, judge, range(folds)))
     return judged.selectExpr("*", "declared_kind != predicted_kind AS mismatch")

@@ -78,30 +78,34 @@ def sentinel_counts(table: DataFrame, sentinels: Mapping[str, float | str]) -> D
 
 def duplicate_count(table: DataFrame) -> DataFrame:
     """One row: `duplicates`, the whole-row copies beyond the first. Nulls equal each other."""
-    copies = table.groupBy(*map(_identifier, table.columns)).agg(F.count("*").alias("_copies"))
-    return copies.selectExpr("coalesce(sum(_copies - 1), 0) AS duplicates")
+    return _with_copies(table).selectExpr("coalesce(sum(_copies - 1), 0) AS duplicates")
 
 
 def table_profile(table: DataFrame, sentinels: Mapping[str, float | str] | None = None) -> DataFrame:
     """Shape, nulls, sentinels and duplicates as rows of `measure`, `column_name`, `n` and, for nulls, `pct`."""
     sentinels = sentinels or {}
+
+    def rows_where(condition: str) -> str:
+        return f"coalesce(sum(if({condition}, _copies, 0)), 0)"
+
     counters = {
         name: {
-            "nulls": "count_if({} IS NULL)",
-            "sentinel": equals_counter(sentinels[name]) if name in sentinels else "bigint(NULL)",
+            "all_rows": rows_where("true"),
+            "nulls": rows_where("{} IS NULL"),
+            "sentinel": rows_where(f"{{}} = {_literal(sentinels[name])}") if name in sentinels else "bigint(NULL)",
         }
         for name in table.columns
     }
-    measures = column_counters(table, counters).selectExpr(
-        f"""stack(4,
-            'rows', '*', if(column_no = 1, row_count, NULL), double(NULL),
+    measures = column_counters(_with_copies(table), counters).selectExpr(
+        f"""stack(5,
+            'rows', '*', if(column_no = 1, all_rows, NULL), double(NULL),
             'columns', '*', if(column_no = 1, {len(table.columns)}L, NULL), double(NULL),
+            'duplicates', '*', if(column_no = 1, all_rows - row_count, NULL), double(NULL),
             'sentinel', column_name, sentinel, double(NULL),
-            'nulls', column_name, nullif(nulls, 0), try_divide(100 * nulls, row_count)
+            'nulls', column_name, nullif(nulls, 0), try_divide(100 * nulls, all_rows)
         ) AS (measure, column_name, n, pct)"""
     )
-    duplicates = duplicate_count(table).selectExpr("'duplicates'", "'*'", "duplicates", "double(NULL)")
-    return measures.where("n IS NOT NULL").union(duplicates)
+    return measures.where("n IS NOT NULL")
 
 
 def value_counts(table: DataFrame, column: str) -> DataFrame:
@@ -177,6 +181,10 @@ def equals_counter(value: float | str) -> str:
     return f"count_if({{}} = {_literal(value)})"
 
 
+def _with_copies(table: DataFrame) -> DataFrame:
+    return table.groupBy(*map(_identifier, table.columns)).agg(F.count("*").alias("_copies"))
+
+
 def _null_counters(table: DataFrame) -> DataFrame:
     return column_counters(table, dict.fromkeys(table.columns, {"null_count": "count_if({} IS NULL)"}))
 
