@@ -23,7 +23,8 @@ def test_each_stage_removes_what_was_planted_for_it(spark, data_dir):
     items = [item["text"] for item in table(data_dir, "benchmark")]
     good = {label["doc_id"] for label in table(data_dir, "labels") if label["quality"]}
     lines = (line for doc in table(data_dir, "documents") if doc["doc_id"] in good for line in doc["text"].split("\n"))
-    first, second, third, fourth = [line for line in lines if len(line) > 700 and line.endswith(".")][:80:20]
+    clean = [line for line in lines if len(line) > 700 and not any(item in line for item in items)]
+    first, second, third, fourth = clean[:80:20]
     texts = {
         1: f"{first}\n{second}",
         2: f"{third}\n{second}",
