@@ -39,7 +39,7 @@ def test_the_query_equals_its_sql(spark, data_dir):
     assert_same(queries.near_duplicate_documents(spark, data_dir), expected)
 
 
-@pytest.mark.parametrize(("threshold", "parts"), [(0.8, (2048, 256)), (0.8, (16, 5)), (0.5, (40, 20))])
+@pytest.mark.parametrize(("threshold", "parts"), [(0.8, (512, 256)), (0.8, (16, 5)), (0.5, (40, 20))])
 def test_crowds_chains_ties_and_odd_rows_however_they_are_tiled(spark, threshold, parts):
     original, chain = prose(200, "crowd"), words(500, "chain")
     passage, long = prose(60, "passage"), prose(20_000, "long")

@@ -37,7 +37,7 @@ def near_duplicate_classes(
     threshold: float = 0.8,
     shingle_words: int = 5,
     tolerance: float = 1e-6,
-    bucket_part: int = 2048,
+    bucket_part: int = 512,
     block_part: int = 256,
 ) -> DataFrame:
     """Link the documents whose sets of word shingles have a Jaccard similarity of `threshold` or more.
@@ -63,8 +63,8 @@ def near_duplicate_classes(
             *(F.first(name).alias(name) for name in ("shingles", "signature")),
         )
     )
-    bucketed = originals.join(_shared_buckets(originals, _band_values(threshold, tolerance)), "key")
-    candidates = _candidates(bucketed.withColumn("block", _home_block(block_part)), pruning, bucket_part)
+    buckets = stage(_shared_buckets(originals, _band_values(threshold, tolerance)))
+    candidates = _candidates(originals, buckets, pruning, bucket_part, block_part)
     verify = partial(_verify, pruning=pruning, threshold=threshold, shingle_words=shingle_words)
     with_texts = candidates.join(texts, "key").dropDuplicates(["key"])
     tiles = _tiled(with_texts, "block", F.col("partner_blocks")).drop("partner_blocks")
@@ -116,12 +116,32 @@ def _home_block(block_part: int) -> Column:
     return F.xxhash64(largest["bucket"], parts, F.pmod(F.xxhash64("key"), parts))
 
 
-def _candidates(bucketed: DataFrame, pruning: BayesianPruning, bucket_part: int) -> DataFrame:
+def _bucket_parts(buckets: DataFrame, bucket_part: int) -> DataFrame:
+    """For each `key` and `bucket`: the `part` that the document is in, and how many of the first parts it `meets`.
+
+    A crowd of near copies fills a bucket in every band. The members that share a larger bucket have met there already,
+    so they go into the last parts, which meet only the strangers in the first.
+    """
+    members = buckets.select("key", F.array_max("buckets").alias("largest"), F.inline("buckets"))
+    by_largest = members.where("largest.bucket != bucket").groupBy("bucket", "largest").count()
+    crowds = by_largest.groupBy("bucket").agg(F.max(F.struct("largest", "count")).alias("crowd"))
+    in_crowd, crowd_size = F.expr("largest <=> crowd.largest"), F.zeroifnull("crowd.count")
+    first_parts, last_parts = (F.ceil(size / bucket_part) for size in (F.col("members") - crowd_size, crowd_size))
+    draw = F.xxhash64("key")
+    part = F.when(in_crowd, first_parts + F.pmod(draw, last_parts)).otherwise(F.pmod(draw, first_parts))
+    meets = first_parts + F.when(in_crowd, 0).otherwise(last_parts)
+    with_strangers = lookup(members, crowds, ["bucket"]).where(first_parts > 0)
+    return with_strangers.select("key", "bucket", part.alias("part"), meets.alias("meets"))
+
+
+def _candidates(
+    originals: DataFrame, buckets: DataFrame, pruning: BayesianPruning, bucket_part: int, block_part: int
+) -> DataFrame:
     """The documents that have a pair left after pruning, with the `partner_blocks` in which those lie."""
     carried = ("copies", "block", "signature")
-    parts = F.ceil(F.col("members") / bucket_part)
-    members = bucketed.select("key", *carried, F.inline("buckets")).withColumn("part", F.pmod(F.xxhash64("key"), parts))
-    tiles = _tiled(members, "part", F.sequence(F.lit(0), parts - 1)).drop("members", "part")
+    homes = originals.join(buckets, "key").withColumn("block", _home_block(block_part)).select("key", *carried)
+    members = homes.join(_bucket_parts(buckets, bucket_part), "key")
+    tiles = _tiled(members, "part", F.sequence(F.lit(0), F.col("meets") - 1)).drop("part", "meets")
     schema = f"key {KEY_TYPE}, copies bigint, block bigint, signature array<bigint>, partner_blocks array<bigint>"
     found = map_groups(tiles, ["bucket", "low", "high"], partial(_prune, pruning=pruning), schema)
     partner_blocks = F.array_distinct(F.flatten(F.collect_list("partner_blocks"))).alias("partner_blocks")
