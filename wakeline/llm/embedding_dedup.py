@@ -70,20 +70,22 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98, descent:
     """
     is_finite = F.forall("embedding", lambda part: F.coalesce(F.abs(part) < math.inf, F.lit(False)))
     usable = vectors.where(F.isnotnull("label") & is_finite & F.exists("embedding", lambda part: part != 0))
-    distinct = usable.groupBy("label", "embedding").agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
+    key = F.struct("label", *(F.xxhash64(F.lit(half), F.size("embedding"), "embedding") for half in range(2)))
+    distinct = usable.groupBy(key.alias("key")).agg(
+        F.first("embedding").alias("embedding"), F.count("*").alias("copies"), F.min("vec_id").alias("first_id")
+    )
     search = _Search(threshold, descent)
-    nodes = _numbered(distinct.withColumn("space", F.xxhash64("label", F.size("embedding"))), descent.seed)
+    nodes = _numbered(distinct.withColumn("space", F.xxhash64("key.label", F.size("embedding"))), descent.seed)
     graph, recall = _neighbour_graph(nodes.select("node", "space", "embedding"), search)
 
     linked = graph.where("links > 0").selectExpr("node", "slice(neighbours, 1, links) AS neighbours")
     weighted = linked.join(nodes.select("node", "copies"), "node")
     tallies = map_slices(weighted, _tally, "node bigint, links bigint, root bigint", "neighbours", _SLICE_VALUES)
-    grouped = nodes.join(linked_groups(tallies), "node", "left")
+    grouped = nodes.drop("embedding").join(linked_groups(tallies), "node", "left")
     grouped = stage(grouped.withColumn("component", F.coalesce("component", "node")))
     lowest = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    key = F.struct("label", "embedding")
-    facts = lookup(grouped, lowest, ["component"]).select(
-        key.alias("key"), F.expr("copies - 1 + coalesce(links, 0) AS n_links"), "component_id"
+    facts = lookup(grouped, lowest, ["component"]).selectExpr(
+        "key", "copies - 1 + coalesce(links, 0) AS n_links", "component_id"
     )
     return add_facts(vectors, facts, partial(_membership, recall=recall), key)
 
