@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.llm.arrays import list_lengths, owners_of, positions_in, run_bounds, scramble
@@ -69,7 +69,8 @@ def _sources(seeds: DataFrame, texts: DataFrame, search: "_Search") -> DataFrame
     """For each document, the excerpts that it has seeds in. Its own length bounds their number."""
     wanted = seeds.groupBy(F.col("source").alias("key")).agg(F.collect_set("tile").alias("tiles"))
     schema = f"source {KEY_TYPE}, tile bigint, first int, excerpt string"
-    excerpts = map_slices(texts.join(wanted, "key").dropDuplicates(["key"]), search.excerpts, schema)
+    numbered = texts.join(wanted, "key").withColumn("no", F.row_number().over(Window.partitionBy("key").orderBy("key")))
+    excerpts = map_slices(numbered.where("no = 1"), search.excerpts, schema)
     seed = F.struct("anchor", "at", "contested")
     by_tile = seeds.groupBy("key", "source", "tile").agg(F.collect_set(seed).alias("seeds"))
     source = F.struct("excerpt", "first", "seeds", F.expr("source.id < key.id").alias("earlier"))
