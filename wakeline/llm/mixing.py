@@ -142,9 +142,10 @@ def _select(drawn: DataFrame, lot: Column, buckets: DataFrame, routes: DataFrame
     planned = buckets.withColumn("pool", F.col("bucket.pool")).withColumn("before", before).join(routes, "pool")
     plans = planned.select(F.col("bucket").alias(bucket), F.struct("before", "pool_size", "stretches").alias(plan))
     so_far = Window.partitionBy(bucket).orderBy(lot["place"]).rowsBetween(Window.unboundedPreceding, 0)
+    # The window reuses the join's shuffle, provided that the keys have one type and the join stays a shuffled one.
     lined_up = (
-        drawn.withColumn(bucket, lot["bucket"])
-        .join(plans, bucket, "left")
+        drawn.withColumn(bucket, lot["bucket"].cast(plans.schema[bucket].dataType))
+        .join(plans.hint("shuffle_hash"), bucket, "left")
         .withColumn(middle, F.col(plan)["before"] + F.sum(lot["size"]).over(so_far) - lot["size"] / 2)
     )
 
