@@ -19,7 +19,7 @@ class Published:
 
     New rows are written to a draft and then moved into place, so they may be computed from the old ones. Days whose
     rows are unchanged keep their files. The others' old files are kept under `_replaced`, which readers pass over like
-    any name with a leading underscore. A job that stops while moving leaves a day short until it is run again.
+    any name with a leading underscore. A job killed while moving leaves a day short until it is run again.
     """
 
     spark: SparkSession
@@ -44,12 +44,23 @@ class Published:
             if days is not None:
                 old &= new | {f"{self.day_column}={day}" for day in days}
             unchanged = self._unchanged(written, new, old, rows.schema)
-            Folder(self.spark, self.path).move(old - unchanged, f"{self.path}/_replaced/{uuid.uuid4().hex}")
-            Folder(self.spark, written).move(new - unchanged, self.path)
+            self._swap(old - unchanged, new - unchanged, written)
         finally:
             draft.remove()
         return self.read(rows.schema)
 
+    def _swap(self, old: set[str], new: set[str], written: str) -> None:
+        """Put the new entries in the place of the old ones, or else put back what has been moved."""
+        set_aside = f"{self.path}/_replaced/{uuid.uuid4().hex}"
+        place, draft, replaced = (Folder(self.spark, path) for path in (self.path, written, set_aside))
+        try:
+            place.move(old, replaced.path)
+            draft.move(new, place.path)
+        except BaseException:
+            place.move(new - self._entries(written), draft.path)
+            replaced.move(replaced.names(), place.path)
+            raise
+
     def _entries(self, path: str) -> set[str]:
         prefix = f"{self.day_column}=" if self.day_column else "part-"
         return {name for name in Folder(self.spark, path).names() if name.startswith(prefix)}
