@@ -5,8 +5,9 @@ hyperplanes, in which similar vectors tend to lie close together. They are then
 neighbour is likely to be a neighbour too. A list that fills up with links is doubled, so no link is ever crowded out.
 At the end, recall is measured against brute force, and the search goes on from new orderings if it falls short.
 
-Vectors are compared in tiles of bounded size. Equal vectors count as one, but the lists of n different vectors that
-are all alike do take n * n entries.
+The orderings hold only short codes, so their cost does not depend on the number of dimensions. Vectors whose codes
+nearly agree are then compared in tiles of bounded size. Equal vectors count as one, but the lists of n different
+vectors that are all alike do take n * n entries.
 """
 
 import logging
@@ -32,7 +33,10 @@ from wakeline.sources.scratch import stage
 log = logging.getLogger(__name__)
 
 _LISTS = "node bigint, neighbours array<bigint>, cosines array<double>, links bigint"
+_MEETINGS = "low bigint, high bigint, node bigint"
 _SLICE_VALUES = 1 << 18
+_CODE_BITS = 256
+_CODE_TYPE = pa.binary(_CODE_BITS // 8)
 
 
 @dataclass(frozen=True)
@@ -45,7 +49,7 @@ class Descent:
     """Lists leave out vectors beyond this multiple of the threshold's angle, as those rarely lead to a link."""
     orderings: int = 10
     tile_size: int = 128
-    """In each of the `orderings`, a vector is compared with about this many on either side."""
+    """In each of the `orderings`, a vector's code is compared with about this many on either side."""
     pivots: int = 8
     """In each turn, a vector looks at the lists of this many of its neighbours, and at others in the next."""
     settled: float = 1e-4
@@ -112,10 +116,13 @@ def _neighbour_graph(nodes: DataFrame, search: "_Search") -> tuple[DataFrame, fl
     graph = nodes.sparkSession.createDataFrame([], _LISTS).where("false")
     for attempt in range(descent.max_attempts):
         first = 1 + attempt * descent.orderings
-        graph, links = _merged(graph, _ordered_offers(nodes, search, range(first, first + descent.orderings)), search)
+        meetings = stage(_ordered_meetings(nodes, search, range(first, first + descent.orderings)))
+        involved = stage(nodes.join(meetings.select("node").union(graph.select("node")), "node", "left_semi"))
+        graph, links = _merged(graph, _offers(meetings, involved, search), search)
         gained = math.inf
         while gained > descent.settled * links:
-            graph, total = _merged(graph, _second_hand_offers(graph, nodes, search, next(turns)), search)
+            meetings = _second_hand_meetings(graph, descent, next(turns))
+            graph, total = _merged(graph, _offers(meetings, involved, search), search)
             gained, links = total - links, total
         recall = _audit(graph, nodes, search, attempt)
         if recall >= descent.min_recall:
@@ -132,30 +139,32 @@ def _merged(graph: DataFrame, offers: DataFrame, search: "_Search") -> tuple[Dat
     return merged, merged.agg(F.sum("links")).first()[0] or 0
 
 
-def _ordered_offers(nodes: DataFrame, search: "_Search", orderings: range) -> DataFrame:
+def _offers(meetings: DataFrame, nodes: DataFrame, search: "_Search") -> DataFrame:
+    """Lists from comparing the vectors of each tile, in which the runs of nodes numbered `low` and `high` meet."""
+    return map_groups(meetings.join(nodes, "node"), ["low", "high", "space"], search.compare_all, _LISTS)
+
+
+def _ordered_meetings(nodes: DataFrame, search: "_Search", orderings: range) -> DataFrame:
     """Sorting adapts to any density, and spreads even one label or one crowd of near copies evenly over the tasks."""
     coded = nodes.withColumn("codes", _codes(search.descent.seed, orderings))
-    placed = coded.select(*nodes.columns, F.posexplode("codes").alias("ordering", "code"))
+    placed = coded.select("node", "space", F.posexplode("codes").alias("ordering", "code"))
     ordered = placed.orderBy("ordering", "space", "code", F.xxhash64("ordering", "node"))
-    return map_slices(ordered, search.compare_along, _LISTS, "embedding")
+    return map_slices(ordered, search.meetings_along, _MEETINGS, "code").distinct()
 
 
-def _second_hand_offers(graph: DataFrame, nodes: DataFrame, search: "_Search", turn: int) -> DataFrame:
-    """Compare each node with the neighbours' neighbours that it does not know yet."""
-    stride = F.ceil(F.size("neighbours") / search.descent.pivots)
+def _second_hand_meetings(graph: DataFrame, descent: Descent, turn: int) -> DataFrame:
+    """Send each node to meet the neighbours' neighbours that it does not know yet."""
+    stride = F.ceil(F.size("neighbours") / descent.pivots)
     pivots = F.filter("neighbours", lambda _, place: place % stride == F.lit(turn) % stride)
     asked = graph.select("node", F.explode(pivots).alias("pivot"))
     told = asked.join(graph.selectExpr("node AS pivot", "neighbours AS heard"), "pivot")
     heard = told.groupBy("node").agg(F.flatten(F.collect_list("heard")).alias("heard")).join(graph, "node")
     new = heard.selectExpr("node", "explode(array_except(heard, array_append(neighbours, node))) AS other")
-    size = search.descent.tile_size
-    members = new.selectExpr(
-        f"least(node, other) DIV {size} AS low",
-        f"greatest(node, other) DIV {size} AS high",
-        "explode(array(node, other)) AS member",
-    )
-    tiles = members.distinct().withColumnRenamed("member", "node").join(nodes, "node")
-    return map_groups(tiles, ["low", "high", "space"], search.compare_all, _LISTS)
+    return new.selectExpr(
+        f"least(node, other) DIV {descent.tile_size} AS low",
+        f"greatest(node, other) DIV {descent.tile_size} AS high",
+        "explode(array(node, other)) AS node",
+    ).distinct()
 
 
 def _audit(graph: DataFrame, nodes: DataFrame, search: "_Search", attempt: int) -> float:
@@ -171,19 +180,28 @@ def _audit(graph: DataFrame, nodes: DataFrame, search: "_Search", attempt: int)
 
 
 def _codes(seed: int, orderings: range) -> Column:
-    """For each ordering, the sides of its 64 random hyperplanes that a vector lies on."""
+    """For each ordering, the sides of its random hyperplanes that a vector lies on, as bits."""
 
     def codes(vectors: pa.Array) -> list:
-        lengths, result = list_lengths(vectors), np.empty((len(vectors), len(orderings)), np.int64)
+        lengths = list_lengths(vectors)
+        bits = np.empty((len(vectors), len(orderings), _CODE_TYPE.byte_width), np.uint8)
         for length in np.unique(lengths):
             rows = np.flatnonzero(lengths == length)
-            units = _units(vectors.take(rows))
+            units = _units(vectors.take(rows)).astype(np.float32)
             for column, ordering in enumerate(orderings):
-                planes = np.random.default_rng([seed, ordering]).standard_normal((length, 64))
-                result[rows, column] = np.packbits((units @ planes > 0).ravel()).view(np.int64)
-        return [as_lists(np.arange(len(vectors) + 1) * len(orderings), result.ravel())]
+                planes = np.random.default_rng([seed, ordering]).standard_normal((length, _CODE_BITS), np.float32)
+                bits[rows, column] = np.packbits(units @ planes > 0, axis=1)
+        packed = pa.Array.from_buffers(_CODE_TYPE, len(vectors) * len(orderings), [None, pa.py_buffer(bits)])
+        return [as_lists(np.arange(len(vectors) + 1) * len(orderings), packed.cast(pa.binary()))]
+
+    return sliced_function(codes, "codes array<binary>")("embedding")["codes"]
+
 
-    return sliced_function(codes, "codes array<bigint>")("embedding")["codes"]
+def _code_words(codes: pa.Array) -> np.ndarray:
+    """Codes as the columns of a matrix of 64-bit words."""
+    packed = codes.cast(_CODE_TYPE)
+    words = np.frombuffer(packed.buffers()[1], np.uint64, (packed.offset + len(packed)) * _CODE_BITS // 64)
+    return np.ascontiguousarray(words.reshape(-1, _CODE_BITS // 64)[packed.offset :].T)
 
 
 def _units(vectors: pa.Array) -> np.ndarray:
@@ -198,14 +216,29 @@ class _Search:
     threshold: float
     descent: Descent
 
-    def compare_along(self, ordered: pa.RecordBatch) -> list:
-        """Lists from comparing each stretch of an ordering with itself and the stretches beside it."""
-        lists = [self._compare(*sides) for sides in self._stretches(ordered)]
-        return [pa.concat_arrays(column) for column in zip(*lists)]
+    def meetings_along(self, ordered: pa.RecordBatch) -> list:
+        """The tiles that each node goes to, to meet those near it in an ordering whose codes suggest a link."""
+        nodes, words = ordered["node"].to_numpy(), _code_words(ordered["code"])
+        # A hyperplane parts two vectors with a chance in proportion to their angle. Allow three standard deviations.
+        chance = math.acos(self.threshold) / math.pi
+        most_apart = int(_CODE_BITS * chance + 3 * math.sqrt(_CODE_BITS * chance * (1 - chance)))
+        meetings = [np.empty((3, 0), np.int64)]
+        for these, others in self._stretches(ordered):
+            apart = np.bitwise_count(words[:, these, None] ^ words[:, None, others]).sum(axis=0, dtype=np.uint16)
+            rows, columns = np.nonzero((apart <= most_apart) & (nodes[these, None] != nodes[others]))
+            if len(rows):
+                ones, partners = nodes[these][rows], nodes[others][columns]
+                kept, *_ = self._nearest(ones, np.cos(apart[rows, columns] * (math.pi / _CODE_BITS)))
+                meetings.append(self._meetings(ones[kept], partners[kept]))
+        return list(np.hstack(meetings))
 
     def compare_all(self, tile: pa.RecordBatch) -> list:
         """Lists from comparing the members of a tile with each other."""
-        return self._compare(tile, tile)
+        nodes, units = tile["node"].to_numpy(), _units(tile["embedding"])
+        cosines = units @ units.T
+        floor = min(self.threshold, math.cos(min(math.pi, self.descent.horizon * math.acos(self.threshold))))
+        rows, columns = np.nonzero((cosines >= floor) & (nodes[:, None] != nodes))
+        return self._lists(nodes[rows], nodes[columns], cosines[rows, columns])
 
     def merge(self, gathered: pa.RecordBatch) -> list:
         """Lists from all that has been offered to each node."""
@@ -229,30 +262,37 @@ class _Search:
                 due[these] += (are_linked & (asking_nodes[these, None] != tile["node"].to_numpy())).sum(axis=1)
         return [asking_nodes[due > 0], due[due > 0]]
 
-    def _stretches(self, ordered: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, pa.RecordBatch]]:
+    def _stretches(self, ordered: pa.RecordBatch) -> Iterator[tuple[slice, slice]]:
+        """Each stretch of one ordering and space, alone and together with the stretches beside it."""
         size = self.descent.tile_size
         for first, stop in pairwise(run_bounds(ordered["ordering"].to_numpy(), ordered["space"].to_numpy()).tolist()):
-            run = ordered[first:stop]
-            for start in range(0, len(run), size):
-                yield run[start : start + size], run[max(0, start - size) : start + 2 * size]
+            for at in range(first, stop, size):
+                yield slice(at, min(stop, at + size)), slice(max(first, at - size), min(stop, at + 2 * size))
 
-    def _compare(self, these: pa.RecordBatch, others: pa.RecordBatch) -> list:
-        cosines = _units(these["embedding"]) @ _units(others["embedding"]).T
-        nodes, neighbours = these["node"].to_numpy(), others["node"].to_numpy()
-        floor = min(self.threshold, math.cos(min(math.pi, self.descent.horizon * math.acos(self.threshold))))
-        rows, columns = np.nonzero((cosines >= floor) & (nodes[:, None] != neighbours))
-        return self._lists(nodes[rows], neighbours[columns], cosines[rows, columns])
+    def _meetings(self, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """The distinct `low`, `high` and `node` that bring both ends of each pair into one tile."""
+        nodes, size = np.concatenate((ones, others)), self.descent.tile_size
+        runs = np.concatenate((others, ones)) // size
+        order = np.lexsort((runs, nodes))
+        distinct = order[run_bounds(nodes[order], runs[order])[:-1]]
+        return np.vstack((np.sort((nodes[distinct] // size, runs[distinct]), axis=0), nodes[distinct]))
 
     def _lists(self, nodes: np.ndarray, neighbours: np.ndarray, cosines: np.ndarray) -> list:
-        """Keep each node's nearest neighbours, in a list that is doubled until its links leave room in it."""
+        kept, offsets, links = self._nearest(nodes, cosines)
+        owners = nodes[kept[offsets[:-1]]]
+        return [owners, as_lists(offsets, neighbours[kept]), as_lists(offsets, cosines[kept]), links]
+
+    def _nearest(self, nodes: np.ndarray, cosines: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The positions of each node's nearest neighbours, where its list starts among them, and its number of links.
+
+        A list is doubled until its links leave room in it.
+        """
         order = np.lexsort((-cosines, nodes))
         bounds = run_bounds(nodes[order])
         links = np.diff(offsets_of(cosines[order] >= self.threshold)[bounds])
         doublings = np.ceil(np.log2(links // self.descent.list_size + 1)).astype(np.int64)
         lengths = np.minimum(np.diff(bounds), self.descent.list_size << doublings)
-        kept, offsets = order[ranges(bounds[:-1], lengths)], offsets_of(lengths)
-        owners = pa.array(nodes[order[bounds[:-1]]])
-        return [owners, as_lists(offsets, neighbours[kept]), as_lists(offsets, cosines[kept]), pa.array(links)]
+        return order[ranges(bounds[:-1], lengths)], offsets_of(lengths), links
 
 
 def _tally(linked: pa.RecordBatch) -> list:
