@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Mapping, Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ CANDIDATE_THRESHOLDS_S = (900, 1800, 3600, 7200, 14400, 28800, 86400)
 WIND_BANDS_KMH = {"light": 25.0, "fresh": 50.0, "high": math.inf}
 VISIBILITY_BANDS_M = {"low": 1000.0, "moderate": 10000.0, "good": math.inf}
 
+_SPANS_HOURS = (1, 64, 64**2, 64**3)
+
 
 def threshold_sweep(segments: DataFrame, thresholds_s: Sequence[int] = CANDIDATE_THRESHOLDS_S) -> DataFrame:
     """What each candidate threshold would flag, near ports and in open water. Segments need `near_port`."""
@@ -65,23 +68,25 @@ def gaps_unusual_for_type(segments: DataFrame, percentile: int = 99, floor_s: in
 def receiver_coverage(gaps: DataFrame, pings: DataFrame, area_deg: float = 1.0) -> DataFrame:
     """For each gap, whether other vessels were heard where it began; if none was, the receiver may have been down.
 
-    Only clock hours wholly inside the gap count, so whoever was heard in them is another vessel.
+    Only clock hours wholly inside the gap count, so whoever was heard in them is another vessel. Hours are summed up
+    into ever longer spans, so that even a gap of centuries, from a wild timestamp, looks up only a few hundred rows.
     """
     area = {"area_y": cell_index("lat", area_deg), "area_x": cell_index("lon", area_deg)}
     heard = (
         pings.withColumns({**area, "hour_no": period_no("ts", HOUR_S)})
         .groupBy(*area, "hour_no")
         .agg(F.count_distinct("mmsi").alias("vessels"))
+        .withColumn("hours", F.explode(F.lit(list(_SPANS_HOURS))))
+        .groupBy(*area, "hours", F.expr("floor(hour_no / hours) AS span_no"))
+        .agg(F.count("*").alias("hours_heard"), F.max("vessels").alias("vessels"))
     )
-    first_hour, last_hour = period_no("ts", HOUR_S) + 1, period_no("end_ts", HOUR_S) - 1
-    each_hour = F.explode_outer(F.when(first_hour <= last_hour, F.sequence(first_hour, last_hour)))
-    hours = gaps.withColumns(area).select("mmsi", "ts", "end_ts", *area, each_hour.alias("hour_no"))
+    spans = gaps.withColumns(area).select("mmsi", "ts", "end_ts", *area, F.inline_outer(_spans_inside()))
     counted = (
-        lookup(hours, heard, [*area, "hour_no"])
+        lookup(spans, heard, [*area, "hours", "span_no"])
         .groupBy("mmsi", "ts", "end_ts")
         .agg(
-            F.count("hour_no").alias("hours_inside"),
-            F.count("vessels").alias("hours_heard"),
+            F.expr("coalesce(sum(hours), 0) AS hours_inside"),
+            F.expr("coalesce(sum(hours_heard), 0) AS hours_heard"),
             F.expr("coalesce(max(vessels), 0) AS peak_vessels"),
         )
     )
@@ -111,5 +116,23 @@ def gap_rate_by_weather(segments: DataFrame, weather: DataFrame, limits: Limits
     )
 
 
+def _spans_inside() -> Column:
+    """The fewest aligned spans, as (`hours`, `span_no`), that make up the clock hours wholly inside a gap."""
+    first = {hours: period_no("ts", hours * HOUR_S) + 1 for hours in _SPANS_HOURS}
+    stop = {hours: period_no("end_ts", hours * HOUR_S) for hours in _SPANS_HOURS}
+
+    def spans(hours: int, start: Column, end: Column) -> Column:
+        numbers = F.when(start < end, F.sequence(start, end - 1)).otherwise(F.array())
+        return F.transform(numbers, lambda number: F.struct(F.lit(hours).alias("hours"), number.alias("span_no")))
+
+    longest = _SPANS_HOURS[-1]
+    parts = [spans(longest, first[longest], stop[longest])]
+    for hours, longer in pairwise(_SPANS_HOURS):
+        covered_from = first[longer] * (longer // hours)
+        covered_to = F.greatest(covered_from, stop[longer] * (longer // hours))
+        parts += [spans(hours, first[hours], F.least(covered_from, stop[hours])), spans(hours, covered_to, stop[hours])]
+    return F.concat(*parts)
+
+
 def _band(column: str, bands: Mapping[str, float]) -> Column:
     return F.coalesce(*(F.when(F.col(column) < limit, name) for name, limit in bands.items()), F.lit("unknown"))
