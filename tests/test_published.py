@@ -4,7 +4,7 @@ import pytest
 
 from tests.support import assert_same, rows, stopped_while_publishing
 from tests.test_table import MONDAY, TUESDAY, numbers
-from wakeline.queries import anomalies, reports, validation
+from wakeline.queries import anomalies, reports, validation, weather
 from wakeline.sources.published import Published
 
 
@@ -29,6 +29,11 @@ def test_a_restart_and_a_rerun_leave_one_copy(spark, tiny_dir, tmp_path, query,
     assert sorted(tmp_path.rglob("*")) == files and not returned.isEmpty()
 
 
+def test_fused_pings_are_published_by_their_own_day(spark, tiny_dir, tmp_path):
+    of_monday = weather.fuse_pings(spark, tiny_dir, str(tmp_path)).where("to_date(ts) = '2024-01-15'")
+    assert_same(spark.read.parquet(str(tmp_path / "ping_date=2024-01-15")), of_monday)
+
+
 @pytest.mark.parametrize("day_column", ["day", None])
 def test_rows_can_be_replaced_from_themselves_and_nothing_is_deleted(spark, tmp_path, day_column):
     folder, foreign = Published(spark, str(tmp_path), day_column), tmp_path / "notes.txt"

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.operators import weather
-from wakeline.operators.cleaning import clean_columns, valid_pings
+from wakeline.operators.cleaning import clean_columns, valid_pings, with_ping_date
 from wakeline.operators.events import RULE_INPUTS
 from wakeline.plans import fusion
 from wakeline.plans.weather_store import WeatherStore
@@ -73,7 +73,11 @@ def join_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fuse_pings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Give every clean ping its port context and weather, and store the result for the rules."""
+    """Give every clean ping its port context and weather, and store the result for the rules.
+
+    The folder is partitioned by `ping_date`, so a reader of some days opens no others.
+    """
     clean = clean_columns(inputs.pings(spark, data_dir), *RULE_INPUTS)
     fused = fusion.fuse_pings(clean, inputs.ports(spark, data_dir), weather_hourly(spark, data_dir))
-    return Published(spark, output or new_folder(spark, "fused")).replace(fused)
+    folder = Published(spark, output or new_folder(spark, "fused"), "ping_date")
+    return folder.replace(with_ping_date(fused)).drop("ping_date")
