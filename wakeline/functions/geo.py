@@ -64,11 +64,23 @@ def covering_cells(lat: str, lon: str, radius_km: str | float, cell_deg: float)
     The cover widens with latitude, wraps at the antimeridian and takes in every longitude when it reaches a pole.
     """
     columns = round(360 / cell_deg)
+    south, north, west, east = _cover_bounds(lat, lon, radius_km, cell_deg)
+    one_row = f"transform(sequence({west}, {east}), grid_x -> grid_y * {columns} + pmod(grid_x, {columns}))"
+    return F.expr(f"array_distinct(flatten(transform(sequence({south}, {north}), grid_y -> {one_row})))")
+
+
+def covering_cell_count(lat: str, lon: str, radius_km: str | float, cell_deg: float) -> Column:
+    """The number of `covering_cells`, without listing them."""
+    south, north, west, east = _cover_bounds(lat, lon, radius_km, cell_deg)
+    return F.expr(f"(abs({north} - {south}) + 1) * least(abs({east} - {west}) + 1, {round(360 / cell_deg)})")
+
+
+def _cover_bounds(lat: str, lon: str, radius_km: str | float, cell_deg: float) -> tuple[str, str, str, str]:
+    """SQL for the outermost grid rows and columns within a radius; the columns are not wrapped."""
     reach = f"({radius_km} / {KM_PER_DEGREE}D + {_SAFETY_DEG}D)"
     width = f"if(abs({lat}) + {reach} >= 90, 180, degrees(asin(least(1, sin(radians({reach})) / cos(radians({lat}))))))"
     south = f"floor(greatest({lat} - {reach}, -90) / {cell_deg}D)"
     north = f"floor(least({lat} + {reach}, 90) / {cell_deg}D)"
     west = f"floor(({lon} - {width}) / {cell_deg}D)"
     east = f"floor(({lon} + {width}) / {cell_deg}D)"
-    one_row = f"transform(sequence({west}, {east}), grid_x -> grid_y * {columns} + pmod(grid_x, {columns}))"
-    return F.expr(f"array_distinct(flatten(transform(sequence({south}, {north}), grid_y -> {one_row})))")
+    return south, north, west, east

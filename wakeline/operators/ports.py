@@ -9,7 +9,15 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.geo import KM_PER_DEGREE, cell_id, covering_cells, distance_km, distance_sql, on_globe
+from wakeline.functions.geo import (
+    KM_PER_DEGREE,
+    cell_id,
+    covering_cell_count,
+    covering_cells,
+    distance_km,
+    distance_sql,
+    on_globe,
+)
 from wakeline.functions.text import is_blank
 from wakeline.operators.joins import broadcast_if_small, lookup
 from wakeline.operators.profiling import out_of_domain_rows
@@ -60,9 +68,9 @@ def port_radius(ports: DataFrame, radius: Radius = HARBOR_RADIUS_KM) -> DataFram
 
 def port_proximity(positions: DataFrame, ports: DataFrame, radius: Radius = HARBOR_RADIUS_KM) -> DataFrame:
     """One row per position and port whose zone holds it."""
-    placed, zones = _on_one_grid(positions, ports, radius)
+    placed, zones, zone_rows = _on_one_grid(positions, ports, radius)
     return (
-        lookup(placed, broadcast_if_small(zones, zones.count()), ["_cell"], "inner")
+        lookup(placed, broadcast_if_small(zones, zone_rows), ["_cell"], "inner")
         .withColumn("port_km", distance_km("lat", "lon", "port_lat", "port_lon"))
         .where("port_km <= radius_km")
         .select(*positions.columns, "port_id", "port_name", "radius_km", "port_km")
@@ -74,11 +82,11 @@ def label_port_context(positions: DataFrame, ports: DataFrame, radius: Radius =
 
     The lowest id wins a tie. The ports of a cell travel as one array, so rows are neither multiplied nor regrouped.
     """
-    placed, zones = _on_one_grid(positions, ports, radius)
+    placed, zones, zone_rows = _on_one_grid(positions, ports, radius)
     per_cell = zones.groupBy("_cell").agg(
         F.expr("collect_list(struct(port_id, port_name, port_lat, port_lon, radius_km)) AS _ports")
     )
-    nearby = lookup(placed, broadcast_if_small(per_cell, zones.count()), ["_cell"])
+    nearby = lookup(placed, broadcast_if_small(per_cell, zone_rows), ["_cell"])
     return _with_nearest(nearby).selectExpr(*positions.columns, "_nearest IS NOT NULL AS near_port", *_NEAREST_COLUMNS)
 
 
@@ -133,17 +141,18 @@ def harbor_size_check(editions: DataFrame) -> DataFrame:
     return counts.selectExpr("*", "null_sizes + blank_sizes + other_sizes = 0 AS all_recognised")
 
 
-def _on_one_grid(positions: DataFrame, ports: DataFrame, radius: Radius) -> tuple[DataFrame, DataFrame]:
-    """The positions with their `_cell`, and the ports once per `_cell` of their zone. Cells grow with the zones."""
+def _on_one_grid(positions: DataFrame, ports: DataFrame, radius: Radius) -> tuple[DataFrame, DataFrame, int]:
+    """The positions with their `_cell`, the ports once per `_cell` of their zone, and how many rows the latter are.
+
+    Cells grow with the zones.
+    """
     widest_km = max(radius.values()) if isinstance(radius, Mapping) else radius
     cell_deg = max(size for size in _ZONE_CELL_DEG if size * KM_PER_DEGREE <= widest_km or size == _ZONE_CELL_DEG[0])
-    zones = (
-        project_ports(ports)
-        .where(on_globe("port_lat", "port_lon"))
-        .withColumn("radius_km", zone_radius_km(radius))
-        .withColumn("_cell", F.explode(covering_cells("port_lat", "port_lon", "radius_km", cell_deg)))
-    )
-    return positions.withColumn("_cell", cell_id("lat", "lon", cell_deg)), zones
+    located = project_ports(ports).where(on_globe("port_lat", "port_lon"))
+    circles, circle = located.withColumn("radius_km", zone_radius_km(radius)), ("port_lat", "port_lon", "radius_km")
+    zones = circles.withColumn("_cell", F.explode(covering_cells(*circle, cell_deg)))
+    [zone_rows] = circles.agg(F.sum(covering_cell_count(*circle, cell_deg))).first()
+    return positions.withColumn("_cell", cell_id("lat", "lon", cell_deg)), zones, zone_rows or 0
 
 
 def _with_nearest(rows: DataFrame, within_zone: bool = True) -> DataFrame:
