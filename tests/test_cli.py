@@ -34,6 +34,15 @@ def test_profile_day(site, capsys):
     assert ["sentinel", "heading", "3", "NULL"] in shown
 
 
+def test_a_kept_archive_is_parsed_again_without_a_download(site, capsys):
+    day = ["profile-day", "--date", "2024-01-15", "--archive-url", site.as_uri()]
+    cli.main([*day, "--folder", str(site / "first")])
+    downloaded = shown_rows(capsys)
+    (site / "2024" / "AIS_2024_01_15.zip").write_bytes(archive(csv_line(5)))
+    cli.main([*day, "--folder", str(site / "second"), "--archives-of", str(site / "first")])
+    assert shown_rows(capsys) == downloaded
+
+
 @pytest.mark.parametrize("date_option", [[], ["--date", "15.01.2024"]])
 def test_the_date_is_required_and_checked(date_option):
     with pytest.raises(SystemExit):

@@ -42,6 +42,7 @@ _ARGUMENTS = {
     "--into": {"required": True, "help": "the table in the database"},
     "--key": {"required": True, "nargs": "+", "help": "the columns that identify a row"},
     "--archive-url": {"default": archives.PUBLIC_ARCHIVE_URL, "help": "where the daily archives are published"},
+    "--archives-of": {"metavar": "FOLDER", "help": "take the archives kept under an earlier --folder; download none"},
     "--wind-url": {"default": weather_service.ENDPOINT_URLS["archive"], "help": "the service for wind"},
     "--visibility-url": {
         "default": weather_service.ENDPOINT_URLS["historical_forecast"],
@@ -69,8 +70,8 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(argument, **_ARGUMENTS[argument])
         return subparser
 
-    services = ("--archive-url", "--wind-url", "--visibility-url")
-    add("profile-day", _profile_day, "--date", "--folder", "--archive-url")
+    services = ("--archive-url", "--archives-of", "--wind-url", "--visibility-url")
+    add("profile-day", _profile_day, "--date", "--folder", "--archive-url", "--archives-of")
     add("profile-files", _profile_files, "--pings")
     add("inspect-ports", _inspect_ports, "--ports")
     run = add("run", _run, "--first-day", "--last-day", "--ports", "--folder", *services)
@@ -87,7 +88,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _profile_day(options: argparse.Namespace) -> None:
     """Download one day of pings and profile it."""
-    server, raw_folder = archives.live_archives(options.archive_url), f"{options.folder}/raw"
+    server, raw_folder = _archive_server(options), f"{options.folder}/raw"
     _show_inspection(inspection.fetch_and_profile_day(build_session(), options.date.isoformat(), server, raw_folder))
 
 
@@ -107,7 +108,7 @@ def _run(options: argparse.Namespace) -> None:
     limits = Limits(**{limit.name: getattr(options, limit.name) for limit in fields(Limits)})
     run = FullRun(spark, options.folder, limits)
     manifest = archives.day_manifest(archives.calendar(spark, options.first_day, options.last_day))
-    run.ingest(archives.live_archives(options.archive_url)(run.raw.days_to_fetch(manifest)))
+    run.ingest(_archive_server(options)(run.raw.days_to_fetch(manifest)))
     run.validate()
 
     weather = WeatherStore(spark, f"{options.folder}/weather")
@@ -152,6 +153,12 @@ def _copy_to_database(options: argparse.Namespace) -> None:
     database.insert_new_rows(_stored_rows(options.table), options.key, target)
 
 
+def _archive_server(options: argparse.Namespace) -> archives.ArchiveServer:
+    if options.archives_of:
+        return archives.kept_archives(build_session(), f"{options.archives_of}/archives")
+    return archives.live_archives(options.archive_url, keep_in=f"{options.folder}/archives")
+
+
 def _stored_rows(path: str) -> DataFrame:
     table = Table(build_session(), path)
     return table.read() if table.exists() else table.spark.read.parquet(path)
