@@ -65,6 +65,16 @@ def test_the_audit_measures_recall_and_extends_a_search_that_falls_short(spark):
     assert min(recalls(max_attempts=4)) >= 0.9
 
 
+def test_long_vectors_that_all_point_one_way_are_told_apart_at_the_threshold(spark):
+    chance, vectors = np.random.default_rng(1), []
+    for cosine in [0.9801, 0.9799] * 150:
+        one, across = np.linalg.qr(np.column_stack((2 + chance.normal(size=768), chance.normal(size=768))))[0].T
+        vectors += [one, cosine * one + math.sqrt(1 - cosine**2) * across]
+    records = [(number, vector.tolist(), 0) for number, vector in enumerate(vectors)]
+    result = near_duplicate_vectors(frame(spark, records, SCHEMA))
+    assert bag(result, "vec_id", "n_links", "component_id") == brute_force(records)
+
+
 def test_the_query(spark, data_dir):
     records = [(row["vec_id"], row["embedding"], row["label"]) for row in table(data_dir, "embeddings")]
     result = queries.near_duplicate_embeddings(spark, data_dir)

@@ -27,13 +27,15 @@ from wakeline.llm.arrays import as_lists, list_lengths, offsets_of, ranges, run_
 from wakeline.llm.batches import map_groups, map_slices, sliced_function
 from wakeline.llm.links import linked_groups, local_roots
 from wakeline.llm.rows import add_facts
+from wakeline.operators.graphs import both_ways
 from wakeline.operators.joins import lookup
 from wakeline.sources.scratch import stage
 
 log = logging.getLogger(__name__)
 
 _LISTS = "node bigint, neighbours array<bigint>, cosines array<double>, links bigint"
-_MEETINGS = "low bigint, high bigint, node bigint"
+_MEETINGS = "node bigint, runs array<bigint>"
+"""For each node, the runs of `tile_size` consecutive nodes in which it has someone to be compared with."""
 _SLICE_VALUES = 1 << 18
 _CODE_BITS = 256
 _CODE_TYPE = pa.binary(_CODE_BITS // 8)
@@ -121,7 +123,9 @@ def _neighbour_graph(nodes: DataFrame, search: "_Search") -> tuple[DataFrame, fl
         graph, links = _merged(graph, _offers(meetings, involved, search), search)
         gained = math.inf
         while gained > descent.settled * links:
-            meetings = _second_hand_meetings(graph, descent, next(turns))
+            meetings = stage(_second_hand_meetings(graph, descent, next(turns)))
+            if meetings.isEmpty():
+                break
             graph, total = _merged(graph, _offers(meetings, involved, search), search)
             gained, links = total - links, total
         recall = _audit(graph, nodes, search, attempt)
@@ -140,8 +144,11 @@ def _merged(graph: DataFrame, offers: DataFrame, search: "_Search") -> tuple[Dat
 
 
 def _offers(meetings: DataFrame, nodes: DataFrame, search: "_Search") -> DataFrame:
-    """Lists from comparing the vectors of each tile, in which the runs of nodes numbered `low` and `high` meet."""
-    return map_groups(meetings.join(nodes, "node"), ["low", "high", "space"], search.compare_all, _LISTS)
+    """Lists from comparing the vectors of each tile, in which nodes of the runs `low` and `high` meet."""
+    own = f"node DIV {search.descent.tile_size}"
+    visits = meetings.join(nodes, "node").withColumn("run", F.explode("runs"))
+    tiles = visits.selectExpr(f"least({own}, run) AS low", f"greatest({own}, run) AS high", *nodes.columns)
+    return map_groups(tiles, ["low", "high", "space"], search.compare_all, _LISTS)
 
 
 def _ordered_meetings(nodes: DataFrame, search: "_Search", orderings: range) -> DataFrame:
@@ -149,22 +156,25 @@ def _ordered_meetings(nodes: DataFrame, search: "_Search", orderings: range) ->
     coded = nodes.withColumn("codes", _codes(search.descent.seed, orderings))
     placed = coded.select("node", "space", F.posexplode("codes").alias("ordering", "code"))
     ordered = placed.orderBy("ordering", "space", "code", F.xxhash64("ordering", "node"))
-    return map_slices(ordered, search.meetings_along, _MEETINGS, "code").distinct()
+    meetings = map_slices(ordered, search.meetings_along, _MEETINGS, "code")
+    return meetings.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("runs"))).alias("runs"))
 
 
 def _second_hand_meetings(graph: DataFrame, descent: Descent, turn: int) -> DataFrame:
-    """Send each node to meet the neighbours' neighbours that it does not know yet."""
+    """Send each node to meet the neighbours' neighbours that it does not know yet.
+
+    A neighbour with the same circle of nodes has nothing new to tell, so a crowd that is complete exchanges no lists.
+    """
+    circles = graph.selectExpr("node", "neighbours", "xxhash64(sort_array(array_append(neighbours, node))) AS circle")
     stride = F.ceil(F.size("neighbours") / descent.pivots)
     pivots = F.filter("neighbours", lambda _, place: place % stride == F.lit(turn) % stride)
-    asked = graph.select("node", F.explode(pivots).alias("pivot"))
-    told = asked.join(graph.selectExpr("node AS pivot", "neighbours AS heard"), "pivot")
+    asked = circles.select("node", "circle", F.explode(pivots).alias("pivot"))
+    telling = circles.selectExpr("node AS pivot", "neighbours AS heard", "circle AS pivot_circle")
+    told = asked.join(telling, "pivot").where("circle != pivot_circle")
     heard = told.groupBy("node").agg(F.flatten(F.collect_list("heard")).alias("heard")).join(graph, "node")
-    new = heard.selectExpr("node", "explode(array_except(heard, array_append(neighbours, node))) AS other")
-    return new.selectExpr(
-        f"least(node, other) DIV {descent.tile_size} AS low",
-        f"greatest(node, other) DIV {descent.tile_size} AS high",
-        "explode(array(node, other)) AS node",
-    ).distinct()
+    new = heard.selectExpr("node", "explode(array_except(heard, array_append(neighbours, node))) AS neighbour")
+    runs = F.collect_set(F.expr(f"neighbour DIV {descent.tile_size}"))
+    return both_ways(new).groupBy("node").agg(runs.alias("runs"))
 
 
 def _audit(graph: DataFrame, nodes: DataFrame, search: "_Search", attempt: int) -> float:
@@ -204,6 +214,12 @@ def _code_words(codes: pa.Array) -> np.ndarray:
     return np.ascontiguousarray(words.reshape(-1, _CODE_BITS // 64)[packed.offset :].T)
 
 
+def _distinct_pairs(firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
+    """The distinct pairs in order, as the two rows of a matrix."""
+    pairs = np.stack((firsts, seconds))[:, np.lexsort((seconds, firsts))]
+    return pairs[:, run_bounds(*pairs)[:-1]]
+
+
 def _units(vectors: pa.Array) -> np.ndarray:
     """Vectors of one length as the rows of a matrix, scaled to length 1 without overflow."""
     matrix = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
@@ -217,20 +233,23 @@ class _Search:
     descent: Descent
 
     def meetings_along(self, ordered: pa.RecordBatch) -> list:
-        """The tiles that each node goes to, to meet those near it in an ordering whose codes suggest a link."""
+        """Meetings between nodes that are near each other in an ordering, and whose codes suggest a link."""
         nodes, words = ordered["node"].to_numpy(), _code_words(ordered["code"])
         # A hyperplane parts two vectors with a chance in proportion to their angle. Allow three standard deviations.
         chance = math.acos(self.threshold) / math.pi
         most_apart = int(_CODE_BITS * chance + 3 * math.sqrt(_CODE_BITS * chance * (1 - chance)))
-        meetings = [np.empty((3, 0), np.int64)]
+        meetings = [np.empty((2, 0), np.int64)]
         for these, others in self._stretches(ordered):
             apart = np.bitwise_count(words[:, these, None] ^ words[:, None, others]).sum(axis=0, dtype=np.uint16)
             rows, columns = np.nonzero((apart <= most_apart) & (nodes[these, None] != nodes[others]))
             if len(rows):
                 ones, partners = nodes[these][rows], nodes[others][columns]
                 kept, *_ = self._nearest(ones, np.cos(apart[rows, columns] * (math.pi / _CODE_BITS)))
-                meetings.append(self._meetings(ones[kept], partners[kept]))
-        return list(np.hstack(meetings))
+                ends = np.stack((ones[kept], partners[kept]))
+                meetings.append(_distinct_pairs(ends.ravel(), ends[::-1].ravel() // self.descent.tile_size))
+        visitors, runs = _distinct_pairs(*np.hstack(meetings))
+        bounds = run_bounds(visitors)
+        return [visitors[bounds[:-1]], as_lists(bounds, runs)]
 
     def compare_all(self, tile: pa.RecordBatch) -> list:
         """Lists from comparing the members of a tile with each other."""
@@ -269,14 +288,6 @@ class _Search:
             for at in range(first, stop, size):
                 yield slice(at, min(stop, at + size)), slice(max(first, at - size), min(stop, at + 2 * size))
 
-    def _meetings(self, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
-        """The distinct `low`, `high` and `node` that bring both ends of each pair into one tile."""
-        nodes, size = np.concatenate((ones, others)), self.descent.tile_size
-        runs = np.concatenate((others, ones)) // size
-        order = np.lexsort((runs, nodes))
-        distinct = order[run_bounds(nodes[order], runs[order])[:-1]]
-        return np.vstack((np.sort((nodes[distinct] // size, runs[distinct]), axis=0), nodes[distinct]))
-
     def _lists(self, nodes: np.ndarray, neighbours: np.ndarray, cosines: np.ndarray) -> list:
         kept, offsets, links = self._nearest(nodes, cosines)
         owners = nodes[kept[offsets[:-1]]]
