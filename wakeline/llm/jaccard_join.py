@@ -22,7 +22,8 @@ from wakeline.llm.arrays import as_lists, run_bounds
 from wakeline.llm.batches import map_groups, map_slices
 from wakeline.llm.links import linked_groups, local_roots
 from wakeline.llm.minhash import SIGNATURE_VALUES, BayesianPruning, exact_similarities, shingle_sets, signatures
-from wakeline.llm.rows import KEY_TYPE, LAST_ID, add_fields, column_named, join_facts, keyed_texts, ranked_id, row_key
+from wakeline.llm.repeats import with_repeat_salt
+from wakeline.llm.rows import KEY_TYPE, LAST_ID, add_facts, keyed_texts, ranked_id, row_key, unused_names
 from wakeline.operators.joins import lookup
 from wakeline.sources.scratch import stage
 
@@ -66,27 +67,27 @@ def near_duplicate_classes(
     buckets = stage(_shared_buckets(originals, _band_values(threshold, tolerance)))
     candidates = _candidates(originals, buckets, pruning, bucket_part, block_part)
     verify = partial(_verify, pruning=pruning, threshold=threshold, shingle_words=shingle_words)
-    with_texts = candidates.join(texts, "key").dropDuplicates(["key"])
+    [salt] = unused_names(docs, 1)
+    salted = with_repeat_salt(docs, salt, sketches)
+    with_texts = candidates.join(keyed_texts(salted.where(F.isnull(salt))).drop("doc_id"), "key")
     tiles = _tiled(with_texts, "block", F.col("partner_blocks")).drop("partner_blocks")
     groups = linked_groups(map_groups(tiles, ["low", "high"], verify, f"node {KEY_TYPE}, links long, root {KEY_TYPE}"))
 
     classes = originals.join(groups.withColumnRenamed("node", "key"), "key", "left").selectExpr(
         "content", "coalesce(component, key) AS first", "copies - 1 + coalesce(links, 0) AS n_links"
     )
-    return _with_classes(docs, sketches.select("key", "content").distinct().join(classes, "content").drop("content"))
+    members = sketches.select("key", "content").distinct().join(classes, "content")
+    facts = members.selectExpr("key", "first", "n_links", "key = first AS leads")
+    return add_facts(salted, facts, partial(_membership, is_first_repeat=F.isnull(salt))).drop(salt)
 
 
-def _with_classes(docs: DataFrame, members: DataFrame) -> DataFrame:
-    joined, key, member = join_facts(docs, members, row_key())
-    first = F.col(member)["first"]
-    other_values = F.struct(*map(column_named, docs.drop("text").columns)).cast("string")
-    is_first_repeat = F.row_number().over(Window.partitionBy(key).orderBy(other_values)) == 1
-    membership = F.struct(
+def _membership(member: Column, is_first_repeat: Column) -> Column:
+    first = member["first"]
+    return F.struct(
         F.nullif(F.coalesce(first["id"], ranked_id()), F.lit(LAST_ID)).alias("class_id"),
-        F.coalesce(F.col(member)["n_links"], F.lit(0)).alias("n_links"),
-        (first.isNull() | ((first == F.col(key)) & is_first_repeat)).alias("kept"),
+        F.coalesce(member["n_links"], F.lit(0)).alias("n_links"),
+        (first.isNull() | (member["leads"] & is_first_repeat)).alias("kept"),
     )
-    return add_fields(joined, membership).drop(key, member)
 
 
 def _band_values(threshold: float, tolerance: float) -> int:

@@ -24,6 +24,7 @@ from wakeline.config import Setting, shuffle_partitions
 from wakeline.llm.arrays import as_lists, run_bounds
 from wakeline.llm.batches import columns_of, map_slices, sliced_function
 from wakeline.llm.perfect_hash import PerfectHash
+from wakeline.llm.repeats import distinct_texts
 from wakeline.llm.rows import KEY_TYPE, add_facts, add_fields, keyed_texts, ranked_id
 from wakeline.operators.joins import measured
 from wakeline.sources.scratch import stage
@@ -48,13 +49,17 @@ def drop_repeated_lines(
     """
     if min_documents < 2:
         raise ValueError("min_documents must be at least 2")
-    schema = f"key {KEY_TYPE}, line_no int, high bigint, low bigint"
-    lines = map_slices(keyed_texts(docs), partial(_line_rows, min_chars=min_chars), schema)
-    index = _LineIndex.build(lines, shard_lines)
+    index = _LineIndex.build(_lines(keyed_texts(docs), min_chars), shard_lines)
     if index.bytes <= MAX_BROADCAST_INDEX_BYTES.get(docs.sparkSession):
         return add_fields(docs, index.probe_in_place(min_chars, min_documents))
     drop = sliced_function(_drop_lines, _RESULT)
-    return add_facts(docs, index.probe_at_shards(lines, min_documents), lambda found: drop("text", found["line_nos"]))
+    copies = index.probe_at_shards(_lines(distinct_texts(docs), min_chars), min_documents)
+    return add_facts(docs, copies, lambda found: drop("text", found["line_nos"]))
+
+
+def _lines(texts: DataFrame, min_chars: int) -> DataFrame:
+    schema = f"key {KEY_TYPE}, line_no int, high bigint, low bigint"
+    return map_slices(texts, partial(_line_rows, min_chars=min_chars), schema)
 
 
 @dataclass(frozen=True)

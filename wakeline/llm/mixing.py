@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from wakeline.config import shuffle_partitions
 from wakeline.llm.flow import cheapest_flow
+from wakeline.llm.repeats import with_repeat_salt
 from wakeline.llm.rows import add_fields, row_key, unused_names
 from wakeline.llm.words import word_count
 from wakeline.operators.graphs import connected_components
@@ -58,18 +59,20 @@ def mix_sources(
 
     Documents are taken whole and at most `max_repeats` times, and each copy counts for one source. A source that shares
     no documents misses its target by at most half its longest one. Sources that do may fall short if together they
-    want more than there is. Documents without words or sources are never taken. The same seed gives the same mix.
+    want more than there is. Documents without words or sources are never taken. Repeated rows are drawn each on its
+    own. The same seed gives the same mix.
     """
     sources = F.array("source") if sources is None else sources
-    [lot] = unused_names(docs, 1)
-    drawn = docs.withColumn(lot, _lot(sources, seed, shuffle_partitions(docs.sparkSession)))
+    lot, salt = unused_names(docs, 2)
+    place = F.xxhash64(F.lit(seed), row_key(), salt)
+    drawn = with_repeat_salt(docs, salt).withColumn(lot, _lot(sources, place, shuffle_partitions(docs.sparkSession)))
     buckets = stage(drawn.select(f"{lot}.*").groupBy("bucket").agg(F.sum("size").alias("size")))
     pools = stage(buckets.groupBy("bucket.pool").agg(F.sum("size").alias("pool_size")))
     budget = share * (pools.agg(F.sum("pool_size")).first()[0] or 0)
     arcs = pools.withColumn("source", F.explode("pool"))
     targets = _targets(arcs, weights, budget, max_repeats)
     routes = _routes(arcs, targets, max_repeats)
-    return Mix(_select(drawn, F.col(lot), buckets, routes, max_repeats).drop(lot), targets)
+    return Mix(_select(drawn, F.col(lot), buckets, routes, max_repeats).drop(lot, salt), targets)
 
 
 def cycling_weights(docs: DataFrame, cycle: tuple[float, ...] = (1, 2, 3)) -> DataFrame:
@@ -83,13 +86,12 @@ def cycling_weights(docs: DataFrame, cycle: tuple[float, ...] = (1, 2, 3)) -> Da
     return sources.join(before, "part").select("source", weight.alias("weight"))
 
 
-def _lot(sources: Column, seed: int, tasks: int) -> Column:
+def _lot(sources: Column, place: Column, tasks: int) -> Column:
     """A document's `size`, its seeded `place` in its pool's line, and the `bucket` of neighbouring places.
 
     Buckets let many tasks share the running total of one pool. Their number has no effect on the order.
     """
     pool = F.array_sort(F.array_distinct(F.coalesce(sources.cast("array<string>"), F.array())))
-    place = F.xxhash64(F.lit(seed), row_key())
     bucket = F.struct(pool.alias("pool"), F.shiftright(place, 64 - tasks.bit_length()).alias("number"))
     return F.struct(bucket.alias("bucket"), place.alias("place"), word_count("text").alias("size"))
 

@@ -44,19 +44,16 @@ def add_fields(rows: DataFrame, result: Column) -> DataFrame:
     return extended.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
-def join_facts(rows: DataFrame, facts: DataFrame, key: Column) -> tuple[DataFrame, str, str]:
-    """Look up each row in `facts`, which has at most one row per `key`.
-
-    Returns the rows with two working columns, and their names: the key, and the facts as a struct or else null.
-    """
-    key_name, fact_name = unused_names(rows, 2)
-    packed = facts.select(F.col("key").alias(key_name), F.struct(*facts.drop("key").columns).alias(fact_name))
-    return rows.withColumn(key_name, key).join(packed, key_name, "left"), key_name, fact_name
-
-
 def add_facts(
     rows: DataFrame, facts: DataFrame, result: Callable[[Column], Column], key: Column | None = None
 ) -> DataFrame:
-    """`join_facts`, by default on the `row_key`, and `add_fields` from the `result` of what each row finds."""
-    joined, key_name, fact_name = join_facts(rows, facts, row_key() if key is None else key)
-    return add_fields(joined, result(F.col(fact_name))).drop(key_name, fact_name)
+    """Look up each row in `facts`, which has at most one row per `key`, by default the `row_key`.
+
+    `result` gets what a row finds as a struct, or else null, and its fields are added as in `add_fields`. As in
+    `joins.lookup`, the null-safe comparison lets adaptive execution split a hot key even if `facts` was grouped by it.
+    """
+    own_key, fact_key, found = unused_names(rows, 3)
+    packed = facts.select(F.col("key").alias(fact_key), F.struct(*facts.drop("key").columns).alias(found))
+    keyed = rows.withColumn(own_key, row_key() if key is None else key)
+    joined = keyed.join(packed, F.col(own_key).eqNullSafe(F.col(fact_key)), "left")
+    return add_fields(joined, result(F.col(found))).drop(own_key, fact_key, found)

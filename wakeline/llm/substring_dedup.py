@@ -13,12 +13,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.llm.arrays import list_lengths, owners_of, positions_in, run_bounds, scramble
 from wakeline.llm.batches import columns_of, map_slices, sliced_function
-from wakeline.llm.rows import KEY_TYPE, add_facts, keyed_texts
+from wakeline.llm.repeats import distinct_texts
+from wakeline.llm.rows import KEY_TYPE, add_facts
 from wakeline.llm.words import Words, gram_hashes
 from wakeline.operators.joins import lookup
 from wakeline.sources.scratch import stage
@@ -40,7 +41,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, anchor_words:
     if min_words < 1 or anchor_words < 1:
         raise ValueError("min_words and anchor_words must be positive")
     search = _Search(min_words, min(anchor_words, min_words))
-    texts = keyed_texts(docs)
+    texts = distinct_texts(docs)
     anchors = stage(map_slices(texts, search.anchors, f"key {KEY_TYPE}, anchor bigint, at int, times int"))
     followers = texts.join(_sources(stage(_seeds(anchors)), texts, search), "key")
     stretches = map_slices(followers, search.extend, f"key {KEY_TYPE}, start int, stop int, unsettled bigint")
@@ -69,8 +70,7 @@ def _sources(seeds: DataFrame, texts: DataFrame, search: "_Search") -> DataFrame
     """For each document, the excerpts that it has seeds in. Its own length bounds their number."""
     wanted = seeds.groupBy(F.col("source").alias("key")).agg(F.collect_set("tile").alias("tiles"))
     schema = f"source {KEY_TYPE}, tile bigint, first int, excerpt string"
-    numbered = texts.join(wanted, "key").withColumn("no", F.row_number().over(Window.partitionBy("key").orderBy("key")))
-    excerpts = map_slices(numbered.where("no = 1"), search.excerpts, schema)
+    excerpts = map_slices(texts.join(wanted, "key"), search.excerpts, schema)
     seed = F.struct("anchor", "at", "contested")
     by_tile = seeds.groupBy("key", "source", "tile").agg(F.collect_set(seed).alias("seeds"))
     source = F.struct("excerpt", "first", "seeds", F.expr("source.id < key.id").alias("earlier"))
