@@ -27,7 +27,7 @@ SMALL_TASKS = {
 @pytest.fixture
 def flood(spark):
     with settings(spark, SMALL_TASKS):
-        yield spark.range(FLOOD, numPartitions=6).select(F.lit(7).cast("long").alias("doc_id"), F.lit(TEXT).alias("text"))
+        yield spark.range(FLOOD, numPartitions=6).select(F.expr("7L AS doc_id"), F.lit(TEXT).alias("text"))
 
 
 def largest_task(result) -> int:

@@ -68,7 +68,7 @@ def near_duplicate_classes(
     candidates = _candidates(originals, buckets, pruning, bucket_part, block_part)
     verify = partial(_verify, pruning=pruning, threshold=threshold, shingle_words=shingle_words)
     [salt] = unused_names(docs, 1)
-    salted = with_repeat_salt(docs, salt, sketches)
+    salted = with_repeat_salt(docs, salt)
     with_texts = candidates.join(keyed_texts(salted.where(F.isnull(salt))).drop("doc_id"), "key")
     tiles = _tiled(with_texts, "block", F.col("partner_blocks")).drop("partner_blocks")
     groups = linked_groups(map_groups(tiles, ["low", "high"], verify, f"node {KEY_TYPE}, links long, root {KEY_TYPE}"))

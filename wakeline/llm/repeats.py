@@ -8,36 +8,35 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.config import MIN_SLICE_ROWS
-from wakeline.llm.rows import column_named, keyed_texts, row_key
+from wakeline.llm.rows import column_named, keyed_texts, ranked_id, row_key
 from wakeline.operators.joins import broadcast_if_small, lookup
 from wakeline.sources.scratch import stage
 
 
-def with_repeat_salt(docs: DataFrame, name: str, keyed: DataFrame | None = None) -> DataFrame:
+def with_repeat_salt(docs: DataFrame, name: str) -> DataFrame:
     """Add the column `name`: null for the first row of each id and text, and a different number for each other one.
 
     The first row is the one whose other columns, written as text, sort first. The result does not depend on how the
-    rows are ordered or partitioned. A caller that has stored the `key` of each row of interest saves a pass over the
-    texts by giving that table as `keyed`; the rows that it leaves out get null.
+    rows are ordered or partitioned. If all ids differ, as they mostly do, this reads no column but `doc_id`.
     """
-    keyed = keyed_texts(docs) if keyed is None else keyed
-    repeated = stage(keyed.groupBy("key").count().where("count > 1").select("key"))
+    repeated = stage(docs.groupBy(ranked_id().alias("id")).count().where("count > 1").select("id"))
     no_salt = F.lit(None).cast("long").alias(name)
-    if not (key_count := repeated.count()):
+    if not (id_count := repeated.count()):
         return docs.select("*", no_salt)
-    repeated = broadcast_if_small(repeated, key_count)
+    repeated = broadcast_if_small(repeated, id_count)
     packed = docs.select(
+        ranked_id().alias("id"),
         row_key().alias("key"),
         F.struct(*map(column_named, docs.drop("text").columns)).cast("string").alias("others"),
         F.struct(*map(column_named, docs.columns)).alias("row"),
     )
-    set_aside = stage(packed.join(repeated, "key", "left_semi"), MIN_SLICE_ROWS.get(docs.sparkSession))
+    set_aside = stage(packed.join(repeated, "id", "left_semi"), MIN_SLICE_ROWS.get(docs.sparkSession))
     salted = _salted(set_aside).select("row.*", F.col("salt").alias(name))
-    return packed.join(repeated, "key", "left_anti").select("row.*", no_salt).union(salted)
+    return packed.join(repeated, "id", "left_anti").select("row.*", no_salt).union(salted)
 
 
 def distinct_texts(docs: DataFrame) -> DataFrame:
-    """The `keyed_texts`, once for each key. Only rows that are repeated are regrouped for this."""
+    """The `keyed_texts`, once for each key. Only rows that share their id are regrouped for this."""
     return keyed_texts(with_repeat_salt(docs.select("doc_id", "text"), "salt").where("salt IS NULL"))
 
 
@@ -48,4 +47,5 @@ def _salted(stored: DataFrame) -> DataFrame:
     firsts = rows.groupBy("key").agg(F.min("others").alias("first_others"))
     number = F.col("before") + F.row_number().over(Window.partitionBy(*in_file).orderBy("file"))
     numbered = rows.join(lookup(starts, firsts, ["key"]), in_file).withColumn("number", number)
-    return numbered.selectExpr("row", "if(others = first_others AND number = 1, NULL, xxhash64(others, number)) AS salt")
+    salt = F.when(F.expr("others != first_others OR number > 1"), F.xxhash64("others", "number"))
+    return numbered.select("row", salt.alias("salt"))
