@@ -49,11 +49,12 @@ def add_facts(
 ) -> DataFrame:
     """Look up each row in `facts`, which has at most one row per `key`, by default the `row_key`.
 
-    `result` gets what a row finds as a struct, or else null, and its fields are added as in `add_fields`. As in
-    `joins.lookup`, the null-safe comparison lets adaptive execution split a hot key even if `facts` was grouped by it.
+    `result` gets what a row finds as a struct, or else null, and its fields are added as in `add_fields`.
     """
-    own_key, fact_key, found = unused_names(rows, 3)
-    packed = facts.select(F.col("key").alias(fact_key), F.struct(*facts.drop("key").columns).alias(found))
-    keyed = rows.withColumn(own_key, row_key() if key is None else key)
-    joined = keyed.join(packed, F.col(own_key).eqNullSafe(F.col(fact_key)), "left")
-    return add_fields(joined, result(F.col(found))).drop(own_key, fact_key, found)
+    key_name, found = unused_names(rows, 2)
+    # Adaptive execution splits a hot key only if both sides come straight from a shuffle. A generated key gives one to
+    # facts that were just grouped. Unlike with `joins.lookup`, the rows can still reuse an earlier shuffle.
+    generated_key = F.explode(F.array("key")).alias(key_name)
+    packed = facts.select(generated_key, F.struct(*facts.drop("key").columns).alias(found))
+    joined = rows.withColumn(key_name, row_key() if key is None else key).join(packed, key_name, "left")
+    return add_fields(joined, result(F.col(found))).drop(key_name, found)
