@@ -7,6 +7,7 @@ from tests.llm.corpus import ODD_ROWS, by_id, documents, edited, prose, table
 from tests.support import frame
 from wakeline.llm import queries
 from wakeline.llm.decontamination import Matching, find_benchmark_leaks
+from wakeline.llm.line_dedup import drop_repeated_lines
 from wakeline.llm.simhash import HammingIndex, WindowFingerprints
 
 
@@ -14,6 +15,15 @@ def benchmark(spark, items):
     return frame(spark, items, "item_id bigint, text string")
 
 
+def part(text, first, stop):
+    return " ".join(text.split()[first:stop])
+
+
+def cosine(*texts):
+    ours, theirs = ({part(text, at, at + 5) for at in range(len(text.split()) - 4)} for text in texts)
+    return len(ours & theirs) / (len(ours) * len(theirs)) ** 0.5
+
+
 @pytest.mark.parametrize("size", [1, 14, 255, 300, 2000])
 def test_fingerprints_are_the_majority_of_each_bit(size):
     hashes = np.random.default_rng(0).integers(0, 2**64, 1500, np.uint64) | np.uint64(0xFF00)
@@ -39,12 +49,15 @@ def test_copies_of_any_length_are_found_anywhere(spark, block_bytes, size_step):
     records = [(length, f"{prose(length % 7, 'before')} {text} {prose(length % 3, 'after')}") for length, text in items]
     records += [(1000, f"{prose(50_000, 'long')} {items[3][1]}"), (1001, f"{prose(8180, 'edge')} {items[3][1]} more")]
     records += [(1002, "“" + items[1][1].upper().replace(" ", ",\n") + "”"), (None, items[0][1]), records[0]]
-    clean = [(2000, items[4][1][:150]), (2001, items[4][1][150:300]), (2002, "too short"), *ODD_ROWS]
+    parts = [(2000, items[4][1][:150]), (2001, items[4][1][150:300])]
+    records += parts
+    clean = [(2002, "too short"), (2003, part(items[4][1], 0, 7)), (2004, part(items[4][1], 7, 14)), *ODD_ROWS]
     odd_items = [items[0], (1, None), (2, ""), (3, "too short"), (None, prose(20, "unused"))]
     docs, matching = documents(spark, records + clean), Matching(size_step=size_step)
     result = find_benchmark_leaks(docs, benchmark(spark, items + odd_items), matching, block_bytes)
     expected = {length: [(length, 1.0, length % 7)] for length, _ in items} | {doc_id: [] for doc_id, _ in clean}
     expected |= {1000: [(33, 1.0, 50_000)], 1001: [(33, 1.0, 8180)], 1002: [(14, 1.0, 0)], None: [(5, 1.0, 0)]}
+    expected |= {doc_id: [(59, pytest.approx(cosine(items[4][1], text)), 0)] for doc_id, text in parts}
     assert by_id(result, "leaks") == expected
     assert result.where("contaminated").count() == len(records)
 
@@ -60,6 +73,39 @@ def test_edited_copies_are_found_with_their_exact_similarity(spark):
         assert [leak.similarity for leak in leaks[number]] in ([], [pytest.approx(share)])
 
 
+def test_every_passage_of_eight_words_is_a_leak_and_none_of_seven(spark):
+    item = prose(54, "item")
+    cuts = {100 * size + at: part(item, at, at + size) for size in (7, 8, 13, 33) for at in range(55 - size)}
+    records = [(doc_id, f"{prose(60, 'a')} {cut} {prose(60, 'b')}") for doc_id, cut in cuts.items()]
+    records.append((0, " ".join(reversed(item.split()))))
+    leaks = by_id(find_benchmark_leaks(documents(spark, records), benchmark(spark, [(1, item)])), "leaks")
+    for doc_id, _ in records:
+        size, at = divmod(doc_id, 100)
+        assert leaks[doc_id] == ([(1, pytest.approx((size - 4) / 50), 60 - at)] if size >= 8 else [])
+
+
+def test_an_item_is_found_after_its_inner_lines_are_dropped_as_repeats(spark):
+    item = "\n".join((prose(24, "head"), prose(25, "inner"), prose(3, "tail")))
+    docs = documents(spark, [(number, f"{prose(20, number)} {item} {prose(20, -number)}") for number in (1, 2, 3)])
+    stripped = drop_repeated_lines(docs).select("doc_id", "text")
+    result = find_benchmark_leaks(stripped, benchmark(spark, [(1, item)])).collect()
+    assert [row.doc_id for row in result if item in row.text] == [1]
+    assert sorted(row.doc_id for row in result if row.contaminated) == [1, 2, 3]
+
+
+def test_short_items_are_found_with_a_word_replaced(spark):
+    items = [(number, prose(16 + number % 13, number)) for number in range(130)]
+    records = [(number, f"{prose(30, 'a')} {edited(text, 1, number)} {prose(30, 'b')}") for number, text in items]
+    result = find_benchmark_leaks(documents(spark, records), benchmark(spark, items))
+    assert by_id(result, "leaks.item_id") == {number: [number] for number, _ in items}
+
+
+def test_a_passage_that_a_few_items_share_leaks_them_all(spark):
+    items = [(number, f"{prose(30, ('story', number // 3))} {prose(20, number)}") for number in range(30)]
+    result = find_benchmark_leaks(documents(spark, [(1, part(items[0][1], 5, 20))]), benchmark(spark, items))
+    assert by_id(result, "leaks.item_id") == {1: [0, 1, 2]}
+
+
 def test_an_instruction_that_all_items_share_is_no_leak(spark):
     instruction = prose(60, "instruction")
     items = benchmark(spark, [(number, f"{instruction} {prose(6, number)}") for number in range(50)])

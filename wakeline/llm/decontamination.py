@@ -5,6 +5,9 @@ and each window within the Hamming radius is compared with the item exactly, on
 
 Items of nearly the same length share a window size, so that the work grows only with the logarithm of the range of
 lengths. An item is indexed under every window of that size that it contains, and verified at its full length.
+
+A document may hold only part of an item, as when repeated lines have been cut from it. So an item is also indexed under
+its short passages, and a window with the fingerprint of one is verified against the shingles of that part alone.
 """
 
 import math
@@ -21,7 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.llm.arrays import owners_of, ranges
+from wakeline.llm.arrays import offsets_of
 from wakeline.llm.batches import columns_of, map_slices
 from wakeline.llm.rows import KEY_TYPE, add_facts, keyed_texts
 from wakeline.llm.simhash import HammingIndex, WindowFingerprints
@@ -45,6 +48,8 @@ class Matching:
     """In how many of 64 bits their fingerprints may differ. An unchanged copy differs in none."""
     size_step: float = 1.25
     """Items up to this factor apart in length share a window size; with 1, each length has its own."""
+    passage_words: int = 8
+    """So many unchanged words in a row, and at least a shingle, count whatever the cosine with the whole item."""
 
 
 def find_benchmark_leaks(
@@ -52,9 +57,11 @@ def find_benchmark_leaks(
 ) -> DataFrame:
     """Add whether each document is `contaminated` by an item of `benchmark` (`item_id`, `text`), and its `leaks`.
 
-    A leak gives the `item_id`, the `similarity` of the best window, and the number of the word at its `start` (the
-    first, on a tie). Case and punctuation are ignored. A shingle weighs less the more items share it, so a common
-    instruction is no leak. Items that are null or shorter than a shingle match nothing; repeated items count once.
+    A leak is a near copy of an item or an unchanged passage of it. It gives the `item_id`, the `similarity` of the best
+    window to the whole item, which is low for a short passage, and the number of the word at that window's `start` (the
+    first, on a tie). Case and punctuation are ignored. A common instruction is no leak: a shingle weighs less the more
+    items share it, and belongs to no passage if more than the square root of their number do.
+    Items that are null or shorter than a shingle match nothing; repeated items count once.
     The benchmark is broadcast in blocks of about `block_bytes` of text, each of which takes one pass over `docs`.
     """
     items = benchmark.select(F.col("item_id").cast("long"), "text").where("text IS NOT NULL").distinct()
@@ -115,9 +122,9 @@ class _Scan:
         words = _folded_words(docs["text"])
         hashes, best = words.hashes(), {}
         shingles = _shingles_by_text(words, hashes, self.matching.shingle_words)
-        for text, item, start in items.candidates(words, hashes):
-            similarity, start = items.best_fit(item, shingles[text], start)
-            if similarity >= self.matching.threshold:
+        for text, item, candidate in items.candidates(words, hashes):
+            similarity, start = items.best_fit(item, shingles[text], candidate)
+            if similarity >= self.matching.threshold or items.shares_passage(item, shingles[text], candidate):
                 best[text, item] = min((-similarity, start), best.get((text, item), (0, 0)))
         rows = [(text, items.ids[item], -score, start) for (text, item), (score, start) in best.items()]
         texts, *columns = columns_of(rows, 4)
@@ -125,7 +132,7 @@ class _Scan:
 
 
 class _Items:
-    """A block of the benchmark, with one index of fingerprints for each window size."""
+    """A block of the benchmark, with an index of fingerprints for each window size and one for passages."""
 
     def __init__(self, block: pa.Table, text_count: int, matching: Matching):
         self.ids = block["item_id"].to_pylist()
@@ -136,20 +143,21 @@ class _Items:
         self.rare_weight = math.log1p(text_count) ** 2
         common = block["common"].combine_chunks().flatten().to_pylist()
         self.weights = {row["shingle"]: math.log1p(text_count / row["count"]) ** 2 for row in common}
-        self.indexes = {}
+        stock = {row["shingle"] for row in common if row["count"] ** 2 > text_count}
+        self.is_telling = [np.array([shingle not in stock for shingle in own.tolist()], bool) for own in self.shingles]
+        passage_words = max(matching.passage_words, matching.shingle_words)
+        self.passage_shingles = passage_words - matching.shingle_words + 1
+        self.hashes, self.indexes = np.split(hashes, words.offsets[1:-1]), []
         for size, items in _by_window_size(self.lengths, matching).items():
-            own = (hashes[words.offsets[item] : words.offsets[item + 1]] for item in items)
-            fingerprints = np.concatenate([WindowFingerprints(item, size).of_size(size) for item in own])
-            counts = self.lengths[items] - size + 1
-            entries = np.array(items)[owners_of(counts)], ranges(np.zeros_like(counts), counts)
-            self.indexes[size] = HammingIndex(fingerprints, matching.radius), *entries
+            self._add_index(size, matching.radius, {item: np.arange(self.lengths[item] - size + 1) for item in items})
+        self._add_index(passage_words, 0, {item: self._passage_starts(item) for item in range(len(self.ids))})
 
     def candidates(self, words: Words, hashes: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """The text, item and start of each item-sized window that has a fingerprint near one of the item's."""
-        largest = max(self.indexes, default=0)
+        largest = max((size for size, *_ in self.indexes), default=0)
         for first in range(0, len(words) if largest else 0, _WINDOWS_AT_ONCE):
             windows = WindowFingerprints(hashes[first : first + _WINDOWS_AT_ONCE + largest - 1], largest)
-            for size, (index, entry_items, entry_starts) in self.indexes.items():
+            for size, index, entry_items, entry_starts in self.indexes:
                 at, entries = index.near(windows.of_size(size)[:_WINDOWS_AT_ONCE])
                 if len(at):
                     yield from _item_starts(words, first + at, size, entry_items[entries], entry_starts[entries])
@@ -167,6 +175,26 @@ class _Items:
         starts = sorted({start, *dict(lined_up)})
         return max(((self._cosine(set(ours), set(window(at))), max(at, 0)) for at in starts), key=lambda fit: fit[0])
 
+    def shares_passage(self, item: int, text_shingles: np.ndarray, start: int) -> bool:
+        """Whether the item, laid over the text from word `start` on, agrees with it throughout a passage."""
+        theirs = text_shingles[max(start, 0) : start + len(self.shingles[item])]
+        overlap = slice(max(-start, 0), max(-start, 0) + len(theirs))
+        agrees = (self.shingles[item][overlap] == theirs) & self.is_telling[item][overlap]
+        return len(_streak_starts(agrees, self.passage_shingles)) > 0
+
+    def _passage_starts(self, item: int) -> np.ndarray:
+        """A passage that recurs within the item is listed once."""
+        starts = _streak_starts(self.is_telling[item], self.passage_shingles)
+        passages = gram_hashes(self.shingles[item].view(np.uint64), self.passage_shingles)[starts]
+        return starts[np.unique(passages, return_index=True)[1]]
+
+    def _add_index(self, size: int, radius: int, starts: dict[int, np.ndarray]) -> None:
+        """Index each item under its windows of `size` words that begin at the given words."""
+        if starts := {item: at for item, at in starts.items() if len(at)}:
+            own = [WindowFingerprints(self.hashes[item], size).of_size(size)[at] for item, at in starts.items()]
+            entries = np.repeat(list(starts), list(map(len, own))), np.concatenate(list(starts.values()))
+            self.indexes.append((size, HammingIndex(np.concatenate(own), radius), *entries))
+
     def _cosine(self, ours: set[int], theirs: set[int]) -> float:
         return round(self._weight(ours & theirs) / math.sqrt(self._weight(ours) * self._weight(theirs)), 12)
 
@@ -175,6 +203,12 @@ class _Items:
         return math.fsum(common) + (len(shingles) - len(common)) * self.rare_weight
 
 
+def _streak_starts(flags: np.ndarray, length: int) -> np.ndarray:
+    """The positions from which `length` flags in a row are set."""
+    running = offsets_of(flags)
+    return np.flatnonzero(running[length:] - running[:-length] == length)
+
+
 def _item_starts(words: Words, at: np.ndarray, size: int, items: np.ndarray, into_item: np.ndarray) -> set[tuple]:
     """Where in their texts the whole items of some matched windows would start. Windows across texts are dropped."""
     texts = np.searchsorted(words.offsets, at, "right") - 1
