@@ -106,6 +106,25 @@ def test_a_passage_that_a_few_items_share_leaks_them_all(spark):
     assert by_id(result, "leaks.item_id") == {1: [0, 1, 2]}
 
 
+def test_every_shortened_copy_at_the_threshold_is_found(spark):
+    items = [(number, prose(54, number)) for number in range(100)]
+    records = [(number, f"{prose(30, 'a')} {part(text, 0, 44)} {prose(30, 'b')}") for number, text in items]
+    leaks = by_id(find_benchmark_leaks(documents(spark, records), benchmark(spark, items)), "leaks")
+    tied_starts = range(20, 31)
+    for number, _ in items:
+        assert leaks[number] in [[(number, 0.8, start)] for start in tied_starts]
+
+
+def test_copies_above_the_threshold_are_found_without_a_passage_of_their_own(spark):
+    instruction = prose(20, "instruction")
+    items = [(number, f"{instruction} {prose(3, number)}") for number in range(50)]
+    items += [(number, prose(8, number)) for number in range(50, 60)]
+    records = [(number, " ".join(text.split()[-7:])) for number, text in items]
+    leaks = by_id(find_benchmark_leaks(documents(spark, records), benchmark(spark, items)), "leaks")
+    for number, _ in items:
+        assert [(leak.item_id, leak.similarity >= 0.8) for leak in leaks[number]] == [(number, True)]
+
+
 def test_an_instruction_that_all_items_share_is_no_leak(spark):
     instruction = prose(60, "instruction")
     items = benchmark(spark, [(number, f"{instruction} {prose(6, number)}") for number in range(50)])

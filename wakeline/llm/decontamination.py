@@ -8,6 +8,9 @@ lengths. An item is indexed under every window of that size that it contains, an
 
 A document may hold only part of an item, as when repeated lines have been cut from it. So an item is also indexed under
 its short passages, and a window with the fingerprint of one is verified against the shingles of that part alone.
+
+A window can reach the threshold and yet lie beyond the radius. So an item is lastly indexed under so many of its
+heaviest shingles, as windows of their own, that no such window can lack them all.
 """
 
 import math
@@ -33,6 +36,7 @@ from wakeline.operators.joins import lookup
 from wakeline.sources.scratch import stage
 
 _WINDOWS_AT_ONCE = 1 << 13
+_ROUNDING = 1e-9
 # No-break space, guillemets and the block of general punctuation.
 _TYPOGRAPHY = r"[\xA0\xAB\xBB\x{2000}-\x{206F}]"
 
@@ -132,7 +136,7 @@ class _Scan:
 
 
 class _Items:
-    """A block of the benchmark, with an index of fingerprints for each window size and one for passages."""
+    """A block of the benchmark, with indexes of fingerprints for each window size, passages and key shingles."""
 
     def __init__(self, block: pa.Table, text_count: int, matching: Matching):
         self.ids = block["item_id"].to_pylist()
@@ -150,7 +154,9 @@ class _Items:
         self.hashes, self.indexes = np.split(hashes, words.offsets[1:-1]), []
         for size, items in _by_window_size(self.lengths, matching).items():
             self._add_index(size, matching.radius, {item: np.arange(self.lengths[item] - size + 1) for item in items})
-        self._add_index(passage_words, 0, {item: self._passage_starts(item) for item in range(len(self.ids))})
+        items = range(len(self.ids))
+        self._add_index(passage_words, 0, {item: self._passage_starts(item) for item in items})
+        self._add_index(matching.shingle_words, 0, {item: self._key_starts(item, matching.threshold) for item in items})
 
     def candidates(self, words: Words, hashes: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """The text, item and start of each item-sized window that has a fingerprint near one of the item's."""
@@ -188,6 +194,15 @@ class _Items:
         passages = gram_hashes(self.shingles[item].view(np.uint64), self.passage_shingles)[starts]
         return starts[np.unique(passages, return_index=True)[1]]
 
+    def _key_starts(self, item: int, threshold: float) -> np.ndarray:
+        """A cosine of t takes at least t² of the item's weight, so the shingles left out must weigh less than that."""
+        counts = Counter(self.shingles[item].tolist())
+        weights = {shingle: self.weights.get(shingle, self.rare_weight) for shingle in counts}
+        lightest_first = sorted(counts, key=lambda shingle: (weights[shingle], -counts[shingle]))
+        running = np.cumsum([weights[shingle] for shingle in lightest_first])
+        left_out = np.searchsorted(running, (threshold**2 - _ROUNDING) * math.fsum(weights.values()))
+        return np.flatnonzero(np.isin(self.shingles[item], lightest_first[left_out:]))
+
     def _add_index(self, size: int, radius: int, starts: dict[int, np.ndarray]) -> None:
         """Index each item under its windows of `size` words that begin at the given words."""
         if starts := {item: at for item, at in starts.items() if len(at)}:
