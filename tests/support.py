@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from wakeline import schemas
 from wakeline.sources.files import Folder
+from wakeline.sources.published import ResultFolder
 
 DAY = date(2024, 1, 15)
 HOUR = 3600
@@ -127,18 +128,34 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
 
 
 @contextmanager
-def stopped_at_commit(table_name: str, after: bool = False) -> Iterator[None]:
-    """Expect the block to fail just before, or just after, it commits to the named table, as if it were killed."""
-    publish = Folder.publish_text
+def stopped_at(folder_name: str, after: bool = False) -> Iterator[None]:
+    """Expect the block to fail just before, or just after, it changes the named folder, as if it were killed."""
+    swap = ResultFolder._swap
 
-    def publish_or_stop(folder: Folder, name: str, text: str) -> None:
-        stops = folder.path.endswith(f"/{table_name}/_commits")
+    def swap_or_stop(folder: ResultFolder, *arguments) -> None:
+        stops = folder.path.endswith(f"/{folder_name}")
         if after or not stops:
-            publish(folder, name, text)
+            swap(folder, *arguments)
         if stops:
             raise RuntimeError("stopped on purpose")
 
-    with mock.patch.object(Folder, "publish_text", publish_or_stop), pytest.raises(Exception, match="on purpose"):
+    with mock.patch.object(ResultFolder, "_swap", swap_or_stop), pytest.raises(Exception, match="on purpose"):
+        yield
+
+
+@contextmanager
+def killed_after_moves(count: int) -> Iterator[None]:
+    """Expect the block to die after it has moved so many files or folders, with no chance to put any back."""
+    move, moved = Folder.move, []
+
+    def move_or_die(folder: Folder, names: set[str], target: str) -> None:
+        for name in sorted(names):
+            if len(moved) == count:
+                raise RuntimeError("killed on purpose")
+            moved.append(name)
+            move(folder, [name], target)
+
+    with mock.patch.object(Folder, "move", move_or_die), pytest.raises(Exception, match="on purpose"):
         yield
 
 
@@ -189,6 +206,12 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
             assert actual.slice(place, 1).to_pylist() == expected.slice(place, 1).to_pylist()
 
 
+def assert_plain(folder: ResultFolder) -> None:
+    """A reader that knows nothing of the library finds the same rows in a folder as the library does."""
+    current = folder.read()
+    assert_same(folder.spark.read.parquet(folder.path).select(*current.columns), current)
+
+
 def _comparable(table: pa.Table) -> pa.Table:
     fields = [
         (field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type) for field in table.schema

@@ -14,6 +14,7 @@ from tests.support import (
     DAY,
     HOUR,
     archive,
+    assert_plain,
     assert_same,
     at,
     csv_line,
@@ -24,7 +25,7 @@ from tests.support import (
     rows,
     run_sql,
     settings,
-    stopped_at_commit,
+    stopped_at,
     weather_body,
 )
 from wakeline.config import CATCH_UP_DAYS, Limits
@@ -35,6 +36,7 @@ from wakeline.queries import ingestion
 from wakeline.queries.definitions import definition
 from wakeline.schemas import ARCHIVE_SCHEMA, PING_COLUMNS, PING_HEADER, SENTINELS
 from wakeline.sources import archives
+from wakeline.sources.published import ResultFolder
 from wakeline.sources.web import fetch_url
 
 
@@ -150,15 +152,18 @@ def test_a_large_archive_is_cut_into_blocks_without_losing_a_line(spark):
     assert rows(counts) == [(120_000, 1, True)]
 
 
-def test_a_load_stopped_before_the_ledger_is_redone_without_doubling(spark, tmp_path):
+@pytest.mark.parametrize("folder_name", ["downloads", "ledger"])
+def test_a_stopped_load_is_finished_without_doubling(spark, tmp_path, folder_name):
     store = RawStore(spark, str(tmp_path))
     attempts = downloads(spark, (1, 200, archive(csv_line(), "short")))
-    with stopped_at_commit("ledger"):
+    with stopped_at(folder_name):
         store.load(attempts)
+    assert store.loaded_pings().count() == store.downloads.read().count()
     store.load(attempts)
     store.load(attempts)
     for table in (store.pings, store.rejected_lines, store.downloads, store.ledger):
         assert table.read().count() == 1
+        assert_plain(table)
 
 
 def test_a_stopped_backfill_resumes_without_inflating_finished_days_again(spark, tmp_path):
@@ -167,12 +172,12 @@ def test_a_stopped_backfill_resumes_without_inflating_finished_days_again(spark,
     backlog = frame(spark, [(n, n, days[n], at(0), 200, payloads[n]) for n in range(4)], ARCHIVE_SCHEMA)
     store = RawStore(spark, str(tmp_path))
     with settings(spark, {CATCH_UP_DAYS.name: 2}):
-        with stopped_at_commit("ledger", after=True):
+        with stopped_at("ledger", after=True):
             store.load(backlog)
         with mock.patch.object(archives, "unpack", wraps=archives.unpack) as unpack:
             store.load(backlog)
     assert [rows(call.args[0], "download_id") for call in unpack.call_args_list] == [[(2,), (3,)]]
-    assert rows(store.loaded_pings().read(), "file_date") == [(day,) for day in days]
+    assert rows(store.loaded_pings(), "file_date") == [(day,) for day in days]
 
 
 def test_times_at_the_ends_of_the_calendar_do_not_stop_the_full_run(spark, tmp_path):
@@ -204,24 +209,27 @@ def test_a_day_is_downloaded_until_it_is_there_and_then_no_more(spark, tmp_path)
     assert rows(store.days_to_fetch(manifest), "archive_path") == [("2024/AIS_2024_01_16.zip",)]
 
 
-def test_the_full_run_resumes_and_redoes_only_what_changed(spark, tmp_path):
+def test_the_full_run_resumes_and_redoes_only_what_changed(spark, tmp_path, monkeypatch):
     attempts = downloads(spark, (1, 200, archive(csv_line(0))), (2, 503, None), (3, 200, archive(csv_line(3 * HOUR))))
     far_port, no_weather = ports(spark, (0.0, 0.0, "Large")), responses(spark, [])
     run = FullRun(spark, str(tmp_path))
+    swap = mock.create_autospec(ResultFolder._swap, side_effect=ResultFolder._swap)
+    monkeypatch.setattr(ResultFolder, "_swap", swap)
 
-    def steps():
-        return [table.commit().step for table in (run.raw.pings, run.clean.pings, run.fused, run.event_changes)]
+    def writes():
+        written = [call.args[0].path for call in swap.call_args_list]
+        return [written.count(table.path) for table in (run.raw.pings, run.clean.pings, run.fused, run.event_changes)]
 
-    with stopped_at_commit("fused"):
+    with stopped_at("fused"):
         run.run(attempts, far_port, no_weather)
     for _ in range(2):
         assert rows(run.run(attempts, far_port, no_weather), "anomaly_type", "near_port") == [("going_dark", False)]
-        assert steps() == [0, 0, 0, 0]
+        assert writes() == [1, 1, 1, 1]
 
     near_port = ports(spark, (10.5, 20.25, "Large"))
     assert rows(run.run(attempts, near_port, no_weather), "near_port") == [(True,)]
     assert FullRun(spark, str(tmp_path), Limits(gap_s=4 * HOUR)).run(attempts, near_port, no_weather).isEmpty()
-    assert steps() == [0, 0, 1, 2]
+    assert writes() == [1, 1, 2, 3]
 
 
 def test_a_new_day_or_new_weather_rewrites_only_the_days_it_bears_on(spark, tmp_path):

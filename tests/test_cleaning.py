@@ -4,7 +4,7 @@ from datetime import timedelta
 
 import pytest
 
-from tests.support import DAY, HOUR, assert_same, at, ping, pings, rows, run_sql, stopped_at_commit
+from tests.support import DAY, HOUR, assert_plain, assert_same, at, ping, pings, rows, run_sql, stopped_at
 from wakeline.operators import cleaning
 from wakeline.operators.tracks import Tracks
 from wakeline.plans.clean_store import CleanStore, PingDayStore
@@ -74,11 +74,16 @@ def test_merging_file_by_file_ends_in_the_clean_pings(spark, tiny_dir, tmp_path)
     store = PingDayStore(spark, str(tmp_path))
     for number, daily_file in enumerate(daily_files(inputs.pings(spark, tiny_dir), days_per_batch=1)):
         if number == 2:
-            with stopped_at_commit("pings"):
+            with stopped_at("pings"):
+                store.merge(daily_file)
+        if number == 4:
+            with stopped_at("pings", after=True):
                 store.merge(daily_file)
         store.merge(daily_file)
     assert_same(store.merge_log.read(), run_sql(definition("late_ping_merge"), tiny_dir))
     assert_same(store.pings.read().drop("ping_date"), run_sql(definition("clean_pings"), tiny_dir))
+    assert_plain(store.pings)
+    assert_plain(store.merge_log)
 
 
 def test_a_late_offer_is_weighed_against_the_stored_values_as_received(spark, tmp_path):
@@ -103,3 +108,4 @@ def test_the_vessel_registry_keeps_the_latest_known_value_of_each_particular(spa
     for daily_file in (newer, pings(spark, [ping(1, vessel_name="OLD", imo="IMO1", length=30.0)]), newer):
         registry.merge(daily_file)
     assert rows(registry.read()) == [(1, "NEW ", "IMO1", None, None, 0.0, None, at(1), at(9))]
+    assert rows(spark.read.parquet(str(tmp_path)), "mmsi") == [(1,)]

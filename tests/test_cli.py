@@ -11,7 +11,6 @@ from wakeline.plans.flagging import EventStore
 from wakeline.queries.catalog import all_queries
 from wakeline.schemas import PING_HEADER
 from wakeline.sources import database, weather_service
-from wakeline.sources.table import Table
 
 
 @pytest.fixture
@@ -74,7 +73,7 @@ def test_ingest_landed(spark, tmp_path):
     (tmp_path / "landing").mkdir()
     (tmp_path / "landing" / "AIS_2024_01_15.csv").write_text(f"{PING_HEADER}\n{csv_line()}\n")
     cli.main(["ingest-landed", "--landing", str(tmp_path / "landing"), "--folder", str(tmp_path / "out")])
-    assert Table(spark, str(tmp_path / "out" / "pings")).read().count() == 1
+    assert spark.read.parquet(str(tmp_path / "out" / "pings")).count() == 1
 
 
 def test_profile_files(spark, tmp_path, capsys):
@@ -93,7 +92,7 @@ def test_a_query_keeps_its_table_and_export_copies_it_to_plain_files(spark, tiny
     cli.main(["query", "vessel_registry_upsert", "--inputs", tiny_dir, "--store", store])
     assert shown_rows(capsys)[1][:2] == ["mmsi", "vessel_name"]
     cli.main(["export", "--table", store, "--save", saved, "--format", "csv"])
-    stored = Table(spark, store).read()
+    stored = spark.read.parquet(store)
     assert rows(spark.read.csv(saved, stored.schema, header=True, escape='"')) == rows(stored)
 
 
@@ -103,7 +102,7 @@ def test_a_query_that_keeps_no_tables_takes_no_store(tiny_dir):
 
 
 def test_copy_to_database_passes_on_rows_key_and_target(spark, tmp_path):
-    Table(spark, str(tmp_path)).replace(spark.range(2))
+    spark.range(2).write.parquet(str(tmp_path), mode="append")
     with mock.patch.object(database, "insert_new_rows") as insert:
         cli.main(["copy-to-database", "--table", str(tmp_path), "--jdbc-url", "jdbc:x", "--into", "ids", "--key", "id"])
     copied, key, target = insert.call_args.args

@@ -138,3 +138,5 @@ def test_the_port_registry_follows_ports_that_are_dropped_and_listed_again(spark
         (1, january, True, 1),
         (2, january, True, 0),
     ]
+    registry.apply(ports(spark, first), february)
+    assert rows(spark.read.parquet(str(tmp_path)), "port_id", "last_listed") == [(1, march), (2, march)]

@@ -1,11 +1,19 @@
 """A plain read of a published folder gives exactly the current rows, after a rerun and after a stop."""
 
+from datetime import date
+
 import pytest
 
-from tests.support import assert_same, rows, stopped_while_publishing
-from tests.test_table import MONDAY, TUESDAY, numbers
+from tests.support import assert_plain, assert_same, frame, killed_after_moves, rows, stopped_while_publishing
 from wakeline.queries import anomalies, reports, validation, weather
-from wakeline.sources.published import Published
+from wakeline.sources.published import Appended, Published
+
+MONDAY, TUESDAY = date(2024, 1, 15), date(2024, 1, 16)
+NUMBERS = "day date, key int, value string"
+
+
+def numbers(spark, *records):
+    return frame(spark, records, NUMBERS)
 
 
 @pytest.mark.parametrize(
@@ -59,3 +67,42 @@ def test_the_format_can_be_changed(spark, tmp_path):
     written = numbers(spark, (MONDAY, 1, "a"))
     for file_format in ("json", "parquet", "orc"):
         assert rows(Published(spark, str(tmp_path), "day", file_format).replace(written)) == rows(written)
+
+
+@pytest.mark.parametrize("kind", [Published, Appended])
+def test_reading_before_the_first_write(spark, tmp_path, kind):
+    folder = kind(spark, str(tmp_path / "numbers"), "day", schema=NUMBERS)
+    assert (rows(folder.read()), rows(folder.read([MONDAY])), folder.days()) == ([], [], [])
+
+
+def test_an_upsert_changes_the_versions_of_its_own_days_only(spark, tmp_path):
+    folder = Published(spark, str(tmp_path), "day", schema=NUMBERS)
+    folder.upsert(numbers(spark, (MONDAY, 1, "a"), (MONDAY, 2, "b"), (TUESDAY, 3, "c")), ["key"])
+    before = dict(rows(folder.versions()))
+    folder.upsert(numbers(spark, (MONDAY, 2, "B"), (MONDAY, 4, "d"), (TUESDAY, 3, "c")), ["key"])
+    assert rows(folder.read(), "key", "value") == [(1, "a"), (2, "B"), (3, "c"), (4, "d")]
+    assert [day for day, version in rows(folder.versions()) if version != before[day]] == [MONDAY]
+    assert_plain(folder)
+
+
+@pytest.mark.parametrize("day_column", ["day", None])
+@pytest.mark.parametrize("moves", range(1, 6))
+def test_a_job_killed_between_any_two_moves_finds_all_old_rows_or_all_new(spark, tmp_path, day_column, moves):
+    folder = Published(spark, str(tmp_path), day_column, schema=NUMBERS)
+    folder.replace(numbers(spark, (MONDAY, 1, "old"), (TUESDAY, 2, "old")))
+    with killed_after_moves(moves):
+        folder.replace(numbers(spark, (MONDAY, 1, "new"), (TUESDAY, 2, "new")))
+    assert rows(folder.read_for_update(), "value") == [("old" if moves < 3 else "new",)] * 2
+    assert_plain(folder)
+
+
+@pytest.mark.parametrize("day_column", ["day", None])
+def test_a_repeated_batch_takes_the_place_of_its_first_attempt(spark, tmp_path, day_column):
+    folder = Appended(spark, str(tmp_path), day_column, schema=NUMBERS)
+    for batch in range(3):
+        folder.append(numbers(spark, (TUESDAY if batch == 2 else MONDAY, batch, "first")), batch)
+    assert rows(folder.read_before(2), "key") == [(0,), (1,)]
+    assert rows(folder.append(numbers(spark, (MONDAY, 2, "again")), 2)) == [(MONDAY, 2, "again")]
+    assert rows(folder.read(), "key", "value") == [(0, "first"), (1, "first"), (2, "again")]
+    assert (folder.batches(), rows(folder.read_batch(1), "key")) == ([0, 1, 2], [(1,)])
+    assert_plain(folder)

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from tests.support import (
     DAY,
     HOUR,
+    assert_plain,
     assert_same,
     at,
     csv_line,
+    killed_after_moves,
     ping,
     pings,
     ports,
@@ -24,7 +26,7 @@ from tests.support import (
     rows,
     run_sql,
     settings,
-    stopped_at_commit,
+    stopped_at,
     weather_body,
 )
 from wakeline.config import CATCH_UP_DAYS, MAX_BATCH_BYTES
@@ -34,13 +36,14 @@ from wakeline.queries.definitions import definition
 from wakeline.schemas import PING_HEADER, PING_SCHEMA, WEATHER_RESPONSE_SCHEMA
 from wakeline.sources import inputs
 from wakeline.sources.ping_csv import stream_text
-from wakeline.sources.table import Table
 from wakeline.streaming.alerts import GoingDarkAlerts, IdentityAlerts
-from wakeline.streaming.daily_rules import LoiteringAlerts, PassageAlerts, SpeedAlerts
+from wakeline.streaming.daily_rules import PassageAlerts, SpeedAlerts
 from wakeline.streaming.ingest import CsvIngest, DedupPings, FeedQuality
+from wakeline.streaming.loitering import LoiteringAlerts
 from wakeline.streaming.positions import BadWeatherPings, LatestPosition, PortTraffic
 
 ON_TIME = "file_date = make_timestamp(epoch_us(ts))::DATE"
+END_OF_FEED = ping(None, file_date=DAY + timedelta(days=9))
 
 
 class Landing:
@@ -89,7 +92,7 @@ def test_a_second_call_goes_on_even_within_a_day(spark, data_dir, tmp_path, quer
         table.deliver(delivery)
         alerts = query(spark, str(tmp_path), output=str(tmp_path / "job"))
     assert_same(alerts, run_sql(definition(rule), data_dir, ON_TIME))
-    assert Table(spark, str(tmp_path / "job" / "set_aside")).read().where("file_date = date(ts)").isEmpty()
+    assert spark.read.parquet(str(tmp_path / "job" / "set_aside")).where("file_date = date(ts)").isEmpty()
 
 
 @pytest.mark.parametrize(
@@ -109,8 +112,7 @@ def test_jobs_that_need_date_order_commit_a_backlog_in_steps(
     with settings(spark, {MAX_BATCH_BYTES.name: 1, CATCH_UP_DAYS.name: 2}):
         result = query(spark, str(tmp_path), output=str(tmp_path / "job"))
     assert_same(result, run_sql(definition(sql), tiny_dir, ping_filter))
-    job = job_type(spark, str(tmp_path / "job"))
-    assert job.waiting.note()["batch"] == 1 and job.turns_taken() >= 3
+    assert job_type(spark, str(tmp_path / "job")).batches_done() == 4
 
 
 def test_a_backlog_in_any_order_is_worked_off_in_bounded_batches(spark, tiny_dir, tmp_path):
@@ -121,7 +123,7 @@ def test_a_backlog_in_any_order_is_worked_off_in_bounded_batches(spark, tiny_dir
     with settings(spark, {MAX_BATCH_BYTES.name: 1}):
         alerts = streams.stream_going_dark(spark, str(tmp_path), output=str(tmp_path / "job"))
     assert_same(alerts, run_sql(definition("stream_going_dark"), tiny_dir))
-    assert GoingDarkAlerts(spark, str(tmp_path / "job")).spells.next_step() == 3
+    assert GoingDarkAlerts(spark, str(tmp_path / "job")).batches_done() == 3
 
 
 @pytest.mark.parametrize(
@@ -134,7 +136,7 @@ def test_a_backlog_in_any_order_is_worked_off_in_bounded_batches(spark, tiny_dir
         (GoingDarkAlerts, "spells", definition("stream_going_dark"), "true"),
         (IdentityAlerts, "names", definition("stream_identity_alerts"), "true"),
         (SpeedAlerts, "alerts", definition("speed_inconsistency"), ON_TIME),
-        (LoiteringAlerts, "carried", definition("loitering"), ON_TIME),
+        (LoiteringAlerts, "alerts", definition("loitering"), ON_TIME),
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
@@ -152,10 +154,11 @@ def test_batches_that_split_days_and_a_stop_change_nothing(
     for number in range(3):
         landing.deliver(feed.slice(number * third, third))
         if number == 1:
-            with stopped_at_commit(stop_after, after=True):
+            with stopped_at(stop_after, after=True):
                 new_job().run_available(landing.feed)
         new_job().run_available(landing.feed)
     assert_same(new_job().latest(), run_sql(sql, tiny_dir, ping_filter))
+    assert_plain(getattr(new_job(), stop_after))
     if ping_filter == ON_TIME:
         assert new_job().set_aside.read().count() == len(feed) - len(run_sql("FROM ais_pings", tiny_dir, ON_TIME))
 
@@ -176,18 +179,54 @@ def test_no_speed_alert_is_raised_before_its_day_is_complete(spark, tmp_path, se
     assert rows(send(job, ping(0, 10.0), ping(86_000, 12.0))) == []
     assert rows(send(job, ping(86_399, 14.0), ping(86_400, 16.0)), "ts", "end_ts") == [(at(86_000), at(86_399))]
     send(job, ping(5, 50.0, file_date=DAY + timedelta(days=1)))
-    assert rows(job.finish(), "ts") == [(at(86_000),), (at(86_399),)]
-    assert rows(job.finish(), "ts") == [(at(86_000),), (at(86_399),)]
     assert rows(job.set_aside.read(), "lat") == [(50.0,)]
+    assert rows(send(job, END_OF_FEED), "ts") == [(at(86_000),), (at(86_399),)]
+    assert rows(send(job, ping(86_401, 60.0)), "ts") == [(at(86_000),), (at(86_399),)]
+    assert rows(job.set_aside.read().where("ts IS NOT NULL"), "lat") == [(50.0,), (60.0,)]
 
 
-def test_a_stopped_finish_leaves_no_trace_when_the_feed_goes_on(spark, tmp_path, send):
+def test_a_look_at_the_open_day_or_a_stop_in_closing_it_leaves_no_trace(spark, tmp_path, send):
     job = SpeedAlerts(spark, str(tmp_path / "job"))
     send(job, ping(0, 10.0), ping(10, 12.0))
-    with stopped_at_commit("waiting"):
-        job.finish()
+    assert rows(job.latest(), "ts", "end_ts") == [(at(0), at(10))]
     assert rows(send(job, ping(5, 10.0))) == []
-    assert rows(job.finish(), "ts", "end_ts") == [(at(5), at(10))]
+    with stopped_at("carried", after=True):
+        send(job, END_OF_FEED)
+    assert rows(send(job), "ts", "end_ts") == [(at(5), at(10))]
+
+
+def test_no_silence_is_lost_when_the_job_is_killed_while_it_moves_files(spark, tmp_path, send):
+    job = GoingDarkAlerts(spark, str(tmp_path / "job"))
+    send(job, ping(0), ping(5 * HOUR))
+    with killed_after_moves(2):
+        send(job, ping(10 * HOUR))
+    assert rows(send(job), "ts", "alert_state") == [(at(0), "closed"), (at(5 * HOUR), "closed")]
+
+
+def test_open_runs_live_in_the_checkpoint_until_a_ping_or_a_silence_ends_them(spark, tmp_path, send):
+    def job():
+        return LoiteringAlerts(spark, str(tmp_path / "job"), ports(spark))
+
+    def idle(mmsi, *hours):
+        return [ping(hour * HOUR, mmsi=mmsi, sog=0.0) for hour in hours]
+
+    send(job(), *idle(1, 20, 22), *idle(2, 19, 20, 21), *idle(3, 21, 22, 23), *idle(4, 21, 22, 23), *idle(5, 23))
+    send(job(), *idle(1, 21, 24))
+    assert rows(job().runs.open_runs(), "mmsi", "pings") == [(1, 3), (3, 3), (4, 3), (5, 1)]
+    assert rows(job().alerts.read(), "mmsi", "pings") == [(2, 3)]
+
+    with stopped_at("pieces", after=True):
+        send(job(), ping(24 * HOUR, mmsi=3, sog=9.0), *idle(3, 25), END_OF_FEED)
+    send(job())
+    assert rows(job().runs.open_runs()) == []
+    assert rows(job().alerts.read(), "mmsi", "pings") == [(1, 4), (2, 3), (3, 3), (4, 3)]
+
+
+def test_a_busy_vessel_reaches_the_state_as_a_few_pieces(spark, tmp_path, send, sliced):
+    job = LoiteringAlerts(spark, str(tmp_path / "job"), ports(spark))
+    reports = [ping(second, sog=9.0 if second == 9000 else 0.0) for second in range(0, 30 * HOUR, 20)]
+    assert rows(send(job, *reports, END_OF_FEED), "ts", "pings") == [(at(0), 450), (at(9020), len(reports) - 451)]
+    assert 2 < job.pieces.read().count() < len(reports) / 50
 
 
 def test_a_run_over_three_files_is_one_alert_at_its_full_length(spark, tmp_path, send):
@@ -195,7 +234,7 @@ def test_a_run_over_three_files_is_one_alert_at_its_full_length(spark, tmp_path,
     for day in range(3):
         result = send(job, *(ping(hour * HOUR, sog=0.0) for hour in range(23, 50) if hour // 24 == day))
     assert rows(result, "ts", "pings") == [(at(23 * HOUR), 25)]
-    assert rows(job.finish(), "ts", "end_ts", "pings") == [(at(23 * HOUR), at(49 * HOUR), 27)]
+    assert rows(send(job, END_OF_FEED), "ts", "end_ts", "pings") == [(at(23 * HOUR), at(49 * HOUR), 27)]
 
 
 def test_visits_that_span_two_files_are_judged_whole(spark, tmp_path, send):
@@ -230,7 +269,7 @@ def test_revised_weather_adds_and_removes_matches(spark, tmp_path, landing):
     answers.deliver(responses(spark, [response(1, weather_body(windspeed_10m=[60.0, 10.0]))]).toArrow())
     assert matches() == []
     landing.deliver(pings(spark, [ping(0), ping(0), ping(HOUR)]).toArrow())
-    with stopped_at_commit("matches"):
+    with stopped_at("matches"):
         matches()
     assert matches() == [(at(0), 60.0)]
     answers.deliver(responses(spark, [response(2, weather_body(windspeed_10m=[20.0, 70.0]))]).toArrow())
@@ -273,7 +312,7 @@ def test_landed_files_are_each_cleaned_once_however_old_they_look(spark, tmp_pat
         "\n".join([PING_HEADER, csv_line(1), csv_line(1), csv_line(2, lat="91"), "short"])
     )
     (folder / "AIS_2024_01_15_b.csv").write_text("\n".join([PING_HEADER.lower(), csv_line(3)]))
-    with stopped_at_commit("pings", after=True):
+    with stopped_at("pings", after=True):
         job.run_available(stream_text(spark, str(folder), max_files=1))
     (folder / "AIS_2024_01_16.csv").write_text("\n".join([PING_HEADER, csv_line(1)]))
     os.utime(folder / "AIS_2024_01_16.csv", (at(0).timestamp(),) * 2)

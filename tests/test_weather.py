@@ -6,7 +6,7 @@ from urllib.parse import parse_qs, urlsplit
 
 import pytest
 
-from tests.support import DAY, HOUR, at, ping, pings, response, responses, rows, stopped_at_commit, weather_body
+from tests.support import DAY, HOUR, at, ping, pings, response, responses, rows, stopped_at, weather_body
 from wakeline.operators import weather
 from wakeline.plans.weather_store import WeatherStore
 from wakeline.sources.weather_service import live_service, recorded_service
@@ -122,7 +122,7 @@ def test_gathering_again_asks_only_for_what_is_not_ok(spark, tmp_path):
     wrong_day = response(2, weather_body(NEXT_DAY, visibility=[1.0]), "visibility")
     outcome = ("variable_name", "attempts", "outcome", "response_id")
     first_service = recorded_service(responses(spark, [wind, wrong_day]))
-    with stopped_at_commit("requests"):
+    with stopped_at("requests"):
         store.gather(reports, first_service)
     assert rows(store.gather(reports, first_service), *outcome) == [
         ("visibility", 1, "failed", None),

@@ -18,7 +18,6 @@ from wakeline.plans.weather_store import WeatherStore
 from wakeline.queries.catalog import all_queries
 from wakeline.session import build_session
 from wakeline.sources import archives, database, ping_csv, port_csv, weather_service
-from wakeline.sources.table import Table
 from wakeline.streaming.ingest import CsvIngest
 
 _MAX_SHOWN_ROWS = 1000
@@ -160,8 +159,7 @@ def _archive_server(options: argparse.Namespace) -> archives.ArchiveServer:
 
 
 def _stored_rows(path: str) -> DataFrame:
-    table = Table(build_session(), path)
-    return table.read() if table.exists() else table.spark.read.parquet(path)
+    return build_session().read.parquet(path)
 
 
 def _save_or_show(rows: DataFrame, options: argparse.Namespace) -> None:

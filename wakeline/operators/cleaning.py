@@ -1,6 +1,7 @@
 """Validation, deduplication and the treatment of unavailable values."""
 
 from collections.abc import Callable, Mapping, Sequence
+from datetime import date
 from functools import reduce
 from operator import and_
 from typing import Literal
@@ -9,12 +10,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.clock import utc_date
-from wakeline.schemas import IMO_PLACEHOLDER, MOTION_SENTINELS, PING_COLUMNS, PING_KEY
+from wakeline.schemas import IMO_PLACEHOLDER, MOTION_SENTINELS, PING_COLUMNS, PING_KEY, QUALITY_FLAGS, SPARSE_FIELDS
 
 Rules = Mapping[str, Callable[[], Column]]
 
-SPARSE_FIELDS = ("status", "draft", "cargo")
-
 KEY_BY_TIME = ("ts", "mmsi", "lat", "lon")
 """A ping's key with its most varied column first, which Spark sorts by much faster."""
 
@@ -68,6 +67,11 @@ def with_ping_date(pings: DataFrame) -> DataFrame:
     return pings.withColumn("ping_date", utc_date("ts"))
 
 
+def is_on_time(since: date = date.min) -> Column:
+    """Whether a report came in the file of its own day, and that day is `since` or later; never null."""
+    return ((F.col("file_date") == utc_date("ts")) & F.expr(f"file_date >= DATE '{since}'")).eqNullSafe(True)
+
+
 def dedup_exact(pings: DataFrame) -> DataFrame:
     """Collapse the copies that arise when several receivers log one broadcast, and count them."""
     return pings.groupBy(*PING_COLUMNS).agg(F.count("*").alias("copies"), F.min("file_date").alias("first_file_date"))
@@ -143,12 +147,7 @@ def mask_and_flag(pings: DataFrame) -> DataFrame:
 def as_received(clean: DataFrame) -> DataFrame:
     """Undo `mask_and_flag`, so that a stored row can be weighed against a newly received one."""
     restored = {name: F.expr(f"if({name}_sentinel, {value}D, {name})") for name, value in _sentinels(clean)}
-    flags = [
-        *(f"{name}_sentinel" for name in restored),
-        "imo_unreliable",
-        *(f"{name}_missing" for name in SPARSE_FIELDS),
-    ]
-    return clean.withColumns(restored).drop(*flags)
+    return clean.withColumns(restored).drop(*QUALITY_FLAGS)
 
 
 def clean_pings(pings: DataFrame, within: Sequence[str] = ()) -> DataFrame:

@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wakeline.operators import cleaning
+from wakeline.schemas import CLEAN_PING_SCHEMA
 from wakeline.sources.days import days_in, on_days
 from wakeline.sources.published import Published
-from wakeline.sources.scratch import cached
-from wakeline.sources.table import Table
+from wakeline.sources.scratch import cached, scratch_scope, stage
+
+_MERGE_LOG_SCHEMA = """file_date date, ping_date date, inserted bigint, replaced bigint, unchanged bigint,
+    stored_rows bigint"""
 
 
 class CleanStore:
@@ -35,33 +38,33 @@ class PingDayStore:
     """Clean `pings` by `ping_date`, so that a late or resent report lands once, in its own day; and a `merge_log`."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.pings = Table(spark, f"{folder}/pings", "ping_date")
-        self.merge_log = Table(spark, f"{folder}/merge_log")
+        self.pings = Published(spark, f"{folder}/pings", "ping_date", schema=f"{CLEAN_PING_SCHEMA}, ping_date date")
+        self.merge_log = Published(spark, f"{folder}/merge_log", schema=_MERGE_LOG_SCHEMA)
 
-    def upsert(self, raw: DataFrame, note: dict | None = None) -> None:
+    def upsert(self, raw: DataFrame) -> None:
         """Add raw pings, so that the store is the clean form of all it was ever given. Other days are not touched."""
         valid = cleaning.with_ping_date(cleaning.valid_pings(raw))
         days = days_in(valid, "ping_date")
-        self.pings.replace_days(cleaning.clean_pings(valid.unionByName(self._as_received(valid, days))), days, note)
+        self.pings.replace(cleaning.clean_pings(valid.unionByName(self._as_received(days))), days)
 
     def merge(self, raw: DataFrame) -> None:
         """`upsert` daily files and log what each did. Several at once leave the same log as one after the other.
 
-        Only days that receive offers are read, and only those that change are rewritten.
+        Only days that receive offers are read, and only those that change are rewritten. The log comes first, so the
+        repeat of a stopped merge either gives the same entries or, if the pings were stored, leaves them alone.
         """
-        merge_log = self.merge_log.at_step(self.pings.next_step())
         valid = cleaning.with_ping_date(cleaning.valid_pings(raw))
         offers = cleaning.dedup_pings(valid, within=["file_date"]).withColumn("offered_on", F.col("file_date"))
-        contenders = offers.unionByName(self._as_received(valid, days_in(valid, "ping_date")), allowMissingColumns=True)
-        with cached(_with_outcome(contenders)) as judged:
-            entries = _merge_log(judged)
-            logged = merge_log.append(_without_repeats(entries, merge_log.read_like(entries)))
-            changed_days = days_in(logged.where("inserted + replaced > 0"), "ping_date")
+        contenders = offers.unionByName(self._as_received(days_in(valid, "ping_date")), allowMissingColumns=True)
+        with scratch_scope(), cached(_with_outcome(contenders)) as judged:
+            entries = stage(_without_repeats(_merge_log(judged), self.merge_log.read_for_update()))
+            self.merge_log.upsert(entries, ["file_date", "ping_date"])
+            changed_days = days_in(entries.where("inserted + replaced > 0"), "ping_date")
             winners = judged.where("place = 1").where(on_days("ping_date", changed_days)).select(*valid.columns)
-            self.pings.replace_days(cleaning.mask_and_flag(winners), changed_days)
+            self.pings.replace(cleaning.mask_and_flag(winners), changed_days)
 
-    def _as_received(self, template: DataFrame, days: list[date]) -> DataFrame:
-        return cleaning.as_received(self.pings.read_like(cleaning.mask_and_flag(template), days))
+    def _as_received(self, days: list[date]) -> DataFrame:
+        return cleaning.as_received(self.pings.read_for_update(days))
 
 
 def _with_outcome(contenders: DataFrame) -> DataFrame:

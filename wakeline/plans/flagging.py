@@ -1,7 +1,6 @@
 """The main job: from raw pings to the stored table of flagged events."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from wakeline.config import DEFAULT_LIMITS, Limits
 from wakeline.operators.events import (
@@ -35,11 +34,11 @@ class EventStore:
     """The flagged events, kept by the day they start, in any file format and on any file system Spark can write."""
 
     def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
-        self.folder = Published(spark, path, "flag_date", file_format)
+        self.folder = Published(spark, path, "flag_date", file_format, EVENT_SCHEMA)
 
     def read(self) -> DataFrame:
         """The stored events."""
-        return self.folder.read(StructType.fromDDL(EVENT_SCHEMA))
+        return self.folder.read()
 
     def replace(self, events: DataFrame) -> DataFrame:
         """Make `events` the whole store, and return them as stored."""
@@ -50,7 +49,7 @@ class EventStore:
 
         New events are added, running ones extended and disproved ones withdrawn. Unchanged days are not rewritten.
         """
-        changes = stage(with_flag_date(event_changes(self.read(), events)))
+        changes = stage(with_flag_date(event_changes(self.folder.read_for_update(), events)))
         days = days_in(changes.where("differs"), "flag_date")
         current = changes.where("change_kind != 'deleted'").where(on_days("flag_date", days))
         self.folder.replace(current.select(*EVENT_COLUMNS, "flag_date"), days)

@@ -1,23 +1,26 @@
 """The unattended run: ingest, validate, fuse, apply the rules and store the events."""
 
 import logging
-from dataclasses import asdict
+from collections.abc import Callable
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wakeline.config import DEFAULT_LIMITS, Limits
 from wakeline.functions.digests import rows_digest
 from wakeline.operators.cleaning import invalid_pings, with_ping_date
 from wakeline.operators.daily_events import events_across_days, split_days
+from wakeline.operators.events import EVENT_SCHEMA
 from wakeline.operators.ports import project_ports
 from wakeline.operators.weather import responses_for, weather_hourly
 from wakeline.plans.clean_store import PingDayStore
 from wakeline.plans.flagging import EventStore
 from wakeline.plans.fusion import fuse_pings
 from wakeline.plans.raw_store import RawStore
-from wakeline.sources.days import on_days
-from wakeline.sources.table import Table
+from wakeline.schemas import INVALID_PING_SCHEMA
+from wakeline.sources.days import days_in, on_days
+from wakeline.sources.published import Published
 
 log = logging.getLogger(__name__)
 
@@ -25,20 +28,23 @@ log = logging.getLogger(__name__)
 class FullRun:
     """All stages under one folder.
 
-    Each stage notes with its table what it was built from, and redoes only what has changed since. So a stopped run
-    resumes at the stage it was in, and a new daily file is cleaned, fused and judged without the other days' pings.
+    A finished stage records under `built_from` which inputs each day had, and later redoes only the days whose inputs
+    differ. So a stopped run resumes at the stage it was in, and a new daily file is cleaned, fused and judged without
+    the other days' pings.
     """
 
     def __init__(self, spark: SparkSession, folder: str, limits: Limits = DEFAULT_LIMITS):
+        self.spark = spark
+        self.folder = folder
         self.limits = limits
         self.raw = RawStore(spark, f"{folder}/raw")
         self.clean = PingDayStore(spark, f"{folder}/processed")
-        self.quarantine = Table(spark, f"{folder}/quarantine", "file_date")
-        self.fused = Table(spark, f"{folder}/fused", "ping_date")
-        self.daily_events = Table(spark, f"{folder}/daily_events", "ping_date")
-        self.digest = Table(spark, f"{folder}/digest", "ping_date")
+        self.quarantine = Published(spark, f"{folder}/quarantine", "file_date", schema=INVALID_PING_SCHEMA)
+        self.fused = Published(spark, f"{folder}/fused", "ping_date")
+        self.daily_events = Published(spark, f"{folder}/daily_events", "ping_date", schema=EVENT_SCHEMA)
+        self.digest = Published(spark, f"{folder}/digest", "ping_date")
         self.events = EventStore(spark, f"{folder}/events")
-        self.event_changes = Table(spark, f"{folder}/event_changes")
+        self.event_changes = Published(spark, f"{folder}/event_changes")
 
     def run(self, downloads: DataFrame, ports: DataFrame, responses: DataFrame) -> DataFrame:
         """Take archive downloads through every stage, and return the stored events."""
@@ -55,65 +61,66 @@ class FullRun:
 
     def validate(self) -> None:
         """Clean the daily files that have grown, deduplicating them against all earlier volumes and days."""
-        built_from, wanted = self.clean.pings.note(), {"load": self.raw.ledger.commit().step}
-        if built_from == wanted:
-            return
-        loaded = self.raw.loaded_pings()
-        days = loaded.days_changed_after(built_from.get("load"))
-        log.info("Cleaning %d daily files", len(days))
-        raw = loaded.read(days).drop("volume_id")
-        self.quarantine.replace_days(invalid_pings(raw), days)
-        self.clean.upsert(raw, wanted)
+
+        def clean(days: list[date]) -> None:
+            raw = self.raw.loaded_pings(days).drop("volume_id")
+            self.quarantine.replace(invalid_pings(raw), days)
+            self.clean.upsert(raw)
+
+        loaded = self.raw.ledger.read().where("rows_loaded > 0").groupBy(F.col("file_date").alias("day"))
+        self._update("validate", clean, loaded.agg(rows_digest("download_id").alias("version")))
 
     def unfused_pings(self) -> DataFrame:
         """The clean pings of the days that have changed since they were fused, to gather weather for."""
-        return self.clean.pings.read(self._unfused_days())
+        return self.clean.pings.read(self._outdated_days("fuse", self.clean.pings.versions()))
 
     def fuse(self, ports: DataFrame, responses: DataFrame) -> None:
         """Add port context and weather to the days whose pings or weather have changed; to all, if the ports have."""
         ports = project_ports(ports)
-        weather_by_day = responses.groupBy("request_date").agg(rows_digest("response_id", "fetched_at"))
-        built_from = self.fused.note()
-        wanted = {
-            "clean": self.clean.pings.commit().step,
-            "ports": ports.select(rows_digest(*ports.columns)).first()[0],
-            "weather": {str(day): fingerprint for day, fingerprint in weather_by_day.collect()},
-        }
-        if built_from == wanted:
-            return
-        outdated = (day for day in self.clean.pings.days() if _context(built_from, day) != _context(wanted, day))
-        days = {*self._unfused_days(), *outdated}
-        log.info("Fusing %d days", len(days))
-        clean = self.clean.pings.read(days)
-        answers = responses.where(on_days("request_date", {needed for day in days for needed in _weather_days(day)}))
-        fused = fuse_pings(clean, ports, weather_hourly(responses_for(answers, clean)))
-        self.fused.replace_days(with_ping_date(fused), days, wanted)
+
+        def fuse_days(days: list[date]) -> None:
+            clean = self.clean.pings.read(days)
+            next_days = [day + timedelta(days=1) for day in days if day < date.max]
+            answers = responses.where(on_days("request_date", {*days, *next_days}))
+            fused = fuse_pings(clean, ports, weather_hourly(responses_for(answers, clean)))
+            self.fused.replace(with_ping_date(fused), days)
+
+        # The last half hour of a day takes its weather from the next.
+        by_day = responses.withColumn("day", F.explode(F.array("request_date", F.date_sub("request_date", 1))))
+        weather = by_day.groupBy("day").agg(rows_digest("response_id", "fetched_at").alias("weather"))
+        [port_list] = ports.select(rows_digest(*ports.columns)).first()
+        context = F.concat_ws(" ", F.lit(port_list), "weather").alias("context")
+        inputs = self.clean.pings.versions().join(weather, "day", "left").select("day", "version", context)
+        self._update("fuse", fuse_days, inputs)
 
     def flag(self) -> DataFrame:
         """Apply the rules to the days that have changed, and to the digest of all days; return the stored events."""
-        built_from, wanted = self.digest.note(), {"fused": self.fused.commit().step, "limits": asdict(self.limits)}
-        if built_from != wanted:
-            same_rules = built_from.get("limits") == wanted["limits"]
-            days = self.fused.days_changed_after(built_from["fused"] if same_rules else None)
-            log.info("Applying the rules to %d days", len(days))
+
+        def judge(days: list[date]) -> None:
             decided, digest = split_days(self.fused.read(days), self.limits)
-            self.daily_events.replace_days(decided, days)
-            self.digest.replace_days(digest, days, wanted)
-        if self.event_changes.note() != wanted:
-            across_days = events_across_days(self.digest.read(), self.limits)
-            changes = self.events.merge(across_days.unionByName(self.daily_events.read().drop("ping_date")))
-            self.event_changes.replace(changes.groupBy("anomaly_type", "change_kind").count(), wanted)
-        return self.events.read()
+            self.daily_events.replace(decided, days)
+            self.digest.replace(digest, days)
 
-    def _unfused_days(self) -> list[date]:
-        return self.clean.pings.days_changed_after(self.fused.note().get("clean"))
+        def store(_: list[date]) -> None:
+            across_days = events_across_days(self.digest.read(), self.limits)
+            changes = self.events.merge(across_days.unionByName(self.daily_events.read()))
+            self.event_changes.replace(changes.groupBy("anomaly_type", "change_kind").count())
 
+        inputs = self.fused.versions().withColumn("context", F.lit(repr(self.limits)))
+        self._update("judge", judge, inputs)
+        self._update("store", store, inputs)
+        return self.events.read()
 
-def _weather_days(day: date) -> tuple[date, date]:
-    """The last half hour of a day takes its weather from the next."""
-    return day, day + timedelta(days=1) if day < date.max else day
+    def _update(self, stage: str, build: Callable[[list[date]], None], inputs: DataFrame) -> None:
+        """`inputs` has each `day` with the `version` of its pings, and any `context` that the stage depends on."""
+        if days := self._outdated_days(stage, inputs):
+            log.info("Stage %s has %d days to do", stage, len(days))
+            build(days)
+            self._built_from(stage).replace(inputs)
 
+    def _outdated_days(self, stage: str, inputs: DataFrame) -> list[date]:
+        return days_in(inputs.join(self._built_from(stage).read_for_update(), inputs.columns, "left_anti"), "day")
 
-def _context(note: dict, day: date) -> list[str | None]:
-    """The fingerprints of the ports and the weather that a day is fused with."""
-    return [note.get("ports"), *(note.get("weather", {}).get(str(needed)) for needed in _weather_days(day))]
+    def _built_from(self, stage: str) -> Published:
+        path = f"{self.folder}/built_from/{stage}"
+        return Published(self.spark, path, schema="day date, version string, context string")

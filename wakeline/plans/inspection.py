@@ -44,7 +44,7 @@ def fetch_and_profile_day(spark: SparkSession, day: str, server: ArchiveServer,
     file_date = date.fromisoformat(day)
     store = RawStore(spark, raw_folder)
     store.load(server(store.days_to_fetch(day_manifest(calendar(spark, file_date, file_date)))))
-    return inspect_pings(store.loaded_pings().read([file_date]))
+    return inspect_pings(store.loaded_pings([file_date]))
 
 
 def inspect_pings(raw: DataFrame) -> Inspection:

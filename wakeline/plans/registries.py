@@ -10,37 +10,34 @@ from wakeline.operators import identity
 from wakeline.operators.cleaning import valid_pings
 from wakeline.operators.ports import PORT_COLUMNS, zone_radius_km
 from wakeline.operators.profiling import domain_check
-from wakeline.schemas import HARBOR_SIZES
-from wakeline.sources.table import Table
+from wakeline.schemas import HARBOR_SIZES, PING_SCHEMA, PORT_SCHEMA
+from wakeline.sources.published import Published, no_rows
 
 log = logging.getLogger(__name__)
 
+_LISTING_SCHEMA = "radius_km double, first_listed date, last_listed date, active boolean, changes bigint"
+
 
 class PortRegistry:
     """Every port ever listed, with its latest listing. One that the newest edition drops stays, as inactive."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, path)
+        self.table = Published(spark, path, schema=f"{PORT_SCHEMA}, {_LISTING_SCHEMA}")
 
     def read(self) -> DataFrame:
         """The current port table."""
         return self.table.read()
 
     def apply(self, ports: DataFrame, edition_date: date) -> None:
-        """Upsert a full edition of the list. One that is not newer than the last applied changes nothing."""
-        if edition_date.isoformat() <= self.table.note().get("edition", ""):
+        """Upsert a full edition of the list. Applying it again, or an older one, changes nothing."""
+        stored, edition = self.table.read_for_update(), f"DATE '{edition_date}'"
+        if not stored.where(f"last_listed > {edition}").isEmpty():
             return
         if unknown := domain_check(ports, "harbor_size", HARBOR_SIZES).first()["unknown_count"]:
             log.warning("The edition of %s has %d unrecognised harbor sizes", edition_date, unknown)
 
-        edition = f"DATE '{edition_date}'"
         listing = f"struct({', '.join(PORT_COLUMNS[1:])})"
-        as_new = ports.selectExpr(
-            *PORT_COLUMNS, f"{edition} AS first_listed", f"{edition} AS last_listed", "0L AS changes"
-        )
-        known = self.table.read_like(as_new).selectExpr(
-            "port_id", f"{listing} AS old", "first_listed", "last_listed", "changes"
-        )
+        known = stored.selectExpr("port_id", f"{listing} AS old", "first_listed", "last_listed", "changes")
         merged = known.join(ports.selectExpr("port_id", f"{listing} AS new"), "port_id", "full")
         current = merged.withColumn("latest", F.coalesce("new", "old")).select("*", "latest.*")
         self.table.replace(
@@ -51,8 +48,7 @@ class PortRegistry:
                 f"if(new IS NULL, last_listed, {edition}) AS last_listed",
                 "new IS NOT NULL AS active",
                 "coalesce(changes + coalesce(int(new != old), 0), 0) AS changes",
-            ),
-            note={"edition": edition_date.isoformat(), "unrecognised_sizes": unknown},
+            )
         )
 
 
@@ -60,7 +56,8 @@ class VesselRegistry:
     """The latest known name, identifiers, type and size of every MMSI."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, path)
+        dated = identity.latest_particulars(identity.dated_particulars(no_rows(spark, PING_SCHEMA)))
+        self.table = Published(spark, path, schema=dated.schema.toNullable().toDDL())
 
     def read(self) -> DataFrame:
         """The current vessel table."""
@@ -69,4 +66,4 @@ class VesselRegistry:
     def merge(self, raw: DataFrame) -> None:
         """Upsert daily files. Values are stored with their report times, so late and repeated rows do no harm."""
         reported = identity.dated_particulars(valid_pings(raw))
-        self.table.replace(identity.latest_particulars(reported.unionByName(self.table.read_like(reported))))
+        self.table.replace(identity.latest_particulars(reported.unionByName(self.table.read_for_update())))

@@ -1,22 +1,29 @@
 """Gathering the weather for every cell and day with traffic."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.operators import weather
-from wakeline.sources.scratch import cached, stage
-from wakeline.sources.table import Table
+from wakeline.schemas import WEATHER_RESPONSE_SCHEMA
+from wakeline.sources.days import days_in, on_days
+from wakeline.sources.published import Published
+from wakeline.sources.scratch import scratch_scope, stage
 from wakeline.sources.weather_service import WeatherService
 
 REQUEST_KEY = [*weather.CELL_DAY, "variable_name"]
 
+_REQUEST_SCHEMA = """cell_y int, cell_x int, request_date date, variable_name string, endpoint string,
+    latitude double, longitude double, attempts bigint, outcome string, response_id bigint"""
+
 
 class WeatherStore:
     """The accepted `answers`, with status and body, and the outcome of all `requests` made so far."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.answers = Table(spark, f"{folder}/answers", "request_date")
-        self.requests = Table(spark, f"{folder}/requests")
+        self.answers = Published(spark, f"{folder}/answers", "request_date", schema=WEATHER_RESPONSE_SCHEMA)
+        self.requests = Published(spark, f"{folder}/requests", "request_date", schema=_REQUEST_SCHEMA)
 
     def gather(self, pings: DataFrame, service: WeatherService) -> DataFrame:
         """Ask for the weather that valid pings need and that is not stored yet; return all requests.
@@ -24,25 +31,32 @@ class WeatherStore:
         An answer is accepted if it succeeded, holds values and is, by its own times, for the day asked about. A
         request is `ok` with such an answer, `failed` with only others, and `missing` with none.
         """
-        step = self.requests.next_step()
         needed = weather.weather_requests(pings)
         unasked = needed.selectExpr("*", "0L AS attempts", "bigint(NULL) AS response_id")
-        requests = stage(
-            unasked.unionByName(self.requests.read_like(unasked))
-            .groupBy(*needed.columns)
-            .agg(F.sum("attempts").alias("attempts"), F.max("response_id").alias("response_id"))
-        )
-        responses = service(requests.where("response_id IS NULL").select(*needed.columns))
-        with cached(_best_answers(responses)) as best:
-            self.answers.at_step(step).append(best.where("answer IS NOT NULL").select("answer.*"))
-            updated = requests.join(best, REQUEST_KEY, "left").withColumns(
-                {
-                    "attempts": F.expr("attempts + coalesce(answers, 0)"),
-                    "response_id": F.coalesce("response_id", "answer.response_id"),
-                }
+        with scratch_scope():
+            requests = stage(
+                unasked.unionByName(self.requests.read_for_update().drop("outcome"))
+                .groupBy(*needed.columns)
+                .agg(F.sum("attempts").alias("attempts"), F.max("response_id").alias("response_id"))
             )
-            outcome = "if(response_id IS NOT NULL, 'ok', if(attempts > 0, 'failed', 'missing')) AS outcome"
-            return self.requests.replace(updated.selectExpr(*needed.columns, "attempts", outcome, "response_id"))
+            unanswered = requests.where("response_id IS NULL").select(*needed.columns)
+            if days := days_in(unanswered, "request_date"):
+                best = stage(_best_answers(service(unanswered)))
+                self._store(requests.where(on_days("request_date", days)), best, days)
+        return self.requests.read()
+
+    def _store(self, requests: DataFrame, best: DataFrame, days: list[date]) -> None:
+        """The requests are written last. Answers that a stopped run stored for open requests are dropped."""
+        kept = self.answers.read_for_update(days).join(requests, "response_id", "left_semi")
+        self.answers.replace(kept.unionByName(best.where("answer IS NOT NULL").select("answer.*")), days)
+        updated = requests.join(best, REQUEST_KEY, "left").withColumns(
+            {
+                "attempts": F.expr("attempts + coalesce(answers, 0)"),
+                "response_id": F.coalesce("response_id", "answer.response_id"),
+            }
+        )
+        outcome = "if(response_id IS NOT NULL, 'ok', if(attempts > 0, 'failed', 'missing')) AS outcome"
+        self.requests.replace(updated.selectExpr(*requests.columns, outcome), days)
 
 
 def _best_answers(responses: DataFrame) -> DataFrame:

@@ -10,14 +10,16 @@ from wakeline.config import MAX_BATCH_BYTES
 from wakeline.sources import inputs
 from wakeline.sources.scratch import new_folder
 from wakeline.streaming.alerts import GoingDarkAlerts, IdentityAlerts
-from wakeline.streaming.daily_rules import LoiteringAlerts, PassageAlerts, SpeedAlerts
+from wakeline.streaming.daily_rules import PassageAlerts, SpeedAlerts
 from wakeline.streaming.ingest import DedupPings, FeedQuality
+from wakeline.streaming.loitering import LoiteringAlerts
 from wakeline.streaming.positions import BadWeatherPings, LatestPosition, PortTraffic
+from wakeline.streaming.replay import replay_by_day
 
 
 def stream_dedup_pings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each report passed on once, without the copies from other receivers and later files."""
-    return DedupPings(spark, output or new_folder(spark, "dedup")).catch_up(_pings_in_batches(spark, data_dir))
+    return replay_by_day(_pings_in_batches(spark, data_dir), DedupPings(spark, output or new_folder(spark, "dedup")))
 
 
 def stream_feed_quality(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -58,21 +60,21 @@ def stream_identity_alerts(spark: SparkSession, data_dir: str, output: str | Non
 def stream_speed_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Append-only alerts for impossible moves among the reports that came on time."""
     job = SpeedAlerts(spark, output or new_folder(spark, "speed"))
-    return job.catch_up(_pings_in_batches(spark, data_dir))
+    return replay_by_day(_pings_in_batches(spark, data_dir), job)
 
 
 def stream_loitering(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Open-water loitering among the reports that came on time, with runs carried from file to file."""
     ports = inputs.ports(spark, data_dir)
     job = LoiteringAlerts(spark, output or new_folder(spark, "loitering"), ports)
-    return job.catch_up(_pings_in_batches(spark, data_dir))
+    return replay_by_day(_pings_in_batches(spark, data_dir), job)
 
 
 def stream_port_passages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Append-only alerts for vessels that leave a port's zone without a stop, among the reports that came on time."""
     ports = inputs.ports(spark, data_dir)
     job = PassageAlerts(spark, output or new_folder(spark, "passages"), ports)
-    return job.catch_up(_pings_in_batches(spark, data_dir))
+    return replay_by_day(_pings_in_batches(spark, data_dir), job)
 
 
 def _pings_in_batches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,11 +43,22 @@ MOTION_SENTINELS = {"sog": 102.3, "cog": 360.0, "heading": 511.0}
 IMO_PLACEHOLDER = "IMO0000000"
 SENTINELS = {**MOTION_SENTINELS, "imo": IMO_PLACEHOLDER}
 
+SPARSE_FIELDS = ("status", "draft", "cargo")
+QUALITY_FLAGS = (
+    *(f"{name}_sentinel" for name in MOTION_SENTINELS),
+    "imo_unreliable",
+    *(f"{name}_missing" for name in SPARSE_FIELDS),
+)
+"""The columns that cleaning adds to a ping."""
+
 # The harbor sizes of the port list, and how far the zone of such a port reaches in kilometres.
 HARBOR_RADIUS_KM = {"Very Small": 1.0, "Small": 2.0, "Medium": 5.0, "Large": 10.0}
 HARBOR_SIZES = tuple(HARBOR_RADIUS_KM)
 
 PING_SCHEMA = ", ".join(f"{field.name} {field.type}" for field in PING_FIELDS) + ", file_date date"
+PING_KEY_SCHEMA = "mmsi bigint, ts timestamp, lat double, lon double"
+CLEAN_PING_SCHEMA = ", ".join([PING_SCHEMA, *(f"{flag} boolean" for flag in QUALITY_FLAGS)])
+INVALID_PING_SCHEMA = PING_SCHEMA + ", failed_rules string"
 CSV_LINE_SCHEMA = "file_id bigint, line_no bigint, file_date date, line_text string"
 ARCHIVE_SCHEMA = (
     "download_id bigint, volume_id bigint, file_date date, fetched_at timestamp, http_status int, payload binary"

@@ -33,31 +33,17 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._to_path(self.path)))
 
-    def read_text(self, name: str) -> str:
-        """The content of a small UTF-8 file."""
-        stream = self._fs.open(self._entry(name))
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-
-    def publish_text(self, name: str, text: str) -> None:
-        """Create a small file that readers see whole or not at all; fail if the name is taken."""
-        draft = f".{name}.{uuid.uuid4().hex}"
-        stream = self._fs.create(self._entry(draft), False)
-        try:
-            stream.write(bytearray(text.encode()))
-        finally:
-            stream.close()
-        if self.holds(name) or not self._fs.rename(self._entry(draft), self._entry(name)):
-            raise FileExistsError(f"Another writer has created {self.path}/{name}")
+    def matching(self, pattern: str) -> set[str]:
+        """The relative paths that match a glob pattern, such as `day=*/part-*`."""
+        depth = pattern.count("/") + 1
+        found = (status.getPath().toString() for status in self._fs.globStatus(self._entry(pattern)) or ())
+        return {"/".join(path.split("/")[-depth:]) for path in found}
 
     def move(self, names: Collection[str], target: str) -> None:
         """Move entries into another folder of the same file system, which must not have their names yet."""
-        if names:
-            self._fs.mkdirs(self._to_path(target))
         for name in sorted(names):
             moved = self._to_path(f"{target}/{name}")
+            self._fs.mkdirs(moved.getParent())
             if self._fs.exists(moved) or not self._fs.rename(self._entry(name), moved):
                 raise OSError(f"Cannot move {self.path}/{name} to {target}")
 
@@ -74,6 +60,16 @@ class TemporaryFolder(Folder):
         self._fs.mkdirs(self._made)
         self._fs.deleteOnExit(self._made)
 
+    def __enter__(self) -> "TemporaryFolder":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.remove()
+
+    def discard(self, name: str) -> None:
+        """Remove one entry of the folder that this object made."""
+        self._fs.delete(self._entry(name), True)
+
     def remove(self) -> None:
         """Remove the folder that this object made."""
         self._fs.delete(self._made, True)

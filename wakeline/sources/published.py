@@ -1,7 +1,12 @@
-"""Results for other tools to read: a folder of plain files that holds exactly the current rows."""
+"""Results for any tool to read: folders of plain files that hold exactly the current rows.
+
+Spark writes new rows to a draft, whose files or subfolders are then moved into place. What they replace is kept under
+`_replaced`, which readers pass over like any name with a leading underscore. One job writes to a folder at a time.
+"""
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 
@@ -10,83 +15,182 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wakeline.functions.digests import rows_digest
-from wakeline.sources.files import Folder, TemporaryFolder
+from wakeline.sources.days import days_in
+from wakeline.sources.files import EVERY_FILE, Folder, TemporaryFolder
 
+_SWAP = "_swap"
 
-@dataclass(frozen=True)
-class Published:
-    """A folder that Spark has written, in subfolders by the date column `day_column` if one is given.
 
-    New rows are written to a draft and then moved into place, so they may be computed from the old ones. Days whose
-    rows are unchanged keep their files. The others' old files are kept under `_replaced`, which readers pass over like
-    any name with a leading underscore. A job killed while moving leaves a day short until it is run again.
-    """
+@dataclass(frozen=True)
+class ResultFolder:
+    """A folder that Spark has written, in subfolders by `partition_column`, usually a date, if one is given."""
 
     spark: SparkSession
     path: str
-    day_column: str | None = None
+    partition_column: str | None = None
     format: str = "parquet"
+    schema: str | None = None
+    """The columns to read. Without it they are taken from the files, so there must be some."""
+    rebalance: bool = True
+    """Regroup rows by subfolder before writing, for few and full files. Turn it off if they come grouped already."""
+
+    def read(self, days: Iterable[date] | None = None) -> DataFrame:
+        """The rows, of the given days only if any are named. Other days' files are not even listed."""
+        return self._rows(self._columns(), days)
+
+    def days(self) -> list[date]:
+        """The days that have a subfolder, in order."""
+        return sorted(date.fromisoformat(name.partition("=")[2]) for name in self._partitions())
+
+    def recover(self) -> None:
+        """If a job was killed while it exchanged files, finish that if the new ones were ready, and else undo it."""
+        swap = self._folder(_SWAP)
+        if swap.exists():
+            wanted = self._folder(f"{_SWAP}/{'new' if swap.holds('new') else 'old'}")
+            wanted.move(wanted.matching(self._entry_pattern()), self.path)
+            self._folder().move([_SWAP], f"{self.path}/_replaced/{uuid.uuid4().hex}")
+
+    def _entry_pattern(self) -> str:
+        """Matches the files or subfolders that a write exchanges."""
+        return f"{self.partition_column}=*" if self.partition_column else "part-*"
+
+    def _folder(self, name: str = "") -> Folder:
+        return Folder(self.spark, f"{self.path}/{name}")
+
+    def _partitions(self, days: Iterable[date] | None = None) -> set[str]:
+        present = self._folder().matching(f"{self.partition_column}=*")
+        return present if days is None else present & {f"{self.partition_column}={day}" for day in days}
+
+    def _columns(self) -> StructType:
+        return StructType.fromDDL(self.schema) if self.schema else self.spark.read.load(self.path, self.format).schema
+
+    def _rows(self, schema: StructType, days: Iterable[date] | None = None) -> DataFrame:
+        entries = self._partitions(days) if self.partition_column else self._folder().matching(self._entry_pattern())
+        return self._load(self.path, schema, [""] if entries and days is None else entries)
+
+    def _load(self, path: str, schema: StructType, entries: Iterable[str]) -> DataFrame:
+        if not (paths := [f"{path}/{name}" for name in sorted(entries)]):
+            return no_rows(self.spark, schema)
+        stored = self.spark.read.load(paths, format=self.format, schema=schema, basePath=path, pathGlobFilter="part-*")
+        return stored.selectExpr(*(f"`{name}`" for name in schema.names))
+
+    @contextmanager
+    def _draft(self, rows: DataFrame) -> Iterator[TemporaryFolder]:
+        """A temporary folder that has the rows in its subfolder `new`."""
+        self.recover()
+        with TemporaryFolder(self.spark, self.path, "_draft") as draft:
+            is_regrouped = self.partition_column and self.rebalance
+            self._write(rows.hint("rebalance", self.partition_column) if is_regrouped else rows, f"{draft.path}/new")
+            yield draft
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        rows.write.save(path, format=self.format, partitionBy=self.partition_column)
+
+    def _drafted(self, draft: TemporaryFolder) -> set[str]:
+        return Folder(self.spark, f"{draft.path}/new").matching(self._entry_pattern())
+
+    def _swap(self, old: set[str], draft: TemporaryFolder) -> None:
+        """Put the draft's entries in the place of the old ones."""
+        if not old:
+            Folder(self.spark, f"{draft.path}/new").move(self._drafted(draft), self.path)
+            return
+        try:
+            self._folder().move(old, f"{self.path}/{_SWAP}/old")
+            draft.move(["new"], f"{self.path}/{_SWAP}")
+        finally:
+            self.recover()
 
-    def read(self, schema: StructType) -> DataFrame:
-        """The rows with the given columns; none before the first write."""
-        if not self._entries(self.path):
-            return self.spark.createDataFrame([], schema.toNullable()).limit(0)
-        return self._load(self.path, schema)
+
+class Published(ResultFolder):
+    """A folder whose rows are replaced, all at once or day by day. Days whose rows are unchanged keep their files."""
 
     def replace(self, rows: DataFrame, days: Iterable[date] | None = None) -> DataFrame:
         """Make `rows` the content of the folder, or only of the named days, and return all that it then holds."""
-        draft = TemporaryFolder(self.spark, self.path, "_draft")
-        try:
-            written = f"{draft.path}/rows"
-            grouped = rows.hint("rebalance", self.day_column) if self.day_column else rows
-            grouped.write.save(written, format=self.format, partitionBy=self.day_column)
-            new, old = self._entries(written), self._entries(self.path)
+        with self._draft(rows) as draft:
+            new, old = self._drafted(draft), self._folder().matching(self._entry_pattern())
             if days is not None:
-                old &= new | {f"{self.day_column}={day}" for day in days}
-            unchanged = self._unchanged(written, new, old, rows.schema)
-            self._swap(old - unchanged, new - unchanged, written)
-        finally:
-            draft.remove()
-        return self.read(rows.schema)
+                old &= new | self._partitions(days)
+            unchanged = self._unchanged(f"{draft.path}/new", new, old, rows.schema)
+            for name in new & unchanged:
+                draft.discard(f"new/{name}")
+            self._swap(old - unchanged, draft)
+        return self._rows(rows.schema)
 
-    def _swap(self, old: set[str], new: set[str], written: str) -> None:
-        """Put the new entries in the place of the old ones, or else put back what has been moved."""
-        set_aside = f"{self.path}/_replaced/{uuid.uuid4().hex}"
-        place, draft, replaced = (Folder(self.spark, path) for path in (self.path, written, set_aside))
-        try:
-            place.move(old, replaced.path)
-            draft.move(new, place.path)
-        except BaseException:
-            place.move(new - self._entries(written), draft.path)
-            replaced.move(replaced.names(), place.path)
-            raise
-
-    def _entries(self, path: str) -> set[str]:
-        prefix = f"{self.day_column}=" if self.day_column else "part-"
-        return {name for name in Folder(self.spark, path).names() if name.startswith(prefix)}
-
-    def _load(self, path: str, schema: StructType, entries: Iterable[str] | None = None) -> DataFrame:
-        paths = path if entries is None else [f"{path}/{name}" for name in entries]
-        stored = self.spark.read.load(paths, format=self.format, schema=schema, basePath=path, pathGlobFilter="part-*")
-        return stored.selectExpr(*(f"`{name}`" for name in schema.names))
+    def read_for_update(self, days: Iterable[date] | None = None) -> DataFrame:
+        """`read` for the job that writes the folder, which may compute the new rows from these."""
+        self.recover()
+        return self.read(days)
+
+    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Insert rows, or replace those with the same key. A key's day must not change. `rows` is read repeatedly."""
+        days = days_in(rows, self.partition_column) if self.partition_column else None
+        self.replace(rows.unionByName(self.read_for_update(days).join(rows, list(key), "left_anti")), days)
+
+    def versions(self) -> DataFrame:
+        """Each `day` with a `version` that changes when its rows do. Only the names of the files are read."""
+        if not self._partitions():
+            return no_rows(self.spark, "day date, version string")
+        files = self.spark.read.load(self.path, "binaryFile", pathGlobFilter="part-*")
+        named = files.selectExpr(f"date({self.partition_column}) AS day", "_metadata.file_name")
+        return named.groupBy("day").agg(rows_digest("file_name").alias("version"))
 
     def _unchanged(self, written: str, new: set[str], old: set[str], schema: StructType) -> set[str]:
         """The entries that hold the same rows in the draft as in place."""
-        if self.day_column:
-            new = old = {name for name in new & old if self._is_in_format(self._files_in(name))}
-        if not (new and old) or not (self.day_column or self._is_in_format(old)):
+        column = self.partition_column
+        if column:
+            new = old = {name for name in new & old if self._is_in_format(self._folder(name).names())}
+        if not (new and old) or not (column or self._is_in_format(old)):
             return set()
-        entry = F.expr(f"'{self.day_column}=' || {self.day_column}" if self.day_column else "''")
+        entry = F.expr(f"'{column}=' || {column}" if column else "''")
         drafted, present = (
-            set(self._load(path, schema, entries).groupBy(entry).agg(rows_digest(*schema.names)).collect())
+            self._load(path, schema, entries).groupBy(entry).agg(rows_digest(*schema.names))
             for path, entries in ((written, new), (self.path, old))
         )
-        if self.day_column:
-            return {name for name, _ in drafted & present}
-        return new | old if drafted == present else set()
-
-    def _files_in(self, entry: str) -> list[str]:
-        return Folder(self.spark, f"{self.path}/{entry}").names()
+        alike = {name for name, _ in drafted.intersect(present).collect()}
+        return alike if column or not alike else new | old
 
     def _is_in_format(self, files: Iterable[str]) -> bool:
         return all(f".{self.format}" in name for name in files)
+
+
+class Appended(ResultFolder):
+    """A folder that grows by numbered batches, each in subfolders of its own. Other readers see a column `batch`."""
+
+    def append(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Add a batch, in place of any earlier attempt at it, and return its rows as stored."""
+        with self._draft(rows.withColumn("batch", F.lit(batch))) as draft:
+            added = self._drafted(draft)
+            self._swap(self._folder().matching(self._entry_pattern(batch)), draft)
+        return self._load(self.path, rows.schema, added)
+
+    def read_batch(self, batch: int) -> DataFrame:
+        """The rows of one batch."""
+        return self._load(self.path, self._columns(), self._folder().matching(self._entry_pattern(batch)))
+
+    def read_before(self, batch: int, days: Iterable[date] | None = None) -> DataFrame:
+        """`read` without the given batch and later ones, which is what a repeat of that batch must see."""
+        return self._rows(self._columns().add("batch", "long"), days).where(F.col("batch") < batch).drop("batch")
+
+    def batches(self, day: date | str = "*") -> list[int]:
+        """The numbers of the batches that have added rows, to one day if it is given, in order."""
+        entries = self._folder().matching(self._entry_pattern(day=day))
+        return sorted({int(name.rpartition("=")[2]) for name in entries})
+
+    def stream(self, days: Iterable[date] | None = None) -> DataFrame:
+        """The rows as a stream, of the given days only if any are named."""
+        day = "*" if days is None else f"{{{','.join(map(str, days))}}}"
+        reader = self.spark.readStream.schema(self._columns().add("batch", "long")).options(**EVERY_FILE)
+        return reader.load(f"{self.path}/{self._entry_pattern(day=day)}", self.format, basePath=self.path).drop("batch")
+
+    def _entry_pattern(self, batch: int | str = "*", day: date | str = "*") -> str:
+        return f"{self.partition_column}={day}/batch={batch}" if self.partition_column else f"batch={batch}"
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        rows.write.save(path, format=self.format, partitionBy=[*filter(None, [self.partition_column]), "batch"])
+
+
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table that the optimiser knows to be empty."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in fields)
+    return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")

@@ -1,6 +1,6 @@
 """Structured Streaming jobs on a live feed.
 
-Reports arrive days late and none may be lost, so no job sets a watermark. State that grows with hours or vessels
-lives in Spark's state store. State that grows with the pings lives in tables kept by day, of which a batch reads
-only the days it touches.
+Progress is in Spark's checkpoints, and results are plain folders. State that grows with hours or vessels lives in
+Spark's state store. Jobs that must accept reports however late they come set no watermark, and keep what grows with
+the pings in folders by day, of which a batch reads only the days it touches.
 """

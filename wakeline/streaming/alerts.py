@@ -14,6 +14,11 @@ from wakeline.schemas import PING_KEY
 from wakeline.sources.scratch import cached
 from wakeline.streaming.job import FeedJob
 
+_POSITION = "struct<ts: timestamp, lat: double, lon: double>"
+_SPELL_SCHEMA = f"mmsi bigint, first {_POSITION}, last {_POSITION}, end_ts timestamp, gap_s bigint, alert_state string"
+_NAME_SCHEMA = "mmsi bigint, vessel_name string, first_ts timestamp"
+_NEW_NAME_SCHEMA = "mmsi bigint, vessel_name string, name_no bigint, first_ts timestamp, previous_name string"
+
 
 class GoingDarkAlerts(FeedJob):
     """Raises an `open` alert when a vessel falls silent, and makes it `closed` when the vessel is heard again.
@@ -21,26 +26,26 @@ class GoingDarkAlerts(FeedJob):
     The table holds one row per spell in which a vessel was heard without a gap, with the silence that follows it.
     Late reports lengthen, join or add spells, which corrects or withdraws alerts. Silence is measured against the
     newest report of the whole feed. Spells are kept by the day their silence ends, since no report can affect a
-    silence that ended before it.
+    silence that ended before it. Reports that were merged before change no spell, so a batch may be repeated.
     """
 
     def __init__(self, spark: SparkSession, folder: str, limits: Limits = DEFAULT_LIMITS):
         super().__init__(spark, folder)
         self.limits = limits
-        self.spells = self._table("spells", "end_date")
+        self.spells = self._published("spells", _SPELL_SCHEMA, "end_date")
 
     def prepare(self, pings: DataFrame) -> DataFrame:
         return valid_pings(pings).select(*PING_KEY)
 
-    def process(self, batch: DataFrame, step: int) -> None:
-        table = self.spells.at_step(step)
+    def process(self, batch: DataFrame, number: int) -> None:
+        [heard_until_s] = self.spells.read_for_update([date.max]).agg(F.max(F.unix_seconds("last.ts"))).first()
         first_day, now_s = batch.select(
             F.coalesce(F.min(utc_date("ts")), F.lit(date.max)),
-            F.greatest(F.max(F.unix_seconds("ts")), F.lit(table.note().get("now_s"))),
+            F.greatest(F.max(F.unix_seconds("ts")), F.lit(heard_until_s)),
         ).first()
-        days = [day for day in table.days() if day >= first_day]
+        days = [day for day in self.spells.days() if day >= first_day]
         heard = heard_periods(batch, self.limits).drop("period")
-        spells = self._joined_up(heard.unionByName(table.read_like(heard, days)))
+        spells = self._joined_up(heard.unionByName(self.spells.read(days).select(*heard.columns)))
         end_ts = F.lead("first.ts").over(Window.partitionBy("mmsi").orderBy("spell_no"))
         silences = spells.select("mmsi", "first", "last", end_ts.alias("end_ts")).withColumns(
             {
@@ -49,7 +54,7 @@ class GoingDarkAlerts(FeedJob):
             }
         )
         state = f"CASE WHEN end_ts IS NOT NULL THEN 'closed' WHEN gap_s > {self.limits.gap_s} THEN 'open' END"
-        table.replace_days(silences.selectExpr("*", f"{state} AS alert_state"), days, {"now_s": now_s})
+        self.spells.replace(silences.selectExpr("*", f"{state} AS alert_state"), days)
 
     def result(self) -> DataFrame:
         return (
@@ -78,16 +83,16 @@ class IdentityAlerts(FeedJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.names = self._table("names")
-        self.alerts = self._table("alerts")
+        self.names = self._published("names", _NAME_SCHEMA)
+        self.alerts = self._published("alerts", _NEW_NAME_SCHEMA)
 
     def prepare(self, pings: DataFrame) -> DataFrame:
         return identity.first_uses(valid_pings(pings))
 
-    def process(self, batch: DataFrame, step: int) -> None:
+    def process(self, batch: DataFrame, number: int) -> None:
         with cached(batch) as used:
-            self.names.at_step(step).upsert(used, ["mmsi", "vessel_name"])
-        self.alerts.at_step(step).replace(identity.new_names(self.names.read()))
+            self.names.upsert(used, ["mmsi", "vessel_name"])
+        self.alerts.replace(identity.new_names(self.names.read()))
 
     def result(self) -> DataFrame:
         return self.alerts.read()

@@ -1,151 +1,135 @@
 """Alerts that are never withdrawn, and so are raised only for days that are complete."""
 
 from abc import abstractmethod
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.config import DEFAULT_LIMITS, Limits
-from wakeline.functions.clock import seconds_between, utc_date
 from wakeline.operators import rules
-from wakeline.operators.cleaning import valid_pings
-from wakeline.operators.runs import Runs, idle_run, port_visit
+from wakeline.operators.cleaning import is_on_time, valid_pings
+from wakeline.operators.runs import Runs, port_visit
 from wakeline.operators.tracks import Tracks, last_positions
-from wakeline.schemas import PING_KEY, TRACK_ORDER
+from wakeline.schemas import PING_KEY, PING_KEY_SCHEMA, PING_SCHEMA, TRACK_ORDER
 from wakeline.sources.scratch import stage
-from wakeline.sources.table import Table
-from wakeline.streaming.ordered import OrderedJob
+from wakeline.streaming.job import FeedJob
 
 _VISIT_SO_FAR = (*TRACK_ORDER, "pings", "heard_sides", "closest_km", "min_sog")
 
 
-class DailyRule(OrderedJob):
+class DailyRule(FeedJob):
     """Applies a rule day by day to a feed whose files come in date order, with their rows in any order.
 
-    Rows that come in the file of their own day wait until a later day begins, or until `finish`. A complete day is
-    judged together with one row per vessel `carried` over from the days before. All other rows are `set_aside`.
+    The rows of the newest file are `held` until a later file begins; to end a feed, land any row with a later
+    `file_date`. Rows that do not come in the file of their own day, or come after it was closed, are `set_aside`.
     """
 
-    waits_for_whole_days = True
-    columns: tuple[str, ...] = ()
-
     def __init__(self, spark: SparkSession, folder: str, limits: Limits = DEFAULT_LIMITS):
         super().__init__(spark, folder)
         self.limits = limits
-        self.alerts = self._table("alerts")
-        self.set_aside = self._table("set_aside")
-        self.carried = self._table("carried")
+        self.held = self._appended("held", f"{PING_KEY_SCHEMA}, sog double, file_date date", "file_date")
+        self.set_aside = self._appended("set_aside", PING_SCHEMA)
 
     @abstractmethod
-    def judge(self, pings: DataFrame, carried: Table) -> tuple[DataFrame, DataFrame]:
-        """Return the final alerts of some complete days, and what to carry on to the next."""
-
-    def shown(self, alerts: DataFrame, carried: DataFrame) -> DataFrame:
-        """The result, given the final alerts and what is carried on."""
-        return alerts
+    def close_days(self, pings: DataFrame, next_day: date, number: int) -> None:
+        """Judge the valid pings of the days that batch `number` has completed, which end where `next_day` begins."""
 
     def prepare(self, pings: DataFrame) -> DataFrame:
         return pings
 
-    def admit(self, batch: DataFrame, step: int) -> DataFrame:
-        on_time = (F.col("file_date") == utc_date("ts")).eqNullSafe(True)
-        if last_judged := self.done_through():
-            on_time &= F.expr(f"file_date > DATE '{last_judged}'")
-        self.set_aside.at_step(step).append(batch.where(~on_time))
-        return valid_pings(batch.where(on_time)).select(*PING_KEY, *self.columns, "file_date")
+    def process(self, batch: DataFrame, number: int) -> None:
+        open_day = self._open_day(number)
+        self.set_aside.append(batch.where(~is_on_time(open_day)), number)
+        rows = batch.where(f"file_date >= DATE '{open_day}'").select(*PING_KEY, "sog", "file_date")
+        newest_day = rows.agg(F.max("file_date")).first()[0] or open_day
+        self.held.append(rows.where(f"file_date = DATE '{newest_day}'"), number)
+        if newest_day > open_day:
+            complete = self.held.read([open_day]).unionByName(rows.where(f"file_date < DATE '{newest_day}'"))
+            self.close_days(_usable(complete), newest_day, number)
+
+    def open_pings(self) -> DataFrame:
+        """The valid pings of the newest day, of which more may follow."""
+        batches = self.batches_done()
+        return _usable(self.held.read_before(batches, [self._open_day(batches)]))
+
+    def _open_day(self, number: int) -> date:
+        """The newest `file_date` of the batches before one."""
+        newest_first = reversed(self.held.days())
+        return next((day for day in newest_first if any(batch < number for batch in self.held.batches(day))), date.min)
+
 
-    def take_turn(self, rows: DataFrame, turn: int) -> None:
-        alerts, carried = self.judge(rows.drop("file_date"), self.carried.at_step(turn))
-        self.alerts.at_step(turn).append(alerts)
-        self.carried.at_step(turn).replace(carried)
+class _RuleOnSteps(DailyRule):
+    """A rule that needs each vessel's last ping, however old. The batch that closes days leaves it in `carried`."""
+
+    alert_schema: str
+    carried_schema: str
+
+    def __init__(self, spark: SparkSession, folder: str, limits: Limits = DEFAULT_LIMITS):
+        super().__init__(spark, folder, limits)
+        self.alerts = self._appended("alerts", self.alert_schema)
+        self.carried = self._appended("carried", self.carried_schema)
+
+    @abstractmethod
+    def judge(self, pings: DataFrame, carried: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Return the final alerts of some complete days, and what to carry on to the next."""
+
+    def close_days(self, pings: DataFrame, next_day: date, number: int) -> None:
+        alerts, carried = self.judge(pings, self._carried_to(number))
+        self.alerts.append(alerts, number)
+        self.carried.append(carried, number)
 
     def result(self) -> DataFrame:
-        return self.shown(self._settled(self.alerts).read(), self._settled(self.carried).read())
+        return self.alerts.read_before(self.batches_done())
 
     def latest(self) -> DataFrame:
         """`result` as if the newest day were complete. That day is not stored as judged, so more of it may follow."""
-        alerts, carried = self.judge(self.waiting.read().drop("file_date"), self._settled(self.carried))
-        return self.shown(self._settled(self.alerts).read().unionByName(alerts), carried)
-
-    def finish(self) -> DataFrame:
-        """With the stream stopped, declare that the newest day is complete too, and return the `result`."""
-        self._work_off(self.waiting.days())
-        return self.result()
+        alerts, _ = self.judge(self.open_pings(), self._carried_to(self.batches_done()))
+        return self.result().unionByName(alerts)
 
-    def _settled(self, table: Table) -> Table:
-        return table.at_step(self.turns_taken())
+    def _carried_to(self, number: int) -> DataFrame:
+        return self.carried.read_batch(max((batch for batch in self.carried.batches() if batch < number), default=-1))
 
 
-class SpeedAlerts(DailyRule):
+class SpeedAlerts(_RuleOnSteps):
     """Impossible moves. Each vessel's last position is carried over, so moves between two files are seen."""
 
-    def judge(self, pings: DataFrame, carried: Table) -> tuple[DataFrame, DataFrame]:
-        pings = pings.unionByName(carried.read_like(pings))
+    alert_schema = f"""{PING_KEY_SCHEMA}, end_ts timestamp, end_lat double, end_lon double, elapsed_s bigint, km double,
+        implied_kn double"""
+    carried_schema = PING_KEY_SCHEMA
+
+    def judge(self, pings: DataFrame, carried: DataFrame) -> tuple[DataFrame, DataFrame]:
+        pings = pings.select(*PING_KEY).unionByName(carried)
         return rules.speed_inconsistency(Tracks.from_raw(pings), self.limits), last_positions(pings)
 
 
-class _RuleWithPorts(DailyRule):
-    """A rule that reads speeds and the port context."""
+class PassageAlerts(_RuleOnSteps):
+    """Passages through a port's zone without a stop. Each vessel's last ping is carried over, with its visit."""
 
-    columns = ("sog",)
+    alert_schema = f"""{PING_KEY_SCHEMA}, end_ts timestamp, port_id bigint, port_name string, pings bigint,
+        closest_km double"""
+    carried_schema = f"""{PING_KEY_SCHEMA}, visit struct<ts: timestamp, lat: double, lon: double, pings: bigint,
+        heard_sides: bigint, closest_km: double, min_sog: double>"""
 
     def __init__(self, spark: SparkSession, folder: str, ports: DataFrame, limits: Limits = DEFAULT_LIMITS):
         super().__init__(spark, folder, limits)
         self.ports = ports
 
-    def _tracks(self, pings: DataFrame) -> Tracks:
-        return Tracks.from_raw(pings, "sog").with_ports(self.ports)
-
-
-class LoiteringAlerts(_RuleWithPorts):
-    """Loitering. A run that nothing has ended yet is carried over, and shows in the result once it is long enough."""
-
-    def judge(self, pings: DataFrame, carried: Table) -> tuple[DataFrame, DataFrame]:
-        unfinished = carried.read_like(pings.selectExpr(*PING_KEY, "ts AS end_ts", "0L AS pings"))
-        # A carried run takes part as one idle ping at its last time, so the usual rule decides whether it goes on.
-        stand_ins = unfinished.selectExpr("mmsi", "end_ts AS ts", "lat", "lon", "0D AS sog")
-        found = Runs(self._tracks(pings.unionByName(stand_ins))).find(idle_run(self.limits))
-        earlier = unfinished.selectExpr(
-            "mmsi", "end_ts AS ts", "lat", "lon", "ts AS began", "pings - 1 AS earlier_pings"
-        )
-        runs = stage(
-            found.join(earlier, list(PING_KEY), "full").selectExpr(
-                "mmsi",
-                "coalesce(began, ts) AS ts",
-                "lat",
-                "lon",
-                "coalesce(end_ts, ts) AS end_ts",
-                "coalesce(pings, 1) + coalesce(earlier_pings, 0) AS pings",
-                "coalesce(is_last, false) AS going",
-            )
-        )
-        return self._loitering(runs.where("NOT going")), runs.where("going").drop("going")
-
-    def shown(self, alerts: DataFrame, carried: DataFrame) -> DataFrame:
-        return alerts.unionByName(self._loitering(carried))
-
-    def _loitering(self, runs: DataFrame) -> DataFrame:
-        measured = runs.select(*PING_KEY, "end_ts", seconds_between("ts", "end_ts").alias("duration_s"), "pings")
-        return measured.where(rules.is_loitering(self.limits))
-
-
-class PassageAlerts(_RuleWithPorts):
-    """Passages through a port's zone without a stop. Each vessel's last ping is carried over, with its visit."""
-
-    def judge(self, pings: DataFrame, carried: Table) -> tuple[DataFrame, DataFrame]:
-        pings = pings.unionByName(carried.read_like(pings))
-        tracks = self._tracks(pings)
+    def judge(self, pings: DataFrame, carried: DataFrame) -> tuple[DataFrame, DataFrame]:
+        # The carried ping needs no speed, since its visit already accounts for that.
+        pings = pings.unionByName(carried.drop("visit"), allowMissingColumns=True)
+        tracks = Tracks.from_raw(pings, "sog").with_ports(self.ports)
         runs = Runs(tracks, rules.passage_measures(tracks, self.limits), constant=["port_id", "port_name"])
         visits = runs.find(port_visit()).select("mmsi", *_VISIT_SO_FAR, "end_ts", "port_id", "port_name", "is_last")
-        if carried.exists():
-            visits = _continued(visits, carried.read().select(*PING_KEY, "visit"))
-        visits = stage(visits)
+        visits = stage(_continued(visits, carried))
 
         alerts = visits.where(rules.is_passage(self.limits)).select(*rules.PASSAGE_COLUMNS)
         unfinished = visits.where("is_last").select("mmsi", F.struct(*_VISIT_SO_FAR).alias("visit"))
-        # The carried ping needs no speed, since its visit already accounts for that.
-        last_pings = last_positions(pings).withColumn("sog", F.lit(None).cast("double"))
-        return alerts, last_pings.join(unfinished, "mmsi", "left")
+        return alerts, last_positions(pings).join(unfinished, "mmsi", "left")
+
+
+def _usable(rows: DataFrame) -> DataFrame:
+    return valid_pings(rows.where(is_on_time())).drop("file_date")
 
 
 def _continued(visits: DataFrame, carried: DataFrame) -> DataFrame:

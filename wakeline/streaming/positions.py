@@ -13,11 +13,16 @@ from wakeline.operators.joins import lookup, measured
 from wakeline.operators.port_calls import recounted_port_traffic
 from wakeline.operators.ports import label_port_context
 from wakeline.operators.tracks import last_positions
-from wakeline.schemas import PING_KEY
+from wakeline.schemas import PING_KEY, PING_KEY_SCHEMA, WEATHER_RESPONSE_SCHEMA
 from wakeline.sources.days import days_in
+from wakeline.sources.published import no_rows
 from wakeline.sources.scratch import cached
 from wakeline.streaming.job import FeedJob
 
+_POSITION_SCHEMA = f"{PING_KEY_SCHEMA}, near_port boolean, port_id bigint, port_name string"
+_WINDOW_SCHEMA = "port_id bigint, window_start timestamp, pings bigint, vessels bigint, window_date date"
+_MATCH_SCHEMA = f"{PING_KEY_SCHEMA}, hour_ts timestamp, wind_kmh double, visibility_m double, weather_date date"
+
 
 class LatestPosition(FeedJob):
     """Keeps every vessel's newest position and the port it is in. A late report never moves a vessel back."""
@@ -27,14 +32,14 @@ class LatestPosition(FeedJob):
     def __init__(self, spark: SparkSession, folder: str, ports: DataFrame):
         super().__init__(spark, folder)
         self.ports = ports
-        self.positions = self._table("positions")
+        self.positions = self._published("positions", _POSITION_SCHEMA)
 
     def prepare(self, pings: DataFrame) -> DataFrame:
         return last_positions(valid_pings(pings))
 
-    def process(self, batch: DataFrame, step: int) -> None:
+    def process(self, batch: DataFrame, number: int) -> None:
         with cached(label_port_context(batch, self.ports).drop("port_km")) as moved:
-            self.positions.at_step(step).upsert(moved, ["mmsi"])
+            self.positions.upsert(moved, ["mmsi"])
 
     def result(self) -> DataFrame:
         return self.positions.read()
@@ -46,20 +51,20 @@ class PortTraffic(FeedJob):
     def __init__(self, spark: SparkSession, folder: str, ports: DataFrame):
         super().__init__(spark, folder)
         self.ports = ports
-        self.pings = self._table("pings", "ping_date")
-        self.windows = self._table("windows", "window_date")
+        self.pings = self._appended("pings", f"{PING_KEY_SCHEMA}, port_id bigint", "ping_date")
+        self.windows = self._published("windows", _WINDOW_SCHEMA, "window_date")
 
     def prepare(self, pings: DataFrame) -> DataFrame:
         return valid_pings(pings).select(*PING_KEY)
 
-    def process(self, batch: DataFrame, step: int) -> None:
+    def process(self, batch: DataFrame, number: int) -> None:
         in_port = label_port_context(batch, self.ports).where("near_port").select(*PING_KEY, "port_id").distinct()
-        added = self.pings.at_step(step).append(with_ping_date(in_port))
+        added = self.pings.append(with_ping_date(in_port), number)
         # Just after midnight, a ping also lies in windows that start the day before.
         days = days_in(added, F.explode(F.array("ping_date", utc_date("ts - INTERVAL 1 HOUR"))))
         pings = self.pings.read({*days, *(day + timedelta(days=1) for day in days)})
         with cached(recounted_port_traffic(pings, added).withColumn("window_date", utc_date("window_start"))) as counts:
-            self.windows.at_step(step).upsert(counts, ["port_id", "window_start"])
+            self.windows.upsert(counts, ["port_id", "window_start"])
 
     def result(self) -> DataFrame:
         return self.windows.read().drop("window_date")
@@ -75,25 +80,26 @@ class BadWeatherPings(FeedJob):
     def __init__(self, spark: SparkSession, folder: str, limits: Limits = DEFAULT_LIMITS):
         super().__init__(spark, folder)
         self.limits = limits
-        self.pings = self._table("pings", "weather_date")
-        self.readings = self._table("readings", "weather_date")
-        self.matches = self._table("matches", "weather_date")
+        readings = weather.latest_readings(weather.trusted_readings(no_rows(spark, WEATHER_RESPONSE_SCHEMA)))
+        self.pings = self._appended("pings", f"{PING_KEY_SCHEMA}, weather_date date", "weather_date")
+        self.readings = self._appended("readings", readings.schema.toNullable().toDDL(), "weather_date")
+        self.matches = self._published("matches", _MATCH_SCHEMA, "weather_date")
 
     def prepare(self, pings: DataFrame, responses: DataFrame) -> DataFrame:
         return valid_pings(pings).select(*PING_KEY).unionByName(responses, allowMissingColumns=True)
 
-    def process(self, batch: DataFrame, step: int) -> None:
+    def process(self, batch: DataFrame, number: int) -> None:
         weather_date = utc_date("hour_ts").alias("weather_date")
         pings = weather.with_weather_key(batch.where("mmsi IS NOT NULL")).select(*PING_KEY, weather_date)
         readings = weather.latest_readings(weather.trusted_readings(batch.where("mmsi IS NULL")))
-        new_pings = self.pings.at_step(step).append(pings)
-        new_readings = self.readings.at_step(step).append(readings.select("*", weather_date))
+        new_pings = self.pings.append(pings, number)
+        new_readings = self.readings.append(readings.select("*", weather_date), number)
         added = weather.with_weather_key(new_pings).unionByName(new_readings, allowMissingColumns=True)
         touched = measured(added.select(*weather.CELL_HOUR).distinct())
         days = days_in(touched, utc_date("hour_ts"))
-        fresh, table = self.matches_in(touched, days), self.matches.at_step(step)
-        others = lookup(weather.with_weather_key(table.read_like(fresh, days)), touched, weather.CELL_HOUR, "left_anti")
-        table.replace_days(fresh.unionByName(others.drop(*weather.CELL)), days)
+        stored = weather.with_weather_key(self.matches.read_for_update(days))
+        others = lookup(stored, touched, weather.CELL_HOUR, "left_anti").drop(*weather.CELL)
+        self.matches.replace(self.matches_in(touched, days).unionByName(others), days)
 
     def matches_in(self, cell_hours: DataFrame, days: list[date]) -> DataFrame:
         """Join the stored pings and readings of some cells and hours, which lie on the given days."""
