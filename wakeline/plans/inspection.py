@@ -1,6 +1,6 @@
 """A first look at new data: one day of pings, or an edition of the port list."""
 
-import logging
+import sys
 from dataclasses import dataclass
 from datetime import date
 
@@ -15,8 +15,6 @@ from wakeline.schemas import HARBOR_SIZES, PING_COLUMNS, SENTINELS
 from wakeline.sources.archives import ArchiveServer, calendar, day_manifest
 from wakeline.sources.port_csv import read_port_csv
 
-log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class Inspection:
@@ -30,13 +28,11 @@ class Inspection:
         """Column names and types, in order."""
         return profiling.declared_types(self.first_rows)
 
-    def log_layout(self) -> None:
-        """Write the columns and the first rows to the log, if that shows information."""
-        if not log.isEnabledFor(logging.INFO):
-            return
-        log.info("Columns: %s", ", ".join(f"{name} {spark_type}" for name, spark_type in self.first_rows.dtypes))
-        for (row,) in self.first_rows.select(F.to_json(F.struct("*"))).collect():
-            log.info("Row: %s", row)
+    def show_layout(self) -> None:
+        """Write the columns and the first rows to standard error, which keeps them apart from a job's output."""
+        columns = ", ".join(f"{name} {spark_type}" for name, spark_type in self.first_rows.dtypes)
+        first_rows = (f"Row: {row}" for (row,) in self.first_rows.select(F.to_json(F.struct("*"))).collect())
+        print(f"Columns: {columns}", *first_rows, sep="\n", file=sys.stderr)
 
 
 def fetch_and_profile_day(spark: SparkSession, day: str, server: ArchiveServer, raw_folder: str) -> Inspection:
@@ -55,7 +51,7 @@ def inspect_pings(raw: DataFrame) -> Inspection:
 
 def inspect_port_list(spark: SparkSession, csv_path: str) -> Inspection:
     """Profile a port list file, and break down its harbor sizes; each monthly edition can bring new oddities."""
-    ports = read_port_csv(spark, csv_path, missing_words=())
+    ports = read_port_csv(spark, csv_path)
     sizes = profiling.value_counts(ports, "harbor_size")
     unknown = profiling.out_of_domain_rows(sizes, "harbor_size", HARBOR_SIZES)
     size, no_pct = quoted(F.col("harbor_size")), F.lit(None)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.functions.csv_text import MISSING_WORDS, null_if_missing
+from wakeline.functions.csv_text import null_if_missing
 
 # The published headers of the columns in use, and our names for them.
 PUBLISHED_NAMES = {
@@ -13,6 +13,28 @@ PUBLISHED_NAMES = {
     "Harbor Size": "harbor_size",
 }
 
+# What spreadsheets, databases and C libraries write for a missing value.
+MISSING_WORDS = (
+    "NA",
+    "N/A",
+    "n/a",
+    "NULL",
+    "null",
+    "None",
+    "NaN",
+    "nan",
+    "-NaN",
+    "-nan",
+    "<NA>",
+    "#NA",
+    "#N/A",
+    "#N/A N/A",
+    "1.#IND",
+    "-1.#IND",
+    "1.#QNAN",
+    "-1.#QNAN",
+)
+
 # Trimming would hide the single space that the list writes for an unknown value.
 DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
