@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from wakeline.config import Limits
 from wakeline.operators.reports import flags_by_type
 from wakeline.plans import inspection
+from wakeline.plans.archive_store import ArchiveStore
 from wakeline.plans.dashboard import Dashboard
 from wakeline.plans.full_run import FullRun
 from wakeline.plans.weather_store import WeatherStore
@@ -154,8 +155,9 @@ def _copy_to_database(options: argparse.Namespace) -> None:
 
 def _archive_server(options: argparse.Namespace) -> archives.ArchiveServer:
     if options.archives_of:
-        return archives.kept_archives(build_session(), f"{options.archives_of}/archives")
-    return archives.live_archives(options.archive_url, keep_in=f"{options.folder}/archives")
+        return ArchiveStore(build_session(), f"{options.archives_of}/archives").serve
+    store = ArchiveStore(build_session(), f"{options.folder}/archives")
+    return store.in_front_of(archives.live_archives(options.archive_url))
 
 
 def _stored_rows(path: str) -> DataFrame:

@@ -18,6 +18,16 @@ class Folder:
         self._to_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._to_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def full_path(self) -> str:
+        """The path with its file system, so that it means the same in a catalog or on another machine."""
+        return self._fs.makeQualified(self._to_path(self.path)).toString()
+
+    @property
+    def uri(self) -> str:
+        """The `full_path` with special characters escaped."""
+        return self._fs.makeQualified(self._to_path(self.path)).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether there is a folder, and not a plain file, at the path."""
         path = self._to_path(self.path)
