@@ -27,6 +27,16 @@ def distance_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
     return f"({2 * EARTH_RADIUS_KM}D * nanvl(asin(sqrt({haversine})), pi() / 2))"
 
 
+def cartesian_sql(lat: str, lon: str) -> list[str]:
+    """Kilometres from the Earth's centre along three axes. No axis differs by more than the surface distance."""
+    from_axis = f"{EARTH_RADIUS_KM}D * cos(radians({lat}))"
+    return [
+        f"{from_axis} * cos(radians({lon}))",
+        f"{from_axis} * sin(radians({lon}))",
+        f"{EARTH_RADIUS_KM}D * sin(radians({lat}))",
+    ]
+
+
 def knots(km: str, seconds: str) -> Column:
     """The speed that covers a distance in a time; null when no time passes."""
     return F.expr(f"try_divide({km} / {KM_PER_NAUTICAL_MILE}D * 3600, {seconds})")

@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.config import DEFAULT_LIMITS, PAIR_BLOCK_ROWS, Limits, shuffle_partitions
+from wakeline.config import DEFAULT_LIMITS, Limits
 from wakeline.functions.clock import HOUR_S, seconds_between
-from wakeline.functions.geo import EARTH_RADIUS_KM, distance_km
+from wakeline.functions.geo import cartesian_sql, distance_km
 from wakeline.operators.graphs import both_ways, nearest_sources
-from wakeline.operators.joins import lookup
+from wakeline.operators.joins import join_in_parts
 from wakeline.sources.scratch import stage
 
 _PAIR_KEY = ("a.mmsi AS mmsi_a", "a.ts AS ts_a", "b.mmsi AS mmsi_b", "b.ts AS ts_b")
@@ -63,7 +63,8 @@ def _overlapping_pairs(
     axes = [("unix_seconds(ts)", "unix_seconds(ts)", f"unix_seconds(end_ts) - {min_overlap_s}", _BLOCK_S)]
     for place in places:
         axes += [
-            (km, f"{km} - {radius_km}D", f"{km} + {radius_km}D", _BLOCK_RADII * radius_km) for km in _cartesian(*place)
+            (km, f"{km} - {radius_km}D", f"{km} + {radius_km}D", _BLOCK_RADII * radius_km)
+            for km in cartesian_sql(*place)
         ]
     block = [f"axis_{number}" for number in range(len(axes))]
     later = episodes.withColumn("later", F.struct(*columns))
@@ -75,7 +76,7 @@ def _overlapping_pairs(
         )
 
     return (
-        _join_in_parts(later.select(*block, "later"), earlier.select(*block, "earlier"), block)
+        join_in_parts(later.select(*block, "later"), earlier.select(*block, "earlier"), block)
         .where("earlier.mmsi != later.mmsi AND (earlier.ts, earlier.mmsi) < (later.ts, later.mmsi)")
         .selectExpr(
             "least(earlier, later) AS a",
@@ -86,30 +87,3 @@ def _overlapping_pairs(
         .withColumn("overlap_s", seconds_between("overlap_start", "overlap_end"))
         .where(f"overlap_s >= {min_overlap_s}")
     )
-
-
-def _join_in_parts(later: DataFrame, earlier: DataFrame, block: list[str]) -> DataFrame:
-    """Join on the block, salting crowded blocks. Spark judges skew by input, and would miss their large output."""
-    spark = later.sparkSession
-    crowded = (
-        later.groupBy(*block)
-        .agg(F.ceil(F.count("*") / PAIR_BLOCK_ROWS.get(spark)).alias("parts"))
-        .where("parts > 1")
-    )
-    later = lookup(later, crowded, block).selectExpr(
-        *block, "later", "pmod(xxhash64(later), coalesce(parts, 1)) AS part"
-    )
-    earlier = lookup(earlier, crowded, block).selectExpr(
-        *block, "earlier", "explode(sequence(0, coalesce(parts, 1) - 1)) AS part"
-    )
-    return later.repartition(shuffle_partitions(spark), *block, "part").join(earlier.hint("merge"), [*block, "part"])
-
-
-def _cartesian(lat: str, lon: str) -> list[str]:
-    """Kilometres from the Earth's centre along three axes. No axis differs by more than the surface distance."""
-    from_axis = f"{EARTH_RADIUS_KM}D * cos(radians({lat}))"
-    return [
-        f"{from_axis} * cos(radians({lon}))",
-        f"{from_axis} * sin(radians({lon}))",
-        f"{EARTH_RADIUS_KM}D * sin(radians({lat}))",
-    ]

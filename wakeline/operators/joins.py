@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.config import MAX_BROADCAST_ROWS
+from wakeline.config import MAX_BROADCAST_ROWS, PAIR_BLOCK_ROWS, shuffle_partitions
 from wakeline.sources.scratch import stage
 
 
@@ -33,3 +33,18 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     keys = {name: f"_lookup_{name}" for name in on}
     matches = F.expr(" AND ".join(f"`{name}` <=> `{key}`" for name, key in keys.items()))
     return rows.join(table.withColumnsRenamed(keys), matches, how).drop(*keys.values())
+
+
+def join_in_parts(divided: DataFrame, copied: DataFrame, block: Sequence[str]) -> DataFrame:
+    """Join on the block, salting crowded blocks. Spark judges skew by input, and would miss their large output."""
+    spark = divided.sparkSession
+    crowded = (
+        divided.groupBy(*block)
+        .agg(F.ceil(F.count("*") / PAIR_BLOCK_ROWS.get(spark)).alias("parts"))
+        .where("parts > 1")
+    )
+    parts = F.coalesce("parts", F.lit(1))
+    own_part, every_part = F.pmod(F.xxhash64(*divided.columns), parts), F.explode(F.sequence(F.lit(0), parts - 1))
+    divided = lookup(divided, crowded, block).select(*divided.columns, own_part.alias("part"))
+    copied = lookup(copied, crowded, block).select(*copied.columns, every_part.alias("part"))
+    return divided.repartition(shuffle_partitions(spark), *block, "part").join(copied.hint("merge"), [*block, "part"])
