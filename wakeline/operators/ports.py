@@ -68,12 +68,17 @@ def port_radius(ports: DataFrame, radius: Radius = HARBOR_RADIUS_KM) -> DataFram
 
 def port_proximity(positions: DataFrame, ports: DataFrame, radius: Radius = HARBOR_RADIUS_KM) -> DataFrame:
     """One row per position and port whose zone holds it."""
-    placed, zones, zone_rows = _on_one_grid(positions, ports, radius)
+    return ports_around(positions, ports, radius).drop("port_lat", "port_lon")
+
+
+def ports_around(positions: DataFrame, ports: DataFrame, radius: Radius, margin_km: float = 0.0) -> DataFrame:
+    """One row per position and port whose zone is at most `margin_km` away, with where the port lies."""
+    placed, zones, zone_rows = _on_one_grid(positions, ports, radius, margin_km)
     return (
         lookup(placed, broadcast_if_small(zones, zone_rows), ["_cell"], "inner")
         .withColumn("port_km", distance_km("lat", "lon", "port_lat", "port_lon"))
-        .where("port_km <= radius_km")
-        .select(*positions.columns, "port_id", "port_name", "radius_km", "port_km")
+        .where(f"port_km <= radius_km + {margin_km}D")
+        .select(*positions.columns, "port_id", "port_name", "radius_km", "port_km", "port_lat", "port_lon")
     )
 
 
@@ -141,15 +146,18 @@ def harbor_size_check(editions: DataFrame) -> DataFrame:
     return counts.selectExpr("*", "null_sizes + blank_sizes + other_sizes = 0 AS all_recognised")
 
 
-def _on_one_grid(positions: DataFrame, ports: DataFrame, radius: Radius) -> tuple[DataFrame, DataFrame, int]:
+def _on_one_grid(
+    positions: DataFrame, ports: DataFrame, radius: Radius, margin_km: float = 0.0
+) -> tuple[DataFrame, DataFrame, int]:
     """The positions with their `_cell`, the ports once per `_cell` of their zone, and how many rows the latter are.
 
-    Cells grow with the zones.
+    Zones are widened by `margin_km`, and cells grow with the zones.
     """
-    widest_km = max(radius.values()) if isinstance(radius, Mapping) else radius
+    widest_km = margin_km + (max(radius.values()) if isinstance(radius, Mapping) else radius)
     cell_deg = max(size for size in _ZONE_CELL_DEG if size * KM_PER_DEGREE <= widest_km or size == _ZONE_CELL_DEG[0])
     located = project_ports(ports).where(on_globe("port_lat", "port_lon"))
-    circles, circle = located.withColumn("radius_km", zone_radius_km(radius)), ("port_lat", "port_lon", "radius_km")
+    circles = located.withColumn("radius_km", zone_radius_km(radius))
+    circle = ("port_lat", "port_lon", f"(radius_km + {margin_km}D)")
     zones = circles.withColumn("_cell", F.explode(covering_cells(*circle, cell_deg)))
     [zone_rows] = circles.agg(F.sum(covering_cell_count(*circle, cell_deg))).first()
     return positions.withColumn("_cell", cell_id("lat", "lon", cell_deg)), zones, zone_rows or 0

@@ -90,6 +90,11 @@ def is_impossible(km: str = "km", seconds: str = "elapsed_s", limits: Limits = D
     return F.expr(f"{km} >= {limits.jitter_km}D AND {too_fast}")
 
 
+def is_sailed(limits: Limits = DEFAULT_LIMITS) -> Column:
+    """Whether a move shows where the vessel was meanwhile: it takes time, and is neither a gap nor impossible."""
+    return (F.col("elapsed_s") >= 1) & ~is_gap(limits=limits) & ~is_impossible(limits=limits)
+
+
 def impossible_between(earlier: str, later: str, limits: Limits = DEFAULT_LIMITS) -> Column:
     """`is_impossible` for two pings whose `ts`, `lat` and `lon` carry the given prefixes."""
     km = distance_sql(f"{earlier}lat", f"{earlier}lon", f"{later}lat", f"{later}lon")

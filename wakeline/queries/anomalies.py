@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.operators import encounters, rules, transmitters, weather
+from wakeline.operators import encounters, handovers, meetings, rules, transmitters, weather
 from wakeline.operators.cleaning import clean_columns, valid_pings
 from wakeline.operators.events import EVENT_KEY
 from wakeline.operators.ports import label_port_context
@@ -43,6 +43,13 @@ def identity_inconsistency(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.identity_inconsistency(clean_columns(inputs.pings(spark, data_dir), "vessel_name"))
 
 
+def mmsi_handovers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vessels that may have switched MMSI: one track ends for good and another begins nearby soon after."""
+    found = handovers.mmsi_handovers(inputs.pings(spark, data_dir))
+    labelled = label_port_context(found, inputs.ports(spark, data_dir))
+    return labelled.select("old_mmsi", "new_mmsi", "ts", "lat", "lon", "near_port", "end_ts", "elapsed_s", "km")
+
+
 def port_approach_no_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vessels that entered a port's zone and left it without stopping."""
     return rules.port_approach_no_arrival(labelled_tracks(spark, data_dir, "sog"))
@@ -83,6 +90,11 @@ def ship_to_ship(spark: SparkSession, data_dir: str) -> DataFrame:
     return encounters.ship_to_ship(loitering(spark, data_dir))
 
 
+def meetings_under_way(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Possible transfers between moving vessels: two that sail side by side in open water for a quarter of an hour."""
+    return meetings.meetings_under_way(labelled_tracks(spark, data_dir))
+
+
 def dark_rendezvous(spark: SparkSession, data_dir: str) -> DataFrame:
     """Possible hidden transfers: two vessels that fall silent near each other at sea and reappear near each other."""
     gaps = label_port_context(going_dark(spark, data_dir), inputs.ports(spark, data_dir))

@@ -5,10 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.operators import port_calls, ports
+from wakeline.operators import port_calls, ports, zone_crossings
 from wakeline.operators.cleaning import clean_columns
 from wakeline.plans.registries import PortRegistry
-from wakeline.queries.shared import HOLD_OUT_FROM, labelled_tracks
+from wakeline.queries.shared import HOLD_OUT_FROM, clean_tracks, labelled_tracks
 from wakeline.sources import inputs
 from wakeline.sources.days import days_in
 from wakeline.sources.scratch import new_folder, stage
@@ -62,6 +62,11 @@ def port_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return port_calls.port_visits(labelled_tracks(spark, data_dir, "sog"))
 
 
+def port_zone_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vessels that pass through a port's zone between two pings, neither of which lies inside."""
+    return zone_crossings.port_zone_crossings(clean_tracks(spark, data_dir), inputs.ports(spark, data_dir))
+
+
 def port_daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each port's days: arrivals, vessels, time spent and peak occupancy."""
     return port_calls.port_daily_traffic(port_visits(spark, data_dir))
