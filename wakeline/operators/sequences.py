@@ -85,6 +85,14 @@ class Sequences:
         cuts = tuple({tuple(json.loads(cut).items()): cut for cut in probed}.values())
         return cls(key, order, tuple(cuts_by_key), cuts, positions.schema, has_large_tie=len(cuts) < len(probed))
 
+    @classmethod
+    def cut_at(cls, cut_rows: DataFrame, key: str, order: Sequence[str]) -> "Sequences":
+        """An earlier plan again, from the rows at which it began new slices."""
+        positions = cut_rows.select(key, *order)
+        as_json = F.to_json(F.struct(key, *order), _EXACT_JSON)
+        found = positions.orderBy(key, *order).select(key, as_json).collect()
+        return cls(key, tuple(order), tuple(dict(found)), tuple(cut for _, cut in found), positions.schema)
+
     @property
     def group(self) -> tuple[str, ...]:
         """The columns that name a slice. Grouping by these and more needs no shuffle after a `window`."""
@@ -189,6 +197,31 @@ class Sequences:
         return F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(self.position_type), _EXACT_JSON)
 
 
+class BucketedSequences(Sequences):
+    """Sequences in which every key has a `SLICE`, and slices differ between keys, so a table can be bucketed by it.
+
+    A key's slices still ascend, but are not consecutive, so `overlapping` does not apply.
+    """
+
+    @staticmethod
+    def first_slice(key: Column) -> Column:
+        """The slice in which a key's rows begin, whatever the plan."""
+        return F.hash(key).cast("long")
+
+    @property
+    def group(self) -> tuple[str, ...]:
+        return self.key, SLICE
+
+    def sliced(self, rows: DataFrame) -> DataFrame:
+        if SLICE in rows.columns:
+            return rows
+        key, later = F.col(self.key), F.lit(0)
+        if self.cut_keys:
+            last_cut = F.get(self._positions(self.cuts), F.col(SLICE) - 1)
+            later = F.when(last_cut[self.key] == key, F.col(SLICE)).otherwise(0)
+        return super().sliced(rows).withColumn(SLICE, self.first_slice(key) + later)
+
+
 def with_rank(rows: DataFrame, name: str, order: Sequence[Column], within: str | None = None) -> DataFrame:
     """Number rows from 1 by ascending `order`, per value of `within` or overall, without a single-task sort."""
     sort_keys = {f"_rank_by_{place}": value for place, value in enumerate(order)}

@@ -2,16 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.operators import gaps, movement, rules, sketches, transmitters
+from wakeline.operators import gaps, movement, reports, rules, sketches, transmitters
 from wakeline.operators.cleaning import clean_columns, valid_pings
+from wakeline.operators.events import RULE_INPUTS, detect_events
 from wakeline.operators.gap_routes import estimate_gap_routes
 from wakeline.operators.ports import label_port_context
 from wakeline.operators.simplify import simplify_tracks
 from wakeline.operators.tracks import SEGMENT_COLUMNS
 from wakeline.operators.weather import weather_hourly
+from wakeline.plans.track_store import TrackStore
 from wakeline.queries.shared import clean_tracks, labelled_tracks
 from wakeline.sources import inputs
-from wakeline.sources.scratch import stage
+from wakeline.sources.scratch import new_folder, stage
 
 
 def track_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,6 +21,16 @@ def track_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_tracks(spark, data_dir).segments().select(*SEGMENT_COLUMNS)
 
 
+def vessel_track_store(
+    spark: SparkSession, data_dir: str, margin_s: int = 7200, output: str | None = None
+) -> DataFrame:
+    """Store the clean pings by track, and serve from the store the track around every incident as evidence."""
+    store = TrackStore.build(inputs.pings(spark, data_dir), output or new_folder(spark, "tracks"))
+    events = detect_events(store.tracks(*RULE_INPUTS).with_ports(inputs.ports(spark, data_dir)))
+    evidence = store.around(stage(reports.incidents(events)), margin_s)
+    return evidence.select("mmsi", "incident_ts", "ping_no", "phase", "ts", "lat", "lon", "sog", "cog", "vessel_name")
+
+
 def position_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Single bad position fixes, as opposed to lasting jumps."""
     return movement.position_spikes(clean_tracks(spark, data_dir))

@@ -1,19 +1,39 @@
 """Sea areas: how busy they are and what is normal there."""
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.operators import sketches, traffic
 from wakeline.operators.cleaning import clean_columns, valid_pings
+from wakeline.operators.events import tracks_for_rules
 from wakeline.operators.lanes import Lanes
 from wakeline.operators.ports import label_port_context
 from wakeline.operators.transmitters import PARTICULARS, transmitter_tracks, with_track_no
+from wakeline.plans.map_store import MapStore, MapWindow
 from wakeline.queries.shared import HOLD_OUT_FROM, events
 from wakeline.sources import inputs
 from wakeline.sources.published import Published
 from wakeline.sources.scratch import new_folder, stage
 
+MAP_WINDOWS = {
+    "world": MapWindow(-90, 90, -180, 180),
+    "busy_coast": MapWindow(31, 32, -42, -41),
+    "antimeridian": MapWindow(-22, -21, 179.5, -179.5),
+    "equator": MapWindow(-0.5, 0.5, -18.5, -17),
+    "far_north": MapWindow(79, 90, -180, 180),
+}
+
+
+def map_window_store(
+    spark: SparkSession, data_dir: str, windows: Mapping[str, MapWindow] = MAP_WINDOWS, output: str | None = None
+) -> DataFrame:
+    """Store all clean pings and flags by place, and serve from the store whatever lies in each window of the map."""
+    store = MapStore(spark, output or new_folder(spark, "map"))
+    store.rebuild(tracks_for_rules(inputs.pings(spark, data_dir), inputs.ports(spark, data_dir)))
+    return store.windows(windows)
+
 
 def traffic_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The map's heat layers at four zoom levels, setting flags against the traffic in each cell."""

@@ -5,9 +5,9 @@ Spark writes new rows to a draft, whose files or subfolders are then moved into
 """
 
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +33,8 @@ class ResultFolder:
     """The columns to read. Without it they are taken from the files, so there must be some."""
     rebalance: bool = True
     """Regroup rows by subfolder before writing, for few and full files. Turn it off if they come grouped already."""
+    options: Mapping[str, object] = field(default_factory=dict)
+    """Options for Spark's writer."""
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """The rows, of the given days only if any are named. Other days' files are not even listed."""
@@ -84,7 +86,10 @@ class ResultFolder:
             yield draft
 
     def _write(self, rows: DataFrame, path: str) -> None:
-        rows.write.save(path, format=self.format, partitionBy=self.partition_column)
+        rows.write.save(path, self.format, partitionBy=self._subfolders(), **self.options)
+
+    def _subfolders(self) -> list[str]:
+        return [self.partition_column] if self.partition_column else []
 
     def _drafted(self, draft: TemporaryFolder) -> set[str]:
         return Folder(self.spark, f"{draft.path}/new").matching(self._entry_pattern())
@@ -185,8 +190,8 @@ class Appended(ResultFolder):
     def _entry_pattern(self, batch: int | str = "*", day: date | str = "*") -> str:
         return f"{self.partition_column}={day}/batch={batch}" if self.partition_column else f"batch={batch}"
 
-    def _write(self, rows: DataFrame, path: str) -> None:
-        rows.write.save(path, format=self.format, partitionBy=[*filter(None, [self.partition_column]), "batch"])
+    def _subfolders(self) -> list[str]:
+        return [*super()._subfolders(), "batch"]
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
