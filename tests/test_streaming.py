@@ -41,6 +41,7 @@ from wakeline.streaming.daily_rules import PassageAlerts, SpeedAlerts
 from wakeline.streaming.ingest import CsvIngest, DedupPings, FeedQuality
 from wakeline.streaming.loitering import LoiteringAlerts
 from wakeline.streaming.positions import BadWeatherPings, LatestPosition, PortTraffic
+from wakeline.streaming.sessions import ReportingSessions
 
 ON_TIME = "file_date = make_timestamp(epoch_us(ts))::DATE"
 END_OF_FEED = ping(None, file_date=DAY + timedelta(days=9))
@@ -137,6 +138,7 @@ def test_a_backlog_in_any_order_is_worked_off_in_bounded_batches(spark, tiny_dir
         (IdentityAlerts, "names", definition("stream_identity_alerts"), "true"),
         (SpeedAlerts, "alerts", definition("speed_inconsistency"), ON_TIME),
         (LoiteringAlerts, "alerts", definition("loitering"), ON_TIME),
+        (ReportingSessions, "sessions", definition("stream_reporting_sessions"), ON_TIME),
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
@@ -258,6 +260,22 @@ def test_visits_that_span_two_files_are_judged_whole(spark, tmp_path, send):
     assert rows(alerts, "mmsi", "ts", "pings") == [(1, at(23 * HOUR), 2), (4, at(23 * HOUR), 1), (5, at(24 * HOUR), 1)]
 
 
+def test_a_session_is_stored_and_forgotten_once_no_report_on_time_can_lengthen_it(spark, tmp_path, send):
+    job, shown = ReportingSessions(spark, str(tmp_path / "job")), ("mmsi", "ts", "duration_s", "pings")
+    assert rows(send(job, ping(0), ping(4 * HOUR), ping(6 * HOUR + 1), ping(23 * HOUR, 0.0, mmsi=2))) == []
+    assert rows(send(job, ping(2 * HOUR), ping(0), ping(0, 11.0), ping(23 * HOUR, -0.0, mmsi=2), ping(1, 91.0))) == []
+
+    late = ping(5 * HOUR, file_date=DAY + timedelta(days=1))
+    stored = send(job, late, ping(None), ping(25 * HOUR, mmsi=2), ping(40 * HOUR, mmsi=3))
+    assert rows(stored, *shown) == [(1, at(0), 4 * HOUR, 4), (1, at(6 * HOUR + 1), 0, 1)]
+    assert rows(job.open_sessions(), *shown) == [(2, at(23 * HOUR), 2 * HOUR, 2), (3, at(40 * HOUR), 0, 1)]
+    assert rows(job.state(operator=1), "key.mmsi") == [(2,), (2,), (3,)]
+
+    send(job, ping(22 * HOUR, mmsi=2))
+    assert rows(job.set_aside.read(), "ts") == [(at(5 * HOUR),), (at(22 * HOUR),), (None,)]
+    assert job.latest().agg(F.sum("pings")).first()[0] == 8
+
+
 def test_revised_weather_adds_and_removes_matches(spark, tmp_path, landing):
     answers = Landing(spark, tmp_path / "answers", WEATHER_RESPONSE_SCHEMA)
     job = BadWeatherPings(spark, str(tmp_path / "job"))

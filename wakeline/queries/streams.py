@@ -15,6 +15,7 @@ from wakeline.streaming.ingest import DedupPings, FeedQuality
 from wakeline.streaming.loitering import LoiteringAlerts
 from wakeline.streaming.positions import BadWeatherPings, LatestPosition, PortTraffic
 from wakeline.streaming.replay import replay_by_day
+from wakeline.streaming.sessions import ReportingSessions
 
 
 def stream_dedup_pings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -77,5 +78,11 @@ def stream_port_passages(spark: SparkSession, data_dir: str, output: str | None
     return replay_by_day(_pings_in_batches(spark, data_dir), job)
 
 
+def stream_reporting_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Each unbroken period in which a vessel was heard on time, stored once the vessel has been silent long enough."""
+    job = ReportingSessions(spark, output or new_folder(spark, "sessions"))
+    return replay_by_day(_pings_in_batches(spark, data_dir), job)
+
+
 def _pings_in_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.ping_feed(spark, data_dir, MAX_BATCH_BYTES.get(spark))
