@@ -61,6 +61,31 @@ def test_rebuilding_the_clean_store_adds_no_rows_and_quarantines_invalid_ones(sp
     assert rows(spark.read.parquet(store.quarantine.path), "failed_rules") == [("lat_in_range",)]
 
 
+def test_the_report_accounts_for_every_row_and_reads_no_more_than_cleaning_does(spark, tmp_path):
+    first_file = [ping(0, sog=102.3), ping(0, sog=102.3), ping(None, lat=91.0), ping(1, imo="IMO1", status=0)]
+    raw, passes = pings(spark, [*first_file, ping(0, file_date=NEXT_DAY)]), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            passes.add(len(batch))
+            yield batch
+
+    watched = raw.coalesce(2).mapInArrow(counted, raw.schema)
+    plain = CleanStore(spark, str(tmp_path / "plain")).rebuild(watched)
+    rows_read, store = passes.value, CleanStore(spark, str(tmp_path / "reported"))
+    for _ in range(2):
+        store.rebuild_with_report(watched)
+    assert passes.value == 3 * rows_read
+    assert_same(store.pings.read().select(*plain.columns), plain)
+    assert rows(store.quarantine.read(), "failed_rules") == [("ts_present,lat_in_range",)]
+
+    once = ["duplicates", "imo_unreliable", "invalid", "lat_in_range", "sog_sentinel", "status_missing", "ts_present"]
+    first_day = dict.fromkeys(once, 1) | {"read": 4, "stored": 2, "draft_missing": 2, "cargo_missing": 2}
+    expected = [*((DAY, *count) for count in first_day.items()), (NEXT_DAY, "read", 1), (NEXT_DAY, "duplicates", 1)]
+    report = spark.read.parquet(str(tmp_path / "reported" / "report"))
+    assert (rows(report.where("n > 0")), report.count()) == (sorted(expected), 30)
+
+
 def test_refreshing_a_day_leaves_the_others(spark, tiny_dir, tmp_path):
     everything = validation.clean_sink(spark, tiny_dir, str(tmp_path))
     one_day = f"file_date = DATE '{DAY}'"

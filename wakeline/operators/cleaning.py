@@ -46,10 +46,19 @@ def is_valid(rules: Rules = VALIDATION_RULES) -> Column:
     return reduce(and_, (rule() for rule in rules.values()))
 
 
+def breaks(condition: Column) -> Column:
+    """Whether a row breaks a rule. One that gives null is broken."""
+    return ~condition.eqNullSafe(True)
+
+
+def failed_rules(rules: Rules = VALIDATION_RULES) -> Column:
+    """The names of the rules that a row breaks, joined by commas."""
+    return F.concat_ws(",", *(F.when(breaks(rule()), name) for name, rule in rules.items()))
+
+
 def validate_pings(pings: DataFrame, rules: Rules = VALIDATION_RULES) -> DataFrame:
-    """Add `failed_rules`, the names of the rules a row breaks, joined by commas. A rule that gives null is broken."""
-    broken = (F.when(~rule().eqNullSafe(True), name) for name, rule in rules.items())
-    return pings.withColumn("failed_rules", F.concat_ws(",", *broken))
+    """Add the `failed_rules`."""
+    return pings.withColumn("failed_rules", failed_rules(rules))
 
 
 def valid_pings(pings: DataFrame, rules: Rules = VALIDATION_RULES) -> DataFrame:
@@ -59,7 +68,7 @@ def valid_pings(pings: DataFrame, rules: Rules = VALIDATION_RULES) -> DataFrame:
 
 def invalid_pings(pings: DataFrame, rules: Rules = VALIDATION_RULES) -> DataFrame:
     """The rows that break a rule, with their `failed_rules`."""
-    return validate_pings(pings.where(~is_valid(rules).eqNullSafe(True)), rules)
+    return validate_pings(pings.where(breaks(is_valid(rules))), rules)
 
 
 def with_ping_date(pings: DataFrame) -> DataFrame:

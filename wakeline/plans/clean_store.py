@@ -1,16 +1,22 @@
 """The processed folder: clean pings, kept by the day of their file or by their own day."""
 
+from collections import Counter
+from dataclasses import replace
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wakeline.config import shuffle_partitions
 from wakeline.operators import cleaning
-from wakeline.schemas import CLEAN_PING_SCHEMA
+from wakeline.operators.tallies import DailyTally
+from wakeline.schemas import CLEAN_PING_SCHEMA, QUALITY_FLAGS
 from wakeline.sources.days import days_in, on_days
 from wakeline.sources.published import Published
 from wakeline.sources.scratch import cached, scratch_scope, stage
 
+_REPORT_SCHEMA = pa.schema({"file_date": pa.date32(), "measure": pa.string(), "n": pa.int64()})
 _MERGE_LOG_SCHEMA = """file_date date, ping_date date, inserted bigint, replaced bigint, unchanged bigint,
     stored_rows bigint"""
 
@@ -21,12 +27,29 @@ class CleanStore:
     def __init__(self, spark: SparkSession, folder: str):
         self.pings = Published(spark, f"{folder}/pings", "file_date")
         self.quarantine = Published(spark, f"{folder}/quarantine", "file_date")
+        self.report = Published(spark, f"{folder}/report")
 
     def rebuild(self, raw: DataFrame) -> DataFrame:
         """Make the store the clean form of `raw`, deduplicated across all its files, and return the stored pings."""
         self.quarantine.replace(cleaning.invalid_pings(raw))
         return self.pings.replace(cleaning.clean_pings(raw))
 
+    def rebuild_with_report(self, raw: DataFrame) -> DataFrame:
+        """`rebuild`, and store and return a `report` that accounts for every row of each `file_date`.
+
+        The rows read are counted on their way to the quarantine's filter, and those stored on their way into the files.
+        """
+        failures = {name: cleaning.breaks(rule()) for name, rule in cleaning.VALIDATION_RULES.items()}
+        is_invalid = cleaning.breaks(cleaning.is_valid())
+        received = DailyTally("file_date", {"read": F.lit(True), **failures, "invalid": is_invalid})
+        stored = DailyTally("file_date", {"stored": F.lit(True), **{flag: F.col(flag) for flag in QUALITY_FLAGS}})
+
+        invalid = cleaning.invalid_pings(received.counting(raw)).coalesce(shuffle_partitions(raw.sparkSession))
+        replace(self.quarantine, rebalance=False).replace(invalid)
+        by_day = cleaning.clean_pings(raw).hint("rebalance", "file_date")
+        replace(self.pings, rebalance=False).replace(stored.counting(by_day))
+        return self.report.replace(raw.sparkSession.createDataFrame(_report(received.counts() | stored.counts())))
+
     def refresh_days(self, raw: DataFrame) -> DataFrame:
         """Clean each daily file of `raw` on its own and replace only those days. Returns all stored pings."""
         days = days_in(raw, "file_date")
@@ -67,6 +90,12 @@ class PingDayStore:
         return cleaning.as_received(self.pings.read_for_update(days))
 
 
+def _report(counts: dict[str, Counter[date]]) -> pa.Table:
+    counts = counts | {"duplicates": counts["read"] - counts["invalid"] - counts["stored"]}
+    lines = [{"file_date": day, "measure": name, "n": counts[name][day]} for day in counts["read"] for name in counts]
+    return pa.Table.from_pylist(lines, _REPORT_SCHEMA)
+
+
 def _with_outcome(contenders: DataFrame) -> DataFrame:
     """A key has its stored row, whose `offered_on` is null, and at most one offer per file."""
     rivals = Window.partitionBy(*cleaning.KEY_BY_TIME)

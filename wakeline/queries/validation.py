@@ -55,6 +55,12 @@ def clean_pings(spark: SparkSession, data_dir: str, output: str | None = None) -
     return CleanStore(spark, output or new_folder(spark, "processed")).rebuild(inputs.pings(spark, data_dir))
 
 
+def clean_run_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Clean all pings, and say per daily file how many were read, broke each rule, were repeats, or were stored."""
+    store = CleanStore(spark, output or new_folder(spark, "processed"))
+    return store.rebuild_with_report(inputs.pings(spark, data_dir))
+
+
 def clean_sink(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Clean each daily file on its own into the clean store, leaving the store's other days as they are."""
     return CleanStore(spark, output or new_folder(spark, "processed")).refresh_days(inputs.pings(spark, data_dir))
