@@ -2,9 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wakeline.config import DEFAULT_LIMITS
 from wakeline.operators import feed_quality, ports, profiling, sketches
 from wakeline.schemas import HARBOR_SIZES, PING_COLUMNS, SENTINELS
 from wakeline.sources import inputs, ping_csv
+from wakeline.sql_functions import register_tables
+
+_FEED_HEALTH = """
+WITH reports AS (
+    SELECT utc_date(ts) AS ping_date, failed_rules(mmsi, ts, lat, lon) AS failed FROM raw_pings WHERE ts_present(ts)
+), gaps AS (
+    SELECT utc_date(ts) AS ping_date, distance_km(lat, lon, end_lat, end_lon) AS km FROM signal_gaps({gap_s})
+)
+SELECT ping_date, reports, invalid, coalesce(gaps, 0) AS gaps, farthest_dark_km
+FROM (SELECT ping_date, count(*) AS reports, count_if(failed != '') AS invalid FROM reports GROUP BY ALL)
+LEFT JOIN (SELECT ping_date, count(*) AS gaps, max(km) AS farthest_dark_km FROM gaps GROUP BY ALL) USING (ping_date)
+"""
 
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,3 +124,9 @@ def harbor_size_domain_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.pings(spark, data_dir).select(*PING_COLUMNS)
+
+
+def feed_health_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's reports, invalid ones and signal gaps, written in SQL over the library's functions and views."""
+    register_tables(inputs.pings(spark, data_dir), inputs.ports(spark, data_dir))
+    return spark.sql(_FEED_HEALTH, gap_s=DEFAULT_LIMITS.gap_s)
