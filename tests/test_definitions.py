@@ -29,6 +29,8 @@ ORDERED = [
     "flag_incidents",
     "repeat_offenders",
     "value_counts",
+    "meetings_under_way",
+    "vessel_track_store",
 ]
 
 
@@ -92,7 +94,19 @@ def test_results_do_not_depend_on_time_zone_or_ansi_mode(spark, tiny_dir, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["hypothesis_report", "gap_threshold_sweep", "port_context_effect", "late_ping_merge", "stream_going_dark"]
+    "name",
+    [
+        "hypothesis_report",
+        "gap_threshold_sweep",
+        "port_context_effect",
+        "late_ping_merge",
+        "stream_going_dark",
+        "clean_run_report",
+        "vessel_track_store",
+        "map_window_store",
+        "mmsi_handovers",
+        "stream_reporting_sessions",
+    ],
 )
 def test_empty_tables_give_empty_or_zero_results(spark, empty_dir, name):
     check(spark, empty_dir, name)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import settings
+from tests.support import plan_of, settings
 from wakeline.config import MAX_BROADCAST_ROWS
 from wakeline.operators.joins import lookup
 from wakeline.operators.sequences import SLICE
@@ -11,17 +11,15 @@ from wakeline.queries.catalog import all_queries
 QUERIES = all_queries()
 
 
-def plan_of(result):
-    with settings(result.sparkSession, {"spark.sql.maxMetadataStringLength": 2000}):
-        return result._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.mark.parametrize(
     "name",
     [
         "port_proximity_flat",
         "label_port_context",
         "ship_to_ship",
+        "meetings_under_way",
+        "port_zone_crossings",
+        "feed_health_by_day",
         "nearest_port_to_flags",
         "weather_hourly",
         "column_types",
