@@ -30,6 +30,10 @@ class TaskFolder:
         """A file to read, at any position."""
         return self._files.open_input_file(self._path(name))
 
+    def stream(self, name: str) -> pa.NativeFile:
+        """A file to read from its start to its end."""
+        return self._files.open_input_stream(self._path(name), compression=None, buffer_size=CHUNK_BYTES)
+
     def create(self, name: str) -> pa.NativeFile:
         """A new file to write. A task may be run twice, so the name should be one that no other attempt uses."""
         self._files.create_dir(posixpath.dirname(self._path(name)))
