@@ -4,7 +4,7 @@ The functions passed to these helpers return their result as a sequence of colum
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,7 @@ SLICE_SIZE = 1 << 20
 """Bytes of text, or elements of lists, that are worked on at once. A longer row forms a slice of its own."""
 
 _OUTPUT_BYTES = 1 << 18
+_ROWS_AT_ONCE = 256
 
 
 def map_slices(
@@ -54,6 +55,23 @@ def map_groups(
     return rows.repartition(*key).sortWithinPartitions(*key).mapInArrow(run, schema)
 
 
+def map_rows(rows: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
+    """Stream each partition through `function` as tuples, for work that keeps a file or a digest open between rows."""
+    arrow_schema = _arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (batch[at : at + _ROWS_AT_ONCE] for batch in batches for at in range(0, len(batch), _ROWS_AT_ONCE))
+        given = (row for part in parts for row in zip(*(column.to_pylist() for column in part.columns)))
+        return _packed(_as_columns(function(given)), arrow_schema)
+
+    return rows.mapInArrow(run, schema)
+
+
+def in_lists(items: Iterator, size: int) -> Iterator[list]:
+    """The items in lists of the given size; the last may be shorter."""
+    return iter(lambda: list(islice(items, size)), [])
+
+
 def sliced_function(function: Callable[..., Sequence], fields: str) -> Callable[..., Column]:
     """Make a struct-valued column function of `function`, which gets slices sized by its first column."""
     arrow_schema = _arrow_schema(fields)
@@ -86,6 +104,18 @@ def _arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
+def _as_columns(rows: Iterable[tuple]) -> Iterator[list[Sequence]]:
+    waiting, size = [], 0
+    for row in rows:
+        waiting.append(row)
+        size += sum(len(value) for value in row if isinstance(value, (str, bytes)))
+        if size >= _OUTPUT_BYTES or len(waiting) == _ROWS_AT_ONCE:
+            yield list(zip(*waiting))
+            waiting, size = [], 0
+    if waiting:
+        yield list(zip(*waiting))
+
+
 def _groups(batches: Iterable[pa.RecordBatch], key: Sequence[str]) -> Iterator[pa.RecordBatch]:
     unfinished = []
     for batch in filter(len, batches):
