@@ -8,18 +8,23 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakeline.llm.capture_index import CaptureIndex
 from wakeline.llm.decontamination import find_benchmark_leaks
 from wakeline.llm.embedding_dedup import near_duplicate_vectors
 from wakeline.llm.html_text import extract_text
+from wakeline.llm.id_digests import sha256_of_ids
 from wakeline.llm.identifiers import KINDS
 from wakeline.llm.jaccard_join import near_duplicate_classes
 from wakeline.llm.line_dedup import drop_repeated_lines
 from wakeline.llm.mixing import cycling_weights, mix_sources
 from wakeline.llm.personal_data import find_personal_data
+from wakeline.llm.prefix_trie import Trie
 from wakeline.llm.quality import score_quality, train_quality_model
 from wakeline.llm.substring_dedup import remove_repeated_passages
 from wakeline.llm.token_counts import count_tokens
+from wakeline.llm.warc import list_captures, read_captures, write_archives
 from wakeline.operators.joins import lookup, measured
+from wakeline.sources.scratch import new_folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 TOKEN_LIMIT = 2048
@@ -196,6 +201,27 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return linked.select("vec_id", "n_links", "component_id", "kept", "audited_recall")
 
 
+def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the pages as indexed WARC files, fetch each one back by its URL, and describe its record and payload."""
+    pages, folder = read_table(spark, data_dir, "pages"), output or new_folder(spark, "crawl")
+    write_archives(pages, f"{folder}/warc")
+    index = CaptureIndex.build(list_captures(spark, f"{folder}/warc"), f"{folder}/index")
+    return read_captures(index.of_urls(pages), f"{folder}/warc").selectExpr(
+        "page_id",
+        "bigint(length(payload)) AS payload_bytes",
+        "sha2(payload, 256) AS payload_digest",
+        "record_type",
+        "refers_to",
+    )
+
+
+def trie_summary(trie: Trie) -> DataFrame:
+    """The nodes of a trie of conversations, each with a digest of the ids of those that end there."""
+    node = ["conv_id", "depth"]
+    with_ends = trie.nodes.join(sha256_of_ids(trie.ends, node, "member_id"), node, "left")
+    return with_ends.select(*trie.nodes.columns, F.coalesce("sha256", _digest(F.lit(""))).alias("ends_sha256"))
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 
