@@ -45,6 +45,20 @@ LAYOUTS = {
         "<p class='big ad'>x<p id=x>x<p class=ad style='display:block'>a<b class=own>b</b>",
         "a\nb",
     ),
+    "unclosed drawing": ('<p>before</p><svg><path d="M0 0"><p>article text</p>', "before\n\narticle text"),
+    "markup within a drawing": ("<svg><foreignObject><p>x</p></foreignObject></svg>a", "a"),
+    "later style sheet": ("<p class=ad>x<p>a<style>.ad {display: none}</style>", "a"),
+    "importance": ("<style>.ad {display: none !important}</style><p class=ad style='display: block'>x<p>a", "a"),
+    "specificity": ("<style>#own {display: block} p[lang], [lang='x'] {display: none}</style><p id=own lang>a", "a"),
+    "ancestors": (
+        "<style>nav .m, body > b, a:hover {display: none}</style><nav><p><i class=m>x</i><b>a</b></nav><b>x</b>"
+        "<a class=m>b</a>",
+        "a\n\nb",
+    ),
+    "hidden body": ("<html><body hidden><p>x</p></body></html>", ""),
+    "wide cells": (f"<table><td>{'a' * 3000}<td>b<tr><td>c<td>d</table>", f"{'a' * 3000}  b\n{'c':<3000}  d"),
+    "wide spans": (f"<table><td colspan=300>a<td>b<tr>{'<td>c' * 301}</table>", f"{'a':<900}b\n{'c  ' * 300}c"),
+    "deep lists": ("<ul><li>a" * 150, "\n".join(f"{'  ' * depth}* a" for depth in range(150))),
     "attributes": ("<a title='1 > 0' href=/x?y=z>a</a><img alt=\"<p>\">b<p class='cut off", "ab"),
 }
 
@@ -55,6 +69,12 @@ def test_layout(name):
     assert render(Page(markup)) == expected
 
 
+@pytest.mark.parametrize("name", ["lists", "table", "spans", "preformatted"])
+def test_unclosed_inline_tags_change_no_layout(name):
+    markup, expected = LAYOUTS[name]
+    assert render(Page("<font>" * 5000 + markup)) == expected
+
+
 VISIBLE_TAGS = "a b blockquote br button caption dd div dl h1 li option p pre select table tbody td th tr ul".split()
 
 

@@ -5,7 +5,8 @@ Follows the HTML standard's rules for implied tags and for what is not rendered.
 
 import html
 import re
-from collections import defaultdict
+
+from wakeline.llm.html_styles import Matches, StyleSheets
 
 
 def tags(names: str) -> frozenset[str]:
@@ -43,8 +44,10 @@ _IMPLIED_ENDS = {
     **dict.fromkeys(ROW_GROUPS | tags("caption"), (_TABLE_PARTS, _TABLE_SCOPE)),
 }
 
-_MAX_DEPTH = 128
-"""Deeper elements keep their text and line breaks but are not nested further, as in browsers."""
+# The roots of content that is not HTML, their elements that hold HTML again, and the HTML tags that end them.
+_FOREIGN = tags("math svg")
+_HOLDS_HTML = tags("desc foreignobject mi mn mo ms mtext title")
+_ENDS_FOREIGN = BLOCKS | tags("b big br code em embed i img meta nobr ruby s small span strike strong sub sup tt u var")
 
 _MARKUP = re.compile(
     r"""<(?: (?P<slash>/?) (?P<tag>[a-zA-Z][^\s/>]*+)
@@ -54,18 +57,16 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|(\S*+)))?""")
-_DECLARATION = re.compile(r"(?<![\w-])(display|visibility|white-space|text-align)\s*+:\s*+([\w-]++)")
-_CSS_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
 class Element:
     """An element with its `children`, which are elements and strings. Text that cannot be seen is left out."""
 
-    __slots__ = ("attributes", "children", "is_rendered", "is_visible", "style", "tag")
+    __slots__ = ("attributes", "children", "is_rendered", "is_visible", "matches", "style", "tag")
 
-    def __init__(self, tag: str, attributes: dict[str, str], style: dict[str, str]):
-        self.tag, self.attributes, self.style = tag, attributes, style
+    def __init__(self, tag: str, attributes: dict[str, str], style: dict[str, str], matches: Matches):
+        self.tag, self.attributes, self.style, self.matches = tag, attributes, style, matches
         self.children: list[Element | str] = []
         self.is_rendered = self.is_visible = True
 
@@ -75,25 +76,38 @@ class Element:
 
 
 class Page:
-    """A parsed page: its `root` element, and its `title` if it has one.
+    """A parsed page: its `root` element, its `title` if it has one, and the `size` of its markup.
 
-    Styles come from `style` attributes, and from earlier style sheets' rules for a single tag, class or id.
+    A style sheet also applies to what came before it, so a page that turns out to have styles is read a second time.
     """
 
     def __init__(self, markup: str):
-        self.root = Element("body", {}, {})
+        markup = markup.removeprefix("\N{BYTE ORDER MARK}").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
         self.title: str | None = None
-        self._open = [self.root]
+        self.size = len(markup)
+        self._outer: dict[str, dict[str, str]] = {"html": {}, "body": {}}
+        self._build(markup, StyleSheets([]))
+        styles = StyleSheets(self._sheets)
+        if styles or any(attributes.keys() & {"hidden", "style"} for attributes in self._outer.values()):
+            self._build(markup, styles)
+
+    def _build(self, markup: str, styles: StyleSheets) -> None:
+        self._styles = styles
+        self._sheets: list[str] = []
         self._depths: dict[str, list[int]] = {}
-        self._rules: dict[str, dict[str, str]] = defaultdict(dict)
-        markup = markup.removeprefix("\N{BYTE ORDER MARK}")
-        self._read(markup.replace("\r\n", "\n").replace("\r", "\n").replace("\0", ""))
+        self.root = Element("", {}, {}, Matches())
+        for tag, attributes in self._outer.items():
+            self.root = self._styled(tag, attributes, self.root)
+        self._open = [self.root]
+        self._read(markup)
 
     def _read(self, markup: str) -> None:
         position = 0
         while match := _MARKUP.search(markup, position):
             self._add_text(_unescape(markup[position : match.start()]))
             position, tag = match.end(), (match["tag"] or "").lower()
+            if tag in self._outer:
+                self._outer[tag] = _attributes(match["attributes"]) | self._outer[tag]
             if not tag or tag in _WITHOUT_EFFECT:
                 continue
             if match["slash"]:
@@ -110,28 +124,19 @@ class Page:
 
     def _add_text(self, text: str) -> None:
         if text and self._open[-1].is_visible and self._open[-1].shows(None):
-            self._append(text)
+            self._open[-1].children.append(text)
 
     def _add_raw_text(self, tag: str, text: str) -> None:
         if tag == "title" and self.title is None and "svg" not in self._depths:
             self.title = " ".join(_unescape(text).split())
         elif tag == "style" and self._open[-1].attributes.get("media", "all") in ("all", "screen"):
-            self._add_rules(text)
+            self._sheets += [] if "template" in self._depths else [text]
         else:
             self._add_text(_unescape(text) if tag == "textarea" else text)
 
-    def _add_rules(self, sheet: str) -> None:
-        """Rules within braces, such as those for print or small screens, do not apply."""
-        parts, depth, selectors = re.split("([{}])", _CSS_COMMENT.sub("", sheet)), 0, ""
-        for text, brace in zip(parts[0::2], parts[1::2]):
-            if brace == "{" and not depth:
-                selectors = text.rpartition(";")[2]
-            elif brace == "}" and depth == 1 and (declarations := _declarations(text)):
-                for selector in selectors.split(","):
-                    self._rules[selector.strip()].update(declarations)
-            depth = depth + 1 if brace == "{" else max(0, depth - 1)
-
     def _start(self, tag: str, attributes: dict[str, str]) -> None:
+        while tag in _ENDS_FOREIGN and self._innermost(_FOREIGN) > self._innermost(_HOLDS_HTML):
+            self._close_from(self._innermost(_FOREIGN))
         if tag in _TABLE_PARTS and "table" not in self._depths:
             self._add_text(" ")
             return
@@ -149,26 +154,22 @@ class Page:
         self._push(tag, attributes)
 
     def _push(self, tag: str, attributes: dict[str, str]) -> None:
-        parent, style = self._open[-1], self._style(tag, attributes)
-        element = Element(tag, attributes, style)
-        is_hidden = "hidden" in attributes or (tag == "dialog" and "open" not in attributes)
-        is_displayed = style["display"] != "none" if "display" in style else not is_hidden
-        element.is_rendered = is_displayed and tag not in _NOT_RENDERED and parent.shows(tag)
-        visibility = style.get("visibility")
-        element.is_visible = visibility == "visible" or (parent.is_visible and visibility not in ("hidden", "collapse"))
+        element = self._styled(tag, attributes, self._open[-1])
         if element.is_rendered:
-            self._append(element)
+            self._open[-1].children.append(element)
         if tag not in _VOID:
             self._depths.setdefault(tag, []).append(len(self._open))
             self._open.append(element)
 
-    def _style(self, tag: str, attributes: dict[str, str]) -> dict[str, str]:
-        style = {}
-        if self._rules:
-            classes = (f".{name}" for name in attributes.get("class", "").split())
-            for selector in (tag, *classes, f"#{attributes.get('id', '')}"):
-                style |= self._rules.get(selector, {}) | self._rules.get(tag + selector, {})
-        return style | _declarations(attributes["style"]) if "style" in attributes else style
+    def _styled(self, tag: str, attributes: dict[str, str], parent: Element) -> Element:
+        style, matches = self._styles.style(tag, attributes, parent.matches)
+        element = Element(tag, attributes, style, matches)
+        is_hidden = "hidden" in attributes or (tag == "dialog" and "open" not in attributes)
+        is_displayed = style["display"] != "none" if "display" in style else not is_hidden
+        element.is_rendered = is_displayed and tag not in _NOT_RENDERED and parent.shows(tag)
+        visibility = style.get("visibility")
+        element.is_visible = visibility == "visible" or (parent.is_visible and visibility not in ("hidden", "collapse"))
+        return element
 
     def _end(self, tag: str) -> None:
         if len(self._open) > 1 and self._open[-1].tag == tag:
@@ -206,25 +207,16 @@ class Page:
             self._depths[element.tag].pop()
             if not self._depths[element.tag]:
                 del self._depths[element.tag]
-            if len(self._open) > _MAX_DEPTH and element.is_rendered and element.tag in BLOCKS:
-                self._append(Element("div", {}, {}))
 
     def _innermost(self, wanted: frozenset[str] | set[str]) -> int:
         """The depth of the innermost open element with one of the tags; 0 if there is none."""
         return max((self._depths[tag][-1] for tag in wanted if tag in self._depths), default=0)
 
-    def _append(self, child: Element | str) -> None:
-        self._open[min(len(self._open) - 1, _MAX_DEPTH)].children.append(child)
-
 
 def _attributes(source: str) -> dict[str, str]:
     """Of two attributes with one name, the first counts."""
     return {name.lower(): "".join(value) for name, *value in reversed(_ATTRIBUTE.findall(source))}
 
 
-def _declarations(source: str) -> dict[str, str]:
-    return dict(_DECLARATION.findall(source.lower()))
-
-
 def _unescape(text: str) -> str:
     return html.unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text)) if "&" in text else text
