@@ -2,13 +2,14 @@
 
 import zlib
 from itertools import product
+from unittest import mock
 
 import numpy as np
 import pytest
 
 from tests.llm.corpus import ODD_ROWS, by_id, documents, prose, table
 from tests.support import frame
-from wakeline.llm import queries
+from wakeline.llm import quality, queries
 from wakeline.llm.crf import Chains, chain_loss
 from wakeline.llm.quality import score_quality, train_quality_model
 
@@ -65,10 +66,17 @@ def test_lines_are_judged_one_by_one_and_weighted_by_length(spark):
 
 def test_training_is_bounded_and_does_not_depend_on_the_partitioning(spark):
     docs, labels = labelled(spark)
-    first, second = (train_quality_model(each, labels, 40, max_lines=2) for each in (docs, docs.repartition(7)))
+    first, second = (train_quality_model(each, labels, 40, max_lines=80) for each in (docs, docs.repartition(7)))
     assert first.weights.tolist() == second.weights.tolist() != train_quality_model(docs, labels).weights.tolist()
 
 
+def test_training_sees_documents_whole_or_not_at_all(spark):
+    docs = documents(spark, [(size, "\n".join(map(good_line, range(size)))) for size in (3, 500, 700, 2000)])
+    with mock.patch.object(quality, "fit") as fit:
+        train_quality_model(docs, docs.selectExpr("doc_id", "1 AS quality"), max_lines=1500)
+    assert sorted(np.diff(fit.call_args.args[2].offsets)) == [3, 500, 700]
+
+
 def test_without_labels_every_text_has_an_even_chance(spark):
     docs, labels = labelled(spark)
     scores = by_id(score_quality(docs.dropna(), train_quality_model(docs, labels.limit(0))), "score")

@@ -61,6 +61,11 @@ class ChainModel:
     bias: float = 0.0
     coupling: float = 0.0
 
+    @property
+    def is_trained(self) -> bool:
+        """Whether the model has learned anything."""
+        return bool(self.bias or self.weights.any())
+
     def marginals(self, features: np.ndarray, chains: Chains) -> np.ndarray:
         """Each position's chance of label 1."""
         return chains.marginals((features * self.weights).sum(axis=1) + self.bias, self.coupling)[0]

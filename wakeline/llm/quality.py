@@ -4,33 +4,32 @@ A conditional random field labels every line good or bad, from its own shape and
 score is the share of its text that is expected to lie in good lines.
 """
 
-from functools import partial
-
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.llm.arrays import as_lists, list_lengths, offsets_of, ranges
+from wakeline.llm.arrays import as_lists, list_lengths, offsets_of
 from wakeline.llm.batches import map_slices, sliced_function
 from wakeline.llm.crf import ChainModel, Chains, fit
 from wakeline.llm.line_features import FEATURES, Lines, with_neighbours
 from wakeline.llm.rows import add_fields
 from wakeline.operators.joins import broadcast_if_small
+from wakeline.sources.scratch import stage
 
 
 def train_quality_model(
     docs: DataFrame,
     labels: DataFrame,
     max_documents: int = 8_000,
-    max_lines: int = 48,
+    max_lines: int = 400_000,
     l2: float = 1.0,
     seed: int = 0,
 ) -> ChainModel:
     """Learn from `labels` (`doc_id`, `quality` 0 or 1), which judge whole documents. Only texts feed the model.
 
-    Training sees a seeded sample of at most `max_documents` labelled documents, and a seeded run of at most
-    `max_lines` lines of each, which bounds its memory. Null labels are ignored, and several for one document are
-    averaged. Without any, the model gives every line an even chance.
+    Training sees a seeded sample of whole labelled documents: at most `max_documents`, with at most `max_lines` lines
+    between them, which bounds its memory. Null labels are ignored, and several for one document are averaged. Without
+    any, the model is not `is_trained` and gives every line an even chance.
     """
     judged = labels.where("quality IS NOT NULL").groupBy("doc_id").agg(F.avg("quality").alias("label"))
     present = judged.join(docs.select("doc_id").distinct(), "doc_id")
@@ -38,8 +37,11 @@ def train_quality_model(
     texts = docs.select("doc_id", "text").join(broadcast_if_small(sample, max_documents), "doc_id")
     drawn = texts.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "text"))
     schema = "draw bigint, label double, sizes array<double>, features array<float>"
-    examples = map_slices(drawn, partial(_examples, max_lines=max_lines), schema)
-    gathered = examples.dropDuplicates(["draw"]).orderBy("draw").limit(max_documents).toArrow()
+    examples = stage(map_slices(drawn, _examples, schema).dropDuplicates(["draw"]))
+    sized = examples.selectExpr("draw", "size(sizes) AS lines").where(F.col("lines") <= max_lines)
+    in_turn = sized.orderBy("draw").limit(max_documents).selectExpr("draw", "sum(lines) OVER (ORDER BY draw) AS total")
+    chosen = broadcast_if_small(in_turn.where(F.col("total") <= max_lines), max_documents)
+    gathered = examples.join(chosen, "draw", "left_semi").toArrow().sort_by("draw")
 
     sizes, features = (gathered[name].combine_chunks() for name in ("sizes", "features"))
     chains = Chains(list_lengths(sizes))
@@ -62,10 +64,8 @@ def score_quality(docs: DataFrame, model: ChainModel) -> DataFrame:
     return add_fields(docs, sliced_function(score, "score double, line_scores array<double>")("text"))
 
 
-def _examples(docs: pa.RecordBatch, max_lines: int) -> list:
+def _examples(docs: pa.RecordBatch) -> list:
     lines = Lines(docs["text"])
-    counts = lines.counts.clip(max=max_lines)
-    skipped = docs["draw"].to_numpy() % (lines.counts - counts + 1)
-    chosen, offsets = ranges(offsets_of(lines.counts)[:-1] + skipped, counts), offsets_of(counts)
-    features = as_lists(offsets * len(FEATURES), lines.features[chosen].ravel())
-    return [docs["draw"], docs["label"], as_lists(offsets, lines.sizes[chosen]), features]
+    offsets = offsets_of(lines.counts)
+    features = as_lists(offsets * len(FEATURES), lines.features.ravel())
+    return [docs["draw"], docs["label"], as_lists(offsets, lines.sizes), features]
