@@ -82,3 +82,4 @@ def test_the_query_comes_near_every_target(spark, data_dir):
     assert (sources["size"].sum() == sources["source_size"].first()).all()
     assert sources["target"].first().sum() == pytest.approx(mixed["size"].sum())
     assert ((sources["taken"].sum() - sources["target"].first()).abs() <= sources["size"].max() / 2 + 1).all()
+    assert ((sources["taken"].sum() / sources["target"].first() - 1).abs() <= 0.02).all()

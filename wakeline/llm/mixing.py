@@ -2,9 +2,11 @@
 
 Documents with the same set of sources form a pool. A minimum-cost flow decides how many words each pool gives to each
 of its sources, with as little repetition as possible. Each pool's documents are then lined up in a seeded order, again
-and again, and each source takes its stretch of that line.
+and again, and each source takes its stretch of that line. Where a pool has one source, a document that would
+overshoot is passed over for later ones that fit.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -13,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.config import shuffle_partitions
+from wakeline.llm.batches import map_rows
 from wakeline.llm.flow import cheapest_flow
 from wakeline.llm.repeats import with_repeat_salt
 from wakeline.llm.rows import add_fields, row_key, unused_names
@@ -24,6 +27,8 @@ from wakeline.sources.scratch import stage
 MAX_NETWORK_ARCS = 1_000_000
 """Sources that share documents are solved together in one task, which takes this many pairs of a pool and a source."""
 
+_LOOK_AHEAD = 256
+"""How many documents are tried for the words that are left at the end of a stretch."""
 _ROUTES = "pool array<string>, pool_size bigint, stretches array<struct<source: string, until: bigint>>"
 
 
@@ -66,13 +71,17 @@ def mix_sources(
     lot, salt = unused_names(docs, 2)
     place = F.xxhash64(F.lit(seed), row_key(), salt)
     drawn = with_repeat_salt(docs, salt).withColumn(lot, _lot(sources, place, shuffle_partitions(docs.sparkSession)))
-    buckets = stage(drawn.select(f"{lot}.*").groupBy("bucket").agg(F.sum("size").alias("size")))
+    lots = stage(drawn.select(f"{lot}.*"))
+    buckets = stage(lots.groupBy("bucket").agg(F.sum("size").alias("size")))
     pools = stage(buckets.groupBy("bucket.pool").agg(F.sum("size").alias("pool_size")))
     budget = share * (pools.agg(F.sum("pool_size")).first()[0] or 0)
     arcs = pools.withColumn("source", F.explode("pool"))
     targets = _targets(arcs, weights, budget, max_repeats)
-    routes = _routes(arcs, targets, max_repeats)
-    return Mix(_select(drawn, F.col(lot), buckets, routes, max_repeats).drop(lot, salt), targets)
+    before = F.sum("size").over(Window.partitionBy("pool").orderBy("bucket.number")) - F.col("size")
+    in_line = buckets.withColumn("pool", F.col("bucket.pool")).withColumn("before", before).drop("size")
+    planned = stage(in_line.join(_routes(arcs, targets, max_repeats), "pool"))
+    planned = stage(planned.join(_endings(lots, planned), "pool", "left"))
+    return Mix(_select(drawn, F.col(lot), planned, max_repeats).drop(lot, salt), targets)
 
 
 def cycling_weights(docs: DataFrame, cycle: tuple[float, ...] = (1, 2, 3)) -> DataFrame:
@@ -137,12 +146,40 @@ def _solve(arcs: pa.Table, max_repeats: int) -> pa.Table:
     )
 
 
-def _select(drawn: DataFrame, lot: Column, buckets: DataFrame, routes: DataFrame, max_repeats: int) -> DataFrame:
-    """On each pass over its pool, a document goes to the source in whose stretch its middle lies."""
+def _endings(lots: DataFrame, planned: DataFrame) -> DataFrame:
+    """For each pool of one source: the place at which its `last_pass` is `cut`, and those of the `fillers` after it."""
+    own = planned.where("size(pool) = 1 AND pool_size > 0").selectExpr(
+        "*", "stretches[0].until DIV pool_size AS last_pass", "stretches[0].until % pool_size - before AS wanted"
+    )
+    left = F.col("wanted") - F.sum("size").over(Window.partitionBy("bucket").orderBy("place")) + F.col("size")
+    beyond = lots.where("size > 0").join(own, "bucket").withColumn("words_left", left).where("size > words_left")
+    following = (
+        beyond.withColumn("turn", F.row_number().over(Window.partitionBy("pool").orderBy("place")))
+        .where(F.col("turn") <= _LOOK_AHEAD)
+        .groupBy("pool", "last_pass")
+        .agg(F.max("words_left").alias("words_left"), F.expr("sort_array(collect_list(array(place, size))) AS lots"))
+    )
+    return map_rows(following, _fill, "pool array<string>, last_pass bigint, cut bigint, fillers array<bigint>")
+
+
+def _fill(pools: Iterator[tuple]) -> Iterator[tuple]:
+    """Take what fits, and then the shortest of the others if that comes nearer still."""
+    for pool, last_pass, words_left, lots in pools:
+        fillers, passed_over = [], []
+        for place, size in lots:
+            if size <= words_left:
+                words_left -= size
+                fillers.append(place)
+            else:
+                passed_over.append((size, place))
+        size, place = min(passed_over)
+        yield pool, last_pass, lots[0][0], [*fillers, place] if size < 2 * words_left else fillers
+
+
+def _select(drawn: DataFrame, lot: Column, planned: DataFrame, max_repeats: int) -> DataFrame:
+    """On each pass over its pool, a document goes to the source in whose stretch its middle lies, up to any `cut`."""
     bucket, plan, middle = unused_names(drawn, 3)
-    before = F.sum("size").over(Window.partitionBy("pool").orderBy("bucket.number")) - F.col("size")
-    planned = buckets.withColumn("pool", F.col("bucket.pool")).withColumn("before", before).join(routes, "pool")
-    plans = planned.select(F.col("bucket").alias(bucket), F.struct("before", "pool_size", "stretches").alias(plan))
+    plans = planned.select(F.col("bucket").alias(bucket), F.struct(*planned.drop("bucket", "pool").columns).alias(plan))
     so_far = Window.partitionBy(bucket).orderBy(lot["place"]).rowsBetween(Window.unboundedPreceding, 0)
     # The window reuses the join's shuffle, provided that the keys have one type and the join stays a shuffled one.
     lined_up = (
@@ -153,7 +190,11 @@ def _select(drawn: DataFrame, lot: Column, buckets: DataFrame, routes: DataFrame
 
     def taker(repeat: Column) -> Column:
         position = repeat * F.col(plan)["pool_size"] + F.col(middle)
-        return F.get(F.filter(F.col(plan)["stretches"], lambda stretch: position < stretch["until"]), 0)
+        stretches = F.col(plan)["stretches"]
+        in_line = F.get(F.filter(stretches, lambda stretch: position < stretch["until"]), 0)
+        is_past_cut = (repeat == F.col(plan)["last_pass"]) & (lot["place"] >= F.col(plan)["cut"])
+        as_filler = F.when(F.array_contains(F.col(plan)["fillers"], lot["place"]), F.get(stretches, 0))
+        return F.when(is_past_cut, as_filler).otherwise(in_line)
 
     takers = F.array_compact(F.transform(F.lit(list(range(max_repeats))), taker))
     taken_for = F.when(lot["size"] > 0, takers["source"]).otherwise(F.array())
