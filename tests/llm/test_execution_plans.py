@@ -34,7 +34,7 @@ def test_queries_shuffle_texts_only_to_change_them(spark, tiny_dir, capsys, quer
         assert text_shuffles(query(spark, tiny_dir), capsys) == shuffles
 
 
-@pytest.mark.parametrize(("number", "shuffles"), list(enumerate([0, 0, 1, 1, 1])))
+@pytest.mark.parametrize(("number", "shuffles"), list(enumerate([0, 0, 0, 1, 1])))
 def test_a_stage_applies_its_decisions_with_at_most_one_shuffle(spark, tiny_dir, capsys, number, shuffles):
     _, apply = corpus_pipeline.STAGES[number]
     with settings(spark, LARGE_TABLES):

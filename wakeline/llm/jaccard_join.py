@@ -15,16 +15,16 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.llm.arrays import as_lists, run_bounds
 from wakeline.llm.batches import map_groups, map_slices
-from wakeline.llm.links import linked_groups, local_roots
+from wakeline.llm.links import linked_groups, local_roots, tiled
 from wakeline.llm.minhash import SIGNATURE_VALUES, BayesianPruning, exact_similarities, shingle_sets, signatures
 from wakeline.llm.repeats import with_repeat_salt
-from wakeline.llm.rows import KEY_TYPE, LAST_ID, add_facts, keyed_texts, ranked_id, row_key, unused_names
-from wakeline.operators.joins import lookup
+from wakeline.llm.rows import KEY_TYPE, LAST_ID, add_facts, keyed_texts, ranked_id, unused_names
+from wakeline.operators.joins import lookup, measured
 from wakeline.sources.scratch import stage
 
 _VALUE_BITS = 16
@@ -70,17 +70,31 @@ def near_duplicate_classes(
     [salt] = unused_names(docs, 1)
     salted = with_repeat_salt(docs, salt)
     with_texts = candidates.join(keyed_texts(salted.where(F.isnull(salt))).drop("doc_id"), "key")
-    tiles = _tiled(with_texts, "block", F.col("partner_blocks")).drop("partner_blocks")
+    tiles = tiled(with_texts, "block", F.col("partner_blocks")).drop("partner_blocks")
     groups = linked_groups(map_groups(tiles, ["low", "high"], verify, f"node {KEY_TYPE}, links long, root {KEY_TYPE}"))
 
     classes = originals.join(groups.withColumnRenamed("node", "key"), "key", "left").selectExpr(
         "content", "coalesce(component, key) AS first", "copies - 1 + coalesce(links, 0) AS n_links"
     )
-    members = sketches.select("key", "content").distinct().join(classes, "content")
-    facts = members.selectExpr("key", "first", "n_links", "key = first AS leads")
+    members = sketches.select("key", "content").distinct().join(classes.where("n_links > 0"), "content")
+    facts = measured(members.selectExpr("key", "first", "n_links", "key = first AS leads"))
     return add_facts(salted, facts, partial(_membership, is_first_repeat=F.isnull(salt))).drop(salt)
 
 
+def remnants_of_near_copies(docs: DataFrame, originals: DataFrame) -> DataFrame:
+    """The `doc_id`s of `docs` that were in one class with a smaller one of them before lines were dropped.
+
+    Dropping repeated lines takes from a near copy the very lines that make it one, so the classes are those of the
+    `originals`. A document stems from the original with its id, provided that this holds its first line.
+    """
+    lines = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line))
+    classes = near_duplicate_classes(originals.select("doc_id", "text", lines.alias("lines"))).where("n_links > 0")
+    present = docs.select("doc_id", F.xxhash64(F.substring_index("text", "\n", 1)).alias("line"))
+    members = stage(present.join(classes, "doc_id").where("array_contains(lines, line)").select("doc_id", "class_id"))
+    smallest = members.groupBy("class_id").agg(F.min("doc_id").alias("smallest"))
+    return lookup(members, smallest, ["class_id"]).where("doc_id > smallest").select("doc_id")
+
+
 def _membership(member: Column, is_first_repeat: Column) -> Column:
     first = member["first"]
     return F.struct(
@@ -142,20 +156,13 @@ def _candidates(
     carried = ("copies", "block", "signature")
     homes = originals.join(buckets, "key").withColumn("block", _home_block(block_part)).select("key", *carried)
     members = homes.join(_bucket_parts(buckets, bucket_part), "key")
-    tiles = _tiled(members, "part", F.sequence(F.lit(0), F.col("meets") - 1)).drop("part", "meets")
+    tiles = tiled(members, "part", F.sequence(F.lit(0), F.col("meets") - 1)).drop("part", "meets")
     schema = f"key {KEY_TYPE}, copies bigint, block bigint, signature array<bigint>, partner_blocks array<bigint>"
     found = map_groups(tiles, ["bucket", "low", "high"], partial(_prune, pruning=pruning), schema)
     partner_blocks = F.array_distinct(F.flatten(F.collect_list("partner_blocks"))).alias("partner_blocks")
     return found.groupBy("key").agg(*(F.first(name).alias(name) for name in carried), partner_blocks)
 
 
-def _tiled(rows: DataFrame, own: str, others: Column) -> DataFrame:
-    """A copy of each row for every tile (`low`, `high`) in which its `own` part meets one of the `others`."""
-    met = rows.withColumn("other", F.explode(others))
-    sides = {"low": F.least(own, "other"), "high": F.greatest(own, "other"), "is_low": F.col(own) <= F.col("other")}
-    return met.withColumns(sides).drop("other")
-
-
 def _sketch(docs: pa.RecordBatch, shingle_words: int) -> list:
     sets = shingle_sets(docs["text"], shingle_words)
     sizes = np.array(list(map(len, sets)))

@@ -5,13 +5,20 @@ is connected to. A thousand nodes that are all alike thus make a thousand rows,
 """
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.operators.graphs import connected_components
 from wakeline.sources.scratch import stage
 
 
+def tiled(rows: DataFrame, own: str, others: Column) -> DataFrame:
+    """A copy of each row for every tile (`low`, `high`) in which its `own` part meets one of the `others`."""
+    met = rows.withColumn("other", F.explode(others))
+    sides = {"low": F.least(own, "other"), "high": F.greatest(own, "other"), "is_low": F.col(own) <= F.col("other")}
+    return met.withColumns(sides).drop("other")
+
+
 def local_roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For each of the nodes 0 ... size - 1, the lowest one that the links from `left` to `right` connect it to."""
     roots = np.arange(size)
