@@ -2,12 +2,13 @@
 
 import math
 from collections import Counter
+from unittest import mock
 
 import numpy as np
 
 from tests.llm.corpus import bag, groups_by_brute_force, table
 from tests.support import frame
-from wakeline.llm import queries
+from wakeline.llm import embedding_dedup, queries
 from wakeline.llm.embedding_dedup import Descent, near_duplicate_vectors
 
 SCHEMA = "vec_id bigint, embedding array<double>, label int"
@@ -46,7 +47,7 @@ def test_pairs_crowds_chains_and_odd_rows(spark):
 
 def test_descent_grows_short_lists_until_a_crowd_is_complete(spark):
     records = [(number, vector, 0) for number, vector in enumerate(clusters([90], noise=0.05))]
-    poor_start = Descent(list_size=2, orderings=2, tile_size=2, max_attempts=1)
+    poor_start = Descent(list_size=2, orderings=2, tile_size=2, min_recall=0)
     result = near_duplicate_vectors(frame(spark, records, SCHEMA), descent=poor_start)
     assert bag(result, "n_links", "component_id") == {(89, 0): 90}
 
@@ -55,14 +56,30 @@ def test_the_audit_measures_recall_and_extends_a_search_that_falls_short(spark):
     records = [(number, vector, 0) for number, vector in enumerate(clusters([2] * 400, noise=0.08))]
     vectors = frame(spark, records, SCHEMA)
 
-    def recalls(max_attempts: int) -> tuple[float, float]:
-        descent = Descent(orderings=1, tile_size=1, min_recall=0.9, max_attempts=max_attempts)
+    def recalls(max_attempts: int, min_recall: float = 0.9) -> tuple[float, float]:
+        descent = Descent(orderings=1, tile_size=1, min_recall=min_recall, max_attempts=max_attempts)
         result = near_duplicate_vectors(vectors, descent=descent)
         return result.selectExpr("avg(n_links)", "max(audited_recall)").first()
 
-    true, audited = recalls(max_attempts=1)
+    true, audited = recalls(max_attempts=1, min_recall=0)
     assert abs(true - audited) < 0.01 and audited < 0.9
     assert min(recalls(max_attempts=4)) >= 0.9
+    assert recalls(max_attempts=1) == (np.mean([links for _, links, _ in brute_force(records)]), 1.0)
+
+
+def test_recall_is_null_if_no_audited_vector_has_a_link(spark):
+    records = [(number, vector, 0) for number, vector in enumerate(clusters([1] * 20, noise=0))]
+    assert bag(near_duplicate_vectors(frame(spark, records, SCHEMA)), "audited_recall") == {(None,): 20}
+
+
+def test_no_list_grows_with_a_crowd_even_if_it_is_made_of_tighter_ones(spark):
+    centres, chance = np.array(clusters([4], noise=0.1)), np.random.default_rng(5)
+    vectors = np.repeat(centres, 150, axis=0) + 0.01 * chance.normal(size=(600, 32))
+    records = [(number, vector, 0) for number, vector in enumerate(vectors.tolist())]
+    with mock.patch.object(embedding_dedup, "_tallies", wraps=embedding_dedup._tallies) as tallies:
+        result = near_duplicate_vectors(frame(spark, records, SCHEMA), descent=Descent(min_recall=0))
+    assert bag(result, "vec_id", "n_links", "component_id") == brute_force(records)
+    assert tallies.call_args.args[0].where("size(neighbours) > 64").isEmpty()
 
 
 def test_long_vectors_that_all_point_one_way_are_told_apart_at_the_threshold(spark):
@@ -75,7 +92,10 @@ def test_long_vectors_that_all_point_one_way_are_told_apart_at_the_threshold(spa
     assert bag(result, "vec_id", "n_links", "component_id") == brute_force(records)
 
 
-def test_the_query(spark, data_dir):
+def test_the_query(spark, data_dir, tmp_path):
     records = [(row["vec_id"], row["embedding"], row["label"]) for row in table(data_dir, "embeddings")]
-    result = queries.near_duplicate_embeddings(spark, data_dir)
+    records += [(-1 - vec_id, [0.0, *vector[1:]], label) for vec_id, vector, label in records[:50]]
+    frame(spark, records, SCHEMA).write.parquet(str(tmp_path / "embeddings.parquet"))
+    result = queries.near_duplicate_embeddings(spark, str(tmp_path))
+    assert result.where("n_links > 0").count() > 50
     assert bag(result, "vec_id", "n_links", "component_id") == brute_force(records)

@@ -2,12 +2,13 @@
 
 Every distinct vector keeps a list of its nearest known neighbours. The lists start from orderings by random
 hyperplanes, in which similar vectors tend to lie close together. They are then refined in turns: a neighbour's
-neighbour is likely to be a neighbour too. A list that fills up with links is doubled, so no link is ever crowded out.
-At the end, recall is measured against brute force, and the search goes on from new orderings if it falls short.
+neighbour is likely to be a neighbour too. A list that fills up with links is doubled. If it is still full at its
+greatest length, its vector lies in a crowd, whose links are counted exactly, tile by tile, and never listed.
+At the end, recall is measured against brute force. If it falls short, the search goes on from new orderings, and in the
+last resort whole labels are counted like crowds.
 
 The orderings hold only short codes, so their cost does not depend on the number of dimensions. Vectors whose codes
-nearly agree are then compared in tiles of bounded size. Equal vectors count as one, but the lists of n different
-vectors that are all alike do take n * n entries.
+nearly agree are then compared in tiles of bounded size. Equal vectors count as one.
 """
 
 import logging
@@ -25,18 +26,21 @@ from pyspark.sql import functions as F
 
 from wakeline.llm.arrays import as_lists, list_lengths, offsets_of, ranges, run_bounds
 from wakeline.llm.batches import map_groups, map_slices, sliced_function
-from wakeline.llm.links import linked_groups, local_roots
+from wakeline.llm.links import linked_groups, local_roots, tiled
 from wakeline.llm.rows import add_facts
-from wakeline.operators.graphs import both_ways
+from wakeline.operators.graphs import both_ways, connected_components
 from wakeline.operators.joins import lookup
 from wakeline.sources.scratch import stage
 
 log = logging.getLogger(__name__)
 
-_LISTS = "node bigint, neighbours array<bigint>, cosines array<double>, links bigint"
+_LISTS = "node long, neighbours array<long>, cosines array<double>, links long, is_crowded boolean, roots array<long>"
+"""`roots` has, for each tile in which the node was compared, one node that stands for all it was connected to there."""
+_TALLIES = "node bigint, links bigint, root bigint"
 _MEETINGS = "node bigint, runs array<bigint>"
 """For each node, the runs of `tile_size` consecutive nodes in which it has someone to be compared with."""
 _SLICE_VALUES = 1 << 18
+_CROWD_PART = 256
 _CODE_BITS = 256
 _CODE_TYPE = pa.binary(_CODE_BITS // 8)
 
@@ -46,7 +50,8 @@ class Descent:
     """How thoroughly neighbours are searched for."""
 
     list_size: int = 16
-    """The length of a neighbour list until it is full of links."""
+    max_list_size: int = 64
+    """The length of a neighbour list until it is full of links, and the length up to which it is then doubled."""
     horizon: float = 3.0
     """Lists leave out vectors beyond this multiple of the threshold's angle, as those rarely lead to a link."""
     orderings: int = 10
@@ -59,7 +64,7 @@ class Descent:
     audit_queries: int = 2_000
     min_recall: float = 0.99
     max_attempts: int = 4
-    """The search is extended until `audit_queries` sampled vectors show `min_recall`, but at most this many times."""
+    """The search is extended until `audit_queries` sampled vectors show `min_recall`; after so many tries, exactly."""
     seed: int = 0
 
 
@@ -68,7 +73,8 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98, descent:
 
     Adds `n_links`, the number of other rows linked directly; `component_id`, the smallest `vec_id` that links lead to;
     `kept`, whether that is the row's own; and the run's `audited_recall`, the mean share of their true links that the
-    audited vectors were found to have. Cosines are in double precision, and no link is below the threshold.
+    audited vectors were found to have, which is null if none of them has any. Cosines are in double precision, and no
+    link is below the threshold.
 
     A row links with nothing if its label is null, or its vector is null, empty, zero or has a null or infinite part or
     NaN. Vectors of different lengths are not compared. Equal vectors are always linked, repeated rows included. A null
@@ -82,11 +88,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98, descent:
     )
     search = _Search(threshold, descent)
     nodes = _numbered(distinct.withColumn("space", F.xxhash64("key.label", F.size("embedding"))), descent.seed)
-    graph, recall = _neighbour_graph(nodes.select("node", "space", "embedding"), search)
-
-    linked = graph.where("links > 0").selectExpr("node", "slice(neighbours, 1, links) AS neighbours")
-    weighted = linked.join(nodes.select("node", "copies"), "node")
-    tallies = map_slices(weighted, _tally, "node bigint, links bigint, root bigint", "neighbours", _SLICE_VALUES)
+    tallies, recall = _find_links(nodes.select("node", "space", "embedding", "copies"), search)
     grouped = nodes.drop("embedding").join(linked_groups(tallies), "node", "left")
     grouped = stage(grouped.withColumn("component", F.coalesce("component", "node")))
     lowest = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
@@ -96,13 +98,13 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98, descent:
     return add_facts(vectors, facts, partial(_membership, recall=recall), key)
 
 
-def _membership(found: Column, recall: float) -> Column:
+def _membership(found: Column, recall: float | None) -> Column:
     component_id = F.coalesce(found["component_id"], "vec_id").cast("long")
     return F.struct(
         F.coalesce(found["n_links"], F.lit(0)).alias("n_links"),
         component_id.alias("component_id"),
         component_id.eqNullSafe(F.col("vec_id")).alias("kept"),
-        F.lit(recall).alias("audited_recall"),
+        F.lit(recall).cast("double").alias("audited_recall"),
     )
 
 
@@ -112,8 +114,8 @@ def _numbered(distinct: DataFrame, seed: int) -> DataFrame:
     return stage(ordered.drop("code").withColumn("node", F.monotonically_increasing_id()))
 
 
-def _neighbour_graph(nodes: DataFrame, search: "_Search") -> tuple[DataFrame, float]:
-    """The list of each node that has any neighbour within the horizon, nearest first; and the audited recall."""
+def _find_links(nodes: DataFrame, search: "_Search") -> tuple[DataFrame, float | None]:
+    """The tallies of all links, and the audited recall. The graph lists each node's neighbours, nearest first."""
     descent, turns = search.descent, count()
     graph = nodes.sparkSession.createDataFrame([], _LISTS).where("false")
     for attempt in range(descent.max_attempts):
@@ -128,19 +130,62 @@ def _neighbour_graph(nodes: DataFrame, search: "_Search") -> tuple[DataFrame, fl
                 break
             graph, total = _merged(graph, _offers(meetings, involved, search), search)
             gained, links = total - links, total
-        recall = _audit(graph, nodes, search, attempt)
-        if recall >= descent.min_recall:
-            break
+        tallies = stage(_tallies(graph, involved, search))
+        recall = _audit(tallies, nodes, search, attempt)
+        if recall is None or recall >= descent.min_recall:
+            return tallies, recall
         log.warning("Recall is %.3f after %d of %d attempts", recall, attempt + 1, descent.max_attempts)
-    return graph, recall
+    return _exact_tallies(nodes.withColumn("crowd", F.col("space")), search), 1.0
+
+
+def _tallies(graph: DataFrame, nodes: DataFrame, search: "_Search") -> DataFrame:
+    """The links within crowds by comparing all their members, and all others from the lists."""
+    lists = graph.where("links > 0 AND NOT is_crowded").selectExpr("node", "slice(neighbours, 1, links) AS neighbours")
+    if graph.where("is_crowded").isEmpty():
+        return _listed_tallies(lists, nodes)
+    links = lists.selectExpr("node", "explode(neighbours) AS neighbour")
+    crowds = stage(_crowds(graph.where("is_crowded"), links))
+    inner = links.join(crowds, "node").join(crowds.withColumnRenamed("node", "neighbour"), ["neighbour", "crowd"])
+    with_inner = lists.join(inner.groupBy("node").agg(F.collect_list("neighbour").alias("counted")), "node", "left")
+    outer = with_inner.selectExpr("node", "coalesce(array_except(neighbours, counted), neighbours) AS neighbours")
+    return _listed_tallies(outer, nodes).union(_exact_tallies(nodes.join(crowds, "node"), search))
+
+
+def _crowds(crowded: DataFrame, links: DataFrame) -> DataFrame:
+    """The `crowd` of each crowded node and of each node that is linked to one."""
+    fringe = links.join(crowded.selectExpr("node AS neighbour"), "neighbour", "left_semi")
+    ties = stage(crowded.selectExpr("node", "explode(roots) AS neighbour").unionByName(fringe))
+    members = both_ways(ties).select("node").distinct()
+    return connected_components(members, ties).withColumnRenamed("component", "crowd")
+
+
+def _listed_tallies(lists: DataFrame, nodes: DataFrame) -> DataFrame:
+    weighted = lists.where("size(neighbours) > 0").join(nodes.select("node", "copies"), "node")
+    return map_slices(weighted, _tally, _TALLIES, "neighbours", _SLICE_VALUES)
+
+
+def _exact_tallies(members: DataFrame, search: "_Search") -> DataFrame:
+    """Cut each `crowd` into parts, and compare every two of them in a tile."""
+    parts = members.groupBy("crowd").agg(F.ceil(F.count("*") / _CROWD_PART).alias("parts"))
+    placed = lookup(members, parts, ["crowd"]).withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
+    tiles = tiled(placed, "part", F.sequence(F.lit(0), F.col("parts") - 1))
+    return map_groups(tiles, ["crowd", "low", "high"], search.tally_all, _TALLIES)
 
 
 def _merged(graph: DataFrame, offers: DataFrame, search: "_Search") -> tuple[DataFrame, int]:
     """The stored graph with the best of the offers taken in, and its number of links."""
-    lists = graph.union(offers).groupBy("node").agg(F.collect_list(F.struct("neighbours", "cosines")).alias("lists"))
-    joined = lists.selectExpr("node", "flatten(lists.neighbours) AS neighbours", "flatten(lists.cosines) AS cosines")
+    offer = F.struct("neighbours", "cosines", "is_crowded", "roots")
+    lists = graph.union(offers).groupBy("node").agg(F.collect_list(offer).alias("lists"))
+    joined = lists.selectExpr(
+        "node",
+        "flatten(lists.neighbours) AS neighbours",
+        "flatten(lists.cosines) AS cosines",
+        "array_max(lists.is_crowded) AS is_crowded",
+        "array_distinct(flatten(lists.roots)) AS roots",
+    )
     merged = stage(map_slices(joined, search.merge, _LISTS, "neighbours", _SLICE_VALUES))
-    return merged, merged.agg(F.sum("links")).first()[0] or 0
+    links = F.when(F.col("is_crowded"), search.descent.max_list_size).otherwise(F.col("links"))
+    return merged, merged.agg(F.sum(links)).first()[0] or 0
 
 
 def _offers(meetings: DataFrame, nodes: DataFrame, search: "_Search") -> DataFrame:
@@ -163,12 +208,13 @@ def _ordered_meetings(nodes: DataFrame, search: "_Search", orderings: range) ->
 def _second_hand_meetings(graph: DataFrame, descent: Descent, turn: int) -> DataFrame:
     """Send each node to meet the neighbours' neighbours that it does not know yet.
 
-    A neighbour with the same circle of nodes has nothing new to tell, so a crowd that is complete exchanges no lists.
+    A neighbour with the same circle of nodes has nothing new to tell, so a group that is complete exchanges no lists.
+    A crowded node need not ask at all.
     """
-    circles = graph.selectExpr("node", "neighbours", "xxhash64(sort_array(array_append(neighbours, node))) AS circle")
+    circles = graph.selectExpr("*", "xxhash64(sort_array(array_append(neighbours, node))) AS circle")
     stride = F.ceil(F.size("neighbours") / descent.pivots)
     pivots = F.filter("neighbours", lambda _, place: place % stride == F.lit(turn) % stride)
-    asked = circles.select("node", "circle", F.explode(pivots).alias("pivot"))
+    asked = circles.where("NOT is_crowded").select("node", "circle", F.explode(pivots).alias("pivot"))
     telling = circles.selectExpr("node AS pivot", "neighbours AS heard", "circle AS pivot_circle")
     told = asked.join(telling, "pivot").where("circle != pivot_circle")
     heard = told.groupBy("node").agg(F.flatten(F.collect_list("heard")).alias("heard")).join(graph, "node")
@@ -177,16 +223,15 @@ def _second_hand_meetings(graph: DataFrame, descent: Descent, turn: int) -> Data
     return both_ways(new).groupBy("node").agg(runs.alias("runs"))
 
 
-def _audit(graph: DataFrame, nodes: DataFrame, search: "_Search", attempt: int) -> float:
-    """The mean recall of a bounded sample of nodes, each compared with all others; 1 if none of them has a link."""
+def _audit(tallies: DataFrame, nodes: DataFrame, search: "_Search", attempt: int) -> float | None:
+    """The mean recall of a bounded sample of nodes, each compared with all others; None if none of them has a link."""
     draw = F.xxhash64(F.lit(search.descent.seed), F.lit(attempt), "space", "embedding")
     sample = nodes.orderBy(draw).limit(search.descent.audit_queries).toArrow()
     queries = nodes.sparkSession.sparkContext.broadcast(sample)
     found = map_slices(nodes, partial(search.count_links, queries=queries), "node bigint, due bigint", "embedding")
     due = found.groupBy("node").agg(F.sum("due").alias("due"))
-    shares = due.join(graph.select("node", "links"), "node", "left").selectExpr("avg(coalesce(links, 0) / due)")
-    [recall] = shares.first()
-    return 1.0 if recall is None else min(recall, 1.0)
+    totals = tallies.groupBy("node").agg(F.sum("links").alias("links"))
+    return due.join(totals, "node", "left").selectExpr("avg(least(coalesce(links, 0) / due, 1))").first()[0]
 
 
 def _codes(seed: int, orderings: range) -> Column:
@@ -253,22 +298,40 @@ class _Search:
 
     def compare_all(self, tile: pa.RecordBatch) -> list:
         """Lists from comparing the members of a tile with each other."""
+        tile = tile.sort_by("node")
         nodes, units = tile["node"].to_numpy(), _units(tile["embedding"])
         cosines = units @ units.T
         floor = min(self.threshold, math.cos(min(math.pi, self.descent.horizon * math.acos(self.threshold))))
         rows, columns = np.nonzero((cosines >= floor) & (nodes[:, None] != nodes))
-        return self._lists(nodes[rows], nodes[columns], cosines[rows, columns])
+        are_links = cosines[rows, columns] >= self.threshold
+        roots = nodes[local_roots(len(nodes), rows[are_links], columns[are_links])[np.unique(rows)]]
+        lists = self._lists(nodes[rows], nodes[columns], cosines[rows, columns])
+        return [*lists, as_lists(np.arange(len(roots) + 1), roots)]
+
+    def tally_all(self, tile: pa.RecordBatch) -> list:
+        """Tallies of the links between the two parts of a tile, or within its only one."""
+        tile = tile.sort_by("node")
+        nodes, units, is_low = tile["node"].to_numpy(), _units(tile["embedding"]), np.asarray(tile["is_low"])
+        are_linked = np.triu(units @ units.T >= self.threshold, 1)
+        if tile["low"][0] != tile["high"][0]:
+            are_linked &= is_low[:, None] != is_low
+        links = (are_linked | are_linked.T) @ tile["copies"].to_numpy()
+        roots = nodes[local_roots(len(nodes), *np.nonzero(are_linked))]
+        return [nodes[links > 0], links[links > 0], roots[links > 0]]
 
     def merge(self, gathered: pa.RecordBatch) -> list:
         """Lists from all that has been offered to each node."""
+        gathered = gathered.sort_by("node")
         nodes = np.repeat(gathered["node"].to_numpy(), list_lengths(gathered["neighbours"]))
         neighbours, cosines = (gathered[name].flatten().to_numpy() for name in ("neighbours", "cosines"))
         order = np.lexsort((neighbours, nodes))
         starts = run_bounds(nodes[order], neighbours[order])[:-1]
-        return self._lists(nodes[order[starts]], neighbours[order[starts]], np.maximum.reduceat(cosines[order], starts))
+        distinct = nodes[order[starts]], neighbours[order[starts]], np.maximum.reduceat(cosines[order], starts)
+        *lists, is_crowded = self._lists(*distinct)
+        return [*lists, is_crowded | np.asarray(gathered["is_crowded"]), gathered["roots"]]
 
     def count_links(self, nodes: pa.RecordBatch, queries: Broadcast) -> list:
-        """By brute force, how many of the nodes each query is linked to."""
+        """By brute force, how many copies of the nodes each query is linked to."""
         asking, spaces = queries.value, nodes["space"].to_numpy()
         asking_nodes, asking_spaces = asking["node"].to_numpy(), asking["space"].to_numpy()
         due = np.zeros(len(asking), np.int64)
@@ -277,8 +340,9 @@ class _Search:
             units = _units(asking["embedding"].take(these).combine_chunks())
             for start in range(0, len(others), self.descent.tile_size):
                 tile = others[start : start + self.descent.tile_size]
-                are_linked = units @ _units(tile["embedding"]).T >= self.threshold
-                due[these] += (are_linked & (asking_nodes[these, None] != tile["node"].to_numpy())).sum(axis=1)
+                rows, columns = np.nonzero(units @ _units(tile["embedding"]).T >= self.threshold)
+                is_other = asking_nodes[these[rows]] != tile["node"].to_numpy()[columns]
+                np.add.at(due, these[rows], is_other * tile["copies"].to_numpy()[columns])
         return [asking_nodes[due > 0], due[due > 0]]
 
     def _stretches(self, ordered: pa.RecordBatch) -> Iterator[tuple[slice, slice]]:
@@ -289,9 +353,13 @@ class _Search:
                 yield slice(at, min(stop, at + size)), slice(max(first, at - size), min(stop, at + 2 * size))
 
     def _lists(self, nodes: np.ndarray, neighbours: np.ndarray, cosines: np.ndarray) -> list:
+        """In the order of the nodes. A crowded one keeps only a few neighbours, to show others the way."""
         kept, offsets, links = self._nearest(nodes, cosines)
-        owners = nodes[kept[offsets[:-1]]]
-        return [owners, as_lists(offsets, neighbours[kept]), as_lists(offsets, cosines[kept]), links]
+        owners, is_crowded = nodes[kept[offsets[:-1]]], links >= self.descent.max_list_size
+        lengths = np.where(is_crowded, links.clip(max=self.descent.pivots), np.diff(offsets))
+        kept, offsets = kept[ranges(offsets[:-1], lengths)], offsets_of(lengths)
+        lists = as_lists(offsets, neighbours[kept]), as_lists(offsets, cosines[kept])
+        return [owners, *lists, np.minimum(links, lengths), is_crowded]
 
     def _nearest(self, nodes: np.ndarray, cosines: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The positions of each node's nearest neighbours, where its list starts among them, and its number of links.
