@@ -11,6 +11,9 @@ its short passages, and a window with the fingerprint of one is verified against
 
 A window can reach the threshold and yet lie beyond the radius. So an item is lastly indexed under so many of its
 heaviest shingles, as windows of their own, that no such window can lack them all.
+
+A window without any shingle of the benchmark cannot pass, and so is not looked up. Few others remain, which keeps the
+cost of a pass nearly the same however full the indexes are.
 """
 
 import math
@@ -36,6 +39,7 @@ from wakeline.operators.joins import lookup
 from wakeline.sources.scratch import stage
 
 _WINDOWS_AT_ONCE = 1 << 13
+_SCREEN_BITS = 23
 _ROUNDING = 1e-9
 # No-break space, guillemets and the block of general punctuation.
 _TYPOGRAPHY = r"[\xA0\xAB\xBB\x{2000}-\x{206F}]"
@@ -151,6 +155,10 @@ class _Items:
         self.is_telling = [np.array([shingle not in stock for shingle in own.tolist()], bool) for own in self.shingles]
         passage_words = max(matching.passage_words, matching.shingle_words)
         self.passage_shingles = passage_words - matching.shingle_words + 1
+        self.shingle_words = matching.shingle_words
+        self.known = np.unique(np.concatenate([np.zeros(0, np.int64), *self.shingles]).view(np.uint64))
+        self.may_be_known = np.zeros(1 << _SCREEN_BITS, bool)
+        self.may_be_known[self.known >> (64 - _SCREEN_BITS)] = True
         self.hashes, self.indexes = np.split(hashes, words.offsets[1:-1]), []
         for size, items in _by_window_size(self.lengths, matching).items():
             self._add_index(size, matching.radius, {item: np.arange(self.lengths[item] - size + 1) for item in items})
@@ -161,12 +169,19 @@ class _Items:
     def candidates(self, words: Words, hashes: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """The text, item and start of each item-sized window that has a fingerprint near one of the item's."""
         largest = max((size for size, *_ in self.indexes), default=0)
-        for first in range(0, len(words) if largest else 0, _WINDOWS_AT_ONCE):
-            windows = WindowFingerprints(hashes[first : first + _WINDOWS_AT_ONCE + largest - 1], largest)
+        shared_before = offsets_of(self._are_known(gram_hashes(hashes, self.shingle_words)))
+        padded = np.pad(shared_before, largest, "edge")
+        near_shared = np.flatnonzero(padded[2 * largest : -1] > padded[: len(words)])
+        for first in range(0, len(near_shared), _WINDOWS_AT_ONCE):
+            stretch = near_shared[first : first + _WINDOWS_AT_ONCE + largest - 1]
+            windows = WindowFingerprints(hashes[stretch], largest)
             for size, index, entry_items, entry_starts in self.indexes:
-                at, entries = index.near(windows.of_size(size)[:_WINDOWS_AT_ONCE])
-                if len(at):
-                    yield from _item_starts(words, first + at, size, entry_items[entries], entry_starts[entries])
+                fingerprints = windows.of_size(size)[:_WINDOWS_AT_ONCE]
+                starts = stretch[: len(fingerprints)]
+                may_pass = shared_before[starts + size - self.shingle_words + 1] > shared_before[starts]
+                at, entries = index.near(fingerprints[may_pass])
+                found = starts[may_pass][at], size, entry_items[entries], entry_starts[entries]
+                yield from _item_starts(words, *found)
 
     def best_fit(self, item: int, text_shingles: np.ndarray, start: int) -> tuple[float, int]:
         """The similarity and start of a candidate window, or of a better one that lines their shared shingles up."""
@@ -188,6 +203,13 @@ class _Items:
         agrees = (self.shingles[item][overlap] == theirs) & self.is_telling[item][overlap]
         return len(_streak_starts(agrees, self.passage_shingles)) > 0
 
+    def _are_known(self, shingles: np.ndarray) -> np.ndarray:
+        are_known = self.may_be_known[shingles >> (64 - _SCREEN_BITS)]
+        unsure = np.flatnonzero(are_known)
+        nearest = np.searchsorted(self.known, shingles[unsure]).clip(max=len(self.known) - 1)
+        are_known[unsure] = self.known[nearest] == shingles[unsure]
+        return are_known
+
     def _passage_starts(self, item: int) -> np.ndarray:
         """A passage that recurs within the item is listed once."""
         starts = _streak_starts(self.is_telling[item], self.passage_shingles)
