@@ -16,6 +16,7 @@ from typing import BinaryIO, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakeline.config import shuffle_partitions
 from wakeline.llm.batches import map_rows
 from wakeline.llm.rows import LAST_ID
 from wakeline.llm.urls import printable_url
@@ -108,7 +109,9 @@ def read_captures(captures: DataFrame, folder: str) -> DataFrame:
     A revisit gets the payload and, as `refers_to`, the page id of its original; nulls if the folder lacks that. A
     payload that does not match its SHA-256 digest is an error. `captures` is read twice.
     """
-    in_file_order = captures.select("place", "original").orderBy("place.file", "place.offset")
+    # The number of tasks is stated, since Spark would judge the work by the size of the places, not of the records.
+    ranges = captures.select("place", "original").repartitionByRange(shuffle_partitions(captures.sparkSession), "place")
+    in_file_order = ranges.sortWithinPartitions("place")
     schema = "page_id bigint, url string, record_type string, refers_to bigint, payload binary"
     return map_rows(in_file_order, partial(_read_places, TaskFolder(Folder(captures.sparkSession, folder).uri)), schema)
 
