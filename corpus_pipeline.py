@@ -5,24 +5,34 @@ with the tables `documents`, `labels` and `benchmark`. All but the last return t
 their names. Nulls, repeated rows and empty tables are treated as `wakeline.llm` describes.
 """
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.llm.decontamination import find_benchmark_leaks
-from wakeline.llm.jaccard_join import near_duplicate_classes
+from wakeline.llm.jaccard_join import near_duplicate_classes, remnants_of_near_copies
 from wakeline.llm.line_dedup import drop_repeated_lines
 from wakeline.llm.mixing import cycling_weights, mix_sources
 from wakeline.llm.quality import score_quality, train_quality_model
 from wakeline.llm.queries import MIN_QUALITY, read_table, training_labels
 from wakeline.llm.rows import column_named
-from wakeline.sources.scratch import stage
+from wakeline.operators.joins import broadcast_if_small
+from wakeline.sources.scratch import scratch_scope, stage
+
+log = logging.getLogger(__name__)
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents without text, and those rejected by a model of the folder's labelled documents."""
+    """Drop the documents without text, and those rejected by a model of the folder's labelled documents.
+
+    If none is labelled, there is nothing to judge by, and all documents stay.
+    """
     model = train_quality_model(read_table(spark, sf_dir, "documents"), training_labels(spark, sf_dir))
+    if not model.is_trained:
+        log.warning("No document has a quality label, so none is dropped for its quality")
+        return docs
     return _sieved(docs, lambda texts: score_quality(texts, model).where(F.col("score") >= MIN_QUALITY))
 
 
@@ -34,8 +44,14 @@ def strip_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each class of near copies, with its smallest id. Documents without words all stay."""
-    return _sieved(docs, lambda texts: near_duplicate_classes(texts).where("kept"))
+    """Keep one row of each class of near copies, with its smallest id. Documents without words all stay.
+
+    Texts are compared both as they are now and as they were in the folder's `documents`, with all their lines.
+    """
+    with scratch_scope():
+        remnants = remnants_of_near_copies(docs, read_table(spark, sf_dir, "documents")).checkpoint()
+    remnants = broadcast_if_small(remnants, remnants.count())
+    return _sieved(docs, lambda texts: near_duplicate_classes(texts).where("kept").join(remnants, "doc_id", "anti"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,8 +61,14 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row for each time that a document is taken, with the sources weighing 1, 2, 3, 1 ... in order."""
-    return mix_sources(docs, cycling_weights(docs)).corpus()
+    """One row for each time that a document is taken, with the sources weighing 1, 2, 3, 1 ... in order.
+
+    Adds `size`, `taken_for` and `copy_no`, in place of any columns of those names.
+    """
+    added = ("size", "taken_for", "copy_no")
+    docs = docs.drop(*added)
+    mixed = mix_sources(_packed(docs, "source"), cycling_weights(docs)).corpus()
+    return mixed.select("others.*", "text", *added).select(*map(column_named, docs.columns), *added)
 
 
 STAGES = [
@@ -67,7 +89,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _sieved(docs: DataFrame, sieve: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Apply an operator with the other columns packed away, so that its results cannot replace any of them."""
+    return sieve(_packed(docs)).select("others.*", "text").select(*map(column_named, docs.columns))
+
+
+def _packed(docs: DataFrame, *needed: str) -> DataFrame:
+    """What an operator needs, and all columns but the text packed away, so that its results cannot replace any."""
     others = F.struct(*map(column_named, docs.drop("text").columns))
-    kept = sieve(docs.select("doc_id", "text", others.alias("others")))
-    return kept.select("others.*", "text").select(*map(column_named, docs.columns))
+    return docs.select("doc_id", "text", *needed, others.alias("others"))
