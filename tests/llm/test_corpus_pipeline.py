@@ -1,12 +1,14 @@
 """Each stage's decisions take effect on what the stage before it kept."""
 
+import shutil
 from collections import Counter
 
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.corpus import edited, table
+from tests.llm.corpus import by_id, edited, prose, table
 from tests.support import frame
+from wakeline.llm import queries
 from wakeline.sources.scratch import stage
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -35,7 +37,8 @@ def test_each_stage_removes_what_was_planted_for_it(spark, data_dir):
         7: f"{fourth} {items[0]}",
     }
     records = [(doc_id, text, None, None, len(text or "")) for doc_id, text in [*texts.items(), (1, texts[1])]]
-    docs = frame(spark, records, SCHEMA).withColumns(dict.fromkeys(["score", "kept", "others", "leaks"], F.lit("mine")))
+    clashing = ["score", "kept", "others", "leaks", "taken", "size", "copy_no"]
+    docs = frame(spark, records, SCHEMA).withColumns(dict.fromkeys(clashing, F.lit("mine")))
     *filtered, mixed = through_stages(spark, docs, data_dir)
 
     kept = [sorted(row.doc_id for row in output.collect()) for output in filtered]
@@ -45,6 +48,19 @@ def test_each_stage_removes_what_was_planted_for_it(spark, data_dir):
         (1, texts[1], len(texts[1]), "mine", "mine"),
         (2, third, len(third), "mine", "mine"),
     ]
+    assert mixed.where("doc_id = 2").select("taken", "size", "copy_no").collect() == [("mine", len(third.split()), 0)]
+
+
+def test_a_near_copy_goes_whole_and_a_very_long_text_stays_whole_even_without_labels(spark, tiny_dir, tmp_path, caplog):
+    article = "\n".join(prose(15, line) for line in range(40))
+    book = "\n".join(prose(20, ("book", line)) for line in range(10_000))
+    texts = [article, edited(article, 1, "near copy"), f"{prose(15, 0)}\n{prose(90, 'own')}", book]
+    records = [(doc_id, text, "en", "web", len(text)) for doc_id, text in enumerate(texts)]
+    frame(spark, records, SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
+    frame(spark, [], "doc_id bigint, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    shutil.copyfile(f"{tiny_dir}/benchmark.parquet", tmp_path / "benchmark.parquet")
+    assert by_id(corpus_pipeline.run(spark, str(tmp_path)), "text") == {0: article, 2: prose(90, "own"), 3: book}
+    assert "No document has a quality label" in caplog.text
 
 
 def test_an_empty_corpus_passes_through(spark, tiny_dir):
@@ -57,3 +73,5 @@ def test_the_whole_run_leaves_no_copies_or_leaks(spark, data_dir):
     assert len(texts) == len(set(texts)) > 0.5 * len(table(data_dir, "documents"))
     assert not any(item["text"] in text for item in table(data_dir, "benchmark") for text in texts)
     assert 1 < max(Counter(row.doc_id for row in mixed).values()) <= 3
+    classes = by_id(queries.near_duplicate_documents(spark, data_dir), "class_id")
+    assert len({classes[row.doc_id] for row in mixed}) == len(texts)
