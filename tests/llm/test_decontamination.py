@@ -1,14 +1,19 @@
 """Fingerprints and their index equal brute force, and leaks are found while clean documents are left alone."""
 
+import math
+import random
+import re
+from collections import Counter
+
 import numpy as np
 import pytest
 
-from tests.llm.corpus import ODD_ROWS, by_id, documents, edited, prose, table
+from tests.llm.corpus import ODD_ROWS, by_id, documents, edited, prose, table, words
 from tests.support import frame
 from wakeline.llm import queries
 from wakeline.llm.decontamination import Matching, find_benchmark_leaks
 from wakeline.llm.line_dedup import drop_repeated_lines
-from wakeline.llm.simhash import HammingIndex, WindowFingerprints
+from wakeline.llm.simhash import HammingIndex, WindowFingerprints, projections, radius_for
 
 
 def benchmark(spark, items):
@@ -24,27 +29,94 @@ def cosine(*texts):
     return len(ours & theirs) / (len(ours) * len(theirs)) ** 0.5
 
 
-@pytest.mark.parametrize("size", [1, 14, 255, 300, 2000])
-def test_fingerprints_are_the_majority_of_each_bit(size):
-    hashes = np.random.default_rng(0).integers(0, 2**64, 1500, np.uint64) | np.uint64(0xFF00)
-    bits = hashes[:, None] >> np.arange(64, dtype=np.uint64) & 1
-    majorities = (2 * bits[start : start + size].sum(axis=0) > size for start in range(len(hashes) - size + 1))
-    expected = [sum(1 << int(bit) for bit in np.flatnonzero(majority)) for majority in majorities]
-    assert WindowFingerprints(hashes, size).of_size(size).tolist() == expected
+def runs(text, length):
+    split = re.findall(r"[^\W_]+", text.casefold())
+    return [tuple(split[at : at + length]) for at in range(len(split) - length + 1)]
+
+
+def leaks_by_brute_force(text, items, threshold):
+    """Lay every item over the text at every word, also so that it juts out at either end."""
+    holders = Counter(shingle for _, item in items for shingle in set(runs(item, 5)))
+
+    def weight(shingles):
+        return math.fsum(math.log1p(len(items) / max(holders[shingle], 1)) ** 2 for shingle in shingles)
 
+    theirs, leaks = runs(text, 5), []
+    for item_id, item in items:
+        ours, copies, passages = runs(item, 5), [], []
+        for start in range(1 - len(ours), len(theirs)):
+            window = set(theirs[max(start, 0) : start + len(ours)])
+            if shared := window.intersection(ours):
+                fit = -round(weight(shared) / math.sqrt(weight(window) * weight(set(ours))), 12), max(start, 0)
+                telling = ((at, own) for at, own in enumerate(ours, start) if holders[own] ** 2 <= len(items))
+                agreed = {at for at, own in telling if 0 <= at < len(theirs) and theirs[at] == own}
+                copies += [fit] * (-fit[0] >= threshold)
+                passages += [fit] * any(agreed.issuperset(range(at, at + 4)) for at in agreed)
+        for score, start in sorted(copies or passages)[:1]:
+            leaks.append((item_id, pytest.approx(-score), start))
+    return leaks
 
-@pytest.mark.parametrize("radius", [0, 3, 7, 9])
+
+@pytest.mark.parametrize("size", [1, 14, 255, 300, 2000])
+def test_fingerprints_are_the_signs_of_summed_projections(size):
+    chance = np.random.default_rng(0)
+    hashes, weights = chance.integers(0, 2**64, 1500, np.uint64), chance.uniform(0.5, 10, 1500)
+    starts = chance.permutation(max(len(hashes) - size + 1, 0))[:200]
+    expected = [(projections(hashes[at:][:size], weights[at:][:size]).sum(axis=0) > 0).tolist() for at in starts]
+    found = WindowFingerprints(hashes, weights, starts, starts + size).between(starts, starts + size)
+    assert np.unpackbits(found.view(np.uint8), axis=1).tolist() == expected
+
+
+@pytest.mark.parametrize(("size", "shift"), [(5, 1), (50, 10), (50, 5), (50, 0)])
+def test_few_windows_at_a_threshold_lie_beyond_its_radius(size, shift):
+    hashes = np.random.default_rng(size).integers(0, 2**64, 2000 * (size + shift), np.uint64)
+    starts = np.arange(0, len(hashes), size + shift)
+    windows = WindowFingerprints(hashes, np.ones(len(hashes)), starts, starts + size + shift)
+    ours, theirs = (windows.between(at, at + size) for at in (starts, starts + shift))
+    distances, radius = np.bitwise_count(ours ^ theirs).sum(axis=1), radius_for(1 - shift / size, 0.01)
+    assert np.mean(distances > radius) <= 0.02 < np.mean(distances > radius - 4)
+
+
+@pytest.mark.parametrize("radius", [0, 3, 7, 9, 41])
 def test_the_index_finds_exactly_the_fingerprints_within_the_radius(radius):
     chance = np.random.default_rng(radius)
-    known = chance.integers(0, 2**64, 200, np.uint64)
-    noise = [sum(1 << int(bit) for bit in chance.choice(64, number % 12, replace=False)) for number in range(4000)]
-    asked = chance.choice(known, 4000) ^ np.array(noise, np.uint64)
-    expected = np.nonzero(np.bitwise_count(asked[:, None] ^ known) <= radius)
-    assert set(zip(*HammingIndex(known, radius).near(asked))) == set(zip(*expected))
+    known = chance.integers(0, 2**64, (200, 2), np.uint64)
+    noise = [chance.permutation(128) < number % (radius + 4) for number in range(4000)]
+    asked = chance.choice(known, 4000) ^ np.packbits(noise, axis=1).view(np.uint64)
+    expected = np.nonzero(np.bitwise_count(asked[:, None] ^ known).sum(axis=2) <= radius)
+    assert list(zip(*HammingIndex(known, radius).near(asked))) == list(zip(*expected))
+
+
+@pytest.mark.parametrize("threshold", [0.6, 0.8])
+def test_leaks_equal_a_comparison_of_all_windows(spark, threshold):
+    chance, instruction = random.Random(0), prose(12, "instruction")
+    items = [(number, prose(5 + 3 * number, number)) for number in range(16)]
+    items += [(number, f"{instruction} {prose(number - 13, number)}") for number in range(16, 24)]
+    items += [(number, f"{prose(15, 'story')} {prose(10, number)}") for number in range(24, 27)]
+    records = []
+    for doc_id in range(150):
+        text = words(chance.choice((0, 2, 20)), ("before", doc_id))
+        for _, item in chance.sample(items, chance.randint(1, 2)):
+            copy = item.split()[chance.choice((0, 0, 1, 9)) :]
+            for edit in range(chance.randint(0, 2)):
+                at = chance.randint(0, len(copy))
+                copy[at : at + chance.randint(0, 2)] = words(chance.randint(0, 2), (doc_id, edit))
+            text += copy + words(chance.choice((0, 20)), ("after", doc_id))
+        records.append((doc_id, " ".join(text)))
+    result = find_benchmark_leaks(documents(spark, records), benchmark(spark, items), Matching(threshold))
+    assert by_id(result, "leaks") == {doc_id: leaks_by_brute_force(text, items, threshold) for doc_id, text in records}
+
+
+def test_item_sized_windows_alone_find_the_copies_at_the_threshold(spark):
+    items = [(number, prose(54, number)) for number in range(100)]
+    cuts = [(number, part(text, 0, 44 - number % 2)) for number, text in items]
+    docs = documents(spark, [(number, f"{prose(30, 'a')} {cut} {prose(30, 'b')}") for number, cut in cuts])
+    result = find_benchmark_leaks(docs, benchmark(spark, items), Matching(passage_words=100))
+    assert by_id(result, "leaks.similarity") == {number: [] if number % 2 else [0.8] for number, _ in items}
 
 
-@pytest.mark.parametrize(("block_bytes", "size_step"), [(1 << 20, 1.25), (1500, 1.0)])
-def test_copies_of_any_length_are_found_anywhere(spark, block_bytes, size_step):
+@pytest.mark.parametrize("block_bytes", [1 << 20, 1500])
+def test_copies_of_any_length_are_found_anywhere(spark, block_bytes):
     items = [(length, prose(length, length)) for length in (5, 14, 15, 33, 59, 400)]
     records = [(length, f"{prose(length % 7, 'before')} {text} {prose(length % 3, 'after')}") for length, text in items]
     records += [(1000, f"{prose(50_000, 'long')} {items[3][1]}"), (1001, f"{prose(8180, 'edge')} {items[3][1]} more")]
@@ -53,8 +125,8 @@ def test_copies_of_any_length_are_found_anywhere(spark, block_bytes, size_step):
     records += parts
     clean = [(2002, "too short"), (2003, part(items[4][1], 0, 7)), (2004, part(items[4][1], 7, 14)), *ODD_ROWS]
     odd_items = [items[0], (1, None), (2, ""), (3, "too short"), (None, prose(20, "unused"))]
-    docs, matching = documents(spark, records + clean), Matching(size_step=size_step)
-    result = find_benchmark_leaks(docs, benchmark(spark, items + odd_items), matching, block_bytes)
+    docs = documents(spark, records + clean)
+    result = find_benchmark_leaks(docs, benchmark(spark, items + odd_items), block_bytes=block_bytes)
     expected = {length: [(length, 1.0, length % 7)] for length, _ in items} | {doc_id: [] for doc_id, _ in clean}
     expected |= {1000: [(33, 1.0, 50_000)], 1001: [(33, 1.0, 8180)], 1002: [(14, 1.0, 0)], None: [(5, 1.0, 0)]}
     expected |= {doc_id: [(59, pytest.approx(cosine(items[4][1], text)), 0)] for doc_id, text in parts}
@@ -139,3 +211,11 @@ def test_the_query_flags_the_documents_that_contain_an_item(spark, data_dir):
     expected = {doc_id: any(item in text for item in items) for doc_id, text in folded.items()}
     assert any(expected.values())
     assert by_id(queries.benchmark_leaks(spark, data_dir), "contaminated") == expected
+
+
+def test_every_document_left_with_a_passage_after_line_dedup_is_flagged(spark, large_dir):
+    passages = {passage for item in table(large_dir, "benchmark") for passage in runs(item["text"], 8)}
+    stripped = drop_repeated_lines(queries.read_table(spark, large_dir, "documents")).select("doc_id", "text")
+    result = find_benchmark_leaks(stripped, queries.read_table(spark, large_dir, "benchmark")).collect()
+    expected = {row.doc_id for row in result if not passages.isdisjoint(runs(row.text or "", 8))}
+    assert expected and {row.doc_id for row in result if row.contaminated} == expected

@@ -1,27 +1,21 @@
 """Finding the items of a benchmark within documents.
 
-A window as long as an item slides over every document, word by word. Its SimHash is looked up among those of the items,
-and each window within the Hamming radius is compared with the item exactly, on weighted shingles.
+A window as long as an item slides over every document, word by word. The SimHash of its weighted shingles is looked up
+among those of the items, within a Hamming radius that follows from the threshold. Each window found is then compared
+with the item exactly.
 
-Items of nearly the same length share a window size, so that the work grows only with the logarithm of the range of
-lengths. An item is indexed under every window of that size that it contains, and verified at its full length.
+A document may hold only part of an item, as when repeated lines have been cut from it. So the short passages of the
+items are searched in the same way, at a similarity of 1, and a window found is verified against that part alone.
 
-A document may hold only part of an item, as when repeated lines have been cut from it. So an item is also indexed under
-its short passages, and a window with the fingerprint of one is verified against the shingles of that part alone.
-
-A window can reach the threshold and yet lie beyond the radius. So an item is lastly indexed under so many of its
-heaviest shingles, as windows of their own, that no such window can lack them all.
-
-A window without any shingle of the benchmark cannot pass, and so is not looked up. Few others remain, which keeps the
-cost of a pass nearly the same however full the indexes are.
+A window with too little weight in shingles of the benchmark cannot pass, and so is not looked up. That makes a wide
+radius affordable: clean text costs the same however many items there are.
 """
 
 import math
-from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,17 +24,17 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.llm.arrays import offsets_of
+from wakeline.llm.arrays import offsets_of, ranges
 from wakeline.llm.batches import columns_of, map_slices
 from wakeline.llm.rows import KEY_TYPE, add_facts, keyed_texts
-from wakeline.llm.simhash import HammingIndex, WindowFingerprints
+from wakeline.llm.simhash import HammingIndex, WindowFingerprints, radius_for
 from wakeline.llm.words import NOT_ALPHANUMERIC, Words, gram_hashes
 from wakeline.operators.joins import lookup
 from wakeline.sources.scratch import stage
 
-_WINDOWS_AT_ONCE = 1 << 13
+_SHINGLES_AT_ONCE = 1 << 12
 _SCREEN_BITS = 23
-_ROUNDING = 1e-9
+_ROUNDING = 1e-6
 # No-break space, guillemets and the block of general punctuation.
 _TYPOGRAPHY = r"[\xA0\xAB\xBB\x{2000}-\x{206F}]"
 
@@ -52,10 +46,8 @@ class Matching:
     threshold: float = 0.8
     """The least cosine between their sets of weighted shingles."""
     shingle_words: int = 5
-    radius: int = 7
-    """In how many of 64 bits their fingerprints may differ. An unchanged copy differs in none."""
-    size_step: float = 1.25
-    """Items up to this factor apart in length share a window size; with 1, each length has its own."""
+    tolerance: float = 1e-3
+    """Roughly the chance that a window just at the threshold lies beyond the radius. An unchanged copy never does."""
     passage_words: int = 8
     """So many unchanged words in a row, and at least a shingle, count whatever the cosine with the whole item."""
 
@@ -67,8 +59,9 @@ def find_benchmark_leaks(
 
     A leak is a near copy of an item or an unchanged passage of it. It gives the `item_id`, the `similarity` of the best
     window to the whole item, which is low for a short passage, and the number of the word at that window's `start` (the
-    first, on a tie). Case and punctuation are ignored. A common instruction is no leak: a shingle weighs less the more
-    items share it, and belongs to no passage if more than the square root of their number do.
+    first, on a tie). Windows are cut off at the ends of a text. Case and punctuation are ignored. A common instruction
+    is no leak: a shingle weighs less the more items share it, and belongs to no passage if more than the square root of
+    their number do.
     Items that are null or shorter than a shingle match nothing; repeated items count once.
     The benchmark is broadcast in blocks of about `block_bytes` of text, each of which takes one pass over `docs`.
     """
@@ -113,9 +106,40 @@ def _folded_words(texts: pa.Array) -> Words:
     return Words(pc.replace_substring_regex(folded, _TYPOGRAPHY, " "), NOT_ALPHANUMERIC)
 
 
-def _shingles_by_text(words: Words, hashes: np.ndarray, length: int) -> list[np.ndarray]:
-    shingles = gram_hashes(hashes, length).view(np.int64)
-    return [shingles[start : max(start, stop - length + 1)] for start, stop in pairwise(words.offsets.tolist())]
+class _Shingles:
+    """The hash of the shingle at each word of some texts. Those of a text run from its start up to its stop."""
+
+    def __init__(self, texts: pa.Array, length: int):
+        words = _folded_words(texts)
+        self.hashes = gram_hashes(words.hashes(), length)
+        self.starts = words.offsets[:-1].astype(np.int64)
+        self.stops = np.maximum(self.starts, words.offsets[1:] - length + 1)
+
+    def texts_at(self, places: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.starts, places, "right") - 1
+
+    def window(self, text: int, start: int, size: int) -> set[int]:
+        return set(self.hashes[max(start, self.starts[text]) : min(start + size, self.stops[text])].tolist())
+
+
+class _Parts(NamedTuple):
+    """Items, or passages of them, of `size` shingles each. A window needs `least_weight` to be like any."""
+
+    size: int
+    least_weight: float
+    items: np.ndarray
+    starts: np.ndarray
+    index: HammingIndex
+
+
+class _Candidate(NamedTuple):
+    """A window of a text, with its `known_weight` in shingles of the benchmark, and the part that it is near."""
+
+    known_weight: float
+    text: int
+    start: int
+    item: int
+    part_start: int
 
 
 class _Scan:
@@ -127,110 +151,148 @@ class _Scan:
 
     def __call__(self, docs: pa.RecordBatch) -> list:
         self.items = items = self.items or _Items(self.block.value, self.text_count, self.matching)
-        words = _folded_words(docs["text"])
-        hashes, best = words.hashes(), {}
-        shingles = _shingles_by_text(words, hashes, self.matching.shingle_words)
-        for text, item, candidate in items.candidates(words, hashes):
-            similarity, start = items.best_fit(item, shingles[text], candidate)
-            if similarity >= self.matching.threshold or items.shares_passage(item, shingles[text], candidate):
-                best[text, item] = min((-similarity, start), best.get((text, item), (0, 0)))
+        shingles = _Shingles(docs["text"], self.matching.shingle_words)
+        search = _Search(shingles, *items.known_places(shingles), items.rare_weight)
+        copies = items.copies(search)
+        best = copies | items.passages(search, copies)
         rows = [(text, items.ids[item], -score, start) for (text, item), (score, start) in best.items()]
         texts, *columns = columns_of(rows, 4)
         return [docs["key"].take(np.array(texts, np.int64)), *columns]
 
 
+class _Search:
+    """Slides windows over some texts, of which the shingles at the `known` places occur in the benchmark."""
+
+    def __init__(self, shingles: _Shingles, known: np.ndarray, known_weights: np.ndarray, rare_weight: float):
+        self.shingles, self._known, self._texts = shingles, known, shingles.texts_at(known)
+        self._weight_before = np.append(0, np.cumsum(known_weights))
+        self._components = np.full(len(shingles.hashes), math.sqrt(rare_weight))
+        self._components[known] = np.sqrt(known_weights)
+        follows_another = np.diff(self._texts, prepend=-1) == 0
+        self._gaps = np.where(follows_another, np.diff(known, prepend=0), np.iinfo(np.int64).max)
+
+    def candidates(self, indexed: list[_Parts]) -> Iterator[_Candidate]:
+        """Every window whose fingerprint is within the radius of that of a part of its size."""
+        for first in range(0, len(self._known) if indexed else 0, _SHINGLES_AT_ONCE):
+            leaders = np.arange(first, min(first + _SHINGLES_AT_ONCE, len(self._known)))
+            windows = [self._heavy_windows(leaders, parts) for parts in indexed]
+            bounds = [self._bounds(texts, starts, parts.size) for parts, (_, texts, starts) in zip(indexed, windows)]
+            fingerprints = WindowFingerprints(self.shingles.hashes, self._components, *np.hstack(bounds))
+            for parts, columns, (firsts, stops) in zip(indexed, windows, bounds):
+                at, entries = parts.index.near(fingerprints.between(firsts, stops))
+                found = *(column[at] for column in columns), parts.items[entries], parts.starts[entries]
+                yield from map(_Candidate, *(column.tolist() for column in found))
+
+    def _heavy_windows(self, leaders: np.ndarray, parts: _Parts) -> tuple[np.ndarray, ...]:
+        """The known weight, text and start of the windows that may pass, heaviest first.
+
+        A window is led by its first known shingle. Of those with one leader, that which starts there weighs most.
+        """
+        leaders = leaders[self._known_weights(leaders, self._known[leaders], parts.size) >= parts.least_weight]
+        counts = np.minimum(self._gaps[leaders], parts.size)
+        starts, leaders = ranges(self._known[leaders] - counts + 1, counts), np.repeat(leaders, counts)
+        weights = self._known_weights(leaders, starts, parts.size)
+        heavy = np.argsort(-weights)[: np.count_nonzero(weights >= parts.least_weight)]
+        return weights[heavy], self._texts[leaders[heavy]], starts[heavy]
+
+    def _known_weights(self, leaders: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+        _, stops = self._bounds(self._texts[leaders], starts, size)
+        return self._weight_before[np.searchsorted(self._known, stops)] - self._weight_before[leaders]
+
+    def _bounds(self, texts: np.ndarray, starts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+        return np.maximum(starts, self.shingles.starts[texts]), np.minimum(starts + size, self.shingles.stops[texts])
+
+
 class _Items:
-    """A block of the benchmark, with indexes of fingerprints for each window size, passages and key shingles."""
+    """A block of the benchmark, with an index of fingerprints for each length of item and one for their passages.
+
+    A search gives, for each pair of a text and an item, the negated similarity and the start of the best window.
+    """
 
     def __init__(self, block: pa.Table, text_count: int, matching: Matching):
-        self.ids = block["item_id"].to_pylist()
-        words = _folded_words(block["text"].combine_chunks())
-        hashes, self.lengths = words.hashes(), words.counts
-        self.shingles = _shingles_by_text(words, hashes, matching.shingle_words)
+        self.ids, self.matching = block["item_id"].to_pylist(), matching
+        self.shingles = shingles = _Shingles(block["text"].combine_chunks(), matching.shingle_words)
+        self.sizes = shingles.stops - shingles.starts
+        places = ranges(shingles.starts, self.sizes)
+        common = block["common"].combine_chunks().flatten().to_pylist()
+        holders = {row["shingle"] % 2**64: row["count"] for row in common}
+        counts = np.full(len(shingles.hashes), np.inf)
+        counts[places] = [holders.get(shingle, 1) for shingle in shingles.hashes[places].tolist()]
+
         # Squares of smoothed inverse document frequencies. A shingle that no item has weighs as if one had it.
         self.rare_weight = math.log1p(text_count) ** 2
-        common = block["common"].combine_chunks().flatten().to_pylist()
-        self.weights = {row["shingle"]: math.log1p(text_count / row["count"]) ** 2 for row in common}
-        stock = {row["shingle"] for row in common if row["count"] ** 2 > text_count}
-        self.is_telling = [np.array([shingle not in stock for shingle in own.tolist()], bool) for own in self.shingles]
-        passage_words = max(matching.passage_words, matching.shingle_words)
-        self.passage_shingles = passage_words - matching.shingle_words + 1
-        self.shingle_words = matching.shingle_words
-        self.known = np.unique(np.concatenate([np.zeros(0, np.int64), *self.shingles]).view(np.uint64))
+        self.weights = {shingle: math.log1p(text_count / count) ** 2 for shingle, count in holders.items()}
+        place_weights = np.log1p(text_count / counts) ** 2
+        self.components = np.sqrt(place_weights)
+        self.known, examples = np.unique(shingles.hashes[places], return_index=True)
+        self.known_weights = place_weights[places[examples]]
         self.may_be_known = np.zeros(1 << _SCREEN_BITS, bool)
         self.may_be_known[self.known >> (64 - _SCREEN_BITS)] = True
-        self.hashes, self.indexes = np.split(hashes, words.offsets[1:-1]), []
-        for size, items in _by_window_size(self.lengths, matching).items():
-            self._add_index(size, matching.radius, {item: np.arange(self.lengths[item] - size + 1) for item in items})
-        items = range(len(self.ids))
-        self._add_index(passage_words, 0, {item: self._passage_starts(item) for item in items})
-        self._add_index(matching.shingle_words, 0, {item: self._key_starts(item, matching.threshold) for item in items})
-
-    def candidates(self, words: Words, hashes: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """The text, item and start of each item-sized window that has a fingerprint near one of the item's."""
-        largest = max((size for size, *_ in self.indexes), default=0)
-        shared_before = offsets_of(self._are_known(gram_hashes(hashes, self.shingle_words)))
-        padded = np.pad(shared_before, largest, "edge")
-        near_shared = np.flatnonzero(padded[2 * largest : -1] > padded[: len(words)])
-        for first in range(0, len(near_shared), _WINDOWS_AT_ONCE):
-            stretch = near_shared[first : first + _WINDOWS_AT_ONCE + largest - 1]
-            windows = WindowFingerprints(hashes[stretch], largest)
-            for size, index, entry_items, entry_starts in self.indexes:
-                fingerprints = windows.of_size(size)[:_WINDOWS_AT_ONCE]
-                starts = stretch[: len(fingerprints)]
-                may_pass = shared_before[starts + size - self.shingle_words + 1] > shared_before[starts]
-                at, entries = index.near(fingerprints[may_pass])
-                found = starts[may_pass][at], size, entry_items[entries], entry_starts[entries]
-                yield from _item_starts(words, *found)
-
-    def best_fit(self, item: int, text_shingles: np.ndarray, start: int) -> tuple[float, int]:
-        """The similarity and start of a candidate window, or of a better one that lines their shared shingles up."""
-        ours = self.shingles[item].tolist()
-        places = {shingle: place for place, shingle in enumerate(ours)}
-
-        def window(first: int) -> list[int]:
-            return text_shingles[max(first, 0) : first + len(ours)].tolist()
-
-        shared = ((at, shingle) for at, shingle in enumerate(window(start), max(start, 0)) if shingle in places)
-        lined_up = Counter(at - places[shingle] for at, shingle in shared).most_common(1)
-        starts = sorted({start, *dict(lined_up)})
-        return max(((self._cosine(set(ours), set(window(at))), max(at, 0)) for at in starts), key=lambda fit: fit[0])
-
-    def shares_passage(self, item: int, text_shingles: np.ndarray, start: int) -> bool:
-        """Whether the item, laid over the text from word `start` on, agrees with it throughout a passage."""
-        theirs = text_shingles[max(start, 0) : start + len(self.shingles[item])]
-        overlap = slice(max(-start, 0), max(-start, 0) + len(theirs))
-        agrees = (self.shingles[item][overlap] == theirs) & self.is_telling[item][overlap]
-        return len(_streak_starts(agrees, self.passage_shingles)) > 0
-
-    def _are_known(self, shingles: np.ndarray) -> np.ndarray:
-        are_known = self.may_be_known[shingles >> (64 - _SCREEN_BITS)]
-        unsure = np.flatnonzero(are_known)
-        nearest = np.searchsorted(self.known, shingles[unsure]).clip(max=len(self.known) - 1)
-        are_known[unsure] = self.known[nearest] == shingles[unsure]
-        return are_known
-
-    def _passage_starts(self, item: int) -> np.ndarray:
-        """A passage that recurs within the item is listed once."""
-        starts = _streak_starts(self.is_telling[item], self.passage_shingles)
-        passages = gram_hashes(self.shingles[item].view(np.uint64), self.passage_shingles)[starts]
-        return starts[np.unique(passages, return_index=True)[1]]
-
-    def _key_starts(self, item: int, threshold: float) -> np.ndarray:
-        """A cosine of t takes at least t² of the item's weight, so the shingles left out must weigh less than that."""
-        counts = Counter(self.shingles[item].tolist())
-        weights = {shingle: self.weights.get(shingle, self.rare_weight) for shingle in counts}
-        lightest_first = sorted(counts, key=lambda shingle: (weights[shingle], -counts[shingle]))
-        running = np.cumsum([weights[shingle] for shingle in lightest_first])
-        left_out = np.searchsorted(running, (threshold**2 - _ROUNDING) * math.fsum(weights.values()))
-        return np.flatnonzero(np.isin(self.shingles[item], lightest_first[left_out:]))
-
-    def _add_index(self, size: int, radius: int, starts: dict[int, np.ndarray]) -> None:
-        """Index each item under its windows of `size` words that begin at the given words."""
-        if starts := {item: at for item, at in starts.items() if len(at)}:
-            own = [WindowFingerprints(self.hashes[item], size).of_size(size)[at] for item, at in starts.items()]
-            entries = np.repeat(list(starts), list(map(len, own))), np.concatenate(list(starts.values()))
-            self.indexes.append((size, HammingIndex(np.concatenate(own), radius), *entries))
+
+        self.item_weights = np.array([self._weight(self._whole(item)) for item in range(len(self.ids))])
+        self.by_size = [self._items_of_size(size) for size in np.unique(self.sizes[self.sizes > 0]).tolist()]
+        self.passage_size = max(matching.passage_words - matching.shingle_words + 1, 1)
+        starts = self._passage_starts(counts**2 <= text_count)
+        self.by_passage = [self._indexed(starts, self.passage_size, 1, 0)] if len(starts) else []
+
+    def known_places(self, theirs: _Shingles) -> tuple[np.ndarray, np.ndarray]:
+        """The places at which some texts have a shingle of an item, and its weight."""
+        places = np.flatnonzero(self.may_be_known[theirs.hashes >> (64 - _SCREEN_BITS)])
+        nearest = np.searchsorted(self.known, theirs.hashes[places]).clip(max=len(self.known) - 1)
+        are_known = (self.known[nearest] == theirs.hashes[places]) & (places < theirs.stops[theirs.texts_at(places)])
+        return places[are_known], self.known_weights[nearest[are_known]]
+
+    def copies(self, search: _Search) -> dict:
+        """The item-sized windows that reach the threshold. One too light to match the best so far is not compared."""
+        best, least = {}, (-self.matching.threshold, math.inf)
+        for known_weight, text, start, item, _ in search.candidates(self.by_size):
+            so_far = best.get((text, item), least)
+            if known_weight >= _least_shared(self.item_weights[item], -so_far[0]):
+                if (fit := self._fit(item, search.shingles, text, start)) < so_far:
+                    best[text, item] = fit
+        return best
+
+    def passages(self, search: _Search, copies: dict) -> dict:
+        """The texts that hold no copy of an item but a passage of it, with the item laid over them at that passage."""
+        best, laid_over, size = {}, set(), self.passage_size
+        for _, text, start, item, part_start in search.candidates(self.by_passage):
+            item_start = start - part_start + self.shingles.starts[item]
+            if (text, item) in copies or (text, item, item_start) in laid_over:
+                continue
+            ours, theirs = self.shingles.window(item, part_start, size), search.shingles.window(text, start, size)
+            is_whole = search.shingles.starts[text] <= start <= search.shingles.stops[text] - size
+            if is_whole and self._cosine(ours, theirs) == 1:
+                laid_over.add((text, item, item_start))
+                fit = self._fit(item, search.shingles, text, item_start)
+                best[text, item] = min(fit, best.get((text, item), fit))
+        return best
+
+    def _items_of_size(self, size: int) -> _Parts:
+        items, threshold = np.flatnonzero(self.sizes == size), self.matching.threshold
+        least_weight = _least_shared(self.item_weights[items].min(), threshold)
+        return self._indexed(self.shingles.starts[items], size, threshold, least_weight)
+
+    def _passage_starts(self, is_telling: np.ndarray) -> np.ndarray:
+        """A passage that recurs within an item is listed once."""
+        running = offsets_of(is_telling)
+        starts = np.flatnonzero(running[self.passage_size :] - running[: -self.passage_size] == self.passage_size)
+        passages = gram_hashes(self.shingles.hashes, self.passage_size)[starts]
+        return starts[np.unique(passages + self.shingles.texts_at(starts).astype(np.uint64), return_index=True)[1]]
+
+    def _indexed(self, starts: np.ndarray, size: int, threshold: float, least_weight: float) -> _Parts:
+        fingerprints = [
+            WindowFingerprints(self.shingles.hashes, self.components, some, some + size).between(some, some + size)
+            for some in np.array_split(starts, math.ceil(len(starts) * size / _SHINGLES_AT_ONCE))
+        ]
+        index = HammingIndex(np.concatenate(fingerprints), radius_for(threshold, self.matching.tolerance))
+        return _Parts(size, least_weight, self.shingles.texts_at(starts), starts, index)
+
+    def _fit(self, item: int, theirs: _Shingles, text: int, start: int) -> tuple[float, int]:
+        similarity = self._cosine(self._whole(item), theirs.window(text, start, self.sizes[item]))
+        return -similarity, max(int(start - theirs.starts[text]), 0)
+
+    def _whole(self, item: int) -> set[int]:
+        return self.shingles.window(item, self.shingles.starts[item], self.sizes[item])
 
     def _cosine(self, ours: set[int], theirs: set[int]) -> float:
         return round(self._weight(ours & theirs) / math.sqrt(self._weight(ours) * self._weight(theirs)), 12)
@@ -240,25 +302,6 @@ class _Items:
         return math.fsum(common) + (len(shingles) - len(common)) * self.rare_weight
 
 
-def _streak_starts(flags: np.ndarray, length: int) -> np.ndarray:
-    """The positions from which `length` flags in a row are set."""
-    running = offsets_of(flags)
-    return np.flatnonzero(running[length:] - running[:-length] == length)
-
-
-def _item_starts(words: Words, at: np.ndarray, size: int, items: np.ndarray, into_item: np.ndarray) -> set[tuple]:
-    """Where in their texts the whole items of some matched windows would start. Windows across texts are dropped."""
-    texts = np.searchsorted(words.offsets, at, "right") - 1
-    found = np.column_stack((texts, items, at - into_item - words.offsets[texts]))
-    return set(map(tuple, found[at + size <= words.offsets[texts + 1]].tolist()))
-
-
-def _by_window_size(lengths: np.ndarray, matching: Matching) -> dict[int, list[int]]:
-    """Each item goes with the largest size that it fills, on a ladder that does not depend on the other items."""
-    groups, size = defaultdict(list), matching.shingle_words
-    for item in np.argsort(lengths).tolist():
-        while (larger := max(size + 1, int(size * matching.size_step))) <= lengths[item]:
-            size = larger
-        if size <= lengths[item]:
-            groups[size].append(item)
-    return groups
+def _least_shared(item_weight: float, cosine: float) -> float:
+    """A cosine of t takes at least t² of the item's weight."""
+    return (cosine**2 - _ROUNDING) * item_weight

@@ -1,66 +1,98 @@
-"""SimHash fingerprints of sliding windows (Charikar, 2002), and an index that finds all within a Hamming radius."""
+"""SimHash fingerprints of weighted windows (Charikar, 2002), and an index that finds all within a Hamming radius."""
 
-from itertools import combinations
+import math
+from functools import cache
 
 import numpy as np
 
-from wakeline.llm.arrays import offsets_of, ranges
+from wakeline.llm.arrays import offsets_of, ranges, scramble
 
-_BLOCKS = 4
+BITS = 128
 _BLOCK_BITS = 16
+_CELLS_AT_ONCE = 1 << 18
+_WEIGHT_STEPS = 16
+_SALTS = scramble(np.arange(BITS // 8, dtype=np.uint64))
+
+
+def radius_for(cosine: float, tolerance: float) -> int:
+    """The Hamming distance that fingerprints of this similarity exceed with a chance of `tolerance` at most.
+
+    Each bit differs with the chance that a random hyperplane parts the two vectors, which is their angle over pi.
+    """
+    chance = math.acos(cosine) / math.pi
+    distances = [math.comb(BITS, bits) * chance**bits * (1 - chance) ** (BITS - bits) for bits in range(BITS + 1)]
+    return next(radius for radius in range(BITS + 1) if math.fsum(distances[radius + 1 :]) <= tolerance)
+
+
+def projections(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """What each hashed feature adds to a vector's distance from each hyperplane. Integers keep their sums exact."""
+    normals = scramble(features[:, None] ^ _SALTS).view(np.int8).astype(np.int32) * 2 + 1
+    return normals * np.rint(weights * _WEIGHT_STEPS).astype(np.int32)[:, None]
 
 
 class WindowFingerprints:
-    """The 64-bit SimHash of every window of a sequence of hashed words, for any size up to `max_size`.
+    """Fingerprints of the windows from `firsts` up to `stops` of a sequence of weighted features.
 
-    Running counts of each bit make a window cost the same whatever its size. The counts are narrow and are added
-    several to a machine word. They overflow into each other, but that cancels in the difference across a window.
+    Running sums over the places that any of them covers make a window cost the same whatever its size. The sums may
+    overflow, but that cancels in the difference across a window.
     """
 
-    def __init__(self, hashes: np.ndarray, max_size: int):
-        self._count_type = np.min_scalar_type(max_size)
-        bits = np.unpackbits(np.concatenate((np.zeros(1, np.uint64), hashes)).view(np.uint8), bitorder="little")
-        packed = bits.astype(self._count_type, copy=False).reshape(-1, 64).view(np.uint64)
-        self._running = np.cumsum(packed, axis=0)
+    def __init__(self, features: np.ndarray, weights: np.ndarray, firsts: np.ndarray, stops: np.ndarray):
+        order = np.argsort(firsts)
+        reached = np.maximum.accumulate(stops[order])
+        fresh = np.maximum(firsts[order], np.append(0, reached)[:-1])
+        self._places = ranges(fresh, reached - fresh)
+        self._running = np.zeros((len(self._places) + 1, BITS), np.int32)
+        np.cumsum(projections(features[self._places], weights[self._places]), axis=0, out=self._running[1:])
 
-    def of_size(self, size: int) -> np.ndarray:
-        """One fingerprint for each word at which a whole window starts. A bit is set if most words have it set."""
-        counts = (self._running[size:] - self._running[:-size]).view(self._count_type)
-        return np.packbits(counts.ravel() > size // 2, bitorder="little").view(np.uint64)
+    def between(self, firsts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        """A row of 64-bit words for each of the given windows."""
+        before, after = (self._running[np.searchsorted(self._places, at)] for at in (firsts, stops))
+        return np.packbits(after - before > 0, axis=1).view(np.uint64)
 
 
 class HammingIndex:
-    """Multi-index hashing (Norouzi, Punjani and Fleet, 2012) over 64-bit fingerprints.
+    """Multi-index hashing (Norouzi, Punjani and Fleet, 2012) over fingerprints that are rows of 64-bit words.
 
-    Two fingerprints within `radius` differ by at most a quarter of it in one of their four blocks. Each block has a
-    table that lists a fingerprint under all values that near, so four look-ups cannot miss any.
+    A fingerprint is listed in one bucket for each of its 16-bit blocks. The radius is shared out among the blocks so
+    that two fingerprints within it cannot differ by more than the share in all, and so none is missed.
     """
 
     def __init__(self, fingerprints: np.ndarray, radius: int):
-        self._fingerprints, self._radius = fingerprints, radius
-        flipped = (bits for count in range(radius // _BLOCKS + 1) for bits in combinations(range(_BLOCK_BITS), count))
-        flips = np.array([sum(1 << bit for bit in bits) for bits in flipped], np.uint16)
-        self._tables = []
-        for block in _blocks(fingerprints):
-            values = (block[:, None] ^ flips).ravel()
-            counts = np.bincount(values, minlength=1 << _BLOCK_BITS)
-            entries = np.argsort(values, kind="stable") // len(flips)
-            self._tables.append((counts > 0, offsets_of(counts).astype(np.int32), entries.astype(np.int32)))
+        self._words, self._radius = fingerprints.T.copy(), radius
+        blocks = fingerprints.view(np.uint16)
+        self._shares, self._probe_blocks, self._flips = _probes(radius, blocks.shape[1])
+        keys = (np.arange(blocks.shape[1]) << _BLOCK_BITS | blocks).ravel()
+        self._keys, self._sizes = np.unique(keys, return_counts=True)
+        self._offsets, self._entries = offsets_of(self._sizes), np.argsort(keys) // blocks.shape[1]
 
     def near(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The positions of all pairs of a query and a fingerprint within the radius. A pair may come more than once."""
-        found_queries, found_entries = [], []
-        for block, (is_used, offsets, entries) in zip(_blocks(queries), self._tables):
-            hits = np.flatnonzero(is_used.take(block))
-            values = block[hits].astype(np.intp)
-            starts = offsets[values]
-            counts = offsets[values + 1] - starts
-            asking, listed = np.repeat(hits, counts), entries[ranges(starts, counts)]
-            is_near = np.bitwise_count(queries[asking] ^ self._fingerprints.take(listed)) <= self._radius
-            found_queries.append(asking[is_near])
-            found_entries.append(listed[is_near])
-        return np.concatenate(found_queries), np.concatenate(found_entries)
-
-
-def _blocks(fingerprints: np.ndarray) -> np.ndarray:
-    return np.ascontiguousarray(fingerprints).view(np.uint16).reshape(-1, _BLOCKS).T
+        """The positions of all pairs of a query and a fingerprint within the radius, each once."""
+        step = max(1, _CELLS_AT_ONCE // min(len(self._flips), len(self._keys)))
+        count, pairs = self._words.shape[1], [np.zeros(0, np.int64)]
+        for first in range(0, len(queries), step):
+            asking, buckets = self._near_buckets(queries[first : first + step].view(np.uint16))
+            sizes = self._sizes[buckets]
+            asking, listed = np.repeat(first + asking, sizes), self._entries[ranges(self._offsets[buckets], sizes)]
+            differing = (ours.take(asking) ^ theirs.take(listed) for ours, theirs in zip(queries.T, self._words))
+            is_near = sum(map(np.bitwise_count, differing)) <= self._radius
+            pairs.append(asking[is_near] * count + listed[is_near])
+        return np.divmod(np.unique(np.concatenate(pairs)), count)
+
+    def _near_buckets(self, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Goes through the values near each block or through the buckets in use, whichever are fewer."""
+        if len(self._flips) < len(self._keys):
+            wanted = self._probe_blocks << _BLOCK_BITS | blocks[:, self._probe_blocks] ^ self._flips
+            buckets = np.searchsorted(self._keys, wanted).clip(max=len(self._keys) - 1)
+            are_used = self._keys[buckets] == wanted
+            return np.nonzero(are_used)[0], buckets[are_used]
+        numbers = self._keys >> _BLOCK_BITS
+        distances = np.bitwise_count(blocks.take(numbers, axis=1) ^ self._keys.astype(np.uint16)).view(np.int8)
+        return np.divmod(np.flatnonzero(distances <= self._shares[numbers]), len(self._keys))
+
+
+@cache
+def _probes(radius: int, block_count: int) -> tuple[np.ndarray, ...]:
+    """Each block's share of the radius (-1: not searched), and all pairs of a block and bit flips within its share."""
+    shares = ((radius - np.arange(block_count)) // block_count).astype(np.int8)
+    return shares, *np.nonzero(np.bitwise_count(np.arange(1 << _BLOCK_BITS)) <= shares[:, None])
