@@ -104,6 +104,35 @@ def test_a_stored_day_is_loaded_without_another_download(spark, tmp_path):
         assert rows(raw.loaded_pings(), "vessel_name") == [("FIRST",)]
 
 
+def test_a_repair_unpacks_damaged_members_again_and_leaves_a_damaged_zip_to_the_next_download(spark, tmp_path):
+    payload = zipped(CSV, ("../notes é.txt", b"intact"), ("empty", b""))
+    store, attempts = ArchiveStore(spark, str(tmp_path)), downloads(spark, *((n, 200, payload) for n in (1, 2, 3)))
+    store.keep(attempts)
+    listed, whole = rows(store.catalog.read(), "volume_id", "file_name", "path"), stored_files(tmp_path)
+    paths = {(volume, name): tmp_path / path for volume, name, path in listed}
+    sound_since = paths[3, CSV[0]].stat().st_mtime_ns
+    paths[1, "../notes é.txt"].write_bytes(b"rotten")
+    paths[1, CSV[0]].unlink()
+    paths[2, "AIS_2024_01_15.zip"].write_bytes(payload[:-1])
+
+    found = rows(store.repair().where("state != 'intact'"), "volume_id", "file_name", "state")
+    assert found == [(1, "../notes é.txt", "altered"), (1, CSV[0], "missing"), (2, "AIS_2024_01_15.zip", "altered")]
+    assert rows(store.audit(), "volume_id", "state") == [(1, "intact")] * 4 + [(3, "intact")] * 4
+    assert rows(store.pending.read(), "volume_id", "fault") == [(2, "damaged_in_store")]
+
+    store.keep(attempts)
+    assert stored_files(tmp_path) == whole and paths[3, CSV[0]].stat().st_mtime_ns == sound_since
+    assert rows(store.catalog.read(), "volume_id", "file_name", "path") == listed and store.pending.read().isEmpty()
+
+
+def test_the_audit_query_reports_a_lost_zip_and_fetches_it_again(spark, tiny_dir, tmp_path):
+    file_count = ingestion.raw_archive_store(spark, tiny_dir, str(tmp_path)).count()
+    whole = stored_files(tmp_path)
+    min(tmp_path.glob("files/*/*/*.zip")).unlink()
+    states = ingestion.raw_archive_audit(spark, tiny_dir, str(tmp_path)).groupBy("state").count()
+    assert rows(states) == [("intact", file_count - 1), ("missing", 1)] and stored_files(tmp_path) == whole
+
+
 def test_a_download_is_never_whole_in_memory(tmp_path):
     content = random.Random(0).randbytes(32 << 20)
     (tmp_path / "large.zip").write_bytes(content)

@@ -78,6 +78,7 @@ def _parser() -> argparse.ArgumentParser:
     for limit in fields(Limits):
         option = f"--{limit.name.replace('_', '-')}"
         run.add_argument(option, type=limit.type, default=limit.default, help="a rule limit; by default %(default)s")
+    add("repair-archives", _repair_archives, "--folder")
     add("ingest-landed", _ingest_landed, "--landing", "--folder")
     add("list", _list)
     add("query", _query, "name", "--inputs", "--store", "--save", "--format")
@@ -121,6 +122,12 @@ def _run(options: argparse.Namespace) -> None:
     _show(flags_by_type(events).orderBy("anomaly_type"))
 
 
+def _repair_archives(options: argparse.Namespace) -> None:
+    """Check the kept zips and their members; unpack damaged members again, and mark damaged zips for download."""
+    findings = ArchiveStore(build_session(), f"{options.folder}/archives").repair()
+    _show(findings.groupBy("file_kind", "state").count().orderBy("file_kind", "state"))
+
+
 def _ingest_landed(options: argparse.Namespace) -> None:
     """Clean the CSV files that have landed since last time."""
     spark = build_session()

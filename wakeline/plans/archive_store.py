@@ -5,7 +5,7 @@ import logging
 import posixpath
 import uuid
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import date
 from functools import partial
 from typing import BinaryIO
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from wakeline.config import shuffle_partitions
 from wakeline.operators.joins import broadcast_if_small
 from wakeline.sources import archives
 from wakeline.sources.archives import DOWNLOAD_SCHEMA, VOLUME, ArchiveServer, contents, fault_of, member_names
@@ -58,9 +59,7 @@ class ArchiveStore:
 
     def serve(self, manifest: DataFrame) -> DataFrame:
         """An `ArchiveServer` that answers with the `location` of the stored zips."""
-        zips = self.catalog.read(days_in(manifest, "file_date")).where("file_kind = 'archive'")
-        location = F.concat(F.lit(f"{self.files.uri}/"), "path").alias("location")
-        return zips.select(*archives.DOWNLOAD, location)
+        return self._as_downloads(self.catalog.read(days_in(manifest, "file_date")))
 
     def in_front_of(self, server: ArchiveServer) -> ArchiveServer:
         """A server that asks another only for the days that are not stored in full, and keeps what it gets."""
@@ -75,6 +74,36 @@ class ArchiveStore:
 
         return serve
 
+    def audit(self, days: Iterable[date] | None = None) -> DataFrame:
+        """The catalog, of the given days only if any are named, with each file's `state`: intact, altered or missing.
+
+        Tasks read every file in chunks, and compare it with the size and digest that it had when it was stored.
+        """
+        # The number of tasks is stated, since Spark would judge the work by the size of the catalog, not of the files.
+        listed = self.catalog.read(days).repartition(shuffle_partitions(self.spark), "path")
+        return listed.mapInArrow(partial(_with_states, self.files), f"{self.catalog.schema}, state string")
+
+    def repair(self, days: Iterable[date] | None = None) -> DataFrame:
+        """Mend what an `audit` finds, and return those findings.
+
+        A volume with a damaged file leaves the catalog. If its zip is intact, it is unpacked and listed again at once.
+        Otherwise, or if the repair stops halfway, it is pending as `damaged_in_store`, and the next run downloads it.
+        """
+        self.catalog.recover()
+        findings = stage(self.audit(days))
+        damaged = findings.where("state != 'intact'").select(*VOLUME).distinct()
+        if bad_days := days_in(damaged, "file_date"):
+            log.warning("%d volumes have damaged files, from %s to %s", damaged.count(), bad_days[0], bad_days[-1])
+            self.pending.upsert(damaged.withColumn("fault", F.lit("damaged_in_store")), VOLUME)
+            sound = self.catalog.read(bad_days).join(damaged, list(VOLUME), "left_anti")
+            self.catalog.replace(sound, bad_days)
+            self.keep(self._as_downloads(findings.where("state = 'intact'").join(damaged, list(VOLUME), "left_semi")))
+        return findings
+
+    def _as_downloads(self, listed: DataFrame) -> DataFrame:
+        location = F.concat(F.lit(f"{self.files.uri}/"), "path").alias("location")
+        return listed.where("file_kind = 'archive'").select(*archives.DOWNLOAD, location)
+
     def _keep_days(self, downloads: DataFrame, days: list[date], drafts: str) -> None:
         stored = self.catalog.read_for_update(days)
         complete = stored.where("file_kind = 'archive'").select(*VOLUME)
@@ -130,6 +159,19 @@ def _described(files: TaskFolder, draft: str) -> dict:
         return {"draft": draft, "size_bytes": stored.size(), "sha256": digest.hexdigest()}
 
 
+def _with_states(files: TaskFolder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        states = [_state_of(files, **file) for file in batch.select(["path", "size_bytes", "sha256"]).to_pylist()]
+        yield batch.append_column("state", pa.array(states, pa.string()))
+
+
+def _state_of(files: TaskFolder, path: str, size_bytes: int, sha256: str) -> str:
+    if not files.holds(path):
+        return "missing"
+    found = _described(files, path)
+    return "intact" if (found["size_bytes"], found["sha256"]) == (size_bytes, sha256) else "altered"
+
+
 def _plain_name(member: str) -> str:
     """A file name of a member's own that cannot lead out of its folder, and is neither hidden nor too long."""
     name = quote(member, safe="")

@@ -26,6 +26,10 @@ class TaskFolder:
         """The full address of a file, for `open_file`."""
         return f"{self.uri}/{quote(name, safe='/=')}"
 
+    def holds(self, name: str) -> bool:
+        """Whether there is a file of that name."""
+        return self._files.get_file_info(self._path(name)).type != FileType.NotFound
+
     def open(self, name: str) -> pa.NativeFile:
         """A file to read, at any position."""
         return self._files.open_input_file(self._path(name))
@@ -46,7 +50,7 @@ class TaskFolder:
 
     def publish(self, draft: str, name: str) -> None:
         """Give a finished file its final name in one step, unless an earlier attempt of the task has done so."""
-        if self._exists(draft) or not self._exists(name):
+        if self.holds(draft) or not self.holds(name):
             self._files.create_dir(posixpath.dirname(self._path(name)))
             self._files.move(self._path(draft), self._path(name))
 
@@ -61,9 +65,6 @@ class TaskFolder:
     def _path(self, name: str) -> str:
         return f"{self._located[1]}/{name}"
 
-    def _exists(self, name: str) -> bool:
-        return self._files.get_file_info(self._path(name)).type != FileType.NotFound
-
 
 def open_file(uri: str) -> pa.NativeFile:
     """A file to read, at any position."""
