@@ -5,10 +5,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import HOUR, KM, assert_same, ping, pings, plan_of, rows, run_sql, settings
+from tests.support import HOUR, KM, assert_same, at, frame, ping, pings, plan_of, rows, run_sql, settings
 from wakeline.config import PAIR_BLOCK_ROWS
 from wakeline.functions.vectors import Vector
-from wakeline.operators.handovers import mmsi_handovers
+from wakeline.operators.handovers import mmsi_handovers, mmsi_lineages
 from wakeline.operators.proximity import nearby_pairs
 from wakeline.queries.definitions import definition
 
@@ -53,6 +53,19 @@ def test_crowded_ports_at_a_pole_and_the_antimeridian(spark, tiny_dir, crowd):
     assert len(expected) > 200
 
 
+@pytest.mark.parametrize("chains", [[[7, 3], [5, 9, 1], random.Random(0).sample(range(100, 1000), 200)], []])
+def test_lineages_follow_short_chains_and_one_that_is_cut_into_slices(spark, sliced, chains):
+    links, expected = [], []
+    for chain in chains:
+        switches = range(len(chain) - 1)
+        ends, starts = ([at(100 * number + delay) for number in switches] for delay in (0, 10))
+        links += zip(chain, chain[1:], ends, starts)
+        uses = enumerate(zip(chain, [None, *starts], [*ends, None]), start=1)
+        expected += [(mmsi, chain[0], chain[-1], number, len(chain), *times) for number, (mmsi, *times) in uses]
+    handovers = frame(spark, links, "old_mmsi bigint, new_mmsi bigint, ts timestamp, end_ts timestamp")
+    assert rows(mmsi_lineages(handovers)) == sorted(expected)
+
+
 def test_nearby_points_are_paired_once_by_an_equi_join(spark):
     line = spark.range(100).withColumns({"period": F.lit(0), "place": Vector.at(f"id * {KM}D", "0").struct()})
     pairs = nearby_pairs(line, line, 2.5).selectExpr("seeker.id AS one", "other.id AS other")

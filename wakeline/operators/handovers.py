@@ -10,7 +10,10 @@ from wakeline.functions.clock import seconds_between
 from wakeline.functions.geo import distance_km
 from wakeline.functions.vectors import Vector
 from wakeline.operators import cleaning
+from wakeline.operators.graphs import chain_heads
+from wakeline.operators.joins import lookup
 from wakeline.operators.proximity import largest_crowd, nearby_pairs
+from wakeline.operators.sequences import Sequences
 from wakeline.operators.tracks import is_impossible
 from wakeline.schemas import TRACK_ORDER
 from wakeline.sources.scratch import stage
@@ -35,6 +38,26 @@ def mmsi_handovers(raw: DataFrame, limits: Limits = DEFAULT_LIMITS, max_km: floa
     return mutual.select("old_mmsi", "new_mmsi", *TRACK_ORDER, "end_ts", "elapsed_s", "km")
 
 
+def mmsi_lineages(handovers: DataFrame) -> DataFrame:
+    """Chain `mmsi_handovers` into the MMSIs that one hull may have used in turn, with one row for each `mmsi`.
+
+    It is number `mmsi_no` of the `mmsi_count` from `first_mmsi` to `last_mmsi`. `taken_up_at` is its first ping, and
+    null for the first of a chain; `given_up_at` is its last ping, and null for the last. An MMSI has at most one
+    predecessor and one successor, which begins later, so chains neither fork nor loop. They may have any length.
+    """
+    links = stage(handovers.select("old_mmsi", "new_mmsi", "ts", "end_ts"))
+    heads = chain_heads(links.selectExpr("new_mmsi AS node", "old_mmsi AS previous")).toDF("mmsi", "head")
+    sides = links.selectExpr("stack(2, old_mmsi, NULL, ts, new_mmsi, end_ts, NULL) AS (mmsi, taken_up_at, given_up_at)")
+    uses = sides.groupBy("mmsi").agg(*(F.max(name).alias(name) for name in ("taken_up_at", "given_up_at")))
+    members = stage(uses.join(heads, "mmsi", "left").withColumn("first_mmsi", F.coalesce("head", "mmsi")))
+    last = F.max(F.when(F.isnull("given_up_at"), F.col("mmsi"))).alias("last_mmsi")
+    chains = members.groupBy("first_mmsi").agg(last, F.count("*").alias("mmsi_count"))
+    numbered = Sequences.plan(members, "first_mmsi", ["taken_up_at"]).with_row_number(members, "mmsi_no")
+    return lookup(numbered, chains, ["first_mmsi"]).select(
+        "mmsi", "first_mmsi", "last_mmsi", "mmsi_no", "mmsi_count", "taken_up_at", "given_up_at"
+    )
+
+
 def track_ends(raw: DataFrame) -> DataFrame:
     """The `first` and `last` clean ping of each MMSI, with its `length`.
 

@@ -50,6 +50,11 @@ def mmsi_handovers(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled.select("old_mmsi", "new_mmsi", "ts", "lat", "lon", "near_port", "end_ts", "elapsed_s", "km")
 
 
+def mmsi_lineages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The MMSIs that one hull may have used in turn, so that a watch list can follow it to its latest."""
+    return handovers.mmsi_lineages(handovers.mmsi_handovers(inputs.pings(spark, data_dir)))
+
+
 def port_approach_no_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vessels that entered a port's zone and left it without stopping."""
     return rules.port_approach_no_arrival(labelled_tracks(spark, data_dir, "sog"))
