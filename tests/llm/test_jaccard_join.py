@@ -16,9 +16,10 @@ from tests.llm.corpus import (
     sql_over_documents,
     words,
 )
-from tests.support import assert_same, frame
+from tests.support import assert_same, frame, settings
+from wakeline.config import MAX_BROADCAST_ROWS
 from wakeline.llm import queries
-from wakeline.llm.jaccard_join import near_duplicate_classes
+from wakeline.llm.jaccard_join import drop_near_copies, near_duplicate_classes
 from wakeline.llm.links import local_roots
 from wakeline.llm.minhash import BayesianPruning, signatures
 
@@ -60,6 +61,20 @@ def test_one_row_of_each_class_is_kept(spark):
     assert bag(result.where("kept"), "doc_id", "source") == Counter([(2, "b"), (4, "d"), (5, "e")])
 
 
+def test_near_copies_go_by_their_present_or_their_original_text_also_without_broadcasts(spark):
+    article, other, story = ("\n".join(prose(15, (name, line)) for line in range(30)) for name in "abc")
+    originals = [(1, article), (2, f"{article}\nmore"), (3, other), (4, f"{other}\nfour"), (5, f"{other}\nfive")]
+    originals += [(6, article), (7, f"{prose(400, 7)}\n{story}"), (None, article), *ODD_ROWS]
+    stay = [(1, article), (4, "four"), (6, "not from its original"), (7, story), (None, "no id"), *ODD_ROWS]
+    go = [(2, "more"), (5, "five"), (8, edited(story, 1, 8)), (None, story), (1, article), (None, "no id")]
+    without_words = [row for row in ODD_ROWS if not split_words(row[1])]
+    docs = documents(spark, stay + go + ODD_ROWS).selectExpr("*", "1 AS owner", "2 AS key", "3 AS _work_0")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, MAX_BROADCAST_ROWS.name: 0}):
+        kept = drop_near_copies(docs, documents(spark, originals))
+        assert bag(kept, "doc_id", "text") == Counter(stay + without_words)
+    assert kept.dtypes == docs.dtypes
+
+
 @pytest.mark.parametrize(("shared", "survivors"), [(800, 300), (400, 0)])
 def test_pruning_keeps_pairs_at_the_threshold_and_drops_distant_ones(shared, survivors):
     unions, own = np.random.default_rng(shared).integers(0, 2**64, (300, 1000), np.uint64), (1000 - shared) // 2

@@ -22,11 +22,14 @@ from wakeline.llm.arrays import as_lists, run_bounds
 from wakeline.llm.batches import map_groups, map_slices
 from wakeline.llm.links import linked_groups, local_roots, tiled
 from wakeline.llm.minhash import SIGNATURE_VALUES, BayesianPruning, exact_similarities, shingle_sets, signatures
-from wakeline.llm.repeats import with_repeat_salt
-from wakeline.llm.rows import KEY_TYPE, LAST_ID, add_facts, keyed_texts, ranked_id, unused_names
-from wakeline.operators.joins import lookup, measured
+from wakeline.llm.repeats import distinct_texts, with_repeat_salt
+from wakeline.llm.rows import KEY_TYPE, LAST_ID, add_facts, keyed_texts, ranked_id, row_key, unused_names
+from wakeline.operators.joins import broadcast_if_small, lookup, measured
 from wakeline.sources.scratch import stage
 
+_TOLERANCE = 1e-6
+_BUCKET_PART = 512
+_BLOCK_PART = 256
 _VALUE_BITS = 16
 _SIGNATURE_LONGS = SIGNATURE_VALUES * _VALUE_BITS // 64
 _TYPICAL_SHINGLES = 2048
@@ -37,9 +40,9 @@ def near_duplicate_classes(
     docs: DataFrame,
     threshold: float = 0.8,
     shingle_words: int = 5,
-    tolerance: float = 1e-6,
-    bucket_part: int = 512,
-    block_part: int = 256,
+    tolerance: float = _TOLERANCE,
+    bucket_part: int = _BUCKET_PART,
+    block_part: int = _BLOCK_PART,
 ) -> DataFrame:
     """Link the documents whose sets of word shingles have a Jaccard similarity of `threshold` or more.
 
@@ -51,12 +54,55 @@ def near_duplicate_classes(
     chance of overlooking one that is just at the threshold. `bucket_part` and `block_part` bound how many signatures
     and texts a task compares with as many others.
     """
+    [salt] = unused_names(docs, 1)
+    salted = with_repeat_salt(docs, salt)
+    texts, once_each = keyed_texts(docs), keyed_texts(salted.where(F.isnull(salt)))
+    linked = _linked_texts(texts, once_each, threshold, shingle_words, tolerance, bucket_part, block_part)
+    facts = measured(linked.withColumn("leads", F.expr("key = first")))
+    return add_facts(salted, facts, partial(_membership, is_first_repeat=F.isnull(salt))).drop(salt)
+
+
+def drop_near_copies(
+    docs: DataFrame, originals: DataFrame, threshold: float = 0.8, shingle_words: int = 5
+) -> DataFrame:
+    """Keep the row with the smallest id of each class of `near_duplicate_classes`, in a corpus that has lost lines.
+
+    Dropping repeated lines takes from a near copy the very lines that make it one. So one join compares the texts as
+    they are and the `originals` alike, and a row goes if either of its versions shares a class with a smaller row's.
+    A row stems from the original with its id, provided that this holds its first line; one without an original is
+    judged by its own text. Of repeated rows one stays, rows without words all stay, and the columns are unchanged.
+    """
+    [salt] = unused_names(docs, 1)
+    salted = with_repeat_salt(docs, salt)
+    present = keyed_texts(salted.where(F.isnull(salt)))
+    key_of_original = F.col("key").withField("text_hash", F.bitwise_not("key.text_hash"))
+    earlier = distinct_texts(originals).withColumn("key", key_of_original)
+    versions = present.union(earlier)
+    linked = _linked_texts(versions, versions, threshold, shingle_words)
+
+    members = stage(linked.join(_owners(present, earlier), "key").select("first", "owner"))
+    leaders = members.groupBy("first").agg(F.min("owner").alias("leader"))
+    followers = measured(lookup(members, leaders, ["first"]).where("owner != leader").select("owner").distinct())
+    has_words = F.col("text").rlike(r"[^\x20\x09-\x0D]").eqNullSafe(True)
+    unrepeated = salted.where(F.isnull(salt) | ~has_words).drop(salt)
+    return unrepeated.join(followers.toDF(salt), row_key() == F.col(salt), "left_anti")
+
+
+def _linked_texts(
+    texts: DataFrame,
+    once_each: DataFrame,
+    threshold: float,
+    shingle_words: int,
+    tolerance: float = _TOLERANCE,
+    bucket_part: int = _BUCKET_PART,
+    block_part: int = _BLOCK_PART,
+) -> DataFrame:
+    """Each `key` that has links, with their number and the `first` key of its class. `once_each` repeats no key."""
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     pruning = BayesianPruning(threshold, tolerance)
-    texts = keyed_texts(docs).drop("doc_id")
     schema = f"key {KEY_TYPE}, content binary, shingles int, signature array<bigint>"
-    sketches = stage(map_slices(texts, partial(_sketch, shingle_words=shingle_words), schema))
+    sketches = stage(map_slices(texts.select("text", "key"), partial(_sketch, shingle_words=shingle_words), schema))
     originals = stage(
         sketches.groupBy("content").agg(
             F.min("key").alias("key"),
@@ -65,34 +111,31 @@ def near_duplicate_classes(
         )
     )
     buckets = stage(_shared_buckets(originals, _band_values(threshold, tolerance)))
-    candidates = _candidates(originals, buckets, pruning, bucket_part, block_part)
+    candidates = stage(_candidates(originals, buckets, pruning, bucket_part, block_part))
     verify = partial(_verify, pruning=pruning, threshold=threshold, shingle_words=shingle_words)
-    [salt] = unused_names(docs, 1)
-    salted = with_repeat_salt(docs, salt)
-    with_texts = candidates.join(keyed_texts(salted.where(F.isnull(salt))).drop("doc_id"), "key")
-    tiles = tiled(with_texts, "block", F.col("partner_blocks")).drop("partner_blocks")
+    tiles = tiled(_with_texts(candidates, once_each), "block", F.col("partner_blocks")).drop("partner_blocks")
     groups = linked_groups(map_groups(tiles, ["low", "high"], verify, f"node {KEY_TYPE}, links long, root {KEY_TYPE}"))
 
     classes = originals.join(groups.withColumnRenamed("node", "key"), "key", "left").selectExpr(
         "content", "coalesce(component, key) AS first", "copies - 1 + coalesce(links, 0) AS n_links"
     )
     members = sketches.select("key", "content").distinct().join(classes.where("n_links > 0"), "content")
-    facts = measured(members.selectExpr("key", "first", "n_links", "key = first AS leads"))
-    return add_facts(salted, facts, partial(_membership, is_first_repeat=F.isnull(salt))).drop(salt)
+    return members.select("key", "first", "n_links")
 
 
-def remnants_of_near_copies(docs: DataFrame, originals: DataFrame) -> DataFrame:
-    """The `doc_id`s of `docs` that were in one class with a smaller one of them before lines were dropped.
+def _with_texts(candidates: DataFrame, texts: DataFrame) -> DataFrame:
+    """While the candidates are few, their keys pick out their texts, and no other text is shuffled."""
+    wanted = broadcast_if_small(candidates.select("key"), candidates.count())
+    return candidates.hint("merge").join(texts.select("key", "text").join(wanted, "key", "left_semi"), "key")
 
-    Dropping repeated lines takes from a near copy the very lines that make it one, so the classes are those of the
-    `originals`. A document stems from the original with its id, provided that this holds its first line.
-    """
-    lines = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line))
-    classes = near_duplicate_classes(originals.select("doc_id", "text", lines.alias("lines"))).where("n_links > 0")
-    present = docs.select("doc_id", F.xxhash64(F.substring_index("text", "\n", 1)).alias("line"))
-    members = stage(present.join(classes, "doc_id").where("array_contains(lines, line)").select("doc_id", "class_id"))
-    smallest = members.groupBy("class_id").agg(F.min("doc_id").alias("smallest"))
-    return lookup(members, smallest, ["class_id"]).where("doc_id > smallest").select("doc_id")
+
+def _owners(present: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The `key` of each version of a text, with that of the present row which is its `owner`."""
+    lines = F.array_distinct(F.transform(F.split("text", "\n"), lambda line: F.xxhash64("doc_id", line)))
+    first_line = F.xxhash64("doc_id", F.substring_index("text", "\n", 1))
+    held = earlier.where("doc_id IS NOT NULL").select("key", F.explode(lines).alias("line"))
+    stems = held.join(present.select(F.col("key").alias("owner"), first_line.alias("line")), "line")
+    return present.selectExpr("key", "key AS owner").union(stems.select("key", "owner"))
 
 
 def _membership(member: Column, is_first_repeat: Column) -> Column:
