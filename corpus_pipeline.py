@@ -12,14 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.llm.decontamination import find_benchmark_leaks
-from wakeline.llm.jaccard_join import near_duplicate_classes, remnants_of_near_copies
+from wakeline.llm.jaccard_join import drop_near_copies
 from wakeline.llm.line_dedup import drop_repeated_lines
 from wakeline.llm.mixing import cycling_weights, mix_sources
 from wakeline.llm.quality import score_quality, train_quality_model
 from wakeline.llm.queries import MIN_QUALITY, read_table, training_labels
 from wakeline.llm.rows import column_named
-from wakeline.operators.joins import broadcast_if_small
-from wakeline.sources.scratch import scratch_scope, stage
+from wakeline.sources.scratch import stage
 
 log = logging.getLogger(__name__)
 
@@ -48,10 +47,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Texts are compared both as they are now and as they were in the folder's `documents`, with all their lines.
     """
-    with scratch_scope():
-        remnants = remnants_of_near_copies(docs, read_table(spark, sf_dir, "documents")).checkpoint()
-    remnants = broadcast_if_small(remnants, remnants.count())
-    return _sieved(docs, lambda texts: near_duplicate_classes(texts).where("kept").join(remnants, "doc_id", "anti"))
+    return drop_near_copies(docs, read_table(spark, sf_dir, "documents"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
