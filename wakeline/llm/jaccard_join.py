@@ -28,7 +28,7 @@ from wakeline.operators.joins import broadcast_if_small, lookup, measured
 from wakeline.sources.scratch import stage
 
 _TOLERANCE = 1e-6
-_BUCKET_PART = 512
+_BUCKET_PART = 256
 _BLOCK_PART = 256
 _VALUE_BITS = 16
 _SIGNATURE_LONGS = SIGNATURE_VALUES * _VALUE_BITS // 64
