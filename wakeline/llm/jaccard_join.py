@@ -74,11 +74,12 @@ def drop_near_copies(
     """
     [salt] = unused_names(docs, 1)
     salted = with_repeat_salt(docs, salt)
-    present = keyed_texts(salted.where(F.isnull(salt)))
-    key_of_original = F.col("key").withField("text_hash", F.bitwise_not("key.text_hash"))
-    earlier = distinct_texts(originals).withColumn("key", key_of_original)
+    present = _as_version(keyed_texts(salted.where(F.isnull(salt))), is_original=False)
+    earlier = _as_version(distinct_texts(originals), is_original=True)
     versions = present.union(earlier)
-    linked = _linked_texts(versions, versions, threshold, shingle_words)
+    # Most texts are near their own original, which is no news and not worth verifying.
+    holds_rivals = "min(key.id) != max(key.id) OR count_if(key.text_hash & 1 = 0 OR copies > 1) > 1"
+    linked = _linked_texts(versions, versions, threshold, shingle_words, bucket_filter=holds_rivals)
 
     members = stage(linked.join(_owners(present, earlier), "key").select("first", "owner"))
     leaders = members.groupBy("first").agg(F.min("owner").alias("leader"))
@@ -96,8 +97,13 @@ def _linked_texts(
     tolerance: float = _TOLERANCE,
     bucket_part: int = _BUCKET_PART,
     block_part: int = _BLOCK_PART,
+    bucket_filter: str = "true",
 ) -> DataFrame:
-    """Each `key` that has links, with their number and the `first` key of its class. `once_each` repeats no key."""
+    """Each `key` that has links, with their number and the `first` key of its class.
+
+    `once_each` is `texts` without repeated keys. `bucket_filter`, an aggregate over the `key` and `copies` of a
+    bucket's members, says whether they are to be compared.
+    """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     pruning = BayesianPruning(threshold, tolerance)
@@ -110,7 +116,7 @@ def _linked_texts(
             *(F.first(name).alias(name) for name in ("shingles", "signature")),
         )
     )
-    buckets = stage(_shared_buckets(originals, _band_values(threshold, tolerance)))
+    buckets = stage(_shared_buckets(originals, _band_values(threshold, tolerance), bucket_filter))
     candidates = stage(_candidates(originals, buckets, pruning, bucket_part, block_part))
     verify = partial(_verify, pruning=pruning, threshold=threshold, shingle_words=shingle_words)
     tiles = tiled(_with_texts(candidates, once_each), "block", F.col("partner_blocks")).drop("partner_blocks")
@@ -129,13 +135,19 @@ def _with_texts(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     return candidates.hint("merge").join(texts.select("key", "text").join(wanted, "key", "left_semi"), "key")
 
 
+def _as_version(texts: DataFrame, is_original: bool) -> DataFrame:
+    """Keep the key as `owner`, and let the last bit of the `key` tell an original from a present text."""
+    marked = F.expr(f"key.text_hash & -2 | {int(is_original)}")
+    return texts.withColumn("owner", F.col("key")).withColumn("key", F.col("key").withField("text_hash", marked))
+
+
 def _owners(present: DataFrame, earlier: DataFrame) -> DataFrame:
     """The `key` of each version of a text, with that of the present row which is its `owner`."""
     lines = F.array_distinct(F.transform(F.split("text", "\n"), lambda line: F.xxhash64("doc_id", line)))
     first_line = F.xxhash64("doc_id", F.substring_index("text", "\n", 1))
     held = earlier.where("doc_id IS NOT NULL").select("key", F.explode(lines).alias("line"))
-    stems = held.join(present.select(F.col("key").alias("owner"), first_line.alias("line")), "line")
-    return present.selectExpr("key", "key AS owner").union(stems.select("key", "owner"))
+    stems = held.join(present.select("owner", first_line.alias("line")), "line")
+    return present.select("key", "owner").union(stems.select("key", "owner"))
 
 
 def _membership(member: Column, is_first_repeat: Column) -> Column:
@@ -152,17 +164,18 @@ def _band_values(threshold: float, tolerance: float) -> int:
     return next((size for size in (4, 2) if (1 - threshold**size) ** (SIGNATURE_VALUES // size) <= tolerance), 1)
 
 
-def _shared_buckets(originals: DataFrame, band_values: int) -> DataFrame:
+def _shared_buckets(originals: DataFrame, band_values: int, bucket_filter: str) -> DataFrame:
     """The `buckets` that each document shares with others.
 
     A bucket is named after its members. So near copies that agree on twenty bands still meet only once.
     """
     bits = _VALUE_BITS * band_values
     cuts = (f"xxhash64(pos, {shift}, shiftleft(shiftright(col, {shift}), {64 - bits}))" for shift in range(0, 64, bits))
-    longs = originals.select("key", F.posexplode("signature"))
-    bands = longs.selectExpr("key", f"explode(array({', '.join(cuts)})) AS band")
-    buckets = bands.groupBy("band").agg(F.count("*").alias("members"), F.bit_xor(F.xxhash64("key")).alias("bucket"))
-    shared = lookup(bands, buckets.where("members > 1"), ["band"], "inner")
+    longs = originals.select("key", "copies", F.posexplode("signature"))
+    bands = longs.selectExpr("key", "copies", f"explode(array({', '.join(cuts)})) AS band")
+    totals = ("count(*) AS members", "bit_xor(xxhash64(key)) AS bucket", f"{bucket_filter} AS is_wanted")
+    buckets = bands.groupBy("band").agg(*map(F.expr, totals))
+    shared = lookup(bands, buckets.where("members > 1 AND is_wanted"), ["band"], "inner")
     return shared.groupBy("key").agg(F.collect_set(F.struct("members", "bucket")).alias("buckets"))
 
 
