@@ -104,6 +104,22 @@ def test_a_look_up_reads_only_its_own_block_and_record(spark, tmp_path):
     assert bag(found, "page_id", "payload") == {(95, b"95"): 1}
 
 
+def test_another_crawlers_revisit_finds_its_original_by_digest_alone(spark, tmp_path):
+    def record(kind, path, digest=None, payload=""):
+        block = f"HTTP/1.1 200 OK\r\n\r\n{payload}"
+        fields = [f"WARC-Type: {kind}", f"WARC-Target-URI: http://a.example/{path}", f"Content-Length: {len(block)}"]
+        fields += ["WARC-Date: 2024-01-15T00:00:00Z", *[f"WARC-Payload-Digest: sha1:{digest}"] * bool(digest)]
+        return gzip.compress("\r\n".join(["WARC/1.0", *fields, "", block, "", ""]).encode())
+
+    earlier = [record("request", "a", "A"), record("response", "a", "A", "one"), record("response", "b", None, "two")]
+    later = [record("revisit", "again", "A"), record("revisit", "lost", "B"), record("revisit", "blank")]
+    for name, records in (("earlier", earlier), ("later", later)):
+        (tmp_path / f"{name}.warc.gz").write_bytes(b"".join(records))
+    found = read_captures(list_captures(spark, str(tmp_path)), str(tmp_path))
+    payloads = {"a": b"one", "b": b"two", "again": b"one", "lost": None, "blank": None}
+    assert bag(found, "url", "payload") == {(f"http://a.example/{path}", data): 1 for path, data in payloads.items()}
+
+
 def test_a_cut_off_archive_is_an_error(spark, crawl, tmp_path):
     (tmp_path / "cut.warc.gz").write_bytes(next((crawl.folder / "web archives").iterdir()).read_bytes()[:-5])
     with pytest.raises(Exception, match="ends within the record"):

@@ -33,6 +33,14 @@ PLACE = "struct<file: string, offset: bigint, length: bigint>"
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BLANK_LINE = b"\r\n\r\n"
 _SCAN_BYTES = 1 << 15
+_LISTED_FIELDS = {
+    "url": "warc-target-uri",
+    "captured_at": "warc-date",
+    "kind": "warc-type",
+    "record_id": "warc-record-id",
+    "refers_to": "warc-refers-to",
+    "digest": "warc-payload-digest",
+}
 
 
 class _Record(NamedTuple):
@@ -93,14 +101,16 @@ def list_captures(spark: SparkSession, folder: str) -> DataFrame:
     """Scan a folder's `.warc.gz` files, whoever wrote them, for their responses and revisits.
 
     Gives each one's `url`, `captured_at` and `place`, and for a revisit the place of the `original` that it refers to.
+    A revisit that names no record, as some crawlers write it, refers to a response with the same payload digest.
     """
     files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.warc.gz").select("_metadata.file_name")
-    schema = f"url string, captured_at string, record_id string, refers_to string, place {PLACE}"
+    schema = ", ".join([*(f"{name} string" for name in _LISTED_FIELDS), f"place {PLACE}"])
     records = stage(map_rows(files, partial(_scan, TaskFolder(Folder(spark, folder).uri)), schema))
-    responses = records.where("refers_to IS NULL")
-    originals = responses.groupBy(F.col("record_id").alias("refers_to")).agg(F.min("place").alias("original"))
-    revisits = lookup(records.where("refers_to IS NOT NULL"), originals, ["refers_to"])
-    return responses.unionByName(revisits, allowMissingColumns=True).select("url", "captured_at", "place", "original")
+    responses, revisits = (records.where(F.col("kind") == kind) for kind in ("response", "revisit"))
+    named = responses.selectExpr("explode(array(record_id, digest)) AS name", "place").where("name IS NOT NULL")
+    originals = named.groupBy("name").agg(F.min("place").alias("original"))
+    resolved = lookup(revisits.withColumn("name", F.coalesce("refers_to", "digest")), originals, ["name"])
+    return responses.unionByName(resolved, allowMissingColumns=True).select("url", "captured_at", "place", "original")
 
 
 def read_captures(captures: DataFrame, folder: str) -> DataFrame:
@@ -172,13 +182,12 @@ def _parsed(record: bytes) -> _Record:
 
 
 def _scan(folder: TaskFolder, files: Iterator[tuple]) -> Iterator[tuple]:
-    wanted = ("warc-target-uri", "warc-date", "warc-record-id", "warc-refers-to")
     for (name,) in files:
         with folder.stream(name) as file:
             for offset, length, content in _gzip_members(file):
                 fields = _parsed(content).fields
                 if fields["warc-type"] in ("response", "revisit"):
-                    yield *map(fields.get, wanted), (name, offset, length)
+                    yield *map(fields.get, _LISTED_FIELDS.values()), (name, offset, length)
 
 
 def _gzip_members(file: BinaryIO) -> Iterator[tuple[int, int, bytes]]:
