@@ -94,6 +94,17 @@ def test_huge_and_deep_pages_keep_all_text_in_linear_time(unit):
     assert time.process_time() - began < 20
 
 
+def test_a_page_without_room_for_its_layout_is_marked_and_keeps_its_numbers(spark, tmp_path):
+    numbered = "<ol start=9><li><p>a</p><li><li>b</ol>"
+    markups = [(1, "u", numbered), (2, "u", numbered + "<ul><li>c" * 2000), (3, "u", None)]
+    frame(spark, markups, "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    assert bag(queries.page_texts(spark, str(tmp_path)), "page_id", "text", "flattened") == {
+        (1, "9. a\n11. b", False): 1,
+        (2, "9. a\n\n11. b" + "\n\n* c" * 2000, True): 1,
+        (3, "", False): 1,
+    }
+
+
 def test_null_empty_and_repeated_pages(spark):
     markups = [None, "", "<title> A \n b </title>c", "<title> A \n b </title>c", "just\0 text"]
     pages = frame(spark, [(markup, "old") for markup in markups], "html string, text string")

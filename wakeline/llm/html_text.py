@@ -40,22 +40,28 @@ def extract_text(pages: DataFrame) -> DataFrame:
     title a null one, and broken markup is mended as a browser would.
 
     Pages may have any depth and width. But indents and padding can grow with the square of a page's size. If laying one
-    out would handle four million characters more than 64 times its size, it gets all its text and blocks without them.
+    out would handle four million characters more than 64 times its size, it gets all its text, blocks, bullets and
+    numbers without them, with each table cell on lines of its own. The added column `flattened` is true for such a page.
     """
 
     def extract(markups: pa.Array) -> list:
         decoded = (markup.decode(errors="replace") for markup in markups.cast(pa.binary()).fill_null(b"").to_pylist())
-        return columns_of([(page.title, render(page)) for page in map(Page, decoded)], 2)
+        rendered = ((page.title, render(page)) for page in map(Page, decoded))
+        return columns_of([(title, text, isinstance(text, FlatText)) for title, text in rendered], 3)
 
-    return add_fields(pages, sliced_function(extract, "title string, text string")("html"))
+    return add_fields(pages, sliced_function(extract, "title string, text string, flattened boolean")("html"))
+
+
+class FlatText(str):
+    """All the visible text of a page for whose indents and columns there was no room."""
 
 
 def render(page: Page) -> str:
-    """The visible text of one page."""
+    """The visible text of one page; a `FlatText` if it could not be laid out in full."""
     try:
         return _text(page, _Flow(_Room(_LEAST_ROOM + _ROOM_FACTOR * page.size)))
     except _OutOfRoom:
-        return _text(page, _FlatFlow(_Room(math.inf)))
+        return FlatText(_text(page, _FlatFlow()))
 
 
 def _text(page: Page, flow: "_Flow") -> str:
@@ -207,10 +213,27 @@ class _Flow:
 
 
 class _FlatFlow(_Flow):
-    """Treats list items and table cells like any other block."""
+    """Indents nothing and treats table cells like any other block. A list item's first line still gets its marker."""
+
+    def __init__(self):
+        super().__init__(_Room(math.inf))
+        self.waiting_markers: list[str] = []
 
     def _add_block(self, block: Element, preformatted: bool) -> _Steps:
-        return self._add_children(block, preformatted)
+        if block.tag in LISTS:
+            yield super()._add_block(block, preformatted)
+        elif block.tag == "li":
+            self.waiting_markers.append(self._marker(block))
+            yield self._add_children(block, preformatted)
+            self._end_block()
+            del self.waiting_markers[-1:]
+        else:
+            yield self._add_children(block, preformatted)
+
+    def _add_lines(self, lines: list[str], marker: str = "") -> None:
+        if any(lines):
+            marker, self.waiting_markers = "".join(self.waiting_markers), []
+        super()._add_lines(lines, marker)
 
 
 _Row = list[tuple[Element, list[str]]]

@@ -155,8 +155,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The title and visible text of each web page."""
-    return extract_text(read_table(spark, data_dir, "pages")).select("page_id", "url", "title", "text")
+    """The title and visible text of each web page, and whether that text had to do without indents and columns."""
+    return extract_text(read_table(spark, data_dir, "pages")).select("page_id", "url", "title", "text", "flattened")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
