@@ -4,6 +4,7 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests.support import DAY, assert_same, frame, rows, run_sql
@@ -94,3 +95,10 @@ def test_a_vessel_cannot_teach_the_model_that_judges_it(spark, tiny_dir):
     ]
     alone = vessel_kind.classify_vessels(only_passenger.where(f"mmsi = {liar}"))
     assert rows(alone, "predicted_kind") == [("other",)]
+
+
+def test_vessels_are_classified_in_a_session_that_has_observed_rows(spark):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    features = (f"double(id) AS {name}" for name in vessel_kind.FEATURES)
+    fleet = spark.range(12).selectExpr("id AS mmsi", "'fishing' AS declared_kind", *features)
+    assert rows(vessel_kind.classify_vessels(fleet), "predicted_kind") == [("fishing",)] * 12

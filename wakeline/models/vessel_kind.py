@@ -90,7 +90,8 @@ def classify_vessels(vessels: DataFrame, folds: int = 3, seed: int = 0) -> DataF
             # A forest draws its samples by row position, so a fixed layout makes it repeatable.
             others = declared.where(f"fold != {fold}").repartition(partitions, "mmsi")
             forest = RandomForestClassifier(numTrees=40, maxDepth=7, seed=seed).fit(others.sortWithinPartitions("mmsi"))
-            held_out, kind = forest.transform(held_out), F.get(F.lit(KINDS), F.col("prediction").cast("int"))
+            # A copy has no training summary. That holds the session, which tasks cannot take once it has observed rows.
+            held_out, kind = forest.copy().transform(held_out), F.get(F.lit(KINDS), F.col("prediction").cast("int"))
         return held_out.select("mmsi", "declared_kind", kind.alias("predicted_kind"))
 
     judged = reduce(DataFrame.union, fit_each(vessels.sparkSession, judge, range(folds)))
