@@ -20,6 +20,7 @@ from tests.support import (
     killed_after_moves,
     ping,
     pings,
+    plan_of,
     ports,
     response,
     responses,
@@ -231,6 +232,14 @@ def test_a_busy_vessel_reaches_the_state_as_a_few_pieces(spark, tmp_path, send,
     assert 2 < job.pieces.read().count() < len(reports) / 50
 
 
+def test_runs_are_joined_up_without_a_python_call_per_vessel(spark, tmp_path, send):
+    job = LoiteringAlerts(spark, str(tmp_path / "job"), ports(spark))
+    send(job, *(ping(hour * HOUR, mmsi=mmsi, sog=0.0) for mmsi in range(50) for hour in (22, 23, 24)))
+    assert rows(job.latest(), "mmsi", "pings") == [(mmsi, 3) for mmsi in range(50)]
+    assert "Pandas" not in plan_of(job.latest())
+    assert "Pandas" not in job.runs.prepare(job.pieces.stream())._jdf.queryExecution().analyzed().toString()
+
+
 def test_a_run_over_three_files_is_one_alert_at_its_full_length(spark, tmp_path, send):
     job = LoiteringAlerts(spark, str(tmp_path / "job"), ports(spark))
     for day in range(3):

@@ -41,7 +41,8 @@ class DailyRule(FeedJob):
     def process(self, batch: DataFrame, number: int) -> None:
         open_day = self._open_day(number)
         self.set_aside.append(batch.where(~is_on_time(open_day)), number)
-        rows = batch.where(f"file_date >= DATE '{open_day}'").select(*PING_KEY, "sog", "file_date")
+        # Every reading of a stream's batch decodes all its columns, however few are used.
+        rows = stage(batch.where(f"file_date >= DATE '{open_day}'").select(*PING_KEY, "sog", "file_date"))
         newest_day = rows.agg(F.max("file_date")).first()[0] or open_day
         self.held.append(rows.where(f"file_date = DATE '{newest_day}'"), number)
         if newest_day > open_day:

@@ -1,19 +1,15 @@
-"""Loitering on a live feed, with each vessel's unfinished run in Spark's keyed state.
+"""Loitering on a live feed, with each vessel's unfinished run carried from batch to batch.
 
-Keyed state brings all rows of a key to one task, and a default MMSI may send a third of the pings. So the job has two
+Following a vessel brings all its rows to one task, and a default MMSI may send a third of the pings. So the job has two
 streams. The first cuts complete days into pieces of runs, slice by slice. Only a slice's first and last piece can
-belong to a longer run, and only those go through the state of the second stream.
+belong to a longer run, and the second stream joins up only those. It does so with a window, since keyed state would
+cost a call into Python for every vessel of every batch.
 """
 
-from collections.abc import Iterator
 from datetime import date
-from functools import partial
-from typing import NamedTuple
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from wakeline.config import DEFAULT_LIMITS, Limits
 from wakeline.operators.rules import is_loitering
@@ -21,25 +17,17 @@ from wakeline.operators.runs import Runs, idle_run
 from wakeline.operators.sequences import SLICE
 from wakeline.operators.tracks import Tracks
 from wakeline.schemas import PING_KEY_SCHEMA
-from wakeline.sources.published import Appended, no_rows
+from wakeline.sources.published import Appended
+from wakeline.sources.scratch import stage
 from wakeline.streaming.daily_rules import DailyRule
 from wakeline.streaming.job import FeedJob
 
-_STATE = "start_s bigint, lat double, lon double, end_s bigint, pings bigint"
-_RUN = f"mmsi bigint, {_STATE}"
+_RUN = "mmsi bigint, start_s bigint, lat double, lon double, end_s bigint, pings bigint"
 _PIECE = f"{_RUN}, is_idle boolean, is_first boolean, is_last boolean, until timestamp, slice_no int, piece_no bigint"
 _ALERT = f"{PING_KEY_SCHEMA}, end_ts timestamp, duration_s bigint, pings bigint"
 _MAY_GO_ON = "(is_first OR is_last)"
 
 
-class _Run(NamedTuple):
-    start_s: int
-    lat: float
-    lon: float
-    end_s: int
-    pings: int
-
-
 class LoiteringAlerts(DailyRule):
     """Stores an alert when a run ends, also by silence. A run that goes on is in the result once it is long enough."""
 
@@ -61,11 +49,8 @@ class LoiteringAlerts(DailyRule):
         return self.runs.result().unionByName(_loitering(self.runs.open_runs(), self.limits))
 
     def latest(self) -> DataFrame:
-        carried = self.runs.open_runs().selectExpr("*", "true AS is_idle", "false AS is_first", "true AS is_last")
-        pieces = self._pieces(self.open_pings(), date(1970, 1, 1)).unionByName(carried, allowMissingColumns=True)
-        by_vessel, gap_s = pieces.where(_MAY_GO_ON).groupBy("mmsi"), self.limits.gap_s
-        joined = by_vessel.applyInPandas(lambda key, frame: _all_runs(gap_s, key, frame), _RUN)
-        return self.runs.result().unionByName(_loitering(joined.unionByName(_whole_runs(pieces)), self.limits))
+        runs = _joined(self.runs.open_runs(), self._pieces(self.open_pings(), date(1970, 1, 1)), self.limits.gap_s)
+        return self.runs.result().unionByName(_loitering(runs, self.limits))
 
     def _pieces(self, pings: DataFrame, next_day: date) -> DataFrame:
         """A slice that does not begin idle has a piece that says so. `until` is when the days end."""
@@ -88,70 +73,58 @@ class LoiteringAlerts(DailyRule):
 
 
 class RunFollower(FeedJob):
-    """Joins a stream of pieces into runs. A vessel has state only while a later ping could still lengthen its run."""
+    """Joins a stream of pieces into runs. A run is carried on only while a later ping could still lengthen it."""
 
     def __init__(self, spark: SparkSession, folder: str, alerts: Appended, limits: Limits):
         super().__init__(spark, folder)
         self.alerts = alerts
         self.limits = limits
+        self.carried = Appended(spark, f"{self.checkpoint}/carried", schema=_RUN)
 
     def prepare(self, pieces: DataFrame) -> DataFrame:
-        by_vessel = pieces.where(_MAY_GO_ON).withWatermark("until", "0 seconds").groupBy("mmsi")
-        follow = partial(_follow, self.limits.gap_s)
-        ended = by_vessel.applyInPandasWithState(follow, _RUN, _STATE, "append", GroupStateTimeout.EventTimeTimeout)
-        return _loitering(ended.unionByName(_whole_runs(pieces)), self.limits)
+        return pieces
 
     def process(self, batch: DataFrame, number: int) -> None:
-        self.alerts.append(batch, number)
+        [closed_s] = batch.agg(F.max(F.unix_seconds("until"))).first()
+        runs = stage(_joined(self.carried.read_batch(number - 1), batch, self.limits.gap_s))
+        is_silent = (F.col("end_s") + self.limits.gap_s < F.lit(closed_s)).eqNullSafe(True)
+        is_open = F.col("is_last") & ~is_silent
+        self.alerts.append(_loitering(runs.where(~is_open), self.limits), number)
+        self.carried.append(runs.where(is_open).drop("is_last"), number)
 
     def result(self) -> DataFrame:
         return self.alerts.read_before(self.batches_done())
 
     def open_runs(self) -> DataFrame:
         """The runs in the checkpoint, however short."""
-        if not self.batches_done():
-            return no_rows(self.spark, _RUN)
-        return self.state().select("key.mmsi", "value.groupState.*")
-
-
-def _follow(gap_s: int, key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    going = _Run(*state.get) if state.exists else None
-    ended, going = ([going], None) if state.hasTimedOut else _joined(going, pd.concat(frames), gap_s)
-    if going:
-        state.update(tuple(going))
-        state.setTimeoutTimestamp(max((going.end_s + gap_s) * 1000, state.getCurrentWatermarkMs() + 1))
-    else:
-        state.remove()
-    if ended:
-        yield _as_frame(key, ended)
-
-
-def _all_runs(gap_s: int, key: tuple, pieces: pd.DataFrame) -> pd.DataFrame:
-    ended, going = _joined(None, pieces, gap_s)
-    return _as_frame(key, [*ended, going] if going else ended)
-
-
-def _joined(going: _Run | None, pieces: pd.DataFrame, gap_s: int) -> tuple[list[_Run], _Run | None]:
-    """Go on from a vessel's unfinished run through its pieces. Returns the runs that end, and the one that does not."""
-    ended = []
-    for piece in pieces.sort_values(["until", "slice_no", "piece_no"], na_position="first").itertuples():
-        run = _Run(piece.start_s, piece.lat, piece.lon, piece.end_s, piece.pings) if piece.is_idle else None
-        if going and run and piece.is_first and run.start_s - going.end_s <= gap_s:
-            run = going._replace(end_s=run.end_s, pings=going.pings + run.pings)
-        elif going:
-            ended.append(going)
-        if run and not piece.is_last:
-            ended.append(run)
-        going = run if piece.is_last else None
-    return ended, going
-
-
-def _as_frame(key: tuple, runs: list[_Run]) -> pd.DataFrame:
-    return pd.DataFrame([(*key, *run) for run in runs], columns=["mmsi", *_Run._fields])
-
-
-def _whole_runs(pieces: DataFrame) -> DataFrame:
-    return pieces.where(f"NOT {_MAY_GO_ON}").select("mmsi", *_Run._fields)
+        return self.carried.read_batch(self.batches_done() - 1)
+
+
+def _joined(unfinished: DataFrame, pieces: DataFrame, gap_s: int) -> DataFrame:
+    """Go on from the vessels' unfinished runs through their pieces. A run `is_last` if no piece has ended it."""
+    carried = unfinished.selectExpr("*", "true AS is_idle", "false AS is_first", "true AS is_last")
+    # Pieces that are whole runs stay with their slice, so only two a slice come together for a vessel.
+    group = ("mmsi", "own_slice")
+    placed = pieces.unionByName(carried, allowMissingColumns=True).withColumn(
+        "own_slice", F.when(~F.expr(_MAY_GO_ON), F.col("slice_no"))
+    )
+    window = Window.partitionBy(*group).orderBy("until", "slice_no", "piece_no")
+    follows = F.lag(F.expr("is_idle AND is_last")).over(window) & F.expr("is_idle AND is_first")
+    goes_on = follows & (F.col("start_s") - F.lag("end_s").over(window) <= gap_s)
+    numbered = placed.withColumns(
+        {
+            "place": F.row_number().over(window),
+            "run_no": F.count_if(~goes_on.eqNullSafe(True)).over(window),
+            "is_last": F.col("is_last") & F.lead("mmsi").over(window).isNull(),
+        }
+    )
+    runs = numbered.where("is_idle").groupBy(*group, "run_no")
+    return runs.agg(
+        *(F.min_by(name, "place").alias(name) for name in ("start_s", "lat", "lon")),
+        F.max("end_s").alias("end_s"),
+        F.sum("pings").alias("pings"),
+        F.max("is_last").alias("is_last"),
+    ).drop("own_slice", "run_no")
 
 
 def _loitering(runs: DataFrame, limits: Limits) -> DataFrame:
