@@ -3,12 +3,14 @@
 import random
 from collections import Counter
 from itertools import groupby
+from unittest import mock
 
 import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import KM, assert_same, haversine_km, ping, pings, ports, rows, run_sql
+from wakeline.operators import transmitters
 from wakeline.operators.cleaning import clean_columns
 from wakeline.operators.transmitters import PARTICULARS, events_by_track, shared_mmsis, split_tracks
 from wakeline.queries.anomalies import flagged_events_by_track
@@ -72,6 +74,31 @@ def test_transmitters_in_one_port_are_told_apart_even_if_a_particular_is_lost(sp
     assert rows(split.select("track_no", "track_pings").distinct()) == [(1, 12), (2, 12), (3, 12)]
 
 
+def raw_feed(spark):
+    """Made-up reports, each received twice: two transmitters with MMSI 1, one with MMSI 2, and one without a fix."""
+    shared = [ping(60 * step, 10.0 + 30 * (step % 2), call_sign=f"C{step % 2}", sog=1.0) for step in range(12)]
+    ordinary = [ping(60 * step, mmsi=2, call_sign="OWN", sog=2.0) for step in range(5)]
+    return pings(spark, [*shared, *ordinary, *({**report, "sog": 9.0} for report in shared + ordinary), ping(0, 91.0)])
+
+
+def test_raw_pings_are_split_and_only_those_of_shared_mmsis_are_stored_with_particulars(spark, whole_or_sliced):
+    with mock.patch.object(transmitters, "stage", wraps=stage) as staged:
+        split = split_tracks(raw_feed(spark))
+    assert Counter(rows(split, "mmsi", "track_no", "track_pings")) == {(1, 1, 6): 6, (1, 2, 6): 6, (2, 1, 5): 5}
+    wide = [call.args[0] for call in staged.call_args_list if "call_sign" in call.args[0].columns]
+    assert [rows(table.select("mmsi").distinct()) for table in wide] == [[(1,)]]
+
+
+def test_transmitter_tracks_clean_raw_pings_and_carry_their_columns(spark, whole_or_sliced):
+    raw = raw_feed(spark).withColumns({"vessel_name": F.lit(" mixed Case"), "own": F.lit(7)})
+    tracks = transmitters.transmitter_tracks(raw, ["sog", "vessel_name", "own"])
+    assert Counter(rows(tracks.pings, "mmsi", "sog", "vessel_name", "own")) == {
+        ("1/1", 1.0, " mixed Case", 7): 6,
+        ("1/2", 1.0, " mixed Case", 7): 6,
+        ("2/1", 2.0, " mixed Case", 7): 5,
+    }
+
+
 def test_splitting_uncovers_the_events_that_a_shared_mmsi_hides(spark):
     loiterer = [ping(600 * step, 10.0, sog=0.0, call_sign="A") for step in range(30)]
     silent_for_a_while = [ping(600 * step + 1, 40.0, sog=5.0, call_sign="B") for step in (*range(5), *range(25, 30))]

@@ -3,6 +3,9 @@
 Pings are first told apart by the particulars keyed into the transmitter, and cut into fragments at every impossible
 move. Fragments are then chained where one starts near where another ended. Candidates for that come from sorting
 the loose ends of an area by time, so no set of pings or fragments is ever compared in pairs.
+
+The pings are cleaned on the way. One sort by vessel drops repeats and finds the impossible moves; the particulars, which
+are most of a report's bytes, are shuffled only for the MMSIs that turn out to be shared.
 """
 
 from collections.abc import Sequence
@@ -17,6 +20,7 @@ from wakeline.config import DEFAULT_LIMITS, Limits
 from wakeline.functions.clock import seconds_between
 from wakeline.functions.geo import cell_id
 from wakeline.functions.text import normalised
+from wakeline.operators.cleaning import clean_columns
 from wakeline.operators.events import RULE_INPUTS, detect_events
 from wakeline.operators.graphs import chain_heads
 from wakeline.operators.joins import lookup, measured
@@ -57,24 +61,32 @@ _SEARCHES = (
 def split_tracks(pings: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """Give every clean ping a `track_no`, counted per MMSI from 1, so that no track holds an impossible move.
 
-    An ordinary vessel stays one track, apart from its bad fixes; `track_pings` tells those apart. Needs the
-    `PARTICULARS`, and reads `pings` several times.
+    An ordinary vessel stays one track, apart from its bad fixes; `track_pings` tells those apart. `pings` may be raw or
+    clean. They need the `PARTICULARS`, and are read several times.
     """
-    return _split(pings, shared_mmsis(Tracks.from_clean(pings), limits), limits)
+    tracks = Tracks.from_raw(pings)
+    jump = F.col("is_jump").eqNullSafe(True).cast("int")
+    counted = tracks.sequences.with_running_total(_with_jumps(tracks, limits), "jumps_so_far", jump)
+    clean = stage(counted.select(*PING_KEY, "is_jump", (F.col("jumps_so_far") - jump + 1).alias("fragment_no")))
+    shared = measured(_jumping_often(clean))
+    ordinary = lookup(clean, shared, ["mmsi"], "anti").selectExpr(
+        *PING_KEY, "struct(string(mmsi) AS sender, fragment_no) AS fragment"
+    )
+    return _chained(ordinary.union(_shared_fragments(pings, shared, [], limits)), limits)
 
 
 def transmitter_tracks(pings: DataFrame, columns: Sequence[str], limits: Limits = DEFAULT_LIMITS) -> Tracks:
     """Tracks in which each transmitter of a shared MMSI is a vessel of its own. Other vessels stay whole.
 
-    Their `mmsi` is a text that also names the track; `with_track_no` takes it apart again.
+    Their `mmsi` is a text that also names the track; `with_track_no` takes it apart again. `pings` are as for
+    `split_tracks`.
     """
-    shared = measured(shared_mmsis(Tracks.from_clean(pings), limits))
-    marked = lookup(pings, shared, ["mmsi"])
-    mixed = marked.where("jumps IS NOT NULL").drop("jumps")
-    split = mixed.join(_split(mixed, shared, limits), list(PING_KEY))
-    whole = marked.where("jumps IS NULL").withColumn("track_no", F.lit(1))
+    clean = stage(_with_jumps(Tracks.from_raw(pings, *columns), limits).select(*PING_KEY, *columns, "is_jump"))
+    shared = measured(_jumping_often(clean))
+    split = stage(_chained(_shared_fragments(pings, shared, columns, limits), limits))
+    whole = lookup(clean, shared, ["mmsi"], "anti").withColumn("track_no", F.lit(1))
     named = (part.selectExpr("mmsi || '/' || track_no AS mmsi", *TRACK_ORDER, *columns) for part in (whole, split))
-    return Tracks.from_clean(stage(reduce(DataFrame.union, named)))
+    return Tracks.from_clean(reduce(DataFrame.union, named))
 
 
 def with_track_no(findings: DataFrame) -> DataFrame:
@@ -94,61 +106,70 @@ def events_by_track(pings: DataFrame, ports: DataFrame, limits: Limits = DEFAULT
 
 def shared_mmsis(tracks: Tracks, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """The MMSIs that jump too often for one transmitter with the odd bad fix, with their number of `jumps`."""
-    counts = (
-        tracks.segments()
-        .groupBy("mmsi")
-        .agg(F.count_if(is_impossible(limits=limits)).alias("jumps"), F.count("*").alias("moves"))
-    )
+    return _jumping_often(_with_jumps(tracks, limits))
+
+
+def _with_jumps(tracks: Tracks, limits: Limits) -> DataFrame:
+    """Every ping with `is_jump`: whether the move to the next is impossible; null for a vessel's last."""
+    return tracks.steps().withColumn("is_jump", F.when(F.col("end_ts").isNotNull(), is_impossible(limits=limits)))
+
+
+def _jumping_often(pings: DataFrame) -> DataFrame:
+    counts = pings.groupBy("mmsi").agg(F.count_if("is_jump").alias("jumps"), F.count("is_jump").alias("moves"))
     return counts.where(f"jumps >= {_MIN_JUMPS} AND jumps >= {_MIN_JUMP_SHARE}D * moves").drop("moves")
 
 
-def _split(pings: DataFrame, shared: DataFrame, limits: Limits) -> DataFrame:
-    sent = stage(_with_sender(pings, shared))
-    members = stage(_with_fragment(sent, limits))
+def _shared_fragments(pings: DataFrame, shared: DataFrame, columns: Sequence[str], limits: Limits) -> DataFrame:
+    """The keys, `columns` and `fragment` of the shared MMSIs' clean pings."""
+    mixed = stage(clean_columns(lookup(pings, shared, ["mmsi"], "semi"), *dict.fromkeys((*columns, *PARTICULARS))))
+    return stage(_with_fragment(stage(_with_sender(mixed, columns)), limits))
+
+
+def _chained(members: DataFrame, limits: Limits) -> DataFrame:
+    """Replace each ping's `fragment` by its `track_no` and `track_pings`."""
     position = F.struct(*TRACK_ORDER)
     fragments = stage(
         members.groupBy("mmsi", "fragment").agg(
             F.min(position).alias("first"), F.max(position).alias("last"), F.count("*").alias("pings")
         )
     )
-    track_of = _tracks_of_fragments(fragments, _links(fragments, limits))
-    return lookup(members, track_of, ["fragment"]).select(*PING_KEY, "track_no", "track_pings")
+    track_of = measured(_tracks_of_fragments(fragments, _links(fragments, limits)).drop("head"))
+    return lookup(members, track_of, ["fragment"]).drop("fragment")
 
 
-def _with_sender(pings: DataFrame, shared: DataFrame) -> DataFrame:
-    """The pings' keys and `sender`: the MMSI, and for a shared one also a hash of the particulars.
+def _with_sender(pings: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The pings' keys, `columns` and `sender`: the MMSI and a hash of the particulars.
 
     A report in which one particular was lost takes those of a commoner sender nearby that agrees on all the others.
     """
-    marked = lookup(pings, shared, ["mmsi"])
     area = ["mmsi", "area"]
-    mixed = marked.where("jumps IS NOT NULL").withColumns(
-        {"vessel_name": normalised("vessel_name"), "area": cell_id("lat", "lon", _NEIGHBOURHOOD_DEG)}
+    particulars = ["normal_name" if name == "vessel_name" else name for name in PARTICULARS]
+    mixed = pings.withColumns(
+        {"normal_name": normalised("vessel_name"), "area": cell_id("lat", "lon", _NEIGHBOURHOOD_DEG)}
     )
 
     def signature(without: str | None = None) -> str:
-        values = ("NULL" if name == without else name for name in PARTICULARS)
+        values = ("NULL" if name == without else name for name in particulars)
         return f"xxhash64({', '.join(f'{value} IS NULL, {value}' for value in values)})"
 
-    lookalikes = f"explode(array({', '.join(map(signature, (None, *PARTICULARS)))})) AS signature"
+    lookalikes = f"explode(array({', '.join(map(signature, (None, *particulars)))})) AS signature"
     commonest = (
-        mixed.groupBy(*area, *PARTICULARS)
+        mixed.groupBy(*area, *particulars)
         .count()
         .selectExpr(*area, f"struct(count, {signature()} AS signature) AS candidate", lookalikes)
         .groupBy(*area, "signature")
         .agg(F.expr("max(candidate).signature AS adopted"))
     )
     adopted = lookup(mixed.selectExpr("*", f"{signature()} AS signature"), commonest, [*area, "signature"])
-    plain = marked.where("jumps IS NULL").selectExpr(*PING_KEY, "string(mmsi) AS sender")
-    return plain.union(adopted.selectExpr(*PING_KEY, "mmsi || '/' || adopted"))
+    return adopted.selectExpr(*PING_KEY, *columns, "mmsi || '/' || adopted AS sender")
 
 
 def _with_fragment(sent: DataFrame, limits: Limits) -> DataFrame:
-    """The pings' keys and `fragment`: a run of one sender's pings without an impossible move."""
+    """Replace `sender` by `fragment`: a run of one sender's pings without an impossible move."""
     sequences = Sequences.plan(sent, "sender", TRACK_ORDER)
     starts = F.when(~impossible_between("prev_", "", limits), 0).otherwise(1)
     numbered = sequences.with_running_total(sequences.with_neighbours(sent, TRACK_ORDER), "fragment_no", starts)
-    return numbered.select(*PING_KEY, F.struct("sender", "fragment_no").alias("fragment"))
+    return numbered.select(*sent.drop("sender").columns, F.struct("sender", "fragment_no").alias("fragment"))
 
 
 def _tracks_of_fragments(fragments: DataFrame, links: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.operators import gaps, movement, reports, rules, sketches, transmitters
-from wakeline.operators.cleaning import clean_columns, valid_pings
+from wakeline.operators.cleaning import valid_pings
 from wakeline.operators.events import RULE_INPUTS, detect_events
 from wakeline.operators.gap_routes import estimate_gap_routes
 from wakeline.operators.ports import label_port_context
@@ -53,7 +53,7 @@ def track_simplify(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shared_mmsi_track_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean ping with the number of its physically possible track, to separate the users of a shared MMSI."""
-    return transmitters.split_tracks(stage(clean_columns(inputs.pings(spark, data_dir), *transmitters.PARTICULARS)))
+    return transmitters.split_tracks(inputs.pings(spark, data_dir))
 
 
 def approx_track_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
