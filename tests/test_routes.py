@@ -1,6 +1,7 @@
 """Learned lanes, and estimated routes through gaps."""
 
 from datetime import timedelta
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import HOUR, KM, at, haversine_km, ping, pings, ports, rows, run_sql
 from wakeline.operators.gap_routes import estimate_gap_routes
+from wakeline.operators.joins import lookup
 from wakeline.operators.lanes import Lanes
 from wakeline.operators.tracks import Tracks
 from wakeline.operators.transmitters import shared_mmsis
@@ -63,6 +65,16 @@ def test_only_the_voyage_that_leaves_the_lane_strays(spark, whole_or_sliced):
     assert cells["lon"].max() > 20 + 17 * KM
 
 
+def test_steps_at_a_mooring_do_not_reach_the_join_with_voyages(spark):
+    swinging = [ping(-600 * step, 0.01 * (step % 2) * KM, sog=0.0) for step in range(1, 9)]
+    reports = pings(spark, passage(1, [(0, 0), (50, 0)]) + swinging)
+    listed = ports(spark, (0.0, 20.0, "Very Small"), (50 * KM, 20.0, "Very Small"))
+    with mock.patch("wakeline.operators.lanes.lookup", wraps=lookup) as joined:
+        lanes = Lanes.learn(Tracks.from_raw(reports, "sog").with_ports(listed))
+    assert joined.call_args.args[0].count() == 12
+    assert rows(lanes.judged_voyages().selectExpr("round(tracked_km, 3)")) == [(50.0,)]
+
+
 def test_every_voyage_is_judged_and_most_keep_to_their_lane(spark, data_dir):
     judged = traffic.shipping_lane_discovery(spark, data_dir).toPandas()
     voyages = run_sql(definition("voyages"), data_dir).to_pandas()

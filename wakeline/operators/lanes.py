@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wakeline.config import DEFAULT_LIMITS, Limits
 from wakeline.functions.geo import cell_id, covering_cells
 from wakeline.operators import port_calls
-from wakeline.operators.joins import lookup
+from wakeline.operators.joins import lookup, measured
 from wakeline.operators.movement import position_along
 from wakeline.operators.tracks import Tracks, is_gap, is_impossible
 from wakeline.sources.scratch import stage
@@ -77,7 +77,7 @@ class Lanes:
         Gaps and impossible moves are left out of the measure. A voyage that has nothing else, or no route, is all null.
         """
         off_lane = f"passing - 1 < {self.limits.min_support}D * (route_voyages - 1)"
-        measured = (
+        judged = (
             self._with_support(self.paths)
             .groupBy(*VOYAGE)
             .agg(
@@ -93,7 +93,7 @@ class Lanes:
             )
         )
         described = self.voyages.select(*VOYAGE, "from_port_id", "to_port_id", "depart_ts", "arrive_ts")
-        return described.join(measured, VOYAGE, "left")
+        return described.join(judged, VOYAGE, "left")
 
     def _with_support(self, cells: DataFrame) -> DataFrame:
         routes = self.paths.groupBy(*ROUTE).agg(F.count_distinct(*VOYAGE).alias("route_voyages"))
@@ -111,8 +111,10 @@ def _paths(steps: DataFrame, legs: DataFrame, routed: DataFrame, limits: Limits)
     """Spread each step over evenly spaced points, so that sparse reports still leave an unbroken path."""
     routed_legs = legs.select(*VOYAGE, "leg_no", "arrived").join(routed, VOYAGE)
     sound = steps.where((F.col("km") > 0) & ~is_gap(limits=limits) & ~is_impossible(limits=limits))
+    # Lying still within a visit makes it an arrival, so these steps, most of a port's, need not go through the join.
+    is_moored = F.expr(f"NOT onward AND sog <= {limits.still_kn}D").eqNullSafe(True)
     sailed = (
-        lookup(sound, routed_legs, ["mmsi", "leg_no"], "inner")
+        lookup(sound.where(~is_moored), measured(routed_legs), ["mmsi", "leg_no"], "inner")
         .where("onward OR NOT arrived")
         .selectExpr("*", f"ceil(km / {_POINT_SPACING_KM}D) AS points")
         .selectExpr("*", "explode(sequence(1, points)) AS point_no")

@@ -86,8 +86,7 @@ def flagged_events_upsert(
 
 def flagged_events_by_track(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events found once the transmitters that share an MMSI have been separated."""
-    clean = stage(clean_columns(inputs.pings(spark, data_dir), "sog", *transmitters.PARTICULARS))
-    return transmitters.events_by_track(clean, inputs.ports(spark, data_dir))
+    return transmitters.events_by_track(inputs.pings(spark, data_dir), inputs.ports(spark, data_dir))
 
 
 def ship_to_ship(spark: SparkSession, data_dir: str) -> DataFrame:

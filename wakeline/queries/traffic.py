@@ -10,12 +10,12 @@ from wakeline.operators.cleaning import clean_columns, valid_pings
 from wakeline.operators.events import tracks_for_rules
 from wakeline.operators.lanes import Lanes
 from wakeline.operators.ports import label_port_context
-from wakeline.operators.transmitters import PARTICULARS, transmitter_tracks, with_track_no
+from wakeline.operators.transmitters import transmitter_tracks, with_track_no
 from wakeline.plans.map_store import MapStore, MapWindow
 from wakeline.queries.shared import HOLD_OUT_FROM, events
 from wakeline.sources import inputs
 from wakeline.sources.published import Published
-from wakeline.sources.scratch import new_folder, stage
+from wakeline.sources.scratch import new_folder
 
 MAP_WINDOWS = {
     "world": MapWindow(-90, 90, -180, 180),
@@ -69,5 +69,5 @@ def shipping_lane_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _lanes(spark: SparkSession, data_dir: str) -> Lanes:
-    clean = stage(clean_columns(inputs.pings(spark, data_dir), "sog", *PARTICULARS))
-    return Lanes.learn(transmitter_tracks(clean, ["sog"]).with_ports(inputs.ports(spark, data_dir)))
+    tracks = transmitter_tracks(inputs.pings(spark, data_dir), ["sog"])
+    return Lanes.learn(tracks.with_ports(inputs.ports(spark, data_dir)))
