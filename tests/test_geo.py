@@ -5,8 +5,8 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame
-from wakeline.functions.geo import covering_cell_count, covering_cells
+from tests.support import frame, rows
+from wakeline.functions.geo import covering_cell_count, covering_cells, per_covering_cell
 
 
 @pytest.mark.parametrize("cell_deg", [0.25, 4])
@@ -15,3 +15,9 @@ def test_cells_are_counted_right_at_the_poles_and_the_antimeridian(spark, cell_d
     circle = ("lat", "lon", "radius_km", cell_deg)
     is_miscounted = covering_cell_count(*circle) != F.size(covering_cells(*circle))
     assert frame(spark, circles, "lat double, lon double, radius_km double").where(is_miscounted).isEmpty()
+
+
+def test_rows_per_cell_are_those_of_the_cover_at_the_poles_and_the_antimeridian(spark):
+    circles = product([-90.0, -45.3, 0.0, 79.9, 89.97], [-180.0, 0.1, 179.99], [0.0, 1.0, 10.0, 300.0])
+    circles, circle = frame(spark, circles, "lat double, lon double, radius_km double"), ("lat", "lon", "radius_km", 2)
+    assert rows(per_covering_cell(circles, *circle)) == rows(circles.select("*", F.explode(covering_cells(*circle))))

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import HOUR, KM, at, haversine_km, ping, pings, ports, rows, run_sql
+from tests.support import HOUR, KM, at, haversine_km, ping, pings, plan_of, ports, rows, run_sql
 from wakeline.operators.gap_routes import estimate_gap_routes
 from wakeline.operators.joins import lookup
 from wakeline.operators.lanes import Lanes
@@ -75,6 +75,14 @@ def test_steps_at_a_mooring_do_not_reach_the_join_with_voyages(spark):
     assert rows(lanes.judged_voyages().selectExpr("round(tracked_km, 3)")) == [(50.0,)]
 
 
+def test_the_support_of_lanes_needs_no_interpreted_lambda(spark):
+    reports = pings(spark, [report for mmsi in (1, 2, 3) for report in passage(mmsi, [(0, 0), (50, 0)])])
+    listed = ports(spark, (0.0, 20.0, "Very Small"), (50 * KM, 20.0, "Very Small"))
+    lanes = Lanes.learn(Tracks.from_raw(reports, "sog").with_ports(listed))
+    assert rows(lanes.cells().select("support").distinct()) == [(1.0,)]
+    assert "lambda" not in plan_of(lanes.cells())
+
+
 def test_every_voyage_is_judged_and_most_keep_to_their_lane(spark, data_dir):
     judged = traffic.shipping_lane_discovery(spark, data_dir).toPandas()
     voyages = run_sql(definition("voyages"), data_dir).to_pandas()

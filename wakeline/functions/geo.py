@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_KM = 6371.0088
@@ -79,6 +79,18 @@ def covering_cells(lat: str, lon: str, radius_km: str | float, cell_deg: float)
     return F.expr(f"array_distinct(flatten(transform(sequence({south}, {north}), grid_y -> {one_row})))")
 
 
+def per_covering_cell(rows: DataFrame, lat: str, lon: str, radius_km: str | float, cell_deg: float) -> DataFrame:
+    """Each row once per `cell` of its `covering_cells`. Made for large tables: it has no lambda to interpret."""
+    columns = round(360 / cell_deg)
+    south, north, west, east = _cover_bounds(lat, lon, radius_km, cell_deg)
+    return (
+        rows.selectExpr("*", f"{south} AS _south", f"{north} AS _north", f"{west} AS _west", f"{east} AS _east")
+        .selectExpr("*", f"explode(sequence(_west, least(_east, _west + {columns - 1}))) AS _x")
+        .selectExpr("*", "explode(sequence(_south, _north)) AS _y")
+        .select(*rows.columns, F.expr(f"_y * {columns} + pmod(_x, {columns}) AS cell"))
+    )
+
+
 def covering_cell_count(lat: str, lon: str, radius_km: str | float, cell_deg: float) -> Column:
     """The number of `covering_cells`, without listing them."""
     south, north, west, east = _cover_bounds(lat, lon, radius_km, cell_deg)

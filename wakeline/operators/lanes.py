@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.config import DEFAULT_LIMITS, Limits
-from wakeline.functions.geo import cell_id, covering_cells
+from wakeline.functions.geo import cell_id, per_covering_cell
 from wakeline.operators import port_calls
 from wakeline.operators.joins import lookup, measured
 from wakeline.operators.movement import position_along
@@ -54,12 +54,8 @@ class Lanes:
         legs = stage(port_calls.legs(steps, tracks.sequences, rule_limits))
         voyages = stage(port_calls.voyages_of_legs(legs))
         paths = stage(_paths(steps, legs, _on_routes(voyages), rule_limits))
-        nearby = F.explode(covering_cells("lat", "lon", limits.half_width_km, _CELL_DEG)).alias("cell")
-        support = (
-            paths.select(*ROUTE, *VOYAGE, nearby)
-            .groupBy(*ROUTE, "cell")
-            .agg(F.count_distinct(*VOYAGE).alias("passing"))
-        )
+        nearby = per_covering_cell(paths.drop("cell"), "lat", "lon", limits.half_width_km, _CELL_DEG)
+        support = nearby.groupBy(*ROUTE, "cell").agg(F.count_distinct(*VOYAGE).alias("passing"))
         return cls(voyages, paths, support, limits)
 
     def cells(self) -> DataFrame:
